@@ -1,0 +1,78 @@
+"""Drawing distinct catalog positions for a batch of shoppers, knowing only the sizes of the weight bands."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+from shelfrank.kernels.arrays import from_lists, numbers
+
+_COUNTERS_AT_ONCE = 4_000_000
+
+# Relative weights are held above this, so that a product of two cannot underflow to 0.
+_LEAST_WEIGHT = 1e-140
+
+
+def _uniform_stream(seeds: np.ndarray) -> Iterator[np.ndarray]:
+    """One number strictly between 0 and 1 per seed and step (SplitMix64; Steele et al., 2014)."""
+    state = seeds.astype(np.uint64)
+    while True:
+        state = state + np.uint64(0x9E3779B97F4A7C15)
+        bits = (state ^ (state >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+        bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
+        yield (((bits ^ (bits >> 31)) >> 12) + 0.5) / 2.0**52
+
+
+def _relative(weights: np.ndarray, largest: np.ndarray) -> np.ndarray:
+    return np.where(weights > 0, np.maximum(weights / largest, _LEAST_WEIGHT), 0)
+
+
+def _pick(masses: np.ndarray, uniform: np.ndarray) -> np.ndarray:
+    running = np.cumsum(masses, axis=1)
+    return (running < uniform[:, None] * running[:, -1:]).sum(axis=1)
+
+
+def _propose_for(shoppers: pa.Table, caps: np.ndarray, starts: np.ndarray, sizes: np.ndarray, n_draws: int) -> pa.Table:
+    interests, random = from_lists(shoppers["interests"]), _uniform_stream(numbers(shoppers["seed"]))
+    interests, everyone = _relative(interests, interests.max(axis=1, keepdims=True)), np.arange(len(shoppers))
+    remaining = np.tile(sizes, (len(shoppers), 1, 1))
+    masses = interests * (sizes * caps).sum(axis=1)
+    draws = []
+    for _ in range(n_draws):
+        total = masses.sum(axis=1)
+        wait = np.divide(-np.log(next(random)), total, out=np.full(len(total), np.inf), where=total > 0)
+        category = _pick(masses, next(random))
+        band = _pick(remaining[everyone, category] * caps[category], next(random))
+        left, interest = remaining[everyone, category, band], interests[everyone, category]
+        draws.append((wait, interest * caps[category, band], starts[category, band], (next(random) * left).astype(np.int64)))
+        remaining[everyone, category, band] = np.maximum(left - 1, 0)
+        masses[everyone, category] = interest * (remaining[everyone, category] * caps[category]).sum(axis=1)
+
+    waits, rates, bands, offsets = (np.array(column) for column in zip(*draws))
+    # An offset counts among the products that were left. Putting earlier draws back, last first, makes it absolute.
+    for step in reversed(range(n_draws - 1)):
+        offsets[step + 1 :] += (bands[step + 1 :] == bands[step]) & (offsets[step + 1 :] >= offsets[step])
+    drawn = np.isfinite(waits)
+    return pa.table(
+        {
+            "user_id": shoppers["user_id"].take(np.nonzero(drawn)[1]),
+            "position": (bands + offsets)[drawn],
+            "proposed_at": np.cumsum(waits, axis=0)[drawn],
+            "rate": rates[drawn],
+        }
+    )
+
+
+def propose(
+    caps: np.ndarray, starts: np.ndarray, sizes: np.ndarray, n_draws: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each shopper's first ``n_draws`` finishers in a race where a product runs at interest times its band's cap.
+
+    ``caps``, ``starts`` and ``sizes`` describe the bands, one row per category.
+    """
+    caps, step = _relative(caps, caps.max() or 1.0), max(1, _COUNTERS_AT_ONCE // max(sizes.size, n_draws))
+    for batch in batches:
+        for start in range(0, len(batch), step):
+            yield from _propose_for(pa.table(batch.slice(start, step)), caps, starts, sizes, n_draws).to_batches()
