@@ -114,11 +114,11 @@ FROM {_RANKERS} LEFT JOIN ({SHOWN_ENTRIES}) USING (ranker) LEFT JOIN shares USIN
 
 def _diversity(entries: str, similarities: str) -> str:
     return f"""
-    WITH entries AS ({entries}), per_list AS (
+    WITH entries AS ({entries}), alike AS ({similarities}), per_list AS (
         SELECT a.ranker, 1 - avg(coalesce(forth.similarity, back.similarity, 0)) AS spread
         FROM entries a JOIN entries b ON a.list_id = b.list_id AND a.rank < b.rank
-        LEFT JOIN ({similarities}) forth ON forth.product_id = a.product_id AND forth.neighbor_id = b.product_id
-        LEFT JOIN ({similarities}) back ON back.product_id = b.product_id AND back.neighbor_id = a.product_id
+        LEFT JOIN alike forth ON forth.product_id = a.product_id AND forth.neighbor_id = b.product_id
+        LEFT JOIN alike back ON back.product_id = b.product_id AND back.neighbor_id = a.product_id
         GROUP BY a.ranker, a.list_id
     )
     SELECT ranker, count(spread) AS n_lists, coalesce(avg(spread), 0) AS diversity

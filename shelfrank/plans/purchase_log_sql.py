@@ -60,7 +60,9 @@ WHERE user_id IN (SELECT user_id FROM totals GROUP BY user_id ORDER BY count(*)
 
 
 def _category_of(text: str) -> str:
-    rules = (f"WHEN regexp_matches(lower({text}), '{'|'.join(words)}') THEN '{name}'" for name, words in CATEGORY_KEYWORDS.items())
+    # Unicode lower-cases the dotted capital I to two characters, and DuckDB only to one.
+    lowered = f"lower(replace({text}, chr(304), 'i' || chr(775)))"
+    rules = (f"WHEN regexp_matches({lowered}, '{'|'.join(words)}') THEN '{name}'" for name, words in CATEGORY_KEYWORDS.items())
     return f"CASE {' '.join(rules)} ELSE 'Misc' END"
 
 
