@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,25 +24,44 @@ def pieces_needed(size: float, size_per_piece: float) -> int:
     return max(1, int(-(-size // size_per_piece)))
 
 
+def _slots(part: DataFrame) -> dict[tuple[str, int], str]:
+    """A part's columns by (type, number among those of that type). Parts share slots, which keeps rows narrow."""
+    slots: dict[tuple[str, int], str] = {}
+    for column in part.drop("tile").columns:
+        kind = type_of(part, column)
+        slots[kind, sum(kind == taken for taken, _ in slots)] = column
+    return slots
+
+
+def _unused(kind: str) -> str:
+    # Converting a long run of null arrays to Arrow takes quadratic time; empty ones cost nothing.
+    return f"CAST({'array()' if kind.startswith('array') else 'NULL'} AS {kind})"
+
+
 def apply_per_tile(kernel: Callable[..., Iterable[dict]], schema: str, n_tiles: int, **parts: DataFrame) -> DataFrame:
     """Bring the rows of all parts together by their ``tile`` column, in one shuffle, and call ``kernel`` per tile.
 
     The kernel gets one Arrow table per part, by name, and yields batches of columns that follow ``schema``.
     Tiles are dealt to tasks in turn: they are heavy on arithmetic, so Spark must not merge them by byte size.
     """
-    names = list(parts)
+    layouts = {name: _slots(part) for name, part in parts.items()}
+    slots = {slot: f"slot{number}" for number, slot in enumerate(sorted(set().union(*layouts.values())))}
     output = StructType.fromDDL(schema)
     arrow_output = to_arrow_schema(output)
+    n_tasks = min(n_tiles, _MOST_TASKS)
+
+    def in_slots(number: int, name: str) -> DataFrame:
+        own = layouts[name]
+        values = (f"{f'`{own[slot]}`' if slot in own else _unused(slot[0])} AS {alias}" for slot, alias in slots.items())
+        return parts[name].selectExpr(f"int(pmod(tile, {n_tasks})) AS task", "bigint(tile)", f"{number} AS part", *values)
 
     def run(tile: pa.Table) -> pa.Table:
-        tables = {name: pa.Table.from_struct_array(tile[name].drop_null().combine_chunks()) for name in names}
+        tables = {
+            name: pa.table({column: tile[slots[slot]] for slot, column in own.items()}).filter(pc.equal(tile["part"], number))
+            for number, (name, own) in enumerate(layouts.items())
+        }
         batches = [pa.table(columns, schema=arrow_output) for columns in kernel(**tables)]
         return pa.concat_tables(batches).combine_chunks() if batches else arrow_output.empty_table()
 
-    n_tasks = min(n_tiles, _MOST_TASKS)
-    bundled = stack(
-        part.select(F.col("tile").cast("bigint"), F.struct(*(c for c in part.columns if c != "tile")).alias(name))
-        for name, part in parts.items()
-    )
-    dealt = bundled.withColumn("task", F.pmod("tile", F.lit(n_tasks)).cast("int")).repartitionById(n_tasks, "task")
-    return dealt.groupBy("task", "tile").applyInArrow(run, output)
+    bundled = stack(in_slots(number, name) for number, name in enumerate(parts))
+    return bundled.repartitionById(n_tasks, "task").groupBy("task", "tile").applyInArrow(run, output)
