@@ -81,26 +81,36 @@ def dot_product_ceiling(queries: pa.Table, cells: pa.Table, entries: None) -> Sc
 class FeatureTile:
     """Sparse queries and targets over the features that occur in one tile.
 
+    A query's entries are in its ``features`` or, if it is too wide for that, in ``entries`` under its vector_id.
     A query may carry a ``required`` feature and a ``max_price``; targets that miss either are ruled out.
     """
 
-    def __init__(self, queries: pa.Table, targets: pa.Table, entries: pa.Table):
+    def __init__(self, queries: pa.Table, targets: pa.Table, entries: pa.Table | None):
         self._queries, self._targets = queries, targets
         self._owners, self._held = unpack(targets["features"])
-        self._features = sorted_ids(self._held["feature"], entries["feature"])
+        rows, own = unpack(queries["features"])
+        self._row_of = np.arange(len(queries))
+        if entries is not None:
+            self._row_of = locate(queries["vector_id"], queries["vector_id"])
+            rows = np.concatenate([rows, locate(entries["vector_id"], queries["vector_id"])])
+            own = pa.concat_tables([own, entries.select(own.column_names)], promote_options="default")
+        self._features = sorted_ids(self._held["feature"], own["feature"])
         self._columns = locate(self._held["feature"], self._features)
+        self._own = SparseRows(len(queries), rows, locate(own["feature"], self._features), numbers(own["value"]))
         self.width = len(self._features)
-        rows = locate(entries["query_id"], queries["query_id"])
-        self.queries = SparseRows(len(queries), rows, locate(entries["feature"], self._features), numbers(entries["value"]))
+
+    def queries(self, chunk: np.ndarray) -> np.ndarray:
+        return self._own.dense(self._row_of[chunk], self.width)
 
     def targets(self, field: str | None = "value") -> SparseRows:
         """The targets' entries, holding the given field or else 1."""
-        return SparseRows(len(self._targets), self._owners, self._columns, numbers(self._held[field]) if field else None)
+        values = numbers(self._held[field]) if field else None
+        return SparseRows(len(self._targets), self._owners, self._columns, values)
 
     def scoring(self, score: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Scoring:
         """``score`` gets a chunk of queries and their vectors as columns, and returns targets by queries."""
         if "required" not in self._queries.column_names:
-            return Scoring(lambda chunk: np.ascontiguousarray(score(chunk, self.queries.dense(chunk, self.width).T).T))
+            return Scoring(lambda chunk: np.ascontiguousarray(score(chunk, self.queries(chunk).T).T))
         required = locate(self._queries["required"], self._features)
         unrestricted = numbers(self._queries["required"].is_null())
         holders = SparseRows(self.width + 1, self._columns + 1, self._owners)
@@ -110,19 +120,19 @@ class FeatureTile:
             allowed = np.repeat(unrestricted[chunk, None], len(prices), axis=1)
             allowed[holders.gather(required[chunk] + 1)[:2]] = True
             allowed &= np.isnan(limits[chunk, None]) | (prices <= limits[chunk, None])
-            return np.where(allowed, score(chunk, self.queries.dense(chunk, self.width).T).T, -np.inf)
+            return np.where(allowed, score(chunk, self.queries(chunk).T).T, -np.inf)
 
         return Scoring(block)
 
 
-def feature_cosine(queries: pa.Table, targets: pa.Table, entries: pa.Table) -> Scoring:
+def feature_cosine(queries: pa.Table, targets: pa.Table, entries: pa.Table | None) -> Scoring:
     tile = FeatureTile(queries, targets, entries)
     held = tile.targets()
     ours, theirs = _inverse(numbers(queries["length"])), _inverse(numbers(targets["length"]))[:, None]
     return tile.scoring(lambda chunk, vectors: held.times(vectors * ours[chunk]) * theirs)
 
 
-def feature_jaccard(queries: pa.Table, targets: pa.Table, entries: pa.Table) -> Scoring:
+def feature_jaccard(queries: pa.Table, targets: pa.Table, entries: pa.Table | None) -> Scoring:
     tile = FeatureTile(queries, targets, entries)
     held, sizes = tile.targets(None), numbers(queries["size"])
 
@@ -133,14 +143,14 @@ def feature_jaccard(queries: pa.Table, targets: pa.Table, entries: pa.Table) ->
     return tile.scoring(score)
 
 
-def cell_affinity(queries: pa.Table, cells: pa.Table, entries: pa.Table) -> Scoring:
+def cell_affinity(queries: pa.Table, cells: pa.Table, entries: pa.Table | None) -> Scoring:
     """The mean cosine with a cell's products: a guide to where the best matches probably are."""
     tile = FeatureTile(queries, cells, entries)
     means, ours = tile.targets("mean"), _inverse(numbers(queries["length"]))
     return tile.scoring(lambda chunk, vectors: means.times(vectors * ours[chunk]))
 
 
-def cosine_ceiling(queries: pa.Table, cells: pa.Table, entries: pa.Table) -> Scoring:
+def cosine_ceiling(queries: pa.Table, cells: pa.Table, entries: pa.Table | None) -> Scoring:
     """No cosine in a cell exceeds the dot product with its peak values, or the query's length within its features."""
     tile = FeatureTile(queries, cells, entries)
     peaks, present, ours = tile.targets(), tile.targets(None), _inverse(numbers(queries["length"]))
@@ -152,7 +162,7 @@ def cosine_ceiling(queries: pa.Table, cells: pa.Table, entries: pa.Table) -> Sco
     return tile.scoring(score)
 
 
-def jaccard_ceiling(queries: pa.Table, cells: pa.Table, entries: pa.Table) -> Scoring:
+def jaccard_ceiling(queries: pa.Table, cells: pa.Table, entries: pa.Table | None) -> Scoring:
     """At best, a product shares every feature that its cell and size allow, and has as few others as it can."""
     tile = FeatureTile(queries, cells, entries)
     present, sizes = tile.targets(None), numbers(queries["size"])
@@ -167,8 +177,7 @@ def jaccard_ceiling(queries: pa.Table, cells: pa.Table, entries: pa.Table) -> Sc
 
 def sparse_scorer(measure: Measure, n_features: int, queries: pa.Table, targets: pa.Table, entries: None) -> Scoring:
     """Apply any measure to the ``features`` arrays of both sides, made dense a few targets at a time."""
-    owners, own = unpack(queries["features"])
-    tile = FeatureTile(queries, targets, own.append_column("query_id", queries["query_id"].take(owners)))
+    tile = FeatureTile(queries, targets, entries)
     held = tile.targets()
 
     def compare(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
@@ -176,7 +185,7 @@ def sparse_scorer(measure: Measure, n_features: int, queries: pa.Table, targets:
         return measure(ours[:, used], theirs[:, used], n_features - int(used.sum()))
 
     def block(chunk: np.ndarray) -> np.ndarray:
-        ours = tile.queries.dense(chunk, tile.width)
+        ours = tile.queries(chunk)
         pieces = np.array_split(np.arange(len(targets)), -(-len(targets) // _TARGETS_MADE_DENSE))
         return np.hstack([compare(ours, held.dense(piece, tile.width)) for piece in pieces])
 

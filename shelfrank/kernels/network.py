@@ -22,8 +22,9 @@ _EMBEDDING_DEVIATION = 0.01
 _ADAM_DECAYS = (0.9, 0.999)
 _ADAM_EPSILON = 1e-8
 
-# Shards' changes to a shared embedding add up like steps taken in turn, but to no more than this many shares.
-_MOST_SHARES = 2
+# Training starts this many stars under the mean rating. From much further away, short runs end before they reach
+# it. From the mean itself, the loss of a short run would show nothing but dropout noise.
+_START_BELOW_MEAN = 0.5
 
 _TARGETS_IN_CACHE = 1_024
 _SINGLE_PRECISION_ERROR = 1e-5
@@ -64,16 +65,15 @@ def _with_moments(weights: np.ndarray) -> np.ndarray:
 
 def initial_embeddings(settings: NetworkSettings, placeholders: np.ndarray, block: int) -> np.ndarray:
     random = np.random.default_rng([settings.seed, 0, block])
-    weights = random.normal(0, _EMBEDDING_DEVIATION, (len(placeholders), 2 * settings.n_factors))
-    return _with_moments(weights).reshape(len(weights), -1)
+    return random.normal(0, _EMBEDDING_DEVIATION, (len(placeholders), 2 * settings.n_factors))
 
 
 def initial_layers(settings: NetworkSettings, mean_rating: float) -> np.ndarray:
-    """Uniform weights, with the head's bias set so that training starts from the mean rating."""
+    """Uniform weights, with the head's bias set so that training starts near the mean rating."""
     random = np.random.default_rng(settings.seed)
     flat = np.concatenate([random.uniform(-1, 1, units * width) / np.sqrt(width - 1) for units, width in settings.shapes])
     blank = np.zeros((1, 2 * settings.n_factors))
-    flat[-1] += to_target(mean_rating) - forward(settings.layers(flat), blank, blank)[0][0]
+    flat[-1] += to_target(mean_rating - _START_BELOW_MEAN) - forward(settings.layers(flat), blank, blank)[0][0]
     return _with_moments(flat)
 
 
@@ -122,15 +122,15 @@ def _adam(state: np.ndarray, gradient: np.ndarray, step: int, rate: float) -> np
 
 
 def train_shard(settings: NetworkSettings, epoch: int, layer_state: np.ndarray, shard: Shard) -> dict[str, np.ndarray]:
-    """One epoch of shuffled mini-batches. Added over all shards, the results give the next shared state.
+    """One epoch of shuffled mini-batches. Added over all shards, the results give the mean embeddings.
 
+    An embedding moves only in the batches that hold it, and its moments stay in the shard for the epoch.
     The summary holds the number of rows, their summed squared error, and the layers' state times that number.
     """
     random = np.random.default_rng([settings.seed, epoch, shard.number])
     layer_state, targets = layer_state.copy(), to_target(shard.ratings)
     layers = settings.layers(layer_state[0])
-    before = {side: shard.vectors(side).reshape(-1, 3, 2 * settings.n_factors) for side in (USER, PRODUCT)}
-    state = {side: vectors.copy() for side, vectors in before.items()}
+    state = {side: _with_moments(shard.vectors(side)) for side in (USER, PRODUCT)}
     batches = np.split(random.permutation(len(targets)), range(settings.batch_size, len(targets), settings.batch_size))
     keep, squared_error = 1 - settings.dropout, 0.0
 
@@ -147,12 +147,8 @@ def train_shard(settings: NetworkSettings, epoch: int, layer_state: np.ndarray,
             by_id = np.add.reduceat(by_row[order], starts)
             state[side][touched] = _adam(state[side][touched], by_id, step, settings.learning_rate)
 
-    results = {SUMMARY: np.concatenate([[len(targets), squared_error], len(targets) * layer_state.ravel()])}
-    for side, after in state.items():
-        holders = shard.n_holders(side)[:, None]
-        after[:, 0] = before[side][:, 0] + (after[:, 0] - before[side][:, 0]) * np.minimum(holders, _MOST_SHARES)
-        results[side] = after.reshape(len(after), -1) / holders
-    return results
+    shares = {side: trained[:, 0] / shard.n_holders(side)[:, None] for side, trained in state.items()}
+    return shares | {SUMMARY: np.concatenate([[len(targets), squared_error], len(targets) * layer_state.ravel()])}
 
 
 def network_scorer(layers: Layers, queries: pa.Table, targets: pa.Table, entries: None) -> Scoring:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,29 +15,58 @@ from shelfrank.kernels.sparse import SparseRows
 # A weighted mean whose weights add up to less than this has no evidence behind it and scores 0.
 LEAST_MASS = 1e-13
 
+# No weighted mean exceeds the query's highest weight, many reach it, and ties go to low ids. So linked searches
+# take the targets in these growing shares of the id order, and stop once a list is full of such scores.
+_ID_BANDS = (0, 1 / 24, 1 / 5, 1)
 
-def _sum_by(columns: np.ndarray, scratch: np.ndarray, *terms: np.ndarray | None) -> tuple[np.ndarray, ...]:
-    """The distinct columns and each term's sum per column, or a count for None, without sorting."""
-    places = np.arange(len(columns))
-    scratch[columns] = places
-    chosen = scratch[columns]
-    distinct = np.flatnonzero(chosen == places)
-    return columns[distinct], *(np.bincount(chosen, term, len(columns))[distinct] for term in terms)
 
+class _PostingTile:
+    """One tile's lists, with ids replaced by positions."""
 
-def _with_tail_entries(reached: tuple, tails: SparseRows, keys: np.ndarray, fillers: np.ndarray) -> tuple:
-    """Add what the reached targets hold in the tails of the keys, which makes their scores complete."""
-    hot = np.flatnonzero(tails.lengths[keys])
-    if not len(hot):
-        return reached
-    pieces, candidates = [reached], np.sort(np.concatenate([reached[1], fillers]))
-    candidates = candidates[np.diff(candidates, prepend=-1) > 0]
-    for owner in hot:
-        holders, values = tails.row(keys[owner])
-        at = np.minimum(np.searchsorted(holders, candidates), len(holders) - 1)
-        at = at[holders[at] == candidates]
-        pieces.append((np.full(len(at), owner), holders[at], values[at]))
-    return tuple(np.concatenate(piece) for piece in zip(*pieces))
+    def __init__(self, averaged: bool, postings: pa.Table, tails: pa.Table, fillers: pa.Table, bands: tuple):
+        self._averaged = averaged
+        owners, held = unpack(postings["entries"])
+        self.keys, self.targets = postings["key"].combine_chunks(), sorted_ids(held["id"], fillers["target_id"])
+        self.fillers = np.sort(locate(fillers["target_id"], self.targets))
+        self._scratch = np.empty(max(len(self.targets), len(self.keys)), dtype=np.int64)
+        tail_places = locate(tails["key"], self.keys), locate(tails["target_id"], self.targets)
+        self._tails = SparseRows(len(self.keys), *tail_places, numbers(tails["weight"]))
+        columns, weights, self._bands = locate(held["id"], self.targets), numbers(held["weight"]), []
+        for low, high in pairwise(np.array(bands) * len(self.targets)):
+            lists = SparseRows(len(self.keys), owners, np.where((low <= columns) & (columns < high), columns, -1), weights)
+            self._bands.append((lists, self.fillers[(low <= self.fillers) & (self.fillers < high)]))
+
+    def sum_by(self, columns: np.ndarray, *terms: np.ndarray | None) -> tuple[np.ndarray, ...]:
+        """The distinct columns and each term's sum per column, or a count for None, without sorting."""
+        places = np.arange(len(columns))
+        self._scratch[columns] = places
+        chosen = self._scratch[columns]
+        distinct = np.flatnonzero(chosen == places)
+        return columns[distinct], *(np.bincount(chosen, term, len(columns))[distinct] for term in terms)
+
+    def _with_tail_entries(self, reached: tuple, keys: np.ndarray, fillers: np.ndarray) -> tuple:
+        """Add what the reached targets hold in the tails of the keys, which makes their scores complete."""
+        hot = np.flatnonzero(self._tails.lengths[keys])
+        if not len(hot):
+            return reached
+        pieces, candidates = [reached], self.sum_by(np.concatenate([reached[1], fillers]))[0]
+        candidates.sort()
+        for owner in hot:
+            holders, values = self._tails.row(keys[owner])
+            at = np.minimum(np.searchsorted(holders, candidates), len(holders) - 1)
+            at = at[holders[at] == candidates]
+            pieces.append((np.full(len(at), owner), holders[at], values[at]))
+        return tuple(np.concatenate(piece) for piece in zip(*pieces))
+
+    def scores(self, keys: np.ndarray, weights: np.ndarray, masses: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Band by band: the targets that a query reaches, their rounded scores and their support."""
+        for lists, fillers in self._bands:
+            owners, targets, values = self._with_tail_entries(lists.gather(keys), keys, fillers)
+            evidence = masses[owners] * values if self._averaged else None
+            targets, scores, support = self.sum_by(targets, weights[owners] * values, evidence)
+            if self._averaged:
+                scores = np.divide(scores, support, out=np.zeros(len(scores)), where=support > LEAST_MASS)
+            yield targets, rounded(scores), support
 
 
 def rank_posting_tile(
@@ -52,52 +82,47 @@ def rank_posting_tile(
     """Each ask's ``k`` best targets by dot product or, if ``averaged``, by weighted mean."""
     if not len(asks):
         return
-    query_ids, key_ids = asks["query_id"].combine_chunks(), postings["key"].combine_chunks()
-    owners, held = unpack(postings["entries"])
-    target_ids = sorted_ids(held["id"], fillers["target_id"])
-    index = SparseRows(len(key_ids), owners, locate(held["id"], target_ids), numbers(held["weight"]))
-    tail_index = SparseRows(
-        len(key_ids), locate(tails["key"], key_ids), locate(tails["target_id"], target_ids), numbers(tails["weight"])
-    )
-    masked = SparseRows(len(asks), locate(hidden["query_id"], query_ids), locate(hidden["target_id"], target_ids))
-    spare = np.sort(locate(fillers["target_id"], target_ids))
-    first_keys = locate(queries["key"], key_ids if links is None else links["key"])
+    tile = _PostingTile(averaged, postings, tails, fillers, (0, 1) if links is None else _ID_BANDS)
+    query_ids = asks["query_id"].combine_chunks()
+    masked = SparseRows(len(asks), locate(hidden["query_id"], query_ids), locate(hidden["target_id"], tile.targets))
+    first_keys = locate(queries["key"], tile.keys if links is None else links["key"])
     own = SparseRows(len(asks), locate(queries["query_id"], query_ids), first_keys, numbers(queries["weight"]))
     if links is not None:
         owners, linked = unpack(links["entries"])
-        link_index = SparseRows(len(links), owners, locate(linked["id"], key_ids), numbers(linked["weight"]))
+        onward = SparseRows(len(links), owners, locate(linked["id"], tile.keys), numbers(linked["weight"]))
+    taken_by = np.full(len(tile.targets), -1)
 
-    scratch = np.empty(max(len(target_ids), len(key_ids)), dtype=np.int64)
-    taken_by = np.full(len(target_ids), -1)
-    lists = []
-    for query, k in enumerate(numbers(asks["k"]).tolist()):
+    def candidates(query: int, k: int) -> Iterator[tuple[np.ndarray, ...]]:
         keys, weights = own.row(query)
-        masses = np.ones(len(keys))
+        masses, ceiling = np.ones(len(keys)), rounded(weights.max(initial=0))
         if links is not None:
-            owners, keys, values = link_index.gather(keys)
-            keys, weights, masses = _sum_by(keys, scratch, weights[owners] * values, values)
-        owners, targets, values = _with_tail_entries(index.gather(keys), tail_index, keys, spare)
-        evidence = masses[owners] * values if averaged else None
-        targets, scores, support = _sum_by(targets, scratch, weights[owners] * values, evidence)
-        if averaged:
-            scores = np.divide(scores, support, out=np.zeros(len(scores)), where=support > LEAST_MASS)
-
+            owners, keys, values = onward.gather(keys)
+            keys, weights, masses = tile.sum_by(keys, weights[owners] * values, values)
         taken_by[masked.row(query)[0]] = query
-        shown = taken_by[targets] != query
-        targets, scores, support = targets[shown], rounded(scores[shown]), support[shown]
-        if len(spare) and np.count_nonzero(scores > 0) < k:
+        n_taken, n_unbeatable, n_positive = masked.lengths[query], 0, 0
+        for targets, scores, support in tile.scores(keys, weights, masses):
+            shown = taken_by[targets] != query
+            targets, scores = targets[shown], scores[shown]
+            yield targets, scores, support[shown]
             taken_by[targets] = query
-            unreached = spare[: k + len(targets) + masked.lengths[query]]
+            n_taken, n_positive = n_taken + len(targets), n_positive + np.count_nonzero(scores > 0)
+            n_unbeatable += np.count_nonzero(scores >= ceiling)
+            if n_unbeatable >= k:
+                break
+        if n_positive < k:
+            unreached = tile.fillers[: k + n_taken]
             unreached = unreached[taken_by[unreached] != query][:k]
-            targets = np.concatenate([targets, unreached])
-            scores, support = np.pad(scores, (0, len(unreached))), np.pad(support, (0, len(unreached)))
+            yield unreached, np.zeros(len(unreached)), np.zeros(len(unreached))
+
+    lists = []
+    for query, k in enumerate(numbers(asks["k"]).tolist()):
+        targets, scores, support = map(np.concatenate, zip(*candidates(query, k)))
         best = best_of_row(targets, scores, k)
         lists.append((np.full(len(best), query), targets[best], scores[best], support[best], np.arange(len(best)) + 1))
-
-    rows, targets, scores, support, ranks = (np.concatenate(column) for column in zip(*lists))
+    rows, targets, scores, support, ranks = map(np.concatenate, zip(*lists))
     yield {
         "query_id": query_ids.take(rows),
-        "target_id": target_ids.take(targets),
+        "target_id": tile.targets.take(targets),
         "score": scores,
         "support": support.astype(float),
         "rank": ranks,

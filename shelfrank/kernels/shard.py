@@ -32,14 +32,19 @@ class Shard:
         self.ids = {side: pc.list_flatten(packed[f"{side}_ids"]) for side in (USER, PRODUCT)}
         self.positions = {side: numbers(pc.list_flatten(packed[side])) for side in (USER, PRODUCT)}
         self.ratings = numbers(pc.list_flatten(packed["rating"]))
-        self._vectors = vectors
+        self._vectors, self._rows = vectors, {}
+
+    def _rows_of(self, side: str) -> np.ndarray:
+        if side not in self._rows:
+            self._rows[side] = locate(self.ids[side], self._vectors["id"])
+        return self._rows[side]
 
     def vectors(self, side: str) -> np.ndarray:
-        return from_bytes(self._vectors["vector"])[locate(self.ids[side], self._vectors["id"])]
+        return from_bytes(self._vectors["vector"].take(self._rows_of(side)))
 
     def n_holders(self, side: str) -> np.ndarray:
         """How many shards work on each of the side's vectors."""
-        return numbers(self._vectors["n_holders"])[locate(self.ids[side], self._vectors["id"])]
+        return numbers(self._vectors["n_holders"])[self._rows_of(side)]
 
     def onto(self, side: str, others: np.ndarray) -> np.ndarray:
         """For each id of ``side``, the sum of rating times the other side's vector."""

@@ -13,7 +13,13 @@ from shelfrank.functions.numeric import EPSILON, HIGHEST_RATING, NEUTRAL_RATING,
 from shelfrank.models.base import SingleModel, known_or_neutral
 from shelfrank.operators.ratings import PAIR, Ratings
 from shelfrank.operators.relational import lookup
-from shelfrank.operators.similarity import ATTRIBUTE_METRICS, attribute_search, catalog_vectors, checked_metrics
+from shelfrank.operators.similarity import (
+    ATTRIBUTE_METRICS,
+    catalog_vectors,
+    checked_metrics,
+    profile_search,
+    vector_sizes,
+)
 from shelfrank.session import materialize, run_together
 
 
@@ -62,8 +68,7 @@ class ContentModel(SingleModel):
             products.sparkSession, {"ratings": lambda: Ratings.of(interactions), "catalog": lambda: catalog_vectors(products)}
         )
         sums = materialize(_weighted_sums(_rated_vectors(inputs["ratings"].cells, inputs["catalog"])))
-        length = F.coalesce(F.sqrt(F.sum(F.col("value") * F.col("value"))), F.lit(0.0))
-        sizes = materialize(sums.groupBy("user_id").agg(length.alias("length"), F.count("feature").alias("size")))
+        sizes = materialize(vector_sizes(sums, "user_id"))
         return cls(**inputs, tastes=sums.where(F.col("feature").isNotNull()), taste_sizes=sizes, metric=metric)
 
     def approximate(self, recall: float = 0.97, seed: int = DEFAULT_SEED) -> Self:
@@ -87,9 +92,9 @@ class ContentModel(SingleModel):
         return dots.select("product_id", rounded(ratio("dot", F.col("length") * mean_length)).alias("score"))
 
     def _search(self, asks: DataFrame, hidden: DataFrame | None, exclude_seen: bool) -> DataFrame:
-        queries = asks.join(self.taste_sizes.withColumnRenamed("user_id", "query_id"), "query_id")
-        entries = self.tastes.withColumnRenamed("user_id", "query_id")
-        search = attribute_search(materialize(queries), entries, self.catalog, self.metric, hidden)
+        entries, sizes = (table.withColumnRenamed("user_id", "vector_id") for table in (self.tastes, self.taste_sizes))
+        asks = asks.withColumn("vector_id", F.col("query_id"))
+        search = profile_search(asks, entries, sizes, self.catalog, self.metric, hidden)
         return search.exact() if self.recall is None else search.approximate(self.recall, self.seed)
 
     def predict(self, pairs: DataFrame) -> DataFrame:

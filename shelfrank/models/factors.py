@@ -28,6 +28,7 @@ from shelfrank.operators.tile_search import Cells, TileSearch, cut_into_cells
 from shelfrank.session import materialize, run_together
 from shelfrank.sources.store import TableStore
 
+_OVERSAMPLING = 30
 _SVD_MOST_PASSES = 30
 _SVD_TOLERANCE = 0.03
 _NMF_MOST_ITERATIONS = 300
@@ -62,22 +63,24 @@ def _length_cells(targets: DataFrame, cell_size: int) -> Cells:
 def _leading_directions(shards: ShardedRatings, rank: int, most_passes: int, seed: int) -> tuple[Vectors, np.ndarray]:
     """Product vectors that span the matrix's strongest directions, with their Gram matrix.
 
-    This is randomised subspace iteration (Halko et al., 2011). Even on a flat spectrum, what is still
-    missing after t passes is about t times the last gain, and the iteration stops once that is small.
+    This is randomised subspace iteration (Halko et al., 2011) on M' M, shifted by half the weakest eigenvalue in
+    view, which damps all weaker ones faster (Feng et al., 2024). Even on a flat spectrum, what is still missing
+    after t passes is about t times the last gain, and the iteration stops once that is small.
     """
-    width = min(2 * rank + 10, shards.n_users, shards.n_products)
+    width = min(rank + _OVERSAMPLING, shards.n_users, shards.n_products)
 
     def sketch(shard: Shard) -> dict[str, np.ndarray]:
         noise = np.random.default_rng([seed, shard.number]).normal(size=(len(shard.ids[USER]), width))
         return {PRODUCT: shard.onto(PRODUCT, noise)}
 
     products = shards.total(shards.step(sketch)).stored()
-    gram, energy = products.gram(), 0.0
+    gram, energy, shift = products.gram(), 0.0, 0.0
     for done in range(1, most_passes + 1):
         orthonormal = partial(np.dot, b=orthonormalizer(gram))
-        products = shards.total(shards.round_trip(products, orthonormal)).stored()
+        products = shards.total(shards.round_trip(products, orthonormal, shift)).stored()
         gram, previous = products.gram(), energy
-        energy = np.sqrt(np.linalg.eigvalsh(gram)[-rank:].clip(0)).sum()
+        eigenvalues = np.sqrt(np.linalg.eigvalsh(gram).clip(0)) + shift
+        energy, shift = eigenvalues[-rank:].sum(), eigenvalues[0] / 2
         if done * (energy - previous) <= _SVD_TOLERANCE * energy:
             break
     return products, gram
@@ -173,7 +176,7 @@ class SVD(FactorModel):
             return np.hstack([vectors @ transform, spare])
 
         basis = shards.total(spanning, to_basis).stored()
-        users = shards.to_users(basis, np.asarray).stored()
+        users = shards.to_users(basis).stored()
         exact = orthonormalizer(basis.gram())
         directions = np.linalg.eigh(exact.T @ users.gram() @ exact).eigenvectors[:, ::-1][:, :rank]
         signs = np.sign(directions[np.abs(directions).argmax(axis=0), np.arange(rank)])
@@ -234,8 +237,8 @@ class NMF(FactorModel):
                 break
         users = shards.to_users(products, partial(nonnegative_least_squares, product_gram))
         return {
-            "user_factors": lambda: shards.factor_table(users, USER, np.asarray),
-            "product_factors": lambda: shards.factor_table(products, PRODUCT, np.asarray),
+            "user_factors": lambda: shards.factor_table(users, USER),
+            "product_factors": lambda: shards.factor_table(products, PRODUCT),
         }
 
     def reconstruction_error(self) -> DataFrame:

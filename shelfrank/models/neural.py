@@ -33,8 +33,8 @@ _HEAD = "head"
 class NeuralCF(SingleModel):
     """Predicts a rating from a user's and a product's embeddings, through a product branch and a deep branch.
 
-    In each epoch, every shard runs mini-batch Adam on its own rows. Then the embeddings are merged by id
-    and the small dense layers are averaged by row count (McMahan et al., 2017).
+    In each epoch, every shard runs mini-batch Adam on its own rows. Then the embeddings are averaged by id
+    and the small dense layers by row count (McMahan et al., 2017).
     """
 
     user_factors: DataFrame
@@ -64,11 +64,8 @@ class NeuralCF(SingleModel):
             losses.append((epoch, int(n_rows), float(squared_error / n_rows)))
             embeddings = shards.total(trained, with_gram=False)
 
-        final, width = embeddings.stored(), 2 * settings.n_factors
-        tables = {
-            f"{side}_factors": partial(shards.factor_table, final, side, lambda state: state[:, :width])
-            for side in (USER, PRODUCT)
-        }
+        final = embeddings.stored()
+        tables = {f"{side}_factors": partial(shards.factor_table, final, side) for side in (USER, PRODUCT)}
         factors = run_together(ratings.rows.sparkSession, tables)
         return cls(ratings, **factors, layers=settings.layers(layer_state[0]), losses=tuple(losses))
 

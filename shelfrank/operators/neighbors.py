@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,19 +98,12 @@ def pearson_similar_users(ratings: Ratings, k: int = 10) -> DataFrame:
     n_rated, mean = F.col("n_rated"), F.col("user_mean")
     spread = F.sqrt(F.col("centered_length") ** 2 + mean**2 * n_rated * (n_products - n_rated) / n_products)
     users = ratings.users.withColumn("scale", F.when(spread > mean * 1e-12, 1 / spread).otherwise(0.0))
-    rated = materialize(
-        lookup(ratings.cells, users.where(F.col("scale") > 0), "user_id").select(
-            "user_id", F.concat(F.lit("product "), "product_id").alias("key"), (F.col("rating") * F.col("scale")).alias("weight")
-        )
+    rated = lookup(ratings.cells, users.where(F.col("scale") > 0), "user_id").select(
+        "user_id", F.concat(F.lit("product "), "product_id"), F.col("rating") * F.col("scale")
     )
-
-    def with_mean_key(sign: int) -> DataFrame:
-        return rated.union(users.select("user_id", F.lit("mean"), sign * mean * n_rated * F.col("scale") / n_products**0.5))
-
-    found = DotProductSearch(
-        asks=users.select(F.col("user_id").alias("query_id"), F.lit(k).alias("k")),
-        queries=with_mean_key(-1).withColumnRenamed("user_id", "query_id"),
-        postings=with_mean_key(1).withColumnRenamed("user_id", "target_id"),
-        hidden=users.select(F.col("user_id").alias("query_id"), F.col("user_id").alias("target_id")),
-    ).exact()
+    means = users.select("user_id", F.lit("mean"), mean * n_rated * F.col("scale") / n_products**0.5)
+    vectors = materialize(rated.union(means).toDF("id", "key", "weight"))
+    opposed = vectors.withColumn("weight", F.when(F.col("key") == "mean", -1).otherwise(1) * F.col("weight"))
+    search = _among_themselves(users.select("user_id"), vectors, k)
+    found = replace(search, queries=opposed.withColumnRenamed("id", "query_id")).exact()
     return found.select(F.col("query_id").alias("user_id"), "rank", F.col("target_id").alias("other_id"), "score")

@@ -27,7 +27,7 @@ from shelfrank.kernels.postings import LEAST_MASS, rank_posting_tile
 from shelfrank.operators.ordering import top_k, top_n
 from shelfrank.operators.ranking import best_first, shared_lists
 from shelfrank.operators.relational import lookup, stack
-from shelfrank.operators.tiles import apply_per_tile, pieces_needed, type_of
+from shelfrank.operators.tiles import apply_per_tile, filling_waves, pieces_needed, type_of
 from shelfrank.session import TaskSizes, materialize
 
 _MATCH = ["query_id", "target_id"]
@@ -194,13 +194,12 @@ class PostingSearch(ABC):
         # A block receives at most one entry per step, and never more than there are.
         received = load.light_steps if load.light_entries > n_stripes * limits.tile_entries else 0
         n_blocks = max(
-            pieces_needed(self.asks.sparkSession.sparkContext.defaultParallelism, n_stripes),
             pieces_needed(load.n_asks, limits.tile_queries),
             pieces_needed(load.own_entries, limits.tile_entries),
             pieces_needed(received, n_stripes * limits.tile_entries),
             pieces_needed(load.light_steps + load.hot_steps, n_stripes * limits.tile_steps),
         )
-        return n_blocks, n_stripes
+        return filling_waves(n_blocks, n_stripes, self.asks.sparkSession.sparkContext.defaultParallelism), n_stripes
 
     def _by_tiles(self, tails: DataFrame | None = None) -> DataFrame:
         n_blocks, n_stripes = self._grid()

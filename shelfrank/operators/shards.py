@@ -48,6 +48,9 @@ _EARLY_SHARD_RATINGS = 4_096
 
 _SUMMARIES_PER_TASK = 64
 
+# Maps a matrix of vectors to new vectors, each row on its own.
+RowMap = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Vectors:
@@ -116,28 +119,35 @@ class ShardedRatings:
         rows = partial_vectors.by_id.withColumns({"tile": block, "number": block})
         return Vectors(apply_per_tile(partial(add_by_id, finish, with_gram), _VECTORS, self.n_shards, rows=rows), self.n_shards)
 
-    def to_users(self, products: Vectors, finish: Callable[[np.ndarray], np.ndarray]) -> Vectors:
+    def to_users(self, products: Vectors, finish: RowMap = np.asarray) -> Vectors:
         """finish(M X) for the rating matrix M and product vectors X."""
         partial_users = self.step(lambda shard: {USER: shard.onto(USER, shard.vectors(PRODUCT))}, products)
         return self.total(partial_users, lambda sums, _: finish(sums))
 
-    def round_trip(self, products: Vectors, finish: Callable[[np.ndarray], np.ndarray]) -> Vectors:
-        """The parts of M' W for W = finish(M X), with W' W as the summary.
+    def round_trip(self, products: Vectors, finish: RowMap, shift: float = 0.0) -> Vectors:
+        """The parts of M' W - shift * finish(X) for W = finish(M X), with W' W as the summary.
 
         Where every history lies in one shard, W never has to leave it, which saves two shuffles.
         """
-        if self.splits_users:
-            users = self.to_users(products, finish).stored()
-            back = self.step(lambda shard: {PRODUCT: shard.onto(PRODUCT, shard.vectors(USER))}, users)
-            return Vectors(back.rows.union(users.rows.where(F.col("id").isNull())), self.n_shards)
+
+        def back(shard: Shard, users: np.ndarray) -> dict[str, np.ndarray]:
+            sums = shard.onto(PRODUCT, users)
+            if shift:
+                sums -= finish(shard.vectors(PRODUCT)) * (shift / shard.n_holders(PRODUCT))[:, None]
+            return {PRODUCT: sums}
 
         def there_and_back(shard: Shard) -> dict[str, np.ndarray]:
             users = finish(shard.onto(USER, shard.vectors(PRODUCT)))
-            return {PRODUCT: shard.onto(PRODUCT, users), SUMMARY: users.T @ users}
+            return back(shard, users) | {SUMMARY: users.T @ users}
 
-        return self.step(there_and_back, products)
+        if not self.splits_users:
+            return self.step(there_and_back, products)
+        users = self.to_users(products, finish).stored()
+        both = Vectors(users.rows.union(products.rows), self.n_shards) if shift else users
+        sums = self.step(lambda shard: back(shard, shard.vectors(USER)), both)
+        return Vectors(sums.rows.union(users.rows.where(F.col("id").isNull())), self.n_shards)
 
-    def factor_table(self, vectors: Vectors, side: str, finish: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    def factor_table(self, vectors: Vectors, side: str, finish: RowMap = np.asarray) -> DataFrame:
         """One side's vectors after ``finish``, as (user_id or product_id, factors)."""
 
         @F.arrow_udf("array<double>")

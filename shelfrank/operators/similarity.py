@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from shelfrank.operators.features import NUMERIC_FEATURES, with_feature_vectors
 from shelfrank.operators.ordering import top_k
 from shelfrank.operators.relational import lookup
 from shelfrank.operators.tile_search import Cells, TileSearch, cut_into_cells
-from shelfrank.session import materialize
+from shelfrank.session import TaskSizes, materialize
 
 METRICS = tuple(measures.MEASURES)
 
@@ -61,13 +62,39 @@ def _attribute_cells(ceiling: Scorer, targets: DataFrame, cell_size: int) -> Cel
     return Cells(members, materialize(summaries), ceiling, measures.cell_affinity)
 
 
-def attribute_search(
-    queries: DataFrame, entries: DataFrame, catalog: DataFrame, metric: str, hidden: DataFrame | None = None
-) -> TileSearch:
-    """A search of the catalog for sparse queries, each with its vector's ``length`` and ``size``."""
+def _attribute_search(queries: DataFrame, catalog: DataFrame, metric: str) -> TileSearch:
+    """A search of the catalog for queries with sparse ``features`` and their ``length`` and ``size``."""
     scorer, ceiling = _PRUNABLE[checked_metrics(metric, ATTRIBUTE_METRICS)[0]]
     targets = catalog.select(F.col("product_id").alias("target_id"), "features", "length", "price")
-    return TileSearch(queries, targets, {metric: scorer}, entries, hidden, partial(_attribute_cells, ceiling))
+    return TileSearch(queries, targets, {metric: scorer}, index=partial(_attribute_cells, ceiling))
+
+
+def vector_sizes(entries: DataFrame, key: str) -> DataFrame:
+    """The ``length`` and number of features, ``size``, of each vector in (key, feature, value) rows."""
+    length = F.coalesce(F.sqrt(F.sum(F.col("value") * F.col("value"))), F.lit(0.0))
+    return entries.groupBy(key).agg(length.alias("length"), F.count("feature").alias("size"))
+
+
+def profile_search(
+    asks: DataFrame,
+    entries: DataFrame,
+    sizes: DataFrame,
+    catalog: DataFrame,
+    metric: str,
+    hidden: DataFrame | None = None,
+) -> TileSearch:
+    """A search of the catalog for (query_id, vector_id, k), with profiles in long form and their ``vector_sizes``.
+
+    Profiles are packed into one row each, except those that are too wide, as a profile can span the vocabulary.
+    """
+    wide = sizes.where(F.col("size") > TaskSizes.of(asks.sparkSession).long_row)
+    narrow, loose = entries, None
+    if not wide.isEmpty():
+        narrow, loose = (lookup(entries, wide, "vector_id", how) for how in ("left_anti", "left_semi"))
+    asked_for = narrow.join(asks, "vector_id", "left_semi")
+    packed = asked_for.groupBy("vector_id").agg(F.collect_list(F.struct("feature", "value")).alias("features"))
+    queries = materialize(lookup(asks, sizes.join(packed, "vector_id", "left"), "vector_id"))
+    return replace(_attribute_search(queries, catalog, metric), entries=loose, hidden=hidden)
 
 
 def _without_copies(
@@ -79,7 +106,7 @@ def _without_copies(
     search: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
     """Search once per distinct signature, among the ``k`` lowest ids of each: further copies can never be listed."""
-    digest = F.sha2(F.to_json(signature), 256)
+    digest = F.unhex(F.sha2(F.to_json(signature), 256))
     signed = left.withColumn("signature", digest)
     spokesmen = materialize(top_k(signed, ["signature"], [id_column], 1).drop("rank"))
     candidates = materialize(top_k(right.withColumn("signature", digest), ["signature"], [id_column], k).drop("rank"))
@@ -92,8 +119,8 @@ def similar_products(products: DataFrame, metric: str = "cosine", k: int = 10) -
     catalog = catalog_vectors(products)
 
     def search(queries: DataFrame, candidates: DataFrame) -> DataFrame:
-        headers = queries.select("query_id", "k", "length", F.size("features").alias("size"))
-        return attribute_search(headers, queries.select("query_id", F.inline("features")), candidates, metric).exact()
+        vectors = queries.select("query_id", "k", "features", "length", F.size("features").alias("size"))
+        return _attribute_search(vectors, candidates, metric).exact()
 
     # Copies share one list. It has a spare place, because each copy must leave itself out.
     signature = F.col("features.feature" if metric == "jaccard" else "features")

@@ -20,7 +20,7 @@ from shelfrank.kernels.selection import Scorer, rank_scored_tile
 from shelfrank.operators.ordering import Order, top_k, with_position
 from shelfrank.operators.ranking import best_first
 from shelfrank.operators.relational import lookup, stack
-from shelfrank.operators.tiles import apply_per_tile, pieces_needed, type_of
+from shelfrank.operators.tiles import apply_per_tile, filling_waves, pieces_needed, type_of
 from shelfrank.session import TaskSizes, materialize
 
 # Tile numbers of neighbouring cells lie this far apart. Being prime, it deals them evenly to tasks.
@@ -60,9 +60,9 @@ class TileSearch:
     """Find each query's best targets as (measure, query_id, target_id, score, rank).
 
     ``queries`` holds query_id, a positive k and what the scorers read; ``targets`` likewise, by target_id.
-    Sparse queries give their (query_id, feature, value) in ``entries``, and a tile is sent only the features
-    that its targets have. ``hidden`` holds distinct (query_id, target_id) that must not be listed.
-    ``index`` groups the targets into cells of a given size; it needs a single scorer.
+    Sparse vectors that are too wide for one row are given as (vector_id, feature, value) in ``entries``, and a
+    tile is sent only the features that its targets have. ``hidden`` holds distinct (query_id, target_id) that
+    must not be listed. ``index`` groups the targets into cells of a given size; it needs a single scorer.
     """
 
     queries: DataFrame
@@ -149,7 +149,7 @@ class TileSearch:
     def _everywhere(self, block_size: int | None = None) -> DataFrame:
         """Meet all targets, on a grid of query slices by target blocks."""
         n_blocks = pieces_needed(self._size.n_targets, block_size or self._limits.tile_targets)
-        n_slices = max(pieces_needed(self._size.n_queries, self._limits.tile_queries), pieces_needed(self._cores, n_blocks))
+        n_slices = filling_waves(pieces_needed(self._size.n_queries, self._limits.tile_queries), n_blocks, self._cores)
         query_slice, target_block = bucket(n_slices, "query_id"), bucket(n_blocks, F.lit("block"), "target_id")
 
         def placed(rows: DataFrame, cell: Column, piece: Column) -> DataFrame:
@@ -159,18 +159,12 @@ class TileSearch:
         def every(n: int) -> Column:
             return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1)))
 
-        def asked(rows: DataFrame) -> DataFrame:
-            return rows.join(self.queries, "query_id", "left_semi")
-
         parts = {
             "queries": placed(self.queries, every(n_blocks), query_slice),
             "targets": placed(self.targets, target_block, every(n_slices)),
         }
         if self.hidden is not None:
-            parts["hidden"] = placed(asked(self.hidden), target_block, query_slice)
-        if self.entries is not None:
-            entries = placed(asked(self.entries), every(n_blocks), query_slice)
-            parts["entries"] = self._held_in_cell(entries, self.targets.withColumn("cell", target_block))
+            parts["hidden"] = placed(self.hidden.join(self.queries, "query_id", "left_semi"), target_block, query_slice)
         found = self._rank_tiles(n_blocks * n_slices, parts)
         return found if n_blocks == 1 else self._merged(found)
 
@@ -190,16 +184,13 @@ class TileSearch:
         if self.hidden is not None:
             hidden = lookup(self.hidden, members.select("target_id", "cell"), "target_id")
             parts["hidden"] = hidden.join(routes, ["query_id", "cell"])
-        if self.entries is not None:
-            parts["entries"] = self._held_in_cell(lookup(self.entries, routes, "query_id"), members)
         return self._merged(self._rank_tiles(pieces_needed(n_visits, per_tile), parts))
 
-    @staticmethod
-    def _held_in_cell(entries: DataFrame, members: DataFrame) -> DataFrame:
-        vocabulary = members.select("cell", F.explode("features.feature").alias("feature")).distinct()
-        return entries.join(vocabulary, ["cell", "feature"], "left_semi")
-
     def _rank_tiles(self, n_tiles: int, parts: dict[str, DataFrame]) -> DataFrame:
+        if self.entries is not None:
+            users = parts["queries"].where(F.col("features").isNull()).select("vector_id", "cell", "tile").distinct()
+            held = parts["targets"].select("cell", F.explode("features.feature").alias("feature")).distinct()
+            parts["entries"] = lookup(lookup(self.entries, held, "feature"), users, ["vector_id", "cell"])
         if "floor" not in self.queries.columns:
             parts["queries"] = parts["queries"].withColumn("floor", F.lit(None).cast("double"))
         schema = (

@@ -24,6 +24,11 @@ def pieces_needed(size: float, size_per_piece: float) -> int:
     return max(1, int(-(-size // size_per_piece)))
 
 
+def filling_waves(n_rows: int, n_columns: int, cores: int) -> int:
+    """The number of rows, from ``n_rows`` up, with which a grid's last wave of tiles keeps most cores busy."""
+    return max(n_rows, pieces_needed(n_rows * n_columns, cores) * cores // n_columns)
+
+
 def _slots(part: DataFrame) -> dict[tuple[str, int], str]:
     """A part's columns by (type, number among those of that type). Parts share slots, which keeps rows narrow."""
     slots: dict[tuple[str, int], str] = {}

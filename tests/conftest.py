@@ -1,6 +1,8 @@
 import os
+import re
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from shelfrank import TableStore, build_session
 from tests import odd_shop
@@ -59,3 +61,20 @@ def tiny_tasks(spark):
     }
     with settings(spark, {f"spark.shelfrank.{name}": size for name, size in sizes.items()}):
         yield
+
+
+@pytest.fixture
+def scalable_plans(monkeypatch):
+    """Fail on any plan with a join without keys, a window without partitions or a row-at-a-time Python function."""
+    unscalable = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|windowspecdefinition\([^,]* (ASC|DESC)")
+
+    def checked(action):
+        def run(table, *arguments):
+            assert not unscalable.search(table._jdf.queryExecution().sparkPlan().toString())
+            return action(table, *arguments)
+
+        return run
+
+    monkeypatch.setattr(DataFrame, "checkpoint", checked(DataFrame.checkpoint))
+    monkeypatch.setattr(DataFrame, "collect", checked(DataFrame.collect))
+    monkeypatch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))

@@ -1,6 +1,7 @@
 """Helpers for writing input tables and comparing results."""
 
 from contextlib import contextmanager
+from itertools import groupby
 from pathlib import Path
 
 import duckdb
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from shelfrank import TableStore
 from shelfrank.sources.tables import SCHEMAS
 
 LAYOUTS = SCHEMAS | {
@@ -93,6 +95,18 @@ def best_unseen(users, products, scores: np.ndarray, seen: np.ndarray, k: int =
     return lists
 
 
+def assert_near_best(found, exact, truth: dict, recall: float) -> None:
+    """Approximate (owner, rank, item, score) lists are well formed, truly scored, and mostly as good as exact ones."""
+    bars = {owner: score for owner, _, _, score in sorted(exact)}
+    for owner, rows in groupby(sorted(map(tuple, found)), lambda row: row[0]):
+        _, ranks, items, scores = zip(*rows)
+        assert ranks == tuple(range(1, len(set(items)) + 1))
+        assert scores == pytest.approx([truth[owner, item] for item in items], abs=2e-9)
+        order = [(-score, item) for score, item in zip(scores, items)]
+        assert order == sorted(order)
+    assert sum(score >= bars[owner] - 1e-9 for owner, _, _, score in found) >= recall * len(exact)
+
+
 @contextmanager
 def settings(spark, values: dict):
     before = {key: spark.conf.get(key, None) for key in values}
@@ -115,8 +129,6 @@ class Stopped(Exception):
 @contextmanager
 def stop_before_writing(monkeypatch, table: str, version: int):
     """Make the write of one version of a table leave a half-written folder behind and end the job."""
-    from shelfrank import TableStore
-
     new_folder = TableStore._new_folder
 
     def interrupted(store, name, number=None):

@@ -110,7 +110,7 @@ SEARCHES = [
 
 
 @pytest.mark.parametrize("job", STATED_IN_SQL)
-def test_on_the_shop(spark, shop_dir, job):
+def test_on_the_shop(spark, shop_dir, scalable_plans, job):
     assert_matches_sql(job(spark, shop_dir), shop_dir, STATED_IN_SQL[job])
 
 
@@ -121,7 +121,7 @@ def test_on_odd_rows_in_another_time_zone(spark, odd_dir, job):
 
 
 @pytest.mark.parametrize("job", SEARCHES)
-def test_searches_stay_exact_when_cut_up_as_at_scale(spark, odd_dir, tiny_tasks, job):
+def test_searches_stay_exact_when_cut_up_as_at_scale(spark, odd_dir, tiny_tasks, scalable_plans, job):
     assert_matches_sql(job(spark, odd_dir), odd_dir, STATED_IN_SQL[job])
 
 
