@@ -15,6 +15,11 @@ def bucket(n_buckets: int | Column, *keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(n_buckets))
 
 
+def digest(value: Column | str) -> Column:
+    """A short key that stands for an array or a struct; unlike a 64-bit hash, it is safe to take for equality."""
+    return F.unhex(F.sha2(F.to_json(value), 256))
+
+
 def draw(seed: int, purpose: str, *keys: Column | str) -> Column:
     """A random 64-bit number per key. Another seed or purpose gives an independent one."""
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *keys)

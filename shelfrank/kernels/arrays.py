@@ -42,15 +42,20 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def from_bytes(vectors: pa.ChunkedArray) -> np.ndarray:
-    """The matrix that ``to_bytes`` packed."""
+def from_bytes(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+    """The matrix that ``to_bytes`` packed. Its precision follows from its width."""
     packed = pa.concat_arrays(vectors.chunks)
-    width = len(packed[0].as_py()) // 8
-    return np.frombuffer(packed.buffers()[2], np.float64, len(packed) * width).reshape(len(packed), width)
+    precision = np.dtype(f"f{len(packed[0].as_py()) // width}")
+    return np.frombuffer(packed.buffers()[2], precision, len(packed) * width).reshape(len(packed), width)
 
 
 def to_bytes(matrix: np.ndarray) -> pa.Array:
     """One binary value per row, which Spark shuffles as a block instead of number by number."""
-    matrix = np.ascontiguousarray(matrix, dtype=np.float64)
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * (8 * matrix.shape[1])
+    matrix = np.ascontiguousarray(matrix)
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * (matrix.itemsize * matrix.shape[1])
     return pa.Array.from_buffers(pa.binary(), len(matrix), [None, pa.py_buffer(offsets), pa.py_buffer(matrix)])
+
+
+def in_runs(n_positions: int, run_length: int) -> list[np.ndarray]:
+    """The positions from 0, cut into runs."""
+    return np.split(np.arange(n_positions), range(run_length, n_positions, run_length))

@@ -1,4 +1,4 @@
-"""Similarity measures between the queries and the targets of one tile."""
+"""The five similarity measures and the plain dot product, between the queries and the targets of one tile."""
 
 from __future__ import annotations
 
@@ -7,186 +7,96 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from shelfrank.kernels.arrays import from_lists, locate, numbers, sorted_ids, unpack
+from shelfrank.kernels.arrays import from_lists, numbers
 from shelfrank.kernels.selection import Scoring
-from shelfrank.kernels.sparse import SparseRows
 
 # Added to upper bounds, so that float error never puts one below a score that it covers.
-_BOUND_MARGIN = 1e-12
-_TARGETS_MADE_DENSE = 512
+BOUND_MARGIN = 1e-12
 
-# Takes two matrices and the number of further dimensions, not held in them, in which all rows are 0.
-Measure = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
+# Scores a matrix of queries against the targets that it was prepared for.
+Comparison = Callable[[np.ndarray], np.ndarray]
 
-
-def _inverse(values: np.ndarray) -> np.ndarray:
-    return np.divide(1.0, values, out=np.zeros(values.shape), where=values > 0)
-
-
-def cosine(left: np.ndarray, right: np.ndarray, zeros: int) -> np.ndarray:
-    left, right = (side * _inverse(np.linalg.norm(side, axis=1, keepdims=True)) for side in (left, right))
-    return left @ right.T
-
-
-def jaccard(left: np.ndarray, right: np.ndarray, zeros: int) -> np.ndarray:
-    left, right = (left > 0).astype(float), (right > 0).astype(float)
-    shared = left @ right.T
-    return shared / np.maximum(left.sum(axis=1)[:, None] + right.sum(axis=1) - shared, 1)
-
-
-def pearson(left: np.ndarray, right: np.ndarray, zeros: int) -> np.ndarray:
-    def centered(side: np.ndarray) -> np.ndarray:
-        mean = side.sum(axis=1, keepdims=True) / (side.shape[1] + zeros)
-        varies = (side != (0 if zeros else side[:, :1])).any(axis=1, keepdims=True)
-        return np.hstack([side - mean, -mean * np.sqrt(zeros)]) * varies
-
-    return cosine(centered(left), centered(right), 0)
-
-
-def euclidean(left: np.ndarray, right: np.ndarray, zeros: int) -> np.ndarray:
-    scale = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1)
-    squared = scale - 2 * (left @ right.T)
-    # The expansion above loses its digits for nearly equal vectors, so those are subtracted directly.
-    rows, columns = np.nonzero(squared < 1e-4 * scale)
-    squared[rows, columns] = ((left[rows] - right[columns]) ** 2).sum(axis=1)
-    return 1 / (1 + np.sqrt(squared))
-
-
-def hamming(left: np.ndarray, right: np.ndarray, zeros: int) -> np.ndarray:
-    equal = np.zeros((len(left), len(right)), dtype=np.min_scalar_type(left.shape[1]))
-    for ours, theirs in zip(left.T, np.ascontiguousarray(right.T)):
-        equal += ours[:, None] == theirs
-    return (equal + float(zeros)) / max(left.shape[1] + zeros, 1)
-
-
-MEASURES: dict[str, Measure] = {measure.__name__: measure for measure in (cosine, jaccard, pearson, euclidean, hamming)}
-
-
-def dot_product(left: np.ndarray, right: np.ndarray, zeros: int) -> np.ndarray:
-    return left @ right.T
+# Prepares a matrix of targets, given the number of further dimensions in which all vectors are 0.
+Measure = Callable[[np.ndarray, int], Comparison]
 
 
-def dense_scorer(measure: Measure, queries: pa.Table, targets: pa.Table, entries: None) -> Scoring:
-    """Apply a measure to the ``vector`` arrays of both sides."""
-    left, right = from_lists(queries["vector"]), from_lists(targets["vector"])
-    return Scoring(lambda chunk: measure(left[chunk], right, 0))
-
-
-def dot_product_ceiling(queries: pa.Table, cells: pa.Table, entries: None) -> Scoring:
-    """No dot product exceeds the query's length times the greatest ``length`` in a cell."""
-    ours, theirs = np.linalg.norm(from_lists(queries["vector"]), axis=1), numbers(cells["length"])
-    return Scoring(lambda chunk: np.outer(ours[chunk], theirs) * (1 + _BOUND_MARGIN))
-
-
-class FeatureTile:
-    """Sparse queries and targets over the features that occur in one tile.
-
-    A query's entries are in its ``features`` or, if it is too wide for that, in ``entries`` under its vector_id.
-    A query may carry a ``required`` feature and a ``max_price``; targets that miss either are ruled out.
-    """
+def inverse(values: np.ndarray) -> np.ndarray:
+    """1 / value, and 0 for 0."""
+    return np.divide(1.0, values, out=np.zeros(values.shape), where=values > 0)
 
-    def __init__(self, queries: pa.Table, targets: pa.Table, entries: pa.Table | None):
-        self._queries, self._targets = queries, targets
-        self._owners, self._held = unpack(targets["features"])
-        rows, own = unpack(queries["features"])
-        self._row_of = np.arange(len(queries))
-        if entries is not None:
-            self._row_of = locate(queries["vector_id"], queries["vector_id"])
-            rows = np.concatenate([rows, locate(entries["vector_id"], queries["vector_id"])])
-            own = pa.concat_tables([own, entries.select(own.column_names)], promote_options="default")
-        self._features = sorted_ids(self._held["feature"], own["feature"])
-        self._columns = locate(self._held["feature"], self._features)
-        self._own = SparseRows(len(queries), rows, locate(own["feature"], self._features), numbers(own["value"]))
-        self.width = len(self._features)
 
-    def queries(self, chunk: np.ndarray) -> np.ndarray:
-        return self._own.dense(self._row_of[chunk], self.width)
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors * inverse(np.linalg.norm(vectors, axis=1, keepdims=True))
 
-    def targets(self, field: str | None = "value") -> SparseRows:
-        """The targets' entries, holding the given field or else 1."""
-        values = numbers(self._held[field]) if field else None
-        return SparseRows(len(self._targets), self._owners, self._columns, values)
 
-    def scoring(self, score: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Scoring:
-        """``score`` gets a chunk of queries and their vectors as columns, and returns targets by queries."""
-        if "required" not in self._queries.column_names:
-            return Scoring(lambda chunk: np.ascontiguousarray(score(chunk, self.queries(chunk).T).T))
-        required = locate(self._queries["required"], self._features)
-        unrestricted = numbers(self._queries["required"].is_null())
-        holders = SparseRows(self.width + 1, self._columns + 1, self._owners)
-        limits, prices = numbers(self._queries["max_price"]), numbers(self._targets["price"])
+def dot_product(targets: np.ndarray, zeros: int) -> Comparison:
+    columns = np.ascontiguousarray(targets.T)
+    return lambda queries: queries @ columns
 
-        def block(chunk: np.ndarray) -> np.ndarray:
-            allowed = np.repeat(unrestricted[chunk, None], len(prices), axis=1)
-            allowed[holders.gather(required[chunk] + 1)[:2]] = True
-            allowed &= np.isnan(limits[chunk, None]) | (prices <= limits[chunk, None])
-            return np.where(allowed, score(chunk, self.queries(chunk).T).T, -np.inf)
 
-        return Scoring(block)
+def cosine(targets: np.ndarray, zeros: int) -> Comparison:
+    dot = dot_product(_unit(targets), zeros)
+    return lambda queries: dot(_unit(queries))
 
 
-def feature_cosine(queries: pa.Table, targets: pa.Table, entries: pa.Table | None) -> Scoring:
-    tile = FeatureTile(queries, targets, entries)
-    held = tile.targets()
-    ours, theirs = _inverse(numbers(queries["length"])), _inverse(numbers(targets["length"]))[:, None]
-    return tile.scoring(lambda chunk, vectors: held.times(vectors * ours[chunk]) * theirs)
+def jaccard(targets: np.ndarray, zeros: int) -> Comparison:
+    count_shared, sizes = dot_product((targets > 0).astype(float), zeros), (targets > 0).sum(axis=1)
 
+    def compare(queries: np.ndarray) -> np.ndarray:
+        members = (queries > 0).astype(float)
+        shared = count_shared(members)
+        return shared / np.maximum(members.sum(axis=1, keepdims=True) + sizes - shared, 1)
 
-def feature_jaccard(queries: pa.Table, targets: pa.Table, entries: pa.Table | None) -> Scoring:
-    tile = FeatureTile(queries, targets, entries)
-    held, sizes = tile.targets(None), numbers(queries["size"])
+    return compare
 
-    def score(chunk: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        shared = held.times(np.sign(vectors))
-        return shared / np.maximum(sizes[chunk] + held.lengths[:, None] - shared, 1)
 
-    return tile.scoring(score)
+def pearson(targets: np.ndarray, zeros: int) -> Comparison:
+    def centered(vectors: np.ndarray) -> np.ndarray:
+        mean = vectors.sum(axis=1, keepdims=True) / (vectors.shape[1] + zeros)
+        varies = (vectors != (0 if zeros else vectors[:, :1])).any(axis=1, keepdims=True)
+        return np.hstack([vectors - mean, -mean * np.sqrt(zeros)]) * varies
 
+    compare = cosine(centered(targets), 0)
+    return lambda queries: compare(centered(queries))
 
-def cell_affinity(queries: pa.Table, cells: pa.Table, entries: pa.Table | None) -> Scoring:
-    """The mean cosine with a cell's products: a guide to where the best matches probably are."""
-    tile = FeatureTile(queries, cells, entries)
-    means, ours = tile.targets("mean"), _inverse(numbers(queries["length"]))
-    return tile.scoring(lambda chunk, vectors: means.times(vectors * ours[chunk]))
 
+def euclidean(targets: np.ndarray, zeros: int) -> Comparison:
+    dot, squares = dot_product(targets, zeros), (targets**2).sum(axis=1)
 
-def cosine_ceiling(queries: pa.Table, cells: pa.Table, entries: pa.Table | None) -> Scoring:
-    """No cosine in a cell exceeds the dot product with its peak values, or the query's length within its features."""
-    tile = FeatureTile(queries, cells, entries)
-    peaks, present, ours = tile.targets(), tile.targets(None), _inverse(numbers(queries["length"]))
+    def compare(queries: np.ndarray) -> np.ndarray:
+        scale = (queries**2).sum(axis=1, keepdims=True) + squares
+        squared = scale - dot(2 * queries)
+        # That expansion loses its digits for nearly equal vectors, so those are subtracted directly.
+        near = squared < 1e-4 * scale
+        for row in np.flatnonzero(near.any(axis=1)):
+            squared[row, near[row]] = ((targets[near[row]] - queries[row]) ** 2).sum(axis=1)
+        return 1 / (1 + np.sqrt(squared))
 
-    def score(chunk: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        unit = vectors * ours[chunk]
-        return np.minimum(peaks.times(unit), np.sqrt(present.times(unit**2))) + _BOUND_MARGIN
+    return compare
 
-    return tile.scoring(score)
 
+def hamming(targets: np.ndarray, zeros: int) -> Comparison:
+    columns = np.ascontiguousarray(targets.T)
 
-def jaccard_ceiling(queries: pa.Table, cells: pa.Table, entries: pa.Table | None) -> Scoring:
-    """At best, a product shares every feature that its cell and size allow, and has as few others as it can."""
-    tile = FeatureTile(queries, cells, entries)
-    present, sizes = tile.targets(None), numbers(queries["size"])
-    smallest, largest = numbers(cells["min_size"])[:, None], numbers(cells["max_size"])[:, None]
+    def compare(queries: np.ndarray) -> np.ndarray:
+        equal = np.zeros((len(queries), len(targets)), dtype=np.min_scalar_type(len(columns)))
+        for ours, theirs in zip(queries.T, columns):
+            equal += ours[:, None] == theirs
+        return (equal + float(zeros)) / max(len(columns) + zeros, 1)
 
-    def score(chunk: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        shared = np.minimum(present.times(np.sign(vectors)), largest)
-        return shared / np.maximum(sizes[chunk] + np.maximum(smallest - shared, 0), 1)
+    return compare
 
-    return tile.scoring(score)
 
+MEASURES: dict[str, Measure] = {measure.__name__: measure for measure in (cosine, jaccard, pearson, euclidean, hamming)}
 
-def sparse_scorer(measure: Measure, n_features: int, queries: pa.Table, targets: pa.Table, entries: None) -> Scoring:
-    """Apply any measure to the ``features`` arrays of both sides, made dense a few targets at a time."""
-    tile = FeatureTile(queries, targets, entries)
-    held = tile.targets()
 
-    def compare(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-        used = ours.any(axis=0) | theirs.any(axis=0)
-        return measure(ours[:, used], theirs[:, used], n_features - int(used.sum()))
+def dense_scorer(measure: Measure, queries: pa.Table, targets: pa.Table, entries: None) -> Scoring:
+    """Apply a measure to the ``vector`` arrays of both sides."""
+    vectors, compare = from_lists(queries["vector"]), measure(from_lists(targets["vector"]), 0)
+    return Scoring(lambda chunk: compare(vectors[chunk]))
 
-    def block(chunk: np.ndarray) -> np.ndarray:
-        ours = tile.queries(chunk)
-        pieces = np.array_split(np.arange(len(targets)), -(-len(targets) // _TARGETS_MADE_DENSE))
-        return np.hstack([compare(ours, held.dense(piece, tile.width)) for piece in pieces])
 
-    return Scoring(block)
+def dot_product_ceiling(queries: pa.Table, cells: pa.Table, entries: None) -> Scoring:
+    """No dot product exceeds the query's length times the greatest ``length`` in a cell."""
+    ours, theirs = np.linalg.norm(from_lists(queries["vector"]), axis=1), numbers(cells["length"])
+    return Scoring(lambda chunk: np.outer(ours[chunk], theirs) * (1 + BOUND_MARGIN))

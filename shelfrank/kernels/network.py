@@ -1,4 +1,4 @@
-"""The neural rating network (He et al., 2017): its passes, one shard's epoch, and scoring a tile.
+"""The neural rating network (He et al., 2017): its forward and backward passes, and one shard's epoch.
 
 An id's vector is its GMF embedding followed by its MLP embedding. A layer is a matrix with one row per
 unit: the input weights followed by the bias. The last layer is the linear head.
@@ -10,10 +10,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 
-from shelfrank.kernels.arrays import from_lists
-from shelfrank.kernels.selection import Scoring
+from shelfrank.kernels.arrays import in_runs
 from shelfrank.kernels.shard import PRODUCT, SUMMARY, USER, Shard
 
 Layers = Sequence[np.ndarray]
@@ -26,12 +24,11 @@ _ADAM_EPSILON = 1e-8
 # it. From the mean itself, the loss of a short run would show nothing but dropout noise.
 _START_BELOW_MEAN = 0.5
 
-_TARGETS_IN_CACHE = 1_024
-_SINGLE_PRECISION_ERROR = 1e-5
-
 
 @dataclass(frozen=True)
 class NetworkSettings:
+    """The network's layout and how it is trained."""
+
     n_factors: int = 32
     hidden: tuple[int, ...] = (64, 32, 16)
     epochs: int = 10
@@ -42,10 +39,11 @@ class NetworkSettings:
 
     @property
     def shapes(self) -> list[tuple[int, int]]:
-        widths = [2 * self.n_factors, *self.hidden]
-        return [(units, inputs + 1) for inputs, units in zip(widths, self.hidden)] + [(1, self.n_factors + widths[-1] + 1)]
+        inputs = [2 * self.n_factors, *self.hidden[:-1], self.n_factors + self.hidden[-1]]
+        return [(units, n_inputs + 1) for units, n_inputs in zip([*self.hidden, 1], inputs)]
 
     def layers(self, flat: np.ndarray) -> list[np.ndarray]:
+        """The layers as views into one flat array of weights."""
         ends = np.cumsum([units * width for units, width in self.shapes])
         return [piece.reshape(shape) for piece, shape in zip(np.split(flat, ends), self.shapes)]
 
@@ -54,13 +52,13 @@ def to_target(rating: np.ndarray | float) -> np.ndarray | float:
     return (rating - 1) / 4
 
 
-def to_rating(output: np.ndarray) -> np.ndarray:
+def to_rating(output: np.ndarray | float) -> np.ndarray | float:
     return 1 + 4 * output
 
 
 def _with_moments(weights: np.ndarray) -> np.ndarray:
     """Training state: the weights, then Adam's two running moments."""
-    return np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)], axis=-2)
+    return np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)])
 
 
 def initial_embeddings(settings: NetworkSettings, placeholders: np.ndarray, block: int) -> np.ndarray:
@@ -71,8 +69,8 @@ def initial_embeddings(settings: NetworkSettings, placeholders: np.ndarray, bloc
 def initial_layers(settings: NetworkSettings, mean_rating: float) -> np.ndarray:
     """Uniform weights, with the head's bias set so that training starts near the mean rating."""
     random = np.random.default_rng(settings.seed)
-    flat = np.concatenate([random.uniform(-1, 1, units * width) / np.sqrt(width - 1) for units, width in settings.shapes])
-    blank = np.zeros((1, 2 * settings.n_factors))
+    drawn = [random.uniform(-1, 1, units * width) / np.sqrt(width - 1) for units, width in settings.shapes]
+    flat, blank = np.concatenate(drawn), np.zeros((1, 2 * settings.n_factors))
     flat[-1] += to_target(mean_rating - _START_BELOW_MEAN) - forward(settings.layers(flat), blank, blank)[0][0]
     return _with_moments(flat)
 
@@ -80,7 +78,7 @@ def initial_layers(settings: NetworkSettings, mean_rating: float) -> np.ndarray:
 def forward(
     layers: Layers, users: np.ndarray, products: np.ndarray, masks: Layers | None = None
 ) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The outputs for paired rows of vectors, and every layer's input."""
+    """The outputs for paired rows of vectors, and every layer's input. ``masks`` apply dropout."""
     half = users.shape[1] // 2
     inputs = [np.hstack([users[:, half:], products[:, half:]])]
     for number, layer in enumerate(layers[:-1]):
@@ -113,7 +111,7 @@ def gradients(
 
 
 def _adam(state: np.ndarray, gradient: np.ndarray, step: int, rate: float) -> np.ndarray:
-    weights, mean, square = np.moveaxis(state, -2, 0)
+    weights, mean, square = state
     first, second = _ADAM_DECAYS
     mean += (1 - first) * (gradient - mean)
     square += (1 - second) * (gradient * gradient - square)
@@ -121,6 +119,14 @@ def _adam(state: np.ndarray, gradient: np.ndarray, step: int, rate: float) -> np
     return state
 
 
+def _summed_by_id(ids: np.ndarray, by_row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids of a batch and each one's gradient. Most ids come once, so only repeats are added."""
+    distinct, firsts, slots = np.unique(ids, return_index=True, return_inverse=True)
+    sums, repeats = by_row[firsts], np.flatnonzero(firsts[slots] != np.arange(len(ids)))
+    np.add.at(sums, slots[repeats], by_row[repeats])
+    return distinct, sums
+
+
 def train_shard(settings: NetworkSettings, epoch: int, layer_state: np.ndarray, shard: Shard) -> dict[str, np.ndarray]:
     """One epoch of shuffled mini-batches. Added over all shards, the results give the mean embeddings.
 
@@ -128,50 +134,24 @@ def train_shard(settings: NetworkSettings, epoch: int, layer_state: np.ndarray,
     The summary holds the number of rows, their summed squared error, and the layers' state times that number.
     """
     random = np.random.default_rng([settings.seed, epoch, shard.number])
-    layer_state, targets = layer_state.copy(), to_target(shard.ratings)
-    layers = settings.layers(layer_state[0])
     state = {side: _with_moments(shard.vectors(side)) for side in (USER, PRODUCT)}
-    batches = np.split(random.permutation(len(targets)), range(settings.batch_size, len(targets), settings.batch_size))
-    keep, squared_error = 1 - settings.dropout, 0.0
+    precision = state[USER].dtype.type
+    layer_state, targets = layer_state.astype(precision), to_target(shard.ratings).astype(precision)
+    layers, shuffled = settings.layers(layer_state[0]), random.permutation(len(targets))
+    batches = [shuffled[run] for run in in_runs(len(targets), settings.batch_size)]
+    keep, squared_error = precision(1 - settings.dropout), 0.0
 
     for step, batch in enumerate(batches, start=(epoch - 1) * len(batches) + 1):
         rows = {side: shard.positions[side][batch] for side in state}
         masks = [(random.random((len(batch), units), np.float32) < keep) / keep for units in settings.hidden]
-        users, products = (state[side][rows[side], 0] for side in (USER, PRODUCT))
+        users, products = (state[side][0, rows[side]] for side in (USER, PRODUCT))
         error, by_layer, by_side = gradients(layers, users, products, targets[batch], masks)
         squared_error += error
         _adam(layer_state, by_layer, step, settings.learning_rate)
         for side, by_row in by_side.items():
-            order = np.argsort(rows[side], kind="stable")
-            touched, starts = np.unique(rows[side][order], return_index=True)
-            by_id = np.add.reduceat(by_row[order], starts)
-            state[side][touched] = _adam(state[side][touched], by_id, step, settings.learning_rate)
+            touched, by_id = _summed_by_id(rows[side], by_row)
+            state[side][:, touched] = _adam(state[side].take(touched, axis=1), by_id, step, settings.learning_rate)
 
-    shares = {side: trained[:, 0] / shard.n_holders(side)[:, None] for side, trained in state.items()}
-    return shares | {SUMMARY: np.concatenate([[len(targets), squared_error], len(targets) * layer_state.ravel()])}
-
-
-def network_scorer(layers: Layers, queries: pa.Table, targets: pa.Table, entries: None) -> Scoring:
-    """Scores all pairs in single precision, with the first layer computed once per id, then the best exactly."""
-    users, products = from_lists(queries["vector"]), from_lists(targets["vector"])
-    half = users.shape[1] // 2
-    first, head = layers[0], layers[-1]
-    user_terms = (users[:, half:] @ first[:, :half].T + first[:, -1]).astype(np.float32)
-    product_terms = (first[:, half:-1] @ products[:, half:].T).astype(np.float32)
-    pieces = [piece.copy() for piece in np.array_split(product_terms, -(-len(products) // _TARGETS_IN_CACHE), axis=1)]
-    later = [(layer[:, :-1].astype(np.float32), layer[:, -1].astype(np.float32)) for layer in [*layers[1:-1], head[:, half:]]]
-
-    def through_layers(varying: np.ndarray, constant: np.ndarray) -> np.ndarray:
-        # max(v + c, 0) is max(v, -c) + c, so the part that all products share is carried along on its own.
-        for weights, bias in later:
-            varying, constant = weights @ np.maximum(varying, -constant[:, None]), weights @ constant + bias
-        return varying[0] + constant
-
-    def block(chunk: np.ndarray) -> np.ndarray:
-        deep = [np.concatenate([through_layers(piece, user_terms[user]) for piece in pieces]) for user in chunk]
-        return to_rating((users[chunk, :half] * head[0, :half]) @ products[:, :half].T + np.array(deep))
-
-    def refine(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        return to_rating(forward(layers, users[rows], products[columns])[0])
-
-    return Scoring(block, refine, _SINGLE_PRECISION_ERROR * max(1.0, abs(head[0, -1])))
+    shares = {side: trained[0] / shard.n_holders(side).astype(precision)[:, None] for side, trained in state.items()}
+    weighted_layers = len(targets) * layer_state.astype(float).ravel()
+    return shares | {SUMMARY: np.concatenate([[len(targets), squared_error], weighted_layers])}

@@ -3,126 +3,157 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from shelfrank.kernels.arrays import locate, numbers, sorted_ids, unpack
-from shelfrank.kernels.selection import best_of_row, rounded
-from shelfrank.kernels.sparse import SparseRows
+from shelfrank.kernels.selection import best_per_row, rounded
+from shelfrank.kernels.sparse import SparseRows, spans
 
 # A weighted mean whose weights add up to less than this has no evidence behind it and scores 0.
 LEAST_MASS = 1e-13
 
-# No weighted mean exceeds the query's highest weight, many reach it, and ties go to low ids. So linked searches
-# take the targets in these growing shares of the id order, and stop once a list is full of such scores.
-_ID_BANDS = (0, 1 / 24, 1 / 5, 1)
+# Queries are scored in chunks that fit the processor's cache: so many terms, in so many possible places.
+_TERMS_AT_ONCE = 30_000
+_PLACES_AT_ONCE = 2_000_000
 
 
-class _PostingTile:
-    """One tile's lists, with ids replaced by positions."""
+class _Terms(NamedTuple):
+    """What a chunk's queries (rows, in order) bring to keys or targets (columns): a total, and the mass behind it."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    total: np.ndarray
+    mass: np.ndarray
+
+    def take(self, at: np.ndarray) -> _Terms:
+        return _Terms(*(values[at] for values in self))
+
+
+def _matrix(entries: pa.Table, row: str, row_ids: pa.Array, column: str, column_ids: pa.Array) -> SparseRows:
+    weights = numbers(entries["weight"]) if "weight" in entries.column_names else None
+    return SparseRows(len(row_ids), locate(entries[row], row_ids), locate(entries[column], column_ids), weights)
 
-    def __init__(self, averaged: bool, postings: pa.Table, tails: pa.Table, fillers: pa.Table, bands: tuple):
+
+class _PostingTile:
+    """One tile's tables as sparse matrices, with target ids replaced by their positions in id order."""
+
+    def __init__(
+        self,
+        averaged: bool,
+        asks: pa.Table,
+        queries: pa.Table,
+        postings: pa.Table,
+        hidden: pa.Table | None = None,
+        fillers: pa.Table | None = None,
+        tails: pa.Table | None = None,
+        links: pa.Table | None = None,
+    ):
         self._averaged = averaged
-        owners, held = unpack(postings["entries"])
-        self.keys, self.targets = postings["key"].combine_chunks(), sorted_ids(held["id"], fillers["target_id"])
-        self.fillers = np.sort(locate(fillers["target_id"], self.targets))
-        self._scratch = np.empty(max(len(self.targets), len(self.keys)), dtype=np.int64)
-        tail_places = locate(tails["key"], self.keys), locate(tails["target_id"], self.targets)
-        self._tails = SparseRows(len(self.keys), *tail_places, numbers(tails["weight"]))
-        columns, weights, self._bands = locate(held["id"], self.targets), numbers(held["weight"]), []
-        for low, high in pairwise(np.array(bands) * len(self.targets)):
-            lists = SparseRows(len(self.keys), owners, np.where((low <= columns) & (columns < high), columns, -1), weights)
-            self._bands.append((lists, self.fillers[(low <= self.fillers) & (self.fillers < high)]))
-
-    def sum_by(self, columns: np.ndarray, *terms: np.ndarray | None) -> tuple[np.ndarray, ...]:
-        """The distinct columns and each term's sum per column, or a count for None, without sorting."""
-        places = np.arange(len(columns))
-        self._scratch[columns] = places
-        chosen = self._scratch[columns]
-        distinct = np.flatnonzero(chosen == places)
-        return columns[distinct], *(np.bincount(chosen, term, len(columns))[distinct] for term in terms)
-
-    def _with_tail_entries(self, reached: tuple, keys: np.ndarray, fillers: np.ndarray) -> tuple:
-        """Add what the reached targets hold in the tails of the keys, which makes their scores complete."""
-        hot = np.flatnonzero(self._tails.lengths[keys])
-        if not len(hot):
-            return reached
-        pieces, candidates = [reached], self.sum_by(np.concatenate([reached[1], fillers]))[0]
-        candidates.sort()
-        for owner in hot:
-            holders, values = self._tails.row(keys[owner])
-            at = np.minimum(np.searchsorted(holders, candidates), len(holders) - 1)
-            at = at[holders[at] == candidates]
-            pieces.append((np.full(len(at), owner), holders[at], values[at]))
-        return tuple(np.concatenate(piece) for piece in zip(*pieces))
-
-    def scores(self, keys: np.ndarray, weights: np.ndarray, masses: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Band by band: the targets that a query reaches, their rounded scores and their support."""
-        for lists, fillers in self._bands:
-            owners, targets, values = self._with_tail_entries(lists.gather(keys), keys, fillers)
-            evidence = masses[owners] * values if self._averaged else None
-            targets, scores, support = self.sum_by(targets, weights[owners] * values, evidence)
-            if self._averaged:
-                scores = np.divide(scores, support, out=np.zeros(len(scores)), where=support > LEAST_MASS)
-            yield targets, rounded(scores), support
-
-
-def rank_posting_tile(
-    averaged: bool,
-    asks: pa.Table,
-    queries: pa.Table,
-    postings: pa.Table,
-    hidden: pa.Table,
-    fillers: pa.Table,
-    tails: pa.Table,
-    links: pa.Table | None = None,
-) -> Iterator[dict]:
+        self.query_ids, self.k = asks["query_id"].combine_chunks(), numbers(asks["k"]).astype(np.int64)
+        keys, (owners, held) = postings["key"], unpack(postings["entries"])
+        filler_ids = held["id"][:0] if fillers is None else fillers["target_id"]
+        self.target_ids = sorted_ids(held["id"], filler_ids)
+        self._fillers = np.sort(locate(filler_ids, self.target_ids))
+        self._lists = SparseRows(len(keys), owners, locate(held["id"], self.target_ids), numbers(held["weight"]))
+        self._hidden = _matrix(hidden, "query_id", self.query_ids, "target_id", self.target_ids) if hidden else None
+        self._tails = _matrix(tails, "target_id", self.target_ids, "key", keys) if tails else None
+        self._links, first_keys = None, keys
+        if links is not None:
+            first_keys, (owners, linked) = links["key"], unpack(links["entries"])
+            self._links = SparseRows(len(links), owners, locate(linked["id"], keys), numbers(linked["weight"]))
+        self._queries = _matrix(queries, "query_id", self.query_ids, "key", first_keys)
+        self._width = max(len(self.target_ids), len(keys), 1)
+        self._places = np.empty(_PLACES_AT_ONCE + 2 * self._width, dtype=np.int32)
+
+    def chunks(self) -> list[np.ndarray]:
+        n_terms = np.ones(len(self.target_ids)) + (self._tails.lengths if self._tails else 0)
+        for matrix in filter(None, (self._lists, self._links, self._queries)):
+            n_terms = 1 + matrix.row_sums(n_terms)
+        room = np.maximum(n_terms / _TERMS_AT_ONCE, self._width / _PLACES_AT_ONCE)
+        return np.split(np.arange(len(room)), np.flatnonzero(np.diff(np.floor(np.cumsum(room)))) + 1)
+
+    def _find(self, terms: _Terms, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The position of each (row, column) among the terms, or -1."""
+        wanted = rows * self._width + columns
+        self._places[wanted] = -1
+        self._places[terms.rows * self._width + terms.columns] = np.arange(len(terms.rows))
+        return self._places[wanted]
+
+    def _carried(self, terms: _Terms, at: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
+        """The total and mass of some terms after one more step. No mass stands for 1 each, which counts them."""
+        return terms.total[at] * weights, terms.mass[at] * weights if self._averaged else None
+
+    def _times(self, terms: _Terms, matrix: SparseRows) -> _Terms:
+        """The sparse product. Terms for one place are added onto whichever of them is written there last."""
+        at, columns, weights = matrix.gather(terms.columns)
+        rows, positions = terms.rows[at], np.arange(len(at), dtype=np.int32)
+        places = rows * self._width + columns
+        self._places[places] = positions
+        collectors = self._places[places].astype(np.int64)
+        kept = np.flatnonzero(collectors == positions)
+        total, mass = (np.bincount(collectors, values, len(at))[kept] for values in self._carried(terms, at, weights))
+        return _Terms(rows[kept], columns[kept], total, mass)
+
+    def _scored(self, chunk: np.ndarray, reached: _Terms, at_keys: _Terms) -> _Terms:
+        """Replace the totals by rounded scores, which tails have made complete; minus infinity if hidden."""
+        total, mass = reached.total, reached.mass
+        if self._tails:
+            owners, keys, weights = self._tails.gather(reached.columns)
+            at = self._find(at_keys, reached.rows[owners], keys)
+            missing = self._carried(at_keys, at[at >= 0], weights[at >= 0])
+            more_total, more_mass = (np.bincount(owners[at >= 0], values, len(total)) for values in missing)
+            total, mass = total + more_total, mass + more_mass
+        scores = rounded(total / np.where(mass > LEAST_MASS, mass, np.inf) if self._averaged else total)
+        if self._hidden:
+            at = self._find(reached, *self._hidden.gather(chunk)[:2])
+            scores[at[at >= 0]] = -np.inf
+        return reached._replace(total=scores, mass=mass)
+
+    def _unreached_fillers(self, chunk: np.ndarray, reached: _Terms, best: _Terms) -> _Terms:
+        """For lists with room for a score of 0, enough of the lowest fillers. Tails can give any filler a score."""
+        depth = np.full(len(chunk), len(self._fillers))
+        if not self._tails:
+            taken = np.diff(np.searchsorted(reached.rows, np.arange(len(chunk) + 1)))
+            taken += self._hidden.lengths[chunk] if self._hidden else 0
+            has_room = np.bincount(best.rows[best.total > 0], minlength=len(chunk)) < self.k[chunk]
+            depth = np.minimum(depth, self.k[chunk] + taken) * has_room
+        rows, at = spans(depth)
+        offered = _Terms(rows, self._fillers[at], np.zeros(len(rows)), np.zeros(len(rows)))
+        return offered.take(self._find(reached, offered.rows, offered.columns) < 0) if len(rows) else offered
+
+    def best(self, chunk: np.ndarray) -> tuple[_Terms, np.ndarray]:
+        """The chunk's lists, with the scores as totals, and their ranks."""
+        rows, keys, weights = self._queries.gather(chunk)
+        at_keys = _Terms(rows, keys, weights, np.ones(len(rows)))
+        if self._links:
+            at_keys = self._times(at_keys, self._links)
+        scored = self._scored(chunk, self._times(at_keys, self._lists), at_keys)
+        at, ranks = best_per_row(scored.rows, scored.columns, scored.total, self.k[chunk])
+        fillers = self._unreached_fillers(chunk, scored, scored.take(at))
+        if len(fillers.rows):
+            both = _Terms(*map(np.concatenate, zip(scored.take(at), self._scored(chunk, fillers, at_keys))))
+            scored = both.take(np.argsort(both.rows, kind="stable"))
+            at, ranks = best_per_row(scored.rows, scored.columns, scored.total, self.k[chunk])
+        shown = scored.total[at] > -np.inf
+        return scored.take(at[shown]), ranks[shown]
+
+
+def rank_posting_tile(averaged: bool, asks: pa.Table, **tables: pa.Table) -> Iterator[dict]:
     """Each ask's ``k`` best targets by dot product or, if ``averaged``, by weighted mean."""
     if not len(asks):
         return
-    tile = _PostingTile(averaged, postings, tails, fillers, (0, 1) if links is None else _ID_BANDS)
-    query_ids = asks["query_id"].combine_chunks()
-    masked = SparseRows(len(asks), locate(hidden["query_id"], query_ids), locate(hidden["target_id"], tile.targets))
-    first_keys = locate(queries["key"], tile.keys if links is None else links["key"])
-    own = SparseRows(len(asks), locate(queries["query_id"], query_ids), first_keys, numbers(queries["weight"]))
-    if links is not None:
-        owners, linked = unpack(links["entries"])
-        onward = SparseRows(len(links), owners, locate(linked["id"], tile.keys), numbers(linked["weight"]))
-    taken_by = np.full(len(tile.targets), -1)
-
-    def candidates(query: int, k: int) -> Iterator[tuple[np.ndarray, ...]]:
-        keys, weights = own.row(query)
-        masses, ceiling = np.ones(len(keys)), rounded(weights.max(initial=0))
-        if links is not None:
-            owners, keys, values = onward.gather(keys)
-            keys, weights, masses = tile.sum_by(keys, weights[owners] * values, values)
-        taken_by[masked.row(query)[0]] = query
-        n_taken, n_unbeatable, n_positive = masked.lengths[query], 0, 0
-        for targets, scores, support in tile.scores(keys, weights, masses):
-            shown = taken_by[targets] != query
-            targets, scores = targets[shown], scores[shown]
-            yield targets, scores, support[shown]
-            taken_by[targets] = query
-            n_taken, n_positive = n_taken + len(targets), n_positive + np.count_nonzero(scores > 0)
-            n_unbeatable += np.count_nonzero(scores >= ceiling)
-            if n_unbeatable >= k:
-                break
-        if n_positive < k:
-            unreached = tile.fillers[: k + n_taken]
-            unreached = unreached[taken_by[unreached] != query][:k]
-            yield unreached, np.zeros(len(unreached)), np.zeros(len(unreached))
-
-    lists = []
-    for query, k in enumerate(numbers(asks["k"]).tolist()):
-        targets, scores, support = map(np.concatenate, zip(*candidates(query, k)))
-        best = best_of_row(targets, scores, k)
-        lists.append((np.full(len(best), query), targets[best], scores[best], support[best], np.arange(len(best)) + 1))
-    rows, targets, scores, support, ranks = map(np.concatenate, zip(*lists))
+    tile, lists = _PostingTile(averaged, asks, **tables), []
+    for chunk in tile.chunks():
+        best, ranks = tile.best(chunk)
+        lists.append((chunk[best.rows], best.columns, best.total, best.mass, ranks))
+    owners, targets, scores, support, ranks = map(np.concatenate, zip(*lists))
     yield {
-        "query_id": query_ids.take(rows),
-        "target_id": tile.targets.take(targets),
+        "query_id": tile.query_ids.take(owners),
+        "k": tile.k[owners],
+        "target_id": tile.target_ids.take(targets),
         "score": scores,
         "support": support.astype(float),
         "rank": ranks,

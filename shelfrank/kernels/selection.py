@@ -1,6 +1,6 @@
 """Cutting a tile's scores down to each query's best, so that only those leave the task.
 
-Targets are held in id order, so the lower position wins a tie. Rounding matches ``functions.numeric.rounded``.
+Targets are numbered in id order, so the lower number wins a tie. Rounding matches ``functions.numeric.rounded``.
 """
 
 from __future__ import annotations
@@ -11,25 +11,33 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from shelfrank.kernels.arrays import locate, numbers
-from shelfrank.kernels.sparse import SparseRows
+from shelfrank.kernels.arrays import in_runs, locate, numbers
+from shelfrank.kernels.sparse import SparseRows, spans
 
 _SCORES_AT_ONCE = 400_000
+_FEWEST_QUERIES_AT_ONCE = 32
+_MOST_QUERIES_AT_ONCE = 512
+_BOUNDS_TRIED_PER_PLACE = 4
+
+# Scores that are this close may be equal once they are rounded.
+_ROUNDING_MARGIN = 2e-9
 
 
 @dataclass(frozen=True)
 class Scoring:
-    """``block`` scores the given queries against all of a tile's targets; minus infinity rules a pair out.
+    """How one tile is scored.
 
-    It may be off by ``error`` if ``refine`` gives the precise score of chosen (query, target) pairs.
+    ``block`` scores the given queries against all targets, one column each; minus infinity rules a pair out.
+    ``order`` names the target in each column, for scorers that rearrange them. With ``refine``, which gives
+    the true score of chosen (query, column) pairs, ``block`` need only give upper bounds.
     """
 
     block: Callable[[np.ndarray], np.ndarray]
+    order: np.ndarray | None = None
     refine: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
-    error: float = 0.0
 
 
-# Takes a tile's queries, its targets and, for sparse queries, their entries.
+# Takes a tile's queries, its targets and, for queries too wide for one row, their entries.
 Scorer = Callable[[pa.Table, pa.Table, pa.Table | None], Scoring]
 
 
@@ -37,26 +45,60 @@ def rounded(scores: np.ndarray) -> np.ndarray:
     return np.rint(scores * 1e9) / 1e9 + 0.0
 
 
-def best_of_row(targets: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the ``k`` best rounded scores, best first."""
-    close = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(scores) > k else np.arange(len(scores))
-    return close[np.lexsort((targets[close], -scores[close]))[:k]]
+def _may_be_listed(targets: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Marks the scores above the k-th best, and the k lowest targets that tie with it."""
+    cut = np.partition(scores, -k)[-k]
+    marked, tied = scores > cut, np.flatnonzero(scores == cut)
+    marked[tied if len(tied) <= k else tied[np.argpartition(targets[tied], k)[:k]]] = True
+    return marked
 
 
-def _count_within(rows: np.ndarray) -> np.ndarray:
-    """0, 1, 2, ... within each run of a sorted array."""
-    sizes = np.bincount(rows)
-    return np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]
+def best_per_row(
+    rows: np.ndarray, targets: np.ndarray, scores: np.ndarray, k: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Of candidates that are grouped by row, the positions of each row's ``k`` best, and their ranks."""
+    sizes = np.bincount(rows, minlength=len(k))
+    ends, marked = np.cumsum(sizes), np.ones(len(rows), dtype=bool)
+    for row in np.flatnonzero(sizes > 2 * k + 64):
+        own = slice(ends[row] - sizes[row], ends[row])
+        marked[own] = _may_be_listed(targets[own], scores[own], k[row])
+    close = np.flatnonzero(marked)
+    close = close[np.lexsort((targets[close], -scores[close], rows[close]))]
+    owners, ranks = spans(np.bincount(rows[close]), 1)
+    listed = ranks <= k[owners]
+    return close[listed], ranks[listed]
 
 
 def _kth_best_at_least(scores: np.ndarray, k: np.ndarray) -> np.ndarray:
     """The k-th best of the maxima of column groups: a close lower bound that is far cheaper than a sort."""
     n_rows, n_columns = scores.shape
-    groups = min(n_columns, 8 * int(k.max()) + 48)
+    groups = min(n_columns, max(256, 8 * int(k.max())))
     peaks = np.sort(scores[:, : n_columns - n_columns % groups].reshape(n_rows, -1, groups).max(axis=1))
     return peaks[np.arange(n_rows), groups - np.minimum(k, groups)]
 
 
+def _candidates(
+    scoring: Scoring, chunk: np.ndarray, scores: np.ndarray, k: np.ndarray, floors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, column, rounded true score) of the pairs in a block that can make a list."""
+
+    def reaching(cut: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        least = np.maximum(cut, floors) - _ROUNDING_MARGIN
+        rows, columns = np.divmod(np.flatnonzero(scores >= least[:, None]), scores.shape[1])
+        values = rounded(scoring.refine(chunk[rows], columns) if scoring.refine else scores[rows, columns])
+        kept = values >= floors[rows]
+        return rows[kept], columns[kept], values[kept]
+
+    if not scoring.refine:
+        return reaching(_kth_best_at_least(scores, k))
+    # The true scores behind the highest bounds say how low a bound can be and still matter.
+    rows, columns, values = reaching(_kth_best_at_least(scores, _BOUNDS_TRIED_PER_PLACE * k))
+    best, ranks = best_per_row(rows, columns, values, k)
+    last, cut = best[ranks == k[rows[best]]], floors.copy()
+    cut[rows[last]] = values[last]
+    return reaching(cut)
+
+
 def rank_scored_tile(
     scorers: Mapping[str, Scorer],
     queries: pa.Table,
@@ -69,37 +111,31 @@ def rank_scored_tile(
         return
     targets = targets.sort_by("target_id")
     query_ids, target_ids = queries["query_id"].combine_chunks(), targets["target_id"].combine_chunks()
-    wanted = numbers(queries["k"])
-    floors = np.fmax(numbers(queries["floor"]), -np.finfo(np.float32).max)
-    masked = None
+    k, floors = numbers(queries["k"]).astype(np.int64), np.full(len(queries), np.finfo(float).min)
+    if "floor" in queries.column_names:
+        floors = np.fmax(numbers(queries["floor"]), floors)
     if hidden is not None:
-        masked = SparseRows(len(queries), locate(hidden["query_id"], query_ids), locate(hidden["target_id"], target_ids))
-    step = max(1, _SCORES_AT_ONCE // max(len(targets), 1024))
+        places = locate(hidden["query_id"], query_ids), locate(hidden["target_id"], target_ids)
+        masked = SparseRows(len(queries), *places)
+    step = np.clip(_SCORES_AT_ONCE // len(targets), _FEWEST_QUERIES_AT_ONCE, _MOST_QUERIES_AT_ONCE)
 
     for measure, scorer in scorers.items():
         scoring = scorer(queries, targets, entries)
-        for start in range(0, len(queries), step):
-            chunk = np.arange(start, min(start + step, len(queries)))
-            scores, k = scoring.block(chunk), wanted[chunk]
-            if masked is not None:
-                scores[masked.gather(chunk)[:2]] = -np.inf
-            cut = np.maximum(_kth_best_at_least(scores, k), floors[chunk])
-            rows, columns = np.divmod(np.flatnonzero(scores >= cut[:, None] - 2 * scoring.error - 2e-9), len(targets))
-            values = rounded(scoring.refine(chunk[rows], columns) if scoring.refine else scores[rows, columns])
-
-            # A tie at the cut can span most of a row, and only its first k members can ever be listed.
-            kept = values >= floors[chunk][rows]
-            tied = np.flatnonzero(values == rounded(cut)[rows])
-            kept[tied] &= _count_within(rows[tied]) < k[rows[tied]]
-            order = np.flatnonzero(kept)
-            order = order[np.lexsort((-values[order], rows[order]))]
-            ranks = _count_within(rows[order]) + 1
-            listed = ranks <= k[rows[order]]
-            order = order[listed]
+        target_in = np.arange(len(targets)) if scoring.order is None else scoring.order
+        column_of = np.argsort(target_in)
+        for chunk in in_runs(len(queries), step):
+            scores = scoring.block(chunk)
+            if hidden is not None:
+                rows, hidden_targets, _ = masked.gather(chunk)
+                scores[rows, column_of[hidden_targets]] = -np.inf
+            rows, columns, values = _candidates(scoring, chunk, scores, k[chunk], floors[chunk])
+            best, ranks = best_per_row(rows, target_in[columns], values, k[chunk])
+            owners = chunk[rows[best]]
             yield {
-                "measure": pa.repeat(measure, len(order)),
-                "query_id": query_ids.take(chunk[rows[order]]),
-                "target_id": target_ids.take(columns[order]),
-                "score": values[order],
-                "rank": ranks[listed],
+                "measure": pa.repeat(measure, len(best)),
+                "query_id": query_ids.take(owners),
+                "k": k[owners],
+                "target_id": target_ids.take(target_in[columns[best]]),
+                "score": values[best],
+                "rank": ranks,
             }

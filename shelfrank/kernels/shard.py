@@ -14,6 +14,24 @@ from shelfrank.kernels.sparse import SparseRows
 USER, PRODUCT, SUMMARY = "user", "product", "summary"
 
 
+def _matrix_of(rows: pa.Table) -> np.ndarray:
+    return from_bytes(rows["vector"], rows["width"][0].as_py())
+
+
+def _vector_rows(ids: pa.Array | list, shards: pa.Array | list, matrix: np.ndarray) -> dict:
+    return {"id": ids, "shards": shards, "vector": to_bytes(matrix), "width": np.full(len(matrix), matrix.shape[1])}
+
+
+def _summary_row(number: int, summary: np.ndarray) -> dict:
+    return _vector_rows([None], [[number]], summary.astype(float).reshape(1, -1))
+
+
+def gram_of(vectors: np.ndarray) -> np.ndarray:
+    """X' X, always in double precision."""
+    vectors = vectors.astype(float)
+    return vectors.T @ vectors
+
+
 def pack_shard(ratings: pa.Table) -> Iterator[dict]:
     """A shard's rows as one row of arrays, in an order that does not depend on how they arrived."""
     ids = {side: sorted_ids(ratings[side]) for side in (USER, PRODUCT)}
@@ -32,19 +50,19 @@ class Shard:
         self.ids = {side: pc.list_flatten(packed[f"{side}_ids"]) for side in (USER, PRODUCT)}
         self.positions = {side: numbers(pc.list_flatten(packed[side])) for side in (USER, PRODUCT)}
         self.ratings = numbers(pc.list_flatten(packed["rating"]))
-        self._vectors, self._rows = vectors, {}
+        self._vectors, self._by_side = vectors, {}
 
-    def _rows_of(self, side: str) -> np.ndarray:
-        if side not in self._rows:
-            self._rows[side] = locate(self.ids[side], self._vectors["id"])
-        return self._rows[side]
+    def _rows_of(self, side: str) -> pa.Table:
+        if side not in self._by_side:
+            self._by_side[side] = self._vectors.take(locate(self.ids[side], self._vectors["id"]))
+        return self._by_side[side]
 
     def vectors(self, side: str) -> np.ndarray:
-        return from_bytes(self._vectors["vector"].take(self._rows_of(side)))
+        return _matrix_of(self._rows_of(side))
 
     def n_holders(self, side: str) -> np.ndarray:
         """How many shards work on each of the side's vectors."""
-        return numbers(self._vectors["n_holders"])[self._rows_of(side)]
+        return numbers(self._rows_of(side)["n_holders"])
 
     def onto(self, side: str, others: np.ndarray) -> np.ndarray:
         """For each id of ``side``, the sum of rating times the other side's vector."""
@@ -59,38 +77,34 @@ Step = Callable[[Shard], dict[str, np.ndarray]]
 Finish = Callable[[np.ndarray, int], np.ndarray]
 
 
-def _summary_row(number: int, summary: np.ndarray) -> dict:
-    return {"id": [None], "shards": [[number]], "vector": to_bytes(summary.reshape(1, -1))}
-
-
 def run_step(step: Step, packed: pa.Table, vectors: pa.Table | None = None) -> Iterator[dict]:
+    """A step's results for one shard, each marked as sent by it."""
     shard = Shard(packed, vectors)
     for side, matrix in step(shard).items():
         if side == SUMMARY:
             yield _summary_row(shard.number, matrix)
         else:
             sender = pa.ListArray.from_arrays(np.arange(len(matrix) + 1), np.full(len(matrix), shard.number))
-            yield {"id": shard.ids[side], "shards": sender, "vector": to_bytes(matrix)}
+            yield _vector_rows(shard.ids[side], sender, matrix)
 
 
-def _in_shard_order(rows: pa.Table) -> pa.Table:
+def _shard_order(rows: pa.Table) -> np.ndarray:
     """Float sums repeat to the last bit only if their terms always come in the same order."""
-    return rows.take(pc.sort_indices(pc.list_element(rows["shards"], 0)))
+    return np.argsort(numbers(pc.list_element(rows["shards"], 0)), kind="stable")
 
 
 def add_by_id(finish: Finish | None, with_gram: bool, rows: pa.Table) -> Iterator[dict]:
     """One vector per id, with all the shards that sent a part of it, and the block's share of the Gram matrix."""
-    rows = _in_shard_order(rows)
     number, ids = rows["number"][0].as_py(), sorted_ids(rows["id"])
-    owners = locate(rows["id"], ids)
-    totals = SparseRows(len(ids), owners, np.arange(len(rows))).times(from_bytes(rows["vector"]))
-    vectors = finish(totals, number) if finish else totals
+    owners, order = locate(rows["id"], ids), _shard_order(rows)
+    totals = SparseRows(len(ids), owners[order], order).times(_matrix_of(rows))
+    vectors = finish(totals, number).astype(totals.dtype) if finish else totals
     sent = np.repeat(owners, numbers(pc.list_value_length(rows["shards"])))
     senders = SparseRows(len(ids), sent, numbers(pc.list_flatten(rows["shards"])))
-    yield {"id": ids, "shards": pa.ListArray.from_arrays(senders.starts, senders.columns), "vector": to_bytes(vectors)}
+    yield _vector_rows(ids, pa.ListArray.from_arrays(senders.starts, senders.columns), vectors)
     if with_gram:
-        yield _summary_row(number, vectors.T @ vectors)
+        yield _summary_row(number, gram_of(vectors))
 
 
 def add_summaries(rows: pa.Table) -> Iterator[dict]:
-    yield _summary_row(rows["number"][0].as_py(), from_bytes(_in_shard_order(rows)["vector"]).sum(axis=0))
+    yield _summary_row(rows["number"][0].as_py(), _matrix_of(rows)[_shard_order(rows)].sum(axis=0))

@@ -7,35 +7,45 @@ from functools import cached_property
 import numpy as np
 
 
+def spans(lengths: np.ndarray, starts: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges of the given lengths laid end to end, as (number of the range, value)."""
+    owners = np.repeat(np.arange(len(lengths)), lengths)
+    return owners, (starts + lengths - np.cumsum(lengths))[owners] + np.arange(len(owners))
+
+
 class SparseRows:
-    """Entries grouped by row and sorted by column. Entries whose row or column is -1 are left out."""
+    """Entries grouped by row, in their given order. Entries whose row or column is -1 are left out."""
 
     def __init__(self, n_rows: int, rows: np.ndarray, columns: np.ndarray, values: np.ndarray | None = None):
         kept = np.flatnonzero((rows >= 0) & (columns >= 0))
-        width = int(columns.max(initial=0)) + 1
-        order = kept[np.argsort(rows[kept].astype(np.int64) * width + columns[kept], kind="stable")]
-        self.columns = columns[order]
+        order = kept[np.argsort(rows[kept], kind="stable")]
+        self.rows, self.columns = rows[order], columns[order]
         self.values = np.ones(len(order)) if values is None else values[order]
-        self.lengths = np.bincount(rows[order], minlength=n_rows)
+        self.lengths = np.bincount(self.rows, minlength=n_rows)
         self.starts = np.concatenate([[0], np.cumsum(self.lengths)])
 
-    def row(self, row: int) -> tuple[np.ndarray, np.ndarray]:
-        span = slice(self.starts[row], self.starts[row + 1])
-        return self.columns[span], self.values[span]
-
     def gather(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All entries of the given rows as (position in ``rows``, column, value)."""
-        lengths = self.lengths[rows]
-        owners = np.repeat(np.arange(len(rows)), lengths)
-        at = (self.starts[rows + 1] - np.cumsum(lengths))[owners] + np.arange(len(owners))
+        owners, at = spans(self.lengths[rows], self.starts[rows])
         return owners, self.columns[at], self.values[at]
 
     def dense(self, rows: np.ndarray, width: int) -> np.ndarray:
+        """The given rows as a matrix."""
         owners, columns, values = self.gather(rows)
         matrix = np.zeros((len(rows), width))
         matrix[owners, columns] = values
         return matrix
 
+    def narrowed(self, rows: np.ndarray) -> tuple[np.ndarray, SparseRows]:
+        """The columns that the given rows use, and those rows over just these columns."""
+        owners, columns, values = self.gather(rows)
+        used, positions = np.unique(columns, return_inverse=True)
+        return used, SparseRows(len(rows), owners, positions, values)
+
+    def row_sums(self, per_column: np.ndarray) -> np.ndarray:
+        """For every row, the sum of a figure over the columns that it holds."""
+        return np.bincount(self.rows, per_column[self.columns], len(self.lengths))
+
     @cached_property
     def _by_length(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         batches = []
@@ -46,9 +56,9 @@ class SparseRows:
         return batches
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
-        """The product with a dense matrix. Rows of equal length are multiplied as one batch."""
+        """The product with a dense matrix, in its precision. Rows of equal length are multiplied as one batch."""
         matrix = np.ascontiguousarray(matrix)
-        product = np.zeros((len(self.lengths), matrix.shape[1]))
+        product = np.zeros((len(self.lengths), matrix.shape[1]), matrix.dtype)
         for rows, columns, values in self._by_length:
-            product[rows] = (values @ matrix[columns])[:, 0]
+            product[rows] = (values.astype(matrix.dtype) @ matrix[columns])[:, 0]
         return product

@@ -1,52 +1,22 @@
-"""The seven recommenders, and fitting any of them together on the same data."""
+"""The seven recommenders."""
 
-from __future__ import annotations
-
-from collections.abc import Sequence
-from functools import partial
-
-from pyspark.sql import DataFrame
-
-from shelfrank.functions.hashing import DEFAULT_SEED
 from shelfrank.models.base import Recommender
 from shelfrank.models.content import ContentModel
 from shelfrank.models.factors import NMF, SVD
-from shelfrank.models.hybrid import STANDARD_WEIGHTS, Hybrid
+from shelfrank.models.hybrid import Hybrid
+from shelfrank.models.lineup import MODELS, fit_models
 from shelfrank.models.neighborhood import ItemCF, UserCF
 from shelfrank.models.neural import NeuralCF
-from shelfrank.operators.ratings import Ratings
-from shelfrank.session import run_together
-
-__all__ = ["MODELS", "NMF", "SVD", "ContentModel", "Hybrid", "ItemCF", "NeuralCF", "Recommender", "UserCF", "fit_models"]
-
-# The keys by which requests and jobs choose a model.
-MODELS: dict[str, type[Recommender]] = {
-    "cb": ContentModel,
-    "ucf": UserCF,
-    "icf": ItemCF,
-    "svd": SVD,
-    "nmf": NMF,
-    "ncf": NeuralCF,
-    "hybrid": Hybrid,
-}
-_SEEDED = ("svd", "nmf", "ncf")
-_BLEND_MEMBERS = {"content": "cb", "svd": "svd", "ncf": "ncf"}
-
 
-def fit_models(
-    interactions: DataFrame | Ratings,
-    products: DataFrame | None = None,
-    keys: Sequence[str] = tuple(MODELS),
-    seed: int = DEFAULT_SEED,
-) -> dict[str, Recommender]:
-    """Fit the models with the given keys side by side, each once: the hybrid blends the very same members."""
-    if not set(keys) <= set(MODELS):
-        raise ValueError(f"Unknown model in {list(keys)}; choose from {list(MODELS)}.")
-    ratings = Ratings.of(interactions)
-    singles = {*keys, *(_BLEND_MEMBERS.values() if "hybrid" in keys else ())} - {"hybrid"}
-    fits = {key: partial(MODELS[key].fit, ratings, products, **({"seed": seed} if key in _SEEDED else {})) for key in singles}
-    models = run_together(ratings.cells.sparkSession, fits)
-    if "hybrid" in keys:
-        members = {name: models[key] for name, key in _BLEND_MEMBERS.items()}
-        models["hybrid"] = Hybrid(members, [STANDARD_WEIGHTS[name] for name in members])
-    return {key: models[key] for key in keys}
+__all__ = [
+    "MODELS",
+    "NMF",
+    "SVD",
+    "ContentModel",
+    "Hybrid",
+    "ItemCF",
+    "NeuralCF",
+    "Recommender",
+    "UserCF",
+    "fit_models",
+]

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numeric import NEUTRAL_RATING
+from shelfrank.operators.asks import Asks
 from shelfrank.operators.ranking import shared_lists
 from shelfrank.operators.ratings import PAIR, Ratings
 from shelfrank.operators.relational import flag_matches, stack
-from shelfrank.session import materialize, run_together
+from shelfrank.session import materialize, materialize_and_measure, run_together
 
 LIST_COLUMNS = ["user_id", "rank", "product_id", "score", "personalized"]
 
@@ -52,13 +53,8 @@ class Recommender(ABC):
     def predict(self, pairs: DataFrame) -> DataFrame:
         """(user_id, product_id, prediction, ...) for every distinct pair; 3 where the model knows too little."""
 
-    def recommend_lengths(self, asks: DataFrame, exclude_seen: bool = True, blocked: DataFrame | None = None) -> DataFrame:
-        """One list per distinct (user_id, k) of ``asks``, for users who ask for several lengths."""
-        longest = self.recommend(asks, F.col("k"), exclude_seen, blocked)
-        return longest.join(asks.select("user_id", "k").distinct(), "user_id").where(F.col("rank") <= F.col("k"))
 
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class SingleModel(Recommender):
     """A model that ranks for the users it knows and gives all others one common ranking."""
 
@@ -73,27 +69,35 @@ class SingleModel(Recommender):
         return self.ratings.products.select("product_id", F.col("n_raters").cast("double").alias("score"))
 
     @abstractmethod
-    def _search(self, asks: DataFrame, hidden: DataFrame | None, exclude_seen: bool) -> DataFrame:
-        """(query_id, target_id, score, rank) for the (query_id, k) of known users."""
+    def _search(self, asks: Asks, hidden: DataFrame | None, exclude_seen: bool) -> DataFrame:
+        """(query_id, target_id, score, rank) for the asks of known users."""
+
+    def _narrowed_to(self, asks: Asks, rows: DataFrame) -> DataFrame:
+        """Drop the rows of users who did not ask, unless most did: then the join would cost more than it saves."""
+        return rows if 2 * asks.n_queries > self.ratings.shape.n_users else asks.own(rows)
 
     def recommend(
         self, users: DataFrame, k: int | Column = 10, exclude_seen: bool = True, blocked: DataFrame | None = None
     ) -> DataFrame:
-        asks = materialize(flag_matches(wanted_lengths(users, k), self.known_users, "user_id", "known"))
+        flagged = flag_matches(wanted_lengths(users, k), self.known_users, "user_id", "known")
+        wanted, size = materialize_and_measure(
+            flagged, n_users=F.count("*"), n_known=F.count_if("known"), longest=F.max("k")
+        )
         ruled_out = [self.ratings.cells.select(*PAIR)] if exclude_seen else []
         if blocked is not None:
             blocked = materialize(blocked.select(*PAIR).distinct())
             ruled_out.append(blocked)
-        hidden = stack(ruled_out).toDF("query_id", "target_id") if ruled_out else None
 
         def personal() -> DataFrame:
-            found = self._search(asks.where("known").select(F.col("user_id").alias("query_id"), "k"), hidden, exclude_seen)
-            named = found.withColumnsRenamed({"query_id": "user_id", "target_id": "product_id"})
-            return named.withColumn("personalized", F.lit(True))
+            asks = Asks(wanted.where("known").selectExpr("user_id AS query_id", "k"), size.n_known, size.longest)
+            hidden = self._narrowed_to(asks, stack(ruled_out).toDF("query_id", "target_id")) if ruled_out else None
+            found = self._search(asks, hidden, exclude_seen)
+            return found.select("query_id", "rank", "target_id", "score", F.lit(True)).toDF(*LIST_COLUMNS)
 
         def fallback() -> DataFrame:
-            common = shared_lists(asks.where(~F.col("known")), self.fallback_scores(), blocked)
+            common = shared_lists(wanted.where("NOT known"), self.fallback_scores(), blocked)
             return common.withColumn("personalized", F.lit(False))
 
-        lists = run_together(asks.sparkSession, {"personal": personal, "fallback": fallback})
-        return stack(lists.values()).select(LIST_COLUMNS)
+        if size.n_known == size.n_users:
+            return personal()
+        return stack(run_together(wanted.sparkSession, {"personal": personal, "fallback": fallback}).values())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -11,21 +12,17 @@ from pyspark.sql import functions as F
 from shelfrank.functions.hashing import DEFAULT_SEED
 from shelfrank.functions.numeric import EPSILON, HIGHEST_RATING, NEUTRAL_RATING, ratio, rounded
 from shelfrank.models.base import SingleModel, known_or_neutral
+from shelfrank.operators.asks import Asks
+from shelfrank.operators.catalog import ATTRIBUTE_METRICS, Catalog, Profiles
 from shelfrank.operators.ratings import PAIR, Ratings
 from shelfrank.operators.relational import lookup
-from shelfrank.operators.similarity import (
-    ATTRIBUTE_METRICS,
-    catalog_vectors,
-    checked_metrics,
-    profile_search,
-    vector_sizes,
-)
-from shelfrank.session import materialize, run_together
+from shelfrank.operators.similarity import checked_metrics
+from shelfrank.session import TaskSizes, run_together
 
 
-def _rated_vectors(cells: DataFrame, catalog: DataFrame) -> DataFrame:
+def _rated_vectors(cells: DataFrame, vectors: DataFrame) -> DataFrame:
     """The features of every rated catalog product. Repeated ratings each count, so they are summed."""
-    rated = lookup(cells, catalog.select("product_id", "features"), "product_id")
+    rated = lookup(cells, vectors.select("product_id", "features"), "product_id")
     return rated.select("user_id", (F.col("rating") * F.col("n_rows")).alias("weight"), "features")
 
 
@@ -35,24 +32,23 @@ def _weighted_sums(rated: DataFrame) -> DataFrame:
     return entries.groupBy("user_id", "feature").agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
 
 
-def content_profiles(cells: DataFrame, catalog: DataFrame) -> DataFrame:
+def content_profiles(cells: DataFrame, vectors: DataFrame) -> DataFrame:
     """(user_id, feature, value): the rating-weighted mean of the features of the products that a user rated."""
-    rated = _rated_vectors(cells, catalog)
+    rated = _rated_vectors(cells, vectors)
     totals = rated.groupBy("user_id").agg((F.sum("weight") + EPSILON).alias("total"))
     profiles = lookup(_weighted_sums(rated).where(F.col("feature").isNotNull()), totals, "user_id")
     return profiles.select("user_id", "feature", (F.col("value") / F.col("total")).alias("value"))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class ContentModel(SingleModel):
     """Ranks the whole catalog, never-rated products too, by cosine or Jaccard similarity to a user's taste.
 
     Neither measure depends on a vector's scale, so ``tastes`` holds the profiles before their division.
     """
 
-    catalog: DataFrame
-    tastes: DataFrame
-    taste_sizes: DataFrame
+    catalog: Catalog
+    tastes: Profiles
     metric: str = "cosine"
     recall: float | None = None
     seed: int = DEFAULT_SEED
@@ -64,12 +60,14 @@ class ContentModel(SingleModel):
         if products is None:
             raise ValueError("The content model needs a product table to take attributes from.")
         checked_metrics(metric, ATTRIBUTE_METRICS)
-        inputs = run_together(
-            products.sparkSession, {"ratings": lambda: Ratings.of(interactions), "catalog": lambda: catalog_vectors(products)}
-        )
-        sums = materialize(_weighted_sums(_rated_vectors(inputs["ratings"].cells, inputs["catalog"])))
-        sizes = materialize(vector_sizes(sums, "user_id"))
-        return cls(**inputs, tastes=sums.where(F.col("feature").isNotNull()), taste_sizes=sizes, metric=metric)
+        jobs = {"ratings": partial(Ratings.of, interactions), "catalog": partial(Catalog.of, products)}
+        ratings, catalog = run_together(products.sparkSession, jobs).values()
+        rated = _rated_vectors(ratings.cells, catalog.vectors)
+        if ratings.shape.most_rated <= TaskSizes.of(products.sparkSession).long_row:
+            # Without a hot user to pre-aggregate, one shuffled row per rating costs less than one per feature.
+            rated = rated.repartition("user_id")
+        tastes = Profiles.of(_weighted_sums(rated).withColumnRenamed("user_id", "vector_id"))
+        return cls(ratings, catalog, tastes, metric)
 
     def approximate(self, recall: float = 0.97, seed: int = DEFAULT_SEED) -> Self:
         """The same model, searching only as much of the catalog as finds that share of the exact lists."""
@@ -77,33 +75,35 @@ class ContentModel(SingleModel):
 
     @property
     def known_users(self) -> DataFrame:
-        return self.taste_sizes.select("user_id")
+        return self.tastes.sizes.selectExpr("vector_id AS user_id")
 
     def fallback_scores(self) -> DataFrame:
         """Every product's similarity to the catalog's mean vector."""
-        entries = self.catalog.select("product_id", "length", F.inline_outer("features"))
+        entries = self.catalog.vectors.select("product_id", "length", F.inline_outer("features"))
         totals = entries.where(F.col("feature").isNotNull()).groupBy("feature").agg(F.sum("value").alias("total"))
         if self.metric == "jaccard":
             share = ratio(F.size("features"), totals.agg(F.count("*")).scalar())
-            return self.catalog.select("product_id", rounded(share).alias("score"))
+            return self.catalog.vectors.select("product_id", rounded(share).alias("score"))
         mean_length = totals.agg(F.sqrt(F.sum(F.col("total") * F.col("total")))).scalar()
         terms = lookup(entries, totals, "feature", "left")
         dots = terms.groupBy("product_id", "length").agg(F.sum(F.col("value") * F.col("total")).alias("dot"))
         return dots.select("product_id", rounded(ratio("dot", F.col("length") * mean_length)).alias("score"))
 
-    def _search(self, asks: DataFrame, hidden: DataFrame | None, exclude_seen: bool) -> DataFrame:
-        entries, sizes = (table.withColumnRenamed("user_id", "vector_id") for table in (self.tastes, self.taste_sizes))
-        asks = asks.withColumn("vector_id", F.col("query_id"))
-        search = profile_search(asks, entries, sizes, self.catalog, self.metric, hidden)
+    def _search(self, asks: Asks, hidden: DataFrame | None, exclude_seen: bool) -> DataFrame:
+        by_own_taste = replace(asks, rows=asks.rows.withColumn("vector_id", F.col("query_id")))
+        search = replace(self.catalog.search_by_profile(by_own_taste, self.tastes, self.metric), hidden=hidden)
         return search.exact() if self.recall is None else search.approximate(self.recall, self.seed)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """3 + 2 * cosine, whichever metric ranks the lists."""
-        vectors = lookup(pairs.select(*PAIR).distinct(), self.catalog.select("product_id", "features", "length"), "product_id", "left")
-        entries = vectors.select(*PAIR, "length", F.inline_outer("features"))
-        terms = lookup(entries, self.tastes.withColumnRenamed("value", "taste"), ["user_id", "feature"], "left")
+        vectors = self.catalog.vectors.select("product_id", "features", "length")
+        tastes = self.tastes.entries.selectExpr("vector_id AS user_id", "feature", "value AS taste")
+        taste_lengths = self.tastes.sizes.selectExpr("vector_id AS user_id", "length AS taste_length")
+        described = lookup(pairs.select(*PAIR).distinct(), vectors, "product_id", "left")
+        entries = described.select(*PAIR, "length", F.inline_outer("features"))
+        terms = lookup(entries, tastes, ["user_id", "feature"], "left")
         dots = terms.groupBy(*PAIR, "length").agg(F.sum(F.col("value") * F.col("taste")).alias("dot"))
-        scored = lookup(dots, self.taste_sizes.select("user_id", F.col("length").alias("taste_length")), "user_id", "left")
         lengths = F.col("length") * F.col("taste_length")
         stars = NEUTRAL_RATING + (HIGHEST_RATING - NEUTRAL_RATING) * F.least(ratio("dot", lengths), F.lit(1.0))
-        return scored.withColumn("known", lengths.isNotNull()).select(*PAIR, known_or_neutral(stars), "known")
+        scored = lookup(dots, taste_lengths, "user_id", "left").withColumn("known", lengths.isNotNull())
+        return scored.select(*PAIR, known_or_neutral(stars), "known")

@@ -6,6 +6,7 @@ Both fits treat unrated cells as real zeros, which is why MLlib's ALS, fitted to
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import ClassVar, Self
@@ -20,6 +21,7 @@ from shelfrank.kernels.linear import nonnegative_least_squares, orthonormalizer
 from shelfrank.kernels.measures import dense_scorer, dot_product, dot_product_ceiling
 from shelfrank.kernels.shard import PRODUCT, USER, Shard
 from shelfrank.models.base import SingleModel, known_or_neutral
+from shelfrank.operators.asks import Asks
 from shelfrank.operators.ordering import top_n
 from shelfrank.operators.ratings import PAIR, Ratings
 from shelfrank.operators.relational import lookup, stack_labelled
@@ -35,6 +37,9 @@ _NMF_MOST_ITERATIONS = 300
 _NMF_TOLERANCE = 0.0075
 _LOWEST_IDS_FIRST = 64
 
+# The two jobs that write out a finished iteration as ``user_factors`` and ``product_factors``.
+_FactorJobs = dict[str, Callable[[], DataFrame]]
+
 
 def with_factors(pairs: DataFrame, user_factors: DataFrame, product_factors: DataFrame) -> DataFrame:
     """The distinct pairs with their ``user`` and ``product`` vectors, and ``known`` if both exist."""
@@ -64,29 +69,32 @@ def _leading_directions(shards: ShardedRatings, rank: int, most_passes: int, see
     """Product vectors that span the matrix's strongest directions, with their Gram matrix.
 
     This is randomised subspace iteration (Halko et al., 2011) on M' M, shifted by half the weakest eigenvalue in
-    view, which damps all weaker ones faster (Feng et al., 2024). Even on a flat spectrum, what is still missing
-    after t passes is about t times the last gain, and the iteration stops once that is small.
+    view, which damps all weaker ones faster (Feng et al., 2024). At worst, on a flat spectrum, what is missing
+    after t passes falls like 1 / t. The iteration stops once the last gain shows that even this would be little.
     """
-    width = min(rank + _OVERSAMPLING, shards.n_users, shards.n_products)
+    width = min(rank + _OVERSAMPLING, shards.shape.n_users, shards.shape.n_products)
+    precision = shards.precision
 
     def sketch(shard: Shard) -> dict[str, np.ndarray]:
         noise = np.random.default_rng([seed, shard.number]).normal(size=(len(shard.ids[USER]), width))
-        return {PRODUCT: shard.onto(PRODUCT, noise)}
+        return {PRODUCT: shard.onto(PRODUCT, noise.astype(precision))}
 
     products = shards.total(shards.step(sketch)).stored()
     gram, energy, shift = products.gram(), 0.0, 0.0
     for done in range(1, most_passes + 1):
-        orthonormal = partial(np.dot, b=orthonormalizer(gram))
+        orthonormal = partial(np.dot, b=orthonormalizer(gram).astype(precision))
         products = shards.total(shards.round_trip(products, orthonormal, shift)).stored()
         gram, previous = products.gram(), energy
         eigenvalues = np.sqrt(np.linalg.eigvalsh(gram).clip(0)) + shift
         energy, shift = eigenvalues[-rank:].sum(), eigenvalues[0] / 2
-        if done * (energy - previous) <= _SVD_TOLERANCE * energy:
+        # The energy is that of the vectors that went into this pass, so the stored ones are a pass ahead of it.
+        missing = (energy - previous) * done * (done - 1) / (done + 1)
+        if done > 1 and missing <= _SVD_TOLERANCE * energy:
             break
     return products, gram
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class FactorModel(SingleModel):
     """Ranks by the raw dot product and, if ``clipped``, reports it held to the star scale."""
 
@@ -107,16 +115,16 @@ class FactorModel(SingleModel):
         seed: int = DEFAULT_SEED,
     ) -> Self:
         ratings = Ratings.of(interactions)
-        shards = ShardedRatings(ratings.cells.select(*PAIR, "rating"))
-        if not shards.n_rows:
+        if not ratings.shape.n_cells:
             return cls(ratings, *no_factors(ratings))
-        rank = max(1, min(n_factors or cls.default_rank, shards.n_users - 1, shards.n_products - 1))
-        return cls(ratings, **run_together(ratings.cells.sparkSession, cls._factorize(shards, rank, seed)))
+        rank = max(1, min(n_factors or cls.default_rank, ratings.shape.n_users - 1, ratings.shape.n_products - 1))
+        jobs = cls._factorize(ShardedRatings(ratings), rank, seed)
+        return cls(ratings, **run_together(ratings.cells.sparkSession, jobs))
 
     @staticmethod
     @abstractmethod
-    def _factorize(shards: ShardedRatings, rank: int, seed: int) -> dict:
-        """Iterate, and return the two jobs that write out ``user_factors`` and ``product_factors``."""
+    def _factorize(shards: ShardedRatings, rank: int, seed: int) -> _FactorJobs:
+        """Iterate until the factors are good enough."""
 
     def approximate(self, recall: float = 0.97, seed: int = DEFAULT_SEED) -> Self:
         """The same model, searching only as many products as finds that share of the exact lists."""
@@ -125,10 +133,11 @@ class FactorModel(SingleModel):
     def unclipped(self) -> Self:
         return replace(self, clipped=False)
 
-    def _search(self, asks: DataFrame, hidden: DataFrame | None, exclude_seen: bool) -> DataFrame:
+    def _search(self, asks: Asks, hidden: DataFrame | None, exclude_seen: bool) -> DataFrame:
         search = TileSearch(
-            asks.join(self.user_factors.toDF("query_id", "vector"), "query_id"),
+            asks.with_details(self.user_factors.toDF("query_id", "vector")),
             self.product_factors.toDF("target_id", "vector"),
+            self.ratings.shape.n_products,
             {"dot": partial(dense_scorer, dot_product)},
             hidden=hidden,
             index=_length_cells,
@@ -144,21 +153,22 @@ class FactorModel(SingleModel):
     def save(self, store: TableStore) -> DataFrame:
         """Store the factors as one (entity, id, factors) table and return it as read back."""
         sides = {USER: self.user_factors, PRODUCT: self.product_factors}
-        named = {side: table.select(F.col(f"{side}_id").cast("string").alias("id"), "factors") for side, table in sides.items()}
+        named = {side: table.selectExpr(f"string({side}_id) AS id", "factors") for side, table in sides.items()}
         return store.write(f"{self.name.lower()}_factors", stack_labelled(named, "entity"))
 
     @classmethod
     def load(cls, store: TableStore, interactions: DataFrame | Ratings) -> Self:
         """A saved model. The history that it was fitted on says what users have seen and what is popular."""
         ratings, table = Ratings.of(interactions), store.read(f"{cls.name.lower()}_factors")
-        sides = (
-            table.where(F.col("entity") == side).select(F.col("id").cast(ratings.cells.schema[key].dataType).alias(key), "factors")
-            for side, key in zip((USER, PRODUCT), PAIR)
-        )
-        return cls(ratings, *sides)
 
+        def factors(side: str, key: str) -> DataFrame:
+            own_id = F.col("id").cast(ratings.cells.schema[key].dataType).alias(key)
+            return table.where(F.col("entity") == side).select(own_id, "factors")
+
+        return cls(ratings, factors(USER, "user_id"), factors(PRODUCT, "product_id"))
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, eq=False)
 class SVD(FactorModel):
     """Truncated singular value decomposition: orthonormal product factors V, and user factors M V."""
 
@@ -166,17 +176,19 @@ class SVD(FactorModel):
     default_rank = 50
 
     @staticmethod
-    def _factorize(shards: ShardedRatings, rank: int, seed: int) -> dict:
+    def _factorize(shards: ShardedRatings, rank: int, seed: int) -> _FactorJobs:
         spanning, gram = _leading_directions(shards, rank, _SVD_MOST_PASSES, seed)
         transform = orthonormalizer(gram)
+        n_spare = max(0, rank - transform.shape[1])
 
         def to_basis(vectors: np.ndarray, block: int) -> np.ndarray:
             # A matrix of lower rank than asked for is given arbitrary further directions.
-            spare = np.random.default_rng([seed, 1, block]).normal(size=(len(vectors), max(0, rank - transform.shape[1])))
+            spare = np.random.default_rng([seed, 1, block]).normal(size=(len(vectors), n_spare))
             return np.hstack([vectors @ transform, spare])
 
         basis = shards.total(spanning, to_basis).stored()
         users = shards.to_users(basis).stored()
+        # Within the basis, the best directions follow from the two small Gram matrices (Rayleigh-Ritz).
         exact = orthonormalizer(basis.gram())
         directions = np.linalg.eigh(exact.T @ users.gram() @ exact).eigenvectors[:, ::-1][:, :rank]
         signs = np.sign(directions[np.abs(directions).argmax(axis=0), np.arange(rank)])
@@ -188,11 +200,12 @@ class SVD(FactorModel):
 
     def explained_variance(self) -> DataFrame:
         """One row: the variance of the user factors against that of the matrix's columns, zeros included."""
-        n_users, n_raters = self.ratings.users.count(), F.count("*")
+        n_users, n_raters = self.ratings.shape.n_users, F.count("*")
         spread = F.var_pop("rating") + F.avg("rating") ** 2 * (n_users - n_raters) / n_users
         columns = self.ratings.cells.groupBy("product_id").agg((spread * n_raters / n_users).alias("variance"))
-        factors = self.user_factors.select(F.posexplode("factors")).groupBy("pos").agg(F.var_pop("col").alias("variance"))
-        explained = factors.agg(F.count("*").cast("int").alias("n_factors"), F.sum("variance").alias("explained_variance"))
+        entries = self.user_factors.select(F.posexplode("factors").alias("factor_no", "value"))
+        factors = entries.groupBy("factor_no").agg(F.var_pop("value").alias("variance"))
+        explained = factors.selectExpr("int(count(*)) AS n_factors", "sum(variance) AS explained_variance")
         share = clip(F.try_divide("explained_variance", "total_variance"), 0.0, 1.0)
         return (
             explained.where(F.col("n_factors") > 0)
@@ -201,7 +214,7 @@ class SVD(FactorModel):
         )
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class NMF(FactorModel):
     """Non-negative factors by alternating least squares over all cells."""
 
@@ -223,13 +236,16 @@ class NMF(FactorModel):
         return shards.total(spanning, lambda vectors, _: np.maximum(vectors @ padded, 0)).stored()
 
     @staticmethod
-    def _factorize(shards: ShardedRatings, rank: int, seed: int) -> dict:
+    def _factorize(shards: ShardedRatings, rank: int, seed: int) -> _FactorJobs:
+        def solve_block(gram: np.ndarray, sums: np.ndarray, block: int) -> np.ndarray:
+            return nonnegative_least_squares(gram, sums)
+
         products = NMF._start(shards, rank, seed)
         product_gram, captured = products.gram(), 0.0
         for _ in range(_NMF_MOST_ITERATIONS):
             sums = shards.round_trip(products, partial(nonnegative_least_squares, product_gram)).stored()
             user_gram = sums.gram()
-            products = shards.total(sums, lambda totals, _, gram=user_gram: nonnegative_least_squares(gram, totals)).stored()
+            products = shards.total(sums, partial(solve_block, user_gram)).stored()
             # After a least squares step, the squared error has fallen by exactly the squared norm of the fit.
             product_gram, previous = products.gram(), captured
             captured = np.sum(user_gram * product_gram)

@@ -15,7 +15,7 @@ from shelfrank.models.base import LIST_COLUMNS, Recommender, wanted_lengths
 from shelfrank.models.content import ContentModel
 from shelfrank.models.factors import SVD
 from shelfrank.models.neural import NeuralCF
-from shelfrank.operators.ranking import BLEND_DEPTH_FACTOR, BLEND_LEAST_DEPTH, blend
+from shelfrank.operators.ranking import blend, blend_depth
 from shelfrank.operators.ratings import PAIR, Ratings
 from shelfrank.operators.relational import stack_labelled
 from shelfrank.session import materialize, run_together
@@ -55,10 +55,15 @@ class Hybrid(Recommender):
     ) -> Self:
         """Fit, on the same data, the members that are not fitted yet. The default is the standard blend."""
         if members is None:
-            members = {"content": ContentModel.fit, "svd": partial(SVD.fit, seed=seed), "ncf": partial(NeuralCF.fit, seed=seed)}
+            members = {
+                "content": ContentModel.fit,
+                "svd": partial(SVD.fit, seed=seed),
+                "ncf": partial(NeuralCF.fit, seed=seed),
+            }
             weights = [STANDARD_WEIGHTS[name] for name in members] if weights is None else weights
         weights, ratings = _checked_weights(members, weights), Ratings.of(interactions)
-        fits = {name: partial(fit, ratings, products) for name, fit in members.items() if not isinstance(fit, Recommender)}
+        unfitted = {name: fit for name, fit in members.items() if not isinstance(fit, Recommender)}
+        fits = {name: partial(fit, ratings, products) for name, fit in unfitted.items()}
         return cls({**members, **run_together(ratings.cells.sparkSession, fits)}, weights)
 
     @property
@@ -66,35 +71,37 @@ class Hybrid(Recommender):
         return F.coalesce(*(F.when(F.col("member") == name, weight) for name, weight in self.weights.items()))
 
     def member_lists(self, asks: DataFrame, exclude_seen: bool = True, blocked: DataFrame | None = None) -> DataFrame:
-        """For every (user_id, k), each ``member``'s list at the depth that blending needs."""
-        depth = F.greatest(F.col("k").cast("bigint") * BLEND_DEPTH_FACTOR, F.lit(BLEND_LEAST_DEPTH))
-        jobs = {name: partial(member.recommend, asks, depth, exclude_seen, blocked) for name, member in self.members.items()}
-        lists = stack_labelled(run_together(asks.sparkSession, jobs), "member")
-        return lists.join(asks.select("user_id", "k").distinct(), "user_id").where(F.col("rank") <= depth)
-
-    def blend(self, member_lists: DataFrame) -> DataFrame:
-        """Fuse stored member lists. A list is personalized if any member's is."""
-        owners = member_lists.groupBy("user_id", "k").agg(F.bool_or("personalized").alias("personalized"))
-        longest = member_lists.agg(F.max("k")).first()[0] or 0
-        fused = blend(member_lists, ["user_id", "k"], "member", self._weight, longest)
-        return fused.where(F.col("rank") <= F.col("k")).join(owners, ["user_id", "k"]).select(*LIST_COLUMNS, "k")
-
-    def recommend_lengths(self, asks: DataFrame, exclude_seen: bool = True, blocked: DataFrame | None = None) -> DataFrame:
-        """Scaling depends on how deep the members' lists go, so a short list is not the start of a longer one."""
-        return self.blend(materialize(self.member_lists(asks, exclude_seen, blocked)))
+        """Each ``member``'s lists, as deep as blending them needs for the (user_id, k) of ``asks``."""
+        arguments = asks, blend_depth(F.col("k")), exclude_seen, blocked
+        jobs = {name: partial(member.recommend, *arguments) for name, member in self.members.items()}
+        return stack_labelled(run_together(asks.sparkSession, jobs), "member")
+
+    def blend(self, asks: DataFrame, member_lists: DataFrame) -> DataFrame:
+        """One list per distinct (user_id, k) of ``asks``, personalized if any member's is.
+
+        Scaling depends on how deep the members' lists go, so a short list is not the start of a longer one.
+        """
+        longest = asks.agg(F.max("k")).first()[0] or 0
+        per_length = member_lists.join(asks.select("user_id", "k").distinct(), "user_id")
+        deep_enough = per_length.where(F.col("rank") <= blend_depth(F.col("k")))
+        fused = blend(deep_enough, ["user_id", "k"], "member", self._weight, longest, flags=["personalized"])
+        return fused.where(F.col("rank") <= F.col("k")).select(*LIST_COLUMNS, "k")
 
     def recommend(
         self, users: DataFrame, k: int | Column = 10, exclude_seen: bool = True, blocked: DataFrame | None = None
     ) -> DataFrame:
-        return self.recommend_lengths(wanted_lengths(users, k), exclude_seen, blocked).drop("k")
+        asks = materialize(wanted_lengths(users, k))
+        return self.blend(asks, self.member_lists(asks, exclude_seen, blocked)).drop("k")
+
+    def average(self, member_predictions: DataFrame) -> DataFrame:
+        """Each ``member``'s prediction as a column, and the weighted mean of those that are not null."""
+        value = F.col("prediction")
+        own = [F.max(F.when(F.col("member") == name, value)).alias(f"{name}_prediction") for name in self.members]
+        mass = F.sum(F.when(value.isNotNull(), self._weight))
+        # Averaging the distance from neutral keeps a pair that no member knows at exactly neutral.
+        shift = F.when(mass > 0, F.sum(self._weight * (value - NEUTRAL_RATING)) / mass).otherwise(0.0)
+        return member_predictions.groupBy(*PAIR).agg(*own, (NEUTRAL_RATING + shift).alias("prediction"))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
-        """Each member's prediction, and the weighted mean of those that are not null."""
         jobs = {name: partial(member.predict, pairs) for name, member in self.members.items()}
-        predictions = stack_labelled(run_together(pairs.sparkSession, jobs), "member")
-        prediction = F.col("prediction")
-        own = [F.max(F.when(F.col("member") == name, prediction)).alias(f"{name}_prediction") for name in self.members]
-        mass = F.sum(F.when(prediction.isNotNull(), self._weight))
-        # Averaging the distance from neutral keeps a pair that no member knows at exactly neutral.
-        shift = F.when(mass > 0, F.sum(self._weight * (prediction - NEUTRAL_RATING)) / mass).otherwise(0.0)
-        return predictions.groupBy(*PAIR).agg(*own, (NEUTRAL_RATING + shift).alias("prediction"))
+        return self.average(stack_labelled(run_together(pairs.sparkSession, jobs), "member"))

@@ -11,26 +11,36 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.numeric import EPSILON, NEUTRAL_RATING, ratio
 from shelfrank.models.base import SingleModel, known_or_neutral
+from shelfrank.operators.asks import Asks
 from shelfrank.operators.neighbors import item_neighbors, unit_columns, user_neighbors
-from shelfrank.operators.posting_search import DotProductSearch, WeightedMeanSearch
-from shelfrank.operators.ratings import PAIR, Ratings, center_ratings
+from shelfrank.operators.ordering import top_n
+from shelfrank.operators.posting_scores import DotProductSearch, WeightedMeanSearch
+from shelfrank.operators.ratings import PAIR, Ratings
 from shelfrank.operators.relational import lookup, stack
+from shelfrank.operators.tiles import pieces_needed
 from shelfrank.session import TaskSizes, materialize
 
+# A large item-based search first tries one in this many products: those with the lowest ids.
+_FIRST_TRY_DIVISOR = 10
 
-def _pooled(pairs: DataFrame, votes: DataFrame, value: str, default: float) -> DataFrame:
+
+def _pooled(pairs: DataFrame, votes: DataFrame, value: Column, default: float) -> DataFrame:
     """Add to each pair the similarity-weighted ``mean`` of its votes' values, and their number ``n_used``."""
     sums = votes.groupBy(*PAIR).agg(
-        F.sum(F.col("similarity") * F.col(value)).alias("total"),
+        F.sum(F.col("similarity") * value).alias("total"),
         F.sum(F.abs("similarity")).alias("mass"),
         F.count("*").cast("int").alias("n_used"),
     )
     return pairs.join(sums, PAIR, "left").fillna({"n_used": 0}).withColumn("mean", ratio("total", "mass", default))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class UserCF(SingleModel):
-    """Ranks by what a user's nearest neighbours rated, and predicts from how they deviated from their means."""
+    """Ranks by what a user's nearest neighbours rated, and predicts from how they deviated from their means.
+
+    A neighbour's ``say`` in the ranking is their share of the similarity of all the user's neighbours, so a product
+    gains from every further neighbour who rated it.
+    """
 
     neighbors: DataFrame
 
@@ -39,31 +49,32 @@ class UserCF(SingleModel):
     @classmethod
     def fit(cls, interactions: DataFrame | Ratings, products: DataFrame | None = None, n_neighbors: int = 20) -> Self:
         ratings = Ratings.of(interactions)
-        return cls(ratings, materialize(user_neighbors(ratings, n_neighbors)))
+        mass = F.sum(F.abs("similarity")).over(Window.partitionBy("user_id")) + EPSILON
+        neighbors = user_neighbors(ratings, n_neighbors).withColumn("say", F.col("similarity") / mass)
+        return cls(ratings, materialize(neighbors))
 
-    def _search(self, asks: DataFrame, hidden: DataFrame | None, exclude_seen: bool) -> DataFrame:
-        """The divisor covers all neighbours, so a product gains from every further neighbour who rated it."""
-        mass = F.sum(F.abs("similarity")).over(Window.partitionBy("query_id")) + EPSILON
-        asked = self.neighbors.withColumnRenamed("user_id", "query_id").join(asks, "query_id", "left_semi")
+    def _search(self, asks: Asks, hidden: DataFrame | None, exclude_seen: bool) -> DataFrame:
+        says = self.neighbors.selectExpr("user_id AS query_id", "neighbor_id AS key", "say AS weight")
         return DotProductSearch(
             asks=asks,
-            queries=asked.select("query_id", F.col("neighbor_id").alias("key"), (F.col("similarity") / mass).alias("weight")),
-            postings=self.ratings.cells.select(*PAIR, "rating").toDF("key", "target_id", "weight"),
+            queries=self._narrowed_to(asks, says),
+            postings=self.ratings.cells.selectExpr("user_id AS key", "product_id AS target_id", "rating AS weight"),
             hidden=hidden,
-            fillers=self.ratings.products.select(F.col("product_id").alias("target_id")),
+            fillers=self.ratings.products.selectExpr("product_id AS target_id"),
         ).exact()
 
     def predict(self, pairs: DataFrame) -> DataFrame:
+        """The user's mean plus the weighted deviation of the neighbours who rated the product; not clipped."""
         pairs = pairs.select(*PAIR).distinct()
-        centered = center_ratings(self.ratings.cells, self.ratings.users)
-        deviations = centered.select(F.col("user_id").alias("neighbor_id"), "product_id", "centered")
-        votes = lookup(pairs, self.neighbors, "user_id").join(deviations, ["neighbor_id", "product_id"])
-        pooled = self.ratings.flag_known(_pooled(pairs, votes, "centered", 0.0))
-        with_means = lookup(pooled, self.ratings.users, "user_id", "left")
-        return with_means.select(*PAIR, known_or_neutral(F.col("user_mean") + F.col("mean")), "known", "n_used")
+        theirs = self.ratings.cells.selectExpr("user_id AS neighbor_id", "product_id", "rating")
+        their_means = self.ratings.users.selectExpr("user_id AS neighbor_id", "user_mean")
+        rated = lookup(lookup(pairs, self.neighbors, "user_id"), theirs, ["neighbor_id", "product_id"])
+        votes = lookup(rated, their_means, "neighbor_id")
+        pooled = self.ratings.flag_known(_pooled(pairs, votes, F.col("rating") - F.col("user_mean"), 0.0))
+        return pooled.select(*PAIR, known_or_neutral(F.col("user_mean") + F.col("mean")), "known", "n_used")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class ItemCF(SingleModel):
     """Scores a product by the mean of the user's own ratings, weighted by those products' similarity to it.
 
@@ -78,7 +89,11 @@ class ItemCF(SingleModel):
 
     @classmethod
     def fit(
-        cls, interactions: DataFrame | Ratings, products: DataFrame | None = None, n_neighbors: int = 20, pruned: bool = False
+        cls,
+        interactions: DataFrame | Ratings,
+        products: DataFrame | None = None,
+        n_neighbors: int = 20,
+        pruned: bool = False,
     ) -> Self:
         return cls(Ratings.of(interactions), n_neighbors, pruned)
 
@@ -87,15 +102,29 @@ class ItemCF(SingleModel):
         """Computed on first use, because unpruned ranking does without it."""
         return materialize(item_neighbors(self.ratings, self.n_neighbors))
 
-    def _search(self, asks: DataFrame, hidden: DataFrame | None, exclude_seen: bool) -> DataFrame:
-        histories = self.ratings.cells.select(*PAIR, "rating").toDF("query_id", "key", "weight")
-        queries = histories.join(asks, "query_id", "left_semi")
+    def _search(self, asks: Asks, hidden: DataFrame | None, exclude_seen: bool) -> DataFrame:
+        histories = self.ratings.cells.selectExpr("user_id AS query_id", "product_id AS key", "rating AS weight")
+        queries = self._narrowed_to(asks, histories)
         if self.pruned:
-            postings = self.neighbors.select("neighbor_id", "product_id", "similarity").toDF("key", "target_id", "weight")
-            return WeightedMeanSearch(asks, queries, postings, hidden).exact()
+            leads = self.neighbors.selectExpr("neighbor_id AS key", "product_id AS target_id", "similarity AS weight")
+            return WeightedMeanSearch(asks, queries, leads, hidden).exact()
         links, postings = self._similarity_factors(cancel_diagonal=not exclude_seen)
-        fillers = self.ratings.products.select(F.col("product_id").alias("target_id"))
-        return WeightedMeanSearch(asks, queries, postings, hidden, fillers, links).exact()
+        candidates = self.ratings.products.selectExpr("product_id AS target_id")
+        search = WeightedMeanSearch(asks, queries, postings, hidden, candidates, links)
+        if not self._gains_from_first_try(asks):
+            return search.exact()
+        lowest = top_n(candidates, ["target_id"], pieces_needed(self.ratings.shape.n_products, _FIRST_TRY_DIVISOR))
+        return search.lowest_ids_first(lowest.agg(F.max("target_id")).first()[0])
+
+    def _gains_from_first_try(self, asks: Asks) -> bool:
+        """Whether the search is large, and no account that rated most products links each of them to all others."""
+        shape = self.ratings.shape
+        if 2 * shape.most_rated >= shape.n_products:
+            return False
+        # Long histories and popular products are met more often, which about doubles each mean.
+        history, raters = shape.n_cells / shape.n_users, shape.n_cells / shape.n_products
+        steps = asks.n_queries * history * (2 * raters) * (2 * history)
+        return steps > TaskSizes.of(asks.rows.sparkSession).unpruned_steps
 
     def _similarity_factors(self, cancel_diagonal: bool) -> tuple[DataFrame, DataFrame]:
         """Two tables of the ratings' size whose product is the similarity matrix, which could be of any size.
@@ -103,31 +132,32 @@ class ItemCF(SingleModel):
         A product leads to its raters, and they lead to their products. A bestseller has too many raters for
         that, so its row of similarities is summed once, across the cluster, and it leads straight there.
         """
-        unit = materialize(unit_columns(self.ratings))
+        unit, products = materialize(unit_columns(self.ratings)), self.ratings.products
+        hot_key = TaskSizes.of(unit.sparkSession).hot_key
+        bestselling = F.col("n_raters") > hot_key
 
         def via(kind: str, column: str) -> Column:
-            return F.concat(F.lit(f"{kind} "), column)
+            return F.concat(F.lit(f"{kind} "), column).alias("via")
 
-        bestselling = F.col("n_raters") > TaskSizes.of(unit.sparkSession).hot_key
         links = [unit.where(~bestselling).select("product_id", via("rater", "user_id"), "weight")]
         postings = [unit.select(via("rater", "user_id"), "product_id", "weight")]
-        bestsellers = self.ratings.products.where(bestselling)
-        if not bestsellers.isEmpty():
-            raters = unit.where(bestselling).select("user_id", via("row", "product_id").alias("row"), F.col("weight").alias("own"))
-            rows = lookup(unit, raters, "user_id").groupBy("row", "product_id").agg(F.sum(F.col("own") * F.col("weight")))
-            links.append(bestsellers.select("product_id", via("row", "product_id"), F.lit(1.0)))
-            postings.append(materialize(rows))
+        if self.ratings.shape.most_raters > hot_key:
+            raters = unit.where(bestselling).select("user_id", via("row", "product_id"), F.col("weight").alias("own"))
+            terms = lookup(unit, raters, "user_id").withColumn("weight", F.col("own") * F.col("weight"))
+            links.append(products.where(bestselling).select("product_id", via("row", "product_id"), F.lit(1.0)))
+            postings.append(materialize(terms.groupBy("via", "product_id").sum("weight")))
         if cancel_diagonal:
-            links.append(self.ratings.products.select("product_id", via("self", "product_id"), F.lit(1.0)))
-            postings.append(self.ratings.products.select(via("self", "product_id"), "product_id", F.lit(-1.0)))
+            links.append(products.select("product_id", via("self", "product_id"), F.lit(1.0)))
+            postings.append(products.select(via("self", "product_id"), "product_id", F.lit(-1.0)))
         return (
             stack(part.toDF("key", "next_key", "weight") for part in links),
             stack(part.toDF("key", "target_id", "weight") for part in postings),
         )
 
     def predict(self, pairs: DataFrame) -> DataFrame:
+        """The weighted mean of the user's ratings of the product's nearest neighbours; 3 if they rated none."""
         pairs = pairs.select(*PAIR).distinct()
-        own = self.ratings.cells.select("user_id", F.col("product_id").alias("neighbor_id"), "rating")
-        votes = lookup(pairs, self.neighbors, "product_id").join(own, ["user_id", "neighbor_id"])
-        pooled = self.ratings.flag_known(_pooled(pairs, votes, "rating", NEUTRAL_RATING))
+        own = self.ratings.cells.selectExpr("user_id", "product_id AS neighbor_id", "rating")
+        votes = lookup(lookup(pairs, self.neighbors, "product_id"), own, ["user_id", "neighbor_id"])
+        pooled = self.ratings.flag_known(_pooled(pairs, votes, F.col("rating"), NEUTRAL_RATING))
         return pooled.select(*PAIR, F.col("mean").alias("prediction"), "known", "n_used")

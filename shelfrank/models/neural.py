@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from shelfrank.kernels import network
 from shelfrank.kernels.arrays import from_lists
 from shelfrank.kernels.network import Layers, NetworkSettings
-from shelfrank.kernels.shard import PRODUCT, USER
+from shelfrank.kernels.network_search import network_scorer
+from shelfrank.kernels.shard import PRODUCT, USER, Shard
 from shelfrank.models.base import SingleModel, known_or_neutral
 from shelfrank.models.factors import no_factors, with_factors
+from shelfrank.operators.asks import Asks
 from shelfrank.operators.ratings import PAIR, Ratings
 from shelfrank.operators.relational import small_table, stack_labelled
 from shelfrank.operators.shards import ShardedRatings
@@ -27,9 +29,10 @@ from shelfrank.sources.store import TableStore
 
 _WEIGHTS_TABLE = "ncf_weights"
 _HEAD = "head"
+_SMALLEST_SHARD = 4_096
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class NeuralCF(SingleModel):
     """Predicts a rating from a user's and a product's embeddings, through a product branch and a deep branch.
 
@@ -48,14 +51,19 @@ class NeuralCF(SingleModel):
     def fit(cls, interactions: DataFrame | Ratings, products: DataFrame | None = None, **options) -> Self:
         """``options`` are the fields of ``NetworkSettings``."""
         settings, ratings = NetworkSettings(**options), Ratings.of(interactions)
-        shards = ShardedRatings(ratings.rows)
-        if not shards.n_rows:
+        if not ratings.shape.n_rows:
             return cls(ratings, *no_factors(ratings))
+        shards = ShardedRatings(ratings, with_repeats=True, smallest_shard=_SMALLEST_SHARD)
+        precision = shards.precision
+
+        def placeholders(shard: Shard) -> dict[str, np.ndarray]:
+            return {side: np.zeros((len(ids), 1), precision) for side, ids in shard.ids.items()}
 
         # Rounded, so that the order of a float sum cannot change where training starts.
-        layer_state = network.initial_layers(settings, round(round(ratings.rows.agg(F.avg("rating")).first()[0], 9), 3))
-        holders = shards.step(lambda shard: {side: np.zeros((len(ids), 1)) for side, ids in shard.ids.items()})
-        embeddings = shards.total(holders, partial(network.initial_embeddings, settings), with_gram=False)
+        mean_rating = round(round(ratings.shape.rating_sum / ratings.shape.n_rows, 9), 3)
+        layer_state = network.initial_layers(settings, mean_rating)
+        start = partial(network.initial_embeddings, settings)
+        embeddings = shards.total(shards.step(placeholders), start, with_gram=False)
         losses = []
         for epoch in range(1, settings.epochs + 1):
             trained = shards.step(partial(network.train_shard, settings, epoch, layer_state), embeddings).stored()
@@ -73,11 +81,12 @@ class NeuralCF(SingleModel):
         """Per epoch, the mean squared error of all rows at the moment each was trained on."""
         return small_table(self.user_factors.sparkSession, self.losses, "epoch int, n_rows bigint, loss double")
 
-    def _search(self, asks: DataFrame, hidden: DataFrame | None, exclude_seen: bool) -> DataFrame:
+    def _search(self, asks: Asks, hidden: DataFrame | None, exclude_seen: bool) -> DataFrame:
         return TileSearch(
-            asks.join(self.user_factors.toDF("query_id", "vector"), "query_id"),
+            asks.with_details(self.user_factors.toDF("query_id", "vector")),
             self.product_factors.toDF("target_id", "vector"),
-            {"network": partial(network.network_scorer, self.layers)},
+            self.ratings.shape.n_products,
+            {"network": partial(network_scorer, self.layers)},
             hidden=hidden,
         ).exact()
 
@@ -100,7 +109,7 @@ class NeuralCF(SingleModel):
         half = (F.size("factors") / 2).cast("int")
         branches = {"gmf": F.slice("factors", F.lit(1), half), "mlp": F.slice("factors", half + 1, half)}
         tensors = {
-            f"{side}_{branch}": table.select(F.col(f"{side}_id").cast("string").alias("row_key"), weights.alias("weights"))
+            f"{side}_{branch}": table.select(F.col(f"{side}_id").cast("string"), weights).toDF("row_key", "weights")
             for side, table in ((USER, self.user_factors), (PRODUCT, self.product_factors))
             for branch, weights in branches.items()
         }
@@ -123,9 +132,10 @@ class NeuralCF(SingleModel):
                 return F.first(F.when(tensor == f"{side}_{name}", F.col("weights")), ignorenulls=True)
 
             own_id = F.col("row_key").cast(ratings.cells.schema[key].dataType).alias(key)
-            return table.where(tensor.startswith(side)).groupBy(own_id).agg(F.concat(branch("gmf"), branch("mlp")).alias("factors"))
+            both = F.concat(branch("gmf"), branch("mlp")).alias("factors")
+            return table.where(tensor.startswith(side)).groupBy(own_id).agg(both)
 
         units = table.where(tensor.startswith("layer") | (tensor == _HEAD)).collect()
         units.sort(key=lambda unit: (unit.tensor == _HEAD, len(unit.tensor), unit.tensor, int(unit.row_key)))
         layers = [np.array([unit.weights for unit in layer]) for _, layer in groupby(units, lambda unit: unit.tensor)]
-        return cls(ratings, *map(embeddings, (USER, PRODUCT), PAIR), layers)
+        return cls(ratings, embeddings(USER, "user_id"), embeddings(PRODUCT, "product_id"), layers)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.hashing import DEFAULT_SEED
 from shelfrank.functions.numeric import NEUTRAL_RATING, ratio, rounded
 from shelfrank.models import Recommender
+from shelfrank.models.lineup import predict_all, recommend_all
 from shelfrank.operators.ordering import top_k, top_n
 from shelfrank.operators.ratings import PAIR, valid_ratings
 from shelfrank.operators.relational import lookup, small_table, stack_labelled
@@ -47,31 +48,44 @@ def evaluated_rows(test: DataFrame, n_samples: int | None = None, seed: int = DE
     return materialize(lookup(valid_ratings(test), users, "user_id", "left_semi").select(*PAIR, "rating"))
 
 
-def ranking_metrics(lists: DataFrame, entries: DataFrame, relevant: DataFrame, keys: Sequence[str], k: int = 10) -> DataFrame:
-    """Add n_relevant, n_hits, precision, recall, average precision and NDCG at ``k`` to each row of ``lists``.
+def _hit_ranks(entries: DataFrame, relevant: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    """For each list with a relevant product in its first ``k`` places, those places in rising order as ``hits``."""
+    hits = lookup(entries.where(F.col("rank") <= k), relevant, PAIR, "left_semi")
+    return hits.groupBy(*keys).agg(F.sort_array(F.collect_list("rank")).alias("hits"))
+
+
+def _relevant_counts(relevant: DataFrame) -> DataFrame:
+    return relevant.groupBy("user_id").agg(F.count("*").alias("n_relevant"))
 
-    ``lists`` and their ``entries`` (rank, product_id) both hold user_id and the ``keys`` that name a list.
-    """
-    hits = entries.where(F.col("rank") <= k).join(relevant, PAIR, "left_semi")
-    hit_ranks = hits.groupBy(*keys).agg(F.sort_array(F.collect_list("rank")).alias("hits"))
-    sizes = relevant.groupBy("user_id").agg(F.count("*").alias("n_relevant"))
-    judged = lookup(lists.join(hit_ranks, list(keys), "left"), sizes, "user_id", "left").fillna({"n_relevant": 0})
+
+def _list_measures(k: int) -> dict[str, Column]:
+    """A list's number of hits and its four measures, from its ``hits`` and its user's ``n_relevant``."""
 
     def total(terms: Column) -> Column:
         return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
 
-    n_hits = F.coalesce(F.array_size("hits"), F.lit(0))
-    attainable = F.least("n_relevant", F.lit(k))
-    ideal_gain = F.lit(list(accumulate((1 / math.log2(rank + 1) for rank in range(1, k + 1)), initial=0.0)))[attainable]
-    return judged.select(
-        *lists.columns,
-        "n_relevant",
-        n_hits.alias("n_hits"),
-        (n_hits / k).alias(f"precision_at_{k}"),
-        ratio(n_hits, "n_relevant").alias(f"recall_at_{k}"),
-        ratio(total(F.transform("hits", lambda rank, earlier: (earlier + 1) / rank)), attainable).alias(f"ap_at_{k}"),
-        ratio(total(F.transform("hits", lambda rank: 1 / F.log2(rank + 1))), ideal_gain).alias(f"ndcg_at_{k}"),
-    )
+    n_hits, attainable = F.coalesce(F.array_size("hits"), F.lit(0)), F.least("n_relevant", F.lit(k))
+    ideal_gains = F.lit(list(accumulate((1 / math.log2(rank + 1) for rank in range(1, k + 1)), initial=0.0)))
+    return {
+        "n_hits": n_hits,
+        f"precision_at_{k}": n_hits / k,
+        f"recall_at_{k}": ratio(n_hits, "n_relevant"),
+        f"ap_at_{k}": ratio(total(F.transform("hits", lambda rank, earlier: (earlier + 1) / rank)), attainable),
+        f"ndcg_at_{k}": ratio(total(F.transform("hits", lambda rank: 1 / F.log2(rank + 1))), ideal_gains[attainable]),
+    }
+
+
+def ranking_metrics(
+    lists: DataFrame, entries: DataFrame, relevant: DataFrame, keys: Sequence[str], k: int = 10
+) -> DataFrame:
+    """Add n_relevant, n_hits, precision, recall, average precision and NDCG at ``k`` to each row of ``lists``.
+
+    ``lists`` and their ``entries`` (rank, product_id) both hold user_id and the ``keys`` that name a list.
+    """
+    with_hits = lists.join(_hit_ranks(entries, relevant, keys, k), list(keys), "left")
+    judged = lookup(with_hits, _relevant_counts(relevant), "user_id", "left").fillna({"n_relevant": 0})
+    measures = (measure.alias(name) for name, measure in _list_measures(k).items())
+    return judged.select(*lists.columns, "n_relevant", *measures)
 
 
 def _error_sums(prediction: Column, prefix: str = "") -> list[Column]:
@@ -87,7 +101,8 @@ def rating_errors(entrants: DataFrame, predictions: DataFrame, test: DataFrame)
     (label,) = entrants.columns
     neutral = F.lit(NEUTRAL_RATING)
     everything = test.agg(F.count("*").alias("n_rows"), *_error_sums(neutral)).fillna(0).first()
-    answered = lookup(test, predictions.where(F.col("prediction").isNotNull()), PAIR).groupBy(label).agg(
+    predicted = lookup(test, predictions.where(F.col("prediction").isNotNull()), PAIR)
+    answered = predicted.groupBy(label).agg(
         F.count("*").alias("n_rows"), *_error_sums(F.col("prediction")), *_error_sums(neutral, "neutral_")
     )
 
@@ -96,44 +111,44 @@ def rating_errors(entrants: DataFrame, predictions: DataFrame, test: DataFrame)
         summed = F.col(kind) + F.when(F.col("n_rows") < everything.n_rows, unanswered).otherwise(0.0)
         return ratio(summed, F.lit(everything.n_rows))
 
-    return entrants.join(answered, label, "left").fillna(0).select(
-        label, F.greatest(F.sqrt(mean("squared")), mean("absolute")).alias("rmse"), mean("absolute").alias("mae")
-    )
+    # Where all errors are equal, float noise could otherwise put the RMSE just below the MAE.
+    rmse = F.greatest(F.sqrt(mean("squared")), mean("absolute"))
+    sums = entrants.join(answered, label, "left").fillna(0)
+    return sums.select(label, rmse.alias("rmse"), mean("absolute").alias("mae"))
 
 
-def leaderboard(entrants: DataFrame, lists: DataFrame, predictions: DataFrame, test: DataFrame, k: int = 10) -> DataFrame:
-    """One row per entrant, all judged on the same ``evaluated_rows``; a user without a list scores 0.
+def leaderboard(
+    entrants: DataFrame, lists: DataFrame, predictions: DataFrame, test: DataFrame, k: int = 10
+) -> DataFrame:
+    """One row per entrant, all judged on the same ``evaluated_rows``; a user without a hit scores 0.
 
     ``entrants`` has one column, which also labels the rows of ``lists`` and ``predictions``.
     """
     (label,) = entrants.columns
-    n_users = test.select("user_id").distinct().count()
-    relevant, keys = relevant_items(test), [label, "user_id"]
-    hits = materialize(lists.select(*keys, "rank", "product_id").join(relevant, PAIR, "left_semi"))
-    per_user = ranking_metrics(hits.select(keys).distinct(), hits, relevant, keys, k)
-    figures = ranking_figures(k)
-    quality = per_user.withColumnRenamed(f"ap_at_{k}", f"map_at_{k}").groupBy(label).agg(
-        *(ratio(F.sum(figure), F.lit(n_users)).alias(figure) for figure in figures)
+    relevant, figures = relevant_items(test), ranking_figures(k)
+    _, *measures = _list_measures(k).values()
+    judged = _hit_ranks(lists, relevant, [label, "user_id"], k).join(_relevant_counts(relevant), "user_id")
+    sums = judged.groupBy(label).agg(*(F.sum(measure).alias(figure) for figure, measure in zip(figures, measures)))
+    means = (ratio(figure, "n_users").alias(figure) for figure in figures)
+    return (
+        rating_errors(entrants, predictions, test)
+        .join(sums, label, "left")
+        .withColumn("n_users", test.agg(F.count_distinct("user_id")).scalar())
+        .select(label, *means, *ERROR_FIGURES, "n_users")
     )
-    board = rating_errors(entrants, predictions, test).join(quality, label, "left").fillna(0)
-    return board.select(label, *figures, *ERROR_FIGURES, F.lit(n_users).cast("bigint").alias("n_users"))
 
 
 def evaluate_recommenders(
-    models: Mapping[str, Recommender], test: DataFrame, k: int = 10, n_samples: int | None = None, seed: int = DEFAULT_SEED
+    models: Mapping[str, Recommender],
+    test: DataFrame,
+    k: int = 10,
+    n_samples: int | None = None,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The leaderboard of fitted models, by name, on held-out (user_id, product_id, rating) rows."""
     spark, rows = test.sparkSession, evaluated_rows(test, n_samples, seed)
-
-    def stored(call, *arguments) -> DataFrame:
-        return materialize(call(*arguments))
-
-    jobs = {f"lists {name}": partial(stored, model.recommend, rows, k) for name, model in models.items()}
-    jobs |= {f"predictions {name}": partial(stored, model.predict, rows) for name, model in models.items()}
-    done = run_together(spark, jobs)
-    lists, predictions = (
-        stack_labelled({name: done[f"{kind} {name}"] for name in models}, "model") for kind in ("lists", "predictions")
-    )
+    jobs = {"lists": partial(recommend_all, models, rows, k), "predictions": partial(predict_all, models, rows)}
+    lists, predictions = (stack_labelled(tables, "model") for tables in run_together(spark, jobs).values())
     return leaderboard(small_table(spark, zip(models), "model string"), lists, predictions, rows, k)
 
 
@@ -154,10 +169,11 @@ def model_ranks(board: DataFrame, k: int = 10) -> DataFrame:
     # The default frame ends after the last tied row, so the count is the last place that the tie fills.
     place = F.floor((F.rank().over(by_value) + F.count("*").over(by_value)) / 2).cast("int")
     places = board.withColumn("mean_score", _mean_score(k)).unpivot([label, "mean_score"], figures, "metric", "value")
-    ranks = places.withColumn("place", place).groupBy(label).agg(
-        *(F.max(F.when(F.col("metric") == name, F.col("place"))).alias(f"{name.partition('_')[0]}_rank") for name in figures),
-        F.max("mean_score").alias("mean_score"),
+    columns = (
+        F.max(F.when(F.col("metric") == figure, F.col("place"))).alias(figure.replace(f"at_{k}", "rank"))
+        for figure in figures
     )
+    ranks = places.withColumn("place", place).groupBy(label).agg(*columns, F.max("mean_score").alias("mean_score"))
     return ranks.join(top_models(board, 3, k).select(label, F.col("rank").alias("top_place")), label, "left")
 
 

@@ -26,10 +26,12 @@ def indicator_name(family: str, level: Column | str) -> Column:
 
 
 def one_hot_features() -> Column:
+    """The entries for a product's category and brand."""
     return F.array(*(_entry(indicator_name(family, family), F.lit(1.0)) for family in ("category", "brand")))
 
 
 def tag_features() -> Column:
+    """One entry per distinct, non-empty tag of the pipe-delimited ``tags``."""
     tags = F.array_remove(F.split(F.coalesce("tags", F.lit("")), r"\|"), "")
     return F.transform(F.sort_array(F.array_distinct(tags)), lambda tag: _entry(indicator_name("tag", tag), F.lit(1.0)))
 
@@ -46,11 +48,16 @@ def minmax_features(products: DataFrame) -> Column:
     )
 
 
-def with_feature_vectors(products: DataFrame) -> DataFrame:
-    """Add ``features``, an array of the product's non-zero (feature, value) entries, and their ``length``."""
-    entries = F.concat(one_hot_features(), tag_features(), minmax_features(products))
+def with_feature_vectors(products: DataFrame, scaled_by: DataFrame | None = None) -> DataFrame:
+    """Add ``features``, an array of the product's non-zero (feature, value) entries, and their ``length``.
+
+    The numeric ranges are those of the catalog ``scaled_by``, which defaults to the products themselves.
+    """
+    numeric = minmax_features(products if scaled_by is None else scaled_by)
+    entries = F.concat(one_hot_features(), tag_features(), numeric)
     present = F.filter(entries, lambda entry: entry["feature"].isNotNull() & (entry["value"] != 0))
-    return products.withColumn("features", present).withColumn("length", F.sqrt(dot("features.value", "features.value")))
+    length = F.sqrt(dot("features.value", "features.value"))
+    return products.withColumn("features", present).withColumn("length", length)
 
 
 def item_features(products: DataFrame) -> DataFrame:

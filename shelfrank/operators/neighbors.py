@@ -9,39 +9,40 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.hashing import DEFAULT_SEED
 from shelfrank.functions.numeric import EPSILON, ratio
-from shelfrank.operators.posting_search import DotProductSearch
+from shelfrank.operators.asks import Asks
+from shelfrank.operators.posting_scores import DotProductSearch
 from shelfrank.operators.ratings import Ratings, center_ratings
 from shelfrank.operators.relational import lookup
-from shelfrank.operators.tile_search import audit_sample
-from shelfrank.session import TaskSizes, materialize
+from shelfrank.session import TaskSizes, materialize, materialize_and_measure
 
 # A centred rating below this share of its row's length is float noise around the user's mean.
 _NOISE = 1e-13
 
 
-def _among_themselves(ids: DataFrame, vectors: DataFrame, k: int, fill: bool = False) -> DotProductSearch:
+def _among_themselves(ids: DataFrame, n_ids: int, vectors: DataFrame, k: int) -> DotProductSearch:
     """A search for the ``k`` best others of every id, by the dot product of (id, key, weight) vectors."""
-    ids = ids.toDF("id")
+    if k < 1:
+        raise ValueError(f"The number of neighbours must be at least 1, not {k}.")
+    askers = ids.toDF("query_id")
     return DotProductSearch(
-        asks=ids.select(F.col("id").alias("query_id"), F.lit(k).alias("k")),
+        asks=Asks(askers.withColumn("k", F.lit(k)), n_ids, k),
         queries=vectors.toDF("query_id", "key", "weight"),
         postings=vectors.toDF("target_id", "key", "weight"),
-        hidden=ids.select(F.col("id").alias("query_id"), F.col("id").alias("target_id")),
-        fillers=ids.toDF("target_id") if fill else None,
+        hidden=askers.withColumn("target_id", F.col("query_id")),
     )
 
 
-def _centered_search(ratings: Ratings, k: int, fill: bool) -> DotProductSearch:
+def _centered_search(ratings: Ratings, k: int) -> DotProductSearch:
     varied = ratings.users.where(F.col("centered_length") >= EPSILON)
     weight = F.col("centered") / F.col("centered_length")
     unit_rows = center_ratings(ratings.cells, varied).select("user_id", "product_id", weight.alias("weight"))
-    return _among_themselves(ratings.users.select("user_id"), materialize(unit_rows.where(F.abs("weight") > _NOISE)), k, fill)
+    vectors = materialize(unit_rows.where(F.abs("weight") > _NOISE))
+    return _among_themselves(ratings.users.select("user_id"), ratings.shape.n_users, vectors, k)
 
 
 def _as_neighbors(found: DataFrame, owner: str, *extra: Column) -> DataFrame:
-    return found.select(
-        F.col("query_id").alias(owner), "rank", F.col("target_id").alias("neighbor_id"), F.col("score").alias("similarity"), *extra
-    )
+    named = found.withColumnsRenamed({"query_id": owner, "target_id": "neighbor_id", "score": "similarity"})
+    return named.select(owner, "rank", "neighbor_id", "similarity", *extra)
 
 
 def user_neighbors(ratings: Ratings, k: int = 20) -> DataFrame:
@@ -50,7 +51,8 @@ def user_neighbors(ratings: Ratings, k: int = 20) -> DataFrame:
     All users compete for the ``k`` places. Those with similarity 0, the user included, take places ahead of
     any negative one but are not returned, so a user may have fewer rows and gaps in the ranks.
     """
-    found = _centered_search(ratings, k, fill=True).exact()
+    everyone = ratings.users.select(F.col("user_id").alias("target_id"))
+    found = replace(_centered_search(ratings, k), fillers=everyone).exact()
     behind_self = found.withColumn("rank", F.col("rank") + (F.col("score") < 0).cast("int"))
     return _as_neighbors(behind_self.where((F.col("score") != 0) & (F.col("rank") <= k)), "user_id")
 
@@ -61,17 +63,19 @@ def approx_user_neighbors(ratings: Ratings, k: int = 20, recall: float = 0.9, se
     Only the raters who deviate most on a product are taken as candidates, and their similarities are true.
     Their number grows until a seeded sample of users reaches the wanted recall against the exact search.
     """
-    search = _centered_search(ratings, k, fill=False)
-    audited = search.only(audit_sample(search.asks, seed)).exact().where(F.col("score") > 0)
-    bars = materialize(audited.groupBy("query_id").agg(F.min("score").alias("bar"), F.count("*").alias("n_exact")))
-    n_exact = bars.agg(F.sum("n_exact")).first()[0] or 0
+    search, positive = _centered_search(ratings, k), F.col("score") > 0
+    audited = search.only(search.asks.audit_sample(seed)).exact().where(positive)
+    per_user = audited.groupBy("query_id").agg(F.min("score").alias("bar"), F.count("*").alias("n_exact"))
+    bars, audit = materialize_and_measure(per_user, n_exact=F.sum("n_exact"))
     head = 3 * k
     while 2 * head <= TaskSizes.of(bars.sparkSession).hot_key:
-        found = materialize(search.approximate(head).where(F.col("score") > 0))
-        if found.join(F.broadcast(bars), "query_id").where(F.col("score") >= F.col("bar")).count() >= recall * n_exact:
+        # The bars are one row per audited user, so they are small at any scale.
+        judged = search.approximate(head).where(positive).join(F.broadcast(bars), "query_id", "left")
+        found, result = materialize_and_measure(judged, n_good=F.count_if(F.col("score") >= F.col("bar")))
+        if result.n_good >= recall * audit.n_exact:
             return _as_neighbors(found, "user_id")
         head *= 4
-    return _as_neighbors(search.exact().where(F.col("score") > 0), "user_id")
+    return _as_neighbors(search.exact().where(positive), "user_id")
 
 
 def unit_columns(ratings: Ratings) -> DataFrame:
@@ -83,7 +87,7 @@ def unit_columns(ratings: Ratings) -> DataFrame:
 def item_neighbors(ratings: Ratings, k: int = 20) -> DataFrame:
     """(product_id, rank, neighbor_id, similarity, n_common): the nearest products by the cosine of raw ratings."""
     vectors = materialize(unit_columns(ratings).drop("n_raters"))
-    found = _among_themselves(ratings.products.select("product_id"), vectors, k).exact()
+    found = _among_themselves(ratings.products.select("product_id"), ratings.shape.n_products, vectors, k).exact()
     return _as_neighbors(found, "product_id", F.col("support").cast("bigint").alias("n_common"))
 
 
@@ -94,7 +98,7 @@ def pearson_similar_users(ratings: Ratings, k: int = 10) -> DataFrame:
     where s is the length of a centred row. That is a sparse dot product with one more key that everyone holds,
     which lets users who share no product compete without comparing everyone with everyone.
     """
-    n_products = max(ratings.products.count(), 1)
+    n_products = max(ratings.shape.n_products, 1)
     n_rated, mean = F.col("n_rated"), F.col("user_mean")
     spread = F.sqrt(F.col("centered_length") ** 2 + mean**2 * n_rated * (n_products - n_rated) / n_products)
     users = ratings.users.withColumn("scale", F.when(spread > mean * 1e-12, 1 / spread).otherwise(0.0))
@@ -104,6 +108,6 @@ def pearson_similar_users(ratings: Ratings, k: int = 10) -> DataFrame:
     means = users.select("user_id", F.lit("mean"), mean * n_rated * F.col("scale") / n_products**0.5)
     vectors = materialize(rated.union(means).toDF("id", "key", "weight"))
     opposed = vectors.withColumn("weight", F.when(F.col("key") == "mean", -1).otherwise(1) * F.col("weight"))
-    search = _among_themselves(users.select("user_id"), vectors, k)
+    search = _among_themselves(users.select("user_id"), ratings.shape.n_users, vectors, k)
     found = replace(search, queries=opposed.withColumnRenamed("id", "query_id")).exact()
     return found.select(F.col("query_id").alias("user_id"), "rank", F.col("target_id").alias("other_id"), "score")

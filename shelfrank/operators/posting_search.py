@@ -1,41 +1,39 @@
 """Best matches between sparse rows, such as users who rated the same products, without a self-join.
 
-Queries are dealt into blocks. A join sends each block the posting lists of the keys it uses, and a task
-adds up the scores and keeps k per query, so the pairs themselves are never written or shuffled.
+A key's posting list names the targets that hold the key. Queries are dealt into blocks, a join sends each block
+the lists of the keys it uses, and a task adds up the scores and keeps k per query. The pairs themselves are never
+written or shuffled.
 
 Skew is met in two exact ways:
 
 * A hot key, such as a bestseller, offers only the head of its list as candidates. Candidates still get their
-  complete score. The rest of the list gives a ceiling on any target that was not reached, and only the
-  queries whose k-th match does not beat that ceiling are searched again, against striped complete lists.
+  complete score. The tail of the list gives a ceiling on any target that was not reached, and only the queries
+  whose k-th match does not beat that ceiling are searched again, against the complete lists cut into stripes.
 * A long query, such as a marketplace account, is scored by a plain join and aggregation across the cluster.
+
+``posting_scores`` holds the two kinds of score that can be searched this way.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 from typing import ClassVar, Self
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from shelfrank.functions.hashing import bucket
-from shelfrank.functions.numeric import rounded
-from shelfrank.kernels.postings import LEAST_MASS, rank_posting_tile
-from shelfrank.operators.ordering import top_k, top_n
-from shelfrank.operators.ranking import best_first, shared_lists
+from shelfrank.kernels.postings import rank_posting_tile
+from shelfrank.operators.asks import Asks
+from shelfrank.operators.ordering import top_n
+from shelfrank.operators.ranking import shared_lists
 from shelfrank.operators.relational import lookup, stack
-from shelfrank.operators.tiles import apply_per_tile, filling_waves, pieces_needed, type_of
+from shelfrank.operators.tiles import Grid, apply_per_tile, pieces_needed, type_of
 from shelfrank.session import TaskSizes, materialize
 
-_MATCH = ["query_id", "target_id"]
-
-# Two contributions are told apart after rounding to 9 decimals if the weights behind them differ
-# by _NEAR and the query's weight is at least _TELLING_WEIGHT.
-_NEAR = 1e-5
-_TELLING_WEIGHT = 2e-4
+MATCH = ["query_id", "target_id"]
 
 
 def _packed(rows: DataFrame, groups: list[str], holder: str) -> DataFrame:
@@ -43,42 +41,52 @@ def _packed(rows: DataFrame, groups: list[str], holder: str) -> DataFrame:
     return rows.groupBy(*groups).agg(F.collect_list(F.struct(F.col(holder).alias("id"), "weight")).alias("entries"))
 
 
+def _given(**tables: DataFrame | None) -> dict[str, DataFrame]:
+    return {name: table for name, table in tables.items() if table is not None}
+
+
 @dataclass(frozen=True)
 class PostingSearch(ABC):
-    """Find each ask's best targets as (query_id, target_id, score, support, rank).
+    """Find each ask's best targets as (query_id, k, target_id, score, support, rank).
 
-    ``asks`` holds (query_id, k) with k positive, ``queries`` (query_id, key, weight), and ``postings``
-    (key, target_id, weight). ``hidden`` holds distinct (query_id, target_id) that must not be listed. Targets
-    that share no key with a query are left out, unless they are in ``fillers`` (target_id): those score 0.
+    ``queries`` holds (query_id, key, weight) and ``postings`` (key, target_id, weight). ``hidden`` holds the
+    (query_id, target_id) that must not be listed. Targets that share no key with a query are left out, unless they
+    are in ``fillers`` (target_id): those score 0.
+
+    With ``links`` (key, next_key, weight), a query's keys first lead to the keys of the postings, and weights
+    multiply along the way. That scores against a product of two sparse matrices without ever forming it.
+    A key must have a bounded number of links.
     """
 
-    asks: DataFrame
+    asks: Asks
     queries: DataFrame
     postings: DataFrame
     hidden: DataFrame | None = None
     fillers: DataFrame | None = None
+    links: DataFrame | None = None
+
+    # Further postings that add to the scores of reached targets, but do not reach any themselves.
+    tails: DataFrame | None = field(default=None, kw_only=True)
 
     _averaged: ClassVar[bool]
 
     def exact(self) -> DataFrame:
-        if self._load.own_entries <= self._limits.tile_entries:
+        """The true lists."""
+        if self._load.own_entries + self._load.shared_entries <= self._limits.tile_entries:
             return self._exact_by_tiles()
-        sizes = stack([self.queries.select("query_id"), self._hidden.select("query_id")]).groupBy("query_id").count()
-        long = materialize(self.asks.join(sizes.where(F.col("count") > self._limits.long_row), "query_id", "left_semi"))
-        if long.isEmpty():
+        long = self._long_asks()
+        if not long.n_queries:
             return self._exact_by_tiles()
-        ordinary = materialize(self.asks.join(long, "query_id", "left_anti"))
+        ordinary = Asks.of(self.asks.rows.join(long.rows, "query_id", "left_anti"))
         return self.only(ordinary)._exact_by_tiles().unionByName(self.only(long)._by_join())
 
     def approximate(self, head: int) -> DataFrame:
         """Take candidates only from the first ``head`` entries of each list. Their scores are still true."""
-        heads, tails = self._split(self._hot_keys(2 * head), head)
-        return replace(self, postings=heads)._by_tiles(tails)
+        return self._from_heads(self._hot_keys(2 * head), head)._by_tiles()
 
-    def only(self, asks: DataFrame) -> Self:
+    def only(self, asks: Asks) -> Self:
         """The same search for some of its asks."""
-        queries, hidden = (rows.join(asks, "query_id", "left_semi") for rows in (self.queries, self._hidden))
-        return replace(self, asks=asks, queries=queries, hidden=hidden)
+        return replace(self, asks=asks, queries=asks.own(self.queries), hidden=asks.own(self.hidden))
 
     @abstractmethod
     def _heads(self, hot_postings: DataFrame, head: int) -> DataFrame:
@@ -92,260 +100,147 @@ class PostingSearch(ABC):
     def _joined_scores(self) -> DataFrame:
         """(query_id, target_id, score, support) for all pairs that share a key."""
 
-    def _demand(self) -> DataFrame:
-        """(key, n_queries), possibly in several rows: how often each posting list is walked."""
-        return self.queries.select("key", F.lit(1).alias("n_queries"))
-
-    def _needs(self, used: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-        """The (block, key) of the postings that blocks need, given the keys they use, and any further parts."""
-        return used, {}
-
     @cached_property
     def _limits(self) -> TaskSizes:
-        return TaskSizes.of(self.asks.sparkSession)
-
-    @cached_property
-    def _no_matches(self) -> DataFrame:
-        no_target = F.lit(None).cast(type_of(self.postings, "target_id")).alias("target_id")
-        return self.asks.select("query_id", no_target).limit(0)
-
-    @property
-    def _hidden(self) -> DataFrame:
-        return self._no_matches if self.hidden is None else self.hidden
-
-    @property
-    def _fillers(self) -> DataFrame:
-        return (self._no_matches if self.fillers is None else self.fillers).select("target_id")
+        return TaskSizes.of(self.postings.sparkSession)
 
     @cached_property
     def _load(self) -> Row:
-        """The size of the search, measured before any of it is run."""
-        per_key = (
-            stack([self._demand(), self.postings.select("key", F.lit(1).alias("n_holders"))])
+        """The size of the search, measured before any of it is run. A step is one query meeting one posting."""
+        demand = self.queries.select("key", F.lit(1).alias("n_queries"))
+        if self.links is not None:
+            walked = self.queries.groupBy("key").agg(F.count("*").alias("n_queries"))
+            demand = self.links.join(walked, "key").select(F.col("next_key").alias("key"), "n_queries")
+        lists = (
+            stack([demand, self.postings.select("key", F.lit(1).alias("length"))])
             .groupBy("key")
-            .agg(F.sum("n_holders").alias("entries"), (F.sum("n_queries").cast("double") * F.sum("n_holders")).alias("steps"))
-            .where(F.col("steps").isNotNull())
+            .agg(F.sum("length").alias("length"), F.sum("n_queries").cast("double").alias("n_queries"))
         )
-        rows = stack(
-            [
-                per_key,
-                self.asks.select("k"),
-                self.queries.select(F.lit(1).alias("own")),
-                self._hidden.select(F.lit(1).alias("own")),
-                self._fillers.select(F.lit(1).alias("filler")),
-            ]
-        )
-        hot = F.col("entries") > self._limits.hot_key
+        tables = _given(query=self.queries, hidden=self.hidden, filler=self.fillers, link=self.links, tail=self.tails)
+        rows = stack([lists, *(table.select(F.lit(kind).alias("kind")) for kind, table in tables.items())])
+        hot, light = (f"n_queries > 0 AND length {test} {self._limits.hot_key}" for test in (">", "<="))
         figures = {
-            "n_asks": F.count("k"),
-            "k": F.max("k"),
-            "own_entries": F.count("own"),
-            "n_fillers": F.count("filler"),
-            "hot_entries": F.sum(F.when(hot, F.col("entries"))),
-            "hot_steps": F.sum(F.when(hot, F.col("steps"))),
-            "light_entries": F.sum(F.when(~hot, F.col("entries"))),
-            "light_steps": F.sum(F.when(~hot, F.col("steps"))),
+            "own_entries": "count_if(kind IN ('query', 'hidden'))",
+            "shared_entries": "count_if(kind IN ('link', 'tail')) + coalesce(sum(length), 0)",
+            "n_fillers": "count_if(kind = 'filler')",
+            "hot_entries": f"sum(length) FILTER (WHERE {hot})",
+            "hot_steps": f"sum(length * n_queries) FILTER (WHERE {hot})",
+            "light_steps": f"sum(length * n_queries) FILTER (WHERE {light})",
+            "link_steps": "0" if self.links is None else "sum(n_queries)",
         }
-        return rows.agg(*(F.coalesce(figure, F.lit(0)).alias(name) for name, figure in figures.items())).first()
+        return rows.selectExpr(*(f"coalesce({figure}, 0) AS {name}" for name, figure in figures.items())).first()
+
+    def _list_lengths(self) -> DataFrame:
+        return self.postings.groupBy("key").agg(F.count("*").alias("n_holders"))
+
+    def _hot_keys(self, longer_than: int) -> DataFrame:
+        return materialize(self._list_lengths().where(F.col("n_holders") > longer_than))
+
+    def _long_asks(self) -> Asks:
+        """The asks that would draw too many entries into one task, even with hot lists cut to their heads."""
+        length = F.when(F.col("n_holders") > self._limits.hot_key, self._limits.head).otherwise(F.col("n_holders"))
+        per_key = self._list_lengths().select("key", length.alias("steps"))
+        if self.links is not None:
+            onward = lookup(self.links, per_key.withColumnRenamed("key", "next_key"), "next_key", "left")
+            per_key = onward.groupBy("key").agg(F.sum(F.coalesce("steps", F.lit(1))).alias("steps"))
+        entries = stack(_given(own=lookup(self.queries, per_key, "key", "left"), hidden=self.hidden).values())
+        sizes = entries.groupBy("query_id").agg(F.sum(F.coalesce("steps", F.lit(1))).alias("steps"))
+        long = sizes.where(F.col("steps") > self._limits.query_steps)
+        return Asks.of(self.asks.rows.join(long, "query_id", "left_semi"))
 
     def _exact_by_tiles(self) -> DataFrame:
-        if self._load.hot_steps <= self._limits.tile_steps and self._load.n_fillers <= self._limits.tile_entries // 8:
+        load, limits = self._load, self._limits
+        if load.hot_steps <= limits.unpruned_steps and load.n_fillers <= limits.tile_entries // 16:
             return self._by_tiles()
-        head = min(max(self._limits.head, 2 * self._load.k), self._limits.hot_key // 2)
-        hot_keys = self._hot_keys(self._limits.hot_key)
-        heads, tails = self._split(hot_keys, head)
-        fillers = materialize(top_n(self._fillers, ["target_id"], head))
-        found = materialize(replace(self, postings=heads, fillers=fillers)._by_tiles(tails))
-
-        ceilings = self._ceilings(tails, hot_keys)
-        if self._load.n_fillers > head:
-            last_filler = fillers.agg(F.max("target_id")).scalar()
-            ceilings = stack([ceilings, self.asks.select("query_id", F.lit(0.0).alias("ceiling"))])
+        head = min(max(limits.head, 2 * self.asks.longest), limits.hot_key // 2)
+        hot_keys = self._hot_keys(limits.hot_key)
+        first_pass = self._from_heads(hot_keys, head)
+        ceilings = self._ceilings(first_pass.tails, hot_keys)
+        if load.n_fillers > head:
+            # The fillers are one more hot list, whose tail scores 0.
+            first_pass = replace(first_pass, fillers=materialize(top_n(self.fillers, ["target_id"], head).drop("rank")))
+            last_filler = first_pass.fillers.agg(F.max("target_id")).scalar()
+            ceilings = stack([ceilings, self.asks.rows.select("query_id", F.lit(0.0).alias("ceiling"))])
             ceilings = ceilings.withColumn("first_id", F.greatest("first_id", last_filler))
-        last = found.withColumnRenamed("rank", "k")
-        wins_tie = (F.col("score") == F.col("ceiling")) & (F.col("target_id") <= F.col("first_id"))
-        unsettled = materialize(
-            self.asks.join(ceilings, "query_id")
-            .join(last, ["query_id", "k"], "left")
-            .where(~F.coalesce((F.col("score") > F.col("ceiling")) | wins_tie, F.lit(False)))
-            .select("query_id", "k")
-            .distinct()
-        )
-        if unsettled.isEmpty():
-            return found
-        return found.join(unsettled, "query_id", "left_anti").unionByName(self.only(unsettled)._by_tiles())
-
-    def _hot_keys(self, longer_than: int) -> DataFrame:
-        holders = self.postings.groupBy("key").agg(F.count("*").alias("n_holders"))
-        return materialize(holders.where(F.col("n_holders") > longer_than))
+        return self._completed(first_pass._by_tiles(), ceilings, PostingSearch._by_tiles)
 
-    def _split(self, hot_keys: DataFrame, head: int) -> tuple[DataFrame, DataFrame]:
-        """The postings without the tails of the hot keys, and those tails."""
+    def _from_heads(self, hot_keys: DataFrame, head: int) -> Self:
+        """The same search, with each hot list reaching only the targets in its head."""
         hot = self.postings.join(hot_keys, "key", "left_semi")
         chosen = self._heads(hot, head).select("key", "target_id", F.lit(True).alias("in_head")).distinct()
         marked = materialize(hot.join(chosen, ["key", "target_id"], "left"))
-        heads = self.postings.join(hot_keys, "key", "left_anti").unionByName(marked.where("in_head").drop("in_head"))
-        return heads, marked.where(F.col("in_head").isNull()).drop("in_head")
+        heads, tails = (marked.where(test).drop("in_head") for test in ("in_head", "in_head IS NULL"))
+        return replace(self, postings=self.postings.join(hot_keys, "key", "left_anti").unionByName(heads), tails=tails)
 
-    def _grid(self) -> tuple[int, int]:
-        """How many query blocks and target stripes keep every tile within the task sizes."""
+    def _completed(self, found: DataFrame, ceilings: DataFrame, search: Callable[[Self], DataFrame]) -> DataFrame:
+        """Keep the lists whose last match beats all ceilings on the skipped targets, and ``search`` for the rest."""
+        found = materialize(found)
+        last = found.where(F.col("rank") == F.col("k"))
+        wins_tie = (F.col("score") == F.col("ceiling")) & (F.col("target_id") <= F.col("first_id"))
+        settled = F.coalesce((F.col("score") > F.col("ceiling")) | wins_tie, F.lit(False))
+        in_doubt = ceilings.join(last, "query_id", "left").where(~settled)
+        unsettled = Asks.of(self.asks.rows.join(in_doubt, "query_id", "left_semi"))
+        if not unsettled.n_queries:
+            return found
+        return found.join(unsettled.rows, "query_id", "left_anti").unionByName(search(self.only(unsettled)))
+
+    def _grid(self) -> Grid:
+        """As many query blocks and target stripes as keep every tile within the task sizes."""
         load, limits = self._load, self._limits
-        n_stripes = pieces_needed(load.hot_entries + load.n_fillers, limits.tile_entries / 4)
-        # A block receives at most one entry per step, and never more than there are.
-        received = load.light_steps if load.light_entries > n_stripes * limits.tile_entries else 0
+        striped_entries = load.hot_entries + load.n_fillers if self.tails is None else 0
+        n_stripes = pieces_needed(striped_entries, limits.tile_entries / 8)
+        # A tile receives at most one entry per step, and never more than there are.
+        received = load.light_steps / n_stripes + load.link_steps if load.shared_entries > limits.tile_entries else 0
         n_blocks = max(
-            pieces_needed(load.n_asks, limits.tile_queries),
-            pieces_needed(load.own_entries, limits.tile_entries),
-            pieces_needed(received, n_stripes * limits.tile_entries),
+            pieces_needed(self.asks.n_queries, limits.tile_queries),
+            pieces_needed(load.own_entries + received, limits.tile_entries),
             pieces_needed(load.light_steps + load.hot_steps, n_stripes * limits.tile_steps),
         )
-        return filling_waves(n_blocks, n_stripes, self.asks.sparkSession.sparkContext.defaultParallelism), n_stripes
-
-    def _by_tiles(self, tails: DataFrame | None = None) -> DataFrame:
-        n_blocks, n_stripes = self._grid()
-
-        def in_block(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("block", bucket(n_blocks, "query_id"))
-
-        def in_stripe(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("stripe", bucket(n_stripes, F.lit("stripe"), "target_id"))
-
-        def tiled(rows: DataFrame) -> DataFrame:
-            for axis, length in (("block", n_blocks), ("stripe", n_stripes)):
-                if axis not in rows.columns:
-                    rows = rows.withColumn(axis, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(length - 1))))
-            return rows.withColumn("tile", F.col("block") * n_stripes + F.col("stripe")).drop("block", "stripe")
-
-        needs, parts = self._needs(in_block(self.queries).select("block", "key").distinct())
-        needed = in_stripe(self.postings.join(needs, "key", "left_semi"))
-        parts |= {
-            "asks": in_block(self.asks.select("query_id", "k")),
-            "queries": in_block(self.queries),
-            "postings": _packed(needed, ["key", "stripe"], "target_id").join(needs, "key"),
-            "hidden": in_stripe(in_block(self._hidden)),
-            "fillers": in_stripe(self._fillers),
-            "tails": in_stripe(self.postings.limit(0)),
-        }
-        if tails is not None:
-            everywhere = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_blocks - 1))).alias("block")
-            reached = self.postings.join(tails, "target_id", "left_semi").join(needs, "key").select("block", "target_id")
-            reached = reached.union(self._fillers.select(everywhere, "target_id")).distinct()
-            parts["tails"] = in_stripe(lookup(tails, reached, "target_id").join(needs, ["block", "key"], "left_semi"))
+        return Grid.filling(self.postings.sparkSession, n_blocks, n_stripes)
+
+    def _all_lists(self, grid: Grid) -> dict[str, DataFrame]:
+        postings = _packed(grid.in_stripes(self.postings), ["key", "stripe"], "target_id")
+        links = None if self.links is None else _packed(self.links, ["key"], "next_key")
+        return _given(postings=postings, links=links, tails=self.tails)
+
+    def _needed_lists(self, grid: Grid) -> dict[str, DataFrame]:
+        """The links, postings and tails, each with every ``block`` that has a use for it."""
+        lists, needs = {}, grid.in_blocks(self.queries).select("block", "key").distinct()
+        if self.links is not None:
+            lists["links"] = _packed(self.links, ["key"], "next_key").join(needs, "key")
+            needs = materialize(self.links.join(needs, "key").selectExpr("block", "next_key AS key").distinct())
+        needed = self.postings.join(needs.select("key").distinct(), "key", "left_semi")
+        lists["postings"] = _packed(grid.in_stripes(needed), ["key", "stripe"], "target_id").join(needs, "key")
+        if self.tails is not None:
+            with_tails = self.postings.join(self.tails.select("target_id").distinct(), "target_id", "left_semi")
+            reached = with_tails.join(needs, "key").select("block", "target_id")
+            if self.fillers is not None:
+                reached = reached.unionByName(grid.in_blocks(self.fillers))
+            offered = lookup(self.tails, reached.distinct(), "target_id")
+            lists["tails"] = offered.join(needs, ["block", "key"], "left_semi")
+        return lists
+
+    def _by_tiles(self) -> DataFrame:
+        load, grid = self._load, self._grid()
+        # Where all lists fit one tile and most of them are read, working out who needs which would not pay.
+        copy_all = load.shared_entries <= min(self._limits.tile_entries, load.light_steps + load.hot_steps)
+        parts = self._all_lists(grid) if copy_all else self._needed_lists(grid)
+        parts |= _given(asks=self.asks.rows, queries=self.queries, hidden=self.hidden, fillers=self.fillers)
         schema = (
-            f"query_id {type_of(self.asks, 'query_id')}, target_id {type_of(self.postings, 'target_id')}, "
-            "score double, support double, rank int"
+            f"query_id {type_of(self.asks.rows, 'query_id')}, k bigint, "
+            f"target_id {type_of(self.postings, 'target_id')}, score double, support double, rank int"
         )
-        kernel = partial(rank_posting_tile, self._averaged)
-        found = apply_per_tile(kernel, schema, n_blocks * n_stripes, **{name: tiled(part) for name, part in parts.items()})
-        return found if n_stripes == 1 else self._merged(found.drop("rank"))
+        placed = {name: grid.in_tiles(part) for name, part in parts.items()}
+        found = apply_per_tile(partial(rank_posting_tile, self._averaged), schema, grid.n_tiles, **placed)
+        return found if grid.n_stripes == 1 else self.asks.best_of(found)
 
     def _by_join(self) -> DataFrame:
         scores = self._joined_scores()
         if self.fillers is not None:
             scores = materialize(scores)
-            taken = scores.select(*_MATCH).unionByName(self._hidden).distinct()
-            zeros = shared_lists(self.asks, self.fillers.withColumn("score", F.lit(0.0)), taken, *_MATCH)
+            taken = stack(_given(scored=scores, hidden=self.hidden).values()).select(*MATCH).distinct()
+            zeros = shared_lists(self.asks.rows, self.fillers.withColumn("score", F.lit(0.0)), taken, *MATCH)
             scores = scores.unionByName(zeros.drop("rank").withColumn("support", F.lit(0.0)))
-        return self._merged(scores.join(self._hidden, _MATCH, "left_anti"))
-
-    def _merged(self, scores: DataFrame) -> DataFrame:
-        best = top_k(scores, ["query_id"], best_first("target_id"), self._load.k)
-        return best.join(self.asks.select("query_id", "k"), "query_id").where(F.col("rank") <= F.col("k")).drop("k")
-
-
-@dataclass(frozen=True)
-class DotProductSearch(PostingSearch):
-    """The score is the sum of query weight times posting weight. ``support`` counts the shared keys."""
-
-    _averaged = False
-
-    def _pulls(self, postings: DataFrame) -> DataFrame:
-        """Each posting's ``pull``: its weight as seen by the queries of one ``sign``."""
-        signs = self.queries.select("key", F.signum("weight").alias("sign")).distinct()
-        return lookup(postings, signs, "key").withColumn("pull", F.col("sign") * F.col("weight"))
-
-    def _heads(self, hot_postings: DataFrame, head: int) -> DataFrame:
-        # Equal weights that differ only by float noise must fall back on the id, as their scores will.
-        return top_k(self._pulls(hot_postings), ["key", "sign"], [F.desc(F.rint(F.col("pull") * 1e12)), "target_id"], head)
-
-    def _ceilings(self, tails: DataFrame, hot_keys: DataFrame) -> DataFrame:
-        pulls = self._pulls(tails)
-        strongest = pulls.groupBy("key", "sign").agg(F.max("pull").alias("peak"))
-        peaks = (
-            lookup(pulls, strongest, ["key", "sign"])
-            .where(F.col("pull") >= F.col("peak") - _NEAR)
-            .groupBy("key", "sign", "peak")
-            .agg(F.min("target_id").alias("first_id"))
-            .join(hot_keys, "key")
-        )
-        # A target can avoid a key's negative pull by lacking the key, unless every target holds it.
-        all_targets = self.postings.select("target_id").union(self._fillers)
-        unavoidable = F.col("n_holders") == all_targets.agg(F.count_distinct("target_id")).scalar()
-        gain = F.abs("weight") * F.when(unavoidable, F.col("peak")).otherwise(F.greatest("peak", F.lit(0.0)))
-        needed_to_tie = (unavoidable | (F.col("peak") > _NEAR)) & (F.abs("weight") > _TELLING_WEIGHT)
-        return (
-            lookup(self.queries.withColumn("sign", F.signum("weight")), peaks, ["key", "sign"])
-            .select("query_id", gain.alias("gain"), F.when(needed_to_tie, F.col("first_id")).alias("first_id"))
-            .groupBy("query_id")
-            .agg(rounded(F.sum("gain") + 1e-13).alias("ceiling"), F.max("first_id").alias("first_id"))
-        )
-
-    def _joined_scores(self) -> DataFrame:
-        terms = lookup(self.postings, self.queries.withColumnRenamed("weight", "own"), "key")
-        return terms.groupBy(*_MATCH).agg(
-            rounded(F.sum(F.col("own") * F.col("weight"))).alias("score"), F.count("*").cast("double").alias("support")
-        )
-
-
-@dataclass(frozen=True)
-class WeightedMeanSearch(PostingSearch):
-    """The score is the mean of the query's weights, each counting by how strongly its key leads to the target.
-
-    With ``links`` (key, next_key, weight), a query's keys first lead to the keys of the postings, and strengths
-    multiply along the way. That scores against a product of two sparse matrices without ever forming it.
-    A key must have a bounded number of links. ``support`` is the summed strength.
-    """
-
-    links: DataFrame | None = None
-
-    _averaged = True
-
-    def _reach(self, keys: DataFrame | None = None) -> DataFrame:
-        """(query_id, key, total, mass): what each query brings to the posting lists, or to some of them."""
-        if self.links is None:
-            own = self.queries if keys is None else self.queries.join(keys, "key", "left_semi")
-            return own.select("query_id", "key", F.col("weight").alias("total"), F.lit(1.0).alias("mass"))
-        links = self.links
-        if keys is not None:
-            links = links.join(keys.select(F.col("key").alias("next_key")), "next_key", "left_semi")
-        steps = lookup(self.queries.withColumnRenamed("weight", "own"), links, "key")
-        return steps.groupBy("query_id", F.col("next_key").alias("key")).agg(
-            F.sum(F.col("own") * F.col("weight")).alias("total"), F.sum("weight").alias("mass")
-        )
-
-    def _demand(self) -> DataFrame:
-        if self.links is None:
-            return super()._demand()
-        walked = self.queries.groupBy("key").agg(F.count("*").alias("n_queries"))
-        return self.links.join(walked, "key").select(F.col("next_key").alias("key"), "n_queries")
-
-    def _needs(self, used: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-        if self.links is None:
-            return super()._needs(used)
-        links = _packed(self.links, ["key"], "next_key").join(used, "key")
-        return links.select("block", F.explode("entries.id").alias("key")).distinct(), {"links": links}
-
-    def _heads(self, hot_postings: DataFrame, head: int) -> DataFrame:
-        # Targets reached through one key alone all get the same mean, so the lowest ids come first.
-        return top_k(hot_postings, ["key"], ["target_id"], head)
-
-    def _ceilings(self, tails: DataFrame, hot_keys: DataFrame) -> DataFrame:
-        starts = tails.groupBy("key").agg(F.min("target_id").alias("first_id"))
-        ceiling = rounded(F.try_divide("total", "mass") + 1e-13).alias("ceiling")
-        return lookup(self._reach(hot_keys), starts, "key").select("query_id", ceiling, "first_id")
-
-    def _joined_scores(self) -> DataFrame:
-        support = F.sum(F.col("mass") * F.col("weight"))
-        mean = F.when(support > LEAST_MASS, F.sum(F.col("total") * F.col("weight")) / support).otherwise(0.0)
-        terms = lookup(self.postings, self._reach(), "key")
-        return terms.groupBy(*_MATCH).agg(rounded(mean).alias("score"), support.alias("support"))
+        if self.hidden is not None:
+            scores = scores.join(self.hidden, MATCH, "left_anti")
+        return self.asks.best_of(lookup(scores, self.asks.rows.select("query_id", "k"), "query_id"))

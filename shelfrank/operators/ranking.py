@@ -36,12 +36,16 @@ def seen_or_blocked(interactions: DataFrame, blocked: DataFrame | None = None) -
 def top_k_unseen(candidates: DataFrame, hidden: DataFrame, k: int = 10) -> DataFrame:
     """Each ranker's best ``k`` products per user by highest finite raw score. Hidden pairs go before the cut."""
     scored = candidates.where(is_finite("raw_score")).groupBy("ranker", *PAIR).agg(F.max("raw_score").alias("score"))
-    unseen = scored.join(hidden.distinct(), PAIR, "left_anti")
-    return top_k(unseen, ["ranker", "user_id"], best_first(), k).select("ranker", "user_id", "rank", "product_id", "score")
+    best = top_k(scored.join(hidden.distinct(), PAIR, "left_anti"), ["ranker", "user_id"], best_first(), k)
+    return best.select("ranker", "user_id", "rank", "product_id", "score")
 
 
 def shared_lists(
-    asks: DataFrame, scores: DataFrame, hidden: DataFrame | None = None, owner: str = "user_id", item: str = "product_id"
+    asks: DataFrame,
+    scores: DataFrame,
+    hidden: DataFrame | None = None,
+    owner: str = "user_id",
+    item: str = "product_id",
 ) -> DataFrame:
     """Give every (owner, k) of ``asks`` the first k items of one common ranking that are not hidden from them.
 
@@ -50,34 +54,43 @@ def shared_lists(
     """
     depths = asks.select(owner, "k", F.col("k").cast("bigint").alias("depth"))
     if hidden is not None:
-        skipped = hidden.groupBy(owner).agg(F.count("*").alias("skipped"))
-        depths = depths.join(skipped, owner, "left").withColumn("depth", F.col("depth") + F.coalesce("skipped", F.lit(0)))
-    deepest = depths.agg(F.max("depth")).first()[0] or 0
+        skipped = depths.join(hidden.groupBy(owner).count(), owner, "left")
+        depths = skipped.withColumn("depth", F.col("depth") + F.coalesce("count", F.lit(0)))
+    longest, deepest = (figure or 0 for figure in depths.agg(F.max("k"), F.max("depth")).first())
     ranking = top_n(scores.select(item, "score"), best_first(item), deepest).withColumn("page", F.ceil(F.sqrt("rank")))
     pages = depths.withColumn("page", F.explode(F.sequence(F.lit(1), F.ceil(F.sqrt("depth")))))
     offered = lookup(pages, F.broadcast(ranking) if deepest <= MAP_SIDE_RANK_LIMIT else ranking, "page")
     offered = offered.where(F.col("rank") <= F.col("depth"))
     if hidden is not None:
         shown = offered.drop("rank").join(hidden, [owner, item], "left_anti")
-        offered = top_k(shown, [owner], best_first(item), deepest).where(F.col("rank") <= F.col("k"))
+        offered = top_k(shown, [owner], best_first(item), longest).where(F.col("rank") <= F.col("k"))
     return offered.select(owner, "rank", item, "score")
 
 
-def blend(member_lists: DataFrame, lists: Sequence[str], member: str, weight: Column, k: int) -> DataFrame:
-    """Fuse the members' short lists into one per value of the ``lists`` columns.
+def blend_depth(k: Column) -> Column:
+    """How deep the members' lists must go for a blended list of length ``k``."""
+    return F.greatest(k.cast("bigint") * BLEND_DEPTH_FACTOR, F.lit(BLEND_LEAST_DEPTH))
+
+
+def blend(
+    member_lists: DataFrame, lists: Sequence[str], member: str, weight: Column, k: int, flags: Sequence[str] = ()
+) -> DataFrame:
+    """Fuse the members' short lists into one per value of the ``lists`` columns, in a single shuffle.
 
     Each member's list is scaled to [0, 1] by its own range, so the members' scales do not matter. A product
-    scores the weighted sum of its scaled scores, and ``n_members`` counts the lists that hold it.
+    scores the weighted sum of its scaled scores, and ``n_members`` counts the lists that hold it. Each boolean
+    column in ``flags`` is true for a fused list if it is for any member's.
     """
     own_list = Window.partitionBy(*lists, member)
     scaled = min_max_scaled(F.col("score"), F.min("score").over(own_list), F.max("score").over(own_list))
+    flagged = {flag: F.bool_or(flag).over(Window.partitionBy(*lists)) for flag in flags}
     fused = (
         member_lists.repartition(*lists)
-        .withColumn("share", weight * scaled)
-        .groupBy(*lists, "product_id")
+        .withColumns({"share": weight * scaled, **flagged})
+        .groupBy(*lists, *flags, "product_id")
         .agg(rounded(F.sum("share")).alias("score"), F.count("*").cast("int").alias("n_members"))
     )
-    return top_k(fused, lists, best_first(), k).select(*lists, "rank", "product_id", "score", "n_members")
+    return top_k(fused, lists, best_first(), k).select(*lists, "rank", "product_id", "score", "n_members", *flags)
 
 
 def blend_rankers(candidates: DataFrame, hidden: DataFrame, k: int = 10) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.numeric import is_positive
 from shelfrank.operators.ordering import with_position
 from shelfrank.operators.relational import flag_matches, lookup
-from shelfrank.session import materialize, run_together
+from shelfrank.session import materialize_and_measure, run_together
 
 PAIR = ["user_id", "product_id"]
 
@@ -27,9 +28,10 @@ def rating_cells(interactions: DataFrame) -> DataFrame:
 
 
 def user_totals(cells: DataFrame) -> DataFrame:
-    """Per user: the number of rated products, their mean, and the length of the mean-centred row."""
+    """Per user: the numbers of rated products and of rating rows, the mean, and the length of the centred row."""
     return cells.groupBy("user_id").agg(
         F.count("*").alias("n_rated"),
+        F.sum("n_rows").alias("n_ratings"),
         F.avg("rating").alias("user_mean"),
         F.sqrt(F.var_pop("rating") * F.count("*")).alias("centered_length"),
     )
@@ -47,6 +49,13 @@ def center_ratings(cells: DataFrame, users: DataFrame) -> DataFrame:
     return lookup(cells, users, "user_id").withColumn("centered", F.col("rating") - F.col("user_mean"))
 
 
+def category_preferences(cells: DataFrame, products: DataFrame) -> DataFrame:
+    """(user_id, category, n_rated, mean_rating) for every category in which a user has rated a product."""
+    categories = products.where(F.col("category").isNotNull()).select("product_id", "category")
+    per_category = lookup(cells, categories, "product_id").groupBy("user_id", "category")
+    return per_category.agg(F.count("*").alias("n_rated"), F.avg("rating").alias("mean_rating"))
+
+
 def id_index(rows: DataFrame, column: str) -> DataFrame:
     """(id, idx): the distinct values of a column, numbered from 0 in ascending order."""
     ids = rows.select(F.col(column).alias("id")).distinct()
@@ -54,27 +63,53 @@ def id_index(rows: DataFrame, column: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
+class MatrixShape:
+    """The figures that models size their work by."""
+
+    n_users: int
+    n_products: int
+    n_cells: int
+    n_rows: int
+    most_rated: int  # products rated by the busiest user
+    most_ratings: int  # rating rows of the busiest user
+    most_raters: int  # users who rated the bestseller
+    rating_sum: float  # over all rating rows
+    top_rating: float
+
+
+@dataclass(frozen=True, eq=False)
 class Ratings:
-    """A rating history with the tables that every model derives from it, computed once and shared."""
+    """A history's valid ``rows`` with the tables that every model derives from them, computed once and shared."""
 
     rows: DataFrame
     cells: DataFrame
     users: DataFrame
     products: DataFrame
+    shape: MatrixShape
 
     @classmethod
     def of(cls, interactions: DataFrame | Ratings) -> Ratings:
         if isinstance(interactions, Ratings):
             return interactions
-        cells = materialize(rating_cells(interactions))
-        totals = run_together(
-            cells.sparkSession,
-            {"users": lambda: materialize(user_totals(cells)), "products": lambda: materialize(product_totals(cells))},
+        cells, of_cells = materialize_and_measure(
+            rating_cells(interactions),
+            n_cells=F.count("*"),
+            n_rows=F.sum("n_rows"),
+            rating_sum=F.sum(F.col("rating") * F.col("n_rows")),
+            top_rating=F.max("rating"),
         )
-        return cls(valid_ratings(interactions).select(*PAIR, "rating"), cells, **totals)
+        per_user = {"n_users": F.count("*"), "most_rated": F.max("n_rated"), "most_ratings": F.max("n_ratings")}
+        per_product = {"n_products": F.count("*"), "most_raters": F.max("n_raters")}
+        jobs = {
+            "users": partial(materialize_and_measure, user_totals(cells), **per_user),
+            "products": partial(materialize_and_measure, product_totals(cells), **per_product),
+        }
+        (users, of_users), (products, of_products) = run_together(cells.sparkSession, jobs).values()
+        shape = MatrixShape(**of_cells.asDict(), **of_users.asDict(), **of_products.asDict())
+        return cls(valid_ratings(interactions).select(*PAIR, "rating"), cells, users, products, shape)
 
     def flag_known(self, pairs: DataFrame) -> DataFrame:
-        """Add ``known``: whether both the user and the product have a rating."""
-        flagged = flag_matches(pairs, self.users, "user_id", "_user")
-        flagged = flag_matches(flagged, self.products, "product_id", "_product")
-        return flagged.select(*pairs.columns, (F.col("_user") & F.col("_product")).alias("known"))
+        """Add ``known``, whether both the user and the product have a rating, and the ``user_mean``."""
+        flagged = flag_matches(pairs, self.products, "product_id", "known")
+        with_means = lookup(flagged, self.users.select("user_id", "user_mean"), "user_id", "left")
+        return with_means.withColumn("known", F.col("known") & F.col("user_mean").isNotNull())

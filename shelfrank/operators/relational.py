@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfrank.session import TaskSizes, materialize_and_measure
+
 _COPIES_PER_PAGE = 100_000
 
 
@@ -50,6 +52,15 @@ def flag_matches(rows: DataFrame, table: DataFrame, on: str | Sequence[str], nam
     return lookup(rows, marked, on, "left").withColumn(name, F.col(name).isNotNull())
 
 
+def set_aside_large_groups(rows: DataFrame, groups: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that one task can sort, and those of all other groups if there are any."""
+    too_large = rows.groupBy(*groups).count().where(F.col("count") > TaskSizes.of(rows.sparkSession).window_rows)
+    large, size = materialize_and_measure(too_large, n_groups=F.count("*"))
+    if not size.n_groups:
+        return rows, None
+    return lookup(rows, large, groups, "left_anti"), lookup(rows, large, groups, "left_semi")
+
+
 def number_copies(rows: DataFrame) -> DataFrame:
     """Add ``copy_no``, from 0 among rows that are equal in all columns, which makes every row unique.
 

@@ -28,10 +28,12 @@ from shelfrank.kernels.shard import (
     Step,
     add_by_id,
     add_summaries,
+    gram_of,
     pack_shard,
     run_step,
 )
-from shelfrank.operators.relational import lookup, number_copies, stack_labelled
+from shelfrank.operators.ratings import PAIR, Ratings
+from shelfrank.operators.relational import lookup, number_copies
 from shelfrank.operators.tiles import apply_per_tile, pieces_needed
 from shelfrank.session import TaskSizes, materialize
 
@@ -39,15 +41,16 @@ _PACKED = (
     "number int, user_ids array<string>, product_ids array<string>, user array<int>, product array<int>, "
     "rating array<double>"
 )
-_VECTORS = "id string, shards array<int>, vector binary"
+_VECTORS = "id string, shards array<int>, vector binary, width int"
 
-# The number of shards follows the data alone, never the cluster, so a fit repeats anywhere.
-# Small inputs still get up to this many shards, as long as each holds this many ratings.
+# Shards are left partly empty until there are this many, so that small inputs still run in parallel.
 _EARLY_SHARDS = 8
-_EARLY_SHARD_RATINGS = 4_096
 
 _SUMMARIES_PER_TASK = 64
 
+# If the highest rating lies in this range, vectors travel in single precision, which halves every shuffle.
+_MODERATE_RATINGS = (1e-3, 1e3)
+
 # Maps a matrix of vectors to new vectors, each row on its own.
 RowMap = Callable[[np.ndarray], np.ndarray]
 
@@ -61,44 +64,56 @@ class Vectors:
 
     @property
     def by_id(self) -> DataFrame:
-        return self.rows.where(F.col("id").isNotNull())
+        return self.rows.where("id IS NOT NULL")
+
+    @property
+    def summaries(self) -> DataFrame:
+        return self.rows.where("id IS NULL")
 
     def stored(self) -> Vectors:
         return Vectors(materialize(self.rows), self.n_tiles)
 
     def summary(self) -> np.ndarray:
         """The sum of the tiles' summaries, added in a tree and in a fixed order."""
-        rows, n_rows = self.rows.where(F.col("id").isNull()), self.n_tiles
+        rows, n_rows = self.summaries, self.n_tiles
         while n_rows > _SUMMARIES_PER_TASK:
             n_rows = pieces_needed(n_rows, _SUMMARIES_PER_TASK)
             group = F.col("shards")[0] % n_rows
-            rows = apply_per_tile(add_summaries, _VECTORS, n_rows, rows=rows.withColumns({"tile": group, "number": group}))
-        return np.sum([np.frombuffer(vector) for _, vector in sorted(rows.select("shards", "vector").collect())], axis=0)
+            grouped = rows.withColumns({"tile": group, "number": group})
+            rows = apply_per_tile(add_summaries, _VECTORS, n_rows, rows=grouped)
+        parts = sorted(rows.select("shards", "vector").collect())
+        return np.sum([np.frombuffer(vector) for _, vector in parts], axis=0)
 
     def gram(self) -> np.ndarray:
+        """The summary as a square matrix."""
         flat = self.summary()
         return flat.reshape(math.isqrt(len(flat)), -1)
 
 
 class ShardedRatings:
-    """(user_id, product_id, rating) rows in shards by user. A very long history is split over several."""
+    """A rating matrix's cells or, ``with_repeats``, all its rows, in shards by user.
 
-    def __init__(self, rows: DataFrame):
-        self._id_types = {side: rows.schema[f"{side}_id"].dataType for side in (USER, PRODUCT)}
-        counts = stack_labelled({side: rows.select(F.col(f"{side}_id").cast("string").alias("id")) for side in self._id_types}, "side")
-        sizes = counts.groupBy("side", "id").count().groupBy("side").agg(F.count("*"), F.sum("count"), F.max("count"))
-        by_side = {side: figures for side, *figures in sizes.collect()}
-        self.n_users, self.n_rows, longest = by_side.get(USER, (0, 0, 0))
-        self.n_products = by_side.get(PRODUCT, (0,))[0]
+    A very long history is split over several shards. The number of shards follows the data alone, never the
+    cluster, so a fit repeats anywhere. ``smallest_shard`` is the number of ratings that makes a task worthwhile.
+    """
 
+    def __init__(self, ratings: Ratings, with_repeats: bool = False, smallest_shard: int = 24_576):
+        self.shape = shape = ratings.shape
+        rows, n_rows, size, longest = ratings.cells.select(*PAIR, "rating"), shape.n_cells, "n_rated", shape.most_rated
+        if with_repeats:
+            rows, n_rows, size, longest = ratings.rows, shape.n_rows, "n_ratings", shape.most_ratings
         shard_size = TaskSizes.of(rows.sparkSession).shard_ratings
-        self.n_shards = max(2, min(_EARLY_SHARDS, self.n_rows // _EARLY_SHARD_RATINGS), pieces_needed(self.n_rows, shard_size))
         piece_size = pieces_needed(shard_size, 16)
-        self.splits_users = longest > piece_size
+        self.n_shards = max(2, min(_EARLY_SHARDS, n_rows // smallest_shard), pieces_needed(n_rows, shard_size))
+        self.precision = np.float32 if _MODERATE_RATINGS[0] <= shape.top_rating <= _MODERATE_RATINGS[1] else np.float64
+        self._id_types = {side: rows.schema[f"{side}_id"].dataType for side in (USER, PRODUCT)}
+        self._splits_users = longest > piece_size
+
         shard = bucket(self.n_shards, "user_id")
-        if self.splits_users:
-            long = rows.groupBy("user_id").agg(F.ceil(F.count("*") / piece_size).alias("n_pieces")).where("n_pieces > 1")
-            rows = lookup(number_copies(rows), long, "user_id", "left")
+        if self._splits_users:
+            pieces = ratings.users.select("user_id", F.ceil(F.col(size) / piece_size).alias("n_pieces"))
+            rows = number_copies(rows) if with_repeats else rows.withColumn("copy_no", F.lit(0))
+            rows = lookup(rows, pieces.where("n_pieces > 1"), "user_id", "left")
             piece = bucket(F.coalesce("n_pieces", F.lit(1)), "product_id", F.round("rating", 6), "copy_no")
             shard = (shard + piece) % self.n_shards
         named = [F.concat(F.lit(f"{side} "), f"{side}_id").alias(side) for side in (USER, PRODUCT)]
@@ -109,51 +124,52 @@ class ShardedRatings:
         """Run ``step`` on every shard, with the given vectors of its ids. The results are still partial."""
         parts = {"packed": self._packed.withColumn("tile", F.col("number"))}
         if vectors is not None:
-            copies = F.explode("shards").alias("tile")
-            parts["vectors"] = vectors.by_id.select("id", "vector", F.size("shards").alias("n_holders"), copies)
+            copies = ["size(shards) AS n_holders", "explode(shards) AS tile"]
+            parts["vectors"] = vectors.by_id.selectExpr("id", "vector", "width", *copies)
         return Vectors(apply_per_tile(partial(run_step, step), _VECTORS, self.n_shards, **parts), self.n_shards)
 
     def total(self, partial_vectors: Vectors, finish: Finish | None = None, with_gram: bool = True) -> Vectors:
-        """Add partial vectors up by id and pass them through ``finish``."""
-        block = bucket(self.n_shards, "id")
+        """Add partial vectors up by id and pass them through ``finish``. The summary is the results' Gram matrix."""
+        block, kernel = bucket(self.n_shards, "id"), partial(add_by_id, finish, with_gram)
         rows = partial_vectors.by_id.withColumns({"tile": block, "number": block})
-        return Vectors(apply_per_tile(partial(add_by_id, finish, with_gram), _VECTORS, self.n_shards, rows=rows), self.n_shards)
+        return Vectors(apply_per_tile(kernel, _VECTORS, self.n_shards, rows=rows), self.n_shards)
 
     def to_users(self, products: Vectors, finish: RowMap = np.asarray) -> Vectors:
-        """finish(M X) for the rating matrix M and product vectors X."""
-        partial_users = self.step(lambda shard: {USER: shard.onto(USER, shard.vectors(PRODUCT))}, products)
-        return self.total(partial_users, lambda sums, _: finish(sums))
+        """finish(M X) in double precision, for the rating matrix M and product vectors X."""
+        parts = self.step(lambda shard: {USER: shard.onto(USER, shard.vectors(PRODUCT).astype(float))}, products)
+        return self.total(parts, lambda sums, _: finish(sums))
 
     def round_trip(self, products: Vectors, finish: RowMap, shift: float = 0.0) -> Vectors:
         """The parts of M' W - shift * finish(X) for W = finish(M X), with W' W as the summary.
 
         Where every history lies in one shard, W never has to leave it, which saves two shuffles.
         """
+        precision = self.precision
 
         def back(shard: Shard, users: np.ndarray) -> dict[str, np.ndarray]:
-            sums = shard.onto(PRODUCT, users)
+            sums = shard.onto(PRODUCT, users.astype(precision))
             if shift:
-                sums -= finish(shard.vectors(PRODUCT)) * (shift / shard.n_holders(PRODUCT))[:, None]
+                sums -= finish(shard.vectors(PRODUCT)) * (shift / shard.n_holders(PRODUCT)).astype(precision)[:, None]
             return {PRODUCT: sums}
 
         def there_and_back(shard: Shard) -> dict[str, np.ndarray]:
             users = finish(shard.onto(USER, shard.vectors(PRODUCT)))
-            return back(shard, users) | {SUMMARY: users.T @ users}
+            return back(shard, users) | {SUMMARY: gram_of(users)}
 
-        if not self.splits_users:
+        if not self._splits_users:
             return self.step(there_and_back, products)
         users = self.to_users(products, finish).stored()
         both = Vectors(users.rows.union(products.rows), self.n_shards) if shift else users
         sums = self.step(lambda shard: back(shard, shard.vectors(USER)), both)
-        return Vectors(sums.rows.union(users.rows.where(F.col("id").isNull())), self.n_shards)
+        return Vectors(sums.rows.union(users.summaries), self.n_shards)
 
     def factor_table(self, vectors: Vectors, side: str, finish: RowMap = np.asarray) -> DataFrame:
         """One side's vectors after ``finish``, as (user_id or product_id, factors)."""
 
         @F.arrow_udf("array<double>")
-        def as_factors(packed: pa.Array) -> pa.Array:
-            return to_lists(finish(from_bytes(pa.chunked_array([packed]))))
+        def as_factors(packed: pa.Array, widths: pa.Array) -> pa.Array:
+            return to_lists(finish(from_bytes(pa.chunked_array([packed]), widths[0].as_py()).astype(float)))
 
         own_id = F.substr("id", F.lit(len(side) + 2)).cast(self._id_types[side])
         own = vectors.rows.where(F.col("id").startswith(f"{side} "))
-        return materialize(own.select(own_id.alias(f"{side}_id"), as_factors("vector").alias("factors")))
+        return materialize(own.select(own_id.alias(f"{side}_id"), as_factors("vector", "width").alias("factors")))

@@ -9,129 +9,78 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.hashing import digest
 from shelfrank.functions.numeric import finite_or_null, is_finite
-from shelfrank.kernels import measures
-from shelfrank.kernels.selection import Scorer
-from shelfrank.operators.features import NUMERIC_FEATURES, with_feature_vectors
+from shelfrank.kernels.attributes import sparse_scorer
+from shelfrank.kernels.measures import MEASURES, dense_scorer
+from shelfrank.operators.asks import Asks
+from shelfrank.operators.catalog import ATTRIBUTE_METRICS, Catalog
+from shelfrank.operators.features import NUMERIC_FEATURES
 from shelfrank.operators.ordering import top_k
 from shelfrank.operators.relational import lookup
-from shelfrank.operators.tile_search import Cells, TileSearch, cut_into_cells
-from shelfrank.session import TaskSizes, materialize
+from shelfrank.operators.tile_search import TileSearch
+from shelfrank.session import materialize_and_measure
 
-METRICS = tuple(measures.MEASURES)
-
-# The measures that sparse vectors can be searched by with pruning: their scorer and its upper bound.
-_PRUNABLE = {
-    "cosine": (measures.feature_cosine, measures.cosine_ceiling),
-    "jaccard": (measures.feature_jaccard, measures.jaccard_ceiling),
-}
-ATTRIBUTE_METRICS = tuple(_PRUNABLE)
+METRICS = tuple(MEASURES)
 
 
 def checked_metrics(metrics: str | Sequence[str], known: Sequence[str] = METRICS) -> list[str]:
+    """One name or several as a list, refusing any that is not known."""
     names = [metrics] if isinstance(metrics, str) else list(metrics)
     if not names or not set(names) <= set(known):
         raise ValueError(f"Unknown metric in {names}; choose from {list(known)}.")
     return names
 
 
-def catalog_vectors(products: DataFrame) -> DataFrame:
-    """The catalog with every product's feature vector, stored for repeated searches."""
-    return materialize(with_feature_vectors(products.drop("product_name")).drop("tags"))
-
-
-def _attribute_cells(ceiling: Scorer, targets: DataFrame, cell_size: int) -> Cells:
-    """Sorting by the features keeps categories, brands and tag sets together."""
-    members = cut_into_cells(targets, ["features"], cell_size)
-    unit_value = F.col("value") / F.col("length")
-    per_feature = (
-        members.select("cell", "length", F.inline("features"))
-        .groupBy("cell", "feature")
-        .agg(F.max(unit_value).alias("value"), F.sum(unit_value).alias("total"))
-    )
-    extents = members.groupBy("cell").agg(
-        F.min("target_id").alias("target_id"),
-        F.min("price").alias("price"),
-        F.min(F.size("features")).alias("min_size"),
-        F.max(F.size("features")).alias("max_size"),
-        F.count("*").alias("n_members"),
-    )
-    entry = F.struct("feature", "value", (F.col("total") / F.col("n_members")).alias("mean"))
-    features = F.collect_list(F.when(F.col("feature").isNotNull(), entry)).alias("features")
-    summaries = extents.join(per_feature, "cell", "left").groupBy(*extents.columns).agg(features)
-    return Cells(members, materialize(summaries), ceiling, measures.cell_affinity)
-
-
-def _attribute_search(queries: DataFrame, catalog: DataFrame, metric: str) -> TileSearch:
-    """A search of the catalog for queries with sparse ``features`` and their ``length`` and ``size``."""
-    scorer, ceiling = _PRUNABLE[checked_metrics(metric, ATTRIBUTE_METRICS)[0]]
-    targets = catalog.select(F.col("product_id").alias("target_id"), "features", "length", "price")
-    return TileSearch(queries, targets, {metric: scorer}, index=partial(_attribute_cells, ceiling))
-
-
-def vector_sizes(entries: DataFrame, key: str) -> DataFrame:
-    """The ``length`` and number of features, ``size``, of each vector in (key, feature, value) rows."""
-    length = F.coalesce(F.sqrt(F.sum(F.col("value") * F.col("value"))), F.lit(0.0))
-    return entries.groupBy(key).agg(length.alias("length"), F.count("feature").alias("size"))
-
-
-def profile_search(
-    asks: DataFrame,
-    entries: DataFrame,
-    sizes: DataFrame,
-    catalog: DataFrame,
-    metric: str,
-    hidden: DataFrame | None = None,
-) -> TileSearch:
-    """A search of the catalog for (query_id, vector_id, k), with profiles in long form and their ``vector_sizes``.
-
-    Profiles are packed into one row each, except those that are too wide, as a profile can span the vocabulary.
-    """
-    wide = sizes.where(F.col("size") > TaskSizes.of(asks.sparkSession).long_row)
-    narrow, loose = entries, None
-    if not wide.isEmpty():
-        narrow, loose = (lookup(entries, wide, "vector_id", how) for how in ("left_anti", "left_semi"))
-    asked_for = narrow.join(asks, "vector_id", "left_semi")
-    packed = asked_for.groupBy("vector_id").agg(F.collect_list(F.struct("feature", "value")).alias("features"))
-    queries = materialize(lookup(asks, sizes.join(packed, "vector_id", "left"), "vector_id"))
-    return replace(_attribute_search(queries, catalog, metric), entries=loose, hidden=hidden)
-
-
 def _without_copies(
-    left: DataFrame,
-    right: DataFrame,
+    rows: DataFrame,
+    others: DataFrame | None,
     id_column: str,
-    signature: Column,
+    content: Column,
     k: int,
-    search: Callable[[DataFrame, DataFrame], DataFrame],
+    search: Callable[[Asks, DataFrame, int], DataFrame],
 ) -> DataFrame:
-    """Search once per distinct signature, among the ``k`` lowest ids of each: further copies can never be listed."""
-    digest = F.unhex(F.sha2(F.to_json(signature), 256))
-    signed = left.withColumn("signature", digest)
-    spokesmen = materialize(top_k(signed, ["signature"], [id_column], 1).drop("rank"))
-    candidates = materialize(top_k(right.withColumn("signature", digest), ["signature"], [id_column], k).drop("rank"))
-    found = search(spokesmen.withColumnRenamed("signature", "query_id").withColumn("k", F.lit(k)), candidates)
-    return lookup(signed.select(id_column, F.col("signature").alias("query_id")), found, "query_id").drop("query_id")
+    """Search once per distinct content, among the ``k`` lowest ids of each: further copies can never be listed.
+
+    ``search`` gets the asks, the candidates and their number. Without ``others``, the rows are their own candidates.
+    """
+
+    def first_copies(table: DataFrame, n: int) -> DataFrame:
+        return top_k(table.withColumn("query_id", digest(content)), ["query_id"], [id_column], n)
+
+    is_first = F.col("rank") == 1
+    candidates, size = materialize_and_measure(
+        first_copies(rows if others is None else others, k), n_rows=F.count("*"), n_distinct=F.count_if(is_first)
+    )
+    if others is None:
+        asks = Asks(candidates.where(is_first).withColumn("k", F.lit(k)), size.n_distinct, k)
+    else:
+        asks = Asks.of(first_copies(rows, 1).withColumn("k", F.lit(k)))
+    found = search(asks, candidates, size.n_rows)
+    return lookup(rows.select(id_column, digest(content).alias("query_id")), found, "query_id").drop("query_id")
 
 
 def similar_products(products: DataFrame, metric: str = "cosine", k: int = 10) -> DataFrame:
     """(product_id, rank, other_id, score): every product's best ``k`` others. Jaccard also gives ``n_shared``."""
-    catalog = catalog_vectors(products)
+    checked_metrics(metric, ATTRIBUTE_METRICS)
+    vectors = Catalog.of(products).vectors
 
-    def search(queries: DataFrame, candidates: DataFrame) -> DataFrame:
-        vectors = queries.select("query_id", "k", "features", "length", F.size("features").alias("size"))
-        return _attribute_search(vectors, candidates, metric).exact()
+    def search(asks: Asks, candidates: DataFrame, n_candidates: int) -> DataFrame:
+        queries = asks.rows.select("query_id", "k", "features", "length", F.size("features").alias("size"))
+        return Catalog(candidates, n_candidates).search(replace(asks, rows=queries), metric).exact()
 
     # Copies share one list. It has a spare place, because each copy must leave itself out.
-    signature = F.col("features.feature" if metric == "jaccard" else "features")
-    found = _without_copies(catalog, catalog, "product_id", signature, k + 1, search)
+    content = F.col("features.feature" if metric == "jaccard" else "features")
+    found = _without_copies(vectors, None, "product_id", content, k + 1, search)
     others = found.where(F.col("product_id") != F.col("target_id")).withColumnRenamed("rank", "place")
     best = top_k(others, ["product_id"], ["place"], k).withColumnRenamed("target_id", "other_id")
     if metric != "jaccard":
         return best.select("product_id", "rank", "other_id", "score")
-    names = catalog.select("product_id", F.col("features.feature").alias("ours"))
-    compared = lookup(best.join(names, "product_id"), names.toDF("other_id", "theirs"), "other_id")
-    return compared.select("product_id", "rank", "other_id", F.size(F.array_intersect("ours", "theirs")).alias("n_shared"), "score")
+    sizes = vectors.select("product_id", F.size("features").alias("ours"))
+    sized = lookup(best.join(sizes, "product_id"), sizes.toDF("other_id", "theirs"), "other_id")
+    # This is score = shared / (ours + theirs - shared), solved for shared.
+    n_shared = F.rint(F.col("score") * (F.col("ours") + F.col("theirs")) / (1 + F.col("score"))).cast("int")
+    return sized.select("product_id", "rank", "other_id", n_shared.alias("n_shared"), "score")
 
 
 def usable_vectors(vectors: DataFrame, dimensions: int) -> DataFrame:
@@ -151,30 +100,28 @@ def similarity_join(
 
     Without ``others``, the vectors are compared with themselves, and each is a candidate in its own list.
     """
-    scorers = {name: partial(measures.dense_scorer, measures.MEASURES[name]) for name in checked_metrics(metrics)}
+    scorers = {name: partial(dense_scorer, MEASURES[name]) for name in checked_metrics(metrics)}
 
-    def search(queries: DataFrame, candidates: DataFrame) -> DataFrame:
-        vector = F.col("embedding").alias("vector")
-        targets = candidates.select(F.col("vec_id").alias("target_id"), vector)
-        return TileSearch(queries.select("query_id", "k", vector), targets, scorers).exact()
+    def search(asks: Asks, candidates: DataFrame, n_candidates: int) -> DataFrame:
+        queries = asks.rows.selectExpr("query_id", "k", "embedding AS vector")
+        targets = candidates.selectExpr("vec_id AS target_id", "embedding AS vector")
+        return TileSearch(replace(asks, rows=queries), targets, n_candidates, scorers).exact()
 
-    left, right = (usable_vectors(side, dimensions) for side in (vectors, vectors if others is None else others))
-    found = _without_copies(left, right, "vec_id", F.col("embedding"), k, search)
-    return found.select(F.col("measure").alias("metric"), "vec_id", "rank", F.col("target_id").alias("other_id"), "score")
+    others = None if others is None else usable_vectors(others, dimensions)
+    found = _without_copies(usable_vectors(vectors, dimensions), others, "vec_id", F.col("embedding"), k, search)
+    return found.selectExpr("measure AS metric", "vec_id", "rank", "target_id AS other_id", "score")
 
 
-def _by_all_metrics(
-    catalog: DataFrame, queries: DataFrame, targets: DataFrame, k: int, hidden: DataFrame | None = None
-) -> DataFrame:
-    """Compare catalog products under all five measures, over the whole catalog's feature space."""
-    names = catalog.select(F.explode("features.feature").alias("feature"))
+def _search_by_all_metrics(asks: Asks, candidates: Catalog, whole: Catalog) -> TileSearch:
+    """A search among some products under all five measures, over the whole catalog's feature space."""
+    names = whole.vectors.select(F.explode("features.feature").alias("feature"))
     n_features = names.where(~F.col("feature").isin(*NUMERIC_FEATURES)).distinct().count() + len(NUMERIC_FEATURES)
     return TileSearch(
-        queries.select(F.col("product_id").alias("query_id"), F.lit(k).alias("k"), "features"),
-        targets.select(F.col("product_id").alias("target_id"), "features"),
-        {name: partial(measures.sparse_scorer, measure, n_features) for name, measure in measures.MEASURES.items()},
-        hidden=hidden,
-    ).exact()
+        replace(asks, rows=asks.rows.select("query_id", "k", "features")),
+        candidates.vectors.select(F.col("product_id").alias("target_id"), "features"),
+        candidates.n_products,
+        {name: partial(sparse_scorer, measure, n_features) for name, measure in MEASURES.items()},
+    )
 
 
 def category_anchors(products: DataFrame) -> DataFrame:
@@ -185,14 +132,13 @@ def category_anchors(products: DataFrame) -> DataFrame:
 
 def similar_items(products: DataFrame, k: int = 10) -> DataFrame:
     """For each category's anchor, the ``k`` closest other products under each of the five measures."""
-    catalog = catalog_vectors(products)
-    anchors = materialize(category_anchors(catalog))
-    selves = anchors.select(F.col("product_id").alias("query_id"), F.col("product_id").alias("target_id"))
-    found = _by_all_metrics(catalog, anchors, catalog, k, selves).withColumnsRenamed(
-        {"measure": "metric", "query_id": "anchor_id", "target_id": "product_id"}
-    )
+    catalog = Catalog.of(products)
+    anchors = Asks.of(category_anchors(catalog.vectors).withColumns({"query_id": F.col("product_id"), "k": F.lit(k)}))
+    selves = anchors.rows.selectExpr("query_id", "query_id AS target_id")
+    found = replace(_search_by_all_metrics(anchors, catalog, catalog), hidden=selves).exact()
     return (
-        found.join(anchors.select(F.col("product_id").alias("anchor_id"), "category"), "anchor_id")
+        found.join(anchors.rows.select("query_id", "category"), "query_id")
+        .withColumnsRenamed({"measure": "metric", "query_id": "anchor_id", "target_id": "product_id"})
         .join(products.select("product_id", "product_name"), "product_id")
         .select("category", "metric", "rank", "anchor_id", "product_id", "product_name", "score")
     )
@@ -200,9 +146,11 @@ def similar_items(products: DataFrame, k: int = 10) -> DataFrame:
 
 def similarity_grid(products: DataFrame, sample: DataFrame) -> DataFrame:
     """All five measures side by side for every ordered pair of a small (draw_no, id) sample of products."""
-    catalog = catalog_vectors(products)
-    drawn = materialize(catalog.join(sample.withColumnRenamed("id", "product_id"), "product_id"))
-    found = _by_all_metrics(catalog, drawn, drawn, drawn.count())
+    catalog = Catalog.of(products)
+    sampled = catalog.vectors.join(sample.withColumnRenamed("id", "product_id"), "product_id")
+    drawn, (n_drawn,) = materialize_and_measure(sampled, n_drawn=F.count("*"))
+    asks = Asks(drawn.withColumns({"query_id": F.col("product_id"), "k": F.lit(n_drawn)}), n_drawn, n_drawn)
+    found = _search_by_all_metrics(asks, Catalog(drawn, n_drawn), catalog).exact()
     scores = (F.max(F.when(F.col("measure") == name, F.col("score"))).alias(name) for name in METRICS)
     numbers = drawn.select("product_id", "draw_no")
     return (

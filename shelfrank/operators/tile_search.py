@@ -1,4 +1,4 @@
-"""Best matches under scores that are not sparse: content cosines, factor products, neural outputs.
+"""Best matches under scores that every pair has: content cosines, factor products, neural outputs.
 
 Queries and targets meet in bounded tiles, and only each query's best k leave a tile. For large inputs,
 alike targets are grouped into cells with an upper bound on the score. A query first visits its most
@@ -12,31 +12,29 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.hashing import bucket, draw
+from shelfrank.functions.hashing import bucket
 from shelfrank.kernels.selection import Scorer, rank_scored_tile
-from shelfrank.operators.ordering import Order, top_k, with_position
-from shelfrank.operators.ranking import best_first
-from shelfrank.operators.relational import lookup, stack
-from shelfrank.operators.tiles import apply_per_tile, filling_waves, pieces_needed, type_of
-from shelfrank.session import TaskSizes, materialize
+from shelfrank.operators.asks import Asks
+from shelfrank.operators.ordering import Order, with_position
+from shelfrank.operators.relational import lookup
+from shelfrank.operators.tiles import Grid, apply_per_tile, pieces_needed, type_of
+from shelfrank.session import TaskSizes, materialize, materialize_and_measure, run_together
 
 # Tile numbers of neighbouring cells lie this far apart. Being prime, it deals them evenly to tasks.
 _TILES_PER_CELL = 2_147_483_647
 _SUMMARIES_PER_TILE = 512
 
-# Approximate searches measure their recall on this many queries, whose exact lists are computed.
-AUDITED_QUERIES = 256
-
 
 @dataclass(frozen=True)
 class Cells:
     """Targets grouped for pruning.
 
-    ``summaries`` has one row per ``cell``, named in ``target_id`` by its lowest member. Against a summary,
-    ``ceiling`` bounds the score of all members and ``guide`` tells which cells to try first.
+    ``members`` are the targets with their ``cell``. ``summaries`` has one row per cell, named in ``target_id`` by
+    its lowest member. Against a summary, ``ceiling`` bounds the score of all members and ``guide`` tells which
+    cells to try first.
     """
 
     members: DataFrame
@@ -51,156 +49,132 @@ def cut_into_cells(targets: DataFrame, order: Order, cell_size: int) -> DataFram
     return placed.withColumn("cell", F.floor(F.col("position") / cell_size)).drop("position")
 
 
-def audit_sample(queries: DataFrame, seed: int) -> DataFrame:
-    return materialize(queries.orderBy(draw(seed, "audit", "query_id"), "query_id").limit(AUDITED_QUERIES))
-
-
 @dataclass(frozen=True)
 class TileSearch:
-    """Find each query's best targets as (measure, query_id, target_id, score, rank).
+    """Find each query's best targets as (measure, query_id, k, target_id, score, rank).
 
-    ``queries`` holds query_id, a positive k and what the scorers read; ``targets`` likewise, by target_id.
-    Sparse vectors that are too wide for one row are given as (vector_id, feature, value) in ``entries``, and a
-    tile is sent only the features that its targets have. ``hidden`` holds distinct (query_id, target_id) that
-    must not be listed. ``index`` groups the targets into cells of a given size; it needs a single scorer.
+    The rows of ``asks`` and of ``targets``, by target_id, hold what the scorers read. Sparse vectors that are too
+    wide for one row are given as (vector_id, feature, value) in ``entries``, and a tile is sent only the features
+    that its targets have. ``hidden`` holds the (query_id, target_id) that must not be listed. ``index`` groups the
+    targets into cells of a given size; it needs a single scorer.
     """
 
-    queries: DataFrame
+    asks: Asks
     targets: DataFrame
+    n_targets: int
     scorers: Mapping[str, Scorer]
     entries: DataFrame | None = None
     hidden: DataFrame | None = None
     index: Callable[[DataFrame, int], Cells] | None = None
 
     def exact(self) -> DataFrame:
-        if self.index is None or self._size.n_queries * self._size.n_targets <= 8 * self._limits.tile_steps:
-            return self._everywhere()
-        cells = self._cells
-        return self._completed(cells, self._promising(cells, 1 + math.isqrt(self._n_cells) // 3), short_only=False)
+        """The true lists. A small search scores every pair, because that costs less than building the index."""
+        if self.index is None or self.asks.n_queries * self.n_targets <= self._limits.unpruned_pairs:
+            return self._on_grid(self._limits.tile_targets)
+        search, cells = self._indexed()
+        return search._pruned(cells, n_probes=1 + math.isqrt(self._n_cells) // 3, short_only=False)
 
     def approximate(self, recall: float, seed: int) -> DataFrame:
         """Visit only each query's most promising cells: as many as gave a seeded sample the wanted recall.
 
         Scores are true and lists have their full length; only the choice of targets is approximate.
         """
-        cells = self._cells
-        sample = replace(self, queries=audit_sample(self.queries, seed))
-        wanted = sample._everywhere().join(cells.members.select("target_id", "cell"), "target_id")
-        tried = wanted.drop("rank").join(sample._promising(cells, self._n_cells), ["query_id", "cell"])
-        probes = tried.agg(F.percentile("rank", recall)).first()[0] or 1
-        return self._completed(cells, self._promising(cells, math.ceil(probes)), short_only=True)
+        search, cells = self._indexed()
+        audited = search.asks.audit_sample(seed)
+        sample = replace(self, asks=audited, hidden=audited.own(self.hidden))
+        wanted = sample._on_grid(self._limits.tile_targets).join(cells.members, "target_id").select("query_id", "cell")
+        tried = wanted.join(sample._ranked_cells(cells, cells.guide, self._n_cells), ["query_id", "cell"])
+        n_probes = math.ceil(tried.agg(F.percentile("rank", recall)).first()[0] or 1)
+        return search._pruned(cells, n_probes, short_only=True)
 
-    @cached_property
-    def _limits(self) -> TaskSizes:
-        return TaskSizes.of(self.queries.sparkSession)
+    @property
+    def _spark(self) -> SparkSession:
+        return self.targets.sparkSession
 
     @cached_property
-    def _size(self) -> Row:
-        both = stack([self.queries.select("k"), self.targets.select("target_id")])
-        longest = F.coalesce(F.max("k"), F.lit(0))
-        return both.agg(F.count("k").alias("n_queries"), F.count("target_id").alias("n_targets"), longest.alias("k")).first()
-
-    @property
-    def _cores(self) -> int:
-        return self.queries.sparkSession.sparkContext.defaultParallelism
+    def _limits(self) -> TaskSizes:
+        return TaskSizes.of(self._spark)
 
     @property
     def _cell_size(self) -> int:
         """Near the square root, which balances the work on summaries against the work inside cells."""
-        return min(self._limits.tile_targets, 4 * math.isqrt(self._size.n_targets) + 1)
+        return min(self._limits.tile_targets, 4 * math.isqrt(self.n_targets) + 1)
 
     @property
     def _n_cells(self) -> int:
-        return pieces_needed(self._size.n_targets, self._cell_size)
-
-    @property
-    def _cells(self) -> Cells:
-        return self.index(self.targets, self._cell_size)
-
-    def _against_summaries(self, queries: DataFrame, cells: Cells, scorer: Scorer, n_cells: int) -> DataFrame:
-        search = TileSearch(queries.withColumn("k", F.lit(n_cells)), cells.summaries, {"cell": scorer}, self.entries)
-        ranked = search._everywhere(min(_SUMMARIES_PER_TILE, self._limits.tile_targets))
+        return pieces_needed(self.n_targets, self._cell_size)
+
+    def _indexed(self) -> tuple[TileSearch, Cells]:
+        """The search with its asks stored, because pruning reads them several times, and the targets' cells."""
+        jobs = {"asks": partial(Asks.of, self.asks.rows), "cells": partial(self.index, self.targets, self._cell_size)}
+        asks, cells = run_together(self._spark, jobs).values()
+        return replace(self, asks=asks), cells
+
+    def _ranked_cells(self, cells: Cells, scorer: Scorer, n_cells: int) -> DataFrame:
+        """Each query's best ``n_cells`` cells, by scoring their summaries."""
+        asks = replace(self.asks, rows=self.asks.rows.withColumn("k", F.lit(n_cells)), longest=n_cells)
+        search = TileSearch(asks, cells.summaries, self._n_cells, {"cell": scorer}, self.entries)
+        ranked = search._on_grid(min(_SUMMARIES_PER_TILE, self._limits.tile_targets))
         return lookup(ranked, cells.summaries.select("target_id", "cell"), "target_id")
 
-    def _promising(self, cells: Cells, n_cells: int) -> DataFrame:
-        ranked = self._against_summaries(self.queries, cells, cells.guide, n_cells)
-        return materialize(ranked.select("query_id", "cell", "rank"))
-
-    def _completed(self, cells: Cells, visited: DataFrame, short_only: bool) -> DataFrame:
-        """Search the visited cells, then every other cell that could change a list, or only a short list."""
-        found = materialize(self._in_cells(cells.members, visited))
-        last = found.select(
-            "query_id", F.col("rank").alias("k"), F.col("score").alias("floor"), F.col("target_id").alias("last_id")
-        )
-        queries = self.queries.join(last, ["query_id", "k"], "left")
-        queries = materialize(queries.where(F.col("floor").isNull()) if short_only else queries)
-        if queries.isEmpty():
+    def _pruned(self, cells: Cells, n_probes: int, short_only: bool) -> DataFrame:
+        """Search the most promising cells, then every other cell that could change a list, or only a short list."""
+        visited, n_visits = _stored_visits(self._ranked_cells(cells, cells.guide, n_probes))
+        found = materialize(self.asks.best_of(self._in_cells(cells, visited, n_visits), "measure"))
+        last = found.where(F.col("rank") == F.col("k")).selectExpr("query_id", "score AS floor", "target_id AS last_id")
+        with_floors = self.asks.rows.join(last, "query_id", "left")
+        again = replace(self, asks=Asks.of(with_floors.where(F.col("floor").isNull()) if short_only else with_floors))
+        if not again.asks.n_queries:
             return found
-        reachable = self._against_summaries(queries, cells, cells.ceiling, self._n_cells)
         loses_tie = (F.col("score") == F.col("floor")) & (F.col("target_id") > F.col("last_id"))
-        remaining = materialize(
-            reachable.join(queries.select("query_id", "floor", "last_id"), "query_id")
+        remaining = (
+            again._ranked_cells(cells, cells.ceiling, self._n_cells)
+            .join(again.asks.rows.select("query_id", "floor", "last_id"), "query_id")
             .where(F.col("floor").isNull() | ~loses_tie)
             .join(visited, ["query_id", "cell"], "left_anti")
-            .select("query_id", "cell")
         )
-        return self._merged(found.unionByName(replace(self, queries=queries)._in_cells(cells.members, remaining)))
-
-    def _everywhere(self, block_size: int | None = None) -> DataFrame:
-        """Meet all targets, on a grid of query slices by target blocks."""
-        n_blocks = pieces_needed(self._size.n_targets, block_size or self._limits.tile_targets)
-        n_slices = filling_waves(pieces_needed(self._size.n_queries, self._limits.tile_queries), n_blocks, self._cores)
-        query_slice, target_block = bucket(n_slices, "query_id"), bucket(n_blocks, F.lit("block"), "target_id")
-
-        def placed(rows: DataFrame, cell: Column, piece: Column) -> DataFrame:
-            tiled = rows.withColumn("cell", cell).withColumn("slice", piece)
-            return tiled.withColumn("tile", F.col("cell").cast("bigint") * n_slices + F.col("slice")).drop("slice")
-
-        def every(n: int) -> Column:
-            return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1)))
-
-        parts = {
-            "queries": placed(self.queries, every(n_blocks), query_slice),
-            "targets": placed(self.targets, target_block, every(n_slices)),
-        }
-        if self.hidden is not None:
-            parts["hidden"] = placed(self.hidden.join(self.queries, "query_id", "left_semi"), target_block, query_slice)
-        found = self._rank_tiles(n_blocks * n_slices, parts)
-        return found if n_blocks == 1 else self._merged(found)
-
-    def _in_cells(self, members: DataFrame, visits: DataFrame) -> DataFrame:
-        """Meet the members of the visited cells. A much visited cell is copied to as many tiles as it needs."""
-        n_visits = visits.count()
-        per_tile = min(self._limits.tile_queries, pieces_needed(n_visits, 2 * self._cores))
-        slices = visits.groupBy("cell").agg(F.ceil(F.count("*") / per_tile).alias("n_slices"))
+        return self.asks.best_of(found.unionByName(again._in_cells(cells, *_stored_visits(remaining))), "measure")
+
+    def _on_grid(self, stripe_size: int) -> DataFrame:
+        """Every query meets all targets, a stripe at a time."""
+        n_blocks = pieces_needed(self.asks.n_queries, self._limits.tile_queries)
+        grid = Grid.filling(self._spark, n_blocks, pieces_needed(self.n_targets, stripe_size))
+        parts = {"queries": self.asks.rows, "targets": self.targets, "hidden": self.hidden}
+        placed = {name: grid.in_tiles(part) for name, part in parts.items() if part is not None}
+        found = self._rank_tiles(grid.n_tiles, placed)
+        return found if grid.n_stripes == 1 else self.asks.best_of(found, "measure")
+
+    def _in_cells(self, cells: Cells, visits: DataFrame, n_visits: int) -> DataFrame:
+        """Each query's best in each cell that it visits. A much visited cell is copied to several tiles."""
+        cores = self._spark.sparkContext.defaultParallelism
+        per_tile = min(self._limits.tile_queries, pieces_needed(n_visits, cores))
+        copies = visits.groupBy("cell").agg(F.ceil(F.count("*") / per_tile).alias("n_copies"))
         first_tile = F.col("cell") * _TILES_PER_CELL
-        tile = first_tile + bucket(F.col("n_slices"), "query_id")
-        routes = materialize(lookup(visits, slices, "cell").select("query_id", "cell", tile.alias("tile")))
-        copies = F.explode(F.sequence(first_tile, first_tile + F.col("n_slices") - 1))
+        own_tile = first_tile + bucket(F.col("n_copies"), "query_id")
+        every_tile = F.explode(F.sequence(first_tile, first_tile + F.col("n_copies") - 1))
+        routes = lookup(visits, copies, "cell").select("query_id", "cell", own_tile.alias("tile"))
         parts = {
-            "queries": self.queries.join(routes, "query_id"),
-            "targets": members.join(slices, "cell").withColumn("tile", copies).drop("n_slices"),
+            "queries": self.asks.rows.join(routes, "query_id"),
+            "targets": cells.members.join(copies, "cell").withColumn("tile", every_tile).drop("n_copies"),
         }
         if self.hidden is not None:
-            hidden = lookup(self.hidden, members.select("target_id", "cell"), "target_id")
+            hidden = lookup(self.hidden, cells.members.select("target_id", "cell"), "target_id")
             parts["hidden"] = hidden.join(routes, ["query_id", "cell"])
-        return self._merged(self._rank_tiles(pieces_needed(n_visits, per_tile), parts))
+        striped = {name: part.withColumnRenamed("cell", "stripe") for name, part in parts.items()}
+        return self._rank_tiles(pieces_needed(n_visits, per_tile), striped)
 
     def _rank_tiles(self, n_tiles: int, parts: dict[str, DataFrame]) -> DataFrame:
         if self.entries is not None:
-            users = parts["queries"].where(F.col("features").isNull()).select("vector_id", "cell", "tile").distinct()
-            held = parts["targets"].select("cell", F.explode("features.feature").alias("feature")).distinct()
-            parts["entries"] = lookup(lookup(self.entries, held, "feature"), users, ["vector_id", "cell"])
-        if "floor" not in self.queries.columns:
-            parts["queries"] = parts["queries"].withColumn("floor", F.lit(None).cast("double"))
+            wide = parts["queries"].where(F.col("features").isNull()).select("vector_id", "stripe", "tile").distinct()
+            held = parts["targets"].select("stripe", F.explode("features.feature").alias("feature")).distinct()
+            parts["entries"] = lookup(lookup(self.entries, held, "feature"), wide, ["vector_id", "stripe"])
         schema = (
-            f"measure string, query_id {type_of(self.queries, 'query_id')}, "
+            f"measure string, query_id {type_of(self.asks.rows, 'query_id')}, k bigint, "
             f"target_id {type_of(self.targets, 'target_id')}, score double, rank int"
         )
-        kernel = partial(rank_scored_tile, dict(self.scorers))
-        return apply_per_tile(kernel, schema, n_tiles, **{name: part.drop("cell") for name, part in parts.items()})
+        return apply_per_tile(partial(rank_scored_tile, dict(self.scorers)), schema, n_tiles, **parts)
+
 
-    def _merged(self, found: DataFrame) -> DataFrame:
-        best = top_k(found.drop("rank"), ["measure", "query_id"], best_first("target_id"), self._size.k)
-        wanted = best.join(self.queries.select("query_id", "k"), "query_id").where(F.col("rank") <= F.col("k"))
-        return wanted.select(found.columns)
+def _stored_visits(visits: DataFrame) -> tuple[DataFrame, int]:
+    stored, size = materialize_and_measure(visits.select("query_id", "cell"), n_visits=F.count("*"))
+    return stored, size.n_visits

@@ -1,40 +1,86 @@
-"""Running an Arrow function on tiles: bounded bundles of rows from several tables."""
+"""Running an Arrow function on tiles: bounded bundles of rows from several tables.
+
+This is ``cogroup(...).applyInArrow`` for more than two tables, with the placement of groups under our control.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfrank.operators.relational import stack
+from shelfrank.functions.hashing import bucket
 
 # Beyond this number, each task works through several tiles, one at a time.
 _MOST_TASKS = 100_000
 
+# A column's type, and its number among a part's columns of that type.
+_Slot = tuple[str, int]
+
 
 def type_of(table: DataFrame, column: str) -> str:
     return table.schema[column].dataType.simpleString()
 
 
 def pieces_needed(size: float, size_per_piece: float) -> int:
+    """The quotient rounded up, and at least 1."""
     return max(1, int(-(-size // size_per_piece)))
 
 
-def filling_waves(n_rows: int, n_columns: int, cores: int) -> int:
-    """The number of rows, from ``n_rows`` up, with which a grid's last wave of tiles keeps most cores busy."""
-    return max(n_rows, pieces_needed(n_rows * n_columns, cores) * cores // n_columns)
+@dataclass(frozen=True)
+class Grid:
+    """Blocks of queries by stripes of targets, both cut by a hash of the id. Each crossing is one tile."""
+
+    n_blocks: int
+    n_stripes: int
+
+    @classmethod
+    def filling(cls, spark: SparkSession, n_blocks: int, n_stripes: int) -> Grid:
+        """A grid with at least so many blocks that its last wave of tiles keeps most cores busy."""
+        cores = spark.sparkContext.defaultParallelism
+        return cls(max(n_blocks, pieces_needed(n_blocks * n_stripes, cores) * cores // n_stripes), n_stripes)
+
+    @property
+    def n_tiles(self) -> int:
+        return self.n_blocks * self.n_stripes
+
+    def in_blocks(self, rows: DataFrame) -> DataFrame:
+        """Add ``block``. Rows without a query_id are copied to every block."""
+        return _along(rows, "block", "query_id", self.n_blocks)
 
+    def in_stripes(self, rows: DataFrame) -> DataFrame:
+        """Add ``stripe``. Rows without a target_id are copied to every stripe."""
+        return _along(rows, "stripe", "target_id", self.n_stripes)
 
-def _slots(part: DataFrame) -> dict[tuple[str, int], str]:
-    """A part's columns by (type, number among those of that type). Parts share slots, which keeps rows narrow."""
-    slots: dict[tuple[str, int], str] = {}
-    for column in part.drop("tile").columns:
-        kind = type_of(part, column)
-        slots[kind, sum(kind == taken for taken, _ in slots)] = column
+    def in_tiles(self, rows: DataFrame) -> DataFrame:
+        """Add ``tile``, and ``block`` and ``stripe`` where the rows do not have them yet."""
+        tile = F.col("block").cast("bigint") * self.n_stripes + F.col("stripe")
+        return self.in_stripes(self.in_blocks(rows)).withColumn("tile", tile)
+
+
+def _along(rows: DataFrame, axis: str, key: str, length: int) -> DataFrame:
+    if axis in rows.columns:
+        return rows
+    if length == 1:
+        return rows.withColumn(axis, F.lit(0))
+    if key in rows.columns:
+        return rows.withColumn(axis, bucket(length, F.lit(axis), key).cast("int"))
+    return rows.withColumn(axis, F.explode(F.sequence(F.lit(0), F.lit(length - 1))))
+
+
+def _slots(part: DataFrame) -> dict[_Slot, str]:
+    """A part's columns by slot. All parts share the slots, which keeps the rows of their union narrow."""
+    slots: dict[_Slot, str] = {}
+    for column, kind in part.dtypes:
+        if column not in ("tile", "block", "stripe"):
+            slots[kind, sum(kind == taken for taken, _ in slots)] = column
     return slots
 
 
@@ -50,23 +96,25 @@ def apply_per_tile(kernel: Callable[..., Iterable[dict]], schema: str, n_tiles:
     Tiles are dealt to tasks in turn: they are heavy on arithmetic, so Spark must not merge them by byte size.
     """
     layouts = {name: _slots(part) for name, part in parts.items()}
-    slots = {slot: f"slot{number}" for number, slot in enumerate(sorted(set().union(*layouts.values())))}
+    aliases = {slot: f"slot{number}" for number, slot in enumerate(sorted(set().union(*layouts.values())))}
     output = StructType.fromDDL(schema)
     arrow_output = to_arrow_schema(output)
     n_tasks = min(n_tiles, _MOST_TASKS)
 
-    def in_slots(number: int, name: str) -> DataFrame:
-        own = layouts[name]
-        values = (f"{f'`{own[slot]}`' if slot in own else _unused(slot[0])} AS {alias}" for slot, alias in slots.items())
-        return parts[name].selectExpr(f"int(pmod(tile, {n_tasks})) AS task", "bigint(tile)", f"{number} AS part", *values)
+    def into_slots(number: int, name: str) -> DataFrame:
+        own = {slot: f"`{column}`" for slot, column in layouts[name].items()}
+        values = (f"{own.get(slot) or _unused(slot[0])} AS {alias}" for slot, alias in aliases.items())
+        task = f"int(pmod(tile, {n_tasks})) AS task"
+        return parts[name].selectExpr(task, "bigint(tile)", f"{number} AS part", *values)
+
+    def out_of_slots(tile: pa.Table, number: int, name: str) -> pa.Table:
+        columns = pa.table({column: tile[aliases[slot]] for slot, column in layouts[name].items()})
+        return columns.filter(pc.equal(tile["part"], number))
 
     def run(tile: pa.Table) -> pa.Table:
-        tables = {
-            name: pa.table({column: tile[slots[slot]] for slot, column in own.items()}).filter(pc.equal(tile["part"], number))
-            for number, (name, own) in enumerate(layouts.items())
-        }
+        tables = {name: out_of_slots(tile, number, name) for number, name in enumerate(layouts)}
         batches = [pa.table(columns, schema=arrow_output) for columns in kernel(**tables)]
         return pa.concat_tables(batches).combine_chunks() if batches else arrow_output.empty_table()
 
-    bundled = stack(in_slots(number, name) for number, name in enumerate(parts))
+    bundled = reduce(DataFrame.union, (into_slots(number, name) for number, name in enumerate(parts)))
     return bundled.repartitionById(n_tasks, "task").groupBy("task", "tile").applyInArrow(run, output)

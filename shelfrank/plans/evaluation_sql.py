@@ -57,7 +57,8 @@ def _leaderboard(label: str, entrants: str, lists: str, predictions: str) -> str
 
 def _by_model(columns: str, *queries: str) -> str:
     names = ("Content-Based", "User-CF", "Item-CF")
-    return " UNION ALL ".join(f"SELECT '{name}' AS model, {columns} FROM ({query})" for name, query in zip(names, queries))
+    labelled = (f"SELECT '{name}' AS model, {columns} FROM ({query})" for name, query in zip(names, queries))
+    return " UNION ALL ".join(labelled)
 
 
 EVALUATE_RECOMMENDERS = _leaderboard(
@@ -78,7 +79,8 @@ RANKER_LEADERBOARD = _leaderboard(
 
 def _mean_place(figure: str) -> str:
     value = f"round({figure}_at_10, 9)"
-    return f"(rank() OVER (ORDER BY {value} DESC) + (count(*) OVER (PARTITION BY {value}) - 1) // 2)::INT AS {figure}_rank"
+    place = f"rank() OVER (ORDER BY {value} DESC) + (count(*) OVER (PARTITION BY {value}) - 1) // 2"
+    return f"({place})::INT AS {figure}_rank"
 
 
 MODEL_RANKS = f"""
@@ -92,7 +94,8 @@ SELECT * EXCLUDE (place), CASE WHEN place <= 3 THEN place::INT END AS top_place
 
 BEST_MODEL_PER_METRIC = f"""
 SELECT metric, ranker, value
-FROM ({RANKER_LEADERBOARD}) UNPIVOT (value FOR metric IN (precision_at_10, recall_at_10, map_at_10, ndcg_at_10, rmse, mae))
+FROM ({RANKER_LEADERBOARD})
+UNPIVOT (value FOR metric IN (precision_at_10, recall_at_10, map_at_10, ndcg_at_10, rmse, mae))
 QUALIFY row_number() OVER (
     PARTITION BY metric ORDER BY round(CASE WHEN metric IN ('rmse', 'mae') THEN value ELSE -value END, 9), ranker
 ) = 1
@@ -104,8 +107,10 @@ SELECT ranker, count(DISTINCT product_id) AS n_covered, (SELECT count(*) FROM pr
 FROM {_RANKERS} LEFT JOIN (FROM ({SHOWN_ENTRIES}) SEMI JOIN products USING (product_id)) USING (ranker) GROUP BY ranker
 """
 
+ITEM_SHARE = "SELECT product_id, count(*) / sum(count(*)) OVER () AS share FROM interactions GROUP BY product_id"
+
 LIST_NOVELTY = f"""
-WITH shares AS (SELECT product_id, count(*) / sum(count(*)) OVER () AS share FROM interactions GROUP BY product_id)
+WITH shares AS ({ITEM_SHARE})
 SELECT ranker, count(product_id) AS n_slots, count(product_id) - count(share) AS n_unrated,
     coalesce(avg(-log2(coalesce(share, 1e-9) + 1e-9)) FILTER (product_id IS NOT NULL), 0) AS novelty
 FROM {_RANKERS} LEFT JOIN ({SHOWN_ENTRIES}) USING (ranker) LEFT JOIN shares USING (product_id) GROUP BY ranker

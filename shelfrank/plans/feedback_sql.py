@@ -23,7 +23,8 @@ FROM ({SHOWN_ENTRIES}) LEFT JOIN ({_FIRST_RATINGS}) USING (user_id, product_id)
 """
 
 RECOMMENDATION_DRIFT = f"""
-SELECT * EXCLUDE (debut), dense_rank() OVER (PARTITION BY user_id, ranker ORDER BY debut)::INT AS appearance_order FROM (
+SELECT * EXCLUDE (debut), dense_rank() OVER (PARTITION BY user_id, ranker ORDER BY debut)::INT AS appearance_order
+FROM (
     SELECT *, min(round_no) OVER own AS first_round, min([round_no, list_id, rank]) OVER own AS debut
     FROM ({SHOWN_ENTRIES}) WINDOW own AS (PARTITION BY user_id, ranker, product_id)
 )
@@ -47,7 +48,8 @@ def _offers_up_to(round_no: int) -> str:
     training = f"""(
         SELECT user_id, product_id, rating FROM interactions UNION ALL SELECT user_id, product_id, rating FROM {earlier}
     )"""
-    fresh = f"FROM ({user_cf_scores('shoppers', rating_matrix_of(training))}) ANTI JOIN {earlier} USING (user_id, product_id)"
+    scores = user_cf_scores("shoppers", rating_matrix_of(training))
+    fresh = f"FROM ({scores}) ANTI JOIN {earlier} USING (user_id, product_id)"
     return f"""offers_{round_no} AS MATERIALIZED (
         FROM {earlier}
         UNION ALL
@@ -57,7 +59,9 @@ def _offers_up_to(round_no: int) -> str:
 
 
 FEEDBACK_LOOP_USER_CF = f"""
-WITH offers_0 AS (SELECT user_id, 0 AS round_no, 0 AS rank, product_id, rating AS score, rating FROM interactions LIMIT 0),
+WITH offers_0 AS (
+    SELECT user_id, 0 AS round_no, 0 AS rank, product_id, rating AS score, rating FROM interactions LIMIT 0
+),
 {", ".join(map(_offers_up_to, (1, 2, 3)))}
 SELECT * FROM offers_3
 """

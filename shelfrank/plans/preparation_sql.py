@@ -52,6 +52,11 @@ def rating_matrix_of(rows: str) -> str:
 
 RATING_MATRIX = rating_matrix_of("interactions")
 
+CATEGORY_PREFERENCES = f"""
+SELECT user_id, category, count(*) AS n_rated, avg(rating) AS mean_rating
+FROM ({RATING_MATRIX}) JOIN products USING (product_id) WHERE category IS NOT NULL GROUP BY ALL
+"""
+
 ID_INDEX = f"""
 SELECT entity, id, row_number() OVER (PARTITION BY entity ORDER BY id) - 1 AS idx FROM (
     SELECT 'user' AS entity, user_id AS id FROM interactions WHERE {VALID}

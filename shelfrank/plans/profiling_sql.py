@@ -22,7 +22,8 @@ FROM products WHERE category IS NOT NULL GROUP BY category
 
 PRICE_DISTRIBUTION = """
 WITH priced AS (SELECT category, price FROM products WHERE category IS NOT NULL AND isfinite(price)), boxes AS (
-    SELECT category, quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.5) AS median, quantile_cont(price, 0.75) AS q3
+    SELECT category, quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.5) AS median,
+        quantile_cont(price, 0.75) AS q3
     FROM priced GROUP BY category
 ), judged AS (
     SELECT *, price BETWEEN round(q1 - 1.5 * (q3 - q1), 9) AND round(q3 + 1.5 * (q3 - q1), 9) AS inside
@@ -43,7 +44,8 @@ def _histogram(values: str, n_bins: int, count_name: str, mean_name: str) -> str
         SELECT least({n_bins}, 1 + floor(round({n_bins} * (x - lo) / (hi - lo), 9)))::BIGINT AS bin, count(*) AS n
         FROM observed CROSS JOIN span GROUP BY 1
     )
-    SELECT bin::INT AS bin, lo + (hi - lo) * (bin - 1) / {n_bins} AS bin_low, lo + (hi - lo) * bin / {n_bins} AS bin_high,
+    SELECT bin::INT AS bin, lo + (hi - lo) * (bin - 1) / {n_bins} AS bin_low,
+        lo + (hi - lo) * bin / {n_bins} AS bin_high,
         coalesce(n, 0) AS {count_name}, mean AS {mean_name}
     FROM generate_series(1, {n_bins}) bins(bin) CROSS JOIN span LEFT JOIN placed USING (bin)
     """
@@ -65,17 +67,29 @@ GROUP BY bins.bin
 """
 
 MOST_RATED_PRODUCTS = """
-SELECT row_number() OVER (ORDER BY count(*) DESC, product_id)::INT AS rank, product_id, product_name, count(*) AS n_ratings
+SELECT row_number() OVER (ORDER BY count(*) DESC, product_id)::INT AS rank,
+    product_id, product_name, count(*) AS n_ratings
 FROM interactions LEFT JOIN products USING (product_id) GROUP BY product_id, product_name QUALIFY rank <= 10
 """
 
 OCCUPANCY_BLOCK = f"""
 WITH firsts AS (FROM ({ID_INDEX}) WHERE idx < 100)
-SELECT u.idx::INT AS user_idx, p.idx::INT AS product_idx, u.id AS user_id, p.id AS product_id, rating IS NOT NULL AS rated
+SELECT u.idx::INT AS user_idx, p.idx::INT AS product_idx, u.id AS user_id, p.id AS product_id,
+    rating IS NOT NULL AS rated
 FROM firsts u JOIN firsts p ON u.entity = 'user' AND p.entity = 'product'
 LEFT JOIN ({RATING_MATRIX}) cells ON cells.user_id = u.id AND cells.product_id = p.id
 """
 
+PRICE_TIERS = """
+WITH priced AS (SELECT product_id, price FROM interactions JOIN products USING (product_id) WHERE isfinite(price)),
+tiered AS (
+    SELECT *, len(list_filter(edges, lambda edge: round(edge, 9) < round(price, 9))) AS tier_no
+    FROM priced CROSS JOIN (SELECT quantile_cont(price, [0.2, 0.4, 0.6, 0.8]) AS edges FROM priced)
+)
+SELECT product_id, price, ['very_low', 'low', 'mid', 'high', 'very_high'][tier_no + 1] AS tier, count(*) AS n_rows
+FROM tiered GROUP BY ALL
+"""
+
 RATING_BY_CATEGORY_TIER = f"""
 WITH priced AS (
     SELECT category, price, CASE WHEN {VALID} THEN rating END AS stars
@@ -85,7 +99,8 @@ WITH priced AS (
     FROM priced CROSS JOIN (SELECT quantile_cont(price, [0.2, 0.4, 0.6, 0.8]) AS edges FROM priced)
 )
 SELECT category, avg(stars) FILTER (tier = 0) AS very_low, avg(stars) FILTER (tier = 1) AS low,
-    avg(stars) FILTER (tier = 2) AS mid, avg(stars) FILTER (tier = 3) AS high, avg(stars) FILTER (tier = 4) AS very_high,
+    avg(stars) FILTER (tier = 2) AS mid, avg(stars) FILTER (tier = 3) AS high,
+    avg(stars) FILTER (tier = 4) AS very_high,
     edges[1] AS edge_20, edges[2] AS edge_40, edges[3] AS edge_60, edges[4] AS edge_80
 FROM tiered WHERE category IS NOT NULL GROUP BY category, edges
 """

@@ -77,7 +77,8 @@ def log_to_dataset(
     max_products: int | None = None,
 ) -> DataFrame:
     """Store the log as ``interactions``, ``products`` and ``users``, and return the interactions."""
-    dataset = transactions.dataset_from_transactions(read_table(spark, data_dir, "invoice_lines"), max_users, max_products)
+    log = read_table(spark, data_dir, "invoice_lines")
+    dataset = transactions.dataset_from_transactions(log, max_users, max_products)
     return TableStore(spark, output_dir).write_all(vars(dataset))["interactions"]
 
 

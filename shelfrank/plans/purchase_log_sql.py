@@ -20,7 +20,8 @@ WITH split AS (
         AND strftime(try_strptime(f[5], '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S') IS NOT DISTINCT FROM f[5]
     ) THEN 'bad_value' ELSE 'ok' END AS status FROM split
 )
-SELECT line_id, file_name, status, g[1] AS invoice_no, g[2] AS stock_code, g[3] AS description, g[4]::DOUBLE AS quantity,
+SELECT line_id, file_name, status, g[1] AS invoice_no, g[2] AS stock_code, g[3] AS description,
+    g[4]::DOUBLE AS quantity,
     g[5]::TIMESTAMP AS invoice_ts, g[6]::DOUBLE AS unit_price, split_part(g[7], '.', 1)::BIGINT AS customer_id,
     g[8] AS country
 FROM (SELECT *, CASE WHEN status = 'ok' THEN f END AS g FROM judged)
@@ -43,7 +44,8 @@ SELECT user_id, product_id, count(*) AS n_lines, sum(quantity) AS quantity,
 FROM ({CLEAN_TRANSACTIONS}) GROUP BY user_id, product_id
 """
 
-_RATING = "round_even(round(10 * least(5, greatest(1, 5 * ln(1 + quantity) / ln(1 + max(quantity) OVER ()))), 9), 0) / 10"
+_STARS = "least(5, greatest(1, 5 * ln(1 + quantity) / ln(1 + max(quantity) OVER ())))"
+_RATING = f"round_even(round(10 * {_STARS}, 9), 0) / 10"
 
 INVOICE_RATINGS = f"""
 SELECT user_id, product_id, n_lines, quantity, {_RATING} AS rating, first_bought_at AS rated_at FROM ({PURCHASE_TOTALS})
@@ -62,7 +64,8 @@ WHERE user_id IN (SELECT user_id FROM totals GROUP BY user_id ORDER BY count(*)
 def _category_of(text: str) -> str:
     # Unicode lower-cases the dotted capital I to two characters, and DuckDB only to one.
     lowered = f"lower(replace({text}, chr(304), 'i' || chr(775)))"
-    rules = (f"WHEN regexp_matches({lowered}, '{'|'.join(words)}') THEN '{name}'" for name, words in CATEGORY_KEYWORDS.items())
+    patterns = {name: "|".join(words) for name, words in CATEGORY_KEYWORDS.items()}
+    rules = (f"WHEN regexp_matches({lowered}, '{pattern}') THEN '{name}'" for name, pattern in patterns.items())
     return f"CASE {' '.join(rules)} ELSE 'Misc' END"
 
 
@@ -78,7 +81,8 @@ WITH grouped AS (
     FROM (SELECT *, {_RATING} AS rating FROM ({PURCHASE_TOTALS})) GROUP BY product_id
 )
 SELECT product_id, product_name, {_category_of("product_name")} AS category, 'Generic' AS brand, price,
-    round_even(tenths / n, 0) / 10 AS avg_rating, round_even(1000 * n / max(n) OVER (), 0) / 1000 AS popularity, '' AS tags
+    round_even(tenths / n, 0) / 10 AS avg_rating,
+    round_even(1000 * n / max(n) OVER (), 0) / 1000 AS popularity, '' AS tags
 FROM grouped
 """
 

@@ -188,9 +188,9 @@ def hybrid_recommend(
 ) -> DataFrame:
     """Store the lists of the content, singular value and neural models, and their blend."""
     model = Hybrid.fit(_interactions(spark, data_dir), _products(spark, data_dir), seed=seed)
-    store = TableStore(spark, output_dir)
-    member_lists = store.write("hybrid_member_lists", model.member_lists(wanted_lengths(_shoppers(spark, data_dir), k)))
-    return store.write("hybrid_lists", model.blend(member_lists).drop("k"))
+    store, asks = TableStore(spark, output_dir), wanted_lengths(_shoppers(spark, data_dir), k)
+    member_lists = store.write("hybrid_member_lists", model.member_lists(asks))
+    return store.write("hybrid_lists", model.blend(asks, member_lists).drop("k"))
 
 
 def hybrid_predict(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -88,7 +88,9 @@ def _all_unseen(evidence: str, users: str, matrix: str) -> str:
 def user_cf_scores(users: str, matrix: str = RATING_MATRIX) -> str:
     evidence = f"""
     SELECT nearest.user_id, product_id, sum(similarity * rating) / (max(mass) + 1e-9) AS raw
-    FROM (SELECT *, sum(abs(similarity)) OVER (PARTITION BY user_id) AS mass FROM ({user_neighbors_of("cells")})) nearest
+    FROM (
+        SELECT *, sum(abs(similarity)) OVER (PARTITION BY user_id) AS mass FROM ({user_neighbors_of("cells")})
+    ) nearest
     JOIN cells ON cells.user_id = neighbor_id GROUP BY nearest.user_id, product_id
     """
     return f"WITH cells AS MATERIALIZED ({matrix}) {_all_unseen(evidence, users, 'cells')}"

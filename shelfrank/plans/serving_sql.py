@@ -6,7 +6,8 @@ from shelfrank.plans.similarity_sql import PRODUCT_SIZES
 _DETAILS = "product_id, product_name, category, brand, price, avg_rating"
 
 _RANKINGS = f"""
-SELECT ranker, user_id, row_number() OVER (PARTITION BY ranker, user_id ORDER BY max(raw_score) DESC, product_id)::INT AS rank,
+SELECT ranker, user_id,
+    row_number() OVER (PARTITION BY ranker, user_id ORDER BY max(raw_score) DESC, product_id)::INT AS rank,
     product_id, max(raw_score) AS score
 FROM candidate_scores ANTI JOIN blocked_products USING (user_id, product_id)
 ANTI JOIN (FROM interactions WHERE {VALID}) USING (user_id, product_id)

@@ -50,20 +50,25 @@ WITH entries AS (
     FROM (SELECT a.vec_id, b.vec_id AS other_id, a.value AS x, b.value AS y FROM entries a JOIN entries b USING (place))
     GROUP BY vec_id, other_id
 )
-SELECT metric, vec_id, row_number() OVER (PARTITION BY metric, vec_id ORDER BY round(raw, 9) DESC, other_id)::INT AS rank,
+SELECT metric, vec_id,
+    row_number() OVER (PARTITION BY metric, vec_id ORDER BY round(raw, 9) DESC, other_id)::INT AS rank,
     other_id, round(raw, 9) AS score
 FROM scores {_BY_MEASURE} QUALIFY rank <= 10
 """
 
+CATEGORY_ANCHORS = """
+SELECT category, product_id, product_name FROM products WHERE category IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY category ORDER BY CASE WHEN isfinite(popularity) THEN popularity END DESC NULLS LAST, product_id
+) = 1
+"""
+
 SIMILAR_ITEMS = f"""
 WITH dense AS (
     SELECT product_id, feature, coalesce(value, 0) AS value
     FROM products CROSS JOIN ({FEATURE_VOCABULARY}) LEFT JOIN ({ITEM_FEATURES}) USING (product_id, feature)
 ), anchors AS (
-    SELECT category, product_id AS anchor_id FROM products WHERE category IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY category ORDER BY CASE WHEN isfinite(popularity) THEN popularity END DESC NULLS LAST, product_id
-    ) = 1
+    SELECT category, product_id AS anchor_id FROM ({CATEGORY_ANCHORS})
 ), scores AS (
     SELECT category, anchor_id, product_id, {_MEASURES} FROM (
         SELECT category, anchor_id, b.product_id, a.value AS x, b.value AS y

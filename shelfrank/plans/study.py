@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.hashing import DEFAULT_SEED
-from shelfrank.models import MODELS, Recommender, fit_models
+from shelfrank.models import MODELS, fit_models
+from shelfrank.models.lineup import predict_all, recommend_all
 from shelfrank.operators import bias, evaluation
 from shelfrank.operators.relational import small_table, stack_labelled
 from shelfrank.operators.sampling import TEST, TRAIN, split_sides, stratified_split
@@ -56,64 +57,79 @@ class Comparison:
         self._store, self._products, self._keys, self._seed, self._resume = store, products, keys, seed, resume
         self.split = self._stored("stratified_split", partial(stratified_split, interactions, seed=seed))
         sides = split_sides(self.split)
-        self.train, self._test = sides[TRAIN], sides[TEST]
+        self._train, self._test = sides[TRAIN], sides[TEST]
         self._entrants = small_table(store.spark, [(MODELS[key].name,) for key in keys], "model string")
 
     def _stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return self._store.once(name, build) if self._resume else self._store.write(name, build())
 
-    @cached_property
-    def _models(self) -> dict[str, Recommender]:
-        return fit_models(self.train, self._products, self._keys, self._seed)
+    def _finished(self, kind: str) -> bool:
+        return self._resume and all(self._store.versions(f"{kind}_{key}") for key in self._keys)
 
     @cached_property
-    def judged_rows(self) -> DataFrame:
+    def _judged_rows(self) -> DataFrame:
         return evaluation.evaluated_rows(self._test)
 
-    def _per_model(self, kind: str, ask: Callable[[Recommender], DataFrame]) -> DataFrame:
-        names = {key: f"{kind}_{key}" for key in self._keys}
-        finished = self._resume and all(self._store.versions(name) for name in names.values())
-        models = {} if finished else self._models
-        jobs = {MODELS[key].name: partial(self._stored, name, lambda key=key: ask(models[key])) for key, name in names.items()}
-        return stack_labelled(run_together(self._store.spark, jobs), "model")
+    def run_models(self, all_users: bool, predict: bool) -> dict[str, DataFrame]:
+        """Store and return every model's ``lists``, for all users or the evaluated ones, and its ``predictions``."""
+        tasks = {"lists": partial(recommend_all, users=self._train if all_users else self._judged_rows, k=LIST_LENGTH)}
+        if predict:
+            tasks["predictions"] = partial(predict_all, pairs=self._judged_rows)
+        missing = [kind for kind in tasks if not self._finished(kind)]
+        models = fit_models(self._train, self._products, self._keys, self._seed) if missing else {}
+
+        def stored(kind: str) -> DataFrame:
+            fresh = tasks[kind](models) if kind in missing else {}
+            writes = {
+                MODELS[key].name: partial(self._stored, f"{kind}_{key}", partial(fresh.get, key)) for key in self._keys
+            }
+            return stack_labelled(run_together(self._store.spark, writes), "model")
 
-    def lists(self, users: DataFrame) -> DataFrame:
-        return self._per_model("lists", lambda model: model.recommend(users, LIST_LENGTH))
+        return run_together(self._store.spark, {kind: partial(stored, kind) for kind in tasks})
 
-    def leaderboard(self, lists: DataFrame | None = None) -> DataFrame:
-        """Accuracy on the test side. ``lists`` may be given if they cover all users of the train side."""
-        test = self.judged_rows
-        lists = self.lists(test) if lists is None else lists
-        predictions = self._per_model("predictions", lambda model: model.predict(test))
-        return evaluation.leaderboard(self._entrants, lists, predictions, test, LIST_LENGTH)
+    def leaderboard(self, lists: DataFrame, predictions: DataFrame) -> DataFrame:
+        """Accuracy on the test side."""
+        return evaluation.leaderboard(self._entrants, lists, predictions, self._judged_rows, LIST_LENGTH)
 
     def bias_report(self, lists: DataFrame) -> DataFrame:
-        return bias.bias_report(self._entrants, lists, self.train, self.train, self._products)
+        """Coverage, novelty and diversity of lists that were made for all users."""
+        return bias.bias_report(self._entrants, lists, self._train, self._products)
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def model_leaderboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Split the ratings, fit all seven models, score them on the held-out side and save the leaderboard."""
     store = TableStore(spark, output_dir)
     comparison = Comparison(store, *read_tables(spark, data_dir, "interactions", "products"), seed=seed)
-    return store.write_report("model_leaderboard", comparison.leaderboard())
+    outputs = comparison.run_models(all_users=False, predict=True)
+    return store.write_report("model_leaderboard", comparison.leaderboard(**outputs))
 
 
-def bias_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def bias_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Compare all seven models on catalog coverage, novelty and diversity, and save the report."""
     store = TableStore(spark, output_dir)
     comparison = Comparison(store, *read_tables(spark, data_dir, "interactions", "products"), seed=seed)
-    return store.write_report("bias_report", comparison.bias_report(comparison.lists(comparison.train)))
+    outputs = comparison.run_models(all_users=True, predict=False)
+    return store.write_report("bias_report", comparison.bias_report(**outputs))
 
 
-def log_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def log_leaderboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """From the raw purchase log, save how well the content and neighbourhood models predict held-out purchases."""
-    dataset, store = dataset_from_transactions(read_table(spark, data_dir, "invoice_lines")), TableStore(spark, output_dir)
-    tables = run_together(spark, {name: partial(materialize, vars(dataset)[name]) for name in ("interactions", "products")})
-    comparison = Comparison(store, **tables, keys=["cb", "ucf", "icf"], seed=seed)
-    return store.write_report("log_leaderboard", comparison.leaderboard())
+    store = TableStore(spark, output_dir)
+    dataset = dataset_from_transactions(read_table(spark, data_dir, "invoice_lines"))
+    comparison = Comparison(store, dataset.interactions, materialize(dataset.products), ["cb", "ucf", "icf"], seed)
+    outputs = comparison.run_models(all_users=False, predict=True)
+    return store.write_report("log_leaderboard", comparison.leaderboard(**outputs))
 
 
-def full_study_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def full_study_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Profile the data, build features, split, fit the seven models and report on them; return what was stored.
 
     Started again on the same folder, the run keeps every finished table and redoes the rest.
@@ -124,15 +140,18 @@ def full_study_run(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     def compare() -> dict[str, DataFrame]:
         comparison = Comparison(store, interactions, products, seed=seed, resume=True)
-        lists = comparison.lists(comparison.train)
-        reports = {"model_leaderboard": comparison.leaderboard, "bias_report": comparison.bias_report}
-        jobs = {name: partial(store.report_once, name, partial(report, lists)) for name, report in reports.items()}
+        outputs = comparison.run_models(all_users=True, predict=True)
+        reports = {
+            "model_leaderboard": partial(comparison.leaderboard, **outputs),
+            "bias_report": partial(comparison.bias_report, outputs["lists"]),
+        }
+        jobs = {name: partial(store.report_once, name, report) for name, report in reports.items()}
         return {"stratified_split": comparison.split} | run_together(spark, jobs)
 
     def describe() -> dict[str, DataFrame]:
         jobs = {job.__name__: partial(store.once, job.__name__, partial(job, spark, data_dir)) for job in DESCRIPTIONS}
         return run_together(spark, jobs)
 
-    done = run_together(spark, {"descriptions": describe, "comparison": compare})
-    artifacts = done["descriptions"] | done["comparison"]
-    return stack_labelled({name: table.agg(F.count("*").alias("n_rows")) for name, table in artifacts.items()}, "artifact")
+    descriptions, comparisons = run_together(spark, {"describe": describe, "compare": compare}).values()
+    sizes = {name: table.agg(F.count("*").alias("n_rows")) for name, table in (descriptions | comparisons).items()}
+    return stack_labelled(sizes, "artifact")

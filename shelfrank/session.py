@@ -11,9 +11,11 @@ from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
-T = TypeVar("T")
+Name = TypeVar("Name")
+Result = TypeVar("Result")
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -46,12 +48,16 @@ class TaskSizes:
     """
 
     tile_queries: int = 8_192  # queries ranked by one task
-    tile_targets: int = 16_384  # whole vectors they are compared with
-    tile_entries: int = 2_000_000  # sparse entries held by one task
-    tile_steps: int = 200_000_000  # comparisons made by one task
+    tile_targets: int = 131_072  # whole vectors that they are compared with
+    tile_entries: int = 4_000_000  # sparse entries held by one task
+    tile_steps: int = 200_000_000  # sparse multiplications made by one task
+    unpruned_pairs: int = 8_000_000_000  # a search over whole vectors with more pairs builds an index first
+    unpruned_steps: int = 600_000_000  # a sparse search with more multiplications tries to skip some
+    query_steps: int = 1_000_000  # a single query with more multiplications is answered by joins
     hot_key: int = 2_048  # a key with more holders is searched from its head first
     head: int = 256  # entries in such a head
-    long_row: int = 4_096  # a query with more entries is answered by joins, not by one task
+    long_row: int = 4_096  # a vector with more entries is never packed into one row
+    window_rows: int = 1_000_000  # a group with more rows is never sorted by one task
     shard_ratings: int = 160_000  # ratings in one training shard
 
     @classmethod
@@ -89,7 +95,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+def materialize_and_measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Row]:
+    """``materialize``, with numeric aggregates taken in the same pass. An aggregate of no rows is 0."""
+    observation = Observation()
+    aggregates = (F.coalesce(figure, F.lit(0)).alias(name) for name, figure in figures.items())
+    return materialize(rows.observe(observation, *aggregates)), Row(**observation.get)
+
+
+def run_together(spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
     """Submit independent jobs side by side, so that one fills the executors another leaves idle."""
     with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
         futures = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}

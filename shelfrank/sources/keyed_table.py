@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.ordering import top_k
@@ -15,17 +15,15 @@ from shelfrank.sources.store import TableStore
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Running aggregates with one row per key.
+    """A stored table with one row per key.
 
     An upsert writes only the rows it changes, as one numbered change set, and reading overlays the change
     sets on the last full copy. Every ``compact_every`` upserts a new full copy is written.
-    ``combine`` gives, per value column, the aggregate that folds new rows into the stored one.
     """
 
     store: TableStore
     name: str
     keys: Sequence[str]
-    combine: Mapping[str, Column]
     compact_every: int = 8
 
     @property
@@ -37,8 +35,8 @@ class KeyedTable:
         return max(self.store.latest_version(self.name), self.store.latest_version(self._changes))
 
     def read(self) -> DataFrame:
-        full_version = self.store.latest_version(self.name)
-        full = self.store.read(self.name)
+        """The table as of the last finished upsert."""
+        full, full_version = self.store.read(self.name), self.store.latest_version(self.name)
         changes = [
             self.store.spark.read.schema(full.schema).parquet(folder).withColumn("_version", F.lit(version))
             for version, folder in self.store.versions(self._changes).items()
@@ -51,17 +49,7 @@ class KeyedTable:
         return full.join(changed, list(self.keys), "left_anti").unionByName(newest)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        """Fold ``rows`` in as upsert number ``version``, from 1. Repeating a finished number changes nothing."""
-        finished = self.version()
-        if version <= finished:
-            return
-        if not finished:
-            self.store.write(self.name, self._folded(rows), version)
-            return
-        stored = self.read().join(rows.select(*self.keys).distinct(), list(self.keys), "left_semi")
-        self.store.write(self._changes, self._folded(stored.unionByName(rows)), version)
+        """Insert or replace ``rows`` as upsert number ``version``, from 1. Doing the same one again is harmless."""
+        self.store.write(self.name if version == 1 else self._changes, rows, version)
         if version - self.store.latest_version(self.name) >= self.compact_every:
             self.store.write(self.name, self.read(), version)
-
-    def _folded(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.keys).agg(*(value.alias(name) for name, value in self.combine.items()))

@@ -61,9 +61,11 @@ class TableStore:
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store tables that belong together under one common version number."""
         version = max(map(self.latest_version, tables)) + 1
-        return run_together(self.spark, {name: partial(self.write, name, table, version) for name, table in tables.items()})
+        jobs = {name: partial(self.write, name, table, version) for name, table in tables.items()}
+        return run_together(self.spark, jobs)
 
     def read(self, name: str) -> DataFrame:
+        """The current version of a Parquet table."""
         return self.spark.read.parquet(self.location(name))
 
     def read_all(self, name: str) -> DataFrame:
@@ -92,6 +94,7 @@ class TableStore:
         return self.read_csv(name)
 
     def read_csv(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """The current version of a CSV table, as text or under a declared schema."""
         return read_csv(self.spark, self.location(name), schema)
 
     def claim(self, inputs: Sequence[DataFrame], **settings: object) -> None:
@@ -100,7 +103,7 @@ class TableStore:
             table.agg(
                 F.lit(number).alias("input_no"),
                 F.count("*").alias("n_rows"),
-                F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)")).alias("checksum"),
+                F.sum(F.xxhash64("*").cast("decimal(38)")).alias("checksum"),
                 F.lit(repr(sorted(settings.items()))).alias("settings"),
             )
             for number, table in enumerate(inputs)

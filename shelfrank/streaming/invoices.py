@@ -16,16 +16,21 @@ from shelfrank.streaming.runner import for_each_batch
 
 
 def _totals(store: TableStore) -> KeyedTable:
-    combine = {"n_lines": F.sum("n_lines"), "quantity": F.sum("quantity"), "rated_at": F.min("rated_at")}
-    return KeyedTable(store, "purchase_totals", PAIR, combine)
+    return KeyedTable(store, "purchase_totals", PAIR)
 
 
 def total_purchases(log: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
-    """Upsert every batch of invoice lines into the stored totals, under the batch's number. No line is too late."""
-    lines = clean_transactions(conform(log, "invoice_lines")).select(
-        *PAIR, F.lit(1).alias("n_lines"), "quantity", epoch_seconds("invoice_ts").alias("rated_at")
+    """Keep each pair's totals as streaming state, and upsert those that a batch changed under the batch's number.
+
+    There is no watermark, because no line is too late to count.
+    """
+    lines = clean_transactions(conform(log, "invoice_lines"))
+    totals = lines.groupBy(*PAIR).agg(
+        F.count("*").alias("n_lines"),
+        F.sum("quantity").alias("quantity"),
+        epoch_seconds(F.min("invoice_ts")).alias("rated_at"),
     )
-    return for_each_batch(lines, store, _totals(store).upsert, interval)
+    return for_each_batch(totals, store, _totals(store).upsert, interval, output_mode="update")
 
 
 def current_ratings(store: TableStore) -> DataFrame:

@@ -14,7 +14,9 @@ from shelfrank.streaming.runner import for_each_batch
 _LISTS = "welcome_lists"
 
 
-def answer_forms(forms: DataFrame, products: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
+def answer_forms(
+    forms: DataFrame, products: DataFrame, store: TableStore, interval: str | None = None
+) -> StreamingQuery:
     """Append every batch's lists, with product details, under the batch's number, so that a repeat adds nothing."""
     forms, onboarding = conform(forms, "onboarding_forms"), Onboarding(products)
 

@@ -8,6 +8,22 @@ from shelfrank import TableStore, build_session
 from tests import odd_shop
 from tests.support import settings, write_tables
 
+# Task sizes under which a few hundred rows already need tiles, stripes, cells, heads and split histories.
+TINY_TASKS = {
+    "tile_queries": 30,
+    "tile_targets": 9,
+    "tile_entries": 300,
+    "tile_steps": 200,
+    "unpruned_pairs": 200,
+    "unpruned_steps": 200,
+    "query_steps": 300,
+    "hot_key": 24,
+    "head": 12,
+    "long_row": 12,
+    "window_rows": 12,
+    "shard_ratings": 200,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -48,18 +64,7 @@ def store(spark, tmp_path):
 
 @pytest.fixture
 def tiny_tasks(spark):
-    """Task sizes under which a few hundred rows already need tiles, stripes, cells, heads and split histories."""
-    sizes = {
-        "tile_queries": 30,
-        "tile_targets": 9,
-        "tile_entries": 300,
-        "tile_steps": 200,
-        "hot_key": 24,
-        "head": 12,
-        "long_row": 45,
-        "shard_ratings": 200,
-    }
-    with settings(spark, {f"spark.shelfrank.{name}": size for name, size in sizes.items()}):
+    with settings(spark, {f"spark.shelfrank.{name}": size for name, size in TINY_TASKS.items()}):
         yield
 
 

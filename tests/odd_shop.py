@@ -16,6 +16,7 @@ TAGS = ["solar", "quiet", "soft", "Solar", " quiet", "", "steel"]
 PRODUCT_IDS = [f"P{n}" for n in range(56)] + ["p1", "P1 ", "P\uff5e", "P\U0001f33f"]
 USER_IDS = [f"U{n}" for n in range(56)] + ["", "U\uff5e", "U\U0001f33f"]
 RANKERS = ["editorial", "legacy", "search", "Search"]
+MODEL_KEYS = ["cb", "ucf", "icf", "svd", "nmf", "ncf", "hybrid", "SVD", None]
 
 # Deliberately damaged till lines, made up for the test, among sound ones.
 EXPORT_LINES = [
@@ -34,12 +35,13 @@ EXPORT_LINES = [
     '7,A7,"unclosed,1,2024-01-01 00:00:00,2,1,X',
     '7,A7,in"side,1,2024-01-01 00:00:00,2,1,X',
     '7,A7,"after" ,1,2024-01-01 00:00:00,2,1,X',
-    *(f"8,A8,number,{text},2024-01-01 00:00:00,2,1,X" for text in ("1e3", " 1", "+1", ".5", "5.", "NaN", '"1,5"', "\u0663")),
-    *(f"9,A9,customer,1,2024-01-01 00:00:00,2,{text},X" for text in ("1.5", "-1", "1.00", "9223372036854775808")),
     *(
-        f"10,A10,time,1,{text},2,1,X"
-        for text in ("2023-02-29 10:00:00", "2024-1-1 10:00:00", "2024-01-01T10:00:00", "2024-01-01 24:00:00", "2024-01-01 10:00:60")
+        f"8,A8,number,{text},2024-01-01 00:00:00,2,1,X"
+        for text in ("1e3", " 1", "+1", ".5", "5.", "NaN", '"1,5"', "\u0663")
     ),
+    *(f"9,A9,customer,1,2024-01-01 00:00:00,2,{text},X" for text in ("1.5", "-1", "1.00", "9223372036854775808")),
+    *(f"10,A10,time,1,{day} 10:00:00,2,1,X" for day in ("2023-02-29", "2024-1-1")),
+    *(f"10,A10,time,1,2024-01-01{clock},2,1,X" for clock in ("T10:00:00", " 24:00:00", " 10:00:60")),
 ]
 
 
@@ -94,8 +96,11 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
     interactions += [("U-steady", id, 3.3, 1) for id in PRODUCT_IDS[:3]] + [("U-alone", "P-alone", 4.0, 2)]
     interactions += [("U-invalid", "P1", None, 3), *interactions[:20], *[("U1", "P2", 4.0, 5)] * 60]
 
-    events = [(number, user(), product(), rating(), mostly(dice.randrange(2 * 10**6), None), time()) for number in range(700)]
-    descriptions = ["Paper Cup", "OPEN sign", "\u00a0 lamp\t\n", "TOY  BAG\u2003", " ", "K\u0130TCHEN", "\u212aitchen", "vase", None]
+    events = [
+        (number, user(), product(), rating(), mostly(dice.randrange(2 * 10**6), None), time()) for number in range(700)
+    ]
+    descriptions = ["Paper Cup", "OPEN sign", "\u00a0 lamp\t\n", "TOY  BAG\u2003", " "]
+    descriptions += ["K\u0130TCHEN", "\u212aitchen", "vase", None]
     invoice_lines = [
         (
             str(number // 3),
@@ -126,26 +131,33 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
         special = [[0.0] * 64, [0.1] * 64, None, drawn[:63], [None, *drawn[1:]], [NAN, *drawn[1:]], [INF, *drawn[1:]]]
         return special[number] if number < len(special) else [0.3, -0.7] * 32 if number % 3 == 0 else drawn
 
-    shown = [(number, user(), dice.choice(RANKERS), dice.randint(1, 3), time(), some([*PRODUCT_IDS[:30], None, "P-delisted"], 14)) for number in range(150)]
-    keys = ["cb", "ucf", "icf", "svd", "nmf", "ncf", "hybrid", "SVD", None]
+    def interest():
+        return mostly(dice.random(), None, NAN, INF, 0.0, -1.0)
+
+    def request(number):
+        caller = number, time(), mostly(user(), None, "U-alone"), dice.choice(MODEL_KEYS)
+        return *caller, some(CATEGORIES, 3), price_limit(), price_limit(), some(BRANDS, 2), length()
+
+    def form(number):
+        declared = number, time(), some([*CATEGORIES, "Boats"], 3)
+        return *declared, dice.choice([*BRANDS, None, "Nobody"]), price_limit(), length()
+
+    listable = [*PRODUCT_IDS[:30], None, "P-delisted"]
+    shown = [
+        (number, user(), dice.choice(RANKERS), dice.randint(1, 3), time(), some(listable, 14)) for number in range(150)
+    ]
     return {
         "products": products,
         "shoppers": [
-            (id, mostly(30, None, -4), mostly("F", None, ""), *(mostly(dice.random(), None, NAN, INF, 0.0, -1.0) for _ in range(3)))
+            (id, mostly(30, None, -4), mostly("F", None, ""), interest(), interest(), interest())
             for id in [*USER_IDS[:50], *USER_IDS[-3:], "U-new", "U-steady", "U-alone", "U-invalid"]
         ],
         "interactions": interactions,
         "rating_feedback": events + dice.sample(events, 100),
         "invoice_lines": invoice_lines + invoice_lines[:30],
         "invoice_exports": [(number, "till.csv", line) for number, line in enumerate(EXPORT_LINES, start=1)],
-        "rec_requests": [
-            (number, time(), mostly(user(), None, "U-alone"), dice.choice(keys), some(CATEGORIES, 3), price_limit(), price_limit(), some(BRANDS, 2), length())
-            for number in range(300)
-        ],
-        "onboarding_forms": [
-            (number, time(), some([*CATEGORIES, "Boats"], 3), dice.choice([*BRANDS, None, "Nobody"]), price_limit(), length())
-            for number in range(90)
-        ],
+        "rec_requests": [request(number) for number in range(300)],
+        "onboarding_forms": [form(number) for number in range(90)],
         "blocked_products": [(user(), product()) for _ in range(120)] * 2,
         "candidate_scores": candidates,
         "shown_lists": [*shown, (900, "U1", "silent", 1, START, None), (901, "U1", "silent", 2, START, [None])],

@@ -61,11 +61,13 @@ def rows_of(table) -> list[tuple]:
 
 
 def assert_same_rows(actual, expected, tolerance: float = 2e-9) -> None:
+    def close_to(value):
+        return pytest.approx(value, rel=1e-12, abs=tolerance, nan_ok=True) if isinstance(value, float) else value
+
     actual, expected = rows_of(actual), rows_of(expected)
     for found, wanted in zip(actual, expected):
         if found != wanted:
-            close = [pytest.approx(v, rel=1e-12, abs=tolerance, nan_ok=True) if isinstance(v, float) else v for v in wanted]
-            assert list(found) == close
+            assert list(found) == list(map(close_to, wanted))
     assert len(actual) == len(expected)
 
 

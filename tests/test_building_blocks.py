@@ -27,7 +27,8 @@ def test_positions_run_on_across_the_ranges_that_a_group_spans(spark, many_range
     expected = rows.selectExpr(
         "id", "row_number() OVER (PARTITION BY group ORDER BY id DESC) - 1", "count(*) OVER (PARTITION BY group)"
     )
-    assert_same_rows(with_group_position(rows, ["group"], [F.desc("id")]).select("id", "position", "group_size"), expected)
+    placed = with_group_position(rows, ["group"], [F.desc("id")])
+    assert_same_rows(placed.select("id", "position", "group_size"), expected)
     deep = top_k(rows, ["group"], ["id"], 1_200).where("group = 0")
     assert_same_rows(deep.select("id", "rank"), [(id, id + 1) for id in range(1_200)])
 
@@ -76,7 +77,8 @@ def test_scans_read_only_the_needed_columns_and_rows(spark, shop_dir):
 
 
 def test_sketched_log_profile_is_close_to_the_exact_one(spark, shop_dir):
-    exact = f"""SELECT count(*), count(DISTINCT user_id), count(DISTINCT product_id), count(DISTINCT (user_id, product_id)),
+    exact = f"""SELECT count(*), count(DISTINCT user_id), count(DISTINCT product_id),
+        count(DISTINCT (user_id, product_id)),
         quantile_disc(unit_price, [0.245, 0.255, 0.495, 0.505, 0.745, 0.755]) FROM ({CLEAN_TRANSACTIONS})"""
     ((*counts, bounds),) = run_sql(shop_dir, exact)[1]
     profile = purchase_log.approx_log_profile(spark, shop_dir).first()

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank import NMF, SVD, TableStore, read_table
+from shelfrank import NMF, SVD, Ratings, TableStore, read_table
 from shelfrank.operators.relational import small_table
 from shelfrank.operators.shards import ShardedRatings
 from shelfrank.plans import recommenders
@@ -55,11 +55,11 @@ def test_factors_come_close_to_the_best_possible(fitted):
     assert_good_factors(type(model), matrix, left, right)
 
 
-@pytest.mark.parametrize("tile_steps", [200_000_000, 1_000], ids=["whole grid", "pruned"])
-def test_lists_rank_by_the_raw_product_and_report_it_clipped(spark, fitted, scalable_plans, tile_steps):
+@pytest.mark.parametrize("most_pairs", [200_000_000, 1_000], ids=["whole grid", "pruned"])
+def test_lists_rank_by_the_raw_product_and_report_it_clipped(spark, fitted, scalable_plans, most_pairs):
     model, users, products, matrix, left, right = fitted
     expected = best_unseen(users, products, left @ right.T, matrix > 0)
-    with settings(spark, {"spark.shelfrank.tile_steps": tile_steps}):
+    with settings(spark, {"spark.shelfrank.unpruned_pairs": most_pairs}):
         lists = model.recommend(model.known_users).drop("personalized")
         assert_same_rows(lists, [(*row[:3], min(5.0, max(1.0, row[3]))) for row in expected])
 
@@ -76,7 +76,7 @@ def test_approximate_lists_are_full_true_and_nearly_the_best(fitted):
 def test_predictions_are_clipped_and_neutral_for_strangers(spark, fitted):
     model, users, products, _, left, right = fitted
     stars = np.clip(left @ right.T, 1, 5)
-    expected = [(user, product, float(stars[u, p]), True) for u, user in enumerate(users) for p, product in enumerate(products[:3])]
+    expected = [(user, products[p], float(stars[u, p]), True) for u, user in enumerate(users) for p in range(3)]
     expected += [("stranger", products[0], 3.0, False), (users[0], "unrated", 3.0, False)]
     assert_same_rows(model.predict(small_table(spark, expected * 2, "user_id string, product_id string")), expected)
 
@@ -93,14 +93,17 @@ def test_fit_report_equals_the_dense_formula(fitted):
 
 def test_factors_do_not_depend_on_row_order_or_partitioning(spark, shop_dir, fitted):
     model, users, products, _, left, right = fitted
-    shuffled = read_table(spark, shop_dir, "interactions").repartition(5, "rated_at").sortWithinPartitions(F.desc("rating"))
+    rows = read_table(spark, shop_dir, "interactions")
+    shuffled = rows.repartition(5, "rated_at").sortWithinPartitions(F.desc("rating"))
     with settings(spark, {"spark.sql.shuffle.partitions": 3}):
         again = factor_matrices(type(model).fit(shuffled).save(TableStore(spark)), users, products)
     np.testing.assert_allclose(np.vstack(again), np.vstack([left, right]), rtol=0, atol=1e-9)
 
 
 @pytest.mark.parametrize("model_type", [SVD, NMF])
-def test_long_histories_are_split_over_shards_without_harm(spark, odd_dir, store, tiny_tasks, scalable_plans, model_type):
+def test_long_histories_are_split_over_shards_without_harm(
+    spark, odd_dir, store, tiny_tasks, scalable_plans, model_type
+):
     users, products, matrix = dense_ratings(odd_dir)
     table = model_type.fit(read_table(spark, odd_dir, "interactions")).save(store)
     assert_good_factors(model_type, matrix, *factor_matrices(table, users, products))
@@ -110,6 +113,8 @@ DEGENERATE = {
     "one cell": np.array([[4.0]]),
     "all alike": np.full((9, 7), 5.0),
     "no overlap": np.eye(8) * 3,
+    "two tastes": np.kron([[4.3, 1.1], [0.0, 3.7]], np.ones((40, 35))),
+    "one large rating": np.diag([900, 1, 2, 3, 4, 5]) + np.eye(6, k=1),
     "one huge rating": np.diag([1e6, 1, 2, 3, 4, 5]) + np.eye(6, k=1),
 }
 
@@ -117,7 +122,8 @@ DEGENERATE = {
 @pytest.mark.parametrize("shape", DEGENERATE)
 def test_degenerate_matrices_still_get_their_full_rank(spark, tmp_path, shape):
     cells = DEGENERATE[shape]
-    data_dir = write_tables(tmp_path, interactions=[(f"U{u}", f"P{p}", cells[u, p]) for u, p in zip(*np.nonzero(cells))])
+    rows = [(f"U{u}", f"P{p}", cells[u, p]) for u, p in zip(*np.nonzero(cells))]
+    data_dir = write_tables(tmp_path, interactions=rows)
     users, products, matrix = dense_ratings(data_dir)
     for model_type, job in ((SVD, recommenders.svd_fit), (NMF, recommenders.nmf_fit)):
         assert_good_factors(model_type, matrix, *factor_matrices(job(spark, data_dir), users, products))
@@ -128,7 +134,7 @@ def test_no_shard_holds_much_more_than_its_share_and_many_summaries_add_up(spark
         "IF(id % 3 = 0, 0, id % 1500) AS user_id", "IF(id % 6 = 0, 0, id) AS product_id", "1.0D AS rating"
     )
     with settings(spark, {"spark.shelfrank.shard_ratings": 200}):
-        shards = ShardedRatings(rows)
+        shards = ShardedRatings(Ratings.of(rows), with_repeats=True)
     n_shards = shards.n_shards
     sizes = shards.step(lambda shard: {"summary": np.eye(n_shards)[shard.number] * len(shard.ratings)}).summary()
     assert n_shards == 70 and sizes.sum() == 14_000 and sizes.max() < 2 * 200

@@ -3,6 +3,7 @@ from collections import defaultdict
 import pytest
 
 from shelfrank import Hybrid, ItemCF, fit_models
+from shelfrank.models.lineup import recommend_all
 from shelfrank.operators.serving import route_requests, serve_requests
 from shelfrank.plans import recommenders
 from shelfrank.plans.serving_sql import ONBOARDING_RECOMMEND, REQUEST_FILTERS
@@ -56,6 +57,18 @@ def test_hybrid_job_stores_member_lists_and_their_blend(spark, odd_dir, store, m
     assert_same_rows(depths, [("content", 30), ("svd", 30), ("ncf", 30)])
 
 
+def test_models_that_are_run_together_give_the_lists_they_give_alone(models, rankings):
+    users = models["svd"].known_users
+    together = recommend_all({key: models[key] for key in ("svd", "hybrid")}, users, 4)
+    assert_same_rows(together["hybrid"], models["hybrid"].recommend(users, 4))
+    expected = [
+        (user, rank, *entry, True)
+        for (user,) in users.collect()
+        for rank, entry in enumerate(rankings["svd", user][:4], start=1)
+    ]
+    assert_same_rows(together["svd"], expected)
+
+
 def test_hybrid_predictions_are_the_weighted_mean(spark, odd_dir, models):
     pairs = read_table(spark, odd_dir, "rating_feedback")
     own = [{row[:2]: row.prediction for row in models[key].predict(pairs).collect()} for key in WEIGHTS]
@@ -82,11 +95,13 @@ def test_a_hybrid_takes_fitted_and_unfitted_members_and_checks_its_weights(model
 def test_requests_get_their_models_pool_after_their_filters(spark, odd_dir, models, rankings, scalable_plans):
     requests, interactions, products = read_tables(spark, odd_dir, "rec_requests", "interactions", "products")
     routed = materialize(route_requests(requests, interactions, products))
-    allowed = set(run_sql(odd_dir, f"SELECT request_id, product_id FROM rec_requests, products WHERE {REQUEST_FILTERS}")[1])
+    passing = f"SELECT request_id, product_id FROM rec_requests, products WHERE {REQUEST_FILTERS}"
+    allowed = set(run_sql(odd_dir, passing)[1])
     as_forms = """SELECT request_id AS form_id, categories AS declared_categories, NULL::VARCHAR AS brand_pref,
         NULL::DOUBLE AS max_price, 999 AS top_k FROM rec_requests"""
     cold = defaultdict(list)
-    for request, _, product, score, _ in sorted(run_sql(odd_dir, f"WITH onboarding_forms AS ({as_forms}) FROM ({ONBOARDING_RECOMMEND})")[1]):
+    _, cold_rows = run_sql(odd_dir, f"WITH onboarding_forms AS ({as_forms}) FROM ({ONBOARDING_RECOMMEND})")
+    for request, _, product, score, _ in sorted(cold_rows):
         cold[request].append((product, score))
 
     def answer(request):

@@ -39,6 +39,7 @@ STATED_IN_SQL = {
     preparation.item_features: preparation_sql.ITEM_FEATURES,
     preparation.feature_vocabulary: preparation_sql.FEATURE_VOCABULARY,
     preparation.rating_matrix: preparation_sql.RATING_MATRIX,
+    preparation.category_preferences: preparation_sql.CATEGORY_PREFERENCES,
     preparation.id_index: preparation_sql.ID_INDEX,
     preparation.split_summary: preparation_sql.SPLIT_SUMMARY,
     profiling.dataset_summary: profiling_sql.DATASET_SUMMARY,
@@ -50,10 +51,12 @@ STATED_IN_SQL = {
     profiling.rating_histogram: profiling_sql.RATING_HISTOGRAM,
     profiling.most_rated_products: profiling_sql.MOST_RATED_PRODUCTS,
     profiling.occupancy_block: profiling_sql.OCCUPANCY_BLOCK,
+    profiling.price_tiers: profiling_sql.PRICE_TIERS,
     profiling.rating_by_category_tier: profiling_sql.RATING_BY_CATEGORY_TIER,
     similarity.similarity_join: similarity_sql.SIMILARITY_JOIN,
     similarity.cosine_similar_products: similarity_sql.COSINE_SIMILAR_PRODUCTS,
     similarity.jaccard_similar_products: similarity_sql.JACCARD_SIMILAR_PRODUCTS,
+    similarity.category_anchors: similarity_sql.CATEGORY_ANCHORS,
     similarity.similar_items: similarity_sql.SIMILAR_ITEMS,
     similarity.user_neighbors: similarity_sql.USER_NEIGHBORS,
     similarity.item_neighbors: similarity_sql.ITEM_NEIGHBORS,
@@ -87,6 +90,7 @@ STATED_IN_SQL = {
     evaluation.model_ranks: evaluation_sql.MODEL_RANKS,
     evaluation.best_model_per_metric: evaluation_sql.BEST_MODEL_PER_METRIC,
     evaluation.catalog_coverage: evaluation_sql.CATALOG_COVERAGE,
+    evaluation.item_share: evaluation_sql.ITEM_SHARE,
     evaluation.list_novelty: evaluation_sql.LIST_NOVELTY,
     evaluation.list_diversity: evaluation_sql.LIST_DIVERSITY,
     evaluation.feature_diversity: evaluation_sql.FEATURE_DIVERSITY,

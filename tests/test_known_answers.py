@@ -139,8 +139,21 @@ def test_blocked_products_and_own_lengths_apply_to_known_and_unknown_users(spark
     assert_lists(lists, U1={"P5": 2.289012}, new={"P3": 3, "P2": 2})
 
 
+def test_new_users_get_their_categories_or_else_the_most_popular(spark, products):
+    layout = "form_id int, declared_categories array<string>, brand_pref string, max_price double, top_k int"
+    forms = [(1, ["B"], None, None, 3), (2, ["B", "B"], "nobody", None, 2), (3, ["B"], "z", 10, 3), (4, [], "x", 1, 2)]
+    lists = Onboarding(products).recommend(small_table(spark, forms, layout))
+    assert_lists(
+        lists.withColumn("user_id", F.concat("route", "form_id")),
+        onboarding1={"P4": 0.924570, "P3": 0.825168, "P6": 0.740233},
+        onboarding2={"P4": 0.924570, "P3": 0.825168},
+        onboarding3={"P6": 0.740233},
+        popular4={"P6": 0.6, "P5": 0.5},
+    )
+
+
 def test_blend_scales_each_list_by_its_own_range(spark):
-    rows = [("U", "a", "P1", 10), ("U", "a", "P2", 6), ("U", "a", "P3", 2), ("U", "b", "P2", 0.9), ("U", "b", "P4", 0.1)]
+    rows = zip("UUUUU", "aaabb", ["P1", "P2", "P3", "P2", "P4"], [10, 6, 2, 0.9, 0.1])
     lists = small_table(spark, rows, "user_id string, member string, product_id string, score double")
     weight = F.when(F.col("member") == "a", 0.6).otherwise(0.4)
     assert_lists(ranking.blend(lists, ["user_id"], "member", weight, 4), U={"P2": 0.7, "P1": 0.6, "P3": 0, "P4": 0})
@@ -164,7 +177,8 @@ def test_rating_errors_take_a_missing_prediction_as_three(spark):
     test = small_table(spark, zip("UUU", "abc", [4, 4, 3]), "user_id string, product_id string, rating double")
     rows = [("m", "U", "b", 4), ("m", "U", "c", 5), *zip(["exact"] * 3, "UUU", "abc", [4, 4, 3])]
     predictions = small_table(spark, rows, "model string, user_id string, product_id string, prediction double")
-    errors = evaluation.rating_errors(small_table(spark, zip(["m", "exact", "mute"]), "model string"), predictions, test)
+    entrants = small_table(spark, zip(["m", "exact", "mute"]), "model string")
+    errors = evaluation.rating_errors(entrants, predictions, test)
     assert_same_rows(errors, [("m", (5 / 3) ** 0.5, 1.0), ("exact", 0.0, 0.0), ("mute", (2 / 3) ** 0.5, 2 / 3)])
 
 

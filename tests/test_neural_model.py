@@ -1,9 +1,11 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shelfrank import NeuralCF, TableStore, read_table
 from shelfrank.kernels import network
+from shelfrank.kernels.network_search import network_scorer
 from shelfrank.operators.feedback import distinct_events
 from shelfrank.operators.ratings import PAIR, valid_ratings
 from tests.support import assert_same_rows, best_unseen, dense_ratings, rows_of
@@ -27,6 +29,18 @@ def test_gradients_match_finite_differences():
             values[at] -= 1e-7
 
 
+@pytest.mark.parametrize("spread", [0.0, 0.01, 0.3, 5.0])
+def test_the_bound_that_skips_pairs_is_never_below_the_network(spread):
+    settings, random = network.NetworkSettings(n_factors=4, hidden=(9, 7, 5)), np.random.default_rng(1)
+    layers = settings.layers(3 * network.initial_layers(settings, 4.0)[0])
+    users, products = random.normal(size=(20, 8)), spread * random.normal(size=(300, 8))
+    scoring = network_scorer(layers, *(pa.table({"vector": side.tolist()}) for side in (users, products)), None)
+    rows, columns = np.divmod(np.arange(20 * 300), 300)
+    truth = network.to_rating(network.forward(layers, users[rows], products[scoring.order[columns]])[0])
+    np.testing.assert_allclose(scoring.refine(rows, columns), truth, atol=1e-12)
+    assert np.all(scoring.block(np.arange(20)).ravel() >= truth - 1e-12)
+
+
 @pytest.fixture(scope="module")
 def trained(spark, shop_dir):
     return NeuralCF.fit(read_table(spark, shop_dir, "interactions"))
@@ -44,8 +58,8 @@ def stored(spark, shop_dir, trained):
         return np.array([weights[name, str(key)] for key in keys])
 
     layers = [tensor(f"layer{number}", range(units)) for number, units in enumerate((64, 32, 16), start=1)]
-    head, product_gmf, product_mlp = tensor("head", [0])[0], tensor("product_gmf", products), tensor("product_mlp", products)
-    stars = []
+    product_gmf, product_mlp = tensor("product_gmf", products), tensor("product_mlp", products)
+    head, stars = tensor("head", [0])[0], []
     for user in users:
         deep = np.hstack([np.tile(weights["user_mlp", user], (len(products), 1)), product_mlp])
         for layer in layers:
@@ -70,7 +84,8 @@ def test_it_beats_the_mean_on_training_and_on_later_ratings(spark, shop_dir, tra
 
 def test_lists_are_the_best_unseen_by_the_stored_weights(stored, scalable_plans):
     model, users, products, matrix, stars = stored
-    assert_same_rows(model.recommend(model.known_users).drop("personalized"), best_unseen(users, products, stars, matrix > 0))
+    lists = model.recommend(model.known_users).drop("personalized")
+    assert_same_rows(lists, best_unseen(users, products, stars, matrix > 0))
 
 
 def test_predictions_follow_the_stored_weights(spark, shop_dir, stored):

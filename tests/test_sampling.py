@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 
 from shelfrank import NMF, evaluate_recommenders, generate_dataset, read_table, stratified_split
 from shelfrank.operators.relational import small_table
-from shelfrank.operators.sampling import preference_weighted_sample, sample_entities, split_sides, split_summary
+from shelfrank.operators.sampling import sample_entities, split_sides, split_summary
+from shelfrank.operators.weighted_sample import preference_weighted_sample
 from shelfrank.plans import preparation
 from shelfrank.session import materialize
 from shelfrank.sources.tables import conform
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, settings
 
 
 def assert_as_often_as_expected(count, n_trials, probability):
@@ -30,6 +31,13 @@ def test_split_keeps_every_row_and_holds_out_each_users_share(spark, odd_dir, st
     assert_same_rows(stratified_split(rows.repartition(5, "rating")), split)
 
 
+def test_histories_too_long_for_one_task_are_split_the_same_way(spark, odd_dir, scalable_plans):
+    rows = read_table(spark, odd_dir, "interactions")
+    with settings(spark, {"spark.shelfrank.window_rows": 12}):
+        across_tasks = stratified_split(rows)
+    assert_same_rows(across_tasks, stratified_split(rows))
+
+
 def test_split_favours_neither_repeated_nor_high_ratings(spark):
     rows = spark.range(30_000).selectExpr("id div 10 AS user_id", "least(id % 10, 4) AS product_id", "5.0D AS rating")
     held_out = dict(stratified_split(rows).where("split = 'test'").groupBy("product_id").count().collect())
@@ -77,6 +85,28 @@ def test_weighted_sample_orders_follow_the_exact_probabilities(spark):
         assert_as_often_as_expected(counts["top", first, second], n_shoppers, probability)
 
 
+def test_favourites_and_raffled_products_race_on_equal_terms(spark):
+    catalog = [(f"pet {n}", "Pets", score) for n, score in enumerate([3.0, 1.1, 1.0, 0.9, 0.9, 0.8, 0.8, 0.1])]
+    catalog += [(f"tool {n}", "Tools", 20.0) for n in range(4)]
+    products = small_table(spark, catalog, "product_id string, category string, popularity double")
+    weights = {id: popularity * (0.7 if category == "Pets" else 0.05) for id, category, popularity in catalog}
+    n_shoppers, total = 100_000, sum(weights.values())
+    shoppers = spark.range(n_shoppers).selectExpr("id AS user_id", "0.7D AS pref_pets", "0.05D AS pref_tools")
+    draws = preference_weighted_sample(shoppers, products, 2).groupBy("user_id").pivot("draw_no", [1, 2])
+    counts = Counter(row[1:] for row in draws.agg(F.max("product_id")).collect())
+    assert counts.total() == n_shoppers and set(counts) == set(permutations(weights, 2))
+    for (first, second), count in counts.items():
+        probability = weights[first] / total * weights[second] / (total - weights[first])
+        assert_as_often_as_expected(count, n_shoppers, probability)
+
+
+def test_weighted_sample_is_full_and_does_not_depend_on_row_order(spark, shop_dir, scalable_plans):
+    shoppers, products = read_table(spark, shop_dir, "shoppers"), read_table(spark, shop_dir, "products")
+    sample = preference_weighted_sample(shoppers, products, 5)
+    assert sample.groupBy("user_id").agg(F.count_distinct("product_id").alias("n")).where("n <> 5").isEmpty()
+    assert_same_rows(preference_weighted_sample(shoppers.repartition(3), products.repartition(5), 5), sample)
+
+
 def test_generated_shop_has_the_stated_shape_and_learnable_tastes(spark):
     shop = generate_dataset(spark, as_of=10**9)
     products, interactions = conform(shop.products, "products"), materialize(conform(shop.interactions, "interactions"))
@@ -85,7 +115,8 @@ def test_generated_shop_has_the_stated_shape_and_learnable_tastes(spark):
     assert catalog.price.min() >= 5 and catalog.avg_rating.between(2.5, 5).all() and catalog.popularity.max() == 1
     assert {len(set(tags.split("|"))) for tags in catalog.tags} == {2, 3, 4}
     people = shop.users.toPandas()
-    assert people.age.between(18, 64).all() and list(people.filter(like="pref_").sum(axis=1)) == pytest.approx([1] * 300)
+    assert people.age.between(18, 64).all()
+    assert list(people.filter(like="pref_").sum(axis=1)) == pytest.approx([1] * 300)
     history = interactions.toPandas()
     assert history.groupby("user_id").product_id.nunique().between(21, 35).all() and history.rating.between(1, 5).all()
     assert history.rated_at.between(10**9 - 90 * 86_400, 10**9).all()

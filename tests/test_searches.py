@@ -10,7 +10,8 @@ from hypothesis.extra.numpy import array_shapes, arrays
 from shelfrank import ItemCF, read_table
 from shelfrank.kernels.selection import Scoring, rank_scored_tile
 from shelfrank.kernels.sparse import SparseRows
-from shelfrank.operators.posting_search import DotProductSearch, WeightedMeanSearch
+from shelfrank.operators.asks import Asks
+from shelfrank.operators.posting_scores import DotProductSearch, WeightedMeanSearch
 from shelfrank.operators.relational import small_table
 from shelfrank.plans import preparation, recommenders, similarity
 from shelfrank.plans.preparation_sql import FEATURE_VOCABULARY, ITEM_FEATURES
@@ -69,7 +70,7 @@ def test_posting_searches_are_exact_under_skew_and_ties(spark, tiny_tasks, searc
     if search is WeightedMeanSearch:
         scores /= np.maximum((queries != 0) @ targets.T, 1e-9)
     found = search(
-        asks=spark.range(80).selectExpr("id AS query_id", "4 AS k"),
+        asks=Asks.of(spark.range(80).selectExpr("id AS query_id", "4 AS k")),
         queries=_entries(spark, queries, "query_id"),
         postings=_entries(spark, targets, "target_id"),
         hidden=_entries(spark, hidden, "query_id").selectExpr("query_id", "key AS target_id"),
@@ -84,7 +85,7 @@ def test_a_hot_key_full_of_ties_needs_no_second_pass(spark, tiny_tasks, monkeypa
     monkeypatch.setattr(DotProductSearch, "only", lambda *_: pytest.fail("searched the complete lists"))
     holders = spark.range(250).selectExpr("id", "0 AS key", "IF(id % 2 = 0, 0.5D, -0.5D) AS weight")
     found = DotProductSearch(
-        asks=holders.selectExpr("id AS query_id", "2 AS k"),
+        asks=Asks.of(holders.selectExpr("id AS query_id", "2 AS k")),
         queries=holders.withColumnRenamed("id", "query_id"),
         postings=holders.withColumnRenamed("id", "target_id"),
     ).exact()
@@ -103,7 +104,7 @@ def test_item_lists_that_keep_seen_products_leave_out_self_similarity(spark, odd
 
 
 def test_similarity_grid_scores_the_sample_in_the_whole_feature_space(spark, odd_dir):
-    drawn = {row.draw_no: row.id for row in preparation.sample_entities(spark, odd_dir).collect() if row.entity == "product"}
+    drawn = dict(preparation.sample_entities(spark, odd_dir).where("entity = 'product'").drop("entity").collect())
     values = {(product, feature): value for product, feature, value in run_sql(odd_dir, ITEM_FEATURES)[1]}
     features = [row[0] for row in run_sql(odd_dir, FEATURE_VOCABULARY)[1]]
 
@@ -125,10 +126,11 @@ def test_similarity_grid_scores_the_sample_in_the_whole_feature_space(spark, odd
 def test_approximate_neighbors_have_true_similarities_and_high_recall(spark, request, scalable_plans, folder):
     data_dir = request.getfixturevalue(folder)
     users, _, matrix = dense_ratings(data_dir)
-    centered = np.where(matrix > 0, matrix - matrix.sum(axis=1, keepdims=True) / (matrix > 0).sum(axis=1, keepdims=True), 0)
+    centered = np.where(matrix > 0, matrix - matrix.mean(axis=1, keepdims=True, where=matrix > 0), 0)
     lengths = np.linalg.norm(centered, axis=1, keepdims=True)
     unit = centered / np.where(lengths < 1e-9, np.inf, lengths)
-    truth = {(a, b): value for a, row in zip(users, unit @ unit.T) for b, value in zip(users, row) if a != b and value > 0}
+    alike = unit @ unit.T
+    truth = {(users[a], users[b]): alike[a, b] for a, b in zip(*np.nonzero(alike > 0)) if a != b}
     exact = [row for row in run_sql(data_dir, USER_NEIGHBORS)[1] if row[3] > 0]
     assert_near_best(similarity.approx_user_neighbors(spark, data_dir).collect(), exact, truth, 0.85)
 
@@ -136,7 +138,8 @@ def test_approximate_neighbors_have_true_similarities_and_high_recall(spark, req
 @pytest.mark.parametrize("folder", ["shop_dir", "odd_dir"])
 def test_approximate_content_lists_are_full_true_and_nearly_the_best(spark, request, scalable_plans, folder):
     data_dir = request.getfixturevalue(folder)
-    found, exact = recommenders.approx_content_recommend(spark, data_dir).collect(), run_sql(data_dir, CONTENT_RECOMMEND)[1]
+    found = recommenders.approx_content_recommend(spark, data_dir).collect()
+    _, exact = run_sql(data_dir, CONTENT_RECOMMEND)
     truth = {(user, product): score for user, product, score, _ in run_sql(data_dir, content_scores("shoppers"))[1]}
     assert len(found) == len(exact)
     assert_near_best([row[:4] for row in found if row[4]], [row[:4] for row in exact if row[4]], truth, 0.93)

@@ -36,7 +36,8 @@ def test_narrow_numbers_widen_and_zoned_times_become_utc(spark):
 def test_csv_round_trip_loses_nothing(spark, store):
     # Deliberately awkward text, made up for the test.
     dice, alphabet = random.Random(1), [*'",\\\r\n\t #a\'|', "\0", "\N{ZERO WIDTH NO-BREAK SPACE}", "\N{HERB}", "NULL"]
-    texts = [None, "", "x" * 50_000, *alphabet, *("".join(dice.choices(alphabet, k=dice.randint(2, 6))) for _ in range(4_000))]
+    mixed = ["".join(dice.choices(alphabet, k=dice.randint(2, 6))) for _ in range(4_000)]
+    texts = [None, "", "x" * 50_000, *alphabet, *mixed]
     numbers = [None, 0.1 + 0.2, -0.0, 5e-324, 1.7976931348623157e308, float("nan"), float("inf"), -float("inf")]
     rows = [(text, number, numbers[number % len(numbers)], texts[-number]) for number, text in enumerate(texts)]
     table = small_table(spark, [*rows, (None,) * 4], "first string, number bigint, value double, last string")
@@ -60,10 +61,10 @@ def test_a_folder_of_exports_loads_like_the_table_and_bad_lines_are_quarantined(
     folder = tmp_path / "tills"
     folder.mkdir()
     (folder / "till 1+2.csv").write_text("\r\n".join(EXPORT_LINES), encoding="utf-8", newline="")
-    from_table = purchase_log.invoice_file_ingest(spark, odd_dir, store.root).withColumn("file_name", F.lit("till 1+2.csv"))
+    from_table = purchase_log.invoice_file_ingest(spark, odd_dir, store.root)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 9_000}):
         from_files = purchase_log.invoice_file_ingest(spark, str(folder), store.root, from_csv=True)
-    assert_same_rows(from_files, from_table)
+    assert_same_rows(from_files, from_table.withColumn("file_name", F.lit("till 1+2.csv")))
     assert store.read("invoice_lines").count() == 7
     quarantine = store.read("quarantine").collect()
     assert len(quarantine) == len(EXPORT_LINES) - 9
@@ -90,7 +91,8 @@ def test_a_failed_write_leaves_the_old_table(spark, store):
 
 
 def test_a_report_is_one_csv_file_with_a_header(spark, store):
-    store.write_report("report", small_table(spark, [("b", 0.5), ("a", None)], "model string, figure double").repartition(2))
+    report = small_table(spark, [("b", 0.5), ("a", None)], "model string, figure double")
+    store.write_report("report", report.repartition(2))
     (file,) = Path(store.root).glob("report/*/*.csv")
     assert list(csv.reader(file.open())) == [["model", "figure"], ["a", ""], ["b", "0.5"]]
 
@@ -104,10 +106,11 @@ def test_a_folder_refuses_to_resume_another_run(spark, store):
 
 
 def test_upserts_write_only_changes_ignore_repeats_and_compact(spark, store):
-    table = KeyedTable(store, "counts", ["id"], {"n": F.sum("n")}, compact_every=2)
-    for version, ids in ((1, range(5)), (2, range(4, 6)), (2, range(9)), (3, range(1)), (4, range(5, 7))):
-        table.upsert(spark.range(ids.start, ids.stop).withColumn("n", F.lit(1)), version)
-    assert rows_of(table.read()) == [(0, 2), (1, 1), (2, 1), (3, 1), (4, 2), (5, 2), (6, 1)]
+    table = KeyedTable(store, "counts", ["id"], compact_every=2)
+    for version, ids in ((1, range(5)), (2, range(4, 6)), (2, range(4, 6)), (3, range(1)), (4, range(5, 7))):
+        table.upsert(spark.range(ids.start, ids.stop).withColumn("n", F.lit(version)), version)
+        assert table.read().groupBy("id").count().where("count > 1").isEmpty()
+    assert rows_of(table.read()) == [(0, 3), (1, 1), (2, 1), (3, 1), (4, 2), (5, 4), (6, 4)]
     assert list(store.versions("counts")) == [1, 3] and store.read("counts_changes").count() == 2
 
 

@@ -51,15 +51,17 @@ def test_every_reported_row_follows_from_the_stored_lists_and_predictions(odd_di
     store = resumed[0]
 
     def of_all_models(kind: str, columns: str) -> str:
-        parts = (f"SELECT '{model.name}' AS ranker, {columns} FROM {stored(store, f'{kind}_{key}')}" for key, model in MODELS.items())
-        return " UNION ALL ".join(parts)
+        tables = {model.name: stored(store, f"{kind}_{key}") for key, model in MODELS.items()}
+        return " UNION ALL ".join(f"SELECT '{name}' AS ranker, {columns} FROM {rows}" for name, rows in tables.items())
 
     def report(name: str) -> list[tuple]:
         return [(model, *map(float, figures)) for model, *figures in store.read_csv(name).collect()]
 
     lists = of_all_models("lists", "user_id, product_id, -rank::DOUBLE AS raw_score")
-    scores = f"({lists}) UNION ALL BY NAME ({of_all_models('predictions', 'user_id, product_id, prediction AS star_guess')})"
-    board = run_sql(odd_dir, on_the_split(store, evaluation_sql.RANKER_LEADERBOARD, candidate_scores=scores, blocked_products="FROM interactions LIMIT 0"))[1]
+    guesses = of_all_models("predictions", "user_id, product_id, prediction AS star_guess")
+    scores, nothing = f"({lists}) UNION ALL BY NAME ({guesses})", "FROM interactions LIMIT 0"
+    sql = on_the_split(store, evaluation_sql.RANKER_LEADERBOARD, candidate_scores=scores, blocked_products=nothing)
+    _, board = run_sql(odd_dir, sql)
     assert_same_rows(report("model_leaderboard"), [(*row[:-1], float(row[-1])) for row in board])
 
     shown = f"""SELECT row_number() OVER () AS list_id, user_id, ranker, 1 AS round_no, list(product_id) AS product_ids
