@@ -5,6 +5,7 @@ import sys
 from pyspark import cloudpickle
 
 from shelfrank.models import NMF, SVD, ContentModel, Hybrid, ItemCF, NeuralCF, Recommender, UserCF, fit_models
+from shelfrank.operators.bias import measure_bias
 from shelfrank.operators.evaluation import evaluate_recommenders
 from shelfrank.operators.onboarding import Onboarding
 from shelfrank.operators.ratings import Ratings
@@ -34,6 +35,7 @@ __all__ = [
     "evaluate_recommenders",
     "fit_models",
     "generate_dataset",
+    "measure_bias",
     "read_dataset",
     "read_table",
     "similarity_join",

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import time
 from collections.abc import Callable, Sequence
 from typing import get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.functions.hashing import DEFAULT_SEED
 from shelfrank.plans import (
     evaluation,
     feedback,
@@ -22,6 +24,7 @@ from shelfrank.plans import (
 )
 from shelfrank.session import build_session
 from shelfrank.sources.store import TableStore
+from shelfrank.sources.synthetic import generate_dataset
 
 _JOB_MODULES = (purchase_log, preparation, profiling, similarity, recommenders, serving, feedback, evaluation, study)
 
@@ -33,11 +36,29 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+def generate_shop(
+    spark: SparkSession,
+    data_dir: str,
+    n_products: int = 500,
+    n_users: int = 300,
+    n_interactions: int = 8_000,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Write made-up products, shoppers and interactions to try the jobs on. Existing tables are never replaced."""
+    shop = generate_dataset(spark, int(time.time()), n_products, n_users, n_interactions, seed)
+    for name, table in {"products": shop.products, "shoppers": shop.users, "interactions": shop.interactions}.items():
+        table.write.parquet(f"{data_dir}/{name}.parquet")
+    return profiling.dataset_summary(spark, data_dir)
+
+
+_COMMANDS = {**JOBS, "generate_shop": generate_shop}
+
+
 def _parser() -> argparse.ArgumentParser:
     """One subcommand per job, with one option per keyword argument."""
     parser = argparse.ArgumentParser(prog="shelfrank", description="Recommendation analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in _COMMANDS.items():
         command = commands.add_parser(name, help=inspect.getdoc(job).splitlines()[0], description=inspect.getdoc(job))
         command.add_argument("data_dir", help="folder with the input tables, each as <table>.parquet")
         command.add_argument("--output-dir", help="folder to store results in")
@@ -53,7 +74,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and show its first rows. The result of a job that stores nothing itself goes under its name."""
     options = vars(_parser().parse_args(arguments))
     name, output_dir = options.pop("job"), options.pop("output_dir")
-    job, spark = JOBS[name], build_session()
+    job, spark = _COMMANDS[name], build_session()
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, output_dir=output_dir, **options)
     elif output_dir:

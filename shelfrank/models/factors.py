@@ -34,7 +34,7 @@ _OVERSAMPLING = 30
 _SVD_MOST_PASSES = 30
 _SVD_TOLERANCE = 0.03
 _NMF_MOST_ITERATIONS = 300
-_NMF_TOLERANCE = 0.0075
+_NMF_TOLERANCE = 0.005
 _LOWEST_IDS_FIRST = 64
 
 # The two jobs that write out a finished iteration as ``user_factors`` and ``product_factors``.
@@ -94,6 +94,18 @@ def _leading_directions(shards: ShardedRatings, rank: int, most_passes: int, see
     return products, gram
 
 
+def _has_levelled_off(values: list[float], tolerance: float) -> bool:
+    """Whether a rising series has little left to gain, if its gains go on shrinking as they last did.
+
+    The last gain alone would not tell: on data without structure, gains are small but keep coming.
+    """
+    if len(values) < 3:
+        return False
+    earlier_gain, gain = np.diff(values[-3:])
+    allowed = tolerance * values[-1]
+    return gain <= allowed / 100 or (gain <= allowed and gain * gain <= allowed * (earlier_gain - gain))
+
+
 @dataclass(frozen=True, eq=False)
 class FactorModel(SingleModel):
     """Ranks by the raw dot product and, if ``clipped``, reports it held to the star scale."""
@@ -241,15 +253,15 @@ class NMF(FactorModel):
             return nonnegative_least_squares(gram, sums)
 
         products = NMF._start(shards, rank, seed)
-        product_gram, captured = products.gram(), 0.0
+        product_gram, captured = products.gram(), [0.0]
         for _ in range(_NMF_MOST_ITERATIONS):
             sums = shards.round_trip(products, partial(nonnegative_least_squares, product_gram)).stored()
             user_gram = sums.gram()
             products = shards.total(sums, partial(solve_block, user_gram)).stored()
+            product_gram = products.gram()
             # After a least squares step, the squared error has fallen by exactly the squared norm of the fit.
-            product_gram, previous = products.gram(), captured
-            captured = np.sum(user_gram * product_gram)
-            if captured - previous <= _NMF_TOLERANCE * captured:
+            captured.append(np.sum(user_gram * product_gram))
+            if _has_levelled_off(captured, _NMF_TOLERANCE):
                 break
         users = shards.to_users(products, partial(nonnegative_least_squares, product_gram))
         return {

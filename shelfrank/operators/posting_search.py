@@ -196,7 +196,7 @@ class PostingSearch(ABC):
             pieces_needed(load.own_entries + received, limits.tile_entries),
             pieces_needed(load.light_steps + load.hot_steps, n_stripes * limits.tile_steps),
         )
-        return Grid.filling(self.postings.sparkSession, n_blocks, n_stripes)
+        return Grid(n_blocks, n_stripes).filling(self.postings.sparkSession.sparkContext.defaultParallelism)
 
     def _all_lists(self, grid: Grid) -> dict[str, DataFrame]:
         postings = _packed(grid.in_stripes(self.postings), ["key", "stripe"], "target_id")

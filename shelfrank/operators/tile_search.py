@@ -91,6 +91,10 @@ class TileSearch:
     def _spark(self) -> SparkSession:
         return self.targets.sparkSession
 
+    @property
+    def _cores(self) -> int:
+        return self._spark.sparkContext.defaultParallelism
+
     @cached_property
     def _limits(self) -> TaskSizes:
         return TaskSizes.of(self._spark)
@@ -138,7 +142,9 @@ class TileSearch:
     def _on_grid(self, stripe_size: int) -> DataFrame:
         """Every query meets all targets, a stripe at a time."""
         n_blocks = pieces_needed(self.asks.n_queries, self._limits.tile_queries)
-        grid = Grid.filling(self._spark, n_blocks, pieces_needed(self.n_targets, stripe_size))
+        # One more block costs a copy of the targets, and one more stripe costs a set of lists to merge.
+        few_queries = 2 * self.asks.n_queries * self.asks.longest * len(self.scorers) < self.n_targets
+        grid = Grid(n_blocks, pieces_needed(self.n_targets, stripe_size)).filling(self._cores, by_stripes=few_queries)
         parts = {"queries": self.asks.rows, "targets": self.targets, "hidden": self.hidden}
         placed = {name: grid.in_tiles(part) for name, part in parts.items() if part is not None}
         found = self._rank_tiles(grid.n_tiles, placed)
@@ -146,8 +152,7 @@ class TileSearch:
 
     def _in_cells(self, cells: Cells, visits: DataFrame, n_visits: int) -> DataFrame:
         """Each query's best in each cell that it visits. A much visited cell is copied to several tiles."""
-        cores = self._spark.sparkContext.defaultParallelism
-        per_tile = min(self._limits.tile_queries, pieces_needed(n_visits, cores))
+        per_tile = min(self._limits.tile_queries, pieces_needed(n_visits, self._cores))
         copies = visits.groupBy("cell").agg(F.ceil(F.count("*") / per_tile).alias("n_copies"))
         first_tile = F.col("cell") * _TILES_PER_CELL
         own_tile = first_tile + bucket(F.col("n_copies"), "query_id")

@@ -11,7 +11,7 @@ from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -41,11 +41,12 @@ class Grid:
     n_blocks: int
     n_stripes: int
 
-    @classmethod
-    def filling(cls, spark: SparkSession, n_blocks: int, n_stripes: int) -> Grid:
-        """A grid with at least so many blocks that its last wave of tiles keeps most cores busy."""
-        cores = spark.sparkContext.defaultParallelism
-        return cls(max(n_blocks, pieces_needed(n_blocks * n_stripes, cores) * cores // n_stripes), n_stripes)
+    def filling(self, cores: int, by_stripes: bool = False) -> Grid:
+        """The grid with so many more blocks, or stripes, that its last wave of tiles keeps most cores busy."""
+        n_slots = pieces_needed(self.n_tiles, cores) * cores
+        if by_stripes:
+            return Grid(self.n_blocks, n_slots // self.n_blocks)
+        return Grid(n_slots // self.n_stripes, self.n_stripes)
 
     @property
     def n_tiles(self) -> int:

@@ -75,7 +75,8 @@ class _Raffle:
 
     def _figure(self, name: str) -> Column:
         """One of the per-category figures, for the row's ``category_no``."""
-        return F.coalesce(*(F.when(F.col("category_no") == row.category_no, row[name]) for row in self._categories))
+        entries = (F.lit(value) for row in self._categories for value in (row.category_no, row[name]))
+        return F.create_map(*entries)[F.col("category_no")]
 
     def draws(self, racers: DataFrame, n_draws: int, seed: int) -> DataFrame:
         """Each racer's first draws with their times. The last has no product: it marks how far the race is known."""
@@ -89,8 +90,7 @@ class _Raffle:
         time = F.sum("wait").over(Window.partitionBy("user_id").orderBy("step"))
         drawn = (
             racers.withColumn("running_paces", running_paces)
-            .where(total_pace > 0)
-            .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(n_draws))))
+            .withColumn("step", F.explode(F.when(total_pace > 0, F.sequence(F.lit(0), F.lit(n_draws)))))
             .withColumns({"point": luck["category"] * total_pace, "wait": -F.log(luck["wait"]) / total_pace})
             .withColumn("category_no", F.coalesce(*hits))
             .withColumns({"ticket": ticket, "interest": F.col("interests")[F.col("category_no")]})

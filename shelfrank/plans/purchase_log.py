@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +9,10 @@ from shelfrank.functions import text
 from shelfrank.models import UserCF
 from shelfrank.operators import profiling, transactions
 from shelfrank.operators.relational import lookup, stack
-from shelfrank.session import materialize, run_together
+from shelfrank.session import materialize
 from shelfrank.sources.invoice_files import parse_invoice_lines, read_export_folder
 from shelfrank.sources.store import TableStore
-from shelfrank.sources.tables import read_table
+from shelfrank.sources.tables import read_table, spread
 
 
 def invoice_file_ingest(
@@ -25,7 +23,10 @@ def invoice_file_ingest(
     The lines come from the ``invoice_exports`` table or, with ``from_csv``, from the CSV files in ``data_dir``.
     Returns every line with its status.
     """
-    exports = read_export_folder(spark, data_dir) if from_csv else read_table(spark, data_dir, "invoice_exports")
+    if from_csv:
+        exports = read_export_folder(spark, data_dir)
+    else:
+        exports = spread(read_table(spark, data_dir, "invoice_exports"))
     parsed, store = parse_invoice_lines(exports), TableStore(spark, output_dir)
     is_ok = F.col("status") == "ok"
     parsed = materialize(parsed.withColumn("raw_line", F.when(~is_ok, F.col("raw_line"))))
@@ -50,7 +51,7 @@ def purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_core(spark: SparkSession, data_dir: str, max_users: int = 500, max_products: int = 500) -> DataFrame:
     """The dense core of the log, the busiest customers by the most widely bought products, rated on its own scale."""
     totals = materialize(purchase_totals(spark, data_dir).select("user_id", "product_id", "quantity"))
-    return transactions.implicit_ratings(materialize(transactions.active_core(totals, max_users, max_products)))
+    return transactions.implicit_ratings(transactions.active_core(totals, max_users, max_products))
 
 
 def keyword_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,14 +86,8 @@ def log_to_dataset(
 def log_to_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
     """Store, for every customer in the log, the products they have not bought that similar customers did."""
     dataset = transactions.dataset_from_transactions(read_table(spark, data_dir, "invoice_lines"))
-
-    def lists() -> DataFrame:
-        model = UserCF.fit(dataset.interactions)
-        return model.recommend(model.known_users, k)
-
-    names = partial(materialize, dataset.products.select("product_id", "product_name", "category"))
-    parts = run_together(spark, {"lists": lists, "names": names})
-    named = lookup(parts["lists"], parts["names"], "product_id")
+    model = UserCF.fit(dataset.interactions)
+    named = lookup(model.recommend(model.known_users, k), dataset.products, "product_id")
     columns = ["user_id", "rank", "product_id", "product_name", "category", "score"]
     return TableStore(spark, output_dir).write("log_recommendations", named.select(columns))
 

@@ -16,7 +16,7 @@ from shelfrank.operators.relational import small_table, stack_labelled
 from shelfrank.operators.sampling import TEST, TRAIN, split_sides, stratified_split
 from shelfrank.operators.transactions import dataset_from_transactions
 from shelfrank.plans import preparation, profiling, similarity
-from shelfrank.session import materialize, run_together
+from shelfrank.session import run_together
 from shelfrank.sources.store import TableStore
 from shelfrank.sources.tables import read_table, read_tables
 
@@ -93,7 +93,7 @@ class Comparison:
 
     def bias_report(self, lists: DataFrame) -> DataFrame:
         """Coverage, novelty and diversity of lists that were made for all users."""
-        return bias.bias_report(self._entrants, lists, self._train, self._products)
+        return bias.bias_report(self._entrants, lists, users=self._train, train=self._train, products=self._products)
 
 
 def model_leaderboard(
@@ -122,7 +122,7 @@ def log_leaderboard(
     """From the raw purchase log, save how well the content and neighbourhood models predict held-out purchases."""
     store = TableStore(spark, output_dir)
     dataset = dataset_from_transactions(read_table(spark, data_dir, "invoice_lines"))
-    comparison = Comparison(store, dataset.interactions, materialize(dataset.products), ["cb", "ucf", "icf"], seed)
+    comparison = Comparison(store, dataset.interactions, dataset.products, ["cb", "ucf", "icf"], seed)
     outputs = comparison.run_models(all_users=False, predict=True)
     return store.write_report("log_leaderboard", comparison.leaderboard(**outputs))
 

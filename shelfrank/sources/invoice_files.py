@@ -49,12 +49,18 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def _unquoted(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def _typed(field: StructField) -> Column:
+def _split_fields(line: Column) -> Column:
+    """A line's fields as text, or null if its quoting is broken. Most lines have no quotes and need no pattern."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, F.transform(quoted, _unquoted))
+
+
+def _typed(text: Column, field: StructField) -> Column:
     form = _FORMS.get(field.dataType.simpleString())
-    text = F.col(f"text.{field.name}")
     return F.regexp_extract(text, form, 1).try_cast(field.dataType) if form else text
 
 
@@ -64,19 +70,15 @@ def parse_invoice_lines(exports: DataFrame) -> DataFrame:
     The status is 'bad_shape' for broken quoting or a wrong number of fields, 'bad_value' for a number or
     time that is not written in its form, and otherwise 'ok'. The fields of a bad line are all null.
     """
-    fields = StructType.fromDDL(SCHEMAS["invoice_lines"]).fields
-    line = F.col("raw_line")
-    well_shaped = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(fields) - 1}}}\z")
-    pieces = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    texts = [_unquoted(F.get("pieces", number)).alias(field.name) for number, field in enumerate(fields)]
-    unreadable = [F.col(f"text.{field.name}").isNotNull() & F.col(field.name).isNull() for field in fields]
-    status = F.when(F.col("pieces").isNull(), "bad_shape").when(F.greatest(*unreadable), "bad_value").otherwise("ok")
+    fields, line = StructType.fromDDL(SCHEMAS["invoice_lines"]).fields, F.col("raw_line")
+    texts = [F.nullif(F.get("texts", number), F.lit("")) for number in range(len(fields))]
+    misshapen = ~F.array_size("texts").eqNullSafe(len(fields))
+    unreadable = F.greatest(*(text.isNotNull() & F.col(field.name).isNull() for text, field in zip(texts, fields)))
     return (
         exports.where((line != "") & ~line.startswith(HEADER_START))
-        .withColumn("pieces", F.when(well_shaped, pieces))
-        .withColumn("text", F.struct(*texts))
-        .withColumns({field.name: _typed(field) for field in fields})
-        .withColumn("status", status)
+        .withColumn("texts", _split_fields(line))
+        .withColumns({field.name: _typed(text, field) for text, field in zip(texts, fields)})
+        .withColumn("status", F.when(misshapen, "bad_shape").when(unreadable, "bad_value").otherwise("ok"))
         .select(
             "line_id",
             "file_name",

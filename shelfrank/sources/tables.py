@@ -103,6 +103,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), name)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan with fewer splits than cores over all of them, ahead of costly work per row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables, all checked before any of them is used."""
     return list(run_together(spark, {name: partial(read_table, spark, data_dir, name) for name in names}).values())

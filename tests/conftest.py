@@ -1,28 +1,10 @@
 import os
-import re
 
 import pytest
-from pyspark.sql.classic.dataframe import DataFrame
 
 from shelfrank import TableStore, build_session
 from tests import odd_shop
-from tests.support import settings, write_tables
-
-# Task sizes under which a few hundred rows already need tiles, stripes, cells, heads and split histories.
-TINY_TASKS = {
-    "tile_queries": 30,
-    "tile_targets": 9,
-    "tile_entries": 300,
-    "tile_steps": 200,
-    "unpruned_pairs": 200,
-    "unpruned_steps": 200,
-    "query_steps": 300,
-    "hot_key": 24,
-    "head": 12,
-    "long_row": 12,
-    "window_rows": 12,
-    "shard_ratings": 200,
-}
+from tests.support import cut_up_as_at_scale, refusing_unscalable_plans, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +15,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "4",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "2m",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
@@ -64,22 +48,11 @@ def store(spark, tmp_path):
 
 @pytest.fixture
 def tiny_tasks(spark):
-    with settings(spark, {f"spark.shelfrank.{name}": size for name, size in TINY_TASKS.items()}):
+    with cut_up_as_at_scale(spark):
         yield
 
 
 @pytest.fixture
-def scalable_plans(monkeypatch):
-    """Fail on any plan with a join without keys, a window without partitions or a row-at-a-time Python function."""
-    unscalable = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|windowspecdefinition\([^,]* (ASC|DESC)")
-
-    def checked(action):
-        def run(table, *arguments):
-            assert not unscalable.search(table._jdf.queryExecution().sparkPlan().toString())
-            return action(table, *arguments)
-
-        return run
-
-    monkeypatch.setattr(DataFrame, "checkpoint", checked(DataFrame.checkpoint))
-    monkeypatch.setattr(DataFrame, "collect", checked(DataFrame.collect))
-    monkeypatch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
+def scalable_plans():
+    with refusing_unscalable_plans():
+        yield

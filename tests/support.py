@@ -1,5 +1,6 @@
 """Helpers for writing input tables and comparing results."""
 
+import re
 from contextlib import contextmanager
 from itertools import groupby
 from pathlib import Path
@@ -9,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame
 
 from shelfrank import TableStore
 from shelfrank.sources.tables import SCHEMAS
@@ -19,6 +20,22 @@ LAYOUTS = SCHEMAS | {
     "embeddings": "vec_id bigint, embedding array<float>",
 }
 
+# Task sizes under which a few hundred rows already need tiles, stripes, cells, heads and split histories.
+TINY_TASKS = {
+    "tile_queries": 30,
+    "tile_targets": 9,
+    "tile_entries": 300,
+    "tile_steps": 200,
+    "unpruned_pairs": 200,
+    "unpruned_steps": 200,
+    "query_steps": 300,
+    "hot_key": 24,
+    "head": 12,
+    "long_row": 12,
+    "window_rows": 12,
+    "shard_ratings": 200,
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -124,6 +141,29 @@ def settings(spark, values: dict):
                 spark.conf.set(key, value)
 
 
+def cut_up_as_at_scale(spark):
+    return settings(spark, {f"spark.shelfrank.{name}": size for name, size in TINY_TASKS.items()})
+
+
+@contextmanager
+def refusing_unscalable_plans():
+    """Fail on any plan with a join without keys, a window without partitions or a row-at-a-time Python function."""
+    unscalable = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|windowspecdefinition\([^,]* (ASC|DESC)")
+
+    def checked(action):
+        def run(table, *arguments):
+            assert not unscalable.search(table._jdf.queryExecution().sparkPlan().toString())
+            return action(table, *arguments)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", checked(DataFrame.checkpoint))
+        patch.setattr(DataFrame, "collect", checked(DataFrame.collect))
+        patch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
+        yield
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

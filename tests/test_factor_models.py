@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank import NMF, SVD, Ratings, TableStore, read_table
+from shelfrank.kernels.linear import nonnegative_least_squares
 from shelfrank.operators.relational import small_table
 from shelfrank.operators.shards import ShardedRatings
 from shelfrank.plans import recommenders
@@ -129,6 +130,23 @@ def test_degenerate_matrices_still_get_their_full_rank(spark, tmp_path, shape):
         assert_good_factors(model_type, matrix, *factor_matrices(job(spark, data_dir), users, products))
 
 
+def test_ratings_without_structure_are_fitted_nearly_as_well_as_by_300_iterations(spark, tmp_path):
+    random = np.random.default_rng(5)
+    rated = random.random((200, 200)) < 0.1
+    data_dir = write_tables(tmp_path, interactions=[(f"U{u}", f"P{p}", 4.5) for u, p in zip(*np.nonzero(rated))])
+    users, products, matrix = dense_ratings(data_dir)
+
+    def captured(left, right):
+        return np.sum(matrix**2) - np.sum((matrix - left @ right.T) ** 2)
+
+    right = random.random((len(products), 15))
+    for _ in range(300):
+        left = nonnegative_least_squares(right.T @ right, matrix @ right)
+        right = nonnegative_least_squares(left.T @ left, matrix.T @ left)
+    fitted = factor_matrices(recommenders.nmf_fit(spark, data_dir), users, products)
+    assert captured(*fitted) >= 0.99 * captured(left, right)
+
+
 def test_no_shard_holds_much_more_than_its_share_and_many_summaries_add_up(spark):
     rows = spark.range(14_000).selectExpr(
         "IF(id % 3 = 0, 0, id % 1500) AS user_id", "IF(id % 6 = 0, 0, id) AS product_id", "1.0D AS rating"

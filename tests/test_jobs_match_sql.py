@@ -1,6 +1,6 @@
 """Every job whose result SQL can state must equal that SQL, on ordinary, awkward and empty tables."""
 
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -23,8 +23,7 @@ from shelfrank.plans import (
     similarity,
     similarity_sql,
 )
-from shelfrank.session import run_together
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql, cut_up_as_at_scale, refusing_unscalable_plans, settings
 
 STATED_IN_SQL = {
     purchase_log.invoice_file_ingest: purchase_log_sql.INVOICE_FILE_INGEST,
@@ -113,26 +112,62 @@ SEARCHES = [
 ]
 
 
+def check_selected_jobs(request, spark, data_dir) -> dict:
+    """Check the jobs of all selected tests that use the calling fixture, several at a time to keep the cores busy.
+
+    Each outcome is a future, so a job's failure is raised by its own test.
+    """
+
+    def check(job):
+        result = job(spark, data_dir)
+        if job in STATED_IN_SQL:
+            assert_matches_sql(result, data_dir, STATED_IN_SQL[job])
+        else:
+            result.collect()
+
+    jobs = [test.callspec.params["job"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {job: pool.submit(check, job) for job in reversed(jobs)}
+
+
+@pytest.fixture(scope="module")
+def checked_on_the_shop(request, spark, shop_dir):
+    with refusing_unscalable_plans():
+        return check_selected_jobs(request, spark, shop_dir)
+
+
+@pytest.fixture(scope="module")
+def checked_on_odd_rows(request, spark, odd_dir):
+    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+        return check_selected_jobs(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def checked_in_tiny_tasks(request, spark, odd_dir):
+    with cut_up_as_at_scale(spark), refusing_unscalable_plans():
+        return check_selected_jobs(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def checked_on_empty_tables(request, spark, empty_dir):
+    return check_selected_jobs(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("job", STATED_IN_SQL)
-def test_on_the_shop(spark, shop_dir, scalable_plans, job):
-    assert_matches_sql(job(spark, shop_dir), shop_dir, STATED_IN_SQL[job])
+def test_on_the_shop(checked_on_the_shop, job):
+    checked_on_the_shop[job].result()
 
 
 @pytest.mark.parametrize("job", STATED_IN_SQL)
-def test_on_odd_rows_in_another_time_zone(spark, odd_dir, job):
-    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        assert_matches_sql(job(spark, odd_dir), odd_dir, STATED_IN_SQL[job])
+def test_on_odd_rows_in_another_time_zone(checked_on_odd_rows, job):
+    checked_on_odd_rows[job].result()
 
 
 @pytest.mark.parametrize("job", SEARCHES)
-def test_searches_stay_exact_when_cut_up_as_at_scale(spark, odd_dir, tiny_tasks, scalable_plans, job):
-    assert_matches_sql(job(spark, odd_dir), odd_dir, STATED_IN_SQL[job])
+def test_searches_stay_exact_when_cut_up_as_at_scale(checked_in_tiny_tasks, job):
+    checked_in_tiny_tasks[job].result()
 
 
-@pytest.mark.parametrize("module", sorted({job.__module__ for job in JOBS.values()}))
-def test_every_job_runs_on_empty_tables(spark, empty_dir, module):
-    def check(job):
-        result = job(spark, empty_dir)
-        return assert_matches_sql(result, empty_dir, STATED_IN_SQL[job]) if job in STATED_IN_SQL else result.collect()
-
-    run_together(spark, {name: partial(check, job) for name, job in JOBS.items() if job.__module__ == module})
+@pytest.mark.parametrize("job", JOBS.values())
+def test_on_empty_tables(checked_on_empty_tables, job):
+    checked_on_empty_tables[job].result()

@@ -4,7 +4,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank import NMF, evaluate_recommenders, generate_dataset, read_table, stratified_split
+from shelfrank import NMF, evaluate_recommenders, generate_dataset, measure_bias, read_table, stratified_split
 from shelfrank.operators.relational import small_table
 from shelfrank.operators.sampling import sample_entities, split_sides, split_summary
 from shelfrank.operators.weighted_sample import preference_weighted_sample
@@ -122,5 +122,8 @@ def test_generated_shop_has_the_stated_shape_and_learnable_tastes(spark):
     assert history.rated_at.between(10**9 - 90 * 86_400, 10**9).all()
 
     sides = split_sides(stratified_split(interactions))
-    board = evaluate_recommenders({"NMF": NMF.fit(sides["train"])}, sides["test"], n_samples=200).first()
+    models = {"NMF": NMF.fit(sides["train"])}
+    board = evaluate_recommenders(models, sides["test"], n_samples=200).first()
     assert board.n_users == 200 and board.precision_at_10 > 0.07
+    bias = measure_bias(models, sides["train"], products, n_samples=50).first()
+    assert bias.n_users == 50 and 0.2 < bias.coverage < 0.5 and 7 < bias.novelty < 9 and 0.5 < bias.diversity < 0.9

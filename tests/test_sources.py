@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from shelfrank import read_table
+from shelfrank import read_dataset, read_table
 from shelfrank.cli import main
 from shelfrank.operators.relational import small_table
 from shelfrank.plans import preparation, purchase_log, purchase_log_sql
@@ -119,3 +119,12 @@ def test_command_line_passes_options_and_stores_the_result(odd_dir, store, capsy
     assert store.read("most_rated_products").count() == 2 and "n_ratings" in capsys.readouterr().out
     main(["stratified_split", odd_dir, "--test-share", "0.5", "--output-dir", store.root])
     assert store.read("test").count() == pytest.approx(store.read("train").count(), rel=0.1)
+
+
+def test_command_line_generates_a_shop_but_never_over_existing_tables(spark, tmp_path):
+    command = ["generate_shop", str(tmp_path), "--n-products", "50", "--n-users", "20", "--n-interactions", "300"]
+    main(command)
+    shop = read_dataset(spark, str(tmp_path))
+    assert (shop.products.count(), shop.users.count()) == (50, 20) and 200 <= shop.interactions.count() <= 480
+    with pytest.raises(AnalysisException, match="already exists"):
+        main(command)
