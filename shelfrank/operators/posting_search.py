@@ -70,6 +70,10 @@ class PostingSearch(ABC):
 
     _averaged: ClassVar[bool]
 
+    def __post_init__(self) -> None:
+        if self.links is not None and not self._averaged:
+            raise ValueError("Only a weighted mean can be searched through links.")
+
     def exact(self) -> DataFrame:
         """The true lists."""
         if self._load.own_entries + self._load.shared_entries <= self._limits.tile_entries:
@@ -222,8 +226,9 @@ class PostingSearch(ABC):
 
     def _by_tiles(self) -> DataFrame:
         load, grid = self._load, self._grid()
-        # Where all lists fit one tile and most of them are read, working out who needs which would not pay.
-        copy_all = load.shared_entries <= min(self._limits.tile_entries, load.light_steps + load.hot_steps)
+        # Where all lists fit one tile and each block reads much of them, working out who needs which would not pay.
+        steps_per_block = (load.light_steps + load.hot_steps + load.link_steps) / grid.n_blocks
+        copy_all = load.shared_entries <= min(self._limits.tile_entries, 2 * steps_per_block)
         parts = self._all_lists(grid) if copy_all else self._needed_lists(grid)
         parts |= _given(asks=self.asks.rows, queries=self.queries, hidden=self.hidden, fillers=self.fillers)
         schema = (

@@ -27,6 +27,10 @@ from shelfrank.session import TaskSizes, materialize, materialize_and_measure, r
 _TILES_PER_CELL = 2_147_483_647
 _SUMMARIES_PER_TILE = 512
 
+# Sending a query to a cell costs about as much as scoring it against this many targets.
+_TARGETS_WORTH_A_VISIT = 8_192
+_FEWEST_CELLS = 16
+
 
 @dataclass(frozen=True)
 class Cells:
@@ -68,8 +72,13 @@ class TileSearch:
     index: Callable[[DataFrame, int], Cells] | None = None
 
     def exact(self) -> DataFrame:
-        """The true lists. A small search scores every pair, because that costs less than building the index."""
-        if self.index is None or self.asks.n_queries * self.n_targets <= self._limits.unpruned_pairs:
+        """The true lists.
+
+        Pruning sends a query to several cells. That does not pay while few pairs are scored, or while all
+        targets fit one tile, so that each query would otherwise travel only once.
+        """
+        few_pairs = self.asks.n_queries * self.n_targets <= self._limits.unpruned_pairs
+        if self.index is None or few_pairs or self.n_targets <= self._limits.tile_targets:
             return self._on_grid(self._limits.tile_targets)
         search, cells = self._indexed()
         return search._pruned(cells, n_probes=1 + math.isqrt(self._n_cells) // 3, short_only=False)
@@ -101,8 +110,9 @@ class TileSearch:
 
     @property
     def _cell_size(self) -> int:
-        """Near the square root, which balances the work on summaries against the work inside cells."""
-        return min(self._limits.tile_targets, 4 * math.isqrt(self.n_targets) + 1)
+        """Near the square root, which balances work on summaries against work in cells, but worth a visit."""
+        worth_a_visit = min(_TARGETS_WORTH_A_VISIT, self.n_targets // _FEWEST_CELLS)
+        return min(self._limits.tile_targets, max(4 * math.isqrt(self.n_targets) + 1, worth_a_visit))
 
     @property
     def _n_cells(self) -> int:

@@ -60,7 +60,7 @@ class TaskSizes:
     tile_targets: int = 131_072  # whole vectors that they are compared with
     tile_entries: int = 4_000_000  # sparse entries held by one task
     tile_steps: int = 200_000_000  # sparse multiplications made by one task
-    unpruned_pairs: int = 8_000_000_000  # a search over whole vectors with more pairs builds an index first
+    unpruned_pairs: int = 8_000_000_000  # a search over whole vectors with more pairs may build an index
     unpruned_steps: int = 600_000_000  # a sparse search with more multiplications tries to skip some
     query_steps: int = 1_000_000  # a single query with more multiplications is answered by joins
     hot_key: int = 2_048  # a key with more holders is searched from its head first

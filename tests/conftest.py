@@ -10,7 +10,7 @@ from tests.support import cut_up_as_at_scale, refusing_unscalable_plans, write_t
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "4",

@@ -56,11 +56,15 @@ def test_factors_come_close_to_the_best_possible(fitted):
     assert_good_factors(type(model), matrix, left, right)
 
 
-@pytest.mark.parametrize("most_pairs", [200_000_000, 1_000], ids=["whole grid", "pruned"])
-def test_lists_rank_by_the_raw_product_and_report_it_clipped(spark, fitted, scalable_plans, most_pairs):
+@pytest.mark.parametrize(
+    "sizes",
+    [{}, {"tile_targets": 200}, {"tile_targets": 200, "unpruned_pairs": 1_000}],
+    ids=["one stripe", "several stripes", "pruned"],
+)
+def test_lists_rank_by_the_raw_product_and_report_it_clipped(spark, fitted, scalable_plans, sizes):
     model, users, products, matrix, left, right = fitted
     expected = best_unseen(users, products, left @ right.T, matrix > 0)
-    with settings(spark, {"spark.shelfrank.unpruned_pairs": most_pairs}):
+    with settings(spark, {f"spark.shelfrank.{name}": size for name, size in sizes.items()}):
         lists = model.recommend(model.known_users).drop("personalized")
         assert_same_rows(lists, [(*row[:3], min(5.0, max(1.0, row[3]))) for row in expected])
 
