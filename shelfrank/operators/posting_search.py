@@ -22,7 +22,7 @@ from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 from typing import ClassVar, Self
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.kernels.postings import rank_posting_tile
@@ -35,6 +35,9 @@ from shelfrank.session import TaskSizes, materialize
 
 MATCH = ["query_id", "target_id"]
 
+# Shuffling one row costs about as much as shuffling this many entries of a packed list.
+_ENTRIES_PER_ROW = 8
+
 
 def _packed(rows: DataFrame, groups: list[str], holder: str) -> DataFrame:
     """Lists whose length the caller has bounded, as one row each: far cheaper to copy than single entries."""
@@ -45,6 +48,24 @@ def _given(**tables: DataFrame | None) -> dict[str, DataFrame]:
     return {name: table for name, table in tables.items() if table is not None}
 
 
+@dataclass(frozen=True)
+class _Load:
+    """The size of a search, measured before any of it is run. A step is one query meeting one entry of a list."""
+
+    own_entries: int  # rows that belong to one query
+    shared_entries: int  # postings, links and tails, which many queries read
+    hot_entries: int  # postings in the hot lists that are read at all
+    n_fillers: int
+    n_tails: int
+    hot_steps: float
+    light_steps: float
+    link_steps: float
+
+    @property
+    def steps(self) -> float:
+        return self.hot_steps + self.light_steps + self.link_steps
+
+
 @dataclass(frozen=True)
 class PostingSearch(ABC):
     """Find each ask's best targets as (query_id, k, target_id, score, support, rank).
@@ -109,8 +130,7 @@ class PostingSearch(ABC):
         return TaskSizes.of(self.postings.sparkSession)
 
     @cached_property
-    def _load(self) -> Row:
-        """The size of the search, measured before any of it is run. A step is one query meeting one posting."""
+    def _load(self) -> _Load:
         demand = self.queries.select("key", F.lit(1).alias("n_queries"))
         if self.links is not None:
             walked = self.queries.groupBy("key").agg(F.count("*").alias("n_queries"))
@@ -127,12 +147,14 @@ class PostingSearch(ABC):
             "own_entries": "count_if(kind IN ('query', 'hidden'))",
             "shared_entries": "count_if(kind IN ('link', 'tail')) + coalesce(sum(length), 0)",
             "n_fillers": "count_if(kind = 'filler')",
+            "n_tails": "count_if(kind = 'tail')",
             "hot_entries": f"sum(length) FILTER (WHERE {hot})",
             "hot_steps": f"sum(length * n_queries) FILTER (WHERE {hot})",
             "light_steps": f"sum(length * n_queries) FILTER (WHERE {light})",
             "link_steps": "0" if self.links is None else "sum(n_queries)",
         }
-        return rows.selectExpr(*(f"coalesce({figure}, 0) AS {name}" for name, figure in figures.items())).first()
+        measured = rows.selectExpr(*(f"coalesce({figure}, 0) AS {name}" for name, figure in figures.items()))
+        return _Load(**measured.first().asDict())
 
     def _list_lengths(self) -> DataFrame:
         return self.postings.groupBy("key").agg(F.count("*").alias("n_holders"))
@@ -198,10 +220,14 @@ class PostingSearch(ABC):
         n_blocks = max(
             pieces_needed(self.asks.n_queries, limits.tile_queries),
             pieces_needed(load.own_entries + received, limits.tile_entries),
-            pieces_needed(load.light_steps + load.hot_steps, n_stripes * limits.tile_steps),
+            pieces_needed(load.steps, n_stripes * limits.tile_steps),
         )
         return Grid(n_blocks, n_stripes).filling(self.postings.sparkSession.sparkContext.defaultParallelism)
 
+    def _worth_copying(self, n_entries: int, grid: Grid) -> bool:
+        """Whether entries fit one tile, and are so few that finding out which block needs which would not pay."""
+        return n_entries <= min(self._limits.tile_entries, 2 * self._load.steps / grid.n_blocks)
+
     def _all_lists(self, grid: Grid) -> dict[str, DataFrame]:
         postings = _packed(grid.in_stripes(self.postings), ["key", "stripe"], "target_id")
         links = None if self.links is None else _packed(self.links, ["key"], "next_key")
@@ -212,23 +238,26 @@ class PostingSearch(ABC):
         lists, needs = {}, grid.in_blocks(self.queries).select("block", "key").distinct()
         if self.links is not None:
             lists["links"] = _packed(self.links, ["key"], "next_key").join(needs, "key")
-            needs = materialize(self.links.join(needs, "key").selectExpr("block", "next_key AS key").distinct())
+            needs = self.links.join(needs, "key").selectExpr("block", "next_key AS key").distinct()
+        needs = materialize(needs)
         needed = self.postings.join(needs.select("key").distinct(), "key", "left_semi")
         lists["postings"] = _packed(grid.in_stripes(needed), ["key", "stripe"], "target_id").join(needs, "key")
         if self.tails is not None:
-            with_tails = self.postings.join(self.tails.select("target_id").distinct(), "target_id", "left_semi")
-            reached = with_tails.join(needs, "key").select("block", "target_id")
-            if self.fillers is not None:
-                reached = reached.unionByName(grid.in_blocks(self.fillers))
-            offered = lookup(self.tails, reached.distinct(), "target_id")
-            lists["tails"] = offered.join(needs, ["block", "key"], "left_semi")
+            few = self._worth_copying(_ENTRIES_PER_ROW * self._load.n_tails, grid)
+            lists["tails"] = self.tails if few else self._needed_tails(grid, needs)
         return lists
 
+    def _needed_tails(self, grid: Grid, needs: DataFrame) -> DataFrame:
+        """A block needs a tail entry if it uses the key, and reaches the target some other way."""
+        with_tails = self.postings.join(self.tails.select("target_id").distinct(), "target_id", "left_semi")
+        reached = with_tails.join(needs, "key").select("block", "target_id")
+        if self.fillers is not None:
+            reached = reached.unionByName(grid.in_blocks(self.fillers))
+        return lookup(self.tails, reached.distinct(), "target_id").join(needs, ["block", "key"], "left_semi")
+
     def _by_tiles(self) -> DataFrame:
-        load, grid = self._load, self._grid()
-        # Where all lists fit one tile and each block reads much of them, working out who needs which would not pay.
-        steps_per_block = (load.light_steps + load.hot_steps + load.link_steps) / grid.n_blocks
-        copy_all = load.shared_entries <= min(self._limits.tile_entries, 2 * steps_per_block)
+        grid = self._grid()
+        copy_all = self._worth_copying(self._load.shared_entries, grid)
         parts = self._all_lists(grid) if copy_all else self._needed_lists(grid)
         parts |= _given(asks=self.asks.rows, queries=self.queries, hidden=self.hidden, fillers=self.fillers)
         schema = (

@@ -21,7 +21,9 @@ Result = TypeVar("Result")
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Free the checkpoints and shuffle files of finished passes while a long job is still running.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.cleaner.periodicGC.interval": "5min",
     # Split hot join keys, and keep small but costly stages parallel.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

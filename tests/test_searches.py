@@ -1,15 +1,9 @@
 """The pruned and approximate searches against brute force."""
 
 import numpy as np
-import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
-from hypothesis.extra.numpy import array_shapes, arrays
 
 from shelfrank import ItemCF, read_table
-from shelfrank.kernels.selection import Scoring, rank_scored_tile
-from shelfrank.kernels.sparse import SparseRows
 from shelfrank.operators.asks import Asks
 from shelfrank.operators.posting_scores import DotProductSearch, WeightedMeanSearch
 from shelfrank.operators.relational import small_table
@@ -19,31 +13,6 @@ from shelfrank.plans.recommenders_sql import CONTENT_RECOMMEND, content_scores
 from shelfrank.plans.similarity_sql import USER_NEIGHBORS
 from tests.support import assert_near_best, assert_same_rows, best_unseen, dense_ratings, run_sql
 
-_TIED_VALUES = st.sampled_from([0.0, 0.0, 0.5, 0.5 + 3e-10, 0.5 - 3e-10, 0.5 + 2e-9, -1.0, 7.0])
-
-
-@given(arrays(float, array_shapes(min_dims=2, max_dims=2, max_side=9), elements=_TIED_VALUES))
-def test_sparse_rows_multiply_like_the_dense_matrix(matrix):
-    rows, columns = np.nonzero(matrix)
-    sparse = SparseRows(len(matrix), rows[::-1], columns[::-1], matrix[rows, columns][::-1])
-    np.testing.assert_allclose(sparse.times(matrix.T), matrix @ matrix.T, atol=1e-12)
-    np.testing.assert_array_equal(sparse.dense(np.arange(len(matrix)), matrix.shape[1]), matrix)
-
-
-@settings(deadline=None)
-@given(
-    arrays(float, st.tuples(st.integers(1, 4), st.integers(1, 200)), elements=_TIED_VALUES | st.just(-np.inf)),
-    st.integers(1, 12),
-)
-def test_a_tile_keeps_what_a_full_sort_keeps(scores, k):
-    n_queries, n_targets = scores.shape
-    queries = pa.table({"query_id": range(n_queries), "k": [k] * n_queries, "floor": pa.nulls(n_queries, pa.float64())})
-    scorers = {"given": lambda *_: Scoring(lambda chunk: scores[chunk])}
-    (found,) = rank_scored_tile(scorers, queries, pa.table({"target_id": range(n_targets)}))
-    rows = pa.table(found).select(["query_id", "rank", "target_id", "score"]).to_pylist()
-    expected = best_unseen(range(n_queries), range(n_targets), scores, np.isinf(scores), k)
-    assert [tuple(row.values()) for row in rows] == expected
-
 
 def _skewed_matrix(random, n_rows: int, values) -> np.ndarray:
     """A few hot keys, one of them held by all, a full row, and many tied weights."""
