@@ -42,5 +42,5 @@ __all__ = [
     "stratified_split",
 ]
 
-# Task code travels with each job, so executors need only NumPy and PyArrow, not this package.
+# Task code travels with each job, so this package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from shelfrank.kernels.arrays import in_runs, locate, numbers, sorted_ids, unpack
-from shelfrank.kernels.measures import BOUND_MARGIN, Comparison, Measure, inverse
+from shelfrank.kernels.measures import BOUND_MARGIN, Comparison, Measure, inverse, to_jaccard
 from shelfrank.kernels.selection import Scoring
 from shelfrank.kernels.sparse import SparseRows
 
@@ -93,16 +93,8 @@ def feature_cosine(queries: pa.Table, targets: pa.Table, entries: pa.Table | Non
 
 def feature_jaccard(queries: pa.Table, targets: pa.Table, entries: pa.Table | None) -> Scoring:
     tile = _AttributeTile(queries, targets, entries)
-    # An empty set shares nothing, so giving it a size changes no score and keeps the union above 0.
-    count_shared, ours, theirs = tile.dot_with(None), np.maximum(numbers(queries["size"]), 1.0), tile.target_sizes()
-
-    def score(chunk: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        shared = count_shared(np.sign(vectors))
-        for row, size in zip(shared, ours[chunk]):
-            row /= size + theirs - row
-        return shared
-
-    return tile.scoring(score)
+    count_shared, ours, theirs = tile.dot_with(None), numbers(queries["size"]), tile.target_sizes()
+    return tile.scoring(lambda chunk, vectors: to_jaccard(count_shared(np.sign(vectors)), ours[chunk], theirs))
 
 
 def cell_affinity(queries: pa.Table, cells: pa.Table, entries: pa.Table | None) -> Scoring:

@@ -9,10 +9,13 @@ import pyarrow as pa
 
 from shelfrank.kernels.arrays import from_lists, numbers
 from shelfrank.kernels.selection import Scoring
+from shelfrank.kernels.sparse import spans
 
 # Added to upper bounds, so that float error never puts one below a score that it covers.
 BOUND_MARGIN = 1e-12
 
+_COMPARISONS_PER_LOOKUP = 8
+
 # Scores a matrix of queries against the targets that it was prepared for.
 Comparison = Callable[[np.ndarray], np.ndarray]
 
@@ -39,15 +42,18 @@ def cosine(targets: np.ndarray, zeros: int) -> Comparison:
     return lambda queries: dot(_unit(queries))
 
 
-def jaccard(targets: np.ndarray, zeros: int) -> Comparison:
-    count_shared, sizes = dot_product((targets > 0).astype(float), zeros), (targets > 0).sum(axis=1)
+def to_jaccard(shared: np.ndarray, query_sizes: np.ndarray, target_sizes: np.ndarray) -> np.ndarray:
+    """Turn the sizes of intersections into their shares of the unions, in place."""
+    # An empty set shares nothing, so giving it a size changes no score and keeps the union above 0.
+    for row, size in zip(shared, np.maximum(query_sizes, 1.0)):
+        row /= size + target_sizes - row
+    return shared
 
-    def compare(queries: np.ndarray) -> np.ndarray:
-        members = (queries > 0).astype(float)
-        shared = count_shared(members)
-        return shared / np.maximum(members.sum(axis=1, keepdims=True) + sizes - shared, 1)
 
-    return compare
+def jaccard(targets: np.ndarray, zeros: int) -> Comparison:
+    members = (targets > 0).astype(float)
+    count_shared, sizes = dot_product(members, zeros), members.sum(axis=1)
+    return lambda queries: to_jaccard(count_shared((queries > 0).astype(float)), (queries > 0).sum(axis=1), sizes)
 
 
 def pearson(targets: np.ndarray, zeros: int) -> Comparison:
@@ -61,27 +67,37 @@ def pearson(targets: np.ndarray, zeros: int) -> Comparison:
 
 
 def euclidean(targets: np.ndarray, zeros: int) -> Comparison:
-    dot, squares = dot_product(targets, zeros), (targets**2).sum(axis=1)
+    dot = dot_product(np.column_stack([targets, (targets**2).sum(axis=1), np.ones(len(targets))]), zeros)
 
     def compare(queries: np.ndarray) -> np.ndarray:
-        scale = (queries**2).sum(axis=1, keepdims=True) + squares
-        squared = scale - dot(2 * queries)
-        # That expansion loses its digits for nearly equal vectors, so those are subtracted directly.
-        near = squared < 1e-4 * scale
-        for row in np.flatnonzero(near.any(axis=1)):
-            squared[row, near[row]] = ((targets[near[row]] - queries[row]) ** 2).sum(axis=1)
-        return 1 / (1 + np.sqrt(squared))
+        squares = (queries**2).sum(axis=1)
+        block = dot(np.column_stack([-2 * queries, np.ones(len(queries)), squares]))
+        for row, query, square in zip(block, queries, squares):
+            # Squared distances expanded this way lose their digits near 0, so there they are taken directly.
+            near = np.flatnonzero(row < 2e-4 * square)
+            row[near] = ((targets[near] - query) ** 2).sum(axis=1)
+            np.reciprocal(1 + np.sqrt(row), out=row)
+        return block
 
     return compare
 
 
 def hamming(targets: np.ndarray, zeros: int) -> Comparison:
+    """In a dimension whose values hardly repeat, the few equal ones are looked up instead of comparing all."""
     columns = np.ascontiguousarray(targets.T)
+    order = np.argsort(columns)
+    ascending = np.take_along_axis(columns, order, axis=1)
+    repetitive = (np.diff(ascending) == 0).sum(axis=1) * _COMPARISONS_PER_LOOKUP > len(targets)
 
     def compare(queries: np.ndarray) -> np.ndarray:
         equal = np.zeros((len(queries), len(targets)), dtype=np.min_scalar_type(len(columns)))
-        for ours, theirs in zip(queries.T, columns):
-            equal += ours[:, None] == theirs
+        for dimension, values in enumerate(queries.T):
+            if repetitive[dimension]:
+                equal += (values[:, None] == columns[dimension]).view(np.uint8)
+            else:
+                starts, ends = (ascending[dimension].searchsorted(values, side) for side in ("left", "right"))
+                rows, at = spans(ends - starts, starts)
+                equal[rows, order[dimension, at]] += 1
         return (equal + float(zeros)) / max(len(columns) + zeros, 1)
 
     return compare

@@ -22,19 +22,25 @@ _BOUNDS_TRIED_PER_PLACE = 4
 # Scores that are this close may be equal once they are rounded.
 _ROUNDING_MARGIN = 2e-9
 
+# The pairs of a block that can make a list, as (row, column, rounded true score).
+_Candidates = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+# Gives the true scores of (query, column) pairs.
+Refine = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Scoring:
     """How one tile is scored.
 
     ``block`` scores the given queries against all targets, one column each; minus infinity rules a pair out.
-    ``order`` names the target in each column, for scorers that rearrange them. With ``refine``, which gives
-    the true score of chosen (query, column) pairs, ``block`` need only give upper bounds.
+    ``order`` names the target in each column, for scorers that rearrange them. With ``refine``, ``block`` need only
+    give upper bounds.
     """
 
     block: Callable[[np.ndarray], np.ndarray]
     order: np.ndarray | None = None
-    refine: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
+    refine: Refine | None = None
 
 
 # Takes a tile's queries, its targets and, for queries too wide for one row, their entries.
@@ -77,26 +83,36 @@ def _kth_best_at_least(scores: np.ndarray, k: np.ndarray) -> np.ndarray:
     return peaks[np.arange(n_rows), groups - np.minimum(k, groups)]
 
 
-def _candidates(
-    scoring: Scoring, chunk: np.ndarray, scores: np.ndarray, k: np.ndarray, floors: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, column, rounded true score) of the pairs in a block that can make a list."""
+def _reaching(scores: np.ndarray, cut: np.ndarray) -> np.ndarray:
+    return scores >= (cut - _ROUNDING_MARGIN)[:, None]
+
+
+def _places(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(np.flatnonzero(marked), marked.shape[1])
+
+
+def _by_score(scores: np.ndarray, targets: np.ndarray, k: np.ndarray, floors: np.ndarray) -> _Candidates:
+    close = _reaching(scores, np.maximum(_kth_best_at_least(scores, k), floors))
+    # A tie at the cut can span most of a row, and is thinned where it lies.
+    crowd = len(targets) // 8
+    if np.count_nonzero(close) > crowd + 2 * k.sum():
+        for row in np.flatnonzero(np.count_nonzero(close, axis=1) > crowd + 2 * k):
+            close[row] &= _may_be_listed(targets, rounded(scores[row]), k[row])
+    rows, columns = _places(close)
+    return rows, columns, rounded(scores[rows, columns])
+
 
-    def reaching(cut: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        least = np.maximum(cut, floors) - _ROUNDING_MARGIN
-        rows, columns = np.divmod(np.flatnonzero(scores >= least[:, None]), scores.shape[1])
-        values = rounded(scoring.refine(chunk[rows], columns) if scoring.refine else scores[rows, columns])
-        kept = values >= floors[rows]
-        return rows[kept], columns[kept], values[kept]
+def _by_bound(bounds: np.ndarray, chunk: np.ndarray, refine: Refine, k: np.ndarray, floors: np.ndarray) -> _Candidates:
+    def refined_down_to(cut: np.ndarray) -> _Candidates:
+        rows, columns = _places(_reaching(bounds, np.maximum(cut, floors)))
+        return rows, columns, rounded(refine(chunk[rows], columns))
 
-    if not scoring.refine:
-        return reaching(_kth_best_at_least(scores, k))
     # The true scores behind the highest bounds say how low a bound can be and still matter.
-    rows, columns, values = reaching(_kth_best_at_least(scores, _BOUNDS_TRIED_PER_PLACE * k))
-    best, ranks = best_per_row(rows, columns, values, k)
+    rows, columns, scores = refined_down_to(_kth_best_at_least(bounds, _BOUNDS_TRIED_PER_PLACE * k))
+    best, ranks = best_per_row(rows, columns, scores, k)
     last, cut = best[ranks == k[rows[best]]], floors.copy()
-    cut[rows[last]] = values[last]
-    return reaching(cut)
+    cut[rows[last]] = scores[last]
+    return refined_down_to(cut)
 
 
 def rank_scored_tile(
@@ -128,8 +144,13 @@ def rank_scored_tile(
             if hidden is not None:
                 rows, hidden_targets, _ = masked.gather(chunk)
                 scores[rows, column_of[hidden_targets]] = -np.inf
-            rows, columns, values = _candidates(scoring, chunk, scores, k[chunk], floors[chunk])
+            if scoring.refine:
+                rows, columns, values = _by_bound(scores, chunk, scoring.refine, k[chunk], floors[chunk])
+            else:
+                rows, columns, values = _by_score(scores, target_in, k[chunk], floors[chunk])
             best, ranks = best_per_row(rows, target_in[columns], values, k[chunk])
+            above_floor = values[best] >= floors[chunk[rows[best]]]
+            best, ranks = best[above_floor], ranks[above_floor]
             owners = chunk[rows[best]]
             yield {
                 "measure": pa.repeat(measure, len(best)),

@@ -93,17 +93,30 @@ def _shard_order(rows: pa.Table) -> np.ndarray:
     return np.argsort(numbers(pc.list_element(rows["shards"], 0)), kind="stable")
 
 
-def add_by_id(finish: Finish | None, with_gram: bool, rows: pa.Table) -> Iterator[dict]:
-    """One vector per id, with all the shards that sent a part of it, and the block's share of the Gram matrix."""
-    number, ids = rows["number"][0].as_py(), sorted_ids(rows["id"])
-    owners, order = locate(rows["id"], ids), _shard_order(rows)
-    totals = SparseRows(len(ids), owners[order], order).times(_matrix_of(rows))
-    vectors = finish(totals, number).astype(totals.dtype) if finish else totals
+def _sums_by_id(rows: pa.Table) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """The distinct ids, the shards that sent a part of each one's vector, and the summed vectors."""
+    ids, order = sorted_ids(rows["id"]), _shard_order(rows)
+    owners = locate(rows["id"], ids)
     sent = np.repeat(owners, numbers(pc.list_value_length(rows["shards"])))
     senders = SparseRows(len(ids), sent, numbers(pc.list_flatten(rows["shards"])))
-    yield _vector_rows(ids, pa.ListArray.from_arrays(senders.starts, senders.columns), vectors)
-    if with_gram:
-        yield _summary_row(number, gram_of(vectors))
+    sums = SparseRows(len(ids), owners[order], order).times(_matrix_of(rows))
+    return ids, pa.ListArray.from_arrays(senders.starts, senders.columns), sums
+
+
+def add_by_id(finish: Finish | None, rows: pa.Table) -> Iterator[dict]:
+    """One finished vector per id of a block, and the block's share of their Gram matrix."""
+    number, (ids, senders, sums) = rows["number"][0].as_py(), _sums_by_id(rows)
+    vectors = finish(sums, number).astype(sums.dtype) if finish else sums
+    yield _vector_rows(ids, senders, vectors)
+    yield _summary_row(number, gram_of(vectors))
+
+
+def add_by_id_keeping_summaries(rows: pa.Table) -> Iterator[dict]:
+    """One vector per id of a block that may also hold the shards' summaries, which pass through."""
+    summaries, parts = rows.filter(rows["id"].is_null()), rows.filter(rows["id"].is_valid())
+    yield {column: summaries[column] for column in ("id", "shards", "vector", "width")}
+    if len(parts):
+        yield _vector_rows(*_sums_by_id(parts))
 
 
 def add_summaries(rows: pa.Table) -> Iterator[dict]:

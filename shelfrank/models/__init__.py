@@ -2,11 +2,12 @@
 
 from shelfrank.models.base import Recommender
 from shelfrank.models.content import ContentModel
-from shelfrank.models.factors import NMF, SVD
 from shelfrank.models.hybrid import Hybrid
 from shelfrank.models.lineup import MODELS, fit_models
 from shelfrank.models.neighborhood import ItemCF, UserCF
 from shelfrank.models.neural import NeuralCF
+from shelfrank.models.nmf import NMF
+from shelfrank.models.svd import SVD
 
 __all__ = [
     "MODELS",

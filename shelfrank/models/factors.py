@@ -11,34 +11,27 @@ from dataclasses import dataclass, replace
 from functools import partial
 from typing import ClassVar, Self
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.hashing import DEFAULT_SEED
 from shelfrank.functions.numeric import clip, dot
-from shelfrank.kernels.linear import nonnegative_least_squares, orthonormalizer
 from shelfrank.kernels.measures import dense_scorer, dot_product, dot_product_ceiling
-from shelfrank.kernels.shard import PRODUCT, USER, Shard
+from shelfrank.kernels.shard import PRODUCT, USER
 from shelfrank.models.base import SingleModel, known_or_neutral
 from shelfrank.operators.asks import Asks
 from shelfrank.operators.ordering import top_n
 from shelfrank.operators.ratings import PAIR, Ratings
 from shelfrank.operators.relational import lookup, stack_labelled
-from shelfrank.operators.shards import ShardedRatings, Vectors
+from shelfrank.operators.shards import ShardedRatings
 from shelfrank.operators.tile_search import Cells, TileSearch, cut_into_cells
 from shelfrank.session import materialize, run_together
 from shelfrank.sources.store import TableStore
 
-_OVERSAMPLING = 30
-_SVD_MOST_PASSES = 30
-_SVD_TOLERANCE = 0.03
-_NMF_MOST_ITERATIONS = 300
-_NMF_TOLERANCE = 0.005
 _LOWEST_IDS_FIRST = 64
 
 # The two jobs that write out a finished iteration as ``user_factors`` and ``product_factors``.
-_FactorJobs = dict[str, Callable[[], DataFrame]]
+FactorJobs = dict[str, Callable[[], DataFrame]]
 
 
 def with_factors(pairs: DataFrame, user_factors: DataFrame, product_factors: DataFrame) -> DataFrame:
@@ -65,47 +58,6 @@ def _length_cells(targets: DataFrame, cell_size: int) -> Cells:
     return Cells(members, materialize(summaries), dot_product_ceiling, dot_product_ceiling)
 
 
-def _leading_directions(shards: ShardedRatings, rank: int, most_passes: int, seed: int) -> tuple[Vectors, np.ndarray]:
-    """Product vectors that span the matrix's strongest directions, with their Gram matrix.
-
-    This is randomised subspace iteration (Halko et al., 2011) on M' M, shifted by half the weakest eigenvalue in
-    view, which damps all weaker ones faster (Feng et al., 2024). At worst, on a flat spectrum, what is missing
-    after t passes falls like 1 / t. The iteration stops once the last gain shows that even this would be little.
-    """
-    width = min(rank + _OVERSAMPLING, shards.shape.n_users, shards.shape.n_products)
-    precision = shards.precision
-
-    def sketch(shard: Shard) -> dict[str, np.ndarray]:
-        noise = np.random.default_rng([seed, shard.number]).normal(size=(len(shard.ids[USER]), width))
-        return {PRODUCT: shard.onto(PRODUCT, noise.astype(precision))}
-
-    products = shards.total(shards.step(sketch)).stored()
-    gram, energy, shift = products.gram(), 0.0, 0.0
-    for done in range(1, most_passes + 1):
-        orthonormal = partial(np.dot, b=orthonormalizer(gram).astype(precision))
-        products = shards.total(shards.round_trip(products, orthonormal, shift)).stored()
-        gram, previous = products.gram(), energy
-        eigenvalues = np.sqrt(np.linalg.eigvalsh(gram).clip(0)) + shift
-        energy, shift = eigenvalues[-rank:].sum(), eigenvalues[0] / 2
-        # The energy is that of the vectors that went into this pass, so the stored ones are a pass ahead of it.
-        missing = (energy - previous) * done * (done - 1) / (done + 1)
-        if done > 1 and missing <= _SVD_TOLERANCE * energy:
-            break
-    return products, gram
-
-
-def _has_levelled_off(values: list[float], tolerance: float) -> bool:
-    """Whether a rising series has little left to gain, if its gains go on shrinking as they last did.
-
-    The last gain alone would not tell: on data without structure, gains are small but keep coming.
-    """
-    if len(values) < 3:
-        return False
-    earlier_gain, gain = np.diff(values[-3:])
-    allowed = tolerance * values[-1]
-    return gain <= allowed / 100 or (gain <= allowed and gain * gain <= allowed * (earlier_gain - gain))
-
-
 @dataclass(frozen=True, eq=False)
 class FactorModel(SingleModel):
     """Ranks by the raw dot product and, if ``clipped``, reports it held to the star scale."""
@@ -135,7 +87,7 @@ class FactorModel(SingleModel):
 
     @staticmethod
     @abstractmethod
-    def _factorize(shards: ShardedRatings, rank: int, seed: int) -> _FactorJobs:
+    def _factorize(shards: ShardedRatings, rank: int, seed: int) -> FactorJobs:
         """Iterate until the factors are good enough."""
 
     def approximate(self, recall: float = 0.97, seed: int = DEFAULT_SEED) -> Self:
@@ -178,116 +130,3 @@ class FactorModel(SingleModel):
             return table.where(F.col("entity") == side).select(own_id, "factors")
 
         return cls(ratings, factors(USER, "user_id"), factors(PRODUCT, "product_id"))
-
-
-@dataclass(frozen=True, eq=False)
-class SVD(FactorModel):
-    """Truncated singular value decomposition: orthonormal product factors V, and user factors M V."""
-
-    name = "SVD"
-    default_rank = 50
-
-    @staticmethod
-    def _factorize(shards: ShardedRatings, rank: int, seed: int) -> _FactorJobs:
-        spanning, gram = _leading_directions(shards, rank, _SVD_MOST_PASSES, seed)
-        transform = orthonormalizer(gram)
-        n_spare = max(0, rank - transform.shape[1])
-
-        def to_basis(vectors: np.ndarray, block: int) -> np.ndarray:
-            # A matrix of lower rank than asked for is given arbitrary further directions.
-            spare = np.random.default_rng([seed, 1, block]).normal(size=(len(vectors), n_spare))
-            return np.hstack([vectors @ transform, spare])
-
-        basis = shards.total(spanning, to_basis).stored()
-        users = shards.to_users(basis).stored()
-        # Within the basis, the best directions follow from the two small Gram matrices (Rayleigh-Ritz).
-        exact = orthonormalizer(basis.gram())
-        directions = np.linalg.eigh(exact.T @ users.gram() @ exact).eigenvectors[:, ::-1][:, :rank]
-        signs = np.sign(directions[np.abs(directions).argmax(axis=0), np.arange(rank)])
-        rotate = partial(np.dot, b=exact @ directions * signs)
-        return {
-            "user_factors": lambda: shards.factor_table(users, USER, rotate),
-            "product_factors": lambda: shards.factor_table(basis, PRODUCT, rotate),
-        }
-
-    def explained_variance(self) -> DataFrame:
-        """One row: the variance of the user factors against that of the matrix's columns, zeros included."""
-        n_users, n_raters = self.ratings.shape.n_users, F.count("*")
-        spread = F.var_pop("rating") + F.avg("rating") ** 2 * (n_users - n_raters) / n_users
-        columns = self.ratings.cells.groupBy("product_id").agg((spread * n_raters / n_users).alias("variance"))
-        entries = self.user_factors.select(F.posexplode("factors").alias("factor_no", "value"))
-        factors = entries.groupBy("factor_no").agg(F.var_pop("value").alias("variance"))
-        explained = factors.selectExpr("int(count(*)) AS n_factors", "sum(variance) AS explained_variance")
-        share = clip(F.try_divide("explained_variance", "total_variance"), 0.0, 1.0)
-        return (
-            explained.where(F.col("n_factors") > 0)
-            .withColumn("total_variance", columns.agg(F.sum("variance")).scalar())
-            .select("n_factors", "total_variance", "explained_variance", share.alias("ratio"))
-        )
-
-
-@dataclass(frozen=True, eq=False)
-class NMF(FactorModel):
-    """Non-negative factors by alternating least squares over all cells."""
-
-    name = "NMF"
-    default_rank = 15
-
-    @staticmethod
-    def _start(shards: ShardedRatings, rank: int, seed: int) -> Vectors:
-        """The strongest of the singular directions' positive and negative parts (Boutsidis and Gallopoulos, 2008)."""
-        spanning, gram = _leading_directions(shards, rank, 2, seed)
-        strengths, directions = np.linalg.eigh(gram)
-        kept = np.flatnonzero(strengths > 1e-15 * strengths[-1])[-rank:]
-        unit = directions[:, kept] / np.sqrt(strengths[kept])
-        signed = np.hstack([unit, -unit])
-        parts = shards.total(spanning, lambda vectors, _: np.maximum(vectors @ signed, 0))
-        # Each direction's larger part goes first, then the smaller ones as far as places remain.
-        chosen = signed[:, np.argsort(-np.diag(parts.gram()).round(9), kind="stable")[:rank]]
-        padded = np.pad(chosen, ((0, 0), (0, rank - chosen.shape[1])))
-        return shards.total(spanning, lambda vectors, _: np.maximum(vectors @ padded, 0)).stored()
-
-    @staticmethod
-    def _factorize(shards: ShardedRatings, rank: int, seed: int) -> _FactorJobs:
-        def solve_block(gram: np.ndarray, sums: np.ndarray, block: int) -> np.ndarray:
-            return nonnegative_least_squares(gram, sums)
-
-        products = NMF._start(shards, rank, seed)
-        product_gram, captured = products.gram(), [0.0]
-        for _ in range(_NMF_MOST_ITERATIONS):
-            sums = shards.round_trip(products, partial(nonnegative_least_squares, product_gram)).stored()
-            user_gram = sums.gram()
-            products = shards.total(sums, partial(solve_block, user_gram)).stored()
-            product_gram = products.gram()
-            # After a least squares step, the squared error has fallen by exactly the squared norm of the fit.
-            captured.append(np.sum(user_gram * product_gram))
-            if _has_levelled_off(captured, _NMF_TOLERANCE):
-                break
-        users = shards.to_users(products, partial(nonnegative_least_squares, product_gram))
-        return {
-            "user_factors": lambda: shards.factor_table(users, USER),
-            "product_factors": lambda: shards.factor_table(products, PRODUCT),
-        }
-
-    def reconstruction_error(self) -> DataFrame:
-        """One row: the distance to the whole matrix. The unrated cells are covered by the two Gram matrices."""
-
-        def gram(factors: DataFrame, name: str) -> DataFrame:
-            rows = factors.select("factors", F.posexplode("factors").alias("i", "a")).where(F.col("a") != 0)
-            terms = rows.select("i", "a", F.posexplode("factors").alias("j", "b"))
-            return terms.groupBy("i", "j").agg(F.sum(F.col("a") * F.col("b")).alias(name))
-
-        grams = gram(self.user_factors, USER).join(gram(self.product_factors, PRODUCT), ["i", "j"])
-        fitted = F.coalesce(grams.agg(F.sum(F.col(USER) * F.col(PRODUCT))).scalar(), F.lit(0.0))
-        rated = lookup(self.ratings.cells, self.user_factors.toDF("user_id", USER), "user_id")
-        sums = lookup(rated, self.product_factors.toDF("product_id", PRODUCT), "product_id").agg(
-            F.max(F.size(USER)).alias("n_factors"),
-            F.sum(F.col("rating") * F.col("rating")).alias("squares"),
-            F.sum(F.col("rating") * dot(USER, PRODUCT)).alias("agreement"),
-        )
-        error = F.sqrt(F.greatest(F.col("squares") - 2 * F.col("agreement") + fitted, F.lit(0.0)))
-        return (
-            sums.where(F.col("n_factors").isNotNull())
-            .select("n_factors", F.sqrt("squares").alias("matrix_norm"), error.alias("error"))
-            .withColumn("relative_error", F.try_divide("error", "matrix_norm"))
-        )

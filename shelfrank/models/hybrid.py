@@ -13,8 +13,8 @@ from shelfrank.functions.hashing import DEFAULT_SEED
 from shelfrank.functions.numeric import NEUTRAL_RATING
 from shelfrank.models.base import LIST_COLUMNS, Recommender, wanted_lengths
 from shelfrank.models.content import ContentModel
-from shelfrank.models.factors import SVD
 from shelfrank.models.neural import NeuralCF
+from shelfrank.models.svd import SVD
 from shelfrank.operators.ranking import blend, blend_depth
 from shelfrank.operators.ratings import PAIR, Ratings
 from shelfrank.operators.relational import stack_labelled

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from shelfrank.functions.hashing import DEFAULT_SEED
 from shelfrank.models.base import Recommender, wanted_lengths
 from shelfrank.models.content import ContentModel
-from shelfrank.models.factors import NMF, SVD
 from shelfrank.models.hybrid import STANDARD_WEIGHTS, Hybrid
 from shelfrank.models.neighborhood import ItemCF, UserCF
 from shelfrank.models.neural import NeuralCF
+from shelfrank.models.nmf import NMF
+from shelfrank.models.svd import SVD
 from shelfrank.operators.ranking import blend_depth
 from shelfrank.operators.ratings import Ratings
 from shelfrank.operators.relational import lookup, stack, stack_labelled

@@ -62,18 +62,16 @@ class NeuralCF(SingleModel):
         # Rounded, so that the order of a float sum cannot change where training starts.
         mean_rating = round(round(ratings.shape.rating_sum / ratings.shape.n_rows, 9), 3)
         layer_state = network.initial_layers(settings, mean_rating)
-        start = partial(network.initial_embeddings, settings)
-        embeddings = shards.total(shards.step(placeholders), start, with_gram=False)
+        embeddings = shards.total(shards.step(placeholders), partial(network.initial_embeddings, settings))
         losses = []
         for epoch in range(1, settings.epochs + 1):
-            trained = shards.step(partial(network.train_shard, settings, epoch, layer_state), embeddings).stored()
-            (n_rows, squared_error), summed_state = np.split(trained.summary(), [2])
+            trained = shards.step(partial(network.train_shard, settings, epoch, layer_state), embeddings)
+            embeddings = shards.total_keeping_summary(trained).stored()
+            (n_rows, squared_error), summed_state = np.split(embeddings.summary(), [2])
             layer_state = summed_state.reshape(layer_state.shape) / n_rows
             losses.append((epoch, int(n_rows), float(squared_error / n_rows)))
-            embeddings = shards.total(trained, with_gram=False)
 
-        final = embeddings.stored()
-        tables = {f"{side}_factors": partial(shards.factor_table, final, side) for side in (USER, PRODUCT)}
+        tables = {f"{side}_factors": partial(shards.factor_table, embeddings, side) for side in (USER, PRODUCT)}
         factors = run_together(ratings.rows.sparkSession, tables)
         return cls(ratings, **factors, layers=settings.layers(layer_state[0]), losses=tuple(losses))
 

@@ -8,7 +8,7 @@ Only summaries of a fixed size, such as Gram matrices, are ever collected.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,6 +27,7 @@ from shelfrank.kernels.shard import (
     Shard,
     Step,
     add_by_id,
+    add_by_id_keeping_summaries,
     add_summaries,
     gram_of,
     pack_shard,
@@ -128,11 +129,18 @@ class ShardedRatings:
             parts["vectors"] = vectors.by_id.selectExpr("id", "vector", "width", *copies)
         return Vectors(apply_per_tile(partial(run_step, step), _VECTORS, self.n_shards, **parts), self.n_shards)
 
-    def total(self, partial_vectors: Vectors, finish: Finish | None = None, with_gram: bool = True) -> Vectors:
+    def total(self, partial_vectors: Vectors, finish: Finish | None = None) -> Vectors:
         """Add partial vectors up by id and pass them through ``finish``. The summary is the results' Gram matrix."""
-        block, kernel = bucket(self.n_shards, "id"), partial(add_by_id, finish, with_gram)
-        rows = partial_vectors.by_id.withColumns({"tile": block, "number": block})
-        return Vectors(apply_per_tile(kernel, _VECTORS, self.n_shards, rows=rows), self.n_shards)
+        return self._per_block(partial(add_by_id, finish), partial_vectors.by_id)
+
+    def total_keeping_summary(self, partial_vectors: Vectors) -> Vectors:
+        """Add partial vectors up by id, and leave their summary as it is."""
+        return self._per_block(add_by_id_keeping_summaries, partial_vectors.rows)
+
+    def _per_block(self, kernel: Callable[..., Iterable[dict]], rows: DataFrame) -> Vectors:
+        block = F.when(F.col("id").isNull(), F.col("shards")[0]).otherwise(bucket(self.n_shards, "id"))
+        placed = rows.withColumns({"tile": block, "number": block})
+        return Vectors(apply_per_tile(kernel, _VECTORS, self.n_shards, rows=placed), self.n_shards)
 
     def to_users(self, products: Vectors, finish: RowMap = np.asarray) -> Vectors:
         """finish(M X) in double precision, for the rating matrix M and product vectors X."""

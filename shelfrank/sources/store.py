@@ -7,17 +7,27 @@ the old table or the new one but never a mix, a table can be rebuilt from itself
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank.session import run_together, shared_folder
 from shelfrank.sources.csv_files import read_csv, write_csv
 
+_VERSION_FOLDER = re.compile(r"v([0-9]+)-[0-9a-f]+")
+
+
+def _checksum(table: DataFrame) -> Column:
+    """An aggregate that changes with a table's rows but not with their order. Spark cannot hash maps as they are."""
+    values = (F.to_json(f"`{name}`") if "map<" in kind else F.col(f"`{name}`") for name, kind in table.dtypes)
+    return F.sum(F.xxhash64(*values).cast("decimal(38)"))
+
 
 class TableStore:
     """Tables under ``root`` on any Hadoop file system, for one writer at a time.
@@ -29,14 +39,29 @@ class TableStore:
         self.spark = spark
         self.root = str(root) if root else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
+    def _children(self, folder: str) -> dict[str, str]:
+        """The paths of a folder's files and subfolders by name; none if it does not exist."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        statuses = self._files.listStatus(path) if self._files.exists(path) else []
+        return {status.getPath().getName(): status.getPath().toString() for status in statuses}
+
+    @cached_property
+    def _files(self) -> JavaObject:
+        root = self.spark._jvm.org.apache.hadoop.fs.Path(self.root)
+        return root.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+
+    def exists(self, path: str) -> bool:
+        """Whether the store's file system has a file or folder at ``path``."""
+        return self._files.exists(self.spark._jvm.org.apache.hadoop.fs.Path(path))
+
     def versions(self, name: str) -> dict[int, str]:
         """The folders of a table's finished versions, by rising number."""
-        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
-        table = hadoop_path(f"{self.root}/{name}")
-        files = table.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-        folders = [status.getPath() for status in files.listStatus(table)] if files.exists(table) else []
-        finished = [folder for folder in folders if files.exists(hadoop_path(folder, "_SUCCESS"))]
-        return dict(sorted((int(folder.getName()[1:].partition("-")[0]), folder.toString()) for folder in finished))
+        finished = [
+            (int(version[1]), folder)
+            for child, folder in self._children(f"{self.root}/{name}").items()
+            if (version := _VERSION_FOLDER.fullmatch(child)) and self.exists(f"{folder}/_SUCCESS")
+        ]
+        return dict(sorted(finished))
 
     def latest_version(self, name: str) -> int:
         """The number of the current version, or 0 if the table was never finished."""
@@ -103,7 +128,7 @@ class TableStore:
             table.agg(
                 F.lit(number).alias("input_no"),
                 F.count("*").alias("n_rows"),
-                F.sum(F.xxhash64("*").cast("decimal(38)")).alias("checksum"),
+                _checksum(table).alias("checksum"),
                 F.lit(repr(sorted(settings.items()))).alias("settings"),
             )
             for number, table in enumerate(inputs)

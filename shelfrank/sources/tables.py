@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfrank.session import run_together
+from shelfrank.sources.store import TableStore
 
 SCHEMAS = {
     "invoice_lines": (
@@ -47,6 +48,9 @@ SCHEMAS = {
 # A shopper's interest in a category is held in a column named this prefix plus the category.
 INTEREST_PREFIX = "pref_"
 
+# The users that are derived from a purchase log stand in for its shoppers.
+_STORED_AS = {"shoppers": "users"}
+
 _INTEGER_WIDTHS = (T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType())
 
 
@@ -99,8 +103,14 @@ def conform(table: DataFrame, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``<data_dir>/<name>.parquet``, a file or a folder, and check its layout."""
-    return conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), name)
+    """Scan ``<data_dir>/<name>.parquet``, a file or a folder, and check its layout.
+
+    ``data_dir`` may also be the output folder of a job that stored the table, so that jobs can be chained.
+    """
+    path, store, stored_name = f"{data_dir}/{name}.parquet", TableStore(spark, data_dir), _STORED_AS.get(name, name)
+    if not store.exists(path) and store.versions(stored_name):
+        path = store.location(stored_name)
+    return conform(spark.read.parquet(path), name)
 
 
 def spread(scan: DataFrame) -> DataFrame:

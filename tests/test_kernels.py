@@ -11,6 +11,7 @@ from hypothesis.extra.numpy import array_shapes, arrays
 
 from shelfrank.kernels import attributes
 from shelfrank.kernels.linear import nonnegative_least_squares, orthonormalizer
+from shelfrank.kernels.measures import MEASURES
 from shelfrank.kernels.postings import rank_posting_tile
 from shelfrank.kernels.selection import Scoring, rank_scored_tile
 from shelfrank.kernels.sparse import SparseRows
@@ -101,6 +102,29 @@ def test_posting_tiles_score_like_the_matrix_product(random, kind, fill, with_ta
     assert_same_rows(lists_of(found), best_unseen(range(7), range(n_targets), scores, unlisted, k))
 
 
+@pytest.mark.parametrize("zeros", [0, 3])
+def test_the_five_measures_equal_their_definitions(zeros):
+    random = np.random.default_rng(zeros)
+    targets = np.hstack([random.normal(size=(60, 4)), random.integers(-1, 2, (60, 3))])
+    targets[:3] = np.zeros(7), np.full(7, 0.1), targets[3]
+    queries = np.vstack([targets[:6], targets[6:9] + [1e-9, 0, 0, 0, 0, 0, 0]])
+
+    def definitions(x, y):
+        x, y = np.pad(x, (0, zeros)), np.pad(y, (0, zeros))
+        return {
+            "cosine": x @ y / np.linalg.norm(x) / np.linalg.norm(y) if x.any() and y.any() else 0,
+            "jaccard": np.sum((x > 0) & (y > 0)) / max(np.sum((x > 0) | (y > 0)), 1),
+            "pearson": np.corrcoef(x, y)[0, 1] if np.ptp(x) and np.ptp(y) else 0,
+            "euclidean": 1 / (1 + np.linalg.norm(x - y)),
+            "hamming": np.mean(x == y),
+        }
+
+    expected = [definitions(x, y) for x in queries for y in targets]
+    for name, measure in MEASURES.items():
+        scores = measure(targets, zeros)(queries).ravel()
+        np.testing.assert_allclose(scores, [pair[name] for pair in expected], rtol=0, atol=1e-12)
+
+
 @pytest.mark.parametrize("n_features", [12, 900], ids=["few common features", "many rare features"])
 def test_attribute_scores_equal_the_dense_formulas(n_features):
     random = np.random.default_rng(n_features)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from shelfrank import read_dataset, read_table
+from shelfrank import dataset_from_transactions, read_dataset, read_table
 from shelfrank.cli import main
 from shelfrank.operators.relational import small_table
 from shelfrank.plans import preparation, purchase_log, purchase_log_sql
@@ -80,6 +80,16 @@ def test_the_three_tables_match_again_after_a_stopped_run(spark, odd_dir, store,
     assert_matches_sql(store.read("users"), odd_dir, purchase_log_sql.USER_DIMENSION)
 
 
+def test_one_jobs_output_folder_is_the_next_ones_input(spark, shop_dir, tmp_path):
+    log_dir, dataset_dir = str(tmp_path / "log"), str(tmp_path / "dataset")
+    lines = purchase_log.invoice_file_ingest(spark, shop_dir, log_dir)
+    interactions = purchase_log.log_to_dataset(spark, log_dir, dataset_dir)
+    assert_same_rows(interactions, dataset_from_transactions(lines).interactions)
+    shop = read_dataset(spark, dataset_dir)
+    assert_same_rows(shop.interactions, interactions)
+    assert shop.users.count() == interactions.select("user_id").distinct().count() > 0
+
+
 def test_a_failed_write_leaves_the_old_table(spark, store):
     with pytest.raises(FileNotFoundError):
         store.read("numbers")
@@ -98,9 +108,10 @@ def test_a_report_is_one_csv_file_with_a_header(spark, store):
 
 
 def test_a_folder_refuses_to_resume_another_run(spark, store):
-    store.claim([spark.range(5)], seed=1)
-    store.claim([spark.range(5).repartition(3)], seed=1)
-    for inputs, seed in (([spark.range(5)], 2), ([spark.range(1, 6)], 1)):
+    table, changed = (spark.range(5).selectExpr("id", f"map('key', id + {shift}) AS extras") for shift in (0, 1))
+    store.claim([table], seed=1)
+    store.claim([table.repartition(3)], seed=1)
+    for inputs, seed in (([table], 2), ([changed], 1), ([table.withColumn("id", table.id + 1)], 1)):
         with pytest.raises(ValueError, match="other inputs or settings"):
             store.claim(inputs, seed=seed)
 
