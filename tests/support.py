@@ -105,6 +105,32 @@ def dense_ratings(data_dir: str) -> tuple[list[str], list[str], np.ndarray]:
     return list(users), list(products), matrix
 
 
+def factor_matrices(table: DataFrame, users, products) -> tuple[np.ndarray, np.ndarray]:
+    """A stored factor table as two matrices in the given orders."""
+    rows = {(entity, id): factors for entity, id, factors in table.collect()}
+    assert len(rows) == len(users) + len(products)
+    return np.array([rows["user", id] for id in users]), np.array([rows["product", id] for id in products])
+
+
+def network_ratings(table: DataFrame, users, products) -> np.ndarray:
+    """Every user's predicted rating of every product, worked out from a stored table of network weights alone."""
+    weights = {(tensor, key): values for tensor, key, values in table.collect()}
+    assert len(weights) == 2 * (len(users) + len(products)) + 64 + 32 + 16 + 1
+
+    def tensor(name, keys):
+        return np.array([weights[name, str(key)] for key in keys])
+
+    layers = [tensor(f"layer{number}", range(units)) for number, units in enumerate((64, 32, 16), start=1)]
+    product_gmf, product_mlp = tensor("product_gmf", products), tensor("product_mlp", products)
+    head, stars = tensor("head", [0])[0], []
+    for user in users:
+        deep = np.hstack([np.tile(weights["user_mlp", user], (len(products), 1)), product_mlp])
+        for layer in layers:
+            deep = np.maximum(deep @ layer[:, :-1].T + layer[:, -1], 0)
+        stars.append(1 + 4 * (np.hstack([product_gmf * weights["user_gmf", user], deep]) @ head[:-1] + head[-1]))
+    return np.array(stars)
+
+
 def best_unseen(users, products, scores: np.ndarray, seen: np.ndarray, k: int = 10) -> list[tuple]:
     """(user_id, rank, product_id, score) by sorting every row of a score matrix."""
     lists = []

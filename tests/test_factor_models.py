@@ -14,18 +14,13 @@ from tests.support import (
     assert_same_rows,
     best_unseen,
     dense_ratings,
+    factor_matrices,
     rows_of,
     settings,
     write_tables,
 )
 
 
-def factor_matrices(table, users, products):
-    rows = {(entity, id): factors for entity, id, factors in table.collect()}
-    assert len(rows) == len(users) + len(products)
-    return np.array([rows["user", id] for id in users]), np.array([rows["product", id] for id in products])
-
-
 def best_energy(matrix, rank):
     return np.sum(np.linalg.svd(matrix, compute_uv=False)[:rank] ** 2)
 

@@ -8,7 +8,7 @@ from shelfrank.kernels import network
 from shelfrank.kernels.network_search import network_scorer
 from shelfrank.operators.feedback import distinct_events
 from shelfrank.operators.ratings import PAIR, valid_ratings
-from tests.support import assert_same_rows, best_unseen, dense_ratings, rows_of
+from tests.support import assert_same_rows, best_unseen, dense_ratings, network_ratings, rows_of
 
 
 def test_gradients_match_finite_differences():
@@ -50,22 +50,9 @@ def trained(spark, shop_dir):
 def stored(spark, shop_dir, trained):
     """The model as loaded back, and all its predictions worked out from the stored table alone."""
     store = TableStore(spark)
-    weights = {(tensor, key): values for tensor, key, values in trained.save(store).collect()}
     users, products, matrix = dense_ratings(shop_dir)
-    assert len(weights) == 2 * (len(users) + len(products)) + 64 + 32 + 16 + 1
-
-    def tensor(name, keys):
-        return np.array([weights[name, str(key)] for key in keys])
-
-    layers = [tensor(f"layer{number}", range(units)) for number, units in enumerate((64, 32, 16), start=1)]
-    product_gmf, product_mlp = tensor("product_gmf", products), tensor("product_mlp", products)
-    head, stars = tensor("head", [0])[0], []
-    for user in users:
-        deep = np.hstack([np.tile(weights["user_mlp", user], (len(products), 1)), product_mlp])
-        for layer in layers:
-            deep = np.maximum(deep @ layer[:, :-1].T + layer[:, -1], 0)
-        stars.append(1 + 4 * (np.hstack([product_gmf * weights["user_gmf", user], deep]) @ head[:-1] + head[-1]))
-    return NeuralCF.load(store, trained.ratings), users, products, matrix, np.array(stars)
+    stars = network_ratings(trained.save(store), users, products)
+    return NeuralCF.load(store, trained.ratings), users, products, matrix, stars
 
 
 def test_every_epoch_covers_all_rows_and_the_loss_falls(trained):
