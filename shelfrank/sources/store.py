@@ -74,12 +74,13 @@ class TableStore:
             raise FileNotFoundError(f"There is no finished table {name} in {self.root}.")
         return versions[max(versions)]
 
-    def _new_folder(self, name: str, version: int | None = None) -> str:
+    def new_folder(self, name: str, version: int | None = None) -> str:
+        """Where to write the next version of a table, or the given one."""
         return f"{self.root}/{name}/v{version or self.latest_version(name) + 1:06d}-{uuid.uuid4().hex[:8]}"
 
     def write(self, name: str, table: DataFrame, version: int | None = None) -> DataFrame:
         """Store the next version of a table, or the given one, as Parquet and return it as read back."""
-        folder = self._new_folder(name, version)
+        folder = self.new_folder(name, version)
         table.write.parquet(folder)
         return self.spark.read.schema(table.schema).parquet(folder)
 
@@ -104,7 +105,7 @@ class TableStore:
 
     def write_csv(self, name: str, table: DataFrame) -> DataFrame:
         """Store the next version of a table as CSV files and return it as read back."""
-        folder = self._new_folder(name)
+        folder = self.new_folder(name)
         write_csv(table, folder)
         return read_csv(self.spark, folder, table.schema)
 

@@ -197,7 +197,7 @@ class Stopped(Exception):
 @contextmanager
 def stop_before_writing(monkeypatch, table: str, version: int):
     """Make the write of one version of a table leave a half-written folder behind and end the job."""
-    new_folder = TableStore._new_folder
+    new_folder = TableStore.new_folder
 
     def interrupted(store, name, number=None):
         folder = new_folder(store, name, number)
@@ -209,5 +209,5 @@ def stop_before_writing(monkeypatch, table: str, version: int):
         return folder
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match=f"/{table}/v{version:06d}-"):
-        patch.setattr(TableStore, "_new_folder", interrupted)
+        patch.setattr(TableStore, "new_folder", interrupted)
         yield
