@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.relational import lookup
+from shelfrank.operators.tiles import pieces_needed
 from shelfrank.session import materialize, materialize_and_measure
 
+_LINKS_PER_TASK = 500_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for every node in the two columns of ``links``, where ``root`` is the smallest reachable node.
@@ -16,11 +19,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     for a chain. A step is a minimum per node and a splittable join, so no task gathers the links of a hub.
     """
     ends = links.toDF("one", "other").where("one <> other")
-    edges = materialize(ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low").distinct())
+    edges = ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low").distinct()
+    edges, size = materialize_and_measure(edges, n_links=F.count("*"))
+    # No step adds links, so the rounds are sized by their number and not by the corpus that they came from.
+    n_tasks = pieces_needed(size.n_links, _LINKS_PER_TASK)
+    edges = edges.coalesce(n_tasks)
     while True:
         neighbors = edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbor)")
         smallest = F.least(F.min("neighbor"), "node")
-        nodes = neighbors.groupBy("node").agg(smallest.alias("root"), F.count("*").alias("degree"))
+        nodes = neighbors.groupBy("node").agg(smallest.alias("root"), F.count("*").alias("degree")).coalesce(n_tasks)
         nodes, state = materialize_and_measure(nodes, n_unsettled=F.count_if(F.expr("root < node AND degree > 1")))
         if not state.n_unsettled:
             return nodes.select("node", "root")
@@ -29,4 +36,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         handed = lookup(edges, nodes.selectExpr("node AS low", "root"), "low").selectExpr("high", "root AS low")
         # Small star: each node ties itself and its smaller neighbours to the smallest of them.
         tied = lookup(handed, handed.groupBy("high").agg(F.min("low").alias("root")), "high")
-        edges = materialize(tied.selectExpr("if(low = root, high, low) AS high", "root AS low").distinct())
+        stars = tied.selectExpr("if(low = root, high, low) AS high", "root AS low")
+        edges = materialize(stars.distinct().coalesce(n_tasks))
