@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfrank.llm.corpus import text_or_empty
 from shelfrank.operators.ordering import with_group_position
 from shelfrank.operators.relational import lookup, stack
+from shelfrank.operators.tiles import pieces_needed
 from shelfrank.session import materialize
 
 # The first bits of a hash come from the id alone, so a document keeps its place when its text is edited.
@@ -23,6 +24,7 @@ _ID_BITS, _HASH_BITS = 32, 62
 
 # One pass over the hashes settles this many levels of splits.
 _LEVELS_PER_PASS = 8
+_BUCKETS_PER_TASK = 1_000_000
 
 # A directory with more buckets than this is joined by a shuffle instead of being broadcast.
 _BROADCAST_BUCKETS = 1_000_000
@@ -78,14 +80,17 @@ class ShardDirectory:
         hashes = materialize(docs.select(shard_hash().alias("low"), text_bytes().alias("n_bytes")))
         rows = hashes.withColumns({"high": F.col("low"), "largest": F.col("n_bytes"), "n_docs": F.lit(1)})
         splits = (F.col("n_bytes") > max_bytes) & (F.col("low") < F.col("high"))
-        settled = []
+        settled, n_open = [], 1
         for top in range(0, _HASH_BITS + 1, _LEVELS_PER_PASS):
             depths = range(top, min(top + _LEVELS_PER_PASS, _HASH_BITS + 1))
-            tree = materialize(_totals(_totals(rows, depths[-1:]), depths))
+            n_tasks = pieces_needed(n_open * 2 ** (_LEVELS_PER_PASS + 1), _BUCKETS_PER_TASK)
+            tree = materialize(_totals(_totals(rows, depths[-1:]), depths).coalesce(n_tasks))
             halves = tree.where(splits).select(F.explode(F.expr("array(2 * bucket, 2 * bucket + 1)")).alias("bucket"))
-            settled.append(tree.where(F.col("depth") == top).union(tree.join(halves, "bucket", "semi")).where(~splits))
+            reached = tree.where(F.col("depth") == top).union(tree.join(halves, "bucket", "left_semi"))
+            settled.append(reached.where(~splits).coalesce(n_tasks))
             unsettled = tree.where(splits & (F.col("depth") == depths[-1])).select("bucket")
-            if unsettled.isEmpty():
+            n_open = unsettled.count()
+            if not n_open:
                 break
             rows = rows.withColumn("depth", F.lit(depths[-1])).withColumn("bucket", _bucket("low"))
             rows = materialize(lookup(rows, unsettled, "bucket", "left_semi"))
