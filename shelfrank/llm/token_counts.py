@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from shelfrank.kernels.arrays import locate, numbers
 from shelfrank.llm.corpus import decodable_text, in_chunks, number_rows
 from shelfrank.llm.tokenizer import cut, ship_tokenizer
-from shelfrank.operators.relational import lookup
 from shelfrank.session import materialize
 
 
@@ -93,6 +92,6 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = 8
     texts = docs.select("doc_id", decodable_text())
     layout = "n_bytes long, n_common long, rare array<struct<pre_token: string, frequency: long>>"
     rows = number_rows(texts.mapInArrow(frequencies, f"doc_id {texts.dtypes[0][1]}, {layout}"))
-    rare = lookup(rows.select("row_no", F.inline("rare")), vocabulary, "pre_token")
+    rare = rows.select("row_no", F.inline("rare")).join(vocabulary, "pre_token")
     sums = rare.groupBy("row_no").agg(F.sum(F.col("frequency") * F.col("n_pieces")).alias("n_rare"))
     return rows.join(sums, "row_no", "left").selectExpr("doc_id", "n_bytes", "n_common + nvl(n_rare, 0) AS n_tokens")
