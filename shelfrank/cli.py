@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
-import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import get_args
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from shelfrank.functions.hashing import DEFAULT_SEED
 from shelfrank.plans import (
     evaluation,
     feedback,
@@ -24,44 +23,35 @@ from shelfrank.plans import (
 )
 from shelfrank.session import build_session
 from shelfrank.sources.store import TableStore
-from shelfrank.sources.synthetic import generate_dataset
 
-_JOB_MODULES = (purchase_log, preparation, profiling, similarity, recommenders, serving, feedback, evaluation, study)
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in _JOB_MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
 
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The modules' own public functions, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
 
-def generate_shop(
-    spark: SparkSession,
-    data_dir: str,
-    n_products: int = 500,
-    n_users: int = 300,
-    n_interactions: int = 8_000,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Write made-up products, shoppers and interactions to try the jobs on. Existing tables are never replaced."""
-    shop = generate_dataset(spark, int(time.time()), n_products, n_users, n_interactions, seed)
-    for name, table in {"products": shop.products, "shoppers": shop.users, "interactions": shop.interactions}.items():
-        table.write.parquet(f"{data_dir}/{name}.parquet")
-    return profiling.dataset_summary(spark, data_dir)
 
+JOBS = jobs_in(purchase_log, preparation, profiling, similarity, recommenders, serving, feedback, evaluation, study)
 
-_COMMANDS = {**JOBS, "generate_shop": generate_shop}
 
+def _stores_results(job: Callable[..., DataFrame]) -> bool:
+    return "output_dir" in inspect.signature(job).parameters
 
-def _parser() -> argparse.ArgumentParser:
+
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     """One subcommand per job, with one option per keyword argument."""
-    parser = argparse.ArgumentParser(prog="shelfrank", description="Recommendation analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="shelfrank", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in _COMMANDS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=inspect.getdoc(job).splitlines()[0], description=inspect.getdoc(job))
         command.add_argument("data_dir", help="folder with the input tables, each as <table>.parquet")
-        command.add_argument("--output-dir", help="folder to store results in")
+        command.add_argument("--output-dir", required=_stores_results(job), help="folder to store results in")
         for parameter in inspect.signature(job, eval_str=True).parameters.values():
             if parameter.name not in ("spark", "data_dir", "output_dir"):
                 kind = (get_args(parameter.annotation) or (parameter.annotation,))[0]
@@ -70,12 +60,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job and show its first rows. The result of a job that stores nothing itself goes under its name."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs).parse_args(arguments))
     name, output_dir = options.pop("job"), options.pop("output_dir")
-    job, spark = _COMMANDS[name], build_session()
-    if "output_dir" in inspect.signature(job).parameters:
+    job, spark = jobs[name], build_session()
+    if _stores_results(job):
         result = job(spark, output_dir=output_dir, **options)
     elif output_dir:
         result = TableStore(spark, output_dir).write(name, job(spark, **options))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,14 +26,3 @@ def draw(seed: int, purpose: str, *keys: Column | str) -> Column:
 def uniform(seed: int, purpose: str, *keys: Column | str) -> Column:
     """A random number strictly between 0 and 1 per key."""
     return (F.shiftrightunsigned(draw(seed, purpose, *keys), 12) + 0.5) / 2.0**52
-
-
-def uniform_integer(low: int, high: int, seed: int, purpose: str, *keys: Column | str) -> Column:
-    """A random integer from ``low`` to ``high``, both included, per key."""
-    return (F.pmod(draw(seed, purpose, *keys), F.lit(high - low + 1)) + low).cast("int")
-
-
-def normal(seed: int, purpose: str, *keys: Column | str) -> Column:
-    """A standard normal number per key, by the Box-Muller transform."""
-    radius = F.sqrt(-2 * F.log(uniform(seed, f"{purpose} radius", *keys)))
-    return radius * F.cos(2 * math.pi * uniform(seed, f"{purpose} angle", *keys))
