@@ -39,8 +39,7 @@ class KeyedTable:
         full, full_version = self.store.read(self.name), self.store.latest_version(self.name)
         changes = [
             self.store.spark.read.schema(full.schema).parquet(folder).withColumn("_version", F.lit(version))
-            for version, folder in self.store.versions(self._changes).items()
-            if version > full_version
+            for version, folder in self.store.versions(self._changes, after=full_version).items()
         ]
         if not changes:
             return full

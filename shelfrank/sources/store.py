@@ -3,13 +3,15 @@
 Every write goes to a new numbered folder, ``<root>/<table>/v000007-<attempt>``, and counts only once
 Spark has put its ``_SUCCESS`` marker there. Readers take the highest finished number. So a stop leaves
 the old table or the new one but never a mix, a table can be rebuilt from itself, and nothing is deleted.
+Tables that are written as a group count only once the group's own marker is in ``<root>/_groups``.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cached_property, partial, reduce
 
 from py4j.java_gateway import JavaObject
@@ -20,7 +22,9 @@ from pyspark.sql.types import StructType
 from shelfrank.session import run_together, shared_folder
 from shelfrank.sources.csv_files import read_csv, write_csv
 
-_VERSION_FOLDER = re.compile(r"v([0-9]+)-[0-9a-f]+")
+# Finds (folder name, version, group) in a printed list of paths.
+_VERSION_FOLDER = re.compile(r"/(v([0-9]+)-[0-9a-f]+(?:-with-([0-9a-f]+))?)(?=,|\}$)")
+_GROUPS = "_groups"
 
 
 def _checksum(table: DataFrame) -> Column:
@@ -39,40 +43,50 @@ class TableStore:
         self.spark = spark
         self.root = str(root) if root else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
-    def _children(self, folder: str) -> dict[str, str]:
-        """The paths of a folder's files and subfolders by name; none if it does not exist."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
-        statuses = self._files.listStatus(path) if self._files.exists(path) else []
-        return {status.getPath().getName(): status.getPath().toString() for status in statuses}
+    def _path(self, path: str) -> JavaObject:
+        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
 
     @cached_property
     def _files(self) -> JavaObject:
-        root = self.spark._jvm.org.apache.hadoop.fs.Path(self.root)
-        return root.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        return self._path(self.root).getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
         """Whether the store's file system has a file or folder at ``path``."""
-        return self._files.exists(self.spark._jvm.org.apache.hadoop.fs.Path(path))
-
-    def versions(self, name: str) -> dict[int, str]:
-        """The folders of a table's finished versions, by rising number."""
-        finished = [
-            (int(version[1]), folder)
-            for child, folder in self._children(f"{self.root}/{name}").items()
-            if (version := _VERSION_FOLDER.fullmatch(child)) and self.exists(f"{folder}/_SUCCESS")
-        ]
-        return dict(sorted(finished))
+        return self._files.exists(self._path(path))
+
+    def folder_bytes(self, path: str) -> int | None:
+        """The size of all files under ``path``, or None if that is not a folder."""
+        folder = self._path(path)
+        return self._files.getContentSummary(folder).getLength() if self._files.isDirectory(folder) else None
+
+    def _finished(self, name: str, lowest: int = 1, highest: float = math.inf) -> Iterator[tuple[int, str]]:
+        """The finished versions in a range with their folders, newest first.
+
+        This takes one listing, and looks for a marker only when the next version is asked for.
+        """
+        table, jvm = f"{self.root}/{name}", self.spark._jvm
+        if not self.exists(table):
+            return
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path(table)))
+        attempts = _VERSION_FOLDER.findall(jvm.org.apache.commons.lang3.ArrayUtils.toString(paths))
+        for version, child, group in sorted(((int(no), child, group) for child, no, group in attempts), reverse=True):
+            marker = f"{self.root}/{_GROUPS}/{group}" if group else f"{table}/{child}/_SUCCESS"
+            if lowest <= version <= highest and self.exists(marker):
+                yield version, f"{table}/{child}"
+
+    def versions(self, name: str, after: int = 0) -> dict[int, str]:
+        """The folders of a table's finished versions above ``after``, by rising number."""
+        return dict(sorted(self._finished(name, after + 1)))
 
     def latest_version(self, name: str) -> int:
         """The number of the current version, or 0 if the table was never finished."""
-        return max(self.versions(name), default=0)
+        return next((version for version, _ in self._finished(name)), 0)
 
-    def location(self, name: str) -> str:
-        """The folder with the table's current files, for any other reader."""
-        versions = self.versions(name)
-        if not versions:
-            raise FileNotFoundError(f"There is no finished table {name} in {self.root}.")
-        return versions[max(versions)]
+    def location(self, name: str, version: int | None = None) -> str:
+        """The folder with the table's current files, or those of the given version, for any other reader."""
+        for _, folder in self._finished(name, version or 1, version or math.inf):
+            return folder
+        raise FileNotFoundError(f"There is no finished table {name} in {self.root}.")
 
     def new_folder(self, name: str, version: int | None = None) -> str:
         """Where to write the next version of a table, or the given one."""
@@ -80,19 +94,26 @@ class TableStore:
 
     def write(self, name: str, table: DataFrame, version: int | None = None) -> DataFrame:
         """Store the next version of a table, or the given one, as Parquet and return it as read back."""
-        folder = self.new_folder(name, version)
+        return self._write_to(self.new_folder(name, version), table)
+
+    def _write_to(self, folder: str, table: DataFrame) -> DataFrame:
         table.write.parquet(folder)
         return self.spark.read.schema(table.schema).parquet(folder)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Store tables that belong together under one common version number."""
-        version = max(map(self.latest_version, tables)) + 1
-        jobs = {name: partial(self.write, name, table, version) for name, table in tables.items()}
-        return run_together(self.spark, jobs)
+        """Store tables that belong together under one version number. One marker makes all of them count at once."""
+        version, group = max(map(self.latest_version, tables)) + 1, uuid.uuid4().hex[:12]
+
+        def write(name: str) -> DataFrame:
+            return self._write_to(f"{self.new_folder(name, version)}-with-{group}", tables[name])
+
+        written = run_together(self.spark, {name: partial(write, name) for name in tables})
+        self._files.create(self._path(f"{self.root}/{_GROUPS}/{group}")).close()
+        return written
 
-    def read(self, name: str) -> DataFrame:
-        """The current version of a Parquet table."""
-        return self.spark.read.parquet(self.location(name))
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """The current version of a Parquet table, or the given one."""
+        return self.spark.read.parquet(self.location(name, version))
 
     def read_all(self, name: str) -> DataFrame:
         """All versions together, for a log in which each version holds the rows that one step appended."""
@@ -100,7 +121,7 @@ class TableStore:
 
     def once(self, name: str, build: Callable[[], DataFrame], version: int = 1) -> DataFrame:
         """The given version of a table, built only if no earlier run has finished it."""
-        folder = self.versions(name).get(version)
+        folder = dict(self._finished(name, version, version)).get(version)
         return self.spark.read.parquet(folder) if folder else self.write(name, build(), version)
 
     def write_csv(self, name: str, table: DataFrame) -> DataFrame:
@@ -132,7 +153,7 @@ class TableStore:
                 _checksum(table).alias("checksum"),
                 F.lit(repr(sorted(settings.items()))).alias("settings"),
             )
-            for number, table in enumerate(inputs)
+            for number, table in enumerate(inputs or [self.spark.range(0)])
         ]
         current = reduce(DataFrame.union, digests)
         if not self.versions("run_inputs"):

@@ -102,15 +102,23 @@ def conform(table: DataFrame, name: str) -> DataFrame:
     return table.withColumns(converted) if converted else table
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``<data_dir>/<name>.parquet``, a file or a folder, and check its layout.
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """``<data_dir>/<name>.parquet``, a file or a folder.
 
     ``data_dir`` may also be the output folder of a job that stored the table, so that jobs can be chained.
     """
     path, store, stored_name = f"{data_dir}/{name}.parquet", TableStore(spark, data_dir), _STORED_AS.get(name, name)
-    if not store.exists(path) and store.versions(stored_name):
-        path = store.location(stored_name)
-    return conform(spark.read.parquet(path), name)
+    return store.location(stored_name) if not store.exists(path) and store.latest_version(stored_name) else path
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a table and check its layout."""
+    return conform(spark.read.parquet(table_path(spark, data_dir, name)), name)
+
+
+def read_block_list(spark: SparkSession, data_dir: str, name: str | None) -> DataFrame | None:
+    """The (user_id, product_id) table of that name, or None without a name."""
+    return conform(spark.read.parquet(table_path(spark, data_dir, name)), "blocked_products") if name else None
 
 
 def spread(scan: DataFrame) -> DataFrame:
