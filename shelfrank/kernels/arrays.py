@@ -43,15 +43,14 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
 
 
 def from_bytes(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    """The matrix that ``to_bytes`` packed. Its precision follows from its width."""
+    """The matrix that ``to_bytes`` packed."""
     packed = pa.concat_arrays(vectors.chunks)
-    precision = np.dtype(f"f{len(packed[0].as_py()) // width}")
-    return np.frombuffer(packed.buffers()[2], precision, len(packed) * width).reshape(len(packed), width)
+    return np.frombuffer(packed.buffers()[2], np.float64, len(packed) * width).reshape(len(packed), width)
 
 
 def to_bytes(matrix: np.ndarray) -> pa.Array:
     """One binary value per row, which Spark shuffles as a block instead of number by number."""
-    matrix = np.ascontiguousarray(matrix)
+    matrix = np.ascontiguousarray(matrix, np.float64)
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * (matrix.itemsize * matrix.shape[1])
     return pa.Array.from_buffers(pa.binary(), len(matrix), [None, pa.py_buffer(offsets), pa.py_buffer(matrix)])
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from shelfrank.kernels.arrays import from_lists, numbers
+from shelfrank.kernels.arrays import from_lists
 from shelfrank.kernels.selection import Scoring
 from shelfrank.kernels.sparse import spans
 
@@ -28,7 +28,8 @@ def inverse(values: np.ndarray) -> np.ndarray:
     return np.divide(1.0, values, out=np.zeros(values.shape), where=values > 0)
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """Each row at length 1; rows of zeros stay."""
     return vectors * inverse(np.linalg.norm(vectors, axis=1, keepdims=True))
 
 
@@ -38,8 +39,8 @@ def dot_product(targets: np.ndarray, zeros: int) -> Comparison:
 
 
 def cosine(targets: np.ndarray, zeros: int) -> Comparison:
-    dot = dot_product(_unit(targets), zeros)
-    return lambda queries: dot(_unit(queries))
+    dot = dot_product(unit(targets), zeros)
+    return lambda queries: dot(unit(queries))
 
 
 def to_jaccard(shared: np.ndarray, query_sizes: np.ndarray, target_sizes: np.ndarray) -> np.ndarray:
@@ -56,14 +57,16 @@ def jaccard(targets: np.ndarray, zeros: int) -> Comparison:
     return lambda queries: to_jaccard(count_shared((queries > 0).astype(float)), (queries > 0).sum(axis=1), sizes)
 
 
-def pearson(targets: np.ndarray, zeros: int) -> Comparison:
-    def centered(vectors: np.ndarray) -> np.ndarray:
-        mean = vectors.sum(axis=1, keepdims=True) / (vectors.shape[1] + zeros)
-        varies = (vectors != (0 if zeros else vectors[:, :1])).any(axis=1, keepdims=True)
-        return np.hstack([vectors - mean, -mean * np.sqrt(zeros)]) * varies
+def centered(vectors: np.ndarray, zeros: int = 0) -> np.ndarray:
+    """Each row less its mean, with one more column that stands for the further ``zeros``."""
+    mean = vectors.sum(axis=1, keepdims=True) / (vectors.shape[1] + zeros)
+    varies = (vectors != (0 if zeros else vectors[:, :1])).any(axis=1, keepdims=True)
+    return np.hstack([vectors - mean, -mean * np.sqrt(zeros)]) * varies
+
 
-    compare = cosine(centered(targets), 0)
-    return lambda queries: compare(centered(queries))
+def pearson(targets: np.ndarray, zeros: int) -> Comparison:
+    compare = cosine(centered(targets, zeros), 0)
+    return lambda queries: compare(centered(queries, zeros))
 
 
 def euclidean(targets: np.ndarray, zeros: int) -> Comparison:
@@ -110,9 +113,3 @@ def dense_scorer(measure: Measure, queries: pa.Table, targets: pa.Table, entries
     """Apply a measure to the ``vector`` arrays of both sides."""
     vectors, compare = from_lists(queries["vector"]), measure(from_lists(targets["vector"]), 0)
     return Scoring(lambda chunk: compare(vectors[chunk]))
-
-
-def dot_product_ceiling(queries: pa.Table, cells: pa.Table, entries: None) -> Scoring:
-    """No dot product exceeds the query's length times the greatest ``length`` in a cell."""
-    ours, theirs = np.linalg.norm(from_lists(queries["vector"]), axis=1), numbers(cells["length"])
-    return Scoring(lambda chunk: np.outer(ours[chunk], theirs) * (1 + BOUND_MARGIN))

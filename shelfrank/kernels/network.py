@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from shelfrank.kernels.arrays import in_runs
-from shelfrank.kernels.shard import PRODUCT, SUMMARY, USER, Shard
+from shelfrank.kernels.shard import PRODUCT, SUMMARY, USER, Shard, normal_by_id
 
 Layers = Sequence[np.ndarray]
 
@@ -35,6 +36,7 @@ class NetworkSettings:
     batch_size: int = 256
     learning_rate: float = 1e-3
     dropout: float = 0.2
+    shard_rows: int = 16_384  # rows that a task trains on before all tasks' weights are averaged
     seed: int = 42
 
     @property
@@ -61,9 +63,8 @@ def _with_moments(weights: np.ndarray) -> np.ndarray:
     return np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)])
 
 
-def initial_embeddings(settings: NetworkSettings, placeholders: np.ndarray, block: int) -> np.ndarray:
-    random = np.random.default_rng([settings.seed, 0, block])
-    return random.normal(0, _EMBEDDING_DEVIATION, (len(placeholders), 2 * settings.n_factors))
+def initial_embeddings(settings: NetworkSettings, placeholders: np.ndarray, ids: pa.Array) -> np.ndarray:
+    return _EMBEDDING_DEVIATION * normal_by_id(ids, 2 * settings.n_factors, settings.seed, "embedding")
 
 
 def initial_layers(settings: NetworkSettings, mean_rating: float) -> np.ndarray:
@@ -135,11 +136,10 @@ def train_shard(settings: NetworkSettings, epoch: int, layer_state: np.ndarray,
     """
     random = np.random.default_rng([settings.seed, epoch, shard.number])
     state = {side: _with_moments(shard.vectors(side)) for side in (USER, PRODUCT)}
-    precision = state[USER].dtype.type
-    layer_state, targets = layer_state.astype(precision), to_target(shard.ratings).astype(precision)
+    layer_state, targets = layer_state.copy(), to_target(shard.ratings)
     layers, shuffled = settings.layers(layer_state[0]), random.permutation(len(targets))
     batches = [shuffled[run] for run in in_runs(len(targets), settings.batch_size)]
-    keep, squared_error = precision(1 - settings.dropout), 0.0
+    keep, squared_error = 1 - settings.dropout, 0.0
 
     for step, batch in enumerate(batches, start=(epoch - 1) * len(batches) + 1):
         rows = {side: shard.positions[side][batch] for side in state}
@@ -152,6 +152,27 @@ def train_shard(settings: NetworkSettings, epoch: int, layer_state: np.ndarray,
             touched, by_id = _summed_by_id(rows[side], by_row)
             state[side][:, touched] = _adam(state[side].take(touched, axis=1), by_id, step, settings.learning_rate)
 
-    shares = {side: trained[0] / shard.n_holders(side).astype(precision)[:, None] for side, trained in state.items()}
-    weighted_layers = len(targets) * layer_state.astype(float).ravel()
+    shares = {side: trained[0] / shard.n_holders(side)[:, None] for side, trained in state.items()}
+    weighted_layers = len(targets) * layer_state.ravel()
     return shares | {SUMMARY: np.concatenate([[len(targets), squared_error], weighted_layers])}
+
+
+def output_moments(layers: Layers, center: float, shard: Shard) -> dict[str, np.ndarray]:
+    """The Gram matrix of (1, output, target) over a shard's rows, without dropout and relative to ``center``."""
+    outputs, _ = forward(layers, *(shard.vectors(side)[shard.positions[side]] for side in (USER, PRODUCT)))
+    columns = np.stack([np.ones(len(outputs)), outputs - center, to_target(shard.ratings) - center])
+    return {SUMMARY: columns @ columns.T}
+
+
+def calibrated(layers: Layers, center: float, moments: np.ndarray) -> Layers:
+    """The layers with the head's scale and bias refitted by least squares, given all rows' ``output_moments``.
+
+    Training with dropout leaves a small error of its own, which would outweigh the spread of nearly equal ratings.
+    After this step the network errs less than the mean does. The scale is never raised, since that would overfit.
+    """
+    means = moments[0, 1:] / moments[0, 0]
+    (variance, covariance), _ = moments[1:, 1:] / moments[0, 0] - np.outer(means, means)
+    scale = np.clip(covariance / variance, -1, 1) if variance > 0 else 1.0
+    head = scale * layers[-1]
+    head[0, -1] += center + means[1] - scale * (center + means[0])
+    return [*layers[:-1], head]

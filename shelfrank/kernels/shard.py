@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,15 +24,21 @@ def _vector_rows(ids: pa.Array | list, shards: pa.Array | list, matrix: np.ndarr
 
 
 def _summary_row(number: int, summary: np.ndarray) -> dict:
-    return _vector_rows([None], [[number]], summary.astype(float).reshape(1, -1))
+    return _vector_rows([None], [[number]], summary.reshape(1, -1))
 
 
 def gram_of(vectors: np.ndarray) -> np.ndarray:
-    """X' X, always in double precision."""
-    vectors = vectors.astype(float)
+    """X' X."""
     return vectors.T @ vectors
 
 
+def normal_by_id(ids: pa.Array, width: int, seed: int, purpose: str) -> np.ndarray:
+    """Standard normal numbers that follow from the seed and each row's id, in whichever shard the id is met."""
+    streams = (hashlib.shake_128(f"{purpose}:{seed}:{id}".encode()).digest(8 * width) for id in ids.to_pylist())
+    uniforms = (np.frombuffer(b"".join(streams), "<u4").reshape(len(ids), width, 2) + 0.5) / 2**32
+    return np.sqrt(-2 * np.log(uniforms[..., 0])) * np.cos(2 * np.pi * uniforms[..., 1])
+
+
 def pack_shard(ratings: pa.Table) -> Iterator[dict]:
     """A shard's rows as one row of arrays, in an order that does not depend on how they arrived."""
     ids = {side: sorted_ids(ratings[side]) for side in (USER, PRODUCT)}
@@ -73,8 +80,8 @@ class Shard:
 # Returns a matrix for USER, for PRODUCT or for both, and possibly a SUMMARY array of fixed size.
 Step = Callable[[Shard], dict[str, np.ndarray]]
 
-# Maps a block of summed vectors to new ones. It gets the block's number, to seed random draws with.
-Finish = Callable[[np.ndarray, int], np.ndarray]
+# Maps a block of summed vectors to new ones. It gets their ids, to seed random draws with.
+Finish = Callable[[np.ndarray, pa.Array], np.ndarray]
 
 
 def run_step(step: Step, packed: pa.Table, vectors: pa.Table | None = None) -> Iterator[dict]:
@@ -106,7 +113,7 @@ def _sums_by_id(rows: pa.Table) -> tuple[pa.Array, pa.Array, np.ndarray]:
 def add_by_id(finish: Finish | None, rows: pa.Table) -> Iterator[dict]:
     """One finished vector per id of a block, and the block's share of their Gram matrix."""
     number, (ids, senders, sums) = rows["number"][0].as_py(), _sums_by_id(rows)
-    vectors = finish(sums, number).astype(sums.dtype) if finish else sums
+    vectors = finish(sums, ids) if finish else sums
     yield _vector_rows(ids, senders, vectors)
     yield _summary_row(number, gram_of(vectors))
 

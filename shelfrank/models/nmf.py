@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numeric import dot
 from shelfrank.kernels.linear import nonnegative_least_squares
 from shelfrank.kernels.shard import PRODUCT, USER
-from shelfrank.models.factors import FactorJobs, FactorModel
+from shelfrank.models.factors import FactorJobs, FactorModel, ShortFitWarning
 from shelfrank.models.svd import leading_directions
 from shelfrank.operators.relational import lookup
 from shelfrank.operators.shards import ShardedRatings, Vectors
 
-_PASSES_TO_START = 2
 _MOST_ITERATIONS = 300
 
-# The fit ends when further iterations promise less than this share of what it has captured.
+# No fit ends early before it has captured this share of what the best factors of any sign would.
+_LEAST_SHARE = 0.85
+
+# How closely that best is worked out again for a fit that seems to fall short of it.
+_CLOSE_TOLERANCE = 0.002
+
+# From there on, it ends when further iterations promise less than this share of what it has captured.
 _TOLERANCE = 0.005
 
 
@@ -38,15 +45,17 @@ def _has_levelled_off(values: list[float], tolerance: float) -> bool:
 
 @dataclass(frozen=True, eq=False)
 class NMF(FactorModel):
-    """Non-negative factors by alternating least squares over all cells."""
+    """Non-negative factors by alternating least squares over all cells.
+
+    Ratings without structure may not allow a good fit. It then takes all iterations and gives a ``ShortFitWarning``.
+    """
 
     name = "NMF"
     default_rank = 15
 
     @staticmethod
-    def _start(shards: ShardedRatings, rank: int, seed: int) -> Vectors:
+    def _start(shards: ShardedRatings, spanning: Vectors, gram: np.ndarray, rank: int) -> Vectors:
         """The strongest of the singular directions' positive and negative parts (Boutsidis and Gallopoulos, 2008)."""
-        spanning, gram = leading_directions(shards, rank, _PASSES_TO_START, seed)
         strengths, directions = np.linalg.eigh(gram)
         kept = np.flatnonzero(strengths > 1e-15 * strengths[-1])[-rank:]
         unit = directions[:, kept] / np.sqrt(strengths[kept])
@@ -59,10 +68,16 @@ class NMF(FactorModel):
 
     @staticmethod
     def _factorize(shards: ShardedRatings, rank: int, seed: int) -> FactorJobs:
-        def solve_block(gram: np.ndarray, sums: np.ndarray, block: int) -> np.ndarray:
+        def solve_block(gram: np.ndarray, sums: np.ndarray, ids: pa.Array) -> np.ndarray:
             return nonnegative_least_squares(gram, sums)
 
-        products = NMF._start(shards, rank, seed)
+        spanning, gram, rough_best, _ = leading_directions(shards, rank, seed)
+        close_best = cache(lambda: leading_directions(shards, rank, seed, _CLOSE_TOLERANCE).best_fit)
+
+        def is_enough(gain: float) -> bool:
+            return gain >= _LEAST_SHARE * rough_best or gain >= _LEAST_SHARE * close_best()
+
+        products = NMF._start(shards, spanning, gram, rank)
         product_gram, captured = products.gram(), [0.0]
         for _ in range(_MOST_ITERATIONS):
             sums = shards.round_trip(products, partial(nonnegative_least_squares, product_gram)).stored()
@@ -71,8 +86,11 @@ class NMF(FactorModel):
             product_gram = products.gram()
             # After a least squares step, the squared error has fallen by exactly the squared norm of the fit.
             captured.append(np.sum(user_gram * product_gram))
-            if _has_levelled_off(captured, _TOLERANCE):
+            if _has_levelled_off(captured, _TOLERANCE) and is_enough(captured[-1]):
                 break
+        if not is_enough(captured[-1]):
+            reached = f"{captured[-1] / close_best():.1%} of the best possible fit, short of {_LEAST_SHARE:.0%}"
+            warnings.warn(f"After {len(captured) - 1} iterations the factors reach {reached}.", ShortFitWarning)
         users = shards.to_users(products, partial(nonnegative_least_squares, product_gram))
         return {
             "user_factors": lambda: shards.factor_table(users, USER),

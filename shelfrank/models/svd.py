@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numeric import clip
 from shelfrank.kernels.linear import orthonormalizer
-from shelfrank.kernels.shard import PRODUCT, USER, Shard
-from shelfrank.models.factors import FactorJobs, FactorModel
+from shelfrank.kernels.shard import PRODUCT, USER, Shard, normal_by_id
+from shelfrank.models.factors import FactorJobs, FactorModel, ShortFitWarning
 from shelfrank.operators.shards import ShardedRatings, Vectors
 
 # Directions that are iterated beyond the rank, which makes the wanted ones converge faster.
@@ -23,33 +27,40 @@ _MOST_PASSES = 30
 _TOLERANCE = 0.03
 
 
-def leading_directions(shards: ShardedRatings, rank: int, most_passes: int, seed: int) -> tuple[Vectors, np.ndarray]:
-    """Product vectors that span the matrix's strongest directions, with their Gram matrix.
+class Subspace(NamedTuple):
+    """Product vectors that span the matrix's strongest directions."""
 
-    This is randomised subspace iteration (Halko et al., 2011) on M' M, shifted by half the weakest eigenvalue in
-    view, which damps all weaker ones faster (Feng et al., 2024). At worst, on a flat spectrum, what is missing
-    after t passes falls like 1 / t. The iteration stops once the last gain shows that even this would be little.
+    vectors: Vectors
+    gram: np.ndarray
+    best_fit: float  # a high estimate of the sum of the squared singular values up to the rank
+    converged: bool
+
+
+def leading_directions(shards: ShardedRatings, rank: int, seed: int, tolerance: float = _TOLERANCE) -> Subspace:
+    """Randomised subspace iteration (Halko et al., 2011) on M' M.
+
+    It is shifted by half the weakest eigenvalue in view, which damps all weaker ones faster (Feng et al., 2024). At
+    worst, on a flat spectrum, what is missing after t passes falls like 1 / t. The iteration stops once the last gain
+    shows that even this would be under ``tolerance``.
     """
     width = min(rank + _OVERSAMPLING, shards.shape.n_users, shards.shape.n_products)
-    precision = shards.precision
 
     def sketch(shard: Shard) -> dict[str, np.ndarray]:
-        noise = np.random.default_rng([seed, shard.number]).normal(size=(len(shard.ids[USER]), width))
-        return {PRODUCT: shard.onto(PRODUCT, noise.astype(precision))}
+        return {PRODUCT: shard.onto(PRODUCT, normal_by_id(shard.ids[USER], width, seed, "sketch"))}
 
     products = shards.total(shards.step(sketch)).stored()
     gram, energy, shift = products.gram(), 0.0, 0.0
-    for done in range(1, most_passes + 1):
-        orthonormal = partial(np.dot, b=orthonormalizer(gram).astype(precision))
+    for done in count(1):
+        orthonormal = partial(np.dot, b=orthonormalizer(gram))
         products = shards.total(shards.round_trip(products, orthonormal, shift)).stored()
         gram, previous = products.gram(), energy
         eigenvalues = np.sqrt(np.linalg.eigvalsh(gram).clip(0)) + shift
         energy, shift = eigenvalues[-rank:].sum(), eigenvalues[0] / 2
         # The energy is that of the vectors that went into this pass, so the stored ones are a pass ahead of it.
-        missing = (energy - previous) * done * (done - 1) / (done + 1)
-        if done > 1 and missing <= _TOLERANCE * energy:
-            break
-    return products, gram
+        missing = max(energy - previous, 0) * (done - 1)
+        converged = done > 1 and missing * done / (done + 1) <= tolerance * energy
+        if converged or done == _MOST_PASSES:
+            return Subspace(products, gram, energy + missing, converged)
 
 
 @dataclass(frozen=True, eq=False)
@@ -61,14 +72,15 @@ class SVD(FactorModel):
 
     @staticmethod
     def _factorize(shards: ShardedRatings, rank: int, seed: int) -> FactorJobs:
-        spanning, gram = leading_directions(shards, rank, _MOST_PASSES, seed)
+        spanning, gram, _, converged = leading_directions(shards, rank, seed)
+        if not converged:
+            warnings.warn(f"The decomposition was still improving after {_MOST_PASSES} passes.", ShortFitWarning)
         transform = orthonormalizer(gram)
         n_spare = max(0, rank - transform.shape[1])
 
-        def to_basis(vectors: np.ndarray, block: int) -> np.ndarray:
+        def to_basis(vectors: np.ndarray, ids: pa.Array) -> np.ndarray:
             # A matrix of lower rank than asked for is given arbitrary further directions.
-            spare = np.random.default_rng([seed, 1, block]).normal(size=(len(vectors), n_spare))
-            return np.hstack([vectors @ transform, spare])
+            return np.hstack([vectors @ transform, normal_by_id(ids, n_spare, seed, "spare")])
 
         basis = shards.total(spanning, to_basis).stored()
         users = shards.to_users(basis).stored()

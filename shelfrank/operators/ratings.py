@@ -74,14 +74,16 @@ class MatrixShape:
     most_ratings: int  # rating rows of the busiest user
     most_raters: int  # users who rated the bestseller
     rating_sum: float  # over all rating rows
-    top_rating: float
 
 
 @dataclass(frozen=True, eq=False)
 class Ratings:
-    """A history's valid ``rows`` with the tables that every model derives from them, computed once and shared."""
+    """A history's valid ``rows`` with the tables that every model derives from them, computed once and shared.
 
-    rows: DataFrame
+    Ratings that were stored with their models have no ``rows``, which only fitting reads.
+    """
+
+    rows: DataFrame | None
     cells: DataFrame
     users: DataFrame
     products: DataFrame
@@ -96,7 +98,6 @@ class Ratings:
             n_cells=F.count("*"),
             n_rows=F.sum("n_rows"),
             rating_sum=F.sum(F.col("rating") * F.col("n_rows")),
-            top_rating=F.max("rating"),
         )
         per_user = {"n_users": F.count("*"), "most_rated": F.max("n_rated"), "most_ratings": F.max("n_ratings")}
         per_product = {"n_products": F.count("*"), "most_raters": F.max("n_raters")}

@@ -2,6 +2,7 @@
 
 One pass has two shuffles. Each vector is sent to just the shards that rate with it; the shards return partial
 vectors, and those are added up by id. A bestseller thus costs one row per shard, however many raters it has.
+An id that very many shards hold is added up in two levels, and finds its shards by a join.
 Only summaries of a fixed size, such as Gram matrices, are ever collected.
 """
 
@@ -34,7 +35,7 @@ from shelfrank.kernels.shard import (
     run_step,
 )
 from shelfrank.operators.ratings import PAIR, Ratings
-from shelfrank.operators.relational import lookup, number_copies
+from shelfrank.operators.relational import flag_matches, lookup, number_copies
 from shelfrank.operators.tiles import apply_per_tile, pieces_needed
 from shelfrank.session import TaskSizes, materialize
 
@@ -44,21 +45,18 @@ _PACKED = (
 )
 _VECTORS = "id string, shards array<int>, vector binary, width int"
 
-# Shards are left partly empty until there are this many, so that small inputs still run in parallel.
-_EARLY_SHARDS = 8
-
 _SUMMARIES_PER_TASK = 64
 
-# If the highest rating lies in this range, vectors travel in single precision, which halves every shuffle.
-_MODERATE_RATINGS = (1e-3, 1e3)
-
 # Maps a matrix of vectors to new vectors, each row on its own.
 RowMap = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class Vectors:
-    """Vectors or partial vectors with the shards they belong to. Rows without an id hold one summary per tile."""
+    """Vectors or partial vectors with the shards they belong to. Rows without an id hold one summary per tile.
+
+    The sum for a widely held id lists numbers beyond the last shard, which stand for groups of shards.
+    """
 
     rows: DataFrame
     n_tiles: int
@@ -94,19 +92,16 @@ class Vectors:
 class ShardedRatings:
     """A rating matrix's cells or, ``with_repeats``, all its rows, in shards by user.
 
-    A very long history is split over several shards. The number of shards follows the data alone, never the
-    cluster, so a fit repeats anywhere. ``smallest_shard`` is the number of ratings that makes a task worthwhile.
+    There is one shard per ``shard_size`` ratings, and at least two. A very long history is split over several.
     """
 
-    def __init__(self, ratings: Ratings, with_repeats: bool = False, smallest_shard: int = 24_576):
+    def __init__(self, ratings: Ratings, shard_size: int, with_repeats: bool = False):
         self.shape = shape = ratings.shape
         rows, n_rows, size, longest = ratings.cells.select(*PAIR, "rating"), shape.n_cells, "n_rated", shape.most_rated
         if with_repeats:
             rows, n_rows, size, longest = ratings.rows, shape.n_rows, "n_ratings", shape.most_ratings
-        shard_size = TaskSizes.of(rows.sparkSession).shard_ratings
         piece_size = pieces_needed(shard_size, 16)
-        self.n_shards = max(2, min(_EARLY_SHARDS, n_rows // smallest_shard), pieces_needed(n_rows, shard_size))
-        self.precision = np.float32 if _MODERATE_RATINGS[0] <= shape.top_rating <= _MODERATE_RATINGS[1] else np.float64
+        self.n_shards = max(2, pieces_needed(n_rows, shard_size))
         self._id_types = {side: rows.schema[f"{side}_id"].dataType for side in (USER, PRODUCT)}
         self._splits_users = longest > piece_size
 
@@ -120,6 +115,26 @@ class ShardedRatings:
         named = [F.concat(F.lit(f"{side} "), f"{side}_id").alias(side) for side in (USER, PRODUCT)]
         dealt = rows.select(*named, "rating", shard.alias("tile"), shard.alias("number"))
         self._packed = materialize(apply_per_tile(pack_shard, _PACKED, self.n_shards, ratings=dealt))
+        self._group_size = TaskSizes.of(rows.sparkSession).hot_key
+        self._widely_held, self._routes = self._find_widely_held() if self.n_shards > self._group_size else (None, None)
+
+    def _find_widely_held(self) -> tuple[DataFrame, DataFrame]:
+        """The (id, n_holders) with too many shards for one row or one task, and the same with each such ``tile``."""
+        holdings = self._packed.selectExpr("explode(concat(user_ids, product_ids)) AS id", "number AS tile")
+        counted = holdings.groupBy("id").agg(F.count("*").cast("int").alias("n_holders"))
+        ids = materialize(counted.where(F.col("n_holders") > self._group_size))
+        return ids, materialize(lookup(holdings, ids, "id"))
+
+    def _added_by_group(self, rows: DataFrame) -> DataFrame:
+        """Reduce the parts of each widely held vector to one per group of shards."""
+        flagged = materialize(flag_matches(rows, self._widely_held, "id", "widely_held"))
+        sender, size = F.col("shards")[0], self._group_size
+        is_part = F.col("widely_held") & (sender < self.n_shards)
+        tile = sender - sender % size + bucket(size, "id")
+        parts = flagged.where(is_part).withColumns({"tile": tile, "number": tile})
+        sums = apply_per_tile(add_by_id_keeping_summaries, _VECTORS, self.n_shards, rows=parts)
+        group = F.array((self.n_shards + F.floor(sender / size)).cast("int"))
+        return flagged.where(~is_part).select(rows.columns).unionByName(sums.withColumn("shards", group))
 
     def step(self, step: Step, vectors: Vectors | None = None) -> Vectors:
         """Run ``step`` on every shard, with the given vectors of its ids. The results are still partial."""
@@ -127,6 +142,10 @@ class ShardedRatings:
         if vectors is not None:
             copies = ["size(shards) AS n_holders", "explode(shards) AS tile"]
             parts["vectors"] = vectors.by_id.selectExpr("id", "vector", "width", *copies)
+            if self._routes is not None:
+                widely_held = vectors.by_id.where(F.col("shards")[0] >= self.n_shards).drop("shards")
+                routed = lookup(self._routes, widely_held, "id")
+                parts["vectors"] = parts["vectors"].where(F.col("tile") < self.n_shards).unionByName(routed)
         return Vectors(apply_per_tile(partial(run_step, step), _VECTORS, self.n_shards, **parts), self.n_shards)
 
     def total(self, partial_vectors: Vectors, finish: Finish | None = None) -> Vectors:
@@ -138,13 +157,14 @@ class ShardedRatings:
         return self._per_block(add_by_id_keeping_summaries, partial_vectors.rows)
 
     def _per_block(self, kernel: Callable[..., Iterable[dict]], rows: DataFrame) -> Vectors:
+        rows = rows if self._routes is None else self._added_by_group(rows)
         block = F.when(F.col("id").isNull(), F.col("shards")[0]).otherwise(bucket(self.n_shards, "id"))
         placed = rows.withColumns({"tile": block, "number": block})
         return Vectors(apply_per_tile(kernel, _VECTORS, self.n_shards, rows=placed), self.n_shards)
 
     def to_users(self, products: Vectors, finish: RowMap = np.asarray) -> Vectors:
-        """finish(M X) in double precision, for the rating matrix M and product vectors X."""
-        parts = self.step(lambda shard: {USER: shard.onto(USER, shard.vectors(PRODUCT).astype(float))}, products)
+        """finish(M X), for the rating matrix M and product vectors X."""
+        parts = self.step(lambda shard: {USER: shard.onto(USER, shard.vectors(PRODUCT))}, products)
         return self.total(parts, lambda sums, _: finish(sums))
 
     def round_trip(self, products: Vectors, finish: RowMap, shift: float = 0.0) -> Vectors:
@@ -152,12 +172,11 @@ class ShardedRatings:
 
         Where every history lies in one shard, W never has to leave it, which saves two shuffles.
         """
-        precision = self.precision
 
         def back(shard: Shard, users: np.ndarray) -> dict[str, np.ndarray]:
-            sums = shard.onto(PRODUCT, users.astype(precision))
+            sums = shard.onto(PRODUCT, users)
             if shift:
-                sums -= finish(shard.vectors(PRODUCT)) * (shift / shard.n_holders(PRODUCT)).astype(precision)[:, None]
+                sums -= finish(shard.vectors(PRODUCT)) * (shift / shard.n_holders(PRODUCT))[:, None]
             return {PRODUCT: sums}
 
         def there_and_back(shard: Shard) -> dict[str, np.ndarray]:
@@ -176,7 +195,7 @@ class ShardedRatings:
 
         @F.arrow_udf("array<double>")
         def as_factors(packed: pa.Array, widths: pa.Array) -> pa.Array:
-            return to_lists(finish(from_bytes(pa.chunked_array([packed]), widths[0].as_py()).astype(float)))
+            return to_lists(finish(from_bytes(pa.chunked_array([packed]), widths[0].as_py())))
 
         own_id = F.substr("id", F.lit(len(side) + 2)).cast(self._id_types[side])
         own = vectors.rows.where(F.col("id").startswith(f"{side} "))

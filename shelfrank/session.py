@@ -54,8 +54,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 class TaskSizes:
     """How much one task is given. Each field can be set as ``spark.shelfrank.<field>``.
 
-    The search sizes only decide how work is cut up and never change an exact result.
-    ``shard_ratings`` also decides which ratings are trained together, so it is part of a fit's settings.
+    The sizes only decide how work is cut up. They change no exact result, and a fit only in its last digits.
     """
 
     tile_queries: int = 8_192  # queries ranked by one task
@@ -69,7 +68,7 @@ class TaskSizes:
     head: int = 256  # entries in such a head
     long_row: int = 4_096  # a vector with more entries is never packed into one row
     window_rows: int = 1_000_000  # a group with more rows is never sorted by one task
-    shard_ratings: int = 160_000  # ratings in one training shard
+    shard_ratings: int = 160_000  # ratings in one shard of a factorisation
 
     @classmethod
     def of(cls, spark: SparkSession) -> TaskSizes:
