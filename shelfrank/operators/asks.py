@@ -7,16 +7,27 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.hashing import draw
-from shelfrank.operators.ordering import top_k
+from shelfrank.functions.hashing import DEFAULT_SEED, draw
+from shelfrank.operators.ordering import top_k_each
 from shelfrank.operators.ranking import best_first
 from shelfrank.operators.relational import lookup
 from shelfrank.session import materialize_and_measure
 
-# Approximate searches measure their recall on this many queries, whose exact lists are computed.
 AUDITED_QUERIES = 256
 
 
+@dataclass(frozen=True)
+class Approximation:
+    """A search does as little as finds the share ``recall`` of the exact lists of ``audited`` randomly drawn queries.
+
+    More audited queries cost more exact lists, and bring the recall of all queries closer to the wanted one.
+    """
+
+    recall: float
+    seed: int = DEFAULT_SEED
+    audited: int = AUDITED_QUERIES
+
+
 @dataclass(frozen=True)
 class Asks:
     """One row per query_id with a positive ``k``, along with the two figures that a search is laid out by."""
@@ -38,10 +49,9 @@ class Asks:
         """Of rows with a query_id, those that belong to these asks."""
         return None if rows is None else lookup(rows, self.rows.select("query_id"), "query_id", "left_semi")
 
-    def audit_sample(self, seed: int) -> Asks:
-        return Asks.of(self.rows.orderBy(draw(seed, "audit", "query_id"), "query_id").limit(AUDITED_QUERIES))
+    def audit_sample(self, aim: Approximation) -> Asks:
+        return Asks.of(self.rows.orderBy(draw(aim.seed, "audit", "query_id"), "query_id").limit(aim.audited))
 
     def best_of(self, candidates: DataFrame, *per: str) -> DataFrame:
         """Rank (query_id, k, target_id, score) rows from any number of tasks, and keep each query's first k."""
-        ranked = top_k(candidates.drop("rank"), [*per, "query_id"], best_first("target_id"), self.longest)
-        return ranked.where(F.col("rank") <= F.col("k"))
+        return top_k_each(candidates.drop("rank"), [*per, "query_id"], best_first("target_id"), self.longest)

@@ -7,13 +7,12 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.hashing import DEFAULT_SEED
 from shelfrank.functions.numeric import EPSILON, ratio
-from shelfrank.operators.asks import Asks
+from shelfrank.operators.asks import Approximation, Asks
 from shelfrank.operators.posting_scores import DotProductSearch
 from shelfrank.operators.ratings import Ratings, center_ratings
 from shelfrank.operators.relational import lookup
-from shelfrank.session import TaskSizes, materialize, materialize_and_measure
+from shelfrank.session import materialize, materialize_and_measure
 
 # A centred rating below this share of its row's length is float noise around the user's mean.
 _NOISE = 1e-13
@@ -57,25 +56,25 @@ def user_neighbors(ratings: Ratings, k: int = 20) -> DataFrame:
     return _as_neighbors(behind_self.where((F.col("score") != 0) & (F.col("rank") <= k)), "user_id")
 
 
-def approx_user_neighbors(ratings: Ratings, k: int = 20, recall: float = 0.9, seed: int = DEFAULT_SEED) -> DataFrame:
+def approx_user_neighbors(ratings: Ratings, k: int = 20, aim: Approximation = Approximation(0.9)) -> DataFrame:
     """Most of the positive rows of ``user_neighbors``, at a cost that bestsellers cannot blow up.
 
-    Only the raters who deviate most on a product are taken as candidates, and their similarities are true.
-    Their number grows until a seeded sample of users reaches the wanted recall against the exact search.
+    Only the raters who deviate most on a product are taken as candidates, and their similarities are true. Their
+    number is doubled on the audited users alone until those reach the recall. Then all users are searched once.
     """
     search, positive = _centered_search(ratings, k), F.col("score") > 0
-    audited = search.only(search.asks.audit_sample(seed)).exact().where(positive)
-    per_user = audited.groupBy("query_id").agg(F.min("score").alias("bar"), F.count("*").alias("n_exact"))
+    audited = search.only(search.asks.audit_sample(aim))
+    exact = audited.exact().where(positive)
+    per_user = exact.groupBy("query_id").agg(F.min("score").alias("bar"), F.count("*").alias("n_exact"))
     bars, audit = materialize_and_measure(per_user, n_exact=F.sum("n_exact"))
+
+    def n_good(head: int) -> int:
+        return audited.approximate(head).join(bars, "query_id").where("score >= bar").count()
+
     head = 3 * k
-    while 2 * head <= TaskSizes.of(bars.sparkSession).hot_key:
-        # The bars are one row per audited user, so they are small at any scale.
-        judged = search.approximate(head).where(positive).join(F.broadcast(bars), "query_id", "left")
-        found, result = materialize_and_measure(judged, n_good=F.count_if(F.col("score") >= F.col("bar")))
-        if result.n_good >= recall * audit.n_exact:
-            return _as_neighbors(found, "user_id")
-        head *= 4
-    return _as_neighbors(search.exact().where(positive), "user_id")
+    while 2 * head < ratings.shape.most_raters and n_good(head) < aim.recall * audit.n_exact:
+        head *= 2
+    return _as_neighbors(search.approximate(head).where(positive), "user_id")
 
 
 def unit_columns(ratings: Ratings) -> DataFrame:

@@ -66,6 +66,15 @@ def top_k(rows: DataFrame, groups: Sequence[str], order: Order, k: int) -> DataF
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def top_k_each(rows: DataFrame, groups: Sequence[str], order: Order, longest: int) -> DataFrame:
+    """``top_k`` with each group's own column ``k``, at most ``longest``. Only very long lists are sorted in full."""
+    if longest <= MAP_SIDE_RANK_LIMIT:
+        return top_k(rows, groups, order, longest).where("rank <= k")
+    rows, is_long = materialize(rows), F.col("k") > MAP_SIDE_RANK_LIMIT
+    short = top_k(rows.where(~is_long), groups, order, MAP_SIDE_RANK_LIMIT)
+    return short.unionByName(top_k(rows.where(is_long), groups, order, longest)).where("rank <= k")
+
+
 def top_n(rows: DataFrame, order: Order, n: int) -> DataFrame:
     """The first ``n`` rows of a table, with their ``rank`` from 1."""
     if n > MAP_SIDE_RANK_LIMIT:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numeric import is_finite, min_max_scaled, rounded
-from shelfrank.operators.ordering import MAP_SIDE_RANK_LIMIT, top_k, top_n
+from shelfrank.operators.ordering import MAP_SIDE_RANK_LIMIT, top_k, top_k_each, top_n
 from shelfrank.operators.ratings import PAIR, valid_ratings
 from shelfrank.operators.relational import lookup
 
@@ -33,10 +33,15 @@ def seen_or_blocked(interactions: DataFrame, blocked: DataFrame | None = None) -
     return seen if blocked is None else seen.union(blocked.select(*PAIR))
 
 
+def unseen_scores(candidates: DataFrame, hidden: DataFrame, *carried: str) -> DataFrame:
+    """Each ranker's highest finite raw score of every pair that is not hidden."""
+    pairs = candidates.where(is_finite("raw_score")).groupBy("ranker", *PAIR, *carried)
+    return pairs.agg(F.max("raw_score").alias("score")).join(hidden.distinct(), PAIR, "left_anti")
+
+
 def top_k_unseen(candidates: DataFrame, hidden: DataFrame, k: int = 10) -> DataFrame:
     """Each ranker's best ``k`` products per user by highest finite raw score. Hidden pairs go before the cut."""
-    scored = candidates.where(is_finite("raw_score")).groupBy("ranker", *PAIR).agg(F.max("raw_score").alias("score"))
-    best = top_k(scored.join(hidden.distinct(), PAIR, "left_anti"), ["ranker", "user_id"], best_first(), k)
+    best = top_k(unseen_scores(candidates, hidden), ["ranker", "user_id"], best_first(), k)
     return best.select("ranker", "user_id", "rank", "product_id", "score")
 
 
@@ -63,7 +68,7 @@ def shared_lists(
     offered = offered.where(F.col("rank") <= F.col("depth"))
     if hidden is not None:
         shown = offered.drop("rank").join(hidden, [owner, item], "left_anti")
-        offered = top_k(shown, [owner], best_first(item), longest).where(F.col("rank") <= F.col("k"))
+        offered = top_k_each(shown, [owner], best_first(item), longest)
     return offered.select(owner, "rank", item, "score")
 
 

@@ -17,9 +17,11 @@ from shelfrank.operators.asks import Asks
 from shelfrank.operators.catalog import ATTRIBUTE_METRICS, Catalog
 from shelfrank.operators.features import NUMERIC_FEATURES
 from shelfrank.operators.ordering import top_k
-from shelfrank.operators.relational import lookup
+from shelfrank.operators.posting_scores import DotProductSearch
+from shelfrank.operators.relational import lookup, stack
 from shelfrank.operators.tile_search import TileSearch
-from shelfrank.session import materialize_and_measure
+from shelfrank.operators.vector_cells import GEOMETRIES
+from shelfrank.session import TaskSizes, materialize_and_measure, run_together
 
 METRICS = tuple(MEASURES)
 
@@ -89,6 +91,27 @@ def usable_vectors(vectors: DataFrame, dimensions: int) -> DataFrame:
     return vectors.where(complete).select("vec_id", F.col("embedding").cast("array<double>"))
 
 
+def _indexed_search(search: TileSearch, metric: str, dimensions: int) -> DataFrame:
+    """One metric's lists from cells of nearby vectors or, for equal positions, from a join on (position, value)."""
+    if metric in GEOMETRIES:
+        own = replace(search, scorers={metric: search.scorers[metric]}, index=GEOMETRIES[metric].cells)
+        return own.exact_by_index()
+
+    def entries(rows: DataFrame, owner: str, weight: float) -> DataFrame:
+        # Adding 0 turns -0.0 into 0.0, which it equals.
+        key = F.concat_ws(" ", "position", F.col("value") + 0.0).alias("key")
+        placed = rows.select(owner, F.posexplode("vector").alias("position", "value"))
+        return placed.select(owner, key, F.lit(weight).alias("weight"))
+
+    found = DotProductSearch(
+        asks=replace(search.asks, rows=search.asks.rows.drop("vector")),
+        queries=entries(search.asks.rows, "query_id", 1 / dimensions),
+        postings=entries(search.targets, "target_id", 1.0),
+        fillers=search.targets.select("target_id"),
+    ).exact()
+    return found.withColumn("measure", F.lit(metric))
+
+
 def similarity_join(
     vectors: DataFrame,
     others: DataFrame | None = None,
@@ -99,13 +122,18 @@ def similarity_join(
     """(metric, vec_id, rank, other_id, score): every vector's best ``k`` of ``others`` under each named metric.
 
     Without ``others``, the vectors are compared with themselves, and each is a candidate in its own list.
+    A large join is indexed per metric. It stays exact, and skips the more pairs the more the vectors cluster.
     """
     scorers = {name: partial(dense_scorer, MEASURES[name]) for name in checked_metrics(metrics)}
 
     def search(asks: Asks, candidates: DataFrame, n_candidates: int) -> DataFrame:
         queries = asks.rows.selectExpr("query_id", "k", "embedding AS vector")
         targets = candidates.selectExpr("vec_id AS target_id", "embedding AS vector")
-        return TileSearch(replace(asks, rows=queries), targets, n_candidates, scorers).exact()
+        all_pairs = TileSearch(replace(asks, rows=queries), targets, n_candidates, scorers)
+        if asks.n_queries * n_candidates * len(scorers) <= TaskSizes.of(targets.sparkSession).unpruned_pairs:
+            return all_pairs.exact()
+        searches = {metric: partial(_indexed_search, all_pairs, metric, dimensions) for metric in scorers}
+        return stack(run_together(targets.sparkSession, searches).values())
 
     others = None if others is None else usable_vectors(others, dimensions)
     found = _without_copies(usable_vectors(vectors, dimensions), others, "vec_id", F.col("embedding"), k, search)

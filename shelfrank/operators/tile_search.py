@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.hashing import bucket
 from shelfrank.kernels.selection import Scorer, rank_scored_tile
-from shelfrank.operators.asks import Asks
+from shelfrank.operators.asks import Approximation, Asks
 from shelfrank.operators.ordering import Order, with_position
 from shelfrank.operators.relational import lookup
 from shelfrank.operators.tiles import Grid, apply_per_tile, pieces_needed, type_of
@@ -46,6 +46,10 @@ class Cells:
     ceiling: Scorer
     guide: Scorer
 
+    @cached_property
+    def n_cells(self) -> int:
+        return self.summaries.count()
+
 
 def cut_into_cells(targets: DataFrame, order: Order, cell_size: int) -> DataFrame:
     """Add ``cell``, which numbers the runs of ``cell_size`` targets in an order that keeps alike ones together."""
@@ -80,20 +84,24 @@ class TileSearch:
         few_pairs = self.asks.n_queries * self.n_targets <= self._limits.unpruned_pairs
         if self.index is None or few_pairs or self.n_targets <= self._limits.tile_targets:
             return self._on_grid(self._limits.tile_targets)
+        return self.exact_by_index()
+
+    def exact_by_index(self) -> DataFrame:
+        """The true lists, sending each query only to the cells that can hold one of its matches."""
         search, cells = self._indexed()
-        return search._pruned(cells, n_probes=1 + math.isqrt(self._n_cells) // 3, short_only=False)
+        return search._pruned(cells, n_probes=1 + math.isqrt(cells.n_cells) // 3, short_only=False)
 
-    def approximate(self, recall: float, seed: int) -> DataFrame:
+    def approximate(self, aim: Approximation) -> DataFrame:
         """Visit only each query's most promising cells: as many as gave a seeded sample the wanted recall.
 
         Scores are true and lists have their full length; only the choice of targets is approximate.
         """
         search, cells = self._indexed()
-        audited = search.asks.audit_sample(seed)
+        audited = search.asks.audit_sample(aim)
         sample = replace(self, asks=audited, hidden=audited.own(self.hidden))
         wanted = sample._on_grid(self._limits.tile_targets).join(cells.members, "target_id").select("query_id", "cell")
-        tried = wanted.join(sample._ranked_cells(cells, cells.guide, self._n_cells), ["query_id", "cell"])
-        n_probes = math.ceil(tried.agg(F.percentile("rank", recall)).first()[0] or 1)
+        tried = wanted.join(sample._ranked_cells(cells, cells.guide, cells.n_cells), ["query_id", "cell"])
+        n_probes = math.ceil(tried.agg(F.percentile("rank", aim.recall)).first()[0] or 1)
         return search._pruned(cells, n_probes, short_only=True)
 
     @property
@@ -114,10 +122,6 @@ class TileSearch:
         worth_a_visit = min(_TARGETS_WORTH_A_VISIT, self.n_targets // _FEWEST_CELLS)
         return min(self._limits.tile_targets, max(4 * math.isqrt(self.n_targets) + 1, worth_a_visit))
 
-    @property
-    def _n_cells(self) -> int:
-        return pieces_needed(self.n_targets, self._cell_size)
-
     def _indexed(self) -> tuple[TileSearch, Cells]:
         """The search with its asks stored, because pruning reads them several times, and the targets' cells."""
         jobs = {"asks": partial(Asks.of, self.asks.rows), "cells": partial(self.index, self.targets, self._cell_size)}
@@ -127,7 +131,7 @@ class TileSearch:
     def _ranked_cells(self, cells: Cells, scorer: Scorer, n_cells: int) -> DataFrame:
         """Each query's best ``n_cells`` cells, by scoring their summaries."""
         asks = replace(self.asks, rows=self.asks.rows.withColumn("k", F.lit(n_cells)), longest=n_cells)
-        search = TileSearch(asks, cells.summaries, self._n_cells, {"cell": scorer}, self.entries)
+        search = TileSearch(asks, cells.summaries, cells.n_cells, {"cell": scorer}, self.entries)
         ranked = search._on_grid(min(_SUMMARIES_PER_TILE, self._limits.tile_targets))
         return lookup(ranked, cells.summaries.select("target_id", "cell"), "target_id")
 
@@ -142,7 +146,7 @@ class TileSearch:
             return found
         loses_tie = (F.col("score") == F.col("floor")) & (F.col("target_id") > F.col("last_id"))
         remaining = (
-            again._ranked_cells(cells, cells.ceiling, self._n_cells)
+            again._ranked_cells(cells, cells.ceiling, cells.n_cells)
             .join(again.asks.rows.select("query_id", "floor", "last_id"), "query_id")
             .where(F.col("floor").isNull() | ~loses_tie)
             .join(visited, ["query_id", "cell"], "left_anti")
