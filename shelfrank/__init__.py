@@ -5,6 +5,8 @@ import sys
 from pyspark import cloudpickle
 
 from shelfrank.models import NMF, SVD, ContentModel, Hybrid, ItemCF, NeuralCF, Recommender, UserCF, fit_models
+from shelfrank.models.settings import ModelSettings
+from shelfrank.models.stored import StoredModels
 from shelfrank.operators.bias import measure_bias
 from shelfrank.operators.evaluation import evaluate_recommenders
 from shelfrank.operators.onboarding import Onboarding
@@ -14,7 +16,6 @@ from shelfrank.operators.similarity import similarity_join
 from shelfrank.operators.transactions import dataset_from_transactions
 from shelfrank.session import build_session
 from shelfrank.sources.store import TableStore
-from shelfrank.sources.synthetic import generate_dataset
 from shelfrank.sources.tables import Dataset, read_dataset, read_table
 
 __all__ = [
@@ -24,17 +25,18 @@ __all__ = [
     "Dataset",
     "Hybrid",
     "ItemCF",
+    "ModelSettings",
     "NeuralCF",
     "Onboarding",
     "Ratings",
     "Recommender",
+    "StoredModels",
     "TableStore",
     "UserCF",
     "build_session",
     "dataset_from_transactions",
     "evaluate_recommenders",
     "fit_models",
-    "generate_dataset",
     "measure_bias",
     "read_dataset",
     "read_table",

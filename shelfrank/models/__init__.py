@@ -7,6 +7,8 @@ from shelfrank.models.lineup import MODELS, fit_models
 from shelfrank.models.neighborhood import ItemCF, UserCF
 from shelfrank.models.neural import NeuralCF
 from shelfrank.models.nmf import NMF
+from shelfrank.models.settings import ModelSettings
+from shelfrank.models.stored import StoredModels
 from shelfrank.models.svd import SVD
 
 __all__ = [
@@ -16,8 +18,10 @@ __all__ = [
     "ContentModel",
     "Hybrid",
     "ItemCF",
+    "ModelSettings",
     "NeuralCF",
     "Recommender",
+    "StoredModels",
     "UserCF",
     "fit_models",
 ]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
@@ -15,9 +16,13 @@ from shelfrank.operators.ranking import shared_lists
 from shelfrank.operators.ratings import PAIR, Ratings
 from shelfrank.operators.relational import flag_matches, stack
 from shelfrank.session import materialize, materialize_and_measure, run_together
+from shelfrank.sources.store import TableStore
 
 LIST_COLUMNS = ["user_id", "rank", "product_id", "score", "personalized"]
 
+# Gives a stored table by its name.
+ReadTable = Callable[[str], DataFrame]
+
 
 def wanted_lengths(users: DataFrame, k: int | Column) -> DataFrame:
     """(user_id, k): the longest list that each user asks for, if it is not empty."""
@@ -72,6 +77,24 @@ class SingleModel(Recommender):
     def _search(self, asks: Asks, hidden: DataFrame | None, exclude_seen: bool) -> DataFrame:
         """(query_id, target_id, score, rank) for the asks of known users."""
 
+    @abstractmethod
+    def tables(self) -> dict[str, DataFrame]:
+        """All that was fitted, as named tables with the main one first."""
+
+    @classmethod
+    @abstractmethod
+    def from_tables(cls, read: ReadTable, ratings: Ratings) -> Self:
+        """The model whose ``tables`` were stored."""
+
+    def save(self, store: TableStore) -> DataFrame:
+        """Store the model, and return its main table as read back."""
+        return next(iter(store.write_all(self.tables()).values()))
+
+    @classmethod
+    def load(cls, store: TableStore, interactions: DataFrame | Ratings) -> Self:
+        """A saved model. The history that it was fitted on says what users have seen and what is popular."""
+        return cls.from_tables(store.read, Ratings.of(interactions))
+
     def _narrowed_to(self, asks: Asks, rows: DataFrame) -> DataFrame:
         """Drop the rows of users who did not ask, unless most did: then the join would cost more than it saves."""
         return rows if 2 * asks.n_queries > self.ratings.shape.n_users else asks.own(rows)

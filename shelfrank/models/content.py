@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.hashing import DEFAULT_SEED
 from shelfrank.functions.numeric import EPSILON, HIGHEST_RATING, NEUTRAL_RATING, ratio, rounded
-from shelfrank.models.base import SingleModel, known_or_neutral
-from shelfrank.operators.asks import Asks
+from shelfrank.models.base import ReadTable, SingleModel, known_or_neutral
+from shelfrank.operators.asks import AUDITED_QUERIES, Approximation, Asks
 from shelfrank.operators.catalog import ATTRIBUTE_METRICS, Catalog, Profiles
 from shelfrank.operators.ratings import PAIR, Ratings
-from shelfrank.operators.relational import lookup
+from shelfrank.operators.relational import lookup, small_table
 from shelfrank.operators.similarity import checked_metrics
 from shelfrank.session import TaskSizes, run_together
 
@@ -50,8 +50,7 @@ class ContentModel(SingleModel):
     catalog: Catalog
     tastes: Profiles
     metric: str = "cosine"
-    recall: float | None = None
-    seed: int = DEFAULT_SEED
+    approximation: Approximation | None = None
 
     name = "Content-Based"
 
@@ -69,9 +68,25 @@ class ContentModel(SingleModel):
         tastes = Profiles.of(_weighted_sums(rated).withColumnRenamed("user_id", "vector_id"))
         return cls(ratings, catalog, tastes, metric)
 
-    def approximate(self, recall: float = 0.97, seed: int = DEFAULT_SEED) -> Self:
+    def approximate(self, recall: float = 0.97, seed: int = DEFAULT_SEED, audited: int = AUDITED_QUERIES) -> Self:
         """The same model, searching only as much of the catalog as finds that share of the exact lists."""
-        return replace(self, recall=recall, seed=seed)
+        return replace(self, approximation=Approximation(recall, seed, audited))
+
+    def tables(self) -> dict[str, DataFrame]:
+        figures = [(self.metric, self.catalog.n_products, self.tastes.widest)]
+        layout = "metric string, n_products bigint, widest bigint"
+        return {
+            "content_tastes": self.tastes.entries,
+            "content_taste_sizes": self.tastes.sizes,
+            "content_catalog": self.catalog.vectors,
+            "content_settings": small_table(self.catalog.vectors.sparkSession, figures, layout),
+        }
+
+    @classmethod
+    def from_tables(cls, read: ReadTable, ratings: Ratings) -> Self:
+        metric, n_products, widest = read("content_settings").first()
+        tastes = Profiles(read("content_tastes"), read("content_taste_sizes"), widest)
+        return cls(ratings, Catalog(read("content_catalog"), n_products), tastes, metric)
 
     @property
     def known_users(self) -> DataFrame:
@@ -92,7 +107,7 @@ class ContentModel(SingleModel):
     def _search(self, asks: Asks, hidden: DataFrame | None, exclude_seen: bool) -> DataFrame:
         by_own_taste = replace(asks, rows=asks.rows.withColumn("vector_id", F.col("query_id")))
         search = replace(self.catalog.search_by_profile(by_own_taste, self.tastes, self.metric), hidden=hidden)
-        return search.exact() if self.recall is None else search.approximate(self.recall, self.seed)
+        return search.approximate(self.approximation) if self.approximation else search.exact()
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """3 + 2 * cosine, whichever metric ranks the lists."""

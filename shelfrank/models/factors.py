@@ -16,19 +16,19 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.hashing import DEFAULT_SEED
 from shelfrank.functions.numeric import clip, dot
-from shelfrank.kernels.measures import dense_scorer, dot_product, dot_product_ceiling
+from shelfrank.kernels.measures import dense_scorer, dot_product
 from shelfrank.kernels.shard import PRODUCT, USER
-from shelfrank.models.base import SingleModel, known_or_neutral
-from shelfrank.operators.asks import Asks
-from shelfrank.operators.ordering import top_n
+from shelfrank.models.base import ReadTable, SingleModel, known_or_neutral
+from shelfrank.operators.asks import AUDITED_QUERIES, Approximation, Asks
 from shelfrank.operators.ratings import PAIR, Ratings
 from shelfrank.operators.relational import lookup, stack_labelled
 from shelfrank.operators.shards import ShardedRatings
-from shelfrank.operators.tile_search import Cells, TileSearch, cut_into_cells
-from shelfrank.session import materialize, run_together
-from shelfrank.sources.store import TableStore
+from shelfrank.operators.tile_search import TileSearch
+from shelfrank.operators.tiles import pieces_needed
+from shelfrank.operators.vector_cells import GEOMETRIES
+from shelfrank.session import TaskSizes, run_together
 
-_LOWEST_IDS_FIRST = 64
+_SMALLEST_USEFUL_SHARD = 32_768
 
 # The two jobs that write out a finished iteration as ``user_factors`` and ``product_factors``.
 FactorJobs = dict[str, Callable[[], DataFrame]]
@@ -46,16 +46,15 @@ def no_factors(ratings: Ratings) -> tuple[DataFrame, ...]:
     return tuple(ratings.cells.select(key, F.lit(None).cast("array<double>").alias("factors")) for key in PAIR)
 
 
-def _length_cells(targets: DataFrame, cell_size: int) -> Cells:
-    """Longest vectors first: most products' vectors are far too short to make any list (Teflioudi et al., 2015).
+def _shard_size(ratings: Ratings) -> int:
+    """The task size, or less where that keeps more cores busy. The factors do not depend on it."""
+    spark = ratings.cells.sparkSession
+    per_core = pieces_needed(ratings.shape.n_cells, spark.sparkContext.defaultParallelism)
+    return min(TaskSizes.of(spark).shard_ratings, max(per_core, _SMALLEST_USEFUL_SHARD))
 
-    The lowest ids join the first cell, which settles at once the users for whom everything ties at 0.
-    """
-    low_id = top_n(targets, ["target_id"], min(_LOWEST_IDS_FIRST, cell_size // 8)).agg(F.max("target_id")).first()[0]
-    measured = targets.withColumn("length", F.sqrt(dot("vector", "vector")))
-    members = cut_into_cells(measured, [F.col("target_id") > F.lit(low_id), F.desc("length")], cell_size)
-    summaries = members.groupBy("cell").agg(F.min("target_id").alias("target_id"), F.max("length").alias("length"))
-    return Cells(members, materialize(summaries), dot_product_ceiling, dot_product_ceiling)
+
+class ShortFitWarning(UserWarning):
+    """A fit used all its iterations without getting as close to the best possible one as it aims to."""
 
 
 @dataclass(frozen=True, eq=False)
@@ -65,8 +64,7 @@ class FactorModel(SingleModel):
     user_factors: DataFrame
     product_factors: DataFrame
     clipped: bool = True
-    recall: float | None = None
-    seed: int = DEFAULT_SEED
+    approximation: Approximation | None = None
 
     default_rank: ClassVar[int]
 
@@ -82,7 +80,7 @@ class FactorModel(SingleModel):
         if not ratings.shape.n_cells:
             return cls(ratings, *no_factors(ratings))
         rank = max(1, min(n_factors or cls.default_rank, ratings.shape.n_users - 1, ratings.shape.n_products - 1))
-        jobs = cls._factorize(ShardedRatings(ratings), rank, seed)
+        jobs = cls._factorize(ShardedRatings(ratings, _shard_size(ratings)), rank, seed)
         return cls(ratings, **run_together(ratings.cells.sparkSession, jobs))
 
     @staticmethod
@@ -90,9 +88,9 @@ class FactorModel(SingleModel):
     def _factorize(shards: ShardedRatings, rank: int, seed: int) -> FactorJobs:
         """Iterate until the factors are good enough."""
 
-    def approximate(self, recall: float = 0.97, seed: int = DEFAULT_SEED) -> Self:
-        """The same model, searching only as many products as finds that share of the exact lists."""
-        return replace(self, recall=recall, seed=seed)
+    def approximate(self, recall: float = 0.97, seed: int = DEFAULT_SEED, audited: int = AUDITED_QUERIES) -> Self:
+        """The same model, searching only the groups of products that lie nearest to each user's taste."""
+        return replace(self, approximation=Approximation(recall, seed, audited))
 
     def unclipped(self) -> Self:
         return replace(self, clipped=False)
@@ -104,9 +102,9 @@ class FactorModel(SingleModel):
             self.ratings.shape.n_products,
             {"dot": partial(dense_scorer, dot_product)},
             hidden=hidden,
-            index=_length_cells,
+            index=GEOMETRIES["dot"].cells,
         )
-        found = search.exact() if self.recall is None else search.approximate(self.recall, self.seed)
+        found = search.approximate(self.approximation) if self.approximation else search.exact()
         return found.withColumn("score", clip("score")) if self.clipped else found
 
     def predict(self, pairs: DataFrame) -> DataFrame:
@@ -114,16 +112,15 @@ class FactorModel(SingleModel):
         joined = with_factors(pairs, self.user_factors, self.product_factors)
         return joined.select(*PAIR, known_or_neutral(clip(raw) if self.clipped else raw), "known")
 
-    def save(self, store: TableStore) -> DataFrame:
-        """Store the factors as one (entity, id, factors) table and return it as read back."""
+    def tables(self) -> dict[str, DataFrame]:
+        """The factors as one (entity, id, factors) table."""
         sides = {USER: self.user_factors, PRODUCT: self.product_factors}
         named = {side: table.selectExpr(f"string({side}_id) AS id", "factors") for side, table in sides.items()}
-        return store.write(f"{self.name.lower()}_factors", stack_labelled(named, "entity"))
+        return {f"{self.name.lower()}_factors": stack_labelled(named, "entity")}
 
     @classmethod
-    def load(cls, store: TableStore, interactions: DataFrame | Ratings) -> Self:
-        """A saved model. The history that it was fitted on says what users have seen and what is popular."""
-        ratings, table = Ratings.of(interactions), store.read(f"{cls.name.lower()}_factors")
+    def from_tables(cls, read: ReadTable, ratings: Ratings) -> Self:
+        table = read(f"{cls.name.lower()}_factors")
 
         def factors(side: str, key: str) -> DataFrame:
             own_id = F.col("id").cast(ratings.cells.schema[key].dataType).alias(key)

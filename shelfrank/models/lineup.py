@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from shelfrank.functions.hashing import DEFAULT_SEED
 from shelfrank.models.base import Recommender, wanted_lengths
 from shelfrank.models.content import ContentModel
-from shelfrank.models.hybrid import STANDARD_WEIGHTS, Hybrid
+from shelfrank.models.hybrid import Hybrid
 from shelfrank.models.neighborhood import ItemCF, UserCF
 from shelfrank.models.neural import NeuralCF
 from shelfrank.models.nmf import NMF
+from shelfrank.models.settings import ModelSettings
 from shelfrank.models.svd import SVD
 from shelfrank.operators.ranking import blend_depth
 from shelfrank.operators.ratings import Ratings
@@ -32,31 +33,36 @@ MODELS: dict[str, type[Recommender]] = {
     "ncf": NeuralCF,
     "hybrid": Hybrid,
 }
-_SEEDED = ("svd", "nmf", "ncf")
 _BLEND_MEMBERS = {"content": "cb", "svd": "svd", "ncf": "ncf"}
 
 
+def single_keys(keys: Iterable[str]) -> list[str]:
+    """The keys of the models that do the work for the given ones."""
+    if unknown := set(keys) - set(MODELS):
+        raise ValueError(f"Unknown model in {sorted(unknown)}; choose from {list(MODELS)}.")
+    return sorted({*keys, *(_BLEND_MEMBERS.values() if "hybrid" in keys else ())} - {"hybrid"})
+
+
+def standard_blend(singles: Mapping[str, Recommender], settings: ModelSettings) -> Hybrid:
+    """The hybrid of the content, singular value and neural models among ``singles``."""
+    return Hybrid({name: singles[key] for name, key in _BLEND_MEMBERS.items()}, settings.weights)
+
+
 def fit_models(
     interactions: DataFrame | Ratings,
     products: DataFrame | None = None,
     keys: Sequence[str] = tuple(MODELS),
     seed: int = DEFAULT_SEED,
+    settings: ModelSettings = ModelSettings(),
 ) -> dict[str, Recommender]:
     """Fit the models with the given keys on the same data. The hybrid blends the very same members."""
-    if not set(keys) <= set(MODELS):
-        raise ValueError(f"Unknown model in {list(keys)}; choose from {list(MODELS)}.")
+    fits = {key: partial(MODELS[key].fit, **settings.options(key, seed)) for key in single_keys(keys)}
+    if len(fits) <= 1:
+        return {key: fit(interactions, products) for key, fit in fits.items()}
     ratings = Ratings.of(interactions)
-
-    def fit(key: str) -> Recommender:
-        options = {"seed": seed} if key in _SEEDED else {}
-        return MODELS[key].fit(ratings, products, **options)
-
-    singles = {*keys, *(_BLEND_MEMBERS.values() if "hybrid" in keys else ())} - {"hybrid"}
-    models = run_together(ratings.cells.sparkSession, {key: partial(fit, key) for key in singles})
-    if "hybrid" in keys:
-        members = {name: models[key] for name, key in _BLEND_MEMBERS.items()}
-        models["hybrid"] = Hybrid(members, [STANDARD_WEIGHTS[name] for name in members])
-    return {key: models[key] for key in keys}
+    jobs = {key: partial(fit, ratings, products) for key, fit in fits.items()}
+    singles = run_together(ratings.cells.sparkSession, jobs)
+    return {key: singles.get(key) or standard_blend(singles, settings) for key in keys}
 
 
 def _sources(model: Recommender) -> list[Recommender]:
@@ -68,7 +74,9 @@ def _of_members(hybrid: Hybrid, results: Mapping[Recommender, DataFrame]) -> Dat
     return stack_labelled({name: results[member] for name, member in hybrid.members.items()}, "member")
 
 
-def _rank_once(models: Mapping[str, Recommender], asks: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def _rank_once(
+    models: Mapping[str, Recommender], asks: Mapping[str, DataFrame], blocked: DataFrame | None
+) -> dict[str, DataFrame]:
     """For a hybrid, one list per (user_id, k) of its asks. For any other model, lists that cover its asks."""
     wanted: dict[Recommender, list[DataFrame]] = defaultdict(list)
     for name, model in models.items():
@@ -79,7 +87,7 @@ def _rank_once(models: Mapping[str, Recommender], asks: Mapping[str, DataFrame])
         return {}
 
     def rank(source: Recommender) -> DataFrame:
-        return materialize(source.recommend(stack(wanted[source]), F.col("k")))
+        return materialize(source.recommend(stack(wanted[source]), F.col("k"), blocked=blocked))
 
     spark = next(iter(asks.values())).sparkSession
     lists = run_together(spark, {source: partial(rank, source) for source in wanted})
@@ -89,19 +97,23 @@ def _rank_once(models: Mapping[str, Recommender], asks: Mapping[str, DataFrame])
     }
 
 
-def recommend_all(models: Mapping[str, Recommender], users: DataFrame, k: int) -> dict[str, DataFrame]:
-    """Every model's ``recommend(users, k)``, by name."""
+def recommend_all(
+    models: Mapping[str, Recommender], users: DataFrame, k: int, blocked: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Every model's ``recommend(users, k, blocked=blocked)``, by name."""
     asks = materialize(wanted_lengths(users, k))
-    rankings = _rank_once(models, dict.fromkeys(models, asks))
+    rankings = _rank_once(models, dict.fromkeys(models, asks), blocked)
     return {name: lists.where(F.col("rank") <= k).drop("k") for name, lists in rankings.items()}
 
 
-def recommend_each(models: Mapping[str, Recommender], asks: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def recommend_each(
+    models: Mapping[str, Recommender], asks: Mapping[str, DataFrame], blocked: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """Each model's own asks joined with their lists. Asks hold user_id and k, and may repeat a user."""
     on = {name: ["user_id", "k"] if isinstance(model, Hybrid) else ["user_id"] for name, model in models.items()}
     return {
         name: lookup(asks[name], lists, on[name]).where(F.col("rank") <= F.col("k"))
-        for name, lists in _rank_once(models, asks).items()
+        for name, lists in _rank_once(models, asks, blocked).items()
     }
 
 

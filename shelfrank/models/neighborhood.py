@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numeric import EPSILON, NEUTRAL_RATING, ratio
-from shelfrank.models.base import SingleModel, known_or_neutral
+from shelfrank.models.base import ReadTable, SingleModel, known_or_neutral
 from shelfrank.operators.asks import Asks
 from shelfrank.operators.neighbors import item_neighbors, unit_columns, user_neighbors
 from shelfrank.operators.ordering import top_n
 from shelfrank.operators.posting_scores import DotProductSearch, WeightedMeanSearch
 from shelfrank.operators.ratings import PAIR, Ratings
-from shelfrank.operators.relational import lookup, stack
+from shelfrank.operators.relational import lookup, small_table, stack
 from shelfrank.operators.tiles import pieces_needed
 from shelfrank.session import TaskSizes, materialize
 
@@ -53,6 +53,13 @@ class UserCF(SingleModel):
         neighbors = user_neighbors(ratings, n_neighbors).withColumn("say", F.col("similarity") / mass)
         return cls(ratings, materialize(neighbors))
 
+    def tables(self) -> dict[str, DataFrame]:
+        return {"user_cf_neighbors": self.neighbors}
+
+    @classmethod
+    def from_tables(cls, read: ReadTable, ratings: Ratings) -> Self:
+        return cls(ratings, read("user_cf_neighbors"))
+
     def _search(self, asks: Asks, hidden: DataFrame | None, exclude_seen: bool) -> DataFrame:
         says = self.neighbors.selectExpr("user_id AS query_id", "neighbor_id AS key", "say AS weight")
         return DotProductSearch(
@@ -84,6 +91,7 @@ class ItemCF(SingleModel):
 
     n_neighbors: int = 20
     pruned: bool = False
+    stored_neighbors: DataFrame | None = None
 
     name = "Item-CF"
 
@@ -100,8 +108,19 @@ class ItemCF(SingleModel):
     @cached_property
     def neighbors(self) -> DataFrame:
         """Computed on first use, because unpruned ranking does without it."""
+        if self.stored_neighbors is not None:
+            return self.stored_neighbors
         return materialize(item_neighbors(self.ratings, self.n_neighbors))
 
+    def tables(self) -> dict[str, DataFrame]:
+        spark, layout = self.neighbors.sparkSession, "n_neighbors int, pruned boolean"
+        settings = small_table(spark, [(self.n_neighbors, self.pruned)], layout)
+        return {"item_cf_neighbors": self.neighbors, "item_cf_settings": settings}
+
+    @classmethod
+    def from_tables(cls, read: ReadTable, ratings: Ratings) -> Self:
+        return cls(ratings, *read("item_cf_settings").first(), read("item_cf_neighbors"))
+
     def _search(self, asks: Asks, hidden: DataFrame | None, exclude_seen: bool) -> DataFrame:
         histories = self.ratings.cells.selectExpr("user_id AS query_id", "product_id AS key", "rating AS weight")
         queries = self._narrowed_to(asks, histories)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby
 from typing import Self
@@ -12,24 +12,32 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.hashing import DEFAULT_SEED
 from shelfrank.kernels import network
 from shelfrank.kernels.arrays import from_lists
 from shelfrank.kernels.network import Layers, NetworkSettings
 from shelfrank.kernels.network_search import network_scorer
 from shelfrank.kernels.shard import PRODUCT, USER, Shard
-from shelfrank.models.base import SingleModel, known_or_neutral
+from shelfrank.models.base import ReadTable, SingleModel, known_or_neutral
 from shelfrank.models.factors import no_factors, with_factors
-from shelfrank.operators.asks import Asks
+from shelfrank.operators.asks import AUDITED_QUERIES, Approximation, Asks
 from shelfrank.operators.ratings import PAIR, Ratings
 from shelfrank.operators.relational import small_table, stack_labelled
 from shelfrank.operators.shards import ShardedRatings
-from shelfrank.operators.tile_search import TileSearch
+from shelfrank.operators.tile_search import Cells, TileSearch
+from shelfrank.operators.vector_cells import GEOMETRIES
 from shelfrank.session import run_together
-from shelfrank.sources.store import TableStore
 
 _WEIGHTS_TABLE = "ncf_weights"
+_LOSSES_TABLE = "ncf_losses"
 _HEAD = "head"
-_SMALLEST_SHARD = 4_096
+
+
+def _likely_cells(layers: Layers, targets: DataFrame, cell_size: int) -> Cells:
+    """Cells of alike embeddings, which a user judges by the rating of their centre. That is a guess, not a bound."""
+    cells, at_center = GEOMETRIES["euclidean"].cells(targets, cell_size), partial(network_scorer, layers)
+    centers = cells.summaries.selectExpr("cell", "target_id", "center AS vector")
+    return Cells(cells.members, centers, at_center, at_center)
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,13 +45,14 @@ class NeuralCF(SingleModel):
     """Predicts a rating from a user's and a product's embeddings, through a product branch and a deep branch.
 
     In each epoch, every shard runs mini-batch Adam on its own rows. Then the embeddings are averaged by id
-    and the small dense layers by row count (McMahan et al., 2017).
+    and the small dense layers by row count (McMahan et al., 2017). A last pass calibrates the head on all rows.
     """
 
     user_factors: DataFrame
     product_factors: DataFrame
     layers: Layers = ()
     losses: tuple[tuple[int, int, float], ...] = ()
+    approximation: Approximation | None = None
 
     name = "Neural-CF"
 
@@ -53,11 +62,10 @@ class NeuralCF(SingleModel):
         settings, ratings = NetworkSettings(**options), Ratings.of(interactions)
         if not ratings.shape.n_rows:
             return cls(ratings, *no_factors(ratings))
-        shards = ShardedRatings(ratings, with_repeats=True, smallest_shard=_SMALLEST_SHARD)
-        precision = shards.precision
+        shards = ShardedRatings(ratings, settings.shard_rows, with_repeats=True)
 
         def placeholders(shard: Shard) -> dict[str, np.ndarray]:
-            return {side: np.zeros((len(ids), 1), precision) for side, ids in shard.ids.items()}
+            return {side: np.zeros((len(ids), 1)) for side, ids in shard.ids.items()}
 
         # Rounded, so that the order of a float sum cannot change where training starts.
         mean_rating = round(round(ratings.shape.rating_sum / ratings.shape.n_rows, 9), 3)
@@ -71,22 +79,34 @@ class NeuralCF(SingleModel):
             layer_state = summed_state.reshape(layer_state.shape) / n_rows
             losses.append((epoch, int(n_rows), float(squared_error / n_rows)))
 
+        def calibrated_layers() -> Layers:
+            layers, center = settings.layers(layer_state[0]), network.to_target(mean_rating)
+            moments = shards.step(partial(network.output_moments, layers, center), embeddings).gram()
+            return network.calibrated(layers, center, moments)
+
         tables = {f"{side}_factors": partial(shards.factor_table, embeddings, side) for side in (USER, PRODUCT)}
-        factors = run_together(ratings.rows.sparkSession, tables)
-        return cls(ratings, **factors, layers=settings.layers(layer_state[0]), losses=tuple(losses))
+        fitted = run_together(ratings.cells.sparkSession, tables | {"layers": calibrated_layers})
+        return cls(ratings, **fitted, losses=tuple(losses))
+
+    def approximate(self, recall: float = 0.97, seed: int = DEFAULT_SEED, audited: int = AUDITED_QUERIES) -> Self:
+        """The same model, searching only the groups of products that each user is likely to rate highest."""
+        return replace(self, approximation=Approximation(recall, seed, audited))
 
     def loss_history(self) -> DataFrame:
         """Per epoch, the mean squared error of all rows at the moment each was trained on."""
         return small_table(self.user_factors.sparkSession, self.losses, "epoch int, n_rows bigint, loss double")
 
     def _search(self, asks: Asks, hidden: DataFrame | None, exclude_seen: bool) -> DataFrame:
-        return TileSearch(
+        search = TileSearch(
             asks.with_details(self.user_factors.toDF("query_id", "vector")),
             self.product_factors.toDF("target_id", "vector"),
             self.ratings.shape.n_products,
             {"network": partial(network_scorer, self.layers)},
             hidden=hidden,
-        ).exact()
+        )
+        if self.approximation:
+            return replace(search, index=partial(_likely_cells, self.layers)).approximate(self.approximation)
+        return search.exact()
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         layers = self.layers
@@ -102,8 +122,8 @@ class NeuralCF(SingleModel):
         joined = with_factors(pairs, self.user_factors, self.product_factors)
         return joined.select(*PAIR, known_or_neutral(rating(USER, PRODUCT, "known")), "known")
 
-    def save(self, store: TableStore) -> DataFrame:
-        """Store embeddings and layers as one (tensor, row_key, weights) table and return it as read back."""
+    def tables(self) -> dict[str, DataFrame]:
+        """Embeddings and layers as one (tensor, row_key, weights) table, and the loss history."""
         half = (F.size("factors") / 2).cast("int")
         branches = {"gmf": F.slice("factors", F.lit(1), half), "mlp": F.slice("factors", half + 1, half)}
         tensors = {
@@ -116,14 +136,13 @@ class NeuralCF(SingleModel):
             for number, layer in enumerate(self.layers, start=1)
             for unit, weights in enumerate(layer)
         ]
-        dense = small_table(store.spark, units, "tensor string, row_key string, weights array<double>")
-        return store.write(_WEIGHTS_TABLE, stack_labelled(tensors, "tensor").union(dense))
+        layout = "tensor string, row_key string, weights array<double>"
+        dense = small_table(self.user_factors.sparkSession, units, layout)
+        return {_WEIGHTS_TABLE: stack_labelled(tensors, "tensor").union(dense), _LOSSES_TABLE: self.loss_history()}
 
     @classmethod
-    def load(cls, store: TableStore, interactions: DataFrame | Ratings) -> Self:
-        """A saved model. The history that it was fitted on says what users have seen and what is popular."""
-        ratings, table = Ratings.of(interactions), store.read(_WEIGHTS_TABLE)
-        tensor = F.col("tensor")
+    def from_tables(cls, read: ReadTable, ratings: Ratings) -> Self:
+        table, tensor = read(_WEIGHTS_TABLE), F.col("tensor")
 
         def embeddings(side: str, key: str) -> DataFrame:
             def branch(name: str) -> Column:
@@ -136,4 +155,5 @@ class NeuralCF(SingleModel):
         units = table.where(tensor.startswith("layer") | (tensor == _HEAD)).collect()
         units.sort(key=lambda unit: (unit.tensor == _HEAD, len(unit.tensor), unit.tensor, int(unit.row_key)))
         layers = [np.array([unit.weights for unit in layer]) for _, layer in groupby(units, lambda unit: unit.tensor)]
-        return cls(ratings, embeddings(USER, "user_id"), embeddings(PRODUCT, "product_id"), layers)
+        losses = tuple(sorted(map(tuple, read(_LOSSES_TABLE).collect())))
+        return cls(ratings, embeddings(USER, "user_id"), embeddings(PRODUCT, "product_id"), layers, losses)

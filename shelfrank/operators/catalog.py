@@ -78,7 +78,9 @@ class Catalog:
     n_products: int
 
     @classmethod
-    def of(cls, products: DataFrame) -> Catalog:
+    def of(cls, products: DataFrame | Catalog) -> Catalog:
+        if isinstance(products, Catalog):
+            return products
         # A catalog is small on disk but costly per row, so it is spread out before its features are built.
         vectors = with_feature_vectors(products.drop("product_name").repartition("product_id"), scaled_by=products)
         stored, size = materialize_and_measure(vectors.drop("tags"), n_products=F.count("*"))

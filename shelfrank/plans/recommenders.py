@@ -1,10 +1,15 @@
 """Jobs that fit a model on the rating history, then store it, list products or predict ratings.
 
 Lists are made for everyone in ``shoppers``. Predictions are made for the pairs in ``rating_feedback``.
+
+* ``settings`` is JSON with fields of ``ModelSettings``, or the output folder of ``tune_models``.
+* ``model_dir`` is an output folder of ``fit_model_store``. With it, nothing is fitted and no history is read.
+* ``block_list`` names a (user_id, product_id) table in the data folder whose pairs are never listed.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +17,15 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.hashing import DEFAULT_SEED
 from shelfrank.functions.numeric import clip
-from shelfrank.models import NMF, SVD, ContentModel, Hybrid, ItemCF, NeuralCF, UserCF, content
-from shelfrank.models.base import wanted_lengths
-from shelfrank.models.factors import FactorModel
+from shelfrank.models import ContentModel, ModelSettings, Recommender, StoredModels, content, fit_models
+from shelfrank.models.base import SingleModel, wanted_lengths
 from shelfrank.operators import ranking
+from shelfrank.operators.asks import AUDITED_QUERIES
 from shelfrank.operators.features import with_feature_vectors
 from shelfrank.operators.ratings import product_totals, rating_cells
 from shelfrank.session import run_together
 from shelfrank.sources.store import TableStore
-from shelfrank.sources.tables import read_table
+from shelfrank.sources.tables import read_block_list, read_table
 
 _interactions = partial(read_table, name="interactions")
 _products = partial(read_table, name="products")
@@ -39,76 +44,158 @@ def content_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.content_profiles(rating_cells(_interactions(spark, data_dir)), catalog)
 
 
-def _content_model(spark: SparkSession, data_dir: str, metric: str = "cosine") -> ContentModel:
-    return ContentModel.fit(_interactions(spark, data_dir), _products(spark, data_dir), metric)
+def _model(
+    spark: SparkSession,
+    data_dir: str,
+    key: str,
+    settings: str | None = None,
+    model_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+) -> Recommender:
+    chosen = ModelSettings.given(spark, settings, model_dir)
+    if model_dir:
+        return StoredModels(TableStore(spark, model_dir)).load([key])[key]
+    products = _products(spark, data_dir) if key in ("cb", "hybrid") else None
+    return fit_models(_interactions(spark, data_dir), products, [key], seed, chosen)[key]
+
+
+def _lists(
+    spark: SparkSession,
+    data_dir: str,
+    model: SingleModel,
+    k: int,
+    block_list: str | None,
+    save_in: TableStore | None = None,
+) -> DataFrame:
+    """The shoppers' lists. Meanwhile the model is saved, if a store is given."""
+    blocked = read_block_list(spark, data_dir, block_list)
+    jobs = {"lists": partial(model.recommend, _shoppers(spark, data_dir), k, blocked=blocked)}
+    if save_in:
+        jobs["model"] = partial(model.save, save_in)
+    return run_together(spark, jobs)["lists"]
 
 
-def content_recommend(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
+def content_recommend(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 10,
+    settings: str | None = None,
+    model_dir: str | None = None,
+    block_list: str | None = None,
+) -> DataFrame:
     """Store the unseen products whose attributes best match each shopper's taste."""
-    lists = _content_model(spark, data_dir).recommend(_shoppers(spark, data_dir), k)
+    lists = _lists(spark, data_dir, _model(spark, data_dir, "cb", settings, model_dir), k, block_list)
     return TableStore(spark, output_dir).write("content_lists", lists)
 
 
-def content_recommend_jaccard(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def content_recommend_jaccard(
+    spark: SparkSession, data_dir: str, k: int = 10, block_list: str | None = None
+) -> DataFrame:
     """The unseen products whose attribute sets overlap most with everything a shopper has rated."""
-    return _content_model(spark, data_dir, "jaccard").recommend(_shoppers(spark, data_dir), k)
+    model = ContentModel.fit(_interactions(spark, data_dir), _products(spark, data_dir), "jaccard")
+    return _lists(spark, data_dir, model, k, block_list)
 
 
 def approx_content_recommend(
-    spark: SparkSession, data_dir: str, k: int = 10, recall: float = 0.97, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 10,
+    recall: float = 0.97,
+    seed: int = DEFAULT_SEED,
+    audited: int = AUDITED_QUERIES,
+    model_dir: str | None = None,
+    block_list: str | None = None,
 ) -> DataFrame:
     """Near-best content lists that score only the most promising part of the catalog for each shopper."""
-    return _content_model(spark, data_dir).approximate(recall, seed).recommend(_shoppers(spark, data_dir), k)
+    model = _model(spark, data_dir, "cb", model_dir=model_dir).approximate(recall, seed, audited)
+    return _lists(spark, data_dir, model, k, block_list)
 
 
-def content_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def content_predict(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Ratings predicted from how well a product matches the user's taste."""
-    return _content_model(spark, data_dir).predict(_pairs(spark, data_dir))
+    return _model(spark, data_dir, "cb", model_dir=model_dir).predict(_pairs(spark, data_dir))
 
 
-def user_cf_recommend(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
+def user_cf_recommend(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 10,
+    settings: str | None = None,
+    model_dir: str | None = None,
+    block_list: str | None = None,
+) -> DataFrame:
     """Store the unseen products that each shopper's most similar users rated best."""
-    lists = UserCF.fit(_interactions(spark, data_dir)).recommend(_shoppers(spark, data_dir), k)
+    lists = _lists(spark, data_dir, _model(spark, data_dir, "ucf", settings, model_dir), k, block_list)
     return TableStore(spark, output_dir).write("user_cf_lists", lists)
 
 
-def user_cf_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_cf_predict(
+    spark: SparkSession, data_dir: str, settings: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Ratings predicted from how the user's neighbours deviated from their own means."""
-    return UserCF.fit(_interactions(spark, data_dir)).predict(_pairs(spark, data_dir))
+    return _model(spark, data_dir, "ucf", settings, model_dir).predict(_pairs(spark, data_dir))
 
 
-def item_cf_recommend(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
+def item_cf_recommend(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 10,
+    settings: str | None = None,
+    model_dir: str | None = None,
+    block_list: str | None = None,
+) -> DataFrame:
     """Store the unseen products that each shopper's own ratings of similar products support best."""
-    lists = ItemCF.fit(_interactions(spark, data_dir)).recommend(_shoppers(spark, data_dir), k)
+    lists = _lists(spark, data_dir, _model(spark, data_dir, "icf", settings, model_dir), k, block_list)
     return TableStore(spark, output_dir).write("item_cf_lists", lists)
 
 
-def item_cf_recommend_pruned(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def item_cf_recommend_pruned(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 10,
+    settings: str | None = None,
+    model_dir: str | None = None,
+    block_list: str | None = None,
+) -> DataFrame:
     """Item-based lists from each product's nearest products only, which keeps the work linear in the ratings."""
-    return ItemCF.fit(_interactions(spark, data_dir), pruned=True).recommend(_shoppers(spark, data_dir), k)
+    model = replace(_model(spark, data_dir, "icf", settings, model_dir), pruned=True)
+    return _lists(spark, data_dir, model, k, block_list)
 
 
-def item_cf_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_cf_predict(
+    spark: SparkSession, data_dir: str, settings: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Ratings predicted from the user's own ratings of the product's nearest products."""
-    return ItemCF.fit(_interactions(spark, data_dir)).predict(_pairs(spark, data_dir))
-
+    return _model(spark, data_dir, "icf", settings, model_dir).predict(_pairs(spark, data_dir))
 
-def _save_and_recommend(model: FactorModel | NeuralCF, store: TableStore, shoppers: DataFrame, k: int) -> DataFrame:
-    jobs = {"model": partial(model.save, store), "lists": partial(model.recommend, shoppers, k)}
-    return run_together(store.spark, jobs)["lists"]
 
-
-def svd_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def svd_fit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    settings: str | None = None,
+) -> DataFrame:
     """Store the user and product factors of the rating matrix's truncated singular value decomposition."""
-    return SVD.fit(_interactions(spark, data_dir), seed=seed).save(TableStore(spark, output_dir))
+    return _model(spark, data_dir, "svd", settings, seed=seed).save(TableStore(spark, output_dir))
 
 
 def svd_recommend(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 10,
+    seed: int = DEFAULT_SEED,
+    settings: str | None = None,
+    model_dir: str | None = None,
+    block_list: str | None = None,
 ) -> DataFrame:
     """Store the singular value model and every shopper's best unseen products by it."""
-    model, store = SVD.fit(_interactions(spark, data_dir), seed=seed), TableStore(spark, output_dir)
-    return store.write("svd_lists", _save_and_recommend(model, store, _shoppers(spark, data_dir), k))
+    model, store = _model(spark, data_dir, "svd", settings, model_dir, seed), TableStore(spark, output_dir)
+    return store.write("svd_lists", _lists(spark, data_dir, model, k, block_list, None if model_dir else store))
 
 
 def approx_svd_recommend(
@@ -118,82 +205,177 @@ def approx_svd_recommend(
     k: int = 10,
     recall: float = 0.97,
     seed: int = DEFAULT_SEED,
+    audited: int = AUDITED_QUERIES,
+    settings: str | None = None,
+    model_dir: str | None = None,
+    block_list: str | None = None,
 ) -> DataFrame:
     """Store the singular value model, and return near-best lists that score only the likeliest products."""
-    model = SVD.fit(_interactions(spark, data_dir), seed=seed).approximate(recall, seed).unclipped()
-    lists = _save_and_recommend(model, TableStore(spark, output_dir), _shoppers(spark, data_dir), k)
+    model = _model(spark, data_dir, "svd", settings, model_dir, seed).approximate(recall, seed, audited).unclipped()
+    lists = _lists(spark, data_dir, model, k, block_list, None if model_dir else TableStore(spark, output_dir))
     raw = F.when(F.col("personalized"), F.col("score"))
     score = F.coalesce(clip(raw), "score")
     return lists.select("user_id", "rank", "product_id", raw.alias("raw_score"), score.alias("score"), "personalized")
 
 
-def svd_predict(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def svd_predict(
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = DEFAULT_SEED,
+    settings: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
     """Ratings predicted by the singular value model."""
-    return SVD.fit(_interactions(spark, data_dir), seed=seed).predict(_pairs(spark, data_dir))
+    return _model(spark, data_dir, "svd", settings, model_dir, seed).predict(_pairs(spark, data_dir))
 
 
-def svd_explained_variance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def svd_explained_variance(
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = DEFAULT_SEED,
+    settings: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
     """How much of the rating matrix's variance the singular value model keeps."""
-    return SVD.fit(_interactions(spark, data_dir), seed=seed).explained_variance()
+    return _model(spark, data_dir, "svd", settings, model_dir, seed).explained_variance()
 
 
-def nmf_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def nmf_fit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    settings: str | None = None,
+) -> DataFrame:
     """Store non-negative user and product factors of the rating matrix."""
-    return NMF.fit(_interactions(spark, data_dir), seed=seed).save(TableStore(spark, output_dir))
+    return _model(spark, data_dir, "nmf", settings, seed=seed).save(TableStore(spark, output_dir))
 
 
 def nmf_recommend(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 10,
+    seed: int = DEFAULT_SEED,
+    settings: str | None = None,
+    model_dir: str | None = None,
+    block_list: str | None = None,
 ) -> DataFrame:
     """Store the non-negative factor model and every shopper's best unseen products by it."""
-    model, store = NMF.fit(_interactions(spark, data_dir), seed=seed), TableStore(spark, output_dir)
-    return store.write("nmf_lists", _save_and_recommend(model, store, _shoppers(spark, data_dir), k))
+    model, store = _model(spark, data_dir, "nmf", settings, model_dir, seed), TableStore(spark, output_dir)
+    return store.write("nmf_lists", _lists(spark, data_dir, model, k, block_list, None if model_dir else store))
 
 
-def nmf_predict(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def nmf_predict(
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = DEFAULT_SEED,
+    settings: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
     """Ratings predicted by the non-negative factor model."""
-    return NMF.fit(_interactions(spark, data_dir), seed=seed).predict(_pairs(spark, data_dir))
+    return _model(spark, data_dir, "nmf", settings, model_dir, seed).predict(_pairs(spark, data_dir))
 
 
-def nmf_reconstruction_error(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def nmf_reconstruction_error(
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = DEFAULT_SEED,
+    settings: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
     """How far the non-negative factor model is from the whole rating matrix."""
-    return NMF.fit(_interactions(spark, data_dir), seed=seed).reconstruction_error()
+    return _model(spark, data_dir, "nmf", settings, model_dir, seed).reconstruction_error()
 
 
-def ncf_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def ncf_fit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    settings: str | None = None,
+) -> DataFrame:
     """Train the neural rating model and store its embeddings and layers."""
-    return NeuralCF.fit(_interactions(spark, data_dir), seed=seed).save(TableStore(spark, output_dir))
+    return _model(spark, data_dir, "ncf", settings, seed=seed).save(TableStore(spark, output_dir))
 
 
 def ncf_recommend(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 10,
+    seed: int = DEFAULT_SEED,
+    settings: str | None = None,
+    model_dir: str | None = None,
+    block_list: str | None = None,
 ) -> DataFrame:
     """Store the neural model and every shopper's best unseen products by it."""
-    model, store = NeuralCF.fit(_interactions(spark, data_dir), seed=seed), TableStore(spark, output_dir)
-    return store.write("ncf_lists", _save_and_recommend(model, store, _shoppers(spark, data_dir), k))
+    model, store = _model(spark, data_dir, "ncf", settings, model_dir, seed), TableStore(spark, output_dir)
+    return store.write("ncf_lists", _lists(spark, data_dir, model, k, block_list, None if model_dir else store))
+
+
+def approx_ncf_recommend(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 10,
+    recall: float = 0.97,
+    seed: int = DEFAULT_SEED,
+    audited: int = AUDITED_QUERIES,
+    settings: str | None = None,
+    model_dir: str | None = None,
+    block_list: str | None = None,
+) -> DataFrame:
+    """Near-best neural lists that score only the most promising groups of products for each shopper."""
+    model = _model(spark, data_dir, "ncf", settings, model_dir, seed).approximate(recall, seed, audited)
+    return _lists(spark, data_dir, model, k, block_list)
 
 
-def ncf_predict(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def ncf_predict(
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = DEFAULT_SEED,
+    settings: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
     """Ratings predicted by the neural model."""
-    return NeuralCF.fit(_interactions(spark, data_dir), seed=seed).predict(_pairs(spark, data_dir))
+    return _model(spark, data_dir, "ncf", settings, model_dir, seed).predict(_pairs(spark, data_dir))
 
 
-def ncf_loss_history(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def ncf_loss_history(
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = DEFAULT_SEED,
+    settings: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
     """The neural model's training loss, epoch by epoch."""
-    return NeuralCF.fit(_interactions(spark, data_dir), seed=seed).loss_history()
+    return _model(spark, data_dir, "ncf", settings, model_dir, seed).loss_history()
 
 
 def hybrid_recommend(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 10,
+    seed: int = DEFAULT_SEED,
+    settings: str | None = None,
+    model_dir: str | None = None,
+    block_list: str | None = None,
 ) -> DataFrame:
     """Store the lists of the content, singular value and neural models, and their blend."""
-    model = Hybrid.fit(_interactions(spark, data_dir), _products(spark, data_dir), seed=seed)
     store, asks = TableStore(spark, output_dir), wanted_lengths(_shoppers(spark, data_dir), k)
-    member_lists = store.write("hybrid_member_lists", model.member_lists(asks))
+    blocked = read_block_list(spark, data_dir, block_list)
+    model = _model(spark, data_dir, "hybrid", settings, model_dir, seed)
+    member_lists = store.write("hybrid_member_lists", model.member_lists(asks, blocked=blocked))
     return store.write("hybrid_lists", model.blend(asks, member_lists).drop("k"))
 
 
-def hybrid_predict(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def hybrid_predict(
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = DEFAULT_SEED,
+    settings: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
     """Ratings predicted by the content, singular value and neural models, and their weighted mean."""
-    model = Hybrid.fit(_interactions(spark, data_dir), _products(spark, data_dir), seed=seed)
-    return model.predict(_pairs(spark, data_dir))
+    return _model(spark, data_dir, "hybrid", settings, model_dir, seed).predict(_pairs(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.hashing import DEFAULT_SEED
 from shelfrank.models import MODELS, fit_models
 from shelfrank.models.lineup import predict_all, recommend_all
-from shelfrank.operators import bias, evaluation
+from shelfrank.operators import bias, evaluation, tuning
 from shelfrank.operators.relational import small_table, stack_labelled
 from shelfrank.operators.sampling import TEST, TRAIN, split_sides, stratified_split
 from shelfrank.operators.transactions import dataset_from_transactions
@@ -127,6 +128,31 @@ def log_leaderboard(
     return store.write_report("log_leaderboard", comparison.leaderboard(**outputs))
 
 
+def tune_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED, grid: str | None = None
+) -> DataFrame:
+    """Try each model's settings on one held-out split, and save the report and the best settings.
+
+    ``grid`` is JSON that lists the values to try per setting, such as {"svd_rank": [10, 50]}. The output folder can
+    then be given to other jobs as their ``settings``.
+    """
+    trials = tuning.trials_of(json.loads(grid) if grid else tuning.STANDARD_GRID)
+    interactions, products = read_tables(spark, data_dir, "interactions", "products")
+    store = TableStore(spark, output_dir)
+    sides = split_sides(store.write("stratified_split", stratified_split(interactions, seed=seed)))
+    models, judged = tuning.fit_trials(trials, sides[TRAIN], products, seed), evaluation.evaluated_rows(sides[TEST])
+    jobs = {
+        "trial_lists": partial(recommend_all, models, judged, LIST_LENGTH),
+        "trial_predictions": partial(predict_all, models, judged),
+    }
+    outputs = {name: stack_labelled(tables, "trial") for name, tables in run_together(spark, jobs).items()}
+    entrants = small_table(spark, zip(models), "trial string")
+    board = evaluation.leaderboard(entrants, *store.write_all(outputs).values(), judged, LIST_LENGTH)
+    report = store.write_report("tuning_report", tuning.with_winners(board, trials, LIST_LENGTH))
+    tuning.best_settings(report, trials).save(store)
+    return report
+
+
 def full_study_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
