@@ -27,8 +27,15 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def shop_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def sample_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def shop_dir(sample_tables):
+    return f"{sample_tables}/sf0.01"
 
 
 @pytest.fixture(scope="session")

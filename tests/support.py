@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from shelfrank import TableStore
+from shelfrank.operators.tile_search import TileSearch
 from shelfrank.sources.tables import SCHEMAS
 
 LAYOUTS = SCHEMAS | {
@@ -46,6 +47,8 @@ _ARROW_TYPES = {
     "array<float>": pa.list_(pa.float32()),
 }
 
+_SPARK_TYPES = {"varchar": "string", "integer": "int", "hugeint": "bigint", "timestamp": "timestamp_ntz"}
+
 
 def write_tables(folder: Path, **tables) -> str:
     """Write every input table from tuples. Short tuples are padded with nulls, and missing tables are empty."""
@@ -57,13 +60,14 @@ def write_tables(folder: Path, **tables) -> str:
     return str(folder)
 
 
-def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a DuckDB query over the tables in a folder."""
+def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The (name, Spark type) of the columns, and the rows, of a DuckDB query over the tables in a folder."""
     with duckdb.connect() as connection:
         for name in LAYOUTS:
             connection.execute(f"CREATE TABLE {name} AS FROM '{data_dir}/{name}.parquet'")
         result = connection.sql(sql)
-        return list(result.columns), result.fetchall()
+        kinds = (str(kind).lower() for kind in result.types)
+        return [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(result.columns, kinds)], result.fetchall()
 
 
 def rows_of(table) -> list[tuple]:
@@ -90,8 +94,8 @@ def assert_same_rows(actual, expected, tolerance: float = 2e-9) -> None:
 
 def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     columns, rows = run_sql(data_dir, sql)
-    assert actual.columns == columns
     assert_same_rows(actual, rows)
+    assert actual.dtypes == columns
 
 
 def dense_ratings(data_dir: str) -> tuple[list[str], list[str], np.ndarray]:
@@ -190,6 +194,18 @@ def refusing_unscalable_plans():
         yield
 
 
+def record_cell_visits(monkeypatch) -> list[DataFrame]:
+    """Collect, for every pass of a search over cells, the (cell, query_id, target_id) that reach a task."""
+    passes, in_cells = [], TileSearch._in_cells
+
+    def recorded(search, cells, visits, n_visits):
+        passes.append(visits.join(cells.members.select("cell", "target_id"), "cell"))
+        return in_cells(search, cells, visits, n_visits)
+
+    monkeypatch.setattr(TileSearch, "_in_cells", recorded)
+    return passes
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.operators.ordering import exact_quantiles, top_k, with_group_position
+from shelfrank.operators.ordering import exact_quantiles, top_k_each, top_k, with_group_position
 from shelfrank.operators.ranking import shared_lists
 from shelfrank.operators.relational import lookup, number_copies, small_table
 from shelfrank.plans import purchase_log
@@ -98,3 +98,9 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_one_very_long_list_does_not_change_the_short_ones(spark):
+    rows = spark.range(4_000).selectExpr("id", "id % 2 AS owner", "IF(id % 2 = 0, 1500, 2) AS k")
+    ranked = top_k_each(rows, ["owner"], ["id"], 1_500).select("id", "rank").collect()
+    assert sorted(ranked) == sorted((id, id // 2 + 1) for id in [1, 3, *range(0, 3_000, 2)])

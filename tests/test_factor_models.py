@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from shelfrank import NMF, SVD, Ratings, TableStore, read_table
 from shelfrank.kernels.linear import nonnegative_least_squares
+from shelfrank.models import nmf, svd
+from shelfrank.models.factors import ShortFitWarning
 from shelfrank.operators.relational import small_table
 from shelfrank.operators.shards import ShardedRatings
 from shelfrank.plans import recommenders
@@ -15,6 +17,7 @@ from tests.support import (
     best_unseen,
     dense_ratings,
     factor_matrices,
+    record_cell_visits,
     rows_of,
     settings,
     write_tables,
@@ -100,6 +103,14 @@ def test_factors_do_not_depend_on_row_order_or_partitioning(spark, shop_dir, fit
     np.testing.assert_allclose(np.vstack(again), np.vstack([left, right]), rtol=0, atol=1e-9)
 
 
+@pytest.mark.parametrize("shard_ratings", [4_500, 1_900])
+def test_factors_do_not_depend_on_the_number_of_shards(spark, fitted, shard_ratings):
+    model, users, products, _, left, right = fitted
+    with settings(spark, {"spark.shelfrank.shard_ratings": shard_ratings}):
+        again = factor_matrices(type(model).fit(model.ratings).save(TableStore(spark)), users, products)
+    np.testing.assert_allclose(np.vstack(again), np.vstack([left, right]), rtol=0, atol=1e-6)
+
+
 @pytest.mark.parametrize("model_type", [SVD, NMF])
 def test_long_histories_are_split_over_shards_without_harm(
     spark, odd_dir, store, tiny_tasks, scalable_plans, model_type
@@ -129,7 +140,7 @@ def test_degenerate_matrices_still_get_their_full_rank(spark, tmp_path, shape):
         assert_good_factors(model_type, matrix, *factor_matrices(job(spark, data_dir), users, products))
 
 
-def test_ratings_without_structure_are_fitted_nearly_as_well_as_by_300_iterations(spark, tmp_path):
+def test_ratings_without_structure_are_fitted_nearly_as_well_as_by_300_iterations(spark, tmp_path, monkeypatch):
     random = np.random.default_rng(5)
     rated = random.random((200, 200)) < 0.1
     data_dir = write_tables(tmp_path, interactions=[(f"U{u}", f"P{p}", 4.5) for u, p in zip(*np.nonzero(rated))])
@@ -142,7 +153,10 @@ def test_ratings_without_structure_are_fitted_nearly_as_well_as_by_300_iteration
     for _ in range(300):
         left = nonnegative_least_squares(right.T @ right, matrix @ right)
         right = nonnegative_least_squares(left.T @ left, matrix.T @ left)
-    fitted = factor_matrices(recommenders.nmf_fit(spark, data_dir), users, products)
+    # Such ratings stay short of the aim, so the fit must take every iteration that it is allowed.
+    monkeypatch.setattr(nmf, "_MOST_ITERATIONS", 45)
+    with pytest.warns(ShortFitWarning, match="After 45 iterations the factors reach 84"):
+        fitted = factor_matrices(recommenders.nmf_fit(spark, data_dir), users, products)
     assert captured(*fitted) >= 0.99 * captured(left, right)
 
 
@@ -150,8 +164,7 @@ def test_no_shard_holds_much_more_than_its_share_and_many_summaries_add_up(spark
     rows = spark.range(14_000).selectExpr(
         "IF(id % 3 = 0, 0, id % 1500) AS user_id", "IF(id % 6 = 0, 0, id) AS product_id", "1.0D AS rating"
     )
-    with settings(spark, {"spark.shelfrank.shard_ratings": 200}):
-        shards = ShardedRatings(Ratings.of(rows), with_repeats=True)
+    shards = ShardedRatings(Ratings.of(rows), 200, with_repeats=True)
     n_shards = shards.n_shards
     sizes = shards.step(lambda shard: {"summary": np.eye(n_shards)[shard.number] * len(shard.ratings)}).summary()
     assert n_shards == 70 and sizes.sum() == 14_000 and sizes.max() < 2 * 200
@@ -166,3 +179,40 @@ def test_recommend_jobs_store_their_factors_and_fall_back_on_popularity(spark, o
     assert_same_rows(lists.where("user_id = 'U-new'"), [("U-new", *row, False) for row in popular])
     assert_same_rows(near.where("raw_score IS NULL").drop("raw_score"), lists.where("NOT personalized"))
     assert near.where("personalized AND score <> least(5, greatest(1, raw_score))").isEmpty()
+
+
+def test_a_decomposition_that_runs_out_of_passes_says_so(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(svd, "_MOST_PASSES", 1)
+    with pytest.warns(ShortFitWarning, match="still improving"):
+        SVD.fit(read_table(spark, odd_dir, "interactions"))
+
+
+def test_a_bestseller_in_every_shard_is_added_in_two_levels_and_routed_by_a_join(spark):
+    rows = spark.range(1_200).selectExpr("id div 2 AS user_id", "id % 2 * id AS product_id", "1.0D AS rating")
+    with settings(spark, {"spark.shelfrank.hot_key": 4}):
+        shards = ShardedRatings(Ratings.of(rows), 100)
+    raters = shards.step(lambda shard: {"product": shard.onto("product", np.ones((len(shard.ids["user"]), 1)))})
+    totals = shards.total(raters).stored()
+    assert shards.n_shards == 12 and totals.by_id.agg(F.max(F.size("shards"))).first()[0] == 3
+    shares = shards.step(lambda own: {"product": own.vectors("product") / own.n_holders("product")[:, None]}, totals)
+    again = dict(shards.factor_table(shards.total(shards.total(shares)), "product").collect())
+    assert again == {0: [600.0]} | {product: [1.0] for product in range(1, 1_200, 2)}
+
+
+def test_a_minority_taste_visits_its_own_cells_and_keeps_its_recall(spark, monkeypatch):
+    random, n_users, n_products = np.random.default_rng(0), 200, 1_500
+    tastes, shelves = np.where(np.arange(n_users) < 10, 0, 1 + np.arange(n_users) % 4), np.arange(n_products) % 5
+    left = np.eye(5)[tastes] + random.normal(0, 0.02, (n_users, 5))
+    lengths = random.uniform(0.1, 1, n_products) * np.where(shelves == 0, 0.2, 1)
+    right = (np.eye(5)[shelves] + random.normal(0, 0.02, (n_products, 5))) * lengths[:, None]
+    history = spark.range(n_products).selectExpr(f"id % {n_users} AS user_id", "id AS product_id", "4.0D AS rating")
+    sides = zip((left.tolist(), right.tolist()), ("user_id", "product_id"))
+    factors = (small_table(spark, enumerate(side), f"{key} long, factors array<double>") for side, key in sides)
+    model, passes = SVD(Ratings.of(history), *factors).unclipped().approximate(), record_cell_visits(monkeypatch)
+    found = model.recommend(model.known_users, exclude_seen=False).where("user_id < 10").drop("personalized").collect()
+    scores = left[:10] @ right.T
+    exact = best_unseen(range(10), range(n_products), scores, np.zeros_like(scores))
+    assert_near_best(found, exact, dict(np.ndenumerate(scores)), 0.9)
+    visits = passes[0].selectExpr("cell", "query_id < 10").distinct().collect()
+    minority, majority = ({cell for cell, is_minor in visits if is_minor == group} for group in (True, False))
+    assert minority - majority and len(majority - minority) > len(minority)

@@ -2,16 +2,17 @@ from collections import defaultdict
 
 import pytest
 
-from shelfrank import Hybrid, ItemCF, fit_models
+from shelfrank import Hybrid, ItemCF, Ratings, StoredModels, TableStore, fit_models
 from shelfrank.models.lineup import recommend_all
-from shelfrank.operators.serving import route_requests, serve_requests
-from shelfrank.plans import recommenders
+from shelfrank.operators.serving import route_requests
+from shelfrank.plans import recommenders, serving
 from shelfrank.plans.serving_sql import ONBOARDING_RECOMMEND, REQUEST_FILTERS
-from shelfrank.session import materialize, run_together
+from shelfrank.session import run_together
 from shelfrank.sources.tables import read_table, read_tables
 from tests.support import assert_same_rows, run_sql
 
 WEIGHTS = {"cb": 0.2, "svd": 0.3, "ncf": 0.5}
+ANSWER = ["request_id", "rank", "model_key", "route", "product_id", "score"]
 
 
 @pytest.fixture(scope="module")
@@ -92,9 +93,8 @@ def test_a_hybrid_takes_fitted_and_unfitted_members_and_checks_its_weights(model
         fit_models(ratings, keys=["als"])
 
 
-def test_requests_get_their_models_pool_after_their_filters(spark, odd_dir, models, rankings, scalable_plans):
-    requests, interactions, products = read_tables(spark, odd_dir, "rec_requests", "interactions", "products")
-    routed = materialize(route_requests(requests, interactions, products))
+def expected_answers(spark, odd_dir, rankings, blocks=frozenset()):
+    routed = route_requests(*read_tables(spark, odd_dir, "rec_requests", "interactions", "products"))
     passing = f"SELECT request_id, product_id FROM rec_requests, products WHERE {REQUEST_FILTERS}"
     allowed = set(run_sql(odd_dir, passing)[1])
     as_forms = """SELECT request_id AS form_id, categories AS declared_categories, NULL::VARCHAR AS brand_pref,
@@ -106,18 +106,81 @@ def test_requests_get_their_models_pool_after_their_filters(spark, odd_dir, mode
 
     def answer(request):
         if request.route != "personal":
-            pool = cold[request.request_id]
+            pool = [entry for entry in cold[request.request_id] if (request.user_id, entry[0]) not in blocks]
         elif request.model_key == "hybrid":
             pool = blended(rankings, request.user_id, 5 * request.k)
         else:
             pool = rankings[request.model_key, request.user_id]
         return [entry for entry in pool[: 5 * request.k] if (request.request_id, entry[0]) in allowed][: request.k]
 
-    expected = [
+    return [
         (request.request_id, rank, request.model_key, request.route, *entry)
         for request in routed.collect()
         for rank, entry in enumerate(answer(request), start=1)
     ]
+
+
+def test_requests_get_their_models_pool_after_their_filters(spark, odd_dir, models, rankings, scalable_plans):
+    expected = expected_answers(spark, odd_dir, rankings)
     assert {row[2] for row in expected if row[3] == "personal"} == set(models)
-    served = serve_requests(routed, models, products)
-    assert_same_rows(served.select("request_id", "rank", "model_key", "route", "product_id", "score"), expected)
+    served = serving.serve_requests(spark, odd_dir)
+    assert_same_rows(served.select(ANSWER), expected)
+    assert [kind for _, kind in served.dtypes] == ["bigint", "int"] + ["string"] * 6 + ["double"] * 3
+
+
+@pytest.fixture(scope="module")
+def model_store(spark, odd_dir):
+    """A model folder, and the predictions that the job which filled it returned."""
+    store = TableStore(spark)
+    return store.root, serving.fit_model_store(spark, odd_dir, store.root)
+
+
+@pytest.fixture
+def model_dir(model_store, monkeypatch):
+    monkeypatch.setattr(Ratings, "of", lambda *_: pytest.fail("fitted a model again"))
+    return model_store[0]
+
+
+@pytest.fixture(scope="module")
+def blocks(odd_dir):
+    return set(run_sql(odd_dir, "FROM blocked_products")[1])
+
+
+@pytest.fixture(scope="module")
+def unblocked(rankings, blocks):
+    return {key: [entry for entry in own if (key[1], entry[0]) not in blocks] for key, own in rankings.items()}
+
+
+def test_stored_models_predict_as_fresh_ones(spark, odd_dir, models, model_store, model_dir):
+    pairs, stored = read_table(spark, odd_dir, "rating_feedback"), model_store[1].collect()
+    assert model_store[1].dtypes[2:] == [(key, "double") for key in models]
+    fresh = run_together(spark, {key: lambda key=key: models[key].predict(pairs).collect() for key in models})
+    for key, rows in fresh.items():
+        assert_same_rows([(*row[:2], row[key]) for row in stored], [(*row[:2], row.prediction) for row in rows])
+    assert_same_rows(recommenders.item_cf_predict(spark, odd_dir, model_dir=model_dir), fresh["icf"])
+
+
+def test_published_lists_come_from_the_store_and_close_up_over_blocks(spark, odd_dir, models, unblocked, model_dir):
+    expected = [
+        (key, user, rank, *entry)
+        for key in models
+        for (user,) in run_sql(odd_dir, "SELECT user_id FROM shoppers")[1]
+        for rank, entry in enumerate(blended(unblocked, user, 10) if key == "hybrid" else unblocked[key, user][:10], 1)
+    ]
+    lists = serving.publish_recommendations(spark, odd_dir, model_dir=model_dir)
+    assert_same_rows(lists.drop("personalized"), expected)
+    assert [kind for _, kind in lists.dtypes] == ["string", "string", "int", "string", "double", "boolean"]
+
+
+def test_streamed_requests_are_answered_once_from_the_store(spark, odd_dir, tmp_path, unblocked, blocks, model_dir):
+    requests, blocked = read_tables(spark, odd_dir, "rec_requests", "blocked_products")
+    blocked.write.parquet(str(tmp_path / "blocked_products.parquet"))
+    for delivery in (requests.where("user_id IS NULL"), requests.where("user_id IS NOT NULL")):
+        delivery.write.mode("append").parquet(str(tmp_path / "rec_requests.parquet"))
+        answers = serving.request_stream(spark, str(tmp_path), str(tmp_path / "output"), model_dir=model_dir)
+    assert_same_rows(answers.select(ANSWER), expected_answers(spark, odd_dir, unblocked, blocks))
+
+
+def test_a_folder_without_complete_models_is_refused(store):
+    with pytest.raises(FileNotFoundError, match="no completely stored models"):
+        StoredModels(store)

@@ -8,7 +8,16 @@ from shelfrank.kernels import network
 from shelfrank.kernels.network_search import network_scorer
 from shelfrank.operators.feedback import distinct_events
 from shelfrank.operators.ratings import PAIR, valid_ratings
-from tests.support import assert_same_rows, best_unseen, dense_ratings, network_ratings, rows_of
+from shelfrank.operators.relational import small_table
+from tests.support import (
+    assert_near_best,
+    assert_same_rows,
+    best_unseen,
+    dense_ratings,
+    network_ratings,
+    record_cell_visits,
+    rows_of,
+)
 
 
 def test_gradients_match_finite_differences():
@@ -89,7 +98,43 @@ def test_predictions_follow_the_stored_weights(spark, shop_dir, stored):
 
 def test_training_repeats_exactly_with_split_histories_and_other_partitioning(spark, odd_dir, store, tiny_tasks):
     rows = read_table(spark, odd_dir, "interactions")
-    first, again = (NeuralCF.fit(table, epochs=2) for table in (rows, rows.repartition(3, "rating")))
+    first, again = (NeuralCF.fit(table, epochs=2, shard_rows=200) for table in (rows, rows.repartition(3, "rating")))
     assert first.losses[0][1] == valid_ratings(rows).count()
     assert rows_of(first.save(store)) == rows_of(again.save(store))
-    assert NeuralCF.fit(first.ratings, epochs=1, seed=1).losses[0] != first.losses[0]
+    assert NeuralCF.fit(first.ratings, epochs=1, shard_rows=200, seed=1).losses[0] != first.losses[0]
+
+
+def error_and_variance(model, rows):
+    judged = rows.join(model.predict(rows).where("known"), PAIR)
+    return judged.agg(F.avg((F.col("prediction") - F.col("rating")) ** 2), F.var_pop("rating")).first()
+
+
+@pytest.mark.parametrize(("n_others", "other"), [(12, 4.0), (3, 4.0), (12, 4.9)])
+def test_it_beats_the_mean_of_nearly_equal_ratings(spark, n_others, other):
+    cells = np.random.default_rng(n_others).choice(600 * 700, 12_000, replace=False).tolist()
+    ratings = [(*divmod(cell, 700), other if number < n_others else 5.0) for number, cell in enumerate(cells)]
+    rows = small_table(spark, ratings, "user_id long, product_id long, rating double")
+    error, variance = error_and_variance(NeuralCF.fit(rows), rows)
+    assert error < variance
+
+
+@pytest.fixture(scope="module")
+def trained_on_full_shards(spark, sample_tables):
+    return NeuralCF.fit(read_table(spark, f"{sample_tables}/sf0.1", "interactions"))
+
+
+def test_full_shards_also_beat_the_mean_on_later_ratings(spark, sample_tables, trained_on_full_shards):
+    assert trained_on_full_shards.ratings.shape.n_rows > 6 * network.NetworkSettings.shard_rows
+    later = distinct_events(read_table(spark, f"{sample_tables}/sf0.1", "rating_feedback"))
+    error, variance = error_and_variance(trained_on_full_shards, later)
+    assert error < variance
+
+
+def test_approximate_lists_are_nearly_the_best_and_score_part_of_the_pairs(stored, monkeypatch):
+    model, users, products, matrix, stars = stored
+    truth = {(users[u], products[p]): stars[u, p] for u, p in zip(*np.nonzero(matrix == 0))}
+    passes = record_cell_visits(monkeypatch)
+    found = model.approximate().recommend(model.known_users).drop("personalized").collect()
+    assert len(found) == 10 * len(users)
+    assert_near_best(found, best_unseen(users, products, stars, matrix > 0), truth, 0.93)
+    assert 0 < sum(pairs.count() for pairs in passes) / matrix.size < 0.4

@@ -4,13 +4,12 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank import NMF, evaluate_recommenders, generate_dataset, measure_bias, read_table, stratified_split
+from shelfrank import NMF, evaluate_recommenders, measure_bias, read_table, stratified_split
 from shelfrank.operators.relational import small_table
 from shelfrank.operators.sampling import sample_entities, split_sides, split_summary
 from shelfrank.operators.weighted_sample import preference_weighted_sample
 from shelfrank.plans import preparation
 from shelfrank.session import materialize
-from shelfrank.sources.tables import conform
 from tests.support import assert_same_rows, rows_of, run_sql, settings
 
 
@@ -107,23 +106,11 @@ def test_weighted_sample_is_full_and_does_not_depend_on_row_order(spark, shop_di
     assert_same_rows(preference_weighted_sample(shoppers.repartition(3), products.repartition(5), 5), sample)
 
 
-def test_generated_shop_has_the_stated_shape_and_learnable_tastes(spark):
-    shop = generate_dataset(spark, as_of=10**9)
-    products, interactions = conform(shop.products, "products"), materialize(conform(shop.interactions, "interactions"))
-    catalog = products.toPandas()
-    assert catalog.product_id.nunique() == 500 and catalog.category.nunique() == 10 and catalog.brand.nunique() == 40
-    assert catalog.price.min() >= 5 and catalog.avg_rating.between(2.5, 5).all() and catalog.popularity.max() == 1
-    assert {len(set(tags.split("|"))) for tags in catalog.tags} == {2, 3, 4}
-    people = shop.users.toPandas()
-    assert people.age.between(18, 64).all()
-    assert list(people.filter(like="pref_").sum(axis=1)) == pytest.approx([1] * 300)
-    history = interactions.toPandas()
-    assert history.groupby("user_id").product_id.nunique().between(21, 35).all() and history.rating.between(1, 5).all()
-    assert history.rated_at.between(10**9 - 90 * 86_400, 10**9).all()
-
-    sides = split_sides(stratified_split(interactions))
+def test_evaluation_and_bias_can_be_measured_on_samples_of_users(spark, shop_dir):
+    sides = split_sides(materialize(stratified_split(read_table(spark, shop_dir, "interactions"))))
     models = {"NMF": NMF.fit(sides["train"])}
     board = evaluate_recommenders(models, sides["test"], n_samples=200).first()
-    assert board.n_users == 200 and board.precision_at_10 > 0.07
-    bias = measure_bias(models, sides["train"], products, n_samples=50).first()
-    assert bias.n_users == 50 and 0.2 < bias.coverage < 0.5 and 7 < bias.novelty < 9 and 0.5 < bias.diversity < 0.9
+    # Random lists would reach a precision of about 0.005.
+    assert board.n_users == 200 and board.precision_at_10 > 0.03
+    bias = measure_bias(models, sides["train"], read_table(spark, shop_dir, "products"), n_samples=50).first()
+    assert bias.n_users == 50 and 0.05 < bias.coverage < 0.6 and 5 < bias.novelty < 10 and 0.3 < bias.diversity < 1

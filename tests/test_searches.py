@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from shelfrank import ItemCF, read_table
+from shelfrank import ItemCF, read_table, similarity_join
 from shelfrank.operators.asks import Asks
 from shelfrank.operators.posting_scores import DotProductSearch, WeightedMeanSearch
 from shelfrank.operators.relational import small_table
@@ -11,7 +11,15 @@ from shelfrank.plans import preparation, recommenders, similarity
 from shelfrank.plans.preparation_sql import FEATURE_VOCABULARY, ITEM_FEATURES
 from shelfrank.plans.recommenders_sql import CONTENT_RECOMMEND, content_scores
 from shelfrank.plans.similarity_sql import USER_NEIGHBORS
-from tests.support import assert_near_best, assert_same_rows, best_unseen, dense_ratings, run_sql
+from tests.support import (
+    assert_near_best,
+    assert_same_rows,
+    best_unseen,
+    dense_ratings,
+    record_cell_visits,
+    run_sql,
+    settings,
+)
 
 
 def _skewed_matrix(random, n_rows: int, values) -> np.ndarray:
@@ -113,3 +121,13 @@ def test_approximate_content_lists_are_full_true_and_nearly_the_best(spark, requ
     assert len(found) == len(exact)
     assert_near_best([row[:4] for row in found if row[4]], [row[:4] for row in exact if row[4]], truth, 0.93)
     assert_same_rows([row for row in found if not row[4]], [row for row in exact if not row[4]])
+
+
+def test_an_indexed_similarity_join_is_exact_and_scores_few_pairs_of_clustered_vectors(spark, monkeypatch):
+    random, n = np.random.default_rng(0), 1_200
+    vectors = random.normal(size=(30, 64))[np.arange(n) % 30] + random.normal(0, 0.1, (n, 64))
+    table = small_table(spark, enumerate(vectors.round(2).tolist()), "vec_id bigint, embedding array<double>")
+    expected, passes = similarity_join(table, k=3).collect(), record_cell_visits(monkeypatch)
+    with settings(spark, {"spark.shelfrank.unpruned_pairs": 1_000, "spark.shelfrank.tile_targets": 40}):
+        assert_same_rows(similarity_join(table, k=3), expected)
+    assert 0 < sum(pairs.count() for pairs in passes) / (4 * n * n) < 0.15

@@ -7,15 +7,21 @@ import pytest
 
 from shelfrank.cli import JOBS
 from shelfrank.session import run_together
-from tests.support import assert_same_rows, best_unseen, dense_ratings, factor_matrices, network_ratings
+from tests.support import assert_same_rows, best_unseen, dense_ratings, factor_matrices, network_ratings, run_sql
 
 MODEL_KEYS = ("svd", "nmf", "ncf")
+REPORTS = ("svd_explained_variance", "nmf_reconstruction_error", "ncf_loss_history")
+
+
+def kinds(table) -> str:
+    return " ".join(kind for _, kind in table.dtypes)
 
 
 @pytest.fixture(scope="module")
 def results(spark, odd_dir):
     names = [f"{key}_{action}" for key in MODEL_KEYS for action in ("fit", "recommend", "predict")]
-    return run_together(spark, {name: partial(JOBS[name], spark, odd_dir) for name in [*names, "hybrid_predict"]})
+    names += [*REPORTS, "hybrid_predict", "approx_ncf_recommend"]
+    return run_together(spark, {name: partial(JOBS[name], spark, odd_dir) for name in names})
 
 
 @pytest.mark.parametrize("key", MODEL_KEYS)
@@ -28,17 +34,40 @@ def test_lists_and_predictions_follow_from_the_stored_fit(odd_dir, results, key)
         raw, stars = left @ right.T, np.clip(left @ right.T, 1, 5)
     rating = {(users[u], products[p]): float(value) for (u, p), value in np.ndenumerate(stars)}
 
-    lists = results[f"{key}_recommend"].where("personalized").drop("personalized").collect()
-    listed = {row.user_id for row in lists}
+    lists = results[f"{key}_recommend"].where("personalized").drop("personalized")
+    listed = {user for (user,) in run_sql(odd_dir, "SELECT user_id FROM shoppers")[1]}
     best = [row for row in best_unseen(users, products, raw, matrix > 0) if row[0] in listed]
     assert len(listed) > 50
     assert_same_rows(lists, [(user, rank, product, rating[user, product]) for user, rank, product, _ in best])
 
-    predictions = results[f"{key}_predict"].collect()
-    assert_same_rows(predictions, [(*row[:2], rating.get(row[:2], 3.0), row[:2] in rating) for row in predictions])
+    _, pairs = run_sql(odd_dir, "SELECT DISTINCT user_id, product_id FROM rating_feedback")
+    assert_same_rows(results[f"{key}_predict"], [(*pair, rating.get(pair, 3.0), pair in rating) for pair in pairs])
+    assert kinds(results[f"{key}_recommend"]) == "string int string double boolean"
+    assert kinds(results[f"{key}_predict"]) == "string string double boolean"
+    assert kinds(results[f"{key}_fit"]) == "string string array<double>"
+
+
+def test_the_fit_reports_describe_the_stored_fits(odd_dir, results):
+    users, products, matrix = dense_ratings(odd_dir)
+    variance, error, losses = (results[name] for name in REPORTS)
+    left, _ = factor_matrices(results["svd_fit"], users, products)
+    total, explained = float(matrix.var(axis=0).sum()), float(left.var(axis=0).sum())
+    assert_same_rows(variance, [(50, total, explained, explained / total)])
+    left, right = factor_matrices(results["nmf_fit"], users, products)
+    norm, distance = float(np.linalg.norm(matrix)), float(np.linalg.norm(matrix - left @ right.T))
+    assert_same_rows(error, [(15, norm, distance, distance / norm)])
+    _, [(n_rows,)] = run_sql(odd_dir, "SELECT count(*) FROM interactions WHERE isfinite(rating) AND rating > 0")
+    assert_same_rows(losses.where("loss > 0").drop("loss"), [(epoch, n_rows) for epoch in range(1, 11)])
+    assert kinds(variance) == kinds(error) == "int double double double" and kinds(losses) == "int bigint double"
 
 
 @pytest.mark.parametrize("key", ["svd", "ncf"])
 def test_the_hybrids_members_predict_as_they_do_alone(results, key):
     as_member = results["hybrid_predict"].select("user_id", "product_id", f"{key}_prediction")
     assert_same_rows(as_member, results[f"{key}_predict"].drop("known"))
+
+
+def test_approximate_neural_lists_mostly_repeat_the_exact_ones(results):
+    near, exact = results["approx_ncf_recommend"], results["ncf_recommend"]
+    found, best = ({(row.user_id, row.product_id) for row in lists.collect()} for lists in (near, exact))
+    assert near.dtypes == exact.dtypes and len(found) == len(best) and len(found & best) >= 0.93 * len(best)

@@ -132,10 +132,27 @@ def test_command_line_passes_options_and_stores_the_result(odd_dir, store, capsy
     assert store.read("test").count() == pytest.approx(store.read("train").count(), rel=0.1)
 
 
-def test_command_line_generates_a_shop_but_never_over_existing_tables(spark, tmp_path):
-    command = ["generate_shop", str(tmp_path), "--n-products", "50", "--n-users", "20", "--n-interactions", "300"]
-    main(command)
-    shop = read_dataset(spark, str(tmp_path))
-    assert (shop.products.count(), shop.users.count()) == (50, 20) and 200 <= shop.interactions.count() <= 480
-    with pytest.raises(AnalysisException, match="already exists"):
-        main(command)
+def test_command_line_wants_an_output_folder_for_a_job_that_stores(odd_dir, capsys):
+    with pytest.raises(SystemExit):
+        main(["svd_fit", odd_dir])
+    assert "required: --output-dir" in capsys.readouterr().err
+
+
+def test_a_stop_among_tables_that_belong_together_leaves_the_old_set(spark, store, monkeypatch):
+    store.write_all({"train": spark.range(1), "test": spark.range(1)})
+    with stop_before_writing(monkeypatch, "test", 2):
+        store.write_all({"train": spark.range(2), "test": spark.range(2)})
+    assert store.read("train").count() == store.read("test").count() == 1
+    store.write_all({"train": spark.range(3), "test": spark.range(3)})
+    assert store.read("train").count() == store.read("test").count() == 3
+
+
+def test_finding_a_version_does_not_probe_all_earlier_ones(store, monkeypatch):
+    for version in range(1, 301):
+        folder = Path(store.new_folder("log", version))
+        folder.mkdir(parents=True)
+        (folder / "_SUCCESS").touch()
+    probes, exists = [], store.exists
+    monkeypatch.setattr(store, "exists", lambda path: probes.append(path) or exists(path))
+    assert store.latest_version("log") == 300 and "/v000007-" in store.location("log", 7)
+    assert list(store.versions("log", after=298)) == [299, 300] and len(probes) < 10

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelfrank import TableStore
+from shelfrank import ModelSettings, TableStore
 from shelfrank.models import MODELS
 from shelfrank.plans import evaluation_sql, purchase_log_sql, study
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, stop_before_writing
@@ -78,3 +78,30 @@ def test_log_leaderboard_is_exact_on_its_stored_split(spark, odd_dir, store):
     assert_matches_sql(store.read("stratified_split").drop("split"), odd_dir, purchase_log_sql.LOG_TO_DATASET)
     expected = on_the_split(store, evaluation_sql.EVALUATE_RECOMMENDERS, products=purchase_log_sql.PRODUCT_DIMENSION)
     assert_matches_sql(board, odd_dir, expected)
+
+
+def test_the_bias_job_equals_the_studys_report(spark, odd_dir, resumed):
+    report = study.bias_report(spark, odd_dir)
+    assert_same_rows(resumed[0].read_csv("bias_report", report.schema), report)
+    assert [kind for _, kind in report.dtypes] == ["string", "bigint", "double", "double", "double"]
+
+
+def test_tuning_repeats_the_leaderboard_at_the_defaults_and_saves_the_winners(spark, odd_dir, store, resumed):
+    report = study.tune_models(spark, odd_dir, store.root)
+    rows, board = report.collect(), report.drop("setting", "best").schema
+    defaults = zip((model.name for model in MODELS.values()), ["cosine", "20", "20", "50", "15", "10", "0.2/0.3/0.5"])
+    figures = {row[:2]: (row.model, *row[2:-1]) for row in rows}
+    assert len(set(figures.values())) == 16
+    assert_same_rows([figures[label] for label in defaults], resumed[0].read_csv("model_leaderboard", board))
+
+    worst_first = sorted(rows, key=lambda row: (-round(row.ndcg_at_10, 9), round(row.rmse, 9), row.setting))[::-1]
+    winners = {row.model: row.setting for row in worst_first}
+    assert sorted(row[:2] for row in rows if row.best) == sorted(winners.items())
+    best = ModelSettings.given(spark, store.root)
+    assert (best.metric, str(best.svd_rank)) == (winners["Content-Based"], winners["SVD"])
+
+
+@pytest.mark.parametrize("grid", ['{"depth": [1]}', '{"svd_rank": [0]}', '{"weights": [[1, 2]]}', '{"epochs": 3}'])
+def test_a_faulty_grid_is_refused_before_anything_is_read(spark, grid):
+    with pytest.raises(ValueError):
+        study.tune_models(spark, "nowhere", grid=grid)
