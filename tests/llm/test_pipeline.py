@@ -46,3 +46,15 @@ def test_each_stage_acts_on_what_the_last_one_kept_across_a_stop(spark, stored,
 
 def test_an_empty_table_passes_through_all_stages(spark, stored):
     assert corpus_pipeline.run(spark, stored(documents=corpus(spark, []))).collect() == []
+
+
+def test_near_dedup_alone_keeps_one_wordless_text_and_one_of_a_repeated_row(spark):
+    kept = corpus_pipeline.near_dedup(spark, corpus(spark, awkward_rows()), "unused")
+    assert bag(kept, "doc_id") == Counter(zip([901, None, None, 904, 905, 905, 906, 907, 908]))
+
+
+def test_mixing_alone_takes_no_wordless_text_and_no_row_more_than_twice(spark):
+    docs = corpus(spark, awkward_rows())
+    mixed = corpus_pipeline.mix(spark, docs, "unused")
+    given, taken = (bag(rows, "doc_id", "text", "source") for rows in (docs, mixed))
+    assert taken <= given + given and {row[0] for row in taken} == {None, 904, 905, 906, 907, 908}
