@@ -107,6 +107,21 @@ SELECT ranker, count(DISTINCT product_id) AS n_covered, (SELECT count(*) FROM pr
 FROM {_RANKERS} LEFT JOIN (FROM ({SHOWN_ENTRIES}) SEMI JOIN products USING (product_id)) USING (ranker) GROUP BY ranker
 """
 
+GROUP_EXPOSURE = f"""
+WITH members AS (
+    SELECT product_id, 'category' AS dimension, category AS group_name FROM products WHERE category IS NOT NULL
+    UNION ALL SELECT product_id, 'brand', brand FROM products WHERE brand IS NOT NULL
+), counted AS (
+    SELECT ranker, dimension, group_name, count(*) AS n_products, coalesce(sum(n), 0) AS n_slots, count(n) AS n_covered
+    FROM {_RANKERS} CROSS JOIN members
+    LEFT JOIN (SELECT ranker, product_id, count(*) AS n FROM ({SHOWN_ENTRIES}) GROUP BY ALL) USING (ranker, product_id)
+    GROUP BY ALL
+)
+SELECT *, n_products / sum(n_products) OVER own AS catalog_share,
+    n_slots / nullif(sum(n_slots) OVER own, 0) AS slot_share, slot_share / catalog_share AS exposure_ratio
+FROM counted WINDOW own AS (PARTITION BY ranker, dimension)
+"""
+
 ITEM_SHARE = "SELECT product_id, count(*) / sum(count(*)) OVER () AS share FROM interactions GROUP BY product_id"
 
 LIST_NOVELTY = f"""

@@ -21,6 +21,7 @@ from shelfrank.models import ContentModel, ModelSettings, Recommender, StoredMod
 from shelfrank.models.base import SingleModel, wanted_lengths
 from shelfrank.operators import ranking
 from shelfrank.operators.asks import AUDITED_QUERIES
+from shelfrank.operators.explanations import with_reasons
 from shelfrank.operators.features import with_feature_vectors
 from shelfrank.operators.ratings import product_totals, rating_cells
 from shelfrank.session import run_together
@@ -131,6 +132,21 @@ def user_cf_recommend(
     return TableStore(spark, output_dir).write("user_cf_lists", lists)
 
 
+def explain_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 10,
+    settings: str | None = None,
+    model_dir: str | None = None,
+    block_list: str | None = None,
+) -> DataFrame:
+    """Store the lists by similar users with reasons: how many of them rated a product, and the closest liked one."""
+    model = _model(spark, data_dir, "ucf", settings, model_dir)
+    explained = with_reasons(_lists(spark, data_dir, model, k, block_list), model.ratings, model.neighbors)
+    return TableStore(spark, output_dir).write("explained_lists", explained)
+
+
 def user_cf_predict(
     spark: SparkSession, data_dir: str, settings: str | None = None, model_dir: str | None = None
 ) -> DataFrame:

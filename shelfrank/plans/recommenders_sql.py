@@ -144,3 +144,17 @@ WITH cells AS ({RATING_MATRIX})
 SELECT user_id, product_id, coalesce(mean, 3) AS prediction, {_KNOWN} AS known, coalesce(n, 0)::INT AS n_used
 FROM {_PAIRS} pairs LEFT JOIN ({_NEAREST_ITEM_VOTES}) USING (user_id, product_id)
 """
+
+EXPLAINED_LISTS = f"""
+WITH lists AS MATERIALIZED ({USER_CF_RECOMMEND}), rated AS ({RATING_MATRIX}), votes AS (
+    SELECT nearest.user_id, product_id, count(*) AS n
+    FROM ({USER_NEIGHBORS}) nearest JOIN rated ON rated.user_id = neighbor_id WHERE similarity > 0 GROUP BY ALL
+), closest AS (
+    SELECT user_id, alike.product_id, neighbor_id AS liked_product_id, round(cosine, 9) AS liked_similarity
+    FROM ({ITEM_SIMILARITY}) alike JOIN rated ON rated.product_id = neighbor_id
+    WHERE round(rating, 9) >= 4 AND liked_similarity > 0
+    QUALIFY row_number() OVER (PARTITION BY user_id, alike.product_id ORDER BY liked_similarity DESC, neighbor_id) = 1
+)
+SELECT lists.*, coalesce(n, 0)::INT AS n_similar_users, liked_product_id, liked_similarity
+FROM lists LEFT JOIN votes USING (user_id, product_id) LEFT JOIN closest USING (user_id, product_id)
+"""

@@ -66,6 +66,7 @@ STATED_IN_SQL = {
     recommenders.content_recommend_jaccard: recommenders_sql.CONTENT_RECOMMEND_JACCARD,
     recommenders.content_predict: recommenders_sql.CONTENT_PREDICT,
     recommenders.user_cf_recommend: recommenders_sql.USER_CF_RECOMMEND,
+    recommenders.explain_recommendations: recommenders_sql.EXPLAINED_LISTS,
     recommenders.user_cf_predict: recommenders_sql.USER_CF_PREDICT,
     recommenders.item_cf_recommend: recommenders_sql.ITEM_CF_RECOMMEND,
     recommenders.item_cf_recommend_pruned: recommenders_sql.ITEM_CF_RECOMMEND_PRUNED,
@@ -89,6 +90,7 @@ STATED_IN_SQL = {
     evaluation.model_ranks: evaluation_sql.MODEL_RANKS,
     evaluation.best_model_per_metric: evaluation_sql.BEST_MODEL_PER_METRIC,
     evaluation.catalog_coverage: evaluation_sql.CATALOG_COVERAGE,
+    evaluation.exposure_audit: evaluation_sql.GROUP_EXPOSURE,
     evaluation.item_share: evaluation_sql.ITEM_SHARE,
     evaluation.list_novelty: evaluation_sql.LIST_NOVELTY,
     evaluation.list_diversity: evaluation_sql.LIST_DIVERSITY,
