@@ -5,7 +5,7 @@ from __future__ import annotations
 import zlib
 from array import array
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -17,7 +17,7 @@ from shelfrank.functions.hashing import DEFAULT_SEED, draw
 from shelfrank.kernels.arrays import locate, numbers
 from shelfrank.llm.corpus import decodable_text, in_chunks, number_rows
 from shelfrank.llm.packing_plan import Configuration, plan_sequences
-from shelfrank.llm.tokenizer import cut, ship_tokenizer
+from shelfrank.llm.tokenizer import ShippedTokenizer, ship_tokenizer
 from shelfrank.operators.ordering import with_position
 
 # A task forgets the pre-tokens that it has encoded once they take this much memory.
@@ -27,15 +27,15 @@ _MEMO_BYTES = 32 * 2**20
 class _TextEncoder:
     """Encodes texts in bulk, and asks the tokenizer only about pre-tokens that it has not met yet."""
 
-    def __init__(self, encode: Callable[[str], list[int]]):
-        self.encode = encode
+    def __init__(self, tokenizer: ShippedTokenizer):
+        self.cut, self.encode = tokenizer.cut, tokenizer.load_encoder()
         self.memo = pa.record_batch({"pre_token": pa.array([], pa.string()), "ids": pa.array([], pa.large_binary())})
 
     def __call__(self, texts: pa.Array) -> list[memoryview]:
         """Each text's ids as unsigned 32-bit integers."""
         if self.memo.nbytes > _MEMO_BYTES:
             self.memo = self.memo.slice(0, 0)
-        pre_tokens, bounds = cut(texts)
+        pre_tokens, bounds = self.cut(texts)
         coded = pre_tokens.dictionary_encode()
         places = locate(coded.dictionary, self.memo["pre_token"])
         new = coded.dictionary.filter(places < 0)
@@ -50,7 +50,7 @@ class _TextEncoder:
 
 def _pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int, with_ids: bool) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32), and the ``ids`` themselves if they are wanted."""
-    load_encoder = ship_tokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = ship_tokenizer(docs.sparkSession, tokenizer_path)
     fields = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
     layout = pa.list_(pa.struct({**fields, "ids": pa.list_(pa.int32())}))
 
@@ -65,7 +65,7 @@ def _pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int,
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = None
         for chunk in in_chunks(batches):
-            encode = encode or _TextEncoder(load_encoder())
+            encode = encode or _TextEncoder(tokenizer)
             pieces = pa.array([split(ids) for ids in encode(chunk["text"])], layout)
             yield pa.record_batch({"doc_id": chunk["doc_id"], "pieces": pieces})
 

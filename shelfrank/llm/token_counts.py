@@ -17,23 +17,23 @@ from pyspark.sql import functions as F
 
 from shelfrank.kernels.arrays import locate, numbers
 from shelfrank.llm.corpus import decodable_text, in_chunks, number_rows
-from shelfrank.llm.tokenizer import cut, ship_tokenizer
+from shelfrank.llm.tokenizer import ShippedTokenizer, ship_tokenizer
 from shelfrank.session import materialize
 
 
-def pre_token_vocabulary(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def pre_token_vocabulary(docs: DataFrame, tokenizer: ShippedTokenizer) -> DataFrame:
     """(pre_token, n_uses, n_pieces) for every distinct pre-token, as it is spelled in the texts."""
-    load_encoder = ship_tokenizer(docs.sparkSession, tokenizer_path)
 
     def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
-            yield pa.record_batch(pc.value_counts(cut(chunk["text"])[0]).flatten(), names=["pre_token", "n_uses"])
+            pre_tokens, _ = tokenizer.cut(chunk["text"])
+            yield pa.record_batch(pc.value_counts(pre_tokens).flatten(), names=["pre_token", "n_uses"])
 
     @F.arrow_udf("long")
     def n_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = None
         for pre_tokens in batches:
-            encode = encode or load_encoder()
+            encode = encode or tokenizer.load_encoder()
             yield pa.array([len(encode(pre_token)) for pre_token in pre_tokens.to_pylist()], pa.int64())
 
     partial = docs.select(decodable_text()).mapInArrow(uses, "pre_token string, n_uses long")
@@ -53,9 +53,9 @@ def _most_common(vocabulary: DataFrame, max_bytes: int) -> pa.Table:
     return banded.where(F.col("band").isin(chosen)).select("pre_token", "n_pieces").toArrow().combine_chunks()
 
 
-def _frequencies(chunk: pa.RecordBatch, common: pa.Table) -> pa.RecordBatch:
+def _frequencies(chunk: pa.RecordBatch, tokenizer: ShippedTokenizer, common: pa.Table) -> pa.RecordBatch:
     """Per document: the tokens of its common pre-tokens, and the frequencies of its rare ones."""
-    pre_tokens, bounds = cut(chunk["text"])
+    pre_tokens, bounds = tokenizer.cut(chunk["text"])
     coded = pre_tokens.dictionary_encode()
     owners = np.repeat(np.arange(len(chunk)), np.diff(bounds))
     pairs, frequencies = np.unique(owners << 32 | numbers(coded.indices), return_counts=True)
@@ -83,11 +83,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = 8
     repeated rows are each counted alone. ``broadcast_bytes`` bounds the table of common pre-tokens and never changes
     a count.
     """
-    vocabulary = materialize(pre_token_vocabulary(docs, tokenizer_path))
+    tokenizer = ship_tokenizer(docs.sparkSession, tokenizer_path)
+    vocabulary = materialize(pre_token_vocabulary(docs, tokenizer))
     common = docs.sparkSession.sparkContext.broadcast(_most_common(vocabulary, broadcast_bytes))
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_frequencies(chunk, common.value) for chunk in in_chunks(batches))
+        return (_frequencies(chunk, tokenizer, common.value) for chunk in in_chunks(batches))
 
     texts = docs.select("doc_id", decodable_text())
     layout = "n_bytes long, n_common long, rare array<struct<pre_token: string, frequency: long>>"

@@ -3,6 +3,7 @@
 A BPE tokenizer splits a text by a pattern and never merges across the splits. ``cut`` splits only where that pattern
 is certain to split too, so the ids of a text are exactly the ids of its parts in a row. Ordinary words and their
 punctuation come out as single pre-tokens; anything unusual stays together and is left to the tokenizer.
+A SentencePiece model is certain to split only before spaces, so ``cut_at_spaces`` does the same for it.
 """
 
 from __future__ import annotations
@@ -12,12 +13,13 @@ import os
 import re
 import unicodedata
 from collections.abc import Callable
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 # The pattern of tokenizers that keep words, digits and punctuation and drop the white space between them.
@@ -43,6 +45,9 @@ _LAST_SPACE = 0x3000
 # How byte-level vocabularies spell the bytes that are not printable in Latin-1.
 _BYTE_SPELLING = {byte: 256 + number for number, byte in enumerate([*range(33), *range(127, 161), 173])}
 
+# How SentencePiece vocabularies spell a space.
+_SPACE_PIECE = "\N{LOWER ONE EIGHTH BLOCK}"
+
 
 def _kind(character: str) -> int:
     if character.isspace() or character == "\N{MONGOLIAN VOWEL SEPARATOR}":
@@ -53,27 +58,43 @@ def _kind(character: str) -> int:
 _KINDS = np.array([_kind(chr(point)) for point in range(_LAST_SPACE + 2)], np.uint8)
 
 
-def cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The pre-tokens of texts that are not null, in a row, and where each text's begin, with their number last."""
+def _as_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 of all texts in a row, and where each begins, with the end last."""
     texts = texts.cast(pa.string())
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
-    kinds = _KINDS.take(data)
-    wide = np.flatnonzero(data >= 0x80)
-    points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
-    kinds[wide] = np.repeat(_KINDS.take(points, mode="clip"), 2 + (points >= 0x800) + (points >= 0x10000))
 
+def _split(data: np.ndarray, offsets: np.ndarray, between: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Cut at the texts' ends, and wherever ``between`` marks two neighbouring bytes. No byte is copied."""
     begins = np.zeros(len(data) + 1, bool)
-    before, after = kinds[:-1], kinds[1:]
-    begins[1:-1] = (before >= _LETTER) & (after == _BLANK) | (before == _LETTER) & (after == _STOP)
+    begins[1:-1] = between
     begins[offsets] = True
     cuts = np.flatnonzero(begins).astype(np.int32)
     pre_tokens = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return pre_tokens, np.searchsorted(cuts, offsets)
 
 
+def cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The pre-tokens of texts that are not null, in a row, and where each text's begin, with their number last."""
+    data, offsets = _as_bytes(texts)
+    kinds = _KINDS.take(data)
+    wide = np.flatnonzero(data >= 0x80)
+    points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
+    kinds[wide] = np.repeat(_KINDS.take(points, mode="clip"), 2 + (points >= 0x800) + (points >= 0x10000))
+
+    before, after = kinds[:-1], kinds[1:]
+    return _split(data, offsets, (before >= _LETTER) & (after == _BLANK) | (before == _LETTER) & (after == _STOP))
+
+
+def cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """``cut`` for SentencePiece. Every pre-token begins with spaces, a text's first with the one the model adds."""
+    texts = pc.replace_substring(texts.cast(pa.string()), _SPACE_PIECE, " ")
+    data, offsets = _as_bytes(pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " ")))
+    spaces = data == ord(" ")
+    return _split(data, offsets, ~spaces[:-1] & spaces[1:])
+
+
 class PreTokenEncoder:
     """Gives the ids of one pre-token. Special strings in it count as their tokens, and none are added."""
 
@@ -93,6 +114,24 @@ class PreTokenEncoder:
         return self.tokenizer.encode(pre_token, add_special_tokens=False).ids
 
 
+class SentencePieceEncoder:
+    """Gives the ids of one pre-token of ``cut_at_spaces``. Special strings are ordinary text, and none are added."""
+
+    def __init__(self, model: bytes):
+        self.processor = SentencePieceProcessor(model_proto=model)
+
+    def __call__(self, pre_token: str) -> list[int]:
+        # The model puts the first space back, unless nothing follows it.
+        return self.processor.encode(pre_token[1:]) or [self.processor.piece_to_id(_SPACE_PIECE)]
+
+    def respects_cuts(self) -> bool:
+        """Whether the model only adds a space to a text, and has no piece that reaches into the next word."""
+        probe = "  " + "".join(map(chr, range(1, _LAST_SPACE + 1))) + "  "
+        pieces = self.processor.id_to_piece(list(range(self.processor.vocab_size())))
+        keeps_text = self.processor.normalize(probe) == f" {probe}".replace(" ", _SPACE_PIECE)
+        return keeps_text and not any(_SPACE_PIECE in piece.lstrip(_SPACE_PIECE) for piece in pieces)
+
+
 def _steps(stage: dict | None, members: str) -> list[dict]:
     return stage.get(members, [stage]) if stage else []
 
@@ -122,17 +161,26 @@ def _respects_cuts(definition: dict) -> bool:
     )
 
 
-def _load(definition: Broadcast) -> PreTokenEncoder:
-    return PreTokenEncoder(definition.value)
+class ShippedTokenizer(NamedTuple):
+    """What a task needs of a tokenizer: a safe way to cut texts, and a way to load the encoder of the parts."""
+
+    cut: Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
+    load_encoder: Callable[[], Callable[[str], list[int]]]
 
 
-def ship_tokenizer(spark: SparkSession, path: str) -> Callable[[], PreTokenEncoder]:
-    """Broadcast a tokenizer file, and return the function with which a task loads it.
+def ship_tokenizer(spark: SparkSession, path: str) -> ShippedTokenizer:
+    """Broadcast a SentencePiece ``.model`` file, or a JSON definition for the ``tokenizers`` library.
 
-    The file is a JSON definition for the ``tokenizers`` library. A relative path is looked up in ``$TOKENIZER_DIR``.
+    A relative path is looked up in ``$TOKENIZER_DIR``.
     """
-    with open(os.path.join(os.environ.get("TOKENIZER_DIR", ""), path), encoding="utf-8") as file:
-        definition = file.read()
-    if not _respects_cuts(json.loads(definition)):
-        raise ValueError(f"{path} may merge across words; byte-level and word-end BPE tokenizers are supported.")
-    return partial(_load, spark.sparkContext.broadcast(definition))
+    with open(os.path.join(os.environ.get("TOKENIZER_DIR", ""), path), "rb") as file:
+        content = file.read()
+    if path.endswith(".model"):
+        cutter, encoder, supported = cut_at_spaces, SentencePieceEncoder, SentencePieceEncoder(content).respects_cuts()
+    else:
+        content = content.decode()
+        cutter, encoder, supported = cut, PreTokenEncoder, _respects_cuts(json.loads(content))
+    if not supported:
+        raise ValueError(f"{path} may merge across words or rewrite their borders, so they cannot be encoded apart.")
+    shipped = spark.sparkContext.broadcast(content)
+    return ShippedTokenizer(cutter, lambda: encoder(shipped.value))

@@ -10,15 +10,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfrank.llm import count_tokens, jobs
+from shelfrank.llm import count_tokens, jobs, pack_documents
 from shelfrank.llm.corpus import in_chunks
 from shelfrank.llm.token_counts import pre_token_vocabulary
-from shelfrank.llm.tokenizer import PreTokenEncoder, cut
+from shelfrank.llm.tokenizer import PreTokenEncoder, SentencePieceEncoder, cut, cut_at_spaces, ship_tokenizer
 from tests.llm.corpora import awkward_rows, bag, corpus, prose
 
-TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_50k.json"]
+SENTENCEPIECE = "piece_bpe_32k.model"
+TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_50k.json", SENTENCEPIECE]
 TRICKY = [*" \t\n\r\x0b\x1c\x85\xa0\u2003\u3000\u180e'.,!<|>=-_aZé1½İΣſß\u0301\u0338\u0958漢😀\x00"]
-SPECIAL = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", "  "]
+SPECIAL = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", "  ", "<s>", "<0x0A>", "\u2581"]
 TEXTS = st.lists(st.sampled_from(TRICKY + SPECIAL) | st.text(max_size=2), max_size=25).map("".join)
 ROWS = [*((no, prose(no, 60, lang)) for no, lang in enumerate(["north", "south", "east"] * 8)), *awkward_rows()]
 
@@ -28,19 +29,23 @@ def definition(name: str) -> str:
 
 
 @cache
-def encoder(name: str) -> PreTokenEncoder:
+def encoder(name: str) -> PreTokenEncoder | SentencePieceEncoder:
+    if name == SENTENCEPIECE:
+        return SentencePieceEncoder(Path(os.environ["TOKENIZER_DIR"], name).read_bytes())
     return PreTokenEncoder(definition(name))
 
 
 def library_ids(name: str, text: str | None) -> list[int]:
+    if name == SENTENCEPIECE:
+        return encoder(name).processor.encode(text or "")
     return encoder(name).tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 def assert_parts_give_the_same_ids(name, texts):
-    pre_tokens, bounds = cut(pa.array(["skipped", *texts])[1:])
+    pre_tokens, bounds = (cut_at_spaces if name == SENTENCEPIECE else cut)(pa.array(["skipped", *texts])[1:])
     for text, (first, after) in zip(texts, pairwise(bounds), strict=True):
         parts = pre_tokens[first:after].to_pylist()
-        assert "".join(parts) == text
+        assert "".join(parts) == (f" {text}".replace("\u2581", " ") if text and name == SENTENCEPIECE else text)
         assert [id for part in parts for id in encoder(name)(part)] == library_ids(name, text)
 
 
@@ -69,8 +74,16 @@ def test_counts_are_the_same_when_nothing_is_broadcast(spark, unmerged_shuffles)
     assert bag(counts, "doc_id", "n_tokens") == expected
 
 
+def test_a_sentencepiece_model_counts_and_packs_like_its_library(spark):
+    counts = count_tokens(corpus(spark, ROWS), SENTENCEPIECE)
+    assert bag(counts, "doc_id", "n_tokens") == Counter((no, len(library_ids(SENTENCEPIECE, t))) for no, t, *_ in ROWS)
+    pieces = pack_documents(corpus(spark, ROWS[:6]), SENTENCEPIECE, end_id=2, with_ids=True).collect()
+    assert {row.doc_id: row.ids for row in pieces} == {no: [*library_ids(SENTENCEPIECE, t), 2] for no, t in ROWS[:6]}
+
+
 def test_each_pre_token_is_listed_once(spark):
-    vocabulary = pre_token_vocabulary(corpus(spark, [(1, "a cat, a cat."), (2, "a cat.")]), TOKENIZERS[0])
+    docs = corpus(spark, [(1, "a cat, a cat."), (2, "a cat.")])
+    vocabulary = pre_token_vocabulary(docs, ship_tokenizer(spark, TOKENIZERS[0]))
     assert sorted(bag(vocabulary).elements()) == [(" a", 1, 1), (" cat", 3, 1), (",", 1, 1), (".", 2, 1), ("a", 2, 1)]
 
 
