@@ -54,6 +54,9 @@ class _PostingTile:
         self._averaged = averaged
         self.query_ids, self.k = asks["query_id"].combine_chunks(), numbers(asks["k"]).astype(np.int64)
         keys, (owners, held) = postings["key"], unpack(postings["entries"])
+        if tails:
+            # A stripe may hold some of a list's tail and none of its head.
+            keys = pa.chunked_array([*keys.chunks, *tails["key"].chunks]).unique()
         filler_ids = held["id"][:0] if fillers is None else fillers["target_id"]
         self.target_ids = sorted_ids(held["id"], filler_ids)
         self._fillers = np.sort(locate(filler_ids, self.target_ids))

@@ -8,7 +8,8 @@ Skew is met in two exact ways:
 
 * A hot key, such as a bestseller, offers only the head of its list as candidates. Candidates still get their
   complete score. The tail of the list gives a ceiling on any target that was not reached, and only the queries
-  whose k-th match does not beat that ceiling are searched again, against the complete lists cut into stripes.
+  whose k-th match does not beat that ceiling are searched again: with ever deeper heads, and in the end against the
+  complete lists cut into stripes.
 * A long query, such as a marketplace account, is scored by a plain join and aggregation across the cluster.
 
 ``posting_scores`` holds the two kinds of score that can be searched this way.
@@ -16,6 +17,7 @@ Skew is met in two exact ways:
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
@@ -38,6 +40,12 @@ MATCH = ["query_id", "target_id"]
 # Shuffling one row costs about as much as shuffling this many entries of a packed list.
 _ENTRIES_PER_ROW = 8
 
+# Each further pass reads this many times more of a hot list, as long as that is at most the given share of it.
+_HEAD_GROWTH = 8
+_DEEPEST_SHARE = 0.25
+
+_log = logging.getLogger(__name__)
+
 
 def _packed(rows: DataFrame, groups: list[str], holder: str) -> DataFrame:
     """Lists whose length the caller has bounded, as one row each: far cheaper to copy than single entries."""
@@ -55,6 +63,7 @@ class _Load:
     own_entries: int  # rows that belong to one query
     shared_entries: int  # postings, links and tails, which many queries read
     hot_entries: int  # postings in the hot lists that are read at all
+    longest_list: int  # of the lists that are read at all
     n_fillers: int
     n_tails: int
     hot_steps: float
@@ -149,6 +158,7 @@ class PostingSearch(ABC):
             "n_fillers": "count_if(kind = 'filler')",
             "n_tails": "count_if(kind = 'tail')",
             "hot_entries": f"sum(length) FILTER (WHERE {hot})",
+            "longest_list": "max(length) FILTER (WHERE n_queries > 0)",
             "hot_steps": f"sum(length * n_queries) FILTER (WHERE {hot})",
             "light_steps": f"sum(length * n_queries) FILTER (WHERE {light})",
             "link_steps": "0" if self.links is None else "sum(n_queries)",
@@ -174,12 +184,16 @@ class PostingSearch(ABC):
         long = sizes.where(F.col("steps") > self._limits.query_steps)
         return Asks.of(self.asks.rows.join(long, "query_id", "left_semi"))
 
-    def _exact_by_tiles(self) -> DataFrame:
+    def _exact_by_tiles(self, last_head: int = 0) -> DataFrame:
+        """The true lists of asks that are not long, and that heads of ``last_head`` entries have not settled."""
         load, limits = self._load, self._limits
         if load.hot_steps <= limits.unpruned_steps and load.n_fillers <= limits.tile_entries // 16:
             return self._by_tiles()
-        head = min(max(limits.head, 2 * self.asks.longest), limits.hot_key // 2)
-        hot_keys = self._hot_keys(limits.hot_key)
+        head = _HEAD_GROWTH * last_head or min(max(limits.head, 2 * self.asks.longest), limits.hot_key // 2)
+        if last_head and head > _DEEPEST_SHARE * max(load.longest_list, load.n_fillers):
+            return self._by_tiles()
+        _log.info("Searching heads of %d entries for %d queries", head, self.asks.n_queries)
+        hot_keys = self._hot_keys(max(limits.hot_key, 2 * head))
         first_pass = self._from_heads(hot_keys, head)
         ceilings = self._ceilings(first_pass.tails, hot_keys)
         if load.n_fillers > head:
@@ -188,7 +202,7 @@ class PostingSearch(ABC):
             last_filler = first_pass.fillers.agg(F.max("target_id")).scalar()
             ceilings = stack([ceilings, self.asks.rows.select("query_id", F.lit(0.0).alias("ceiling"))])
             ceilings = ceilings.withColumn("first_id", F.greatest("first_id", last_filler))
-        return self._completed(first_pass._by_tiles(), ceilings, PostingSearch._by_tiles)
+        return self._completed(first_pass._by_tiles(), ceilings, lambda rest: rest._exact_by_tiles(head))
 
     def _from_heads(self, hot_keys: DataFrame, head: int) -> Self:
         """The same search, with each hot list reaching only the targets in its head."""
@@ -206,6 +220,7 @@ class PostingSearch(ABC):
         settled = F.coalesce((F.col("score") > F.col("ceiling")) | wins_tie, F.lit(False))
         in_doubt = ceilings.join(last, "query_id", "left").where(~settled)
         unsettled = Asks.of(self.asks.rows.join(in_doubt, "query_id", "left_semi"))
+        _log.info("%d of %d queries are left unsettled", unsettled.n_queries, self.asks.n_queries)
         if not unsettled.n_queries:
             return found
         return found.join(unsettled.rows, "query_id", "left_anti").unionByName(search(self.only(unsettled)))
@@ -213,8 +228,7 @@ class PostingSearch(ABC):
     def _grid(self) -> Grid:
         """As many query blocks and target stripes as keep every tile within the task sizes."""
         load, limits = self._load, self._limits
-        striped_entries = load.hot_entries + load.n_fillers if self.tails is None else 0
-        n_stripes = pieces_needed(striped_entries, limits.tile_entries / 8)
+        n_stripes = pieces_needed(load.hot_entries + load.n_fillers, limits.tile_entries / 8)
         # A tile receives at most one entry per step, and never more than there are.
         received = load.light_steps / n_stripes + load.link_steps if load.shared_entries > limits.tile_entries else 0
         n_blocks = max(

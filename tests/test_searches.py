@@ -70,6 +70,27 @@ def test_a_hot_key_full_of_ties_needs_no_second_pass(spark, tiny_tasks, monkeypa
     assert_same_rows(found.select("query_id", "rank", "target_id"), expected)
 
 
+def test_unsettled_queries_read_deeper_heads_and_never_a_whole_hot_list(spark, monkeypatch):
+    random, n_targets, tile_entries = np.random.default_rng(0), 2_000, 400
+    queries, targets = random.uniform(0.5, 1, (12, 2)), random.random((n_targets, 2))
+    queries[:6, 1] = 0
+    passes, by_tiles = [], DotProductSearch._by_tiles
+
+    def recorded(search):
+        passes.append((search.asks.n_queries, search._load.longest_list, search._grid().n_stripes))
+        return by_tiles(search)
+
+    monkeypatch.setattr(DotProductSearch, "_by_tiles", recorded)
+    sizes = {"hot_key": 40, "head": 20, "unpruned_steps": 200, "tile_entries": tile_entries}
+    with settings(spark, {f"spark.shelfrank.{name}": size for name, size in sizes.items()}):
+        asks = Asks.of(spark.range(12).selectExpr("id AS query_id", "4 AS k"))
+        found = DotProductSearch(asks, _entries(spark, queries, "query_id"), _entries(spark, targets, "target_id"))
+        found = found.exact().select("query_id", "rank", "target_id", "score")
+    scores = queries @ targets.T
+    assert_same_rows(found, best_unseen(range(12), range(n_targets), scores, np.zeros_like(scores), 4))
+    assert passes == [(12, 20, 1), (6, 160, 7)]
+
+
 def test_item_lists_that_keep_seen_products_leave_out_self_similarity(spark, odd_dir, tiny_tasks):
     users, products, matrix = dense_ratings(odd_dir)
     unit = matrix / np.linalg.norm(matrix, axis=0)
