@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.numeric import EPSILON, NEUTRAL_RATING, ratio
 from shelfrank.models.base import ReadTable, SingleModel, known_or_neutral
 from shelfrank.operators.asks import Asks
-from shelfrank.operators.neighbors import item_neighbors, unit_columns, user_neighbors
+from shelfrank.operators.neighbors import item_neighbors, unit_columns, user_neighbors, users_within_reach
 from shelfrank.operators.ordering import top_n
 from shelfrank.operators.posting_scores import DotProductSearch, WeightedMeanSearch
 from shelfrank.operators.ratings import PAIR, Ratings
@@ -48,11 +48,36 @@ class UserCF(SingleModel):
 
     @classmethod
     def fit(cls, interactions: DataFrame | Ratings, products: DataFrame | None = None, n_neighbors: int = 20) -> Self:
-        ratings = Ratings.of(interactions)
+        return cls._fitted_for(None, Ratings.of(interactions), n_neighbors)
+
+    @classmethod
+    def _fitted_for(cls, users: DataFrame | None, ratings: Ratings, n_neighbors: int) -> Self:
         mass = F.sum(F.abs("similarity")).over(Window.partitionBy("user_id")) + EPSILON
-        neighbors = user_neighbors(ratings, n_neighbors).withColumn("say", F.col("similarity") / mass)
+        neighbors = user_neighbors(ratings, n_neighbors, users).withColumn("say", F.col("similarity") / mass)
         return cls(ratings, materialize(neighbors))
 
+    @classmethod
+    def update_lists(
+        cls,
+        lists: DataFrame,
+        interactions: DataFrame | Ratings,
+        changed: DataFrame,
+        users: DataFrame,
+        k: int = 10,
+        n_neighbors: int = 20,
+    ) -> DataFrame:
+        """What ``fit(interactions).recommend(users, k)`` gives, without searching again for lists that still hold.
+
+        ``lists`` were made before the ``changed`` users added or revised ratings; none may have been withdrawn. A list
+        holds if no change reaches its user, and it has no place that popularity or a new product could take.
+        """
+        ratings, users = Ratings.of(interactions), users.select("user_id").distinct()
+        full = lists.where(F.col("personalized") & (F.col("rank") == k) & (F.col("score") > 0))
+        unreached = full.join(users_within_reach(ratings, changed, n_neighbors), "user_id", "left_anti")
+        stale = materialize(users.join(unreached, "user_id", "left_anti"))
+        kept = lists.join(users, "user_id", "left_semi").join(stale, "user_id", "left_anti").where(F.col("rank") <= k)
+        return kept.unionByName(cls._fitted_for(stale, ratings, n_neighbors).recommend(stale, k))
+
     def tables(self) -> dict[str, DataFrame]:
         return {"user_cf_neighbors": self.neighbors}
 
