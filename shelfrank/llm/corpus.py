@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.session import materialize
+from shelfrank.operators.relational import lookup
+from shelfrank.session import materialize, materialize_and_measure
 
 # The characters that separate words: space, tab, line feed, vertical tab, form feed and carriage return.
 BLANKS = r"\x20\x09-\x0D"
@@ -18,6 +19,8 @@ BLANKS = r"\x20\x09-\x0D"
 # A Python task works on about this much text at a time, whatever the session's Arrow batch size.
 _CHUNK_BYTES = 4 * 2**20
 
+_COPIES_PER_PAGE = 10_000
+
 
 def text_or_empty() -> Column:
     """The ``text`` column with null read as empty."""
@@ -47,17 +50,36 @@ def row_key(*further: str) -> Column:
     return F.struct("doc_id", F.xxhash64(text_or_empty(), *further).alias("content")).alias("row_key")
 
 
-def take_rows(docs: DataFrame, takes: DataFrame, key: Column) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each row of ``takes``, whose ``row_key`` was made by ``key``.
+def take_rows(docs: DataFrame, decisions: DataFrame, key: Column, times: Column) -> DataFrame:
+    """Each row of ``docs``, with all its columns, as many ``times`` as was decided for it; null counts as 0.
 
-    Documents that share a key are first reduced to one, in each map task, so taking a repeated row once gives one row.
+    ``decisions`` has one row per document, whose ``row_key`` was made by ``key``. The texts pass through one splittable
+    join and are not aggregated. Only rows that share a key but not a decision need more: each of them is taken as often
+    as all are, and one stands in for the rest.
     """
-    columns = {name: F.col(f"`{name}`") for name in docs.columns}
-    rest = F.xxhash64(F.to_json(F.struct(*(column for name, column in columns.items() if name != "text"))))
-    keyed = docs.select(key, F.struct(*columns.values()).alias("row"), rest.alias("rest"))
-    distinct = keyed.groupBy("row_key").agg(F.min_by("row", "rest").alias("row"))
-    times = takes.groupBy("row_key").agg(F.count("*").alias("times"))
-    return distinct.join(times, "row_key").select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
+    decided = decisions.select("row_key", F.coalesce(times.cast("long"), F.lit(0)).alias("times"))
+    each, further = F.min("times").alias("each"), F.expr("sum(times) - min(times) * count(*) AS further")
+    wanted = decided.groupBy("row_key").agg(each, further).where("each + further > 0")
+    wanted, size = materialize_and_measure(wanted, n_further=F.sum("further"))
+
+    keyed = docs.select(key, F.struct("*").alias("row"))
+    taken = _repeated(lookup(keyed, wanted.where("each > 0"), "row_key"), F.col("each"))
+    if not size.n_further:
+        return taken
+    return taken.union(_stand_ins(lookup(keyed, wanted.where("further > 0"), "row_key")))
+
+
+def _repeated(rows: DataFrame, times: Column) -> DataFrame:
+    return rows.select("row", F.explode(F.sequence(F.lit(1), times))).select("row.*")
+
+
+def _stand_ins(rows: DataFrame) -> DataFrame:
+    """One row of each key, ``further`` times. It is chosen in the map tasks, and its copies are made in pages."""
+    rest = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
+    chosen = rows.groupBy("row_key", "further").agg(F.min_by("row", rest).alias("row"))
+    pages = chosen.withColumn("left", F.explode(F.sequence("further", F.lit(1), F.lit(-_COPIES_PER_PAGE))))
+    spread = pages.repartition(rows.sparkSession.sparkContext.defaultParallelism, "row_key", "left")
+    return _repeated(spread, F.least("left", F.lit(_COPIES_PER_PAGE)))
 
 
 def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -85,4 +85,4 @@ def find_exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that ``find_exact_duplicates`` keeps, with all their columns."""
-    return take_rows(docs, find_exact_duplicates(docs, carry={"row_key": row_key()}).where("kept"), row_key())
+    return take_rows(docs, find_exact_duplicates(docs, carry={"row_key": row_key()}), row_key(), F.col("kept"))

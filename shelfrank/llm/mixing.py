@@ -43,8 +43,7 @@ class Mix:
 
         Texts stay whole: the one document per source that the target cuts counts if at least half of it is taken.
         """
-        times = F.round(F.try_divide("taken", "size")).cast("int")
-        return take_rows(docs, self.usage.select(F.explode(F.array_repeat("row_key", times)).alias("row_key")), _key())
+        return take_rows(docs, self.usage, _key(), F.round(F.try_divide("taken", "size")))
 
 
 def _key() -> Column:

@@ -93,4 +93,4 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, one per group, with all their columns."""
-    return take_rows(docs, find_near_duplicates(docs, shingle_words, radius).where("kept"), row_key())
+    return take_rows(docs, find_near_duplicates(docs, shingle_words, radius), row_key(), F.col("kept"))
