@@ -30,6 +30,9 @@ _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 _CHARS_AT_ONCE = 2**20
 _CLUSTERING_ROUNDS = 10
 
+# One entry of a sparse vector on its way between tasks.
+_ENTRY = np.dtype([("feature", np.int32), ("weight", np.float32)])
+
 # A centroid under half the size of its language's largest may be wrong about this share of the texts it attracts.
 _MAX_ERROR_SHARE = 0.2
 
@@ -40,18 +43,23 @@ _N_BANDS = 33
 def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray, int]:
     """The hashed 1- to 4-grams of a text, their counts, and its number of letters.
 
-    Case is folded, and each run of other characters than letters is read as one space.
+    Case is folded, and each run of other characters than letters is read as one space. A long text is counted in
+    parts, each of which continues the grams that the part before it left open.
     """
+    folded, open_end = f" {text.lower()} ", np.empty(0, np.uint32)
     counts, n_letters = np.zeros(N_FEATURES, np.int64), 0
-    for first in range(0, len(text), _CHARS_AT_ONCE):
-        points = np.frombuffer(f" {text[first : first + _CHARS_AT_ONCE].lower()} ".encode("utf-32-le"), "<u4")
+    for first in range(0, len(folded), _CHARS_AT_ONCE):
+        points = np.frombuffer(folded[first : first + _CHARS_AT_ONCE].encode("utf-32-le"), "<u4")
         letters = np.strings.isalpha(points.view("<U1"))
         n_letters += np.count_nonzero(letters)
-        points = np.where(letters, points, ord(" "))[letters | np.append(True, letters[:-1])]
+        follows_letter = np.append(not first or folded[first - 1].isalpha(), letters[:-1])
+        points = np.append(open_end, np.where(letters, points, ord(" "))[letters | follows_letter])
         grams = [points * _GRAM_MULTIPLIER]
         for n_before in range(1, _LONGEST_GRAM):
             grams.append((grams[-1][:-1] ^ points[n_before:]) * _GRAM_MULTIPLIER)
-        counts += np.bincount(np.concatenate(grams) >> (32 - _FEATURE_BITS), minlength=N_FEATURES)
+        uncounted = [hashes[max(len(open_end) - n_before, 0) :] for n_before, hashes in enumerate(grams)]
+        counts += np.bincount(np.concatenate(uncounted) >> (32 - _FEATURE_BITS), minlength=N_FEATURES)
+        open_end = points[1 - _LONGEST_GRAM :]
     features = np.flatnonzero(counts > 0) if n_letters else np.empty(0, np.int64)
     return features, counts[features], int(n_letters)
 
@@ -93,15 +101,27 @@ def _spherical_k_means(vectors: list[tuple[np.ndarray, np.ndarray]], k: int) ->
 
 
 def _centroids(sample: DataFrame, idf: np.ndarray, k: int, sample_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Cluster each language's sample in a task of its own; gives each centroid's language, and one column each."""
+    """Cluster each language's sample in a task of its own; gives each centroid's language, and one column each.
+
+    That task is sent vectors of at most ``N_FEATURES`` entries, so its memory does not depend on the texts' lengths.
+    """
+
+    def entries(text: str) -> bytes:
+        features, counts, _ = gram_counts(text)
+        return np.rec.fromarrays([features, _unit_weights(features, counts, idf)], _ENTRY).tobytes()
+
+    @F.arrow_udf("binary")
+    def vector(texts: pa.Array) -> pa.Array:
+        return pa.array([entries(text.as_py()) for text in texts], pa.binary())
 
-    def cluster(texts: pa.Table) -> pa.Table:
-        grams = (gram_counts(text.as_py()) for text in texts.sort_by("draw")["text"][:sample_size])
-        vectors = [(features, _unit_weights(features, counts, idf)) for features, counts, _ in grams if len(features)]
+    def cluster(drawn: pa.Table) -> pa.Table:
+        unpacked = (np.frombuffer(row.as_py(), _ENTRY) for row in drawn.sort_by("draw")["vector"][:sample_size])
+        vectors = [(row["feature"], row["weight"]) for row in unpacked if len(row)]
         packed = [centroid.tobytes() for centroid in _spherical_k_means(vectors, k)] if vectors else []
-        return pa.table({"lang": pa.repeat(texts["lang"][0], len(packed)), "centroid": pa.array(packed, pa.binary())})
+        return pa.table({"lang": pa.repeat(drawn["lang"][0], len(packed)), "centroid": pa.array(packed, pa.binary())})
 
-    rows = sorted(sample.groupBy("lang").applyInArrow(cluster, "lang string, centroid binary").collect())
+    by_language = sample.select("lang", "draw", vector("text").alias("vector")).groupBy("lang")
+    rows = sorted(by_language.applyInArrow(cluster, "lang string, centroid binary").collect())
     centroids = np.frombuffer(b"".join(row.centroid for row in rows), np.float32).reshape(-1, N_FEATURES)
     return np.array([row.lang for row in rows], object), np.ascontiguousarray(centroids.T)
 

@@ -61,3 +61,11 @@ def test_grams_ignore_case_and_what_stands_between_words():
     spaced = " ab äb ab "
     grams = Counter(spaced[start : start + n] for n in range(1, 5) for start in range(len(spaced) - n + 1))
     assert (sorted(counts), len(features), n_letters) == (sorted(grams.values()), len(grams), 6)
+
+
+@pytest.mark.parametrize("chars_at_once", [1, 2, 3, 7, 64])
+def test_grams_do_not_depend_on_where_a_long_text_is_parted(monkeypatch, chars_at_once):
+    texts = ["", "a", "  1 ", "Ab,,,,,,,,, 12\nÄB ab.", prose(1, 60, "north"), prose(2, 60, "east")]
+    whole = [language.gram_counts(text) for text in texts]
+    monkeypatch.setattr(language, "_CHARS_AT_ONCE", chars_at_once)
+    np.testing.assert_equal([language.gram_counts(text) for text in texts], whole)
