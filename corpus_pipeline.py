@@ -3,6 +3,7 @@
 A stage takes (spark, docs, data_dir) and works on all that the stage before it kept. All but the last return the
 columns of their input, whatever further ones it has. Null ids, sources and languages pass like any others, and a null
 text counts as empty. A stage gives an empty table for an empty one. Ties are settled as the operators describe.
+The stages that read texts in Python lower the session's Arrow batch size, unless one has been set.
 """
 
 from __future__ import annotations
@@ -19,12 +20,14 @@ from shelfrank.llm import (
     mix_sources,
     pack_documents,
 )
+from shelfrank.llm.corpus import use_small_batches
 from shelfrank.llm.jobs import MAX_EPOCHS, MIX_VOLUME, PACKING_TOKENIZER, SEQUENCE_TOKENS, WEIGHT_CYCLE
 from shelfrank.sources.store import TableStore
 
 
 def language_id(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, and drop the texts that have no letter or are far from all of them."""
+    use_small_batches(spark)
     return LanguageIdentifier.fit(docs).drop_rejected(docs)
 
 
@@ -35,6 +38,7 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the row with the smallest id of each group that close SimHash fingerprints link."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
@@ -45,6 +49,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place every piece of every row, repeats included, in a training sequence."""
+    use_small_batches(spark)
     return pack_documents(docs, PACKING_TOKENIZER, SEQUENCE_TOKENS)
 
 

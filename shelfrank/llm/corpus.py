@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators.relational import lookup
@@ -18,6 +18,7 @@ BLANKS = r"\x20\x09-\x0D"
 
 # A Python task works on about this much text at a time, whatever the session's Arrow batch size.
 _CHUNK_BYTES = 4 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _COPIES_PER_PAGE = 10_000
 
@@ -82,13 +83,23 @@ def _stand_ins(rows: DataFrame) -> DataFrame:
     return _repeated(spread, F.least("left", F.lit(_COPIES_PER_PAGE)))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python a few megabytes at a time, unless it was given a size of its own.
+
+    Spark's default suits short rows. A batch of texts is held several times over, outside the heap: as it is built,
+    as it is sent, and in the Python worker. No result depends on the size.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _CHUNK_BYTES)
+
+
 def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with a few megabytes of ``text``, or one longer text, which bounds a task's memory."""
+    """The same rows in batches that end once they have a few megabytes of ``text``, which bounds a task's memory."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
         first = 0
         while first < len(ends):
             limit = (ends[first - 1] if first else 0) + _CHUNK_BYTES
-            after = max(int(np.searchsorted(ends, limit, side="right")), first + 1)
+            after = int(np.searchsorted(ends, limit)) + 1
             yield batch.slice(first, after - first)
             first = after

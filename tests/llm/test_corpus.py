@@ -1,10 +1,11 @@
-"""Applying decisions to the documents."""
+"""Applying decisions to the documents, and handing texts to Python."""
 
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from shelfrank.llm.corpus import row_key, take_rows
+from shelfrank.llm.corpus import BATCH_BYTES_SETTING, in_chunks, row_key, take_rows, use_small_batches
 from tests.llm.corpora import bag, corpus
 
 
@@ -27,3 +28,26 @@ def test_the_copies_of_a_hot_row_are_made_by_several_tasks(spark, unmerged_shuff
     found = taken(docs).select("doc_id", F.spark_partition_id().alias("task")).collect()
     assert Counter(row.doc_id for row in found) == {1: 300, 2: 3}
     assert max(Counter(row.task for row in found).values()) < 150
+
+
+def test_texts_reach_python_in_small_batches_unless_the_session_has_a_size(spark):
+    @F.arrow_udf("long")
+    def batch_rows(texts: pa.Array) -> pa.Array:
+        return pa.repeat(len(texts), len(texts))
+
+    def largest_batch():
+        use_small_batches(spark)
+        megabytes = spark.range(0, 10, 1, 1).select(F.repeat(F.col("id").cast("string"), 2**20).alias("text"))
+        return megabytes.select(batch_rows("text").alias("n")).agg(F.max("n")).first()[0]
+
+    spark.conf.set(BATCH_BYTES_SETTING, "64m")
+    assert largest_batch() == 10
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    assert largest_batch() == 4
+
+
+def test_a_chunk_ends_with_the_text_that_fills_it(monkeypatch):
+    monkeypatch.setattr("shelfrank.llm.corpus._CHUNK_BYTES", 4)
+    batch = pa.record_batch({"text": ["ab", "cd", "", "a long text", "e", "fghi", "j"]})
+    chunks = [chunk["text"].to_pylist() for chunk in in_chunks([batch, batch.slice(0, 0)])]
+    assert chunks == [["ab", "cd"], ["", "a long text"], ["e", "fghi"], ["j"]]
