@@ -18,6 +18,9 @@ BLANKS = r"\x20\x09-\x0D"
 
 # A Python task works on about this much text at a time, whatever the session's Arrow batch size.
 _CHUNK_BYTES = 4 * 2**20
+
+# Spark ends a batch with the row that passes this size, so it leaves room for that row within one chunk.
+_BATCH_BYTES = 7 * _CHUNK_BYTES // 8
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _COPIES_PER_PAGE = 10_000
@@ -90,16 +93,16 @@ def use_small_batches(spark: SparkSession) -> None:
     as it is sent, and in the Python worker. No result depends on the size.
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, _CHUNK_BYTES)
+        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
 def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that end once they have a few megabytes of ``text``, which bounds a task's memory."""
+    """The same rows in batches with a few megabytes of ``text``, or one longer text, which bounds a task's memory."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
         first = 0
         while first < len(ends):
             limit = (ends[first - 1] if first else 0) + _CHUNK_BYTES
-            after = int(np.searchsorted(ends, limit)) + 1
+            after = max(int(np.searchsorted(ends, limit, side="right")), first + 1)
             yield batch.slice(first, after - first)
             first = after

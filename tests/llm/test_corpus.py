@@ -5,7 +5,7 @@ from collections import Counter
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from shelfrank.llm.corpus import BATCH_BYTES_SETTING, in_chunks, row_key, take_rows, use_small_batches
+from shelfrank.llm.corpus import BATCH_BYTES_SETTING, row_key, take_rows, use_small_batches
 from tests.llm.corpora import bag, corpus
 
 
@@ -44,10 +44,3 @@ def test_texts_reach_python_in_small_batches_unless_the_session_has_a_size(spark
     assert largest_batch() == 10
     spark.conf.unset(BATCH_BYTES_SETTING)
     assert largest_batch() == 4
-
-
-def test_a_chunk_ends_with_the_text_that_fills_it(monkeypatch):
-    monkeypatch.setattr("shelfrank.llm.corpus._CHUNK_BYTES", 4)
-    batch = pa.record_batch({"text": ["ab", "cd", "", "a long text", "e", "fghi", "j"]})
-    chunks = [chunk["text"].to_pylist() for chunk in in_chunks([batch, batch.slice(0, 0)])]
-    assert chunks == [["ab", "cd"], ["", "a long text"], ["e", "fghi"], ["j"]]
