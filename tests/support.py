@@ -172,7 +172,9 @@ def settings(spark, values: dict):
 
 
 def cut_up_as_at_scale(spark):
-    return settings(spark, {f"spark.shelfrank.{name}": size for name, size in TINY_TASKS.items()})
+    """Tiny tasks, each of which gets its rows in many Arrow batches."""
+    sizes = {f"spark.shelfrank.{name}": size for name, size in TINY_TASKS.items()}
+    return settings(spark, sizes | {"spark.sql.execution.arrow.maxBytesPerBatch": 2_048})
 
 
 @contextmanager
