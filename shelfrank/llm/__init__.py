@@ -1,6 +1,6 @@
-"""Preparing text corpora for language-model training: scan, filter, deduplicate, mix, pack and shard.
+"""Preparing text corpora for language-model training: scan, search, filter, deduplicate, repair, mix, pack and shard.
 
-Every operator takes a DataFrame with ``doc_id`` and ``text``. Unless its docstring says otherwise,
+Every operator on documents takes a DataFrame with ``doc_id`` and ``text``. Unless its docstring says otherwise,
 
 * a null text counts as empty, and a text is read to its end however long it is;
 * ``doc_id`` may be null or repeat, and every input row counts as a document of its own;
@@ -8,8 +8,12 @@ Every operator takes a DataFrame with ``doc_id`` and ``text``. Unless its docstr
 * other columns are not read, so their names cannot clash with an operator's own.
 """
 
+from shelfrank.llm.conversation_edits import EditCosts
+from shelfrank.llm.conversations import Repair, repair_conversations
 from shelfrank.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
+from shelfrank.llm.fingerprints import chunk_documents, compare_documents, fingerprint_documents
 from shelfrank.llm.language import LanguageIdentifier
+from shelfrank.llm.lexical_search import Bm25, search_documents
 from shelfrank.llm.licenses import scan_licenses
 from shelfrank.llm.mixing import Mix, cycled_weights, mix_sources
 from shelfrank.llm.packing import pack_documents, packed_sequences
@@ -20,20 +24,28 @@ from shelfrank.llm.simhash import drop_near_duplicates, find_near_duplicates
 from shelfrank.llm.token_counts import count_tokens
 
 __all__ = [
+    "Bm25",
+    "EditCosts",
     "LanguageIdentifier",
     "Mix",
     "QualityRules",
+    "Repair",
     "ShardDirectory",
+    "chunk_documents",
+    "compare_documents",
     "count_tokens",
     "cycled_weights",
     "drop_exact_duplicates",
     "drop_near_duplicates",
     "find_exact_duplicates",
     "find_near_duplicates",
+    "fingerprint_documents",
     "mix_sources",
     "pack_documents",
     "packed_sequences",
+    "repair_conversations",
     "scan_licenses",
     "scan_secrets",
+    "search_documents",
     "text_statistics",
 ]

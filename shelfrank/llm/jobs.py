@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.llm.conversations import repair_conversations
 from shelfrank.llm.exact_dedup import content_hash, find_exact_duplicates
+from shelfrank.llm.fingerprints import NORMAL_BYTES, fingerprint_documents
 from shelfrank.llm.language import LanguageIdentifier
+from shelfrank.llm.lexical_search import search_documents
 from shelfrank.llm.licenses import scan_licenses
 from shelfrank.llm.mixing import cycled_weights, mix_sources
 from shelfrank.llm.packing import pack_documents
@@ -133,3 +136,20 @@ def document_shards(
     written = directory.write(docs, store.new_folder("shards"))
     store.write("shard_directory", directory.buckets)
     return written.select("doc_id", text_bytes().alias("n_bytes"), "shard")
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the ``conversations`` table with its structure repaired, and report each one's faults and edits."""
+    repair = repair_conversations(spark.read.parquet(f"{data_dir}/conversations.parquet"))
+    TableStore(spark, output_dir).write("conversations", repair.turns())
+    return repair.report()
+
+
+def benchmark_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each item of the ``benchmark`` table, the documents that match its words best: where it may have leaked."""
+    return search_documents(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"), k)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str, normal_bytes: int = NORMAL_BYTES) -> DataFrame:
+    """The set of each document's content-defined chunks, by which edited copies and excerpts can be recognised."""
+    return fingerprint_documents(_documents(spark, data_dir), normal_bytes)
