@@ -1,9 +1,9 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
-Each source's documents are shuffled, once per epoch, and laid end to end. That stream is cut off at the source's
-target and into blocks of equal size. The mix is a row of slots, one per block. Slot ``i`` has the golden-ratio point
-``i / phi mod 1`` and goes to the source whose stretch of the cumulative weights holds that point, so any run of
-slots has every source in nearly its share. A source's n-th slot then takes its n-th block.
+Each source's documents are shuffled, once per epoch, laid end to end and cut into blocks of equal size. The mix is a
+row of slots. Slot ``i`` has the golden-ratio point ``i / phi mod 1`` and goes to the source whose stretch of the
+cumulative weights holds that point, so any run of slots has every source in nearly its share. A source's n-th slot
+takes its n-th block, until the source has met its target. Nothing is taken of a block that gets no slot.
 """
 
 from __future__ import annotations
@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.hashing import DEFAULT_SEED, draw
 from shelfrank.llm.corpus import number_rows, row_key, take_rows, text_or_empty, word_count
-from shelfrank.operators.ordering import with_position
+from shelfrank.operators.ordering import with_group_position, with_position
 from shelfrank.operators.relational import lookup
 from shelfrank.session import materialize
 
-# Points find their source by an equi-join on cells of this many points.
+# Points are whole multiples of 1 / 2^60, and each lies 1 / phi after the one before it.
+_CIRCLE = 2**60
+GOLDEN_STEP = (math.isqrt(5 * _CIRCLE**2) - _CIRCLE) // 2
+
+# Points find their source by an equi-join on cells of this many blocks' weight.
 _CELL_POINTS = 1_024
 _SLOTS_PER_TASK = 5_000_000
 
@@ -32,7 +36,8 @@ class Mix:
 
     ``schedule`` has (slot, offset, source, epoch, doc_id, start, length): from ``offset`` on, the slot holds ``length``
     units of the document, beginning with its unit ``start``. Sorted by slot and offset, it is the training stream.
-    ``usage`` has (doc_id, size, source_size, target, taken, source, row_key) per input row; ``taken`` counts repeats.
+    ``usage`` has (doc_id, size, source_size, target, taken, source, first_slot, row_key) per input row. ``taken`` adds
+    up what all slots hold of the row, and ``first_slot`` is null if none holds any.
     """
 
     schedule: DataFrame
@@ -78,53 +83,41 @@ def _with_targets(sources: DataFrame, volume: float, max_epochs: float) -> DataF
         full = weight * level > cap
 
 
-def golden_stride(n_slots: int) -> int:
-    """A step near ``n_slots / phi`` whose multiples visit each of ``n_slots`` points once, as evenly as can be.
+def _slots(sources: DataFrame, block_size: int) -> DataFrame:
+    """(slot, origin, nth, room): the source's n-th block fills the slot, as far as the rest of its quota leaves room.
 
-    Putting the golden-ratio points on this grid gives every source exactly as many slots as it has blocks. The
-    discrepancy of a step is bounded by the sum of the terms of its continued fraction, so the least sum wins.
+    A source weighs as many blocks as its quota needs. No gap between n golden-ratio points reaches 2 / n, so twice as
+    many points as there are blocks give every source enough. Those of a source that has met its quota are passed over.
     """
-
-    def roughness(step: int) -> int:
-        total, rest = 0, n_slots
-        while step:
-            total, rest, step = total + rest // step, step, rest % step
-        return total
-
-    ideal = round(n_slots * (math.sqrt(5) - 1) / 2)
-    steps = [step for step in range(max(1, ideal - 50), ideal + 51) if math.gcd(step, n_slots) == 1]
-    return min(steps, key=lambda step: (roughness(step), abs(step - ideal)))
-
-
-def _slots(sources: DataFrame) -> DataFrame:
-    """(slot, block): blocks are numbered source after source, and each source's slots take them in rising order."""
     spark = sources.sparkSession
-    n_slots = sources.agg(F.sum("n_blocks")).first()[0] or 0
-    n_tasks = max(spark.sparkContext.defaultParallelism, n_slots // _SLOTS_PER_TASK)
-    point = F.col("id").cast("decimal(19)") * golden_stride(max(n_slots, 1)) % max(n_slots, 1)
-    points = spark.range(0, n_slots, 1, n_tasks).select(F.col("id").alias("slot"), point.cast("long").alias("point"))
+    n_blocks = sources.agg(F.sum("n_blocks")).first()[0] or 0
+    n_tasks = max(spark.sparkContext.defaultParallelism, 2 * n_blocks // _SLOTS_PER_TASK)
+    point = f"CAST(id AS DECIMAL(19)) * {GOLDEN_STEP} % {_CIRCLE} * {n_blocks} div {_CIRCLE} AS point"
+    points = spark.range(0, 2 * n_blocks, 1, n_tasks).selectExpr("id", point)
 
     cells = F.expr(f"sequence(first_block div {_CELL_POINTS}, (first_block + n_blocks - 1) div {_CELL_POINTS})")
-    stretches = sources.where("n_blocks > 0").select("first_block", "n_blocks", F.explode(cells).alias("cell"))
+    stretches = sources.where("n_blocks > 0").withColumn("cell", F.explode(cells))
     owned = lookup(points.withColumn("cell", F.expr(f"point div {_CELL_POINTS}")), stretches, "cell")
-    owned = owned.where("point >= first_block AND point < first_block + n_blocks").select("first_block", "slot")
-    return with_position(owned, ["first_block", "slot"]).select("slot", F.col("position").alias("block"))
+    owned = owned.where("point >= first_block AND point < first_block + n_blocks").select("id", "origin", "quota")
+    ranked = with_group_position(owned, ["origin"], ["id"]).selectExpr(
+        "id", "origin", "position AS nth", f"least({block_size}, quota - position * {block_size}) AS room"
+    )
+    return with_position(ranked.where("room > 0"), ["id"]).selectExpr("position AS slot", "origin", "nth", "room")
 
 
 def _block_spans(sized: DataFrame, block_size: int, seed: int) -> DataFrame:
-    """The part of each document that lies in each block of its source's shuffled stream."""
+    """The part of each document that lies in the ``nth`` block of its source's shuffled stream of whole epochs."""
     epochs = F.explode(F.sequence(F.lit(0), F.col("n_epochs").cast("int") - 1))
-    visits = sized.where("size > 0 AND quota > 0").withColumn("epoch", epochs)
+    visits = sized.where("size > 0 AND n_epochs > 0").withColumn("epoch", epochs)
     order = ["stream_start", "epoch", draw(seed, "mix", "epoch", "row_key"), "row_key", "row_no"]
     placed = with_position(visits, order, weight="size").withColumn("begin", F.expr("position - stream_start"))
-    taken = placed.where("begin < quota").withColumn("end", F.expr("least(begin + size, quota)"))
-    cut = taken.withColumn("nth", F.explode(F.expr(f"sequence(begin div {block_size}, (end - 1) div {block_size})")))
+    blocks = F.expr(f"sequence(begin div {block_size}, (begin + size - 1) div {block_size})")
     low = F.col("nth") * block_size
-    first, after = F.greatest("begin", low), F.least("end", low + block_size)
-    return cut.select(
-        (F.col("first_block") + F.col("nth")).alias("block"),
+    first, after = F.greatest("begin", low), F.least(F.expr("begin + size"), low + block_size)
+    return placed.withColumn("nth", F.explode(blocks)).select(
+        "origin",
+        "nth",
         (first - low).alias("offset"),
-        "origin.source",
         "epoch",
         "doc_id",
         (first - F.col("begin")).alias("start"),
@@ -170,10 +163,11 @@ def mix_sources(
         sources = materialize(with_position(sources, ["origin"], extent).withColumnRenamed("position", start))
 
     sized = lookup(rows, sources, "origin")
-    schedule = materialize(lookup(_block_spans(sized, block_size, seed), _slots(sources), "block"))
-    taken = schedule.groupBy("row_no").agg(F.sum("length").alias("taken"))
+    filled = lookup(_block_spans(sized, block_size, seed), _slots(sources, block_size), ["origin", "nth"])
+    schedule = materialize(filled.where("offset < room").withColumn("length", F.expr("least(length, room - offset)")))
+    taken = schedule.groupBy("row_no").agg(F.sum("length").alias("taken"), F.min("slot").alias("first_slot"))
     usage = sized.join(taken, "row_no", "left").fillna(0, "taken")
     return Mix(
-        schedule.select("slot", "offset", "source", "epoch", "doc_id", "start", "length"),
-        usage.select("doc_id", "size", "source_size", "target", "taken", "origin.source", "row_key"),
+        schedule.select("slot", "offset", "origin.source", "epoch", "doc_id", "start", "length"),
+        usage.select("doc_id", "size", "source_size", "target", "taken", "origin.source", "first_slot", "row_key"),
     )

@@ -1,12 +1,14 @@
+import math
 from collections import Counter, defaultdict
-from itertools import groupby
+from itertools import count, groupby
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.llm import jobs, mix_sources
-from shelfrank.llm.mixing import golden_stride
+from shelfrank.functions.hashing import DEFAULT_SEED, draw
+from shelfrank.llm import jobs, mix_sources, mixing
+from shelfrank.llm.corpus import row_key
 from shelfrank.operators.relational import small_table
 from tests.llm.corpora import awkward_rows, bag, corpus, prose
 
@@ -29,7 +31,7 @@ def test_every_source_meets_its_capped_target(spark, stored):
     found = report.collect()
     expected = [(doc_id, len((text or "").encode().split()), source) for doc_id, text, _, source in rows]
     assert Counter((row.doc_id, row.size, row.source) for row in found) == Counter(expected)
-    assert [kind for _, kind in report.dtypes] == ["bigint", "bigint", "bigint", "double", "bigint", "string"]
+    assert [kind for _, kind in report.dtypes] == ["bigint"] * 3 + ["double", "bigint", "string", "bigint"]
 
     sources = sorted({row.source for row in found}, key=lambda source: (source is None, source))
     sizes = {source: sum(row.size for row in found if row.source == source) for source in sources}
@@ -67,9 +69,36 @@ def test_the_schedule_is_even_gapless_and_repeatable(spark, unmerged_shuffles):
     assert sorted(again.schedule.collect()) == spans
 
 
-@pytest.mark.parametrize("n_slots", [1, 2, 6, 210, 1_024, 30_030, 99_991])
-def test_golden_points_visit_every_place_once(n_slots):
-    points = np.arange(n_slots) * golden_stride(n_slots) % n_slots
-    assert len(set(points)) == n_slots
-    chosen = points < n_slots // 3
-    assert np.abs(np.cumsum(chosen - chosen.mean())).max() < 5
+def plain_schedule(streams: dict, quotas: dict, block_size: int) -> list[list[int]]:
+    """For each slot, the document of each of its words."""
+    stretches = [source for source in streams for _ in range(math.ceil(quotas[source] / block_size))]
+    slots, given = [], Counter()
+    for number in count():
+        source = stretches[int(number * (math.sqrt(5) - 1) / 2 % 1 * len(stretches))]
+        if block := streams[source][given[source] : min(given[source] + block_size, quotas[source])]:
+            slots.append(block)
+            given[source] += len(block)
+        if len(slots) == len(stretches):
+            return slots
+
+
+def test_the_slots_decide_what_is_taken_and_equal_a_plain_schedule(spark, monkeypatch):
+    docs, shares = corpus(spark, ROWS), {None: 1.0, "books": 2.0, "code": 0.001, "web": 7.0}
+    weights = small_table(spark, shares.items(), "source string, weight double")
+    usage = mix_sources(docs, weights, volume=0.9, block_size=16).usage.collect()
+
+    visits = docs.withColumn("epoch", F.explode(F.lit([0, 1])))
+    shuffled = visits.select("epoch", draw(DEFAULT_SEED, "mix", "epoch", row_key("source")), "source", "doc_id")
+    streams = {source: [] for source in shares}
+    for *_, source, doc_id in sorted(shuffled.collect()):
+        streams.get(source, []).extend([doc_id] * len(ROWS[doc_id][1].split()))
+    slots = plain_schedule(streams, {row.source: round(row.target) for row in usage}, 16)
+    taken = Counter(doc_id for block in slots for doc_id in block)
+    first_slots = {doc_id: slot for slot, block in reversed(list(enumerate(slots))) for doc_id in block}
+    assert {row.doc_id: (row.taken, row.first_slot) for row in usage} == {
+        doc_id: (taken[doc_id], first_slots.get(doc_id)) for doc_id, *_ in ROWS
+    }
+
+    monkeypatch.setattr(mixing, "GOLDEN_STEP", 1)
+    bunched = mix_sources(docs, weights, volume=0.9, block_size=16).usage
+    assert set(bag(bunched.where("taken > 0"), "source")) == {(None,)}
