@@ -16,7 +16,7 @@ from shelfrank.llm.language import LanguageIdentifier
 from shelfrank.llm.lexical_search import Bm25, search_documents
 from shelfrank.llm.licenses import scan_licenses
 from shelfrank.llm.mixing import Mix, cycled_weights, mix_sources
-from shelfrank.llm.packing import pack_documents, packed_sequences
+from shelfrank.llm.packing import pack_documents, pack_mix, packed_sequences
 from shelfrank.llm.quality import QualityRules, text_statistics
 from shelfrank.llm.secret_scan import scan_secrets
 from shelfrank.llm.sharding import ShardDirectory
@@ -42,6 +42,7 @@ __all__ = [
     "fingerprint_documents",
     "mix_sources",
     "pack_documents",
+    "pack_mix",
     "packed_sequences",
     "repair_conversations",
     "scan_licenses",

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import zlib
 from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +19,9 @@ from shelfrank.kernels.arrays import locate, numbers
 from shelfrank.llm.corpus import decodable_text, in_chunks, number_rows
 from shelfrank.llm.packing_plan import Configuration, plan_sequences
 from shelfrank.llm.tokenizer import ShippedTokenizer, ship_tokenizer
-from shelfrank.operators.ordering import with_position
+from shelfrank.operators.ordering import Order, with_position
+from shelfrank.operators.relational import number_copies
+from shelfrank.operators.tiles import type_of
 
 # A task forgets the pre-tokens that it has encoded once they take this much memory.
 _MEMO_BYTES = 32 * 2**20
@@ -48,8 +51,12 @@ class _TextEncoder:
         return [memoryview(ids)[start:end] for start, end in pairwise(text_starts)]
 
 
-def _pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int, with_ids: bool) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32), and the ``ids`` themselves if they are wanted."""
+def _pieces(
+    docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int, with_ids: bool, carried: Sequence[str] = ()
+) -> DataFrame:
+    """(doc_id, piece, start, length, ids_crc32), the ``ids`` themselves if they are wanted, and ``carried`` columns."""
+    if max_tokens < 1:
+        raise ValueError("max_tokens must be positive.")
     tokenizer = ship_tokenizer(docs.sparkSession, tokenizer_path)
     fields = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
     layout = pa.list_(pa.struct({**fields, "ids": pa.list_(pa.int32())}))
@@ -67,12 +74,29 @@ def _pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int,
         for chunk in in_chunks(batches):
             encode = encode or _TextEncoder(tokenizer)
             pieces = pa.array([split(ids) for ids in encode(chunk["text"])], layout)
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "pieces": pieces})
+            yield pa.record_batch({"doc": chunk["doc"], "pieces": pieces})
 
-    texts = docs.select("doc_id", decodable_text())
+    texts = docs.select(F.struct("doc_id", *carried).alias("doc"), decodable_text())
     piece = "struct<piece: int, start: long, length: long, ids_crc32: long, ids: array<int>>"
-    pieces = texts.mapInArrow(tokenise, f"doc_id {texts.dtypes[0][1]}, pieces array<{piece}>")
-    return pieces.select("doc_id", F.inline("pieces")).select("doc_id", *fields, *["ids"] * with_ids)
+    pieces = texts.mapInArrow(tokenise, f"doc {type_of(texts, 'doc')}, pieces array<{piece}>")
+    return pieces.select("doc.*", F.inline("pieces")).select("doc_id", *fields, *["ids"] * with_ids, *carried)
+
+
+def golden_stride(n_places: int) -> int:
+    """A step near ``n_places / phi`` whose multiples visit each of ``n_places`` places once, as evenly as can be.
+
+    The discrepancy of a step is bounded by the sum of the terms of its continued fraction, so the least sum wins.
+    """
+
+    def roughness(step: int) -> int:
+        total, rest = 0, n_places
+        while step:
+            total, rest, step = total + rest // step, step, rest % step
+        return total
+
+    ideal = round(n_places * (math.sqrt(5) - 1) / 2)
+    steps = [step for step in range(max(1, ideal - 50), ideal + 51) if math.gcd(step, n_places) == 1]
+    return min(steps, key=lambda step: (roughness(step), abs(step - ideal)))
 
 
 def _slot_runs(plan: Counter[Configuration]) -> np.ndarray:
@@ -88,17 +112,20 @@ def _slot_runs(plan: Counter[Configuration]) -> np.ndarray:
     return np.stack([sizes.cumsum() - sizes, *others])
 
 
-def place_pieces(pieces: DataFrame, max_tokens: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to (doc_id, piece, ids_crc32) rows with a ``length`` from 1 to ``max_tokens``.
+def place_pieces(pieces: DataFrame, max_tokens: int, order: Order) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to rows with a ``length`` from 1 to ``max_tokens``.
 
     Only the histogram of lengths is collected, and only the plan, whose size depends on ``max_tokens`` alone, is sent
     out. The pieces are sorted by length in ranges, where one length may span many tasks; the n-th takes the n-th slot.
+    The plan's sequences are numbered in golden-ratio strides. So every run of numbers has each length, and each stretch
+    of the ``order`` within a length, in nearly its share.
     """
     numbered = number_rows(pieces)
     histogram = np.zeros(max_tokens + 1, np.int64)
     for length, n_pieces in numbered.groupBy("length").count().collect():
         histogram[length] = n_pieces
-    runs = _slot_runs(plan_sequences(histogram))
+    plan = plan_sequences(histogram)
+    runs, n_sequences = _slot_runs(plan), max(plan.total(), 1)
 
     @F.arrow_udf("sequence_id long, offset long")
     def slot(positions: pa.Array, lengths: pa.Array) -> pa.Array:
@@ -107,8 +134,9 @@ def place_pieces(pieces: DataFrame, max_tokens: int, seed: int = DEFAULT_SEED) -
         places = [first_sequence + sequence, offset + nth * numbers(lengths)]
         return pa.StructArray.from_arrays(places, ["sequence_id", "offset"])
 
-    placed = with_position(numbered, ["length", draw(seed, "packing", "doc_id", "piece", "ids_crc32"), "row_no"])
-    return placed.withColumn("slot", slot("position", "length")).select(*pieces.columns, "slot.*")
+    placed = with_position(numbered, ["length", *order, "row_no"]).withColumn("slot", slot("position", "length"))
+    strided = F.col("slot.sequence_id").cast("decimal(19)") * golden_stride(n_sequences) % n_sequences
+    return placed.select(*pieces.columns, strided.cast("long").alias("sequence_id"), "slot.offset")
 
 
 def pack_documents(
@@ -126,9 +154,26 @@ def pack_documents(
     before a piece, and ``ids_crc32`` covers its ids as little-endian 32-bit integers. Sequences are numbered from 0
     and filled without gaps. Repeated rows are each packed. The seed decides among pieces of equal length.
     """
-    if max_tokens < 1:
-        raise ValueError("max_tokens must be positive.")
-    return place_pieces(_pieces(docs, tokenizer_path, max_tokens, end_id, with_ids), max_tokens, seed)
+    pieces = _pieces(docs, tokenizer_path, max_tokens, end_id, with_ids)
+    return place_pieces(pieces, max_tokens, [draw(seed, "packing", "doc_id", "piece", "ids_crc32")])
+
+
+def pack_mix(
+    docs: DataFrame,
+    tokenizer_path: str,
+    max_tokens: int = 2_048,
+    end_id: int = 0,
+    with_ids: bool = False,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """``pack_documents`` for a mix of sources, such that reading the sequences by number keeps it mixed.
+
+    Each piece also has its ``source``, and a ``copy_no`` from 0 that tells the repeats of a row apart. Any long run of
+    sequences has the sources in nearly their shares, and the copies of a document are placed independently.
+    """
+    pieces = number_copies(_pieces(docs, tokenizer_path, max_tokens, end_id, with_ids, ["source"]))
+    shuffled = draw(seed, "packing", "doc_id", "piece", "ids_crc32", "copy_no")
+    return place_pieces(pieces, max_tokens, ["source", shuffled])
 
 
 def packed_sequences(pieces: DataFrame) -> DataFrame:

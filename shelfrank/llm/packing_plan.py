@@ -28,14 +28,9 @@ class _Pace(NamedTuple):
 # Prices that move fast do best when some lengths are hard to place.
 _PACES = (_Pace(0.003, 0.25, 0.5), _Pace(1.0, 0.1, 0.02))
 
-# No further pace is tried for a plan within this share of the lower bound.
-_CLOSE_ENOUGH = 0.0005
-
 # Long pieces start this much dearer per token, so that short ones are saved for filling gaps.
 _LONG_PIECE_PREMIUM = 0.01
 
-_MAX_PRICING_ROUNDS = 600
-
 
 def _knapsack(prices: np.ndarray) -> tuple[np.ndarray, list[int]]:
     """For each amount of room: the highest total price that fits, and one length of a choice that reaches it."""
@@ -64,14 +59,15 @@ def _dearest(prices: np.ndarray, slack: float) -> tuple[list[list[int]], float]:
 
 
 def fractional_plan(histogram: np.ndarray, pace: _Pace = _PACES[-1]) -> dict[Configuration, float]:
-    """An approximate solution of the linear program. ``histogram[n]`` counts the pieces of length n."""
+    """An approximate solution of the linear program that covers all ``histogram[n]`` pieces of each length n.
+
+    Every round covers a full step of some length or the rest of it, so the rounds come to an end.
+    """
     sizes = np.arange(len(histogram))
     prices = np.where(histogram > 0, sizes * (1 + _LONG_PIECE_PREMIUM * sizes / sizes[-1]), 0).tolist()
     demand, uncovered = histogram.tolist(), histogram.astype(float).tolist()
     plan: dict[Configuration, float] = defaultdict(float)
-    for _ in range(_MAX_PRICING_ROUNDS):
-        if not any(prices):
-            break
+    while any(prices):
         candidates, bar = _dearest(np.array(prices), pace.slack)
         for lengths in candidates:
             current = [prices[length] for length in lengths]
@@ -126,10 +122,11 @@ def _rounded(fractions: dict[Configuration, float], histogram: np.ndarray) -> Co
     return _best_fit(plan, left_over)
 
 
-def plan_sequences(histogram: np.ndarray) -> Counter[Configuration]:
+def plan_sequences(histogram: np.ndarray, tolerance: float = 0.0005) -> Counter[Configuration]:
     """How many sequences get each configuration, with exactly one slot for every piece.
 
-    ``histogram[n]`` counts the pieces of length n, up to the length of a sequence.
+    ``histogram[n]`` counts the pieces of length n, up to the length of a sequence. The program is solved at one pace
+    after another, unless a plan is within ``tolerance`` of the bound that no packing can beat: all sequences full.
     """
     capacity, n_full = len(histogram) - 1, int(histogram[-1])
     partial = np.append(histogram[:-1], 0)
@@ -137,6 +134,6 @@ def plan_sequences(histogram: np.ndarray) -> Counter[Configuration]:
     plans = []
     for pace in _PACES:
         plans.append(_rounded(fractional_plan(partial, pace), partial))
-        if plans[-1].total() <= lower_bound * (1 + _CLOSE_ENOUGH):
+        if plans[-1].total() <= lower_bound * (1 + tolerance):
             break
     return min(plans, key=Counter.total) + Counter({(capacity,): n_full})
