@@ -3,12 +3,15 @@
 A text is a TF-IDF vector of hashed character n-grams, scaled to length 1. Spherical k-means gives each language
 several centroids, so that it may have several scripts or styles. A text gets the language of the centroid with the
 highest cosine, and is rejected if that falls far short of what labelled texts of its length reach.
+
+The centroids stay in a table, so there may be any number of languages. Texts meet them a bounded group at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.hashing import DEFAULT_SEED, uniform
+from shelfrank.kernels.arrays import numbers, unpack
 from shelfrank.llm.corpus import decodable_text
+from shelfrank.operators.ordering import with_position
+from shelfrank.operators.relational import lookup
+from shelfrank.session import materialize, materialize_and_measure
 
 UNDETERMINED = "und"
 
-# These bound the model, which is collected and broadcast: 128 KB per centroid.
-MAX_LANGUAGES = 256
+# These bound what is collected and broadcast at once: 128 KB per centroid.
+_CENTROIDS_AT_ONCE = 256
 _FEATURE_BITS = 15
 N_FEATURES = 2**_FEATURE_BITS
 
@@ -39,6 +46,12 @@ _MAX_ERROR_SHARE = 0.2
 # Texts are compared with others of about their length: those whose number of letters has as many binary digits.
 _N_BANDS = 33
 
+# The languages' sampling rates are joined by a shuffle instead of being broadcast if they take more than this.
+_BROADCAST_BYTES = 8 * 2**20
+
+# Under its ``least_cosines``, one per length band, a centroid rejects a text.
+_CENTROIDS = "lang string, vector binary, least_cosines array<double>"
+
 
 def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray, int]:
     """The hashed 1- to 4-grams of a text, their counts, and its number of letters.
@@ -100,8 +113,8 @@ def _spherical_k_means(vectors: list[tuple[np.ndarray, np.ndarray]], k: int) ->
     return centroids
 
 
-def _centroids(sample: DataFrame, idf: np.ndarray, k: int, sample_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Cluster each language's sample in a task of its own; gives each centroid's language, and one column each.
+def _centroids(sample: DataFrame, idf: np.ndarray, k: int, sample_size: int) -> DataFrame:
+    """Cluster each language's sample in a task of its own. The centroids do not reject anything yet.
 
     That task is sent vectors of at most ``N_FEATURES`` entries, so its memory does not depend on the texts' lengths.
     """
@@ -118,12 +131,11 @@ def _centroids(sample: DataFrame, idf: np.ndarray, k: int, sample_size: int) ->
         unpacked = (np.frombuffer(row.as_py(), _ENTRY) for row in drawn.sort_by("draw")["vector"][:sample_size])
         vectors = [(row["feature"], row["weight"]) for row in unpacked if len(row)]
         packed = [centroid.tobytes() for centroid in _spherical_k_means(vectors, k)] if vectors else []
-        return pa.table({"lang": pa.repeat(drawn["lang"][0], len(packed)), "centroid": pa.array(packed, pa.binary())})
+        lang, bars = (pa.repeat(value, len(packed)) for value in (drawn["lang"][0], [0.0] * _N_BANDS))
+        return pa.table({"lang": lang, "vector": pa.array(packed, pa.binary()), "least_cosines": bars})
 
     by_language = sample.select("lang", "draw", vector("text").alias("vector")).groupBy("lang")
-    rows = sorted(by_language.applyInArrow(cluster, "lang string, centroid binary").collect())
-    centroids = np.frombuffer(b"".join(row.centroid for row in rows), np.float32).reshape(-1, N_FEATURES)
-    return np.array([row.lang for row in rows], object), np.ascontiguousarray(centroids.T)
+    return by_language.applyInArrow(cluster, _CENTROIDS)
 
 
 def _usual_cosines(n_texts: np.ndarray, cosine_sums: np.ndarray) -> np.ndarray:
@@ -138,14 +150,48 @@ def _usual_cosines(n_texts: np.ndarray, cosine_sums: np.ndarray) -> np.ndarray:
     return np.minimum.accumulate(usual[::-1])[::-1]
 
 
+class _CentroidGroup:
+    """Consecutive centroids as the columns of one matrix."""
+
+    def __init__(self, idf: np.ndarray, rows: pa.Table):
+        self._idf, self._numbers, self._languages = idf, rows["position"].to_pylist(), rows["lang"].to_pylist()
+        self._least_cosines = rows["least_cosines"].to_pylist()
+        vectors = np.frombuffer(b"".join(rows["vector"].to_pylist()), np.float32).reshape(-1, N_FEATURES)
+        self._vectors = np.ascontiguousarray(vectors.T)
+
+    def classify(self, text: str) -> tuple[str, float, bool, int | None, int]:
+        features, counts, n_letters = gram_counts(text)
+        band = n_letters.bit_length()
+        if not n_letters or not self._languages:
+            return UNDETERMINED, 0.0, not n_letters, None, band
+        cosines = _unit_weights(features, counts, self._idf) @ self._vectors.take(features, axis=0)
+        best = int(cosines.argmax())
+        cosine = min(float(cosines[best]), 1.0)
+        return self._languages[best], cosine, cosine < self._least_cosines[best][band], self._numbers[best], band
+
+    def nearest(self) -> Column:
+        verdict = {"lang": pa.string(), "score": pa.float64(), "rejected": pa.bool_()}
+        layout = pa.struct({**verdict, "position": pa.int64(), "band": pa.int32()})
+
+        @F.arrow_udf("lang string, score double, rejected boolean, position long, band int")
+        def nearest(texts: pa.Array) -> pa.Array:
+            return pa.array([self.classify(text.as_py()) for text in texts], layout)
+
+        return nearest(decodable_text())
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A fitted model. ``least_cosines[centroid, band]`` is the cosine under which a text is rejected."""
+    """A fitted model. Its ``centroids`` have a ``position`` from 0, in the order of their languages."""
 
     idf: np.ndarray
-    languages: np.ndarray
-    centroids: np.ndarray
-    least_cosines: np.ndarray
+    centroids: DataFrame
+    n_centroids: int
+
+    @classmethod
+    def _of(cls, idf: np.ndarray, centroids: DataFrame) -> LanguageIdentifier:
+        stored, size = materialize_and_measure(centroids, n_centroids=F.count("*"))
+        return cls(idf, with_position(stored, ["lang", F.xxhash64("vector")]), size.n_centroids)
 
     @classmethod
     def fit(
@@ -165,55 +211,59 @@ class LanguageIdentifier:
         """
         labelled = docs.select("lang", decodable_text()).dropna().where(F.col("text").rlike(r"\p{L}"))
         drawn = labelled.withColumn("draw", uniform(seed, "language sample", "text"))
-        sizes = drawn.groupBy("lang").agg(F.count("*"), F.count_distinct("draw")).take(MAX_LANGUAGES + 1)
-        if len(sizes) > MAX_LANGUAGES:
-            raise ValueError(f"lang has more than {MAX_LANGUAGES} values.")
-        idf = _inverse_document_frequencies(labelled, sum(n_rows for _, n_rows, _ in sizes))
-
-        rates = (F.lit(value) for lang, _, n_texts in sizes for value in (lang, (sample_size + 20) / n_texts))
-        in_sample = F.col("draw") < F.create_map(*rates).cast("map<string, double>")[F.col("lang")]
-        sample = drawn.where(in_sample).dropDuplicates(["lang", "draw"])
-        languages, centroids = _centroids(sample, idf, centroids_per_language, sample_size)
-        model = cls(idf, languages, centroids, np.zeros((len(languages), _N_BANDS)))
-        return model._calibrated(labelled, tolerance) if len(languages) else model
+        counts = F.count("*").alias("n_rows"), F.count_distinct("draw").alias("n_texts")
+        sizes, size = materialize_and_measure(
+            drawn.groupBy("lang").agg(*counts), n_rows=F.sum("n_rows"), n_bytes=F.sum(F.octet_length("lang") + 64)
+        )
+        idf = _inverse_document_frequencies(labelled, size.n_rows)
+
+        sized = lookup(drawn, F.broadcast(sizes) if size.n_bytes <= _BROADCAST_BYTES else sizes, "lang")
+        sample = sized.where(F.col("draw") < (sample_size + 20) / F.col("n_texts")).dropDuplicates(["lang", "draw"])
+        model = cls._of(idf, _centroids(sample, idf, centroids_per_language, sample_size))
+        return model._calibrated(labelled, tolerance) if model.n_centroids else model
 
     def _calibrated(self, labelled: DataFrame, tolerance: float) -> LanguageIdentifier:
-        found = labelled.select(F.col("lang").alias("label"), self._nearest().alias("found")).select("label", "found.*")
-        cells = found.groupBy("centroid", "band", (F.col("lang") == F.col("label")).cast("int"))
-        tallies = cells.agg(F.count("*"), F.sum(F.col("score").cast("decimal(18, 9)"))).collect()
-        n_texts, cosine_sums = np.zeros((2, 2, len(self.languages), _N_BANDS))
-        for centroid, band, right, n, total in tallies:
-            if centroid is not None:
-                n_texts[right, centroid, band], cosine_sums[right, centroid, band] = n, float(total)
-
-        kin = self.languages[:, None] == self.languages
-        usual = np.array([_usual_cosines(n, total) for n, total in zip(kin @ n_texts[1], kin @ cosine_sums[1])])
-        n_wrong, n_right = n_texts.sum(axis=2)
-        major = 2 * n_right >= (kin * n_right).max(axis=1)
-        sound = major | (n_wrong <= _MAX_ERROR_SHARE * (n_right + n_wrong))
-        centroids = np.ascontiguousarray(self.centroids[:, sound])
-        return LanguageIdentifier(self.idf, self.languages[sound], centroids, tolerance * usual[sound])
+        def calibrate(own: pa.Table) -> pa.Table:
+            centroids, tallies = unpack(own["tallies"])
+            cells = numbers(tallies["right"]), centroids, numbers(tallies["band"])
+            n_texts, cosine_sums = np.zeros((2, 2, len(own), _N_BANDS))
+            n_texts[cells], cosine_sums[cells] = numbers(tallies["n"]), numbers(tallies["total"])
+            usual = _usual_cosines(n_texts[1].sum(axis=0), cosine_sums[1].sum(axis=0).round(9))
+            n_wrong, n_right = n_texts.sum(axis=2)
+            sound = (2 * n_right >= n_right.max()) | (n_wrong <= _MAX_ERROR_SHARE * (n_right + n_wrong))
+            bars = pa.repeat((tolerance * usual).tolist(), len(own))
+            return own.select(["lang", "vector"]).append_column("least_cosines", bars).filter(sound)
+
+        found = self._with_nearest(labelled).selectExpr("found.*", "int(found.lang = lang) AS right")
+        total = F.sum(F.col("score").cast("decimal(18, 9)")).cast("double")
+        cells = found.groupBy("position", "band", "right").agg(F.count("*").alias("n"), total.alias("total"))
+        tallies = cells.groupBy("position").agg(F.collect_list(F.struct(*cells.columns)).alias("tallies"))
+        tallied = self.centroids.join(tallies, "position", "left")
+        return self._of(self.idf, tallied.groupBy("lang").applyInArrow(calibrate, _CENTROIDS))
+
+    def _group(self, first: int) -> _CentroidGroup:
+        rows = self.centroids.where(F.col("position").between(first, first + _CENTROIDS_AT_ONCE - 1))
+        return _CentroidGroup(self.idf, rows.toArrow().sort_by("position"))
+
+    @cached_property
+    def _first_group(self) -> _CentroidGroup:
+        return self._group(0)
+
+    def _later_groups(self) -> Iterator[_CentroidGroup]:
+        return map(self._group, range(_CENTROIDS_AT_ONCE, self.n_centroids, _CENTROIDS_AT_ONCE))
 
     def classify(self, text: str) -> tuple[str, float, bool, int | None, int]:
         """(language, cosine, rejected, centroid, length band) of one text."""
-        features, counts, n_letters = gram_counts(text)
-        band = n_letters.bit_length()
-        if not n_letters or not len(self.languages):
-            return UNDETERMINED, 0.0, not n_letters, None, band
-        cosines = _unit_weights(features, counts, self.idf) @ self.centroids.take(features, axis=0)
-        best = int(cosines.argmax())
-        cosine = min(float(cosines[best]), 1.0)
-        return self.languages[best], cosine, bool(cosine < self.least_cosines[best, band]), best, band
-
-    def _nearest(self) -> Column:
-        verdict = {"lang": pa.string(), "score": pa.float64(), "rejected": pa.bool_()}
-        layout = pa.struct({**verdict, "centroid": pa.int32(), "band": pa.int32()})
+        verdicts = [self._first_group.classify(text), *(group.classify(text) for group in self._later_groups())]
+        return max(verdicts, key=lambda verdict: verdict[1])
 
-        @F.arrow_udf("lang string, score double, rejected boolean, centroid int, band int")
-        def nearest(texts: pa.Array) -> pa.Array:
-            return pa.array([self.classify(text.as_py()) for text in texts], layout)
-
-        return nearest(decodable_text())
+    def _with_nearest(self, rows: DataFrame) -> DataFrame:
+        """Add ``found``. The rows are stored between two groups of centroids, so that no task holds more than one."""
+        rows = rows.withColumn("found", self._first_group.nearest())
+        for group in self._later_groups():
+            compared = materialize(rows).withColumn("rival", group.nearest())
+            rows = compared.withColumn("found", F.expr("if(rival.score > found.score, rival, found)")).drop("rival")
+        return rows
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """(doc_id, lang_pred, score, rejected) per input row, from the whole text and nothing else.
@@ -222,9 +272,10 @@ class LanguageIdentifier:
         still names its nearest language. A text that is null or has no letter is ``und`` with score 0, and rejected.
         A model that was fitted on no labelled text calls every text ``und``, and rejects only those without a letter.
         """
-        found = docs.select("doc_id", self._nearest().alias("found"))
+        found = self._with_nearest(docs.select("doc_id", "text"))
         return found.select("doc_id", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
 
     def drop_rejected(self, docs: DataFrame) -> DataFrame:
         """The rows that ``predict`` does not reject, with all their columns. Nothing is shuffled."""
-        return docs.where(~self._nearest()["rejected"])
+        judged = self._with_nearest(docs.select(F.struct("*").alias("row"), "text"))
+        return judged.where("NOT found.rejected").select("row.*")

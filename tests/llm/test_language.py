@@ -1,9 +1,12 @@
+import math
 import zlib
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pytest
 
+from shelfrank.kernels.measures import unit
 from shelfrank.llm import LanguageIdentifier, jobs, language
 from tests.llm.corpora import awkward_rows, bag, corpus, prose
 
@@ -41,7 +44,7 @@ def test_centroids_cover_two_scripts_shrug_off_wrong_labels_and_reject_strangers
     assert model.classify(prose(1, 30, "south") + " " + prose(2, 250_000, "east"))[0] == "north"
 
     again = LanguageIdentifier.fit(corpus(spark, rows[::-1]), sample_size=90)
-    assert np.array_equal(again.centroids, model.centroids) and np.array_equal(again.least_cosines, model.least_cosines)
+    assert sorted(again.centroids.collect()) == sorted(model.centroids.collect())
 
 
 def test_without_labels_only_texts_without_letters_go(spark):
@@ -50,10 +53,29 @@ def test_without_labels_only_texts_without_letters_go(spark):
     assert kept.dtypes == docs.dtypes and bag(kept, "doc_id") == {(1,): 1}
 
 
-def test_too_many_languages_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(language, "MAX_LANGUAGES", 2)
-    with pytest.raises(ValueError, match="more than 2"):
-        LanguageIdentifier.fit(corpus(spark, ROWS))
+def plain_grams(text: str) -> Counter:
+    spaced = " ".join(["", *"".join(letter if letter.isalpha() else " " for letter in text.lower()).split(), ""])
+    grams = (spaced[start : start + n] for n in range(1, 5) for start in range(len(spaced) - n + 1))
+    return Counter(reduce(lambda value, c: (value ^ ord(c)) * 0x9E3779B1 % 2**32, gram, 0) >> 17 for gram in grams)
+
+
+@pytest.mark.parametrize("at_once", [256, 20], ids=["one group", "three groups"])
+def test_scores_are_the_best_tf_idf_cosines_over_all_centroids(spark, monkeypatch, at_once):
+    monkeypatch.setattr(language, "_CENTROIDS_AT_ONCE", at_once)
+    # Deliberately junk labels, one per text.
+    rows = ROWS[:45] + [(500 + no, prose(-no, 20), f"junk {no}") for no in range(40)]
+    grams = [plain_grams(text) for _, text, _ in rows]
+    holders, vectors = Counter(feature for own in grams for feature in own), np.zeros((len(rows), language.N_FEATURES))
+    for vector, own in zip(vectors, grams):
+        for feature, n in own.items():
+            vector[feature] = (1 + math.log(n)) * (1 + math.log((1 + len(rows)) / (1 + holders[feature])))
+    labels = sorted({label for *_, label in rows})
+    cosines = unit(vectors) @ unit(np.equal.outer(labels, [label for *_, label in rows]) @ unit(vectors)).T
+
+    docs = corpus(spark, rows)
+    found = sorted(LanguageIdentifier.fit(docs, centroids_per_language=1).predict(docs).collect())
+    assert [row.lang_pred for row in found] == [labels[best] for best in cosines.argmax(axis=1)]
+    np.testing.assert_allclose([row.score for row in found], cosines.max(axis=1), atol=1e-5)
 
 
 def test_grams_ignore_case_and_what_stands_between_words():
