@@ -20,7 +20,7 @@ TEMPLATES = (
         "that the following conditions are met",
     ),
     ("bsd", "SPDX-License-Identifier: BSD"),
-    ("cc-by", "licensed under a Creative Commons Attribution License"),
+    ("cc-by", "licensed under a Creative Commons Attribution"),
     ("cc-by-nc", "CC BY-NC"),
     ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
     ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),

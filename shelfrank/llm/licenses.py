@@ -1,9 +1,10 @@
 """License notices, found by an exact set-similarity join of text blocks with templates.
 
-A block matches a template when it holds at least a given share of the template's distinct words. With all words
-ordered from rare to common in the corpus, such a pair must share one of the template's first few words, so only
-those are joined on. Length and position filters thin the pairs further (PPJoin; Xiao et al. 2008), and the rest are
-verified. No filter can lose a match.
+A token is a shingle of neighbouring words, so a template's words count only where they stand together. A block matches
+a template when it holds at least a given share of the template's distinct tokens. With all tokens ordered from rare to
+common in the corpus, such a pair must share one of the template's first few, so only those are joined on. Length and
+position filters thin the pairs further (PPJoin; Xiao et al. 2008), and the rest are verified. No filter can lose a
+match.
 """
 
 from __future__ import annotations
@@ -39,6 +40,13 @@ def _words(text: str) -> list[str]:
     return words
 
 
+def _shingles(text: str, width: int) -> set[str]:
+    words = _words(text)
+    if len(words) < width:
+        raise ValueError(f"The license template {text!r} is shorter than a shingle; give it as a phrase.")
+    return {" ".join(words[start : start + width]) for start in range(len(words) - width + 1)}
+
+
 def _phrase_places(words: Column, phrases: Wording) -> Column:
     """(start, label) of every place where a phrase's words stand in a row."""
 
@@ -54,17 +62,21 @@ def _phrase_places(words: Column, phrases: Wording) -> Column:
     return F.sort_array(F.concat(nothing, *(places(label, _words(text)) for label, text in phrases)))
 
 
-def _parse(docs: DataFrame, phrases: Wording, vocabulary: list[str], least_overlap: int) -> DataFrame:
-    """One pass over the texts. Of each block only the template words are kept, since no other can add to an overlap."""
+def _parse(docs: DataFrame, phrases: Wording, vocabulary: list[str], width: int, least_overlap: int) -> DataFrame:
+    """One pass over the texts. Of each block only the templates' tokens are kept, since no other adds to an overlap."""
+    openers = sorted({token.split(" ")[0] for token in vocabulary})
+
+    def known_tokens(words: Column, number: Column) -> Column:
+        def shingle(word: Column, start: Column) -> Column:
+            return F.when(word.isin(openers), F.array_join(F.slice(words, start + 1, width), " "))
 
-    def known_words(words: Column, number: Column) -> Column:
-        known = F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary)))
+        known = F.array_distinct(F.filter(F.transform(words, shingle), lambda token: token.isin(vocabulary)))
         return F.struct(number.alias("block"), known.alias("tokens"))
 
     blocks = F.split(F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase), BLOCK_BREAK)
     split = docs.select("doc_id", F.transform(blocks, lambda text: F.regexp_extract_all(text, F.lit(WORD), 0)))
     split = split.toDF("doc_id", "blocks").withColumn("words", F.flatten("blocks"))
-    candidates = F.filter(F.transform("blocks", known_words), lambda block: F.size(block.tokens) >= least_overlap)
+    candidates = F.filter(F.transform("blocks", known_tokens), lambda block: F.size(block.tokens) >= least_overlap)
     return split.select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
@@ -74,15 +86,15 @@ def _parse(docs: DataFrame, phrases: Wording, vocabulary: list[str], least_overl
 
 
 def _matches(blocks: DataFrame, templates: list[tuple[str, set[str], int]], vocabulary: list[str]) -> DataFrame:
-    """(row_no, block, label, template, containment) for (label, words, needed overlap) templates.
+    """(row_no, block, label, template, containment) for (label, tokens, needed overlap) templates.
 
-    All that is collected or broadcast has at most one row per word of a template.
+    All that is collected or broadcast has at most one row per token of a template.
     """
     counts = dict(blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
     order = sorted(vocabulary, key=lambda token: (counts.get(token, 0), token))
     entries = []
-    for number, (label, words, needed) in enumerate(templates):
-        ordered = [token for token in order if token in words]
+    for number, (label, tokens, needed) in enumerate(templates):
+        ordered = [token for token in order if token in tokens]
         prefix = ordered[: len(ordered) - needed + 1]
         entries += [(token, place, number, label, ordered, needed) for place, token in enumerate(prefix)]
     layout = "token string, template_place int, template int, label string, wanted array<string>, needed int"
@@ -96,7 +108,7 @@ def _matches(blocks: DataFrame, templates: list[tuple[str, set[str], int]], voca
     )
     long_enough = F.size("tokens") >= F.col("needed")
     enough_left = F.size("tokens") - F.col("place") >= F.col("needed")
-    # A pair is met once per shared prefix word; only its first meeting is verified.
+    # A pair is met once per shared prefix token; only its first meeting is verified.
     first_meeting = ~F.expr("arrays_overlap(slice(tokens, 1, place), slice(wanted, 1, template_place))")
     overlap = F.size(F.array_intersect("tokens", "wanted"))
     return (
@@ -107,22 +119,26 @@ def _matches(blocks: DataFrame, templates: list[tuple[str, set[str], int]], voca
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Wording = TEMPLATES, phrases: Wording = PHRASES, threshold: float = 0.9
+    docs: DataFrame,
+    templates: Wording = TEMPLATES,
+    phrases: Wording = PHRASES,
+    threshold: float = 0.9,
+    shingle_words: int = 2,
 ) -> DataFrame:
     """(doc_id, n_words, phrases, matches) per input row. Only A-Z are read regardless of case.
 
     ``phrases`` lists (start, label), with words counted from 0. ``matches`` lists (block, label, template,
-    containment) for every block that holds at least ``threshold`` of a template's distinct words; ``block`` counts the
+    containment) for every block that holds at least ``threshold`` of a template's shingles; ``block`` counts the
     parts between ``BLOCK_BREAK`` from 0, and ``template`` is a position in ``templates``. Templates that tie on a block
     are all listed, and both lists are sorted. Null and empty texts have no words, and repeated rows get equal results.
     """
-    if not templates or not 0 < threshold <= 1:
-        raise ValueError("A license scan needs a template and a threshold above 0 and at most 1.")
-    word_sets = [(label, set(_words(text))) for label, text in templates]
-    wanted = [(label, words, math.ceil(Fraction(str(threshold)) * len(words))) for label, words in word_sets]
-    vocabulary = sorted({word for _, words in word_sets for word in words})
+    if not templates or not 0 < threshold <= 1 or shingle_words < 1:
+        raise ValueError("A license scan needs a template, a threshold above 0 and at most 1, and a shingle length.")
+    token_sets = [(label, _shingles(text, shingle_words)) for label, text in templates]
+    wanted = [(label, tokens, math.ceil(Fraction(str(threshold)) * len(tokens))) for label, tokens in token_sets]
+    vocabulary = sorted({token for _, tokens in token_sets for token in tokens})
 
-    parsed = number_rows(_parse(docs, phrases, vocabulary, min(needed for *_, needed in wanted)))
+    parsed = number_rows(_parse(docs, phrases, vocabulary, shingle_words, min(needed for *_, needed in wanted)))
     matches = _matches(parsed.select("row_no", F.inline("blocks")), wanted, vocabulary)
     match = F.struct("block", "label", "template", "containment")
     listed = matches.groupBy("row_no").agg(F.sort_array(F.collect_list(match)).alias("matches"))

@@ -31,6 +31,9 @@ def test_phrases_are_placed_and_templates_add_labels(spark, stored):
         "Not under the sea.\nMIT has no license.": "",
         WRAPPED_NOTICE: "mit",
         prose("long", 30_000) + " cc by": "cc-by",
+        "She studied at MIT. Years later the clerk found her driving license under a bench.": "",
+        "Sent by Ann from Raleigh, NC. Please cc the team.": "",
+        "It is licensed under a Creative\nCommons Attribution 4.0 International License.": "cc-by",
     }
     rows = [*enumerate(labelled), (3, list(labelled)[3]), (None, "cc by"), *awkward_rows()]
     report = jobs.license_report(spark, stored(documents=corpus(spark, rows)))
@@ -53,12 +56,15 @@ def test_phrases_are_placed_and_templates_add_labels(spark, stored):
     assert [kind for _, kind in report.dtypes] == ["bigint"] * 5 + ["string", "string", "double"]
 
 
-@pytest.mark.parametrize("percent", [55, 80])
-def test_the_filters_lose_no_match(spark, percent):
-    rng, vocabulary = random.Random(percent), [f"w{number}" for number in range(30)]
+@pytest.mark.parametrize(("percent", "width", "n_words"), [(55, 1, 30), (80, 1, 30), (60, 2, 6)])
+def test_the_filters_lose_no_match(spark, percent, width, n_words):
+    rng, vocabulary = random.Random(percent), [f"w{number}" for number in range(n_words)]
 
     def line(longest):
-        return " ".join(rng.choices(vocabulary, range(1, 31), k=rng.randint(3, longest)))
+        return " ".join(rng.choices(vocabulary, range(1, n_words + 1), k=rng.randint(3, longest)))
+
+    def shingles(text):
+        return set(zip(*(words_of(text)[start:] for start in range(width))))
 
     templates = [(f"label {number % 5}", line(25)) for number in range(12)]
     rows = [(number, ".\n".join(line(30) for _ in range(4))) for number in range(80)]
@@ -66,10 +72,10 @@ def test_the_filters_lose_no_match(spark, percent):
     for doc_id, text in rows:
         for block_no, block in enumerate(re.split(BLOCK_BREAK, text)):
             for template_no, (label, template) in enumerate(templates):
-                wanted = set(words_of(template))
-                if 100 * (overlap := len(wanted & set(words_of(block)))) >= percent * len(wanted):
+                wanted = shingles(template)
+                if 100 * (overlap := len(wanted & shingles(block))) >= percent * len(wanted):
                     expected.append((doc_id, block_no, label, template_no, overlap / len(wanted)))
-    found = scan_licenses(corpus(spark, rows), templates, phrases=(), threshold=percent / 100).collect()
+    found = scan_licenses(corpus(spark, rows), templates, (), percent / 100, width).collect()
     assert [(row.doc_id, *match) for row in sorted(found) for match in row.matches] == sorted(expected)
     assert 20 < len(expected) < 2_000
 
