@@ -43,31 +43,34 @@ def _possibly_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def find_exact_duplicates(
-    docs: DataFrame, prefix_chars: int = 256, carry: Mapping[str, Column] | None = None
+    docs: DataFrame, prefix_chars: int = 256, carry: Mapping[str, Column] | None = None, with_hashes: bool = False
 ) -> DataFrame:
     """(doc_id, keep_id, group_size, kept) per input row, then the ``carry`` expressions under their names.
 
     The first scan keeps only each text's length and the hash of its first ``prefix_chars`` characters. A document
     alone in its length, or then in its prefix, is settled. Only the others are hashed in full, in a second scan.
+    ``with_hashes`` adds every row's ``text_sha256``; the first scan then takes it, and the last step needs no second.
 
     Of equal texts the one with the most code points before normalising stays, then the smallest id, null last.
     Of rows that tie in both, exactly one is ``kept``. Null, empty and blank texts are all equal. Groups are
     counted in each map task and joined back by a splittable join, so a group may be of any size.
     """
-    carry = carry or {}
+    carry = {**(carry or {}), **({"text_sha256": content_hash()} if with_hashes else {})}
     rows = docs.select("doc_id", "text", F.struct(*(value.alias(name) for name, value in carry.items())).alias("carry"))
     signature = {
         "length": F.octet_length(normalised_text()),
         "prefix": F.xxhash64(F.substring(normalised_text(), 1, prefix_chars)),
     }
-    keys = list(signature)
-    signed = materialize(rows.withColumns(signature).drop("text"))
+    keys, details = list(signature), {**signature, "n_chars": F.length(text_or_empty())}
+    signed = materialize(rows.withColumns(details if with_hashes else signature).drop("text"))
     same_length = lookup(signed, _shared(signed, ["length"]), "length", "left_semi")
     open_groups = materialize(_shared(same_length, keys))
 
-    reread = _possibly_among(rows, lookup(signed, open_groups, keys, "left_semi"))
-    details = {**signature, "n_chars": F.length(text_or_empty()), "hash": F.unhex(content_hash())}
-    hashed = reread.withColumns(details).select("doc_id", "carry", *details)
+    if with_hashes:
+        hashed = signed.withColumn("hash", F.unhex("carry.text_sha256"))
+    else:
+        reread = _possibly_among(rows, lookup(signed, open_groups, keys, "left_semi"))
+        hashed = reread.withColumns(details).select("doc_id", "carry", *details, F.unhex(content_hash()).alias("hash"))
     survivors = number_rows(lookup(hashed, open_groups, keys, "left_semi"))
 
     preference = F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id", "carry", "row_no")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.conversations import repair_conversations
-from shelfrank.llm.exact_dedup import content_hash, find_exact_duplicates
+from shelfrank.llm.exact_dedup import find_exact_duplicates
 from shelfrank.llm.fingerprints import NORMAL_BYTES, fingerprint_documents
 from shelfrank.llm.language import LanguageIdentifier
 from shelfrank.llm.lexical_search import search_documents
@@ -36,14 +36,14 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(
     spark: SparkSession, data_dir: str, volume: float = MIX_VOLUME, max_epochs: float = MAX_EPOCHS
 ) -> DataFrame:
-    """How many words of each document a mix takes in which the sources weigh 5, 2 and 1 in turn."""
+    """How many words of each document a mix takes, and from which slot on, if the sources weigh 5, 2 and 1 in turn."""
     docs = _documents(spark, data_dir)
     return mix_sources(docs, cycled_weights(docs, WEIGHT_CYCLE), volume, max_epochs).usage.drop("row_key")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of all whose text is equal but for blanks."""
-    return find_exact_duplicates(_documents(spark, data_dir), carry={"text_sha256": content_hash()})
+    return find_exact_duplicates(_documents(spark, data_dir), with_hashes=True)
 
 
 def license_report(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
