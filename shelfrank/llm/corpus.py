@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -25,6 +26,10 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _COPIES_PER_PAGE = 10_000
 
+# A long text is split into words about this many bytes at a time.
+_PART_BYTES = 2**20
+_BLANK = re.compile(f"[{BLANKS}]".encode())
+
 
 def text_or_empty() -> Column:
     """The ``text`` column with null read as empty."""
@@ -106,3 +111,12 @@ def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             after = max(int(np.searchsorted(ends, limit, side="right")), first + 1)
             yield batch.slice(first, after - first)
             first = after
+
+
+def in_parts(text: bytes) -> Iterator[bytes]:
+    """A text in consecutive parts that end between words, so that its words need not all be in memory at once."""
+    start = 0
+    while blank := _BLANK.search(text, start + _PART_BYTES):
+        yield text[start : blank.end()]
+        start = blank.end()
+    yield text[start:]

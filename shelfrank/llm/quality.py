@@ -5,6 +5,7 @@ from __future__ import annotations
 import string
 from collections import Counter
 from dataclasses import dataclass
+from io import BytesIO
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.hashing import DEFAULT_SEED, uniform
 from shelfrank.kernels.arrays import numbers
 from shelfrank.llm.boosted_trees import BoostedTrees, Boosting
-from shelfrank.llm.corpus import decodable_text
+from shelfrank.llm.corpus import decodable_text, in_parts
 from shelfrank.operators.relational import lookup
 from shelfrank.session import materialize
 
@@ -56,37 +57,48 @@ class Statistics(NamedTuple):
     n_punctuation: int
 
 
-def _n_repeat_words(words: list[bytes]) -> int:
-    windows = list(zip(*(words[start:] for start in range(REPEAT_WINDOW))))
-    counts = Counter(windows)
-    if len(counts) == len(windows):
+def _n_repeat_words(codes: np.ndarray) -> int:
+    """Sorting the windows of word codes puts equal ones side by side."""
+    if len(codes) <= REPEAT_WINDOW:
         return 0
-    repeated = np.fromiter(map(counts.__getitem__, windows), np.int64) > 1
-    return int(np.count_nonzero(np.convolve(repeated, np.ones(REPEAT_WINDOW))))
+    columns = [codes[start : len(codes) - REPEAT_WINDOW + 1 + start] for start in range(REPEAT_WINDOW)]
+    order = np.lexsort(columns)
+    like_next = np.ones(len(order) - 1, bool)
+    for column in columns:
+        like_next &= np.diff(column[order]) == 0
+    repeated = np.zeros(len(order), bool)
+    repeated[order[:-1]] = like_next
+    repeated[order[1:]] |= like_next
+    return int(np.count_nonzero(np.convolve(repeated, np.ones(REPEAT_WINDOW, bool))))
 
 
 def measure(text: str) -> Statistics:
-    """The statistics of one text."""
-    encoded = text.encode()
-    words = encoded.split()
-    lines = [line for line in encoded.split(b"\n") if line.strip()]
-    characters = np.frombuffer(text.encode("utf-32-le"), "<U1")
-    byte_counts = np.bincount(np.frombuffer(encoded, np.uint8), minlength=256).tolist()
+    """The statistics of one text. Its words are held as Arrow strings and then as codes, never all as objects."""
+    encoded, words = text.encode(), []
+    byte_counts, n_letters, n_capitals = np.zeros(256, np.int64), 0, 0
+    for part in in_parts(encoded):
+        words.append(pa.array(part.split(), pa.binary()))
+        byte_counts += np.bincount(np.frombuffer(part, np.uint8), minlength=256)
+        characters = np.frombuffer(part.decode().encode("utf-32-le"), "<U1")
+        n_letters += np.count_nonzero(np.strings.isalpha(characters))
+        n_capitals += np.count_nonzero(np.strings.isupper(characters))
+    words = pa.concat_arrays(words).dictionary_encode()
+    lines, counts = Counter(line.removesuffix(b"\n") for line in BytesIO(encoded) if line.strip()), byte_counts.tolist()
 
     def count(ascii_characters: str) -> int:
-        return sum(map(byte_counts.__getitem__, ascii_characters.encode()))
+        return sum(map(counts.__getitem__, ascii_characters.encode()))
 
     return Statistics(
         n_words=len(words),
         word_chars=len(text) - count(string.whitespace),
         n_symbols=count(SYMBOLS),
-        n_dup_lines=len(lines) - len(set(lines)),
-        n_repeat_words=_n_repeat_words(words),
-        n_distinct_words=len(set(words)),
-        n_lines=len(lines),
-        n_sentence_lines=sum(line.rstrip()[-1] in b'.!?"' for line in lines),
-        n_letters=np.count_nonzero(np.strings.isalpha(characters)),
-        n_capitals=np.count_nonzero(np.strings.isupper(characters)),
+        n_dup_lines=lines.total() - len(lines),
+        n_repeat_words=_n_repeat_words(numbers(words.indices)),
+        n_distinct_words=len(words.dictionary),
+        n_lines=lines.total(),
+        n_sentence_lines=sum(n for line, n in lines.items() if line.rstrip()[-1] in b'.!?"'),
+        n_letters=n_letters,
+        n_capitals=n_capitals,
         n_digits=count(string.digits),
         n_punctuation=count(string.punctuation),
     )

@@ -7,7 +7,7 @@ no more fingerprints can meet on a variant than one fingerprint emits: 65 at rad
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations, repeat
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.llm.components import connected_components
-from shelfrank.llm.corpus import number_rows, row_key, take_rows, text_or_empty
+from shelfrank.llm.corpus import in_parts, number_rows, row_key, take_rows, text_or_empty
 from shelfrank.operators.relational import lookup
 
 SHINGLE_SEED = 42
@@ -25,19 +25,26 @@ SHINGLE_SEED = 42
 # Radius 4 emits 2,081 variants per fingerprint, and radius 5 would emit 43,745.
 MAX_RADIUS = 4
 
-_SHINGLES_AT_ONCE = 65_536
+
+def _shingle_runs(text: bytes, shingle_words: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """All shingles of a text, part by part."""
+    words: list[bytes] = []
+    n_words = 0
+    for part in in_parts(text):
+        fresh = part.lower().split()
+        words, n_words = words[max(len(words) - shingle_words + 1, 0) :] + fresh, n_words + len(fresh)
+        yield zip(*(words[start:] for start in range(shingle_words)))
+    if 0 < n_words < shingle_words:
+        yield [words]
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
     """The signed 64-bit number whose bits are set in the XXH64 of over half of the text's shingles."""
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    n_shingles = len(words) - width + 1 if words else 0
-    votes = np.zeros(64, np.int64)
-    for first in range(0, n_shingles, _SHINGLES_AT_ONCE):
-        windows = zip(*(words[start : start + _SHINGLES_AT_ONCE] for start in range(first, first + width)))
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, windows), repeat(SHINGLE_SEED)), ">u8")
+    votes, n_shingles = np.zeros(64, np.int64), 0
+    for shingles in _shingle_runs(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(SHINGLE_SEED)), ">u8")
         votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
+        n_shingles += len(hashes)
     return int.from_bytes(np.packbits(2 * votes > n_shingles).tobytes(), "big", signed=True)
 
 

@@ -31,7 +31,11 @@ def plain_counts(text) -> tuple:
 @settings(max_examples=300, deadline=None, derandomize=True)
 @given(st.lists(st.sampled_from([*"aé😀#< \n\r\x0b\x1c\xa0", "a a a ", "b c d e f\n"]), max_size=40).map("".join))
 def test_counts_match_their_definitions(text):
-    assert measure(text)[:5] == plain_counts(text)
+    whole = measure(text)
+    assert whole[:5] == plain_counts(text)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("shelfrank.llm.corpus._PART_BYTES", 3)
+        assert measure(text) == whole
 
 
 def test_unlabelled_documents_are_judged_by_what_the_labels_teach(spark, stored):
@@ -64,6 +68,19 @@ def test_trees_learn_an_interaction():
     assert np.mean((trees.chances(features[3_000:]) > 0.5) == labels[3_000:]) > 0.97
 
 
+def test_flat_arrays_score_like_walking_each_tree():
+    features = np.random.default_rng(2).random((300, 4)).round(1)
+    trees = BoostedTrees.fit(features, (features[:, 0] * features[:, 1] > features[:, 2]).astype(float), [1, 0, -1, 0])
+
+    def leaf_value(node, row):
+        if trees.left[node] == node:
+            return trees.value[node]
+        return leaf_value((trees.left if row[trees.feature[node]] <= trees.threshold[node] else trees.right)[node], row)
+
+    log_odds = np.array([trees.prior + sum(leaf_value(root, row) for root in trees.roots) for row in features])
+    np.testing.assert_allclose(trees.chances(features), 1 / (1 + np.exp(-log_odds)), atol=1e-12)
+
+
 @pytest.mark.parametrize("direction", [1, -1])
 def test_constraints_hold_where_the_data_breaks_them(direction):
     rng = np.random.default_rng(1)

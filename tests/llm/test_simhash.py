@@ -7,7 +7,7 @@ import xxhash
 
 from shelfrank.llm import find_near_duplicates, jobs
 from shelfrank.llm.components import connected_components
-from shelfrank.llm.simhash import fingerprint_links
+from shelfrank.llm.simhash import fingerprint, fingerprint_links
 from shelfrank.operators.relational import small_table
 from tests.llm.corpora import awkward_rows, corpus, prose
 
@@ -51,6 +51,13 @@ def test_the_report_matches_brute_force(spark, stored):
     assert report.dtypes[:3] == [("doc_id", "bigint"), ("fingerprint", "string"), ("component_id", "bigint")]
 
 
+@pytest.mark.parametrize("part_bytes", [1, 4, 50])
+def test_a_fingerprint_does_not_depend_on_where_a_long_text_is_parted(monkeypatch, part_bytes):
+    monkeypatch.setattr("shelfrank.llm.corpus._PART_BYTES", part_bytes)
+    for text in ("", "   ", "One", "one      two   ", "a b c", "a b c d" + " " * 60, prose(1, 200)):
+        assert fingerprint(text.encode(), 3) % 2**64 == plain_fingerprint(text)
+
+
 @pytest.mark.parametrize("radius", [0, 1, 2, 3])
 def test_links_connect_what_all_close_pairs_connect(spark, radius):
     rng = random.Random(radius)
