@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.corpus import text_or_empty
-from shelfrank.operators.ordering import with_group_position
+from shelfrank.operators.ordering import with_group_position, with_position
 from shelfrank.operators.relational import lookup, stack
 from shelfrank.operators.tiles import pieces_needed
 from shelfrank.session import materialize
@@ -62,6 +62,15 @@ def _totals(rows: DataFrame, depths: range) -> DataFrame:
     )
 
 
+def _unpacked(placed: DataFrame, column: str) -> DataFrame:
+    """The documents' own columns, and then their shard under a name that none of those has any longer."""
+    names, spare = placed.select("row.*").columns, column
+    while spare.lower() in map(str.lower, names):
+        spare += "_"
+    renamed = (spare if name.lower() == column.lower() else name for name in names)
+    return placed.select("row.*", "shard").toDF(*renamed, column)
+
+
 @dataclass(frozen=True)
 class ShardDirectory:
     """The buckets of a corpus, as rows (bucket, depth, n_docs, n_bytes, largest). Empty buckets are not listed."""
@@ -96,43 +105,52 @@ class ShardDirectory:
             rows = materialize(lookup(rows, unsettled, "bucket", "left_semi"))
         return cls(materialize(stack(settled).drop("low", "high")), max_bytes)
 
-    def assign(self, docs: DataFrame) -> DataFrame:
-        """The ``docs`` that the directory was built from, with a ``shard`` column that replaces any of that name.
+    def assign(self, docs: DataFrame, column: str = "shard") -> DataFrame:
+        """The ``docs`` that the directory was built from, with their shard in ``column``.
 
+        An input column of that name is kept, with as many underscores after its name as make it unique.
         A shard is named ``b`` plus its prefix, such as ``b0110``. Rows equal in id and text share a hash; when they
         outgrow a shard they run over into ``b0110-1``, ``b0110-2`` and so on. Only a single text above the limit
         makes a larger shard, which holds nothing else. Null ids hash like any other, and null texts count 0 bytes.
         """
+        return _unpacked(self._placed(docs)[0], column)
+
+    def _placed(self, docs: DataFrame) -> tuple[DataFrame, int]:
+        """(row, shard, shard_no), and the number of shards, which are numbered from 0."""
         overflows = (F.col("n_bytes") > self.max_bytes) & (F.col("n_docs") > 1)
-        summary = self.buckets.agg(F.collect_set("depth"), F.count("*"), F.count_if(overflows))
-        depths, n_buckets, n_overflows = summary.first()
         page_rows = F.when(overflows, F.greatest(F.floor(self.max_bytes / F.col("largest")), F.lit(1)))
-        directory = self.buckets.select("bucket", page_rows.alias("page_rows"))
+        n_pages = F.coalesce(F.ceil(F.col("n_docs") / page_rows), F.lit(1))
+        summary = self.buckets.agg(F.collect_set("depth"), F.count("*"), F.count_if(overflows), F.sum(n_pages))
+        depths, n_buckets, n_overflows, n_shards = summary.first()
+        sized = self.buckets.select("bucket", page_rows.alias("page_rows"), n_pages.alias("n_pages"))
+        directory = with_position(sized, ["bucket"], "n_pages").withColumnRenamed("position", "shard_no")
 
         def probe(hashed: DataFrame, table: DataFrame) -> DataFrame:
             at_depths = hashed.withColumn("depth", F.explode(F.lit(sorted(depths) or [0])))
             return lookup(at_depths.withColumn("bucket", _bucket("hash")), table, "bucket").drop("depth")
 
-        rows = docs.drop("shard").select(F.struct("*").alias("row"), shard_hash().alias("hash"))
+        rows = docs.select(F.struct("*").alias("row"), shard_hash().alias("hash"))
         if n_buckets <= _BROADCAST_BUCKETS:
             placed = probe(rows, F.broadcast(directory))
         else:
             placed = lookup(rows, probe(rows.select("hash").distinct(), directory), "hash")
 
         name = F.concat(F.lit("b"), F.substring(F.bin("bucket"), 2, _HASH_BITS))
-        named = placed.where("page_rows IS NULL").select("row", name.alias("shard"))
+        named = placed.where("page_rows IS NULL").select("row", name.alias("shard"), "shard_no")
         if n_overflows:
             copies = placed.where("page_rows IS NOT NULL").withColumn("row_no", F.monotonically_increasing_id())
-            page = F.expr("nullif(position div page_rows, 0)")
+            page = F.expr("position div page_rows")
             paged = with_group_position(materialize(copies), ["bucket"], ["row_no"])
-            named = named.union(paged.select("row", F.concat_ws("-", name, page)))
-        return named.select("row.*", "shard")
+            page_name = F.concat_ws("-", name, F.nullif(page, F.lit(0)))
+            named = named.union(paged.select("row", page_name, F.col("shard_no") + page))
+        return named, n_shards or 0
 
-    def write(self, docs: DataFrame, folder: str) -> DataFrame:
-        """Write one Parquet file per shard, under ``<folder>/shard=<name>``, and return the rows as read back.
+    def write(self, docs: DataFrame, folder: str, column: str = "shard") -> DataFrame:
+        """Write one Parquet file per shard, under ``<folder>/<column>=<name>``, and return the rows as read back.
 
-        The folder must not exist yet.
+        Every shard is written by a task of its own. The folder must not exist yet.
         """
-        assigned = self.assign(docs)
-        assigned.repartition("shard").write.partitionBy("shard").parquet(folder, compression="zstd")
+        placed, n_shards = self._placed(docs)
+        assigned = _unpacked(placed.repartitionById(max(n_shards, 1), F.col("shard_no").cast("int")), column)
+        assigned.write.partitionBy(column).parquet(folder, compression="zstd")
         return docs.sparkSession.read.schema(assigned.schema).parquet(folder)

@@ -28,6 +28,7 @@ def test_only_oversized_buckets_split(spark, monkeypatch):
     assert max(map(len, expected.values())) > 10
     directory = ShardDirectory.build(docs, 400)
     assert bag(directory.assign(docs), "doc_id", "shard") == Counter(expected.items())
+    assert set(bag(directory.assign(docs), "shard_")) == set(bag(directory.assign(docs, "part"), "shard")) == {(7,)}
     assert directory.buckets.count() == len(set(expected.values()))
     monkeypatch.setattr(sharding, "_BROADCAST_BUCKETS", 0)
     assert bag(directory.assign(docs), "doc_id", "shard") == Counter(expected.items())
@@ -45,7 +46,8 @@ def test_written_shards_hold_every_row_and_fit_despite_hot_ids(spark, stored, tm
 
     store = TableStore(spark, output)
     assert bag(store.read("shards").drop("shard", "notes")) == bag(docs.drop("notes"))
-    files = Path(store.location("shards").removeprefix("file:")).glob("shard=*/*.parquet")
+    files = list(Path(store.location("shards").removeprefix("file:")).glob("shard=*/*.parquet"))
+    assert len({file.name.split("-")[1] for file in files}) == len(shards)
     assert sorted(file.parent.name for file in files) == sorted(f"shard={name}" for name in shards)
 
 
