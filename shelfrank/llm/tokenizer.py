@@ -4,6 +4,7 @@ A BPE tokenizer splits a text by a pattern and never merges across the splits. `
 is certain to split too, so the ids of a text are exactly the ids of its parts in a row. Ordinary words and their
 punctuation come out as single pre-tokens; anything unusual stays together and is left to the tokenizer.
 A SentencePiece model is certain to split only before spaces, so ``cut_at_spaces`` does the same for it.
+Each library is imported only when a file of its kind is loaded, so the other operators work without it.
 """
 
 from __future__ import annotations
@@ -19,8 +20,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 # The pattern of tokenizers that keep words, digits and punctuation and drop the white space between them.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -99,6 +98,8 @@ class PreTokenEncoder:
     """Gives the ids of one pre-token. Special strings in it count as their tokens, and none are added."""
 
     def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -118,6 +119,8 @@ class SentencePieceEncoder:
     """Gives the ids of one pre-token of ``cut_at_spaces``. Special strings are ordinary text, and none are added."""
 
     def __init__(self, model: bytes):
+        from sentencepiece import SentencePieceProcessor
+
         self.processor = SentencePieceProcessor(model_proto=model)
 
     def __call__(self, pre_token: str) -> list[int]:

@@ -4,6 +4,8 @@ import pytest
 
 import corpus_pipeline
 from shelfrank import TableStore
+from shelfrank.llm import stages
+from shelfrank.llm.corpus import BATCH_BYTES_SETTING
 from tests.llm.corpora import awkward_rows, bag, corpus, prose
 from tests.llm.test_tokens import library_ids
 from tests.support import stop_before_writing
@@ -44,17 +46,28 @@ def test_each_stage_acts_on_what_the_last_one_kept_across_a_stop(spark, stored,
     assert Counter(piece.doc_id for piece in pieces if piece.piece == 0) == ids(mixed)
 
 
+def test_a_very_long_text_and_a_thousand_labels_pass_through_all_stages(spark, stored):
+    long = (906, prose("long", 70_000), "north", "a")
+    junk = [(1_000 + no, prose(-no, 30, "east"), f"label {no}", "c") for no in range(1_000)]
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    pieces = corpus_pipeline.run(spark, stored(documents=corpus(spark, [*CLEAN, long, long, *junk])))
+    per_copy = pieces.where("doc_id = 906").groupBy("copy_no").sum("length").collect()
+    assert sorted(per_copy) == [(copy, len(library_ids("byte_bpe_50k.json", long[1])) + 1) for copy in (0, 1)]
+    assert pieces.where("doc_id >= 1000").count() > 100
+    assert spark.conf.get(BATCH_BYTES_SETTING, None) is None
+
+
 def test_an_empty_table_passes_through_all_stages(spark, stored):
     assert corpus_pipeline.run(spark, stored(documents=corpus(spark, []))).collect() == []
 
 
 def test_near_dedup_alone_keeps_one_wordless_text_and_one_of_a_repeated_row(spark):
-    kept = corpus_pipeline.near_dedup(spark, corpus(spark, awkward_rows()), "unused")
+    kept = stages.near_dedup(spark, corpus(spark, awkward_rows()), "unused")
     assert bag(kept, "doc_id") == Counter(zip([901, None, None, 904, 905, 905, 906, 907, 908]))
 
 
 def test_mixing_alone_takes_no_wordless_text_and_no_row_more_than_twice(spark):
     docs = corpus(spark, awkward_rows())
-    mixed = corpus_pipeline.mix(spark, docs, "unused")
+    mixed = stages.mix(spark, docs, "unused")
     given, taken = (bag(rows, "doc_id", "text", "source") for rows in (docs, mixed))
     assert taken <= given + given and {row[0] for row in taken} == {None, 904, 905, 906, 907, 908}

@@ -72,5 +72,12 @@ def test_ownership_tells_examples_from_live_credentials(spark):
     assert all((span.start, span.end) == (2, 2 + len(list(holders)[doc_id])) for doc_id, (span,) in found)
 
 
+def test_the_report_adds_a_key_that_one_owner_holds_but_not_one_that_many_do(spark, stored):
+    own, copied = vendor_key("own"), vendor_key("manual")
+    rows = [(0, f"use {own} or {copied}", None, "ann"), (1, copied, None, "bob"), (2, copied, None, "cyd")]
+    report = jobs.secret_report(spark, stored(documents=corpus(spark, rows)))
+    assert set(bag(report, "doc_id", "spans")) == {(0, f"vendor:4:{4 + len(own)}"), (1, ""), (2, "")}
+
+
 def test_an_empty_table_gives_no_rows(spark, stored):
     assert jobs.secret_report(spark, stored(documents=corpus(spark, []))).collect() == []
