@@ -1,76 +1,23 @@
 """From raw documents to packed training sequences: filter by language, drop copies, mix the sources and pack.
 
-A stage takes (spark, docs, data_dir) and works on all that the stage before it kept. All but the last return the
-columns of their input, whatever further ones it has. Null ids, sources and languages pass like any others, and a null
-text counts as empty. A stage gives an empty table for an empty one. Ties are settled as the operators describe.
-The stages that read texts in Python lower the session's Arrow batch size, unless one has been set.
+``shelfrank.llm.stages`` says what each stage does with nulls, long texts, ties, repeated rows and further columns.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.llm import (
-    LanguageIdentifier,
-    cycled_weights,
-    drop_exact_duplicates,
-    drop_near_duplicates,
-    mix_sources,
-    pack_documents,
-)
-from shelfrank.llm.corpus import use_small_batches
-from shelfrank.llm.jobs import MAX_EPOCHS, MIX_VOLUME, PACKING_TOKENIZER, SEQUENCE_TOKENS, WEIGHT_CYCLE
-from shelfrank.sources.store import TableStore
-
-
-def language_id(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn the languages from ``lang``, and drop the texts that have no letter or are far from all of them."""
-    use_small_batches(spark)
-    return LanguageIdentifier.fit(docs).drop_rejected(docs)
-
-
-def exact_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row of all whose texts are equal but for blanks, so also one of a repeated row."""
-    return drop_exact_duplicates(docs)
-
-
-def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each group that close SimHash fingerprints link."""
-    use_small_batches(spark)
-    return drop_near_duplicates(docs, shingle_words=3, radius=2)
-
-
-def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents so that the sources meet their targets. A repeat keeps its id."""
-    return mix_sources(docs, cycled_weights(docs, WEIGHT_CYCLE), MIX_VOLUME, MAX_EPOCHS).select_from(docs)
-
-
-def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every piece of every row, repeats included, in a training sequence."""
-    use_small_batches(spark)
-    return pack_documents(docs, PACKING_TOKENIZER, SEQUENCE_TOKENS)
-
+from shelfrank.llm import stages
 
 STAGES = [
-    ("language_id", language_id),
-    ("exact_dedup", exact_dedup),
-    ("near_dedup", near_dedup),
-    ("mix", mix),
-    ("pack", pack),
+    ("language_id", stages.language_id),
+    ("exact_dedup", stages.exact_dedup),
+    ("near_dedup", stages.near_dedup),
+    ("mix", stages.mix),
+    ("pack", stages.pack),
 ]
 
 
 def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``<data_dir>/documents.parquet``, and return the last one's result.
-
-    Each result is written as Parquet under its stage's name and read again by the next stage. A rerun on the same
-    ``output_dir`` resumes after the last finished stage, and is refused if the documents have changed.
-    """
-    docs, store = spark.read.parquet(f"{data_dir}/documents.parquet"), TableStore(spark, output_dir)
-    if output_dir:
-        store.claim([docs])
-    for name, stage in STAGES:
-        docs = store.once(name, partial(stage, spark, docs, data_dir))
-    return docs
+    """Apply the stages to the documents, each result being written as Parquet and read again. A rerun resumes."""
+    return stages.run_stages(spark, STAGES, data_dir, output_dir)
