@@ -20,7 +20,7 @@ _MOST_QUERIES_AT_ONCE = 512
 _BOUNDS_TRIED_PER_PLACE = 4
 
 # Scores that are this close may be equal once they are rounded.
-_ROUNDING_MARGIN = 2e-9
+ROUNDING_MARGIN = 2e-9
 
 # The pairs of a block that can make a list, as (row, column, rounded true score).
 _Candidates = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -75,7 +75,7 @@ def best_per_row(
     return close[listed], ranks[listed]
 
 
-def _kth_best_at_least(scores: np.ndarray, k: np.ndarray) -> np.ndarray:
+def kth_best_at_least(scores: np.ndarray, k: np.ndarray) -> np.ndarray:
     """The k-th best of the maxima of column groups: a close lower bound that is far cheaper than a sort."""
     n_rows, n_columns = scores.shape
     groups = min(n_columns, max(256, 8 * int(k.max())))
@@ -84,7 +84,7 @@ def _kth_best_at_least(scores: np.ndarray, k: np.ndarray) -> np.ndarray:
 
 
 def _reaching(scores: np.ndarray, cut: np.ndarray) -> np.ndarray:
-    return scores >= (cut - _ROUNDING_MARGIN)[:, None]
+    return scores >= (cut - ROUNDING_MARGIN)[:, None]
 
 
 def _places(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +92,7 @@ def _places(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _by_score(scores: np.ndarray, targets: np.ndarray, k: np.ndarray, floors: np.ndarray) -> _Candidates:
-    close = _reaching(scores, np.maximum(_kth_best_at_least(scores, k), floors))
+    close = _reaching(scores, np.maximum(kth_best_at_least(scores, k), floors))
     # A tie at the cut can span most of a row, and is thinned where it lies.
     crowd = len(targets) // 8
     if np.count_nonzero(close) > crowd + 2 * k.sum():
@@ -102,17 +102,28 @@ def _by_score(scores: np.ndarray, targets: np.ndarray, k: np.ndarray, floors: np
     return rows, columns, rounded(scores[rows, columns])
 
 
-def _by_bound(bounds: np.ndarray, chunk: np.ndarray, refine: Refine, k: np.ndarray, floors: np.ndarray) -> _Candidates:
+def by_bound(bounds: np.ndarray, chunk: np.ndarray, refine: Refine, k: np.ndarray, floors: np.ndarray) -> _Candidates:
+    """The pairs of a block of upper bounds that can make a list, with their true scores. It uses up ``bounds``."""
+
     def refined_down_to(cut: np.ndarray) -> _Candidates:
         rows, columns = _places(_reaching(bounds, np.maximum(cut, floors)))
         return rows, columns, rounded(refine(chunk[rows], columns))
 
     # The true scores behind the highest bounds say how low a bound can be and still matter.
-    rows, columns, scores = refined_down_to(_kth_best_at_least(bounds, _BOUNDS_TRIED_PER_PLACE * k))
+    rows, columns, scores = refined_down_to(kth_best_at_least(bounds, _BOUNDS_TRIED_PER_PLACE * k))
     best, ranks = best_per_row(rows, columns, scores, k)
     last, cut = best[ranks == k[rows[best]]], floors.copy()
     cut[rows[last]] = scores[last]
-    return refined_down_to(cut)
+    bounds[rows, columns] = -np.inf
+    rows, columns, scores = map(np.append, (rows, columns, scores), refined_down_to(cut))
+    by_row = np.argsort(rows, kind="stable")
+    return rows[by_row], columns[by_row], scores[by_row]
+
+
+def floors_of(queries: pa.Table) -> np.ndarray:
+    """Each query's ``floor``, or the lowest finite number if it has none."""
+    lowest = np.full(len(queries), np.finfo(float).min)
+    return np.fmax(numbers(queries["floor"]), lowest) if "floor" in queries.column_names else lowest
 
 
 def rank_scored_tile(
@@ -127,9 +138,7 @@ def rank_scored_tile(
         return
     targets = targets.sort_by("target_id")
     query_ids, target_ids = queries["query_id"].combine_chunks(), targets["target_id"].combine_chunks()
-    k, floors = numbers(queries["k"]).astype(np.int64), np.full(len(queries), np.finfo(float).min)
-    if "floor" in queries.column_names:
-        floors = np.fmax(numbers(queries["floor"]), floors)
+    k, floors = numbers(queries["k"]).astype(np.int64), floors_of(queries)
     if hidden is not None:
         places = locate(hidden["query_id"], query_ids), locate(hidden["target_id"], target_ids)
         masked = SparseRows(len(queries), *places)
@@ -145,7 +154,7 @@ def rank_scored_tile(
                 rows, hidden_targets, _ = masked.gather(chunk)
                 scores[rows, column_of[hidden_targets]] = -np.inf
             if scoring.refine:
-                rows, columns, values = _by_bound(scores, chunk, scoring.refine, k[chunk], floors[chunk])
+                rows, columns, values = by_bound(scores, chunk, scoring.refine, k[chunk], floors[chunk])
             else:
                 rows, columns, values = _by_score(scores, target_in, k[chunk], floors[chunk])
             best, ranks = best_per_row(rows, target_in[columns], values, k[chunk])

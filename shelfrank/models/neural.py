@@ -16,11 +16,13 @@ from shelfrank.functions.hashing import DEFAULT_SEED
 from shelfrank.kernels import network
 from shelfrank.kernels.arrays import from_lists
 from shelfrank.kernels.network import Layers, NetworkSettings
+from shelfrank.kernels.network_blocks import rank_network_tile
 from shelfrank.kernels.network_search import network_scorer
 from shelfrank.kernels.shard import PRODUCT, USER, Shard
 from shelfrank.models.base import ReadTable, SingleModel, known_or_neutral
 from shelfrank.models.factors import no_factors, with_factors
 from shelfrank.operators.asks import AUDITED_QUERIES, Approximation, Asks
+from shelfrank.operators.network_search import leaders_first
 from shelfrank.operators.ratings import PAIR, Ratings
 from shelfrank.operators.relational import small_table, stack_labelled
 from shelfrank.operators.shards import ShardedRatings
@@ -56,6 +58,10 @@ class NeuralCF(SingleModel):
 
     name = "Neural-CF"
 
+    @classmethod
+    def table_keys(cls) -> dict[str, Column | str]:
+        return {_WEIGHTS_TABLE: F.when(F.col("tensor").startswith(USER), F.col("row_key"))}
+
     @classmethod
     def fit(cls, interactions: DataFrame | Ratings, products: DataFrame | None = None, **options) -> Self:
         """``options`` are the fields of ``NetworkSettings``."""
@@ -103,10 +109,11 @@ class NeuralCF(SingleModel):
             self.ratings.shape.n_products,
             {"network": partial(network_scorer, self.layers)},
             hidden=hidden,
+            kernel=partial(rank_network_tile, self.layers),
         )
         if self.approximation:
             return replace(search, index=partial(_likely_cells, self.layers)).approximate(self.approximation)
-        return search.exact()
+        return leaders_first(search, self.layers) if search.worth_pruning else search.exact()
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         layers = self.layers

@@ -8,7 +8,7 @@ promising cells, and then only those whose bound could still beat its k-th match
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
@@ -64,7 +64,7 @@ class TileSearch:
     The rows of ``asks`` and of ``targets``, by target_id, hold what the scorers read. Sparse vectors that are too
     wide for one row are given as (vector_id, feature, value) in ``entries``, and a tile is sent only the features
     that its targets have. ``hidden`` holds the (query_id, target_id) that must not be listed. ``index`` groups the
-    targets into cells of a given size; it needs a single scorer.
+    targets into cells of a given size; it needs a single scorer. A ``kernel`` ranks the tiles in place of the scorers.
     """
 
     asks: Asks
@@ -74,17 +74,25 @@ class TileSearch:
     entries: DataFrame | None = None
     hidden: DataFrame | None = None
     index: Callable[[DataFrame, int], Cells] | None = None
+    kernel: Callable[..., Iterable[dict]] | None = None
 
-    def exact(self) -> DataFrame:
-        """The true lists.
+    @property
+    def worth_pruning(self) -> bool:
+        """Whether it pays to send a query to several cells.
 
-        Pruning sends a query to several cells. That does not pay while few pairs are scored, or while all
-        targets fit one tile, so that each query would otherwise travel only once.
+        It does not while few pairs are scored, or while all targets fit one tile, so that each query travels only once.
         """
-        few_pairs = self.asks.n_queries * self.n_targets <= self._limits.unpruned_pairs
-        if self.index is None or few_pairs or self.n_targets <= self._limits.tile_targets:
-            return self._on_grid(self._limits.tile_targets)
-        return self.exact_by_index()
+        many_pairs = self.asks.n_queries * self.n_targets > self._limits.unpruned_pairs
+        return many_pairs and self.n_targets > self._limits.tile_targets
+
+    def exact(self) -> DataFrame:
+        """The true lists."""
+        return self.exact_by_index() if self.index and self.worth_pruning else self._on_grid(self._limits.tile_targets)
+
+    def exact_after(self, leaders: DataFrame, n_leaders: int, others: Cells) -> DataFrame:
+        """The true lists: every query meets the ``leaders``, and then only the cells that could still change its list."""
+        found = replace(self, targets=leaders, n_targets=n_leaders)._on_grid(self._limits.tile_targets)
+        return self._completed(others, materialize(found))
 
     def exact_by_index(self) -> DataFrame:
         """The true lists, sending each query only to the cells that can hold one of its matches."""
@@ -117,14 +125,14 @@ class TileSearch:
         return TaskSizes.of(self._spark)
 
     @property
-    def _cell_size(self) -> int:
+    def cell_size(self) -> int:
         """Near the square root, which balances work on summaries against work in cells, but worth a visit."""
         worth_a_visit = min(_TARGETS_WORTH_A_VISIT, self.n_targets // _FEWEST_CELLS)
         return min(self._limits.tile_targets, max(4 * math.isqrt(self.n_targets) + 1, worth_a_visit))
 
     def _indexed(self) -> tuple[TileSearch, Cells]:
         """The search with its asks stored, because pruning reads them several times, and the targets' cells."""
-        jobs = {"asks": partial(Asks.of, self.asks.rows), "cells": partial(self.index, self.targets, self._cell_size)}
+        jobs = {"asks": partial(Asks.of, self.asks.rows), "cells": partial(self.index, self.targets, self.cell_size)}
         asks, cells = run_together(self._spark, jobs).values()
         return replace(self, asks=asks), cells
 
@@ -139,6 +147,11 @@ class TileSearch:
         """Search the most promising cells, then every other cell that could change a list, or only a short list."""
         visited, n_visits = _stored_visits(self._ranked_cells(cells, cells.guide, n_probes))
         found = materialize(self.asks.best_of(self._in_cells(cells, visited, n_visits), "measure"))
+        return self._completed(cells, found, visited, short_only)
+
+    def _completed(
+        self, cells: Cells, found: DataFrame, visited: DataFrame | None = None, short_only: bool = False
+    ) -> DataFrame:
         last = found.where(F.col("rank") == F.col("k")).selectExpr("query_id", "score AS floor", "target_id AS last_id")
         with_floors = self.asks.rows.join(last, "query_id", "left")
         again = replace(self, asks=Asks.of(with_floors.where(F.col("floor").isNull()) if short_only else with_floors))
@@ -149,8 +162,9 @@ class TileSearch:
             again._ranked_cells(cells, cells.ceiling, cells.n_cells)
             .join(again.asks.rows.select("query_id", "floor", "last_id"), "query_id")
             .where(F.col("floor").isNull() | ~loses_tie)
-            .join(visited, ["query_id", "cell"], "left_anti")
         )
+        if visited is not None:
+            remaining = remaining.join(visited, ["query_id", "cell"], "left_anti")
         return self.asks.best_of(found.unionByName(again._in_cells(cells, *_stored_visits(remaining))), "measure")
 
     def _on_grid(self, stripe_size: int) -> DataFrame:
@@ -191,7 +205,7 @@ class TileSearch:
             f"measure string, query_id {type_of(self.asks.rows, 'query_id')}, k bigint, "
             f"target_id {type_of(self.targets, 'target_id')}, score double, rank int"
         )
-        return apply_per_tile(partial(rank_scored_tile, dict(self.scorers)), schema, n_tiles, **parts)
+        return apply_per_tile(self.kernel or partial(rank_scored_tile, dict(self.scorers)), schema, n_tiles, **parts)
 
 
 def _stored_visits(visits: DataFrame) -> tuple[DataFrame, int]:

@@ -4,11 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank import NeuralCF, TableStore, read_table
-from shelfrank.kernels import network
+from shelfrank.kernels import network, network_blocks
+from shelfrank.kernels.arrays import from_lists, to_lists
 from shelfrank.kernels.network_search import network_scorer
 from shelfrank.operators.feedback import distinct_events
 from shelfrank.operators.ratings import PAIR, valid_ratings
 from shelfrank.operators.relational import small_table
+from tests import support
 from tests.support import (
     assert_near_best,
     assert_same_rows,
@@ -50,6 +52,36 @@ def test_the_bound_that_skips_pairs_is_never_below_the_network(spread):
     assert np.all(scoring.block(np.arange(20)).ravel() >= truth - 1e-12)
 
 
+def vector_table(key: str, vectors: np.ndarray, **columns) -> pa.Table:
+    return pa.table({key: np.arange(len(vectors)), "vector": to_lists(vectors), **columns})
+
+
+def all_ratings(layers, users: np.ndarray, products: np.ndarray) -> np.ndarray:
+    outputs = [network.forward(layers, np.tile(user, (len(products), 1)), products)[0] for user in users]
+    return network.to_rating(np.array(outputs))
+
+
+@pytest.mark.parametrize("spread", [0.0, 0.01, 0.3, 5.0])
+def test_bounds_over_blocks_of_users_lose_no_product(spread):
+    settings, random = network.NetworkSettings(n_factors=4, hidden=(9, 7, 5)), np.random.default_rng(2)
+    layers = settings.layers(3 * network.initial_layers(settings, 4.0)[0])
+    users = random.normal(size=(120, 1)) * random.normal(size=8) + 0.05 * random.normal(size=(120, 8))
+    products = spread * random.normal(size=(2_300, 8)) * random.random((2_300, 1))
+    stars, k = all_ratings(layers, users, products), random.choice([1, 3, 10, 10, 400], 120)
+    seen = random.random(stars.shape) < random.choice([0, 0.01, 0.9, 1], (120, 1))
+    floors = np.where(np.arange(120) % 3, -np.inf, stars.round(9).max(axis=1))
+    queries = vector_table("query_id", users, k=k, floor=pa.array(floors, mask=np.isinf(floors)))
+    hidden = pa.table(list(np.nonzero(seen)), ["query_id", "target_id"])
+    (found,) = network_blocks.rank_network_tile(layers, queries, vector_table("target_id", products), hidden)
+    rows = zip(*pa.table(found).select(["query_id", "rank", "target_id", "score"]).to_pydict().values())
+    best = best_unseen(range(120), range(2_300), stars, seen, 400)
+    assert_same_rows(list(rows), [row for row in best if row[1] <= k[row[0]] and row[3] >= floors[row[0]]])
+
+    cells = pa.Table.from_pylist([network_blocks.cell_shape(layers, own) for own in np.split(products, 23)])
+    ceilings = network_blocks.cell_ceilings(layers, queries, cells, None).block(np.arange(120))
+    assert np.all(ceilings >= stars.reshape(120, 23, 100).max(axis=2))
+
+
 @pytest.fixture(scope="module")
 def trained(spark, shop_dir):
     return NeuralCF.fit(read_table(spark, shop_dir, "interactions"))
@@ -138,3 +170,36 @@ def test_approximate_lists_are_nearly_the_best_and_score_part_of_the_pairs(store
     assert len(found) == 10 * len(users)
     assert_near_best(found, best_unseen(users, products, stars, matrix > 0), truth, 0.93)
     assert 0 < sum(pairs.count() for pairs in passes) / matrix.size < 0.4
+
+
+def test_the_share_of_pairs_that_a_tile_scores_falls_as_the_catalog_grows(trained_on_full_shards, monkeypatch):
+    model, n_pairs, contenders = trained_on_full_shards, [], network_blocks._Tier.contenders
+    users = from_lists(model.user_factors.orderBy("user_id").toArrow()["factors"])[:2_000]
+    products = from_lists(model.product_factors.orderBy(F.xxhash64("product_id")).toArrow()["factors"])
+
+    def counted(*arguments):
+        found = contenders(*arguments)
+        n_pairs[-1] += found[1].size
+        return found
+
+    monkeypatch.setattr(network_blocks._Tier, "contenders", counted)
+    queries, sizes = vector_table("query_id", users, k=np.full(len(users), 10)), np.array([400, 1_600, 6_400])
+    for size in sizes:
+        n_pairs.append(0)
+        list(network_blocks.rank_network_tile(model.layers, queries, vector_table("target_id", products[:size])))
+    shares = n_pairs / (sizes * len(users))
+    assert np.all(shares[1:] < 0.8 * shares[:-1]) and shares[-1] < 0.35
+
+
+def test_lists_stay_exact_when_users_go_only_to_the_leaders_and_some_cells(
+    spark, trained_on_full_shards, monkeypatch, scalable_plans
+):
+    model, passes = trained_on_full_shards, record_cell_visits(monkeypatch)
+    with support.settings(spark, {"spark.shelfrank.unpruned_pairs": 1, "spark.shelfrank.tile_targets": 700}):
+        lists = model.recommend(model.known_users).where("xxhash64(user_id) % 40 = 0").drop("personalized")
+    sides = model.user_factors.where("xxhash64(user_id) % 40 = 0"), model.product_factors
+    (users, ours), (products, theirs) = (zip(*sorted(side.collect())) for side in sides)
+    rated = set(model.ratings.cells.where(F.col("user_id").isin(*users)).select(*PAIR).collect())
+    seen = np.array([[(user, product) in rated for product in products] for user in users])
+    assert_same_rows(lists, best_unseen(users, products, all_ratings(model.layers, ours, np.array(theirs)), seen))
+    assert 0 < passes[0].count() / (model.ratings.shape.n_users * len(products)) < 0.5
