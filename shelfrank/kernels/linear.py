@@ -5,7 +5,6 @@ from __future__ import annotations
 import numpy as np
 
 _DEPENDENT = 1e-12
-_SWEEPS = 10
 
 
 def orthonormalizer(gram: np.ndarray) -> np.ndarray:
@@ -23,13 +22,13 @@ def orthonormalizer(gram: np.ndarray) -> np.ndarray:
     return basis
 
 
-def nonnegative_least_squares(gram: np.ndarray, products: np.ndarray) -> np.ndarray:
-    """Row by row, the w >= 0 that brings w H' closest to m, given H' H and m H.
+def descend(gram: np.ndarray, n_sweeps: int, factors: np.ndarray, products: np.ndarray) -> np.ndarray:
+    """Row by row, move w >= 0 so that w H' comes closer to m, given H' H and m H.
 
-    Starts from the clipped free solution and sweeps the coordinates (HALS; Cichocki and Phan, 2009).
+    A sweep sets each coordinate in turn to its best value (HALS; Cichocki and Phan, 2009).
     """
-    factors = np.maximum(np.linalg.pinv(gram, rcond=1e-10, hermitian=True) @ products.T, 0)
-    for _ in range(_SWEEPS):
+    factors = factors.T.copy()
+    for _ in range(n_sweeps):
         for j in np.flatnonzero(np.diag(gram) > 0):
             factors[j] = np.maximum(factors[j] + (products[:, j] - gram[j] @ factors) / gram[j, j], 0)
     return factors.T

@@ -83,6 +83,9 @@ Step = Callable[[Shard], dict[str, np.ndarray]]
 # Maps a block of summed vectors to new ones. It gets their ids, to seed random draws with.
 Finish = Callable[[np.ndarray, pa.Array], np.ndarray]
 
+# Maps a block's current vectors and their sums to new vectors.
+Update = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 def run_step(step: Step, packed: pa.Table, vectors: pa.Table | None = None) -> Iterator[dict]:
     """A step's results for one shard, each marked as sent by it."""
@@ -118,6 +121,14 @@ def add_by_id(finish: Finish | None, rows: pa.Table) -> Iterator[dict]:
     yield _summary_row(number, gram_of(vectors))
 
 
+def revise_by_id(update: Update, rows: pa.Table, current: pa.Table) -> Iterator[dict]:
+    """A block's vectors X after an update from their sums S, and its share of X' X and X' S."""
+    number, (ids, senders, sums) = rows["number"][0].as_py(), _sums_by_id(rows)
+    vectors = update(_matrix_of(current)[locate(ids, current["id"])], sums)
+    yield _vector_rows(ids, senders, vectors)
+    yield _summary_row(number, np.stack([gram_of(vectors), vectors.T @ sums]))
+
+
 def add_by_id_keeping_summaries(rows: pa.Table) -> Iterator[dict]:
     """One vector per id of a block that may also hold the shards' summaries, which pass through."""
     summaries, parts = rows.filter(rows["id"].is_null()), rows.filter(rows["id"].is_valid())

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import warnings
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numeric import dot
-from shelfrank.kernels.linear import nonnegative_least_squares
+from shelfrank.kernels.linear import descend
+from shelfrank.kernels.measures import inverse
 from shelfrank.kernels.shard import PRODUCT, USER
 from shelfrank.models.factors import FactorJobs, FactorModel, ShortFitWarning
-from shelfrank.models.svd import leading_directions
+from shelfrank.models.svd import Subspace, leading_directions
 from shelfrank.operators.relational import lookup
 from shelfrank.operators.shards import ShardedRatings, Vectors
 
@@ -24,12 +26,25 @@ _MOST_ITERATIONS = 300
 # No fit ends early before it has captured this share of what the best factors of any sign would.
 _LEAST_SHARE = 0.85
 
-# How closely that best is worked out again for a fit that seems to fall short of it.
-_CLOSE_TOLERANCE = 0.002
-
 # From there on, it ends when further iterations promise less than this share of what it has captured.
 _TOLERANCE = 0.005
 
+# A pass over the ratings costs far more than a sweep, so the quick descent sweeps often (Gillis and Glineur, 2012).
+_QUICK_SWEEPS = 10
+
+# How closely the singular vectors are worked out for the thorough descent.
+_CLOSE_TOLERANCE = 1e-9
+_MOST_CLOSE_PASSES = 300
+
+# Entries of the start below this count as zeros.
+_NEGLIGIBLE = 1e-6
+
+
+class _Fit(NamedTuple):
+    gain: float  # the matrix's summed squares less those of the error
+    users: Vectors
+    products: Vectors
+
 
 def _has_levelled_off(values: list[float], tolerance: float) -> bool:
     """Whether a rising series has little left to gain, if its gains go on shrinking as they last did.
@@ -43,58 +58,74 @@ def _has_levelled_off(values: list[float], tolerance: float) -> bool:
     return gain <= allowed / 100 or (gain <= allowed and gain * gain <= allowed * (earlier_gain - gain))
 
 
+def _signed_parts(vectors: np.ndarray) -> np.ndarray:
+    return np.maximum(np.hstack([vectors, -vectors]), 0)
+
+
+def _start(shards: ShardedRatings, subspace: Subspace, rank: int) -> tuple[Vectors, Vectors]:
+    """User and product factors by NNDSVDa (Boutsidis and Gallopoulos, 2008).
+
+    Each pair of singular vectors gives its positive or its negative parts, whichever weigh more. Zeros become the mean
+    of the whole matrix.
+    """
+    strengths, directions = (np.flip(values, -1)[..., :rank] for values in np.linalg.eigh(subspace.gram))
+    to_unit = directions * inverse(np.sqrt(strengths * (strengths > 1e-15 * strengths[0])))
+    to_unit = np.pad(to_unit, ((0, 0), (0, rank - len(strengths))))
+    products = shards.total(subspace.vectors, lambda vectors, _: _signed_parts(vectors @ to_unit)).stored()
+    users = shards.to_users(products, lambda sums: _signed_parts(sums[:, :rank] - sums[:, rank:])).stored()
+    lengths = [np.sqrt(np.diag(side.gram())) for side in (users, products)]
+    weights = lengths[0] * lengths[1]
+    chosen = np.arange(rank) + rank * (weights[rank:] > weights[:rank])
+    mean = shards.rating_sum() / (shards.shape.n_users * shards.shape.n_products)
+
+    def filled(own_lengths: np.ndarray, parts: np.ndarray, ids: pa.Array) -> np.ndarray:
+        factors = (parts * np.sqrt(weights) * inverse(own_lengths))[:, chosen]
+        return np.where(factors < _NEGLIGIBLE, mean, factors)
+
+    return shards.total(users, partial(filled, lengths[0])), shards.total(products, partial(filled, lengths[1]))
+
+
+def _descend(shards: ShardedRatings, subspace: Subspace, rank: int, n_sweeps: int, least_gain: float) -> _Fit:
+    """Update the users and then the products, until the gain has reached ``least_gain`` and levelled off."""
+    users, products = _start(shards, subspace, rank)
+    product_gram, gains = products.gram(), [0.0]
+    for _ in range(_MOST_ITERATIONS):
+        users, user_gram, sums = shards.revise_users(users, products, partial(descend, product_gram, n_sweeps))
+        products = shards.revise(products, sums, partial(descend, user_gram, n_sweeps)).stored()
+        product_gram, agreement = products.grams()
+        gains.append(2 * np.trace(agreement) - np.sum(user_gram * product_gram))
+        if gains[-1] >= least_gain and _has_levelled_off(gains, _TOLERANCE):
+            break
+    return _Fit(gains[-1], users, products)
+
+
 @dataclass(frozen=True, eq=False)
 class NMF(FactorModel):
-    """Non-negative factors by alternating least squares over all cells.
+    """Non-negative factors by coordinate descent over all cells, from the NNDSVDa start.
 
-    Ratings without structure may not allow a good fit. It then takes all iterations and gives a ``ShortFitWarning``.
+    A quick descent from rough singular vectors is enough for most ratings. If it levels off short of the aim, a
+    thorough one starts afresh from exact singular vectors, with one sweep per iteration. Ratings without structure may
+    not allow a good fit at all. That descent then takes all its iterations and gives a ``ShortFitWarning``.
     """
 
     name = "NMF"
     default_rank = 15
 
-    @staticmethod
-    def _start(shards: ShardedRatings, spanning: Vectors, gram: np.ndarray, rank: int) -> Vectors:
-        """The strongest of the singular directions' positive and negative parts (Boutsidis and Gallopoulos, 2008)."""
-        strengths, directions = np.linalg.eigh(gram)
-        kept = np.flatnonzero(strengths > 1e-15 * strengths[-1])[-rank:]
-        unit = directions[:, kept] / np.sqrt(strengths[kept])
-        signed = np.hstack([unit, -unit])
-        parts = shards.total(spanning, lambda vectors, _: np.maximum(vectors @ signed, 0))
-        # Each direction's larger part goes first, then the smaller ones as far as places remain.
-        chosen = signed[:, np.argsort(-np.diag(parts.gram()).round(9), kind="stable")[:rank]]
-        padded = np.pad(chosen, ((0, 0), (0, rank - chosen.shape[1])))
-        return shards.total(spanning, lambda vectors, _: np.maximum(vectors @ padded, 0)).stored()
-
     @staticmethod
     def _factorize(shards: ShardedRatings, rank: int, seed: int) -> FactorJobs:
-        def solve_block(gram: np.ndarray, sums: np.ndarray, ids: pa.Array) -> np.ndarray:
-            return nonnegative_least_squares(gram, sums)
-
-        spanning, gram, rough_best, _ = leading_directions(shards, rank, seed)
-        close_best = cache(lambda: leading_directions(shards, rank, seed, _CLOSE_TOLERANCE).best_fit)
-
-        def is_enough(gain: float) -> bool:
-            return gain >= _LEAST_SHARE * rough_best or gain >= _LEAST_SHARE * close_best()
-
-        products = NMF._start(shards, spanning, gram, rank)
-        product_gram, captured = products.gram(), [0.0]
-        for _ in range(_MOST_ITERATIONS):
-            sums = shards.round_trip(products, partial(nonnegative_least_squares, product_gram)).stored()
-            user_gram = sums.gram()
-            products = shards.total(sums, partial(solve_block, user_gram)).stored()
-            product_gram = products.gram()
-            # After a least squares step, the squared error has fallen by exactly the squared norm of the fit.
-            captured.append(np.sum(user_gram * product_gram))
-            if _has_levelled_off(captured, _TOLERANCE) and is_enough(captured[-1]):
-                break
-        if not is_enough(captured[-1]):
-            reached = f"{captured[-1] / close_best():.1%} of the best possible fit, short of {_LEAST_SHARE:.0%}"
-            warnings.warn(f"After {len(captured) - 1} iterations the factors reach {reached}.", ShortFitWarning)
-        users = shards.to_users(products, partial(nonnegative_least_squares, product_gram))
+        subspace = leading_directions(shards, rank, seed)
+        fit = _descend(shards, subspace, rank, _QUICK_SWEEPS, least_gain=0.0)
+        if fit.gain < _LEAST_SHARE * subspace.best_fit:
+            subspace = leading_directions(shards, rank, seed, _CLOSE_TOLERANCE, _MOST_CLOSE_PASSES)
+        aim = _LEAST_SHARE * subspace.best_fit
+        if fit.gain < aim:
+            fit = max(fit, _descend(shards, subspace, rank, 1, aim), key=lambda tried: tried.gain)
+        if fit.gain < aim:
+            reached = f"{fit.gain / subspace.best_fit:.1%} of the best possible fit, short of {_LEAST_SHARE:.0%}"
+            warnings.warn(f"After {_MOST_ITERATIONS} iterations the factors reach {reached}.", ShortFitWarning)
         return {
-            "user_factors": lambda: shards.factor_table(users, USER),
-            "product_factors": lambda: shards.factor_table(products, PRODUCT),
+            "user_factors": lambda: shards.factor_table(fit.users, USER),
+            "product_factors": lambda: shards.factor_table(fit.products, PRODUCT),
         }
 
     def reconstruction_error(self) -> DataFrame:

@@ -36,7 +36,9 @@ class Subspace(NamedTuple):
     converged: bool
 
 
-def leading_directions(shards: ShardedRatings, rank: int, seed: int, tolerance: float = _TOLERANCE) -> Subspace:
+def leading_directions(
+    shards: ShardedRatings, rank: int, seed: int, tolerance: float = _TOLERANCE, most_passes: int | None = None
+) -> Subspace:
     """Randomised subspace iteration (Halko et al., 2011) on M' M.
 
     It is shifted by half the weakest eigenvalue in view, which damps all weaker ones faster (Feng et al., 2024). At
@@ -59,7 +61,7 @@ def leading_directions(shards: ShardedRatings, rank: int, seed: int, tolerance:
         # The energy is that of the vectors that went into this pass, so the stored ones are a pass ahead of it.
         missing = max(energy - previous, 0) * (done - 1)
         converged = done > 1 and missing * done / (done + 1) <= tolerance * energy
-        if converged or done == _MOST_PASSES:
+        if converged or done == (most_passes or _MOST_PASSES):
             return Subspace(products, gram, energy + missing, converged)
 
 

@@ -27,11 +27,13 @@ from shelfrank.kernels.shard import (
     Finish,
     Shard,
     Step,
+    Update,
     add_by_id,
     add_by_id_keeping_summaries,
     add_summaries,
     gram_of,
     pack_shard,
+    revise_by_id,
     run_step,
 )
 from shelfrank.operators.ratings import PAIR, Ratings
@@ -69,6 +71,9 @@ class Vectors:
     def summaries(self) -> DataFrame:
         return self.rows.where("id IS NULL")
 
+    def of_side(self, side: str) -> Vectors:
+        return Vectors(self.rows.where(F.col("id").startswith(f"{side} ")), self.n_tiles)
+
     def stored(self) -> Vectors:
         return Vectors(materialize(self.rows), self.n_tiles)
 
@@ -88,6 +93,11 @@ class Vectors:
         flat = self.summary()
         return flat.reshape(math.isqrt(len(flat)), -1)
 
+    def grams(self) -> np.ndarray:
+        """The summary as two square matrices."""
+        flat = self.summary()
+        return flat.reshape(2, math.isqrt(len(flat) // 2), -1)
+
 
 class ShardedRatings:
     """A rating matrix's cells or, ``with_repeats``, all its rows, in shards by user.
@@ -156,11 +166,40 @@ class ShardedRatings:
         """Add partial vectors up by id, and leave their summary as it is."""
         return self._per_block(add_by_id_keeping_summaries, partial_vectors.rows)
 
-    def _per_block(self, kernel: Callable[..., Iterable[dict]], rows: DataFrame) -> Vectors:
+    def revise(self, vectors: Vectors, partial_sums: Vectors, update: Update) -> Vectors:
+        """Each vector X after ``update`` with its sum S. The summary is X' X and then X' S."""
+        current = vectors.by_id.select("id", "vector", "width", bucket(self.n_shards, "id").alias("tile"))
+        return self._per_block(partial(revise_by_id, update), partial_sums.by_id, current=current)
+
+    def revise_users(self, users: Vectors, products: Vectors, update: Update) -> tuple[Vectors, np.ndarray, Vectors]:
+        """The users' vectors W after ``update`` with M X, their Gram matrix, and the parts of M' W.
+
+        Where every history lies in one shard, one step does all of that.
+        """
+
+        def forth(shard: Shard) -> np.ndarray:
+            return shard.onto(USER, shard.vectors(PRODUCT))
+
+        def forth_and_back(shard: Shard) -> dict[str, np.ndarray]:
+            revised = update(shard.vectors(USER), forth(shard))
+            return {USER: revised, PRODUCT: shard.onto(PRODUCT, revised), SUMMARY: gram_of(revised)}
+
+        if self._splits_users:
+            users = self.revise(users, self.step(lambda shard: {USER: forth(shard)}, products), update).stored()
+            back = self.step(lambda shard: {PRODUCT: shard.onto(PRODUCT, shard.vectors(USER))}, users)
+            return users, users.grams()[0], back
+        both = self.step(forth_and_back, Vectors(users.rows.union(products.rows), self.n_shards)).stored()
+        return both.of_side(USER), both.gram(), both.of_side(PRODUCT)
+
+    def rating_sum(self) -> float:
+        """The sum of all ratings in the shards."""
+        return self._packed.select(F.explode("rating").alias("rating")).agg(F.sum("rating")).first()[0]
+
+    def _per_block(self, kernel: Callable[..., Iterable[dict]], rows: DataFrame, **others: DataFrame) -> Vectors:
         rows = rows if self._routes is None else self._added_by_group(rows)
         block = F.when(F.col("id").isNull(), F.col("shards")[0]).otherwise(bucket(self.n_shards, "id"))
         placed = rows.withColumns({"tile": block, "number": block})
-        return Vectors(apply_per_tile(kernel, _VECTORS, self.n_shards, rows=placed), self.n_shards)
+        return Vectors(apply_per_tile(kernel, _VECTORS, self.n_shards, rows=placed, **others), self.n_shards)
 
     def to_users(self, products: Vectors, finish: RowMap = np.asarray) -> Vectors:
         """finish(M X), for the rating matrix M and product vectors X."""
@@ -198,5 +237,5 @@ class ShardedRatings:
             return to_lists(finish(from_bytes(pa.chunked_array([packed]), widths[0].as_py())))
 
         own_id = F.substr("id", F.lit(len(side) + 2)).cast(self._id_types[side])
-        own = vectors.rows.where(F.col("id").startswith(f"{side} "))
+        own = vectors.of_side(side).rows
         return materialize(own.select(own_id.alias(f"{side}_id"), as_factors("vector", "width").alias("factors")))

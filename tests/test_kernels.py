@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
 from shelfrank.kernels import attributes
-from shelfrank.kernels.linear import nonnegative_least_squares, orthonormalizer
+from shelfrank.kernels.linear import descend, orthonormalizer
 from shelfrank.kernels.measures import MEASURES
 from shelfrank.kernels.postings import rank_posting_tile
 from shelfrank.kernels.selection import Scoring, rank_scored_tile
@@ -154,9 +154,9 @@ def test_the_orthonormalizer_drops_dependent_columns_whatever_their_scale():
     np.testing.assert_allclose(basis.T @ basis, np.eye(4), atol=1e-9)
 
 
-def test_nonnegative_least_squares_meets_the_optimality_conditions():
+def test_coordinate_descent_meets_the_optimality_conditions():
     random = np.random.default_rng(0)
     fixed, matrix = random.random((40, 5)) * (random.random((40, 5)) < 0.3), random.normal(0.3, 1, (30, 40))
-    solved = nonnegative_least_squares(fixed.T @ fixed, matrix @ fixed)
+    solved = descend(fixed.T @ fixed, 20, np.ones((30, 5)), matrix @ fixed)
     gradient = (solved @ fixed.T - matrix) @ fixed
     assert solved.min() == 0 and gradient.min() > -1e-6 and np.abs(gradient[solved > 0]).max() < 1e-6
