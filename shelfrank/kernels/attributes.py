@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import zlib
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,9 @@ _TARGETS_PER_RUN = 512
 # A run of targets is made dense if that takes at most this many cells per entry.
 _CELLS_PER_ENTRY = 16
 
+# The features without a dimension of their own are hashed into this many.
+_SHARED_DIMENSIONS = 64
+
 
 def _dot_with_run(targets: SparseRows, run: np.ndarray) -> Comparison:
     used, narrow = targets.narrowed(run)
@@ -143,3 +147,27 @@ def sparse_scorer(measure: Measure, n_features: int, queries: pa.Table, targets:
 
     runs = in_runs(len(targets), _TARGETS_PER_RUN // 2)
     return Scoring(lambda chunk: np.hstack([compare(chunk, run) for run in runs]))
+
+
+def sketched_points(common: Sequence[str], rows: pa.Table) -> np.ndarray:
+    """Unit ``features`` as dense points. Each ``common`` one has its own dimension; the rest share some, with signs."""
+    owners, entries = unpack(rows["features"])
+    names = pa.concat_arrays([pa.array(common, pa.string()), entries["feature"].unique()]).unique()
+    hashes = np.array([zlib.crc32(name.encode()) for name in names[len(common) :].to_pylist()], np.int64)
+    dimensions = np.append(np.arange(len(common)), len(common) + hashes // 2 % _SHARED_DIMENSIONS)
+    signs, at = np.append(np.ones(len(common)), 1 - 2 * (hashes % 2)), locate(entries["feature"], names)
+    points = np.zeros((len(rows), len(common) + _SHARED_DIMENSIONS))
+    np.add.at(points.ravel(), owners * points.shape[1] + dimensions[at], signs[at] * numbers(entries["value"]))
+    return points * inverse(numbers(rows["length"]))[:, None]
+
+
+def pair_cosines(queries: pa.Table, targets: pa.Table, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The cosines of the ``features`` at paired positions: each target's entries are looked up among its query's."""
+    (askers, own), (holders, held) = unpack(queries["features"]), unpack(targets["features"])
+    names = own["feature"].unique()
+    theirs = SparseRows(len(targets), holders, locate(held["feature"], names), numbers(held["value"]))
+    pairs, features, values = theirs.gather(columns)
+    keys = askers * len(names) + locate(own["feature"], names), rows[pairs] * len(names) + features
+    ours = np.append(numbers(own["value"]), 0)[locate(pa.array(keys[1]), pa.array(keys[0]))]
+    lengths = numbers(queries["length"])[rows] * numbers(targets["length"])[columns]
+    return np.bincount(pairs, ours * values, len(rows)) * inverse(lengths)

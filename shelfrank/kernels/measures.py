@@ -7,7 +7,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from shelfrank.kernels.arrays import from_lists
+from shelfrank.kernels.arrays import from_lists, in_runs
 from shelfrank.kernels.selection import Scoring
 from shelfrank.kernels.sparse import spans
 
@@ -15,6 +15,7 @@ from shelfrank.kernels.sparse import spans
 BOUND_MARGIN = 1e-12
 
 _COMPARISONS_PER_LOOKUP = 8
+_PAIRS_AT_ONCE = 4_096
 
 # Scores a matrix of queries against the targets that it was prepared for.
 Comparison = Callable[[np.ndarray], np.ndarray]
@@ -108,8 +109,26 @@ def hamming(targets: np.ndarray, zeros: int) -> Comparison:
 
 MEASURES: dict[str, Measure] = {measure.__name__: measure for measure in (cosine, jaccard, pearson, euclidean, hamming)}
 
+# The points whose dot products and lengths give each measure, for those that follow from such.
+PLACEMENTS = {
+    "cosine": unit,
+    "pearson": lambda vectors: unit(centered(vectors)),
+    "euclidean": np.asarray,
+    "jaccard": lambda vectors: (vectors > 0).astype(float),
+}
+
 
 def dense_scorer(measure: Measure, queries: pa.Table, targets: pa.Table, entries: None) -> Scoring:
     """Apply a measure to the ``vector`` arrays of both sides."""
     vectors, compare = from_lists(queries["vector"]), measure(from_lists(targets["vector"]), 0)
     return Scoring(lambda chunk: compare(vectors[chunk]))
+
+
+def dense_points(rows: pa.Table) -> np.ndarray:
+    return from_lists(rows["vector"])
+
+
+def pair_dots(queries: pa.Table, targets: pa.Table, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The dot products of the ``vector`` arrays at paired positions."""
+    ours, theirs, runs = dense_points(queries), dense_points(targets), in_runs(len(rows), _PAIRS_AT_ONCE)
+    return np.concatenate([np.einsum("ij,ij->i", ours[rows[run]], theirs[columns[run]]) for run in runs])

@@ -23,6 +23,9 @@ LIST_COLUMNS = ["user_id", "rank", "product_id", "score", "personalized"]
 # Gives a stored table by its name.
 ReadTable = Callable[[str], DataFrame]
 
+# Given a one-column table of keys, reads only the buckets of the stored tables that hold those keys.
+ReadPart = Callable[[DataFrame], ReadTable]
+
 
 def wanted_lengths(users: DataFrame, k: int | Column) -> DataFrame:
     """(user_id, k): the longest list that each user asks for, if it is not empty."""
@@ -86,6 +89,23 @@ class SingleModel(Recommender):
     def from_tables(cls, read: ReadTable, ratings: Ratings) -> Self:
         """The model whose ``tables`` were stored."""
 
+    def index_tables(self) -> dict[str, DataFrame]:
+        """What only approximate searches need, as named tables. They can be made again from the ``tables``."""
+        return {}
+
+    def with_index(self, read: ReadTable) -> Self:
+        """The model with its stored ``index_tables``."""
+        return self
+
+    @classmethod
+    def table_keys(cls) -> dict[str, Column | str]:
+        """The keys by which some of the ``tables`` are looked up when ranking. All users need the rows without one."""
+        return {}
+
+    def reaching(self, users: DataFrame, part: ReadPart) -> Self:
+        """A model that was loaded from just the users' buckets, with whatever else it needs to rank for them."""
+        return self
+
     def save(self, store: TableStore) -> DataFrame:
         """Store the model, and return its main table as read back."""
         return next(iter(store.write_all(self.tables()).values()))

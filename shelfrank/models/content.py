@@ -6,19 +6,24 @@ from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.hashing import DEFAULT_SEED
 from shelfrank.functions.numeric import EPSILON, HIGHEST_RATING, NEUTRAL_RATING, ratio, rounded
+from shelfrank.kernels.attributes import pair_cosines, sketched_points
 from shelfrank.models.base import ReadTable, SingleModel, known_or_neutral
 from shelfrank.operators.asks import AUDITED_QUERIES, Approximation, Asks
 from shelfrank.operators.catalog import ATTRIBUTE_METRICS, Catalog, Profiles
+from shelfrank.operators.code_index import CodeIndex
 from shelfrank.operators.ratings import PAIR, Ratings
 from shelfrank.operators.relational import lookup, small_table
 from shelfrank.operators.similarity import checked_metrics
 from shelfrank.session import TaskSizes, run_together
 
+# This many of the most widely held features get a dimension of their own in the index.
+_COMMON_FEATURES = 192
+
 
 def _rated_vectors(cells: DataFrame, vectors: DataFrame) -> DataFrame:
     """The features of every rated catalog product. Repeated ratings each count, so they are summed."""
@@ -51,6 +56,7 @@ class ContentModel(SingleModel):
     tastes: Profiles
     metric: str = "cosine"
     approximation: Approximation | None = None
+    index: CodeIndex | None = None
 
     name = "Content-Based"
 
@@ -70,7 +76,26 @@ class ContentModel(SingleModel):
 
     def approximate(self, recall: float = 0.97, seed: int = DEFAULT_SEED, audited: int = AUDITED_QUERIES) -> Self:
         """The same model, searching only as much of the catalog as finds that share of the exact lists."""
-        return replace(self, approximation=Approximation(recall, seed, audited))
+        indexed = self if self.index else self.with_index(self.index_tables().get)
+        return replace(indexed, approximation=Approximation(recall, seed, audited))
+
+    def index_tables(self) -> dict[str, DataFrame]:
+        """None for Jaccard lists, which are no dot products; they search cells of the sorted catalog instead."""
+        if self.metric != "cosine":
+            return {}
+        targets = self.catalog.vectors.selectExpr("product_id AS target_id", "features", "length")
+        holders = targets.select(F.inline("features")).groupBy("feature").count()
+        common = [name for name, _ in holders.orderBy(F.desc("count"), "feature").take(_COMMON_FEATURES)]
+        return {
+            "content_index": CodeIndex.encode(targets, self.catalog.n_products, partial(sketched_points, common)),
+            "content_index_features": small_table(targets.sparkSession, [(common,)], "common array<string>"),
+        }
+
+    def with_index(self, read: ReadTable) -> Self:
+        if self.metric != "cosine":
+            return self
+        as_points = partial(sketched_points, read("content_index_features").first().common)
+        return replace(self, index=CodeIndex(read("content_index"), as_points, pair_cosines))
 
     def tables(self) -> dict[str, DataFrame]:
         figures = [(self.metric, self.catalog.n_products, self.tastes.widest)]
@@ -82,6 +107,10 @@ class ContentModel(SingleModel):
             "content_settings": small_table(self.catalog.vectors.sparkSession, figures, layout),
         }
 
+    @classmethod
+    def table_keys(cls) -> dict[str, Column | str]:
+        return {"content_tastes": "vector_id", "content_taste_sizes": "vector_id"}
+
     @classmethod
     def from_tables(cls, read: ReadTable, ratings: Ratings) -> Self:
         metric, n_products, widest = read("content_settings").first()
@@ -107,7 +136,9 @@ class ContentModel(SingleModel):
     def _search(self, asks: Asks, hidden: DataFrame | None, exclude_seen: bool) -> DataFrame:
         by_own_taste = replace(asks, rows=asks.rows.withColumn("vector_id", F.col("query_id")))
         search = replace(self.catalog.search_by_profile(by_own_taste, self.tastes, self.metric), hidden=hidden)
-        return search.approximate(self.approximation) if self.approximation else search.exact()
+        if not self.approximation:
+            return search.exact()
+        return self.index.search(search, self.approximation) if self.index else search.approximate(self.approximation)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """3 + 2 * cosine, whichever metric ranks the lists."""

@@ -11,15 +11,16 @@ from dataclasses import dataclass, replace
 from functools import partial
 from typing import ClassVar, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.hashing import DEFAULT_SEED
 from shelfrank.functions.numeric import clip, dot
-from shelfrank.kernels.measures import dense_scorer, dot_product
+from shelfrank.kernels.measures import dense_points, dense_scorer, dot_product, pair_dots
 from shelfrank.kernels.shard import PRODUCT, USER
 from shelfrank.models.base import ReadTable, SingleModel, known_or_neutral
 from shelfrank.operators.asks import AUDITED_QUERIES, Approximation, Asks
+from shelfrank.operators.code_index import CodeIndex
 from shelfrank.operators.ratings import PAIR, Ratings
 from shelfrank.operators.relational import lookup, stack_labelled
 from shelfrank.operators.shards import ShardedRatings
@@ -41,6 +42,13 @@ def with_factors(pairs: DataFrame, user_factors: DataFrame, product_factors: Dat
     return joined.withColumn("known", F.col(USER).isNotNull() & F.col(PRODUCT).isNotNull())
 
 
+def with_raw_scores(lists: DataFrame, *further: str) -> DataFrame:
+    """Unclipped lists with both the ``raw_score``, null where they are not personalized, and the clipped ``score``."""
+    raw = F.when(F.col("personalized"), F.col("score"))
+    scores = raw.alias("raw_score"), F.coalesce(clip(raw), "score").alias("score")
+    return lists.select("user_id", "rank", "product_id", *scores, "personalized", *further)
+
+
 def no_factors(ratings: Ratings) -> tuple[DataFrame, ...]:
     """The user and product factors of a history without ratings."""
     return tuple(ratings.cells.select(key, F.lit(None).cast("array<double>").alias("factors")) for key in PAIR)
@@ -65,6 +73,7 @@ class FactorModel(SingleModel):
     product_factors: DataFrame
     clipped: bool = True
     approximation: Approximation | None = None
+    index: CodeIndex | None = None
 
     default_rank: ClassVar[int]
 
@@ -90,7 +99,15 @@ class FactorModel(SingleModel):
 
     def approximate(self, recall: float = 0.97, seed: int = DEFAULT_SEED, audited: int = AUDITED_QUERIES) -> Self:
         """The same model, searching only the groups of products that lie nearest to each user's taste."""
-        return replace(self, approximation=Approximation(recall, seed, audited))
+        indexed = self if self.index else self.with_index(self.index_tables().get)
+        return replace(indexed, approximation=Approximation(recall, seed, audited))
+
+    def index_tables(self) -> dict[str, DataFrame]:
+        targets = self.product_factors.toDF("target_id", "vector")
+        return {f"{self.name.lower()}_index": CodeIndex.encode(targets, self.ratings.shape.n_products, dense_points)}
+
+    def with_index(self, read: ReadTable) -> Self:
+        return replace(self, index=CodeIndex(read(f"{self.name.lower()}_index"), dense_points, pair_dots))
 
     def unclipped(self) -> Self:
         return replace(self, clipped=False)
@@ -104,7 +121,7 @@ class FactorModel(SingleModel):
             hidden=hidden,
             index=GEOMETRIES["dot"].cells,
         )
-        found = search.approximate(self.approximation) if self.approximation else search.exact()
+        found = self.index.search(search, self.approximation) if self.approximation else search.exact()
         return found.withColumn("score", clip("score")) if self.clipped else found
 
     def predict(self, pairs: DataFrame) -> DataFrame:
@@ -118,6 +135,10 @@ class FactorModel(SingleModel):
         named = {side: table.selectExpr(f"string({side}_id) AS id", "factors") for side, table in sides.items()}
         return {f"{self.name.lower()}_factors": stack_labelled(named, "entity")}
 
+    @classmethod
+    def table_keys(cls) -> dict[str, Column | str]:
+        return {f"{cls.name.lower()}_factors": F.when(F.col("entity") == USER, F.col("id"))}
+
     @classmethod
     def from_tables(cls, read: ReadTable, ratings: Ratings) -> Self:
         table = read(f"{cls.name.lower()}_factors")

@@ -12,22 +12,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.hashing import DEFAULT_SEED, uniform
 from shelfrank.functions.numeric import dot
 from shelfrank.kernels import measures
 from shelfrank.kernels.arrays import from_lists
-from shelfrank.kernels.measures import BOUND_MARGIN, Measure, centered, unit
+from shelfrank.kernels.measures import BOUND_MARGIN, PLACEMENTS, Measure, dense_points, unit
 from shelfrank.kernels.selection import Scoring
+from shelfrank.operators.clustering import far_apart, with_clusters
 from shelfrank.operators.ordering import with_group_position
 from shelfrank.operators.tile_search import Cells
-from shelfrank.operators.tiles import pieces_needed, type_of
+from shelfrank.operators.tiles import type_of
 from shelfrank.session import materialize
 
-# Cluster centres are fitted on at most this many vectors. Every vector is then placed, so exact searches stay exact.
-CENTER_SAMPLE = 20_000
-_MOST_CLUSTERS = 1_024
-_CLUSTERING_ROUNDS = 5
-
 # A query judges a cell by its best score on this many members that lie far apart.
 _ENVOYS = 16
 
@@ -47,34 +42,12 @@ def summarize_cells(members: DataFrame, describe: Callable[[np.ndarray], dict],
     return materialize(cells.applyInArrow(summarize, ", ".join(layout)))
 
 
-def _far_apart(points: np.ndarray, n: int) -> list[int]:
-    """The positions of ``n`` points, each the farthest from the origin and from those before it."""
-    gaps, chosen = (points**2).sum(axis=1), []
-    for _ in range(n):
-        chosen.append(int(gaps.argmax()))
-        gaps = np.minimum(gaps, ((points - points[chosen[-1]]) ** 2).sum(axis=1))
-    return chosen
-
-
-def _nearest(centers: np.ndarray, points: np.ndarray) -> np.ndarray:
-    return np.argmax(2 * points @ centers.T - (centers**2).sum(axis=1), axis=1)
-
-
-def _k_means(points: np.ndarray, n: int) -> np.ndarray:
-    centers = points[_far_apart(points.round(6), n)]
-    for _ in range(_CLUSTERING_ROUNDS):
-        owners = _nearest(centers, points)
-        for owner in np.unique(owners):
-            centers[owner] = points[owners == owner].mean(axis=0)
-    return centers
-
-
 def _shape(place: RowMap, vectors: np.ndarray) -> dict[str, np.ndarray]:
     """A box and a ball around a cell's points, and its envoys."""
     points = place(vectors)
     center = points.mean(axis=0)
     radius = np.linalg.norm(points - center, axis=1).max(keepdims=True)
-    envoys = vectors[_far_apart(points, _ENVOYS)]
+    envoys = vectors[far_apart(points, _ENVOYS)]
     return {"low": points.min(axis=0), "high": points.max(axis=0), "center": center, "radius": radius, "envoys": envoys}
 
 
@@ -120,18 +93,11 @@ class Geometry:
 
     def cells(self, targets: DataFrame, cell_size: int) -> Cells:
         """Cluster (target_id, vector) rows, and cut each cluster into cells from its longest vectors down."""
-        place, flatten, n_targets = self.place, self.flatten, targets.count()
-        drawn = targets.withColumn("draw", uniform(DEFAULT_SEED, "cells", "target_id"))
-        sample = drawn.where(F.col("draw") * n_targets < CENTER_SAMPLE).orderBy("draw").limit(CENTER_SAMPLE).toArrow()
-        n_clusters = min(pieces_needed(n_targets, cell_size), _MOST_CLUSTERS)
-        centers = _k_means(flatten(place(from_lists(sample["vector"]))), n_clusters) if n_targets else None
-
-        @F.arrow_udf("bigint")
-        def cluster(vectors: pa.Array) -> pa.Array:
-            return pa.array(_nearest(centers, flatten(place(from_lists(pa.chunked_array([vectors]))))))
-
-        clustered = materialize(targets.withColumns({"cluster": cluster("vector"), "squares": dot("vector", "vector")}))
-        placed = with_group_position(clustered, ["cluster"], [F.desc(F.round("squares", 9)), "target_id"])
+        place, flatten = self.place, self.flatten
+        clustered = with_clusters(targets, targets.count(), cell_size, lambda rows: flatten(place(dense_points(rows))))
+        clustered = clustered.withColumn("squares", F.round(dot("vector", "vector"), 9))
+        placed = with_group_position(clustered, ["cluster"], [F.desc("squares"), "target_id"])
+        n_clusters = clustered.agg(F.max("cluster") + 1).scalar()
         cell = F.floor(F.col("position") / cell_size) * n_clusters + F.col("cluster")
         members = materialize(placed.select("target_id", "vector", cell.alias("cell")))
         shapes = summarize_cells(members, partial(_shape, place), ["low", "high", "center", "radius", "envoys"])
@@ -140,8 +106,8 @@ class Geometry:
 
 GEOMETRIES = {
     "dot": Geometry(measures.dot_product, _dot_bound, flatten=unit),
-    "cosine": Geometry(measures.cosine, _dot_bound, unit),
-    "pearson": Geometry(measures.pearson, _dot_bound, lambda vectors: unit(centered(vectors))),
+    "cosine": Geometry(measures.cosine, _dot_bound, PLACEMENTS["cosine"]),
+    "pearson": Geometry(measures.pearson, _dot_bound, PLACEMENTS["pearson"]),
     "euclidean": Geometry(measures.euclidean, _closeness_bound),
-    "jaccard": Geometry(measures.jaccard, _overlap_bound, lambda vectors: (vectors > 0).astype(float)),
+    "jaccard": Geometry(measures.jaccard, _overlap_bound, PLACEMENTS["jaccard"]),
 }

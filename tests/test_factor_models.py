@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank import NMF, SVD, Ratings, TableStore, read_table
-from shelfrank.kernels.linear import nonnegative_least_squares
+from shelfrank.kernels.codes import CodedTargets
 from shelfrank.models import nmf, svd
 from shelfrank.models.factors import ShortFitWarning
 from shelfrank.operators.relational import small_table
@@ -17,7 +17,6 @@ from tests.support import (
     best_unseen,
     dense_ratings,
     factor_matrices,
-    record_cell_visits,
     rows_of,
     settings,
     write_tables,
@@ -67,7 +66,7 @@ def test_lists_rank_by_the_raw_product_and_report_it_clipped(spark, fitted, scal
         assert_same_rows(lists, [(*row[:3], min(5.0, max(1.0, row[3]))) for row in expected])
 
 
-def test_approximate_lists_are_full_true_and_nearly_the_best(fitted):
+def test_approximate_lists_are_full_true_and_nearly_the_best(fitted, scalable_plans):
     model, users, products, matrix, left, right = fitted
     scores = left @ right.T
     truth = {(users[u], products[p]): scores[u, p] for u, p in zip(*np.nonzero(matrix == 0))}
@@ -140,24 +139,50 @@ def test_degenerate_matrices_still_get_their_full_rank(spark, tmp_path, shape):
         assert_good_factors(model_type, matrix, *factor_matrices(job(spark, data_dir), users, products))
 
 
-def test_ratings_without_structure_are_fitted_nearly_as_well_as_by_300_iterations(spark, tmp_path, monkeypatch):
-    random = np.random.default_rng(5)
-    rated = random.random((200, 200)) < 0.1
-    data_dir = write_tables(tmp_path, interactions=[(f"U{u}", f"P{p}", 4.5) for u, p in zip(*np.nonzero(rated))])
-    users, products, matrix = dense_ratings(data_dir)
+def plain_descent(matrix, rank: int, n_iterations: int):
+    """Dense coordinate descent from the NNDSVDa start, each coordinate working on the whole residual."""
+    lefts, strengths, rights = np.linalg.svd(matrix)
+    factors = np.zeros((len(matrix), rank)), np.zeros((matrix.shape[1], rank))
+    for j in range(rank):
+        options = [[np.maximum(sign * vector, 0) for vector in (lefts[:, j], rights[j])] for sign in (1, -1)]
+        sizes = [np.prod([np.linalg.norm(part) for part in parts]) for parts in options]
+        for side, part in zip(factors, options[np.argmax(sizes)]):
+            side[:, j] = np.sqrt(strengths[j] * max(sizes)) * part / np.linalg.norm(part)
+    left, right = (np.where(side < 1e-6, matrix.mean(), side) for side in factors)
+    for _ in range(n_iterations):
+        for own, other, cells in ((left, right, matrix), (right, left, matrix.T)):
+            for j in np.flatnonzero(other.any(axis=0)):
+                step = (cells @ other[:, j] - own @ (other.T @ other[:, j])) / (other[:, j] @ other[:, j])
+                own[:, j] = np.maximum(own[:, j] + step, 0)
+    return left, right
+
+
+def gain(matrix, left, right):
+    return np.sum(matrix**2) - np.sum((matrix - left @ right.T) ** 2)
+
+
+@pytest.fixture
+def unstructured_dir(tmp_path):
+    rated = np.random.default_rng(5).random((200, 200)) < 0.1
+    return write_tables(tmp_path, interactions=[(f"U{u}", f"P{p}", 4.5) for u, p in zip(*np.nonzero(rated))])
+
+
+@pytest.mark.filterwarnings("error::shelfrank.models.factors.ShortFitWarning")
+def test_ratings_without_structure_reach_the_aim_where_a_plain_descent_just_does(spark, unstructured_dir):
+    users, products, matrix = dense_ratings(unstructured_dir)
+    assert 0.85 <= gain(matrix, *plain_descent(matrix, 15, 300)) / best_energy(matrix, 15) < 0.851
+    fitted = factor_matrices(recommenders.nmf_fit(spark, unstructured_dir), users, products)
+    assert gain(matrix, *fitted) >= 0.85 * best_energy(matrix, 15)
 
-    def captured(left, right):
-        return np.sum(matrix**2) - np.sum((matrix - left @ right.T) ** 2)
 
-    right = random.random((len(products), 15))
-    for _ in range(300):
-        left = nonnegative_least_squares(right.T @ right, matrix @ right)
-        right = nonnegative_least_squares(left.T @ left, matrix.T @ left)
-    # Such ratings stay short of the aim, so the fit must take every iteration that it is allowed.
-    monkeypatch.setattr(nmf, "_MOST_ITERATIONS", 45)
-    with pytest.warns(ShortFitWarning, match="After 45 iterations the factors reach 84"):
-        fitted = factor_matrices(recommenders.nmf_fit(spark, data_dir), users, products)
-    assert captured(*fitted) >= 0.99 * captured(left, right)
+def test_a_fit_that_stays_short_is_the_plain_descent_to_its_last_iteration(spark, unstructured_dir, monkeypatch):
+    users, products, matrix = dense_ratings(unstructured_dir)
+    monkeypatch.setattr(nmf, "_MOST_ITERATIONS", 6)
+    monkeypatch.setattr(nmf, "_QUICK_SWEEPS", 0)
+    with pytest.warns(ShortFitWarning, match="After 6 iterations the factors reach"):
+        left, right = factor_matrices(recommenders.nmf_fit(spark, unstructured_dir), users, products)
+    expected_left, expected_right = plain_descent(matrix, 15, 6)
+    np.testing.assert_allclose(left @ right.T, expected_left @ expected_right.T, atol=1e-3)
 
 
 def test_no_shard_holds_much_more_than_its_share_and_many_summaries_add_up(spark):
@@ -199,7 +224,7 @@ def test_a_bestseller_in_every_shard_is_added_in_two_levels_and_routed_by_a_join
     assert again == {0: [600.0]} | {product: [1.0] for product in range(1, 1_200, 2)}
 
 
-def test_a_minority_taste_visits_its_own_cells_and_keeps_its_recall(spark, monkeypatch):
+def test_a_minority_taste_visits_its_own_cells_and_keeps_its_recall(spark):
     random, n_users, n_products = np.random.default_rng(0), 200, 1_500
     tastes, shelves = np.where(np.arange(n_users) < 10, 0, 1 + np.arange(n_users) % 4), np.arange(n_products) % 5
     left = np.eye(5)[tastes] + random.normal(0, 0.02, (n_users, 5))
@@ -208,11 +233,11 @@ def test_a_minority_taste_visits_its_own_cells_and_keeps_its_recall(spark, monke
     history = spark.range(n_products).selectExpr(f"id % {n_users} AS user_id", "id AS product_id", "4.0D AS rating")
     sides = zip((left.tolist(), right.tolist()), ("user_id", "product_id"))
     factors = (small_table(spark, enumerate(side), f"{key} long, factors array<double>") for side, key in sides)
-    model, passes = SVD(Ratings.of(history), *factors).unclipped().approximate(), record_cell_visits(monkeypatch)
+    model = SVD(Ratings.of(history), *factors).unclipped().approximate()
     found = model.recommend(model.known_users, exclude_seen=False).where("user_id < 10").drop("personalized").collect()
     scores = left[:10] @ right.T
     exact = best_unseen(range(10), range(n_products), scores, np.zeros_like(scores))
     assert_near_best(found, exact, dict(np.ndenumerate(scores)), 0.9)
-    visits = passes[0].selectExpr("cell", "query_id < 10").distinct().collect()
-    minority, majority = ({cell for cell, is_minor in visits if is_minor == group} for group in (True, False))
+    visits = CodedTargets(model.index.groups.toArrow()).likely_cells(left, 1)
+    minority, majority = set(visits[:10].flat), set(visits[10:].flat)
     assert minority - majority and len(majority - minority) > len(minority)
