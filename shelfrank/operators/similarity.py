@@ -13,9 +13,10 @@ from shelfrank.functions.hashing import digest
 from shelfrank.functions.numeric import finite_or_null, is_finite
 from shelfrank.kernels.attributes import sparse_scorer
 from shelfrank.kernels.measures import MEASURES, dense_scorer
-from shelfrank.operators.asks import Asks
+from shelfrank.operators.asks import Approximation, Asks
 from shelfrank.operators.catalog import ATTRIBUTE_METRICS, Catalog
 from shelfrank.operators.features import NUMERIC_FEATURES
+from shelfrank.operators.neighbor_graph import nearest_by_descent
 from shelfrank.operators.ordering import top_k
 from shelfrank.operators.posting_scores import DotProductSearch
 from shelfrank.operators.relational import lookup, stack
@@ -140,6 +141,43 @@ def similarity_join(
     return found.selectExpr("measure AS metric", "vec_id", "rank", "target_id AS other_id", "score")
 
 
+def approx_similarity_join(
+    vectors: DataFrame,
+    metrics: str | Sequence[str] = METRICS,
+    k: int = 10,
+    dimensions: int = 64,
+    aim: Approximation = Approximation(0.95),
+) -> DataFrame:
+    """Most of ``similarity_join`` of a table with itself, with true scores and full lists, from a neighbour graph.
+
+    Equal vectors are one node of the graph. Nearness by equal positions says nothing about a neighbour's neighbours,
+    so the Hamming lists come from the exact join on (position, value), which forms no other pairs anyway.
+    """
+    names = list(dict.fromkeys(checked_metrics(metrics)))
+
+    def search(asks: Asks, candidates: DataFrame, n_candidates: int) -> DataFrame:
+        def by_graph(measures: list[str]) -> DataFrame:
+            nodes = asks.rows.selectExpr("vec_id AS query_id", "embedding AS vector")
+            edges = nearest_by_descent(nodes, measures, k, aim).toDF("measure", "vec_id", "near_id", "score")
+            firsts = asks.rows.selectExpr("query_id", "vec_id AS near_id")
+            copies = candidates.selectExpr("query_id", "vec_id AS target_id").join(firsts, "query_id").drop("query_id")
+            owned = edges.join(asks.rows.select("vec_id", "query_id", "k"), "vec_id")
+            return asks.best_of(lookup(owned, copies, "near_id").drop("vec_id", "near_id"), "measure")
+
+        def by_positions(measure: str) -> DataFrame:
+            queries = replace(asks, rows=asks.rows.selectExpr("query_id", "k", "embedding AS vector"))
+            targets = candidates.selectExpr("vec_id AS target_id", "embedding AS vector")
+            return _indexed_search(TileSearch(queries, targets, n_candidates, {}), measure, dimensions)
+
+        jobs = {name: partial(by_positions, name) for name in names if name not in GEOMETRIES}
+        if smooth := [name for name in names if name in GEOMETRIES]:
+            jobs["graph"] = partial(by_graph, smooth)
+        return stack(run_together(vectors.sparkSession, jobs).values())
+
+    found = _without_copies(usable_vectors(vectors, dimensions), None, "vec_id", F.col("embedding"), k, search)
+    return found.selectExpr("measure AS metric", "vec_id", "rank", "target_id AS other_id", "score")
+
+
 def _search_by_all_metrics(asks: Asks, candidates: Catalog, whole: Catalog) -> TileSearch:
     """A search among some products under all five measures, over the whole catalog's feature space."""
     names = whole.vectors.select(F.explode("features.feature").alias("feature"))

@@ -1,12 +1,20 @@
 """The pruned and approximate searches against brute force."""
 
+from functools import partial
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfrank import ItemCF, read_table, similarity_join
-from shelfrank.operators.asks import Asks
+from shelfrank.kernels import codes
+from shelfrank.kernels.measures import MEASURES, dense_points, dense_scorer, dot_product, pair_dots
+from shelfrank.operators import clustering, code_index, neighbor_graph
+from shelfrank.operators.asks import Approximation, Asks
 from shelfrank.operators.posting_scores import DotProductSearch, WeightedMeanSearch
 from shelfrank.operators.relational import small_table
+from shelfrank.operators.similarity import approx_similarity_join, usable_vectors
+from shelfrank.operators.tile_search import TileSearch
 from shelfrank.plans import preparation, recommenders, similarity
 from shelfrank.plans.preparation_sql import FEATURE_VOCABULARY, ITEM_FEATURES
 from shelfrank.plans.recommenders_sql import CONTENT_RECOMMEND, content_scores
@@ -152,3 +160,91 @@ def test_an_indexed_similarity_join_is_exact_and_scores_few_pairs_of_clustered_v
     with settings(spark, {"spark.shelfrank.unpruned_pairs": 1_000, "spark.shelfrank.tile_targets": 40}):
         assert_same_rows(similarity_join(table, k=3), expected)
     assert 0 < sum(pairs.count() for pairs in passes) / (4 * n * n) < 0.15
+
+
+def test_neighbors_that_must_all_be_found_are_read_from_the_whole_lists(spark, odd_dir):
+    exact = [row for row in run_sql(odd_dir, USER_NEIGHBORS)[1] if row[3] > 0 and row[1] <= 2]
+    found = similarity.approx_user_neighbors(spark, odd_dir, k=2, recall=1.0)
+    assert_same_rows(found.drop("neighbor_id"), [(user, rank, score) for user, rank, _, score in exact])
+
+
+def test_wide_profiles_get_exact_lists_beside_the_approximate_ones(spark, odd_dir):
+    with settings(spark, {"spark.shelfrank.long_row": 12}):
+        found = recommenders.approx_content_recommend(spark, odd_dir, recall=1.0).drop("product_id")
+    assert_same_rows(found, [(*row[:2], *row[3:]) for row in run_sql(odd_dir, CONTENT_RECOMMEND)[1]])
+
+
+def test_clusters_beyond_one_level_are_still_made_by_nearness(spark, monkeypatch, scalable_plans):
+    monkeypatch.setattr(clustering, "_CLUSTERS_PER_LEVEL", 4)
+    monkeypatch.setattr(clustering, "CENTER_SAMPLE", 120)
+    blobs = np.arange(800) % 16
+    points = np.hstack([50 * np.eye(4)[blobs // 4], 5 * np.eye(4)[blobs % 4]]) + np.random.default_rng(0).random((800, 8))
+    rows = small_table(spark, enumerate(points.tolist()), "target_id bigint, vector array<double>")
+    clusters = clustering.with_clusters(rows, 800, 50, dense_points).selectExpr("cluster", "target_id % 16").collect()
+    assert len(clusters) == 800 and len(set(clusters)) == len(dict(clusters)) == 16
+
+
+def test_an_index_in_many_groups_and_stripes_reads_few_cells_and_fills_every_list(spark, monkeypatch, scalable_plans):
+    for module in (codes, code_index):
+        monkeypatch.setattr(module, "GROUP_SIZE", 200)
+        monkeypatch.setattr(module, "CELL_SIZE", 16)
+    random, layout = np.random.default_rng(0), "bigint, vector array<double>"
+    ours, theirs = random.normal(size=(300, 6)), random.normal(size=(4_000, 6))
+    seen = random.random((300, 4_000)) < np.where(np.arange(300) < 2, 0.998, 0.002)[:, None]
+    queries = small_table(spark, enumerate(ours.tolist()), f"query_id {layout}").selectExpr("*", "10 AS k")
+    targets = small_table(spark, enumerate(theirs.tolist()), f"target_id {layout}")
+    hidden = _entries(spark, seen, "query_id").selectExpr("query_id", "key AS target_id")
+    search = TileSearch(Asks.of(queries), targets, 4_000, {"dot": partial(dense_scorer, dot_product)}, hidden=hidden)
+    index = code_index.CodeIndex(code_index.CodeIndex.encode(targets, 4_000, dense_points), dense_points, pair_dots)
+    depths, lists = [], code_index.CodeIndex._lists
+    monkeypatch.setattr(code_index.CodeIndex, "_lists", lambda *given: depths.append(given[-1]) or lists(*given))
+    with settings(spark, {"spark.shelfrank.tile_targets": 250}):
+        found = index.search(search, Approximation(0.95)).select("query_id", "rank", "target_id", "score").collect()
+    scores = ours @ theirs.T
+    exact = best_unseen(range(300), range(4_000), scores, seen)
+    assert len(found) == len(exact) and depths[-1][0] * 16 < 0.1 * 2_000
+    assert_near_best(found, exact, np.where(seen, np.nan, scores), 0.93)
+
+
+def assert_near_the_exact_join(found, table, metrics, k: int = 10):
+    ids, vectors = zip(*sorted(usable_vectors(table, 64).collect()))
+    assert len(found) == len(metrics) * len(ids) * min(k, len(ids))
+    for metric in metrics:
+        scores = MEASURES[metric](np.array(vectors), 0)(np.array(vectors))
+        places = {id: place for place, id in enumerate(ids)}
+        own = [(places[row.vec_id], row.rank, places[row.other_id], row.score) for row in found if row.metric == metric]
+        bars = np.sort(scores)[:, : -k - 1 : -1]
+        assert_near_best(own, [(place, rank, 0, bar) for (place, rank), bar in np.ndenumerate(bars)], scores, 0.92)
+
+
+@pytest.mark.parametrize("folder", ["shop_dir", "odd_dir"])
+def test_the_neighbor_graph_gives_full_true_lists_that_are_nearly_the_best(spark, request, scalable_plans, folder):
+    data_dir = request.getfixturevalue(folder)
+    found = similarity.approx_similarity_join(spark, data_dir)
+    assert_near_the_exact_join(found.collect(), read_table(spark, data_dir, "embeddings"), list(MEASURES))
+    assert [kind for _, kind in found.dtypes] == ["string", "bigint", "int", "bigint", "double"]
+
+
+def test_the_graph_repeats_in_any_row_order_and_meets_few_of_the_pairs(spark, monkeypatch):
+    random, n, n_pairs, refined = np.random.default_rng(0), 6_000, [], neighbor_graph._refined
+    vectors = random.normal(size=(n, 4)) @ random.normal(size=(4, 64))
+    table = small_table(spark, enumerate(vectors.tolist()), "vec_id bigint, embedding array<double>")
+    found = approx_similarity_join(table, "euclidean", k=3).collect()
+    assert_near_the_exact_join(found, table, ["euclidean"], k=3)
+
+    def counted(graph, members, *sizes):
+        hubs = members.groupBy("hub").agg(F.expr("count(*) * count_if(fresh) AS n_pairs"))
+        n_pairs.append(hubs.agg(F.sum("n_pairs")).first()[0])
+        return refined(graph, members, *sizes)
+
+    monkeypatch.setattr(neighbor_graph, "_refined", counted)
+    assert sorted(approx_similarity_join(table.repartition(5, "embedding"), "euclidean", k=3).collect()) == sorted(found)
+    assert sum(n_pairs) < 0.3 * n * n
+
+
+def test_a_graph_that_would_be_too_wide_gives_way_to_the_exact_join(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(neighbor_graph, "_WIDEST", 0)
+    jobs = similarity.approx_similarity_join, similarity.similarity_join
+    assert_same_rows(*(job(spark, odd_dir, "jaccard") for job in jobs))
+    with pytest.raises(ValueError, match="Unknown metric"):
+        similarity.approx_similarity_join(spark, odd_dir, "manhattan")
