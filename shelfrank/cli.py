@@ -55,8 +55,9 @@ def _parser(jobs: Jobs) -> argparse.ArgumentParser:
         for parameter in inspect.signature(job, eval_str=True).parameters.values():
             if parameter.name not in ("spark", "data_dir", "output_dir"):
                 kind = (get_args(parameter.annotation) or (parameter.annotation,))[0]
-                how = {"action": "store_true"} if kind is bool else {"type": kind, "help": "default: %(default)s"}
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, **how)
+                how = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
+                flag = f"--{parameter.name.replace('_', '-')}"
+                command.add_argument(flag, default=parameter.default, help="default: %(default)s", **how)
     return parser
 
 

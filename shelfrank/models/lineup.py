@@ -75,7 +75,7 @@ def _of_members(hybrid: Hybrid, results: Mapping[Recommender, DataFrame]) -> Dat
 
 
 def _rank_once(
-    models: Mapping[str, Recommender], asks: Mapping[str, DataFrame], blocked: DataFrame | None
+    models: Mapping[str, Recommender], asks: Mapping[str, DataFrame], blocked: DataFrame | None, exclude_seen: bool
 ) -> dict[str, DataFrame]:
     """For a hybrid, one list per (user_id, k) of its asks. For any other model, lists that cover its asks."""
     wanted: dict[Recommender, list[DataFrame]] = defaultdict(list)
@@ -87,7 +87,7 @@ def _rank_once(
         return {}
 
     def rank(source: Recommender) -> DataFrame:
-        return materialize(source.recommend(stack(wanted[source]), F.col("k"), blocked=blocked))
+        return materialize(source.recommend(stack(wanted[source]), F.col("k"), exclude_seen, blocked))
 
     spark = next(iter(asks.values())).sparkSession
     lists = run_together(spark, {source: partial(rank, source) for source in wanted})
@@ -98,22 +98,29 @@ def _rank_once(
 
 
 def recommend_all(
-    models: Mapping[str, Recommender], users: DataFrame, k: int, blocked: DataFrame | None = None
+    models: Mapping[str, Recommender],
+    users: DataFrame,
+    k: int,
+    blocked: DataFrame | None = None,
+    exclude_seen: bool = True,
 ) -> dict[str, DataFrame]:
-    """Every model's ``recommend(users, k, blocked=blocked)``, by name."""
+    """Every model's ``recommend(users, k, exclude_seen, blocked)``, by name."""
     asks = materialize(wanted_lengths(users, k))
-    rankings = _rank_once(models, dict.fromkeys(models, asks), blocked)
+    rankings = _rank_once(models, dict.fromkeys(models, asks), blocked, exclude_seen)
     return {name: lists.where(F.col("rank") <= k).drop("k") for name, lists in rankings.items()}
 
 
 def recommend_each(
-    models: Mapping[str, Recommender], asks: Mapping[str, DataFrame], blocked: DataFrame | None = None
+    models: Mapping[str, Recommender],
+    asks: Mapping[str, DataFrame],
+    blocked: DataFrame | None = None,
+    exclude_seen: bool = True,
 ) -> dict[str, DataFrame]:
     """Each model's own asks joined with their lists. Asks hold user_id and k, and may repeat a user."""
     on = {name: ["user_id", "k"] if isinstance(model, Hybrid) else ["user_id"] for name, model in models.items()}
     return {
         name: lookup(asks[name], lists, on[name]).where(F.col("rank") <= F.col("k"))
-        for name, lists in _rank_once(models, asks, blocked).items()
+        for name, lists in _rank_once(models, asks, blocked, exclude_seen).items()
     }
 
 

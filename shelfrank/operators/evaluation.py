@@ -24,7 +24,7 @@ RELEVANT_FROM = 4.0
 ERROR_FIGURES = ["rmse", "mae"]
 
 
-def ranking_figures(k: int = 10) -> list[str]:
+def ranking_figures(k: int | str = 10) -> list[str]:
     """The leaderboard's columns on list quality."""
     return [f"{measure}_at_{k}" for measure in ("precision", "recall", "map", "ndcg")]
 
@@ -117,6 +117,16 @@ def rating_errors(entrants: DataFrame, predictions: DataFrame, test: DataFrame)
     return sums.select(label, rmse.alias("rmse"), mean("absolute").alias("mae"))
 
 
+def list_quality(entrants: DataFrame, lists: DataFrame, test: DataFrame, k: int = 10) -> DataFrame:
+    """The ``ranking_figures`` and n_users of each entrant, whose columns also label the rows of ``lists``."""
+    labels, relevant, figures = entrants.columns, relevant_items(test), ranking_figures(k)
+    _, *measures = _list_measures(k).values()
+    judged = _hit_ranks(lists, relevant, [*labels, "user_id"], k).join(_relevant_counts(relevant), "user_id")
+    sums = judged.groupBy(labels).agg(*(F.sum(measure).alias(figure) for figure, measure in zip(figures, measures)))
+    counted = entrants.join(sums, labels, "left").withColumn("n_users", test.agg(F.count_distinct("user_id")).scalar())
+    return counted.select(*labels, *(ratio(figure, "n_users").alias(figure) for figure in figures), "n_users")
+
+
 def leaderboard(
     entrants: DataFrame, lists: DataFrame, predictions: DataFrame, test: DataFrame, k: int = 10
 ) -> DataFrame:
@@ -125,17 +135,8 @@ def leaderboard(
     ``entrants`` has one column, which also labels the rows of ``lists`` and ``predictions``.
     """
     (label,) = entrants.columns
-    relevant, figures = relevant_items(test), ranking_figures(k)
-    _, *measures = _list_measures(k).values()
-    judged = _hit_ranks(lists, relevant, [label, "user_id"], k).join(_relevant_counts(relevant), "user_id")
-    sums = judged.groupBy(label).agg(*(F.sum(measure).alias(figure) for figure, measure in zip(figures, measures)))
-    means = (ratio(figure, "n_users").alias(figure) for figure in figures)
-    return (
-        rating_errors(entrants, predictions, test)
-        .join(sums, label, "left")
-        .withColumn("n_users", test.agg(F.count_distinct("user_id")).scalar())
-        .select(label, *means, *ERROR_FIGURES, "n_users")
-    )
+    board = rating_errors(entrants, predictions, test).join(list_quality(entrants, lists, test, k), label)
+    return board.select(label, *ranking_figures(k), *ERROR_FIGURES, "n_users")
 
 
 def evaluate_recommenders(
@@ -144,10 +145,14 @@ def evaluate_recommenders(
     k: int = 10,
     n_samples: int | None = None,
     seed: int = DEFAULT_SEED,
+    exclude_seen: bool = True,
 ) -> DataFrame:
     """The leaderboard of fitted models, by name, on held-out (user_id, product_id, rating) rows."""
     spark, rows = test.sparkSession, evaluated_rows(test, n_samples, seed)
-    jobs = {"lists": partial(recommend_all, models, rows, k), "predictions": partial(predict_all, models, rows)}
+    jobs = {
+        "lists": partial(recommend_all, models, rows, k, exclude_seen=exclude_seen),
+        "predictions": partial(predict_all, models, rows),
+    }
     lists, predictions = (stack_labelled(tables, "model") for tables in run_together(spark, jobs).values())
     return leaderboard(small_table(spark, zip(models), "model string"), lists, predictions, rows, k)
 

@@ -5,6 +5,7 @@ Lists are made for everyone in ``shoppers``. Predictions are made for the pairs
 * ``settings`` is JSON with fields of ``ModelSettings``, or the output folder of ``tune_models``.
 * ``model_dir`` is an output folder of ``fit_model_store``. With it, nothing is fitted and no history is read.
 * ``block_list`` names a (user_id, product_id) table in the data folder whose pairs are never listed.
+* Without ``exclude_seen``, the products that a user has rated may be listed too.
 """
 
 from __future__ import annotations
@@ -13,12 +14,11 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfrank.functions.hashing import DEFAULT_SEED
-from shelfrank.functions.numeric import clip
 from shelfrank.models import ContentModel, ModelSettings, Recommender, StoredModels, content, fit_models
 from shelfrank.models.base import SingleModel, wanted_lengths
+from shelfrank.models.factors import with_raw_scores
 from shelfrank.operators import ranking
 from shelfrank.operators.asks import AUDITED_QUERIES
 from shelfrank.operators.explanations import with_reasons
@@ -66,11 +66,12 @@ def _lists(
     model: SingleModel,
     k: int,
     block_list: str | None,
+    exclude_seen: bool,
     save_in: TableStore | None = None,
 ) -> DataFrame:
     """The shoppers' lists. Meanwhile the model is saved, if a store is given."""
     blocked = read_block_list(spark, data_dir, block_list)
-    jobs = {"lists": partial(model.recommend, _shoppers(spark, data_dir), k, blocked=blocked)}
+    jobs = {"lists": partial(model.recommend, _shoppers(spark, data_dir), k, exclude_seen, blocked)}
     if save_in:
         jobs["model"] = partial(model.save, save_in)
     return run_together(spark, jobs)["lists"]
@@ -84,18 +85,19 @@ def content_recommend(
     settings: str | None = None,
     model_dir: str | None = None,
     block_list: str | None = None,
+    exclude_seen: bool = True,
 ) -> DataFrame:
     """Store the unseen products whose attributes best match each shopper's taste."""
-    lists = _lists(spark, data_dir, _model(spark, data_dir, "cb", settings, model_dir), k, block_list)
+    lists = _lists(spark, data_dir, _model(spark, data_dir, "cb", settings, model_dir), k, block_list, exclude_seen)
     return TableStore(spark, output_dir).write("content_lists", lists)
 
 
 def content_recommend_jaccard(
-    spark: SparkSession, data_dir: str, k: int = 10, block_list: str | None = None
+    spark: SparkSession, data_dir: str, k: int = 10, block_list: str | None = None, exclude_seen: bool = True
 ) -> DataFrame:
     """The unseen products whose attribute sets overlap most with everything a shopper has rated."""
     model = ContentModel.fit(_interactions(spark, data_dir), _products(spark, data_dir), "jaccard")
-    return _lists(spark, data_dir, model, k, block_list)
+    return _lists(spark, data_dir, model, k, block_list, exclude_seen)
 
 
 def approx_content_recommend(
@@ -107,10 +109,11 @@ def approx_content_recommend(
     audited: int = AUDITED_QUERIES,
     model_dir: str | None = None,
     block_list: str | None = None,
+    exclude_seen: bool = True,
 ) -> DataFrame:
     """Near-best content lists that score only the most promising part of the catalog for each shopper."""
     model = _model(spark, data_dir, "cb", model_dir=model_dir).approximate(recall, seed, audited)
-    return _lists(spark, data_dir, model, k, block_list)
+    return _lists(spark, data_dir, model, k, block_list, exclude_seen)
 
 
 def content_predict(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -126,9 +129,10 @@ def user_cf_recommend(
     settings: str | None = None,
     model_dir: str | None = None,
     block_list: str | None = None,
+    exclude_seen: bool = True,
 ) -> DataFrame:
     """Store the unseen products that each shopper's most similar users rated best."""
-    lists = _lists(spark, data_dir, _model(spark, data_dir, "ucf", settings, model_dir), k, block_list)
+    lists = _lists(spark, data_dir, _model(spark, data_dir, "ucf", settings, model_dir), k, block_list, exclude_seen)
     return TableStore(spark, output_dir).write("user_cf_lists", lists)
 
 
@@ -143,8 +147,8 @@ def explain_recommendations(
 ) -> DataFrame:
     """Store the lists by similar users with reasons: how many of them rated a product, and the closest liked one."""
     model = _model(spark, data_dir, "ucf", settings, model_dir)
-    explained = with_reasons(_lists(spark, data_dir, model, k, block_list), model.ratings, model.neighbors)
-    return TableStore(spark, output_dir).write("explained_lists", explained)
+    lists = _lists(spark, data_dir, model, k, block_list, exclude_seen=True)
+    return TableStore(spark, output_dir).write("explained_lists", with_reasons(lists, model.ratings, model.neighbors))
 
 
 def user_cf_predict(
@@ -162,9 +166,10 @@ def item_cf_recommend(
     settings: str | None = None,
     model_dir: str | None = None,
     block_list: str | None = None,
+    exclude_seen: bool = True,
 ) -> DataFrame:
     """Store the unseen products that each shopper's own ratings of similar products support best."""
-    lists = _lists(spark, data_dir, _model(spark, data_dir, "icf", settings, model_dir), k, block_list)
+    lists = _lists(spark, data_dir, _model(spark, data_dir, "icf", settings, model_dir), k, block_list, exclude_seen)
     return TableStore(spark, output_dir).write("item_cf_lists", lists)
 
 
@@ -175,10 +180,11 @@ def item_cf_recommend_pruned(
     settings: str | None = None,
     model_dir: str | None = None,
     block_list: str | None = None,
+    exclude_seen: bool = True,
 ) -> DataFrame:
     """Item-based lists from each product's nearest products only, which keeps the work linear in the ratings."""
     model = replace(_model(spark, data_dir, "icf", settings, model_dir), pruned=True)
-    return _lists(spark, data_dir, model, k, block_list)
+    return _lists(spark, data_dir, model, k, block_list, exclude_seen)
 
 
 def item_cf_predict(
@@ -208,10 +214,12 @@ def svd_recommend(
     settings: str | None = None,
     model_dir: str | None = None,
     block_list: str | None = None,
+    exclude_seen: bool = True,
 ) -> DataFrame:
     """Store the singular value model and every shopper's best unseen products by it."""
     model, store = _model(spark, data_dir, "svd", settings, model_dir, seed), TableStore(spark, output_dir)
-    return store.write("svd_lists", _lists(spark, data_dir, model, k, block_list, None if model_dir else store))
+    lists = _lists(spark, data_dir, model, k, block_list, exclude_seen, None if model_dir else store)
+    return store.write("svd_lists", lists)
 
 
 def approx_svd_recommend(
@@ -225,13 +233,12 @@ def approx_svd_recommend(
     settings: str | None = None,
     model_dir: str | None = None,
     block_list: str | None = None,
+    exclude_seen: bool = True,
 ) -> DataFrame:
     """Store the singular value model, and return near-best lists that score only the likeliest products."""
     model = _model(spark, data_dir, "svd", settings, model_dir, seed).approximate(recall, seed, audited).unclipped()
-    lists = _lists(spark, data_dir, model, k, block_list, None if model_dir else TableStore(spark, output_dir))
-    raw = F.when(F.col("personalized"), F.col("score"))
-    score = F.coalesce(clip(raw), "score")
-    return lists.select("user_id", "rank", "product_id", raw.alias("raw_score"), score.alias("score"), "personalized")
+    lists = _lists(spark, data_dir, model, k, block_list, exclude_seen, None if model_dir else TableStore(spark, output_dir))
+    return with_raw_scores(lists)
 
 
 def svd_predict(
@@ -276,10 +283,12 @@ def nmf_recommend(
     settings: str | None = None,
     model_dir: str | None = None,
     block_list: str | None = None,
+    exclude_seen: bool = True,
 ) -> DataFrame:
     """Store the non-negative factor model and every shopper's best unseen products by it."""
     model, store = _model(spark, data_dir, "nmf", settings, model_dir, seed), TableStore(spark, output_dir)
-    return store.write("nmf_lists", _lists(spark, data_dir, model, k, block_list, None if model_dir else store))
+    lists = _lists(spark, data_dir, model, k, block_list, exclude_seen, None if model_dir else store)
+    return store.write("nmf_lists", lists)
 
 
 def nmf_predict(
@@ -324,10 +333,12 @@ def ncf_recommend(
     settings: str | None = None,
     model_dir: str | None = None,
     block_list: str | None = None,
+    exclude_seen: bool = True,
 ) -> DataFrame:
     """Store the neural model and every shopper's best unseen products by it."""
     model, store = _model(spark, data_dir, "ncf", settings, model_dir, seed), TableStore(spark, output_dir)
-    return store.write("ncf_lists", _lists(spark, data_dir, model, k, block_list, None if model_dir else store))
+    lists = _lists(spark, data_dir, model, k, block_list, exclude_seen, None if model_dir else store)
+    return store.write("ncf_lists", lists)
 
 
 def approx_ncf_recommend(
@@ -340,10 +351,11 @@ def approx_ncf_recommend(
     settings: str | None = None,
     model_dir: str | None = None,
     block_list: str | None = None,
+    exclude_seen: bool = True,
 ) -> DataFrame:
     """Near-best neural lists that score only the most promising groups of products for each shopper."""
     model = _model(spark, data_dir, "ncf", settings, model_dir, seed).approximate(recall, seed, audited)
-    return _lists(spark, data_dir, model, k, block_list)
+    return _lists(spark, data_dir, model, k, block_list, exclude_seen)
 
 
 def ncf_predict(
@@ -377,12 +389,13 @@ def hybrid_recommend(
     settings: str | None = None,
     model_dir: str | None = None,
     block_list: str | None = None,
+    exclude_seen: bool = True,
 ) -> DataFrame:
     """Store the lists of the content, singular value and neural models, and their blend."""
     store, asks = TableStore(spark, output_dir), wanted_lengths(_shoppers(spark, data_dir), k)
     blocked = read_block_list(spark, data_dir, block_list)
     model = _model(spark, data_dir, "hybrid", settings, model_dir, seed)
-    member_lists = store.write("hybrid_member_lists", model.member_lists(asks, blocked=blocked))
+    member_lists = store.write("hybrid_member_lists", model.member_lists(asks, exclude_seen, blocked))
     return store.write("hybrid_lists", model.blend(asks, member_lists).drop("k"))
 
 

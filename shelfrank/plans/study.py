@@ -1,4 +1,8 @@
-"""Jobs that compare models on a held-out split, up to the whole study from profiling to reports."""
+"""Jobs that compare models on a held-out split, up to the whole study from profiling to reports.
+
+``settings`` and ``exclude_seen`` mean the same as in ``plans.recommenders``. With ``n_samples``, a report covers only
+that many users, drawn at random by the seed.
+"""
 
 from __future__ import annotations
 
@@ -10,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.hashing import DEFAULT_SEED
-from shelfrank.models import MODELS, fit_models
-from shelfrank.models.lineup import predict_all, recommend_all
+from shelfrank.models import MODELS, ModelSettings, StoredModels, fit_models
+from shelfrank.models.lineup import predict_all, recommend_all, recommend_each
 from shelfrank.operators import bias, evaluation, tuning
-from shelfrank.operators.relational import small_table, stack_labelled
-from shelfrank.operators.sampling import TEST, TRAIN, split_sides, stratified_split
+from shelfrank.operators.feedback import distinct_events
+from shelfrank.operators.ratings import PAIR
+from shelfrank.operators.relational import small_table, stack, stack_labelled
+from shelfrank.operators.sampling import TEST, TRAIN, sample_entities, split_sides, stratified_split
 from shelfrank.operators.transactions import dataset_from_transactions
 from shelfrank.plans import preparation, profiling, similarity
 from shelfrank.session import run_together
@@ -43,7 +49,8 @@ class Comparison:
     """Models fitted once on the train side of one stored split.
 
     Reports are computed from stored lists and predictions, so every figure can be traced. With ``resume``,
-    tables that an earlier run finished are kept, and models are fitted only if one is missing.
+    tables that an earlier run finished are kept, and models are fitted only if one is missing. With ``n_samples``,
+    only that many randomly drawn users get lists.
     """
 
     def __init__(
@@ -54,7 +61,12 @@ class Comparison:
         keys: Sequence[str] = tuple(MODELS),
         seed: int = DEFAULT_SEED,
         resume: bool = False,
+        settings: ModelSettings = ModelSettings(),
+        k: int = LIST_LENGTH,
+        n_samples: int | None = None,
+        exclude_seen: bool = True,
     ):
+        self._settings, self._k, self._n_samples, self._exclude_seen = settings, k, n_samples, exclude_seen
         self._store, self._products, self._keys, self._seed, self._resume = store, products, keys, seed, resume
         self.split = self._stored("stratified_split", partial(stratified_split, interactions, seed=seed))
         sides = split_sides(self.split)
@@ -69,15 +81,22 @@ class Comparison:
 
     @cached_property
     def _judged_rows(self) -> DataFrame:
-        return evaluation.evaluated_rows(self._test)
+        return evaluation.evaluated_rows(self._test, self._n_samples, self._seed)
+
+    @cached_property
+    def _train_users(self) -> DataFrame:
+        if self._n_samples is None:
+            return self._train
+        return sample_entities(self._train, "user_id", self._n_samples, self._seed).selectExpr("id AS user_id")
 
     def run_models(self, all_users: bool, predict: bool) -> dict[str, DataFrame]:
         """Store and return every model's ``lists``, for all users or the evaluated ones, and its ``predictions``."""
-        tasks = {"lists": partial(recommend_all, users=self._train if all_users else self._judged_rows, k=LIST_LENGTH)}
+        users = self._train_users if all_users else self._judged_rows
+        tasks = {"lists": partial(recommend_all, users=users, k=self._k, exclude_seen=self._exclude_seen)}
         if predict:
             tasks["predictions"] = partial(predict_all, pairs=self._judged_rows)
         missing = [kind for kind in tasks if not self._finished(kind)]
-        models = fit_models(self._train, self._products, self._keys, self._seed) if missing else {}
+        models = fit_models(self._train, self._products, self._keys, self._seed, self._settings) if missing else {}
 
         def stored(kind: str) -> DataFrame:
             fresh = tasks[kind](models) if kind in missing else {}
@@ -90,29 +109,45 @@ class Comparison:
 
     def leaderboard(self, lists: DataFrame, predictions: DataFrame) -> DataFrame:
         """Accuracy on the test side."""
-        return evaluation.leaderboard(self._entrants, lists, predictions, self._judged_rows, LIST_LENGTH)
+        return evaluation.leaderboard(self._entrants, lists, predictions, self._judged_rows, self._k)
 
     def bias_report(self, lists: DataFrame) -> DataFrame:
         """Coverage, novelty and diversity of lists that were made for all users."""
-        return bias.bias_report(self._entrants, lists, users=self._train, train=self._train, products=self._products)
+        return bias.bias_report(self._entrants, lists, self._train_users, self._train, self._products)
 
 
 def model_leaderboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    settings: str | None = None,
+    k: int = LIST_LENGTH,
+    n_samples: int | None = None,
+    exclude_seen: bool = True,
 ) -> DataFrame:
     """Split the ratings, fit all seven models, score them on the held-out side and save the leaderboard."""
-    store = TableStore(spark, output_dir)
-    comparison = Comparison(store, *read_tables(spark, data_dir, "interactions", "products"), seed=seed)
+    store, chosen = TableStore(spark, output_dir), ModelSettings.given(spark, settings)
+    options = {"seed": seed, "settings": chosen, "k": k, "n_samples": n_samples, "exclude_seen": exclude_seen}
+    comparison = Comparison(store, *read_tables(spark, data_dir, "interactions", "products"), **options)
     outputs = comparison.run_models(all_users=False, predict=True)
     return store.write_report("model_leaderboard", comparison.leaderboard(**outputs))
 
 
 def bias_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    settings: str | None = None,
+    k: int = LIST_LENGTH,
+    n_samples: int | None = None,
+    exclude_seen: bool = True,
 ) -> DataFrame:
     """Compare all seven models on catalog coverage, novelty and diversity, and save the report."""
-    store = TableStore(spark, output_dir)
-    comparison = Comparison(store, *read_tables(spark, data_dir, "interactions", "products"), seed=seed)
+    store, chosen = TableStore(spark, output_dir), ModelSettings.given(spark, settings)
+    options = {"seed": seed, "settings": chosen, "k": k, "n_samples": n_samples, "exclude_seen": exclude_seen}
+    comparison = Comparison(store, *read_tables(spark, data_dir, "interactions", "products"), **options)
     outputs = comparison.run_models(all_users=True, predict=False)
     return store.write_report("bias_report", comparison.bias_report(**outputs))
 
@@ -153,6 +188,60 @@ def tune_models(
     return report
 
 
+def tuned_model_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    settings: str | None = None,
+    lengths: str = "5,10,20",
+    n_samples: int | None = None,
+    exclude_seen: bool = True,
+) -> DataFrame:
+    """Refit all models with their best settings, and report their accuracy and bias on the later feedback.
+
+    Without ``settings`` the models are tuned first, on the history alone. There is a row for each model and list
+    length, and the content model is always reported with the rated products among its candidates too. The output
+    folder holds the lists and predictions that were scored, and serves other jobs as their ``model_dir``.
+    """
+    ks = sorted({int(length) for length in lengths.split(",")})
+    if ks[0] < 1:
+        raise ValueError(f"List lengths must be positive, not {lengths}.")
+    interactions, products, events = read_tables(spark, data_dir, "interactions", "products", "rating_feedback")
+    store = TableStore(spark, output_dir)
+    if not settings:
+        tune_models(spark, data_dir, store.root, seed)
+    chosen = ModelSettings.given(spark, settings or store.root)
+    stored = StoredModels.fit(store, interactions, products, chosen, seed).load()
+    models = {model.name: model for model in stored.values()}
+    variants = {False: {stored["cb"].name: stored["cb"]}} | {exclude_seen: models}
+    test = evaluation.evaluated_rows(distinct_events(events), n_samples, seed)
+    asks = test.select("user_id").distinct().withColumn("k", F.explode(F.lit(ks)))
+
+    def lists_of(unseen_only: bool) -> DataFrame:
+        own = recommend_each(variants[unseen_only], dict.fromkeys(models, asks), exclude_seen=unseen_only)
+        return stack_labelled(own, "model").withColumn("exclude_seen", F.lit(unseen_only))
+
+    jobs = {unseen_only: partial(lists_of, unseen_only) for unseen_only in variants}
+    *lists, predicted = run_together(spark, jobs | {"predictions": partial(predict_all, models, test)}).values()
+    predictions = stack_labelled(predicted, "model").select("model", *PAIR, "prediction")
+    lists, predictions = store.write_all({"tuned_lists": stack(lists), "tuned_predictions": predictions}).values()
+
+    labels = dict(tuning.Trial(setting, chosen).label for setting in tuning.STANDARD_GRID)
+    rows = [(name, k, unseen_only, labels[name]) for unseen_only, own in variants.items() for name in own for k in ks]
+    described = small_table(spark, rows, "model string, k int, exclude_seen boolean, setting string")
+    entrants, quality = described.drop("setting"), evaluation.ranking_figures("k")
+    per_length = (evaluation.list_quality(entrants.where(f"k = {k}"), lists.where(f"k = {k}"), test, k) for k in ks)
+    report = (
+        stack(figures.toDF(*entrants.columns, *quality, "n_users").drop("n_users") for figures in per_length)
+        .join(bias.bias_report(entrants, lists, test, interactions, products), entrants.columns)
+        .join(evaluation.rating_errors(entrants.select("model").distinct(), predictions, test), "model")
+        .join(described, entrants.columns)
+    )
+    figures = [*quality, *evaluation.ERROR_FIGURES, "coverage", "novelty", "diversity", "n_users"]
+    return store.write_report("tuned_model_report", report.select(*described.columns, *figures))
+
+
 def full_study_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:

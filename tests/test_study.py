@@ -1,10 +1,19 @@
 """Model comparisons, recomputed from the splits, lists and predictions that they store."""
 
+import math
+from collections import defaultdict
+from functools import partial
+from itertools import combinations
+from statistics import fmean
+
+import numpy as np
 import pytest
 
-from shelfrank import ModelSettings, TableStore
+from shelfrank import ModelSettings, StoredModels, TableStore, read_table
 from shelfrank.models import MODELS
-from shelfrank.plans import evaluation_sql, purchase_log_sql, study
+from shelfrank.plans import evaluation, evaluation_sql, purchase_log_sql, study
+from shelfrank.plans.preparation_sql import ITEM_FEATURES
+from shelfrank.plans.recommenders_sql import best_of, content_scores, item_cf_scores, user_cf_scores
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, stop_before_writing
 
 
@@ -86,8 +95,17 @@ def test_the_bias_job_equals_the_studys_report(spark, odd_dir, resumed):
     assert [kind for _, kind in report.dtypes] == ["string", "bigint", "double", "double", "double"]
 
 
-def test_tuning_repeats_the_leaderboard_at_the_defaults_and_saves_the_winners(spark, odd_dir, store, resumed):
-    report = study.tune_models(spark, odd_dir, store.root)
+@pytest.fixture(scope="module")
+def tuned(spark, odd_dir):
+    """The output folder of a report on tuned models, that report, and the one of the tuning that it began with."""
+    store, tunings, tune = TableStore(spark), [], study.tune_models
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(study, "tune_models", lambda *arguments: tunings.append(tune(*arguments)))
+        return store, study.tuned_model_report(spark, odd_dir, store.root), *tunings
+
+
+def test_tuning_repeats_the_leaderboard_at_the_defaults_and_saves_the_winners(spark, tuned, resumed):
+    store, _, report = tuned
     rows, board = report.collect(), report.drop("setting", "best").schema
     defaults = zip((model.name for model in MODELS.values()), ["cosine", "20", "20", "50", "15", "10", "0.2/0.3/0.5"])
     figures = {row[:2]: (row.model, *row[2:-1]) for row in rows}
@@ -105,3 +123,114 @@ def test_tuning_repeats_the_leaderboard_at_the_defaults_and_saves_the_winners(sp
 def test_a_faulty_grid_is_refused_before_anything_is_read(spark, grid):
     with pytest.raises(ValueError):
         study.tune_models(spark, "nowhere", grid=grid)
+
+
+class PlainJudge:
+    """The figures of a report, worked out list by list."""
+
+    def __init__(self, data_dir: str):
+        self.catalog = {product: {} for (product,) in run_sql(data_dir, "SELECT product_id FROM products")[1]}
+        for product, feature, value in run_sql(data_dir, ITEM_FEATURES)[1]:
+            self.catalog[product][feature] = value
+        self.shares, self.relevant = dict(run_sql(data_dir, evaluation_sql.ITEM_SHARE)[1]), defaultdict(set)
+        _, events = run_sql(data_dir, f"SELECT user_id, product_id, rating FROM ({evaluation_sql.DISTINCT_EVENTS})")
+        for user, product, rating in events:
+            if rating >= 4:
+                self.relevant[user].add(product)
+        self.test = [event for event in events if event[0] in self.relevant]
+
+    def cosine(self, one: str, other: str) -> float:
+        ours, theirs = self.catalog[one], self.catalog[other]
+        dot = sum(value * theirs.get(feature, 0) for feature, value in ours.items())
+        return dot and dot / math.hypot(*ours.values()) / math.hypot(*theirs.values())
+
+    def quality(self, lists: dict, k: int) -> list[float]:
+        def measures(user):
+            hits = [rank for rank, product in enumerate(lists.get(user, ()), 1) if product in self.relevant[user]]
+            n_relevant = len(self.relevant[user])
+            ideal = sum(1 / math.log2(rank + 2) for rank in range(min(n_relevant, k)))
+            precision = sum(number / rank for number, rank in enumerate(hits, 1)) / min(n_relevant, k)
+            return len(hits) / k, len(hits) / n_relevant, precision, sum(1 / math.log2(rank + 1) for rank in hits) / ideal
+
+        return np.mean([measures(user) for user in self.relevant], axis=0).tolist()
+
+    def bias(self, lists: dict) -> list[float]:
+        slots = [product for own in lists.values() for product in own]
+        pairs = (list(combinations([item for item in own if item in self.catalog], 2)) for own in lists.values())
+        return [
+            len(self.catalog.keys() & slots) / len(self.catalog),
+            fmean(-math.log2(self.shares.get(product, 1e-9) + 1e-9) for product in slots),
+            fmean(1 - fmean(self.cosine(*pair) for pair in own) for own in pairs if own),
+        ]
+
+    def reranked(self, pool: list[tuple[str, float]], weight: float) -> list[str]:
+        scores, picks = {product: score for product, score in pool if product in self.catalog}, []
+        low, high = min(scores.values(), default=0), max(scores.values(), default=0)
+
+        def merit(product):
+            scaled = (scores[product] - low) / (high - low) if high > low else 0
+            return round((1 - weight) * scaled - weight * fmean([self.cosine(product, pick) for pick in picks] or [0]), 9)
+
+        while len(picks) < min(10, len(scores)):
+            picks.append(max((product for product in scores if product not in picks), key=merit))
+        return picks
+
+
+def lists_by(table, *labels: str) -> dict:
+    lists = defaultdict(lambda: defaultdict(list))
+    for *label, user, _, product in sorted(table.select(*labels, "user_id", "rank", "product_id").collect()):
+        lists[tuple(label)][user].append(product)
+    return lists
+
+
+def test_the_tuned_report_follows_from_the_stored_models_lists_and_predictions(spark, odd_dir, tuned):
+    (store, report, tuning), judge = tuned, PlainJudge(odd_dir)
+    lists = lists_by(store.read("tuned_lists"), "model", "k", "exclude_seen")
+    winners = dict(tuning.where("best").select("model", "setting").collect())
+    predicted, expected = {row[:3]: row.prediction for row in store.read("tuned_predictions").collect()}, []
+    for (model, k, exclude_seen), own in lists.items():
+        misses = [abs(predicted[model, user, product] - rating) for user, product, rating in judge.test]
+        figures = *judge.quality(own, k), math.sqrt(fmean(np.square(misses))), fmean(misses), *judge.bias(own)
+        expected.append((model, k, exclude_seen, winners[model], *figures, len(judge.relevant)))
+    assert len(expected) == 24
+    assert_same_rows(report, expected)
+    assert [kind for _, kind in report.dtypes] == ["string", "int", "boolean", "string", *["double"] * 9, "bigint"]
+
+    stored_models, users = StoredModels(store), store.read("tuned_predictions")
+    assert stored_models.settings == ModelSettings.given(spark, store.root)
+    models = stored_models.load(["cb", "hybrid"])
+    for key, k, exclude_seen in (("cb", 5, False), ("hybrid", 20, True)):
+        assert lists_by(models[key].recommend(users, k, exclude_seen))[()] == lists[models[key].name, k, exclude_seen]
+
+
+def test_reranked_lists_their_figures_and_the_front_match_a_plain_greedy_pass(spark, odd_dir, store, scalable_plans):
+    report, judge = evaluation.diversity_tradeoff(spark, odd_dir, store.root), PlainJudge(odd_dir)
+    found, rows = lists_by(store.read("reranked_lists"), "model", "weight_pct"), []
+    for model, scores in {"Content-Based": content_scores, "User-CF": user_cf_scores, "Item-CF": item_cf_scores}.items():
+        pools = defaultdict(list)
+        for user, _, product, score, _ in sorted(run_sql(odd_dir, best_of(scores("rating_feedback"), 50))[1]):
+            pools[user].append((product, score))
+        for weight in (0, 25, 50, 75, 100):
+            lists = {user: judge.reranked(pools[user], weight / 100) for user in judge.relevant}
+            assert found[model, weight] == lists
+            rows.append((model, weight, judge.quality(lists, 10)[-1], *judge.bias(lists)[:0:-1], len(lists)))
+
+    def is_beaten(row):
+        return any(other[2] >= row[2] and other[3] >= row[3] and other[2:4] != row[2:4] for other in rows)
+
+    assert 0 < sum(map(is_beaten, rows)) < 15
+    assert_same_rows(report, [(*row, not is_beaten(row)) for row in rows])
+    assert [kind for _, kind in report.dtypes] == ["string", "int", "double", "double", "double", "bigint", "boolean"]
+
+
+def test_reports_pass_on_their_sample_length_settings_and_seen_products(spark, odd_dir, store, monkeypatch):
+    monkeypatch.setattr(study, "Comparison", partial(study.Comparison, keys=["cb"]))
+    options = {"k": 3, "n_samples": 7, "settings": '{"metric": "jaccard"}', "exclude_seen": False}
+    for job in (study.model_leaderboard, study.bias_report):
+        (row,), lists = job(spark, odd_dir, store.root, **options).collect(), store.read("lists_cb")
+        assert row.n_users == 7 and lists.count() == 21
+    train = store.read("stratified_split").where("split = 'train'")
+    model = MODELS["cb"].fit(train, read_table(spark, odd_dir, "products"), "jaccard")
+    assert_same_rows(lists, model.recommend(lists, 3, exclude_seen=False))
+    board = evaluation.evaluate_recommenders(spark, odd_dir, **options)
+    assert "ndcg_at_3" in board.columns and {row.n_users for row in board.collect()} == {7}
