@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numeric import EPSILON, NEUTRAL_RATING, ratio
-from shelfrank.models.base import ReadTable, SingleModel, known_or_neutral
+from shelfrank.models.base import ReadPart, ReadTable, SingleModel, known_or_neutral
 from shelfrank.operators.asks import Asks
-from shelfrank.operators.neighbors import item_neighbors, unit_columns, user_neighbors, users_within_reach
+from shelfrank.operators.neighbors import item_neighbors, unit_columns, user_neighbors
 from shelfrank.operators.ordering import top_n
 from shelfrank.operators.posting_scores import DotProductSearch, WeightedMeanSearch
 from shelfrank.operators.ratings import PAIR, Ratings
@@ -23,6 +23,12 @@ from shelfrank.session import TaskSizes, materialize
 # A large item-based search first tries one in this many products: those with the lowest ids.
 _FIRST_TRY_DIVISOR = 10
 
+_FACTOR_TABLES = ("item_cf_links", "item_cf_postings")
+
+
+def _via(kind: str, column: str) -> Column:
+    return F.concat(F.lit(f"{kind} "), column).alias("via")
+
 
 def _pooled(pairs: DataFrame, votes: DataFrame, value: Column, default: float) -> DataFrame:
     """Add to each pair the similarity-weighted ``mean`` of its votes' values, and their number ``n_used``."""
@@ -48,35 +54,14 @@ class UserCF(SingleModel):
 
     @classmethod
     def fit(cls, interactions: DataFrame | Ratings, products: DataFrame | None = None, n_neighbors: int = 20) -> Self:
-        return cls._fitted_for(None, Ratings.of(interactions), n_neighbors)
+        ratings = Ratings.of(interactions)
+        return cls.of(ratings, user_neighbors(ratings, n_neighbors))
 
     @classmethod
-    def _fitted_for(cls, users: DataFrame | None, ratings: Ratings, n_neighbors: int) -> Self:
+    def of(cls, ratings: Ratings, neighbors: DataFrame) -> Self:
+        """The model with the given ``user_neighbors``."""
         mass = F.sum(F.abs("similarity")).over(Window.partitionBy("user_id")) + EPSILON
-        neighbors = user_neighbors(ratings, n_neighbors, users).withColumn("say", F.col("similarity") / mass)
-        return cls(ratings, materialize(neighbors))
-
-    @classmethod
-    def update_lists(
-        cls,
-        lists: DataFrame,
-        interactions: DataFrame | Ratings,
-        changed: DataFrame,
-        users: DataFrame,
-        k: int = 10,
-        n_neighbors: int = 20,
-    ) -> DataFrame:
-        """What ``fit(interactions).recommend(users, k)`` gives, without searching again for lists that still hold.
-
-        ``lists`` were made before the ``changed`` users added or revised ratings; none may have been withdrawn. A list
-        holds if no change reaches its user, and it has no place that popularity or a new product could take.
-        """
-        ratings, users = Ratings.of(interactions), users.select("user_id").distinct()
-        full = lists.where(F.col("personalized") & (F.col("rank") == k) & (F.col("score") > 0))
-        unreached = full.join(users_within_reach(ratings, changed, n_neighbors), "user_id", "left_anti")
-        stale = materialize(users.join(unreached, "user_id", "left_anti"))
-        kept = lists.join(users, "user_id", "left_semi").join(stale, "user_id", "left_anti").where(F.col("rank") <= k)
-        return kept.unionByName(cls._fitted_for(stale, ratings, n_neighbors).recommend(stale, k))
+        return cls(ratings, materialize(neighbors.withColumn("say", F.col("similarity") / mass)))
 
     def tables(self) -> dict[str, DataFrame]:
         return {"user_cf_neighbors": self.neighbors}
@@ -85,6 +70,15 @@ class UserCF(SingleModel):
     def from_tables(cls, read: ReadTable, ratings: Ratings) -> Self:
         return cls(ratings, read("user_cf_neighbors"))
 
+    @classmethod
+    def table_keys(cls) -> dict[str, Column | str]:
+        return {"user_cf_neighbors": "user_id"}
+
+    def reaching(self, users: DataFrame, part: ReadPart) -> Self:
+        """Their neighbours' ratings."""
+        sources = users.union(self.neighbors.join(users, "user_id", "left_semi").select("neighbor_id"))
+        return replace(self, ratings=replace(self.ratings, cells=part(sources)("rated_cells")))
+
     def _search(self, asks: Asks, hidden: DataFrame | None, exclude_seen: bool) -> DataFrame:
         says = self.neighbors.selectExpr("user_id AS query_id", "neighbor_id AS key", "say AS weight")
         return DotProductSearch(
@@ -117,6 +111,7 @@ class ItemCF(SingleModel):
     n_neighbors: int = 20
     pruned: bool = False
     stored_neighbors: DataFrame | None = None
+    stored_factors: tuple[DataFrame, DataFrame] | None = None
 
     name = "Item-CF"
 
@@ -140,11 +135,23 @@ class ItemCF(SingleModel):
     def tables(self) -> dict[str, DataFrame]:
         spark, layout = self.neighbors.sparkSession, "n_neighbors int, pruned boolean"
         settings = small_table(spark, [(self.n_neighbors, self.pruned)], layout)
-        return {"item_cf_neighbors": self.neighbors, "item_cf_settings": settings}
+        factors = dict(zip(_FACTOR_TABLES, self._similarity_factors))
+        return {"item_cf_neighbors": self.neighbors, "item_cf_settings": settings} | factors
 
     @classmethod
     def from_tables(cls, read: ReadTable, ratings: Ratings) -> Self:
-        return cls(ratings, *read("item_cf_settings").first(), read("item_cf_neighbors"))
+        factors = tuple(map(read, _FACTOR_TABLES))
+        return cls(ratings, *read("item_cf_settings").first(), read("item_cf_neighbors"), factors)
+
+    @classmethod
+    def table_keys(cls) -> dict[str, Column | str]:
+        return dict.fromkeys(_FACTOR_TABLES, "key")
+
+    def reaching(self, users: DataFrame, part: ReadPart) -> Self:
+        """The links of the products that they rated, and the postings that those lead to."""
+        rated = lookup(self.ratings.cells, users, "user_id", "left_semi").selectExpr("product_id AS key").distinct()
+        links = materialize(lookup(part(rated)(_FACTOR_TABLES[0]), rated, "key", "left_semi"))
+        return replace(self, stored_factors=(links, part(links.select("next_key"))(_FACTOR_TABLES[1])))
 
     def _search(self, asks: Asks, hidden: DataFrame | None, exclude_seen: bool) -> DataFrame:
         histories = self.ratings.cells.selectExpr("user_id AS query_id", "product_id AS key", "rating AS weight")
@@ -152,7 +159,12 @@ class ItemCF(SingleModel):
         if self.pruned:
             leads = self.neighbors.selectExpr("neighbor_id AS key", "product_id AS target_id", "similarity AS weight")
             return WeightedMeanSearch(asks, queries, leads, hidden).exact()
-        links, postings = self._similarity_factors(cancel_diagonal=not exclude_seen)
+        links, postings = self._similarity_factors
+        if not exclude_seen:
+            # This cancels each product's similarity to itself.
+            selves = self.ratings.products.select("product_id", _via("self", "product_id"))
+            links = links.union(selves.select("product_id", "via", F.lit(1.0)))
+            postings = postings.union(selves.select("via", "product_id", F.lit(-1.0)))
         candidates = self.ratings.products.selectExpr("product_id AS target_id")
         search = WeightedMeanSearch(asks, queries, postings, hidden, candidates, links)
         if not self._gains_from_first_try(asks):
@@ -170,29 +182,25 @@ class ItemCF(SingleModel):
         steps = asks.n_queries * history * (2 * raters) * (2 * history)
         return steps > TaskSizes.of(asks.rows.sparkSession).unpruned_steps
 
-    def _similarity_factors(self, cancel_diagonal: bool) -> tuple[DataFrame, DataFrame]:
+    @cached_property
+    def _similarity_factors(self) -> tuple[DataFrame, DataFrame]:
         """Two tables of the ratings' size whose product is the similarity matrix, which could be of any size.
 
         A product leads to its raters, and they lead to their products. A bestseller has too many raters for
         that, so its row of similarities is summed once, across the cluster, and it leads straight there.
         """
+        if self.stored_factors:
+            return self.stored_factors
         unit, products = materialize(unit_columns(self.ratings)), self.ratings.products
         hot_key = TaskSizes.of(unit.sparkSession).hot_key
         bestselling = F.col("n_raters") > hot_key
-
-        def via(kind: str, column: str) -> Column:
-            return F.concat(F.lit(f"{kind} "), column).alias("via")
-
-        links = [unit.where(~bestselling).select("product_id", via("rater", "user_id"), "weight")]
-        postings = [unit.select(via("rater", "user_id"), "product_id", "weight")]
+        links = [unit.where(~bestselling).select("product_id", _via("rater", "user_id"), "weight")]
+        postings = [unit.select(_via("rater", "user_id"), "product_id", "weight")]
         if self.ratings.shape.most_raters > hot_key:
-            raters = unit.where(bestselling).select("user_id", via("row", "product_id"), F.col("weight").alias("own"))
+            raters = unit.where(bestselling).select("user_id", _via("row", "product_id"), F.col("weight").alias("own"))
             terms = lookup(unit, raters, "user_id").withColumn("weight", F.col("own") * F.col("weight"))
-            links.append(products.where(bestselling).select("product_id", via("row", "product_id"), F.lit(1.0)))
+            links.append(products.where(bestselling).select("product_id", _via("row", "product_id"), F.lit(1.0)))
             postings.append(materialize(terms.groupBy("via", "product_id").sum("weight")))
-        if cancel_diagonal:
-            links.append(products.select("product_id", via("self", "product_id"), F.lit(1.0)))
-            postings.append(products.select(via("self", "product_id"), "product_id", F.lit(-1.0)))
         return (
             stack(part.toDF("key", "next_key", "weight") for part in links),
             stack(part.toDF("key", "target_id", "weight") for part in postings),

@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-from dataclasses import asdict
-from functools import partial
+from collections import ChainMap
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, replace
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfrank.functions.hashing import DEFAULT_SEED
-from shelfrank.models.base import Recommender
+from shelfrank.models.base import ReadTable, Recommender
 from shelfrank.models.lineup import MODELS, fit_models, single_keys, standard_blend
 from shelfrank.models.settings import ModelSettings
-from shelfrank.operators.ratings import MatrixShape, Ratings
-from shelfrank.operators.relational import small_table
+from shelfrank.operators.ratings import MatrixShape, Ratings, known_raters
+from shelfrank.operators.relational import small_table, stack
 from shelfrank.session import run_together
-from shelfrank.sources.store import TableStore
+from shelfrank.sources.buckets import SHARED, bucket_count, bucket_of, buckets_holding
+from shelfrank.sources.store import BUCKET, TableStore
 
-_MANIFEST, _CATALOG = "model_manifest", "model_products"
+_MANIFEST, _CATALOG, _RATERS = "model_manifest", "model_products", "model_raters"
 _RATING_TABLES = ("cells", "users", "products")
 
 
@@ -27,15 +31,23 @@ class StoredModels:
 
     A fit's tables count all at once, and this object stays with the fit that it opened. So neither a stopped refit
     nor one that runs meanwhile can give a mix of old and new models. Loading and answering write nothing there.
+
+    Whatever grows with the users or the ratings is partitioned by a hash of its key, so that answering a few users
+    reads a few partitions of it.
     """
 
     def __init__(self, store: TableStore):
         version = self.version_in(store)
         if not version:
             raise FileNotFoundError(f"There are no completely stored models in {store.root}.")
-        self._read = partial(store.read, version=version)
-        settings, self.seed, shape = self._read(_MANIFEST).first()
-        self.settings = ModelSettings.of(json.loads(settings))
+        settings, self.seed, shape, schemas, self._n_buckets = store.read(_MANIFEST, version).first()
+
+        @cache
+        def table(name: str) -> DataFrame:
+            schema = StructType.fromJson(json.loads(schemas)[name])
+            return store.spark.read.schema(schema).parquet(store.location(name, version))
+
+        self._table, self.settings = table, ModelSettings.of(json.loads(settings))
         derived = (self._read(f"rated_{name}") for name in _RATING_TABLES)
         self.ratings = Ratings(None, *derived, MatrixShape(**json.loads(shape)))
         self.products = self._read(_CATALOG)
@@ -54,18 +66,57 @@ class StoredModels:
         settings: ModelSettings = ModelSettings(),
         seed: int = DEFAULT_SEED,
     ) -> StoredModels:
-        """Fit the six single models and store them."""
+        """Fit the six single models and store them, with the indexes of their approximate searches."""
         ratings = Ratings.of(interactions)
-        manifest = [(json.dumps(asdict(settings)), seed, json.dumps(asdict(ratings.shape)))]
-        tables = {f"rated_{name}": getattr(ratings, name) for name in _RATING_TABLES} | {_CATALOG: products}
-        tables[_MANIFEST] = small_table(store.spark, manifest, "settings string, seed bigint, shape string")
-        for model in fit_models(ratings, products, single_keys(MODELS), seed, settings).values():
-            tables |= model.tables()
-        store.write_all(tables)
+        tables = {f"rated_{name}": getattr(ratings, name) for name in _RATING_TABLES}
+        tables |= {_CATALOG: products, _RATERS: known_raters(ratings.cells, products)}
+        keys = dict.fromkeys(["rated_cells", "rated_users", _RATERS], "user_id")
+        models = fit_models(ratings, products, single_keys(MODELS), seed, settings).values()
+        makers = [make for model in models for make in (model.tables, model.index_tables)]
+        tables |= ChainMap(*run_together(store.spark, dict(enumerate(makers))).values())
+        keys |= ChainMap(*(model.table_keys() for model in models))
+
+        n_buckets = bucket_count(store.spark, ratings.shape.n_cells)
+        tables |= {name: tables[name].select("*", bucket_of(key, n_buckets)) for name, key in keys.items()}
+        schemas = json.dumps({name: table.schema.jsonValue() for name, table in tables.items()})
+        manifest = [(json.dumps(asdict(settings)), seed, json.dumps(asdict(ratings.shape)), schemas, n_buckets)]
+        layout = "settings string, seed bigint, shape string, schemas string, n_buckets int"
+        store.write_all(tables | {_MANIFEST: small_table(store.spark, manifest, layout)})
         return cls(store)
 
+    def _read(self, name: str, buckets: Sequence[int] | None = None) -> DataFrame:
+        table = self._table(name)
+        if buckets is not None and BUCKET in table.columns:
+            table = table.where(F.col(BUCKET).isin(SHARED, *buckets))
+        return table.drop(BUCKET)
+
+    def _part(self, keys: DataFrame) -> ReadTable:
+        return partial(self._read, buckets=buckets_holding(keys, self._n_buckets))
+
+    def raters(self, users: DataFrame) -> DataFrame:
+        """The ``known_raters`` in the partitions that hold the given user_id values."""
+        return self._part(users.select("user_id"))(_RATERS)
+
+    def _with_blend(self, keys: Sequence[str], load: Callable[[str], Recommender]) -> dict[str, Recommender]:
+        singles = run_together(self.products.sparkSession, {key: partial(load, key) for key in single_keys(keys)})
+        return {key: singles.get(key) or standard_blend(singles, self.settings) for key in keys}
+
     def load(self, keys: Sequence[str] = tuple(MODELS)) -> dict[str, Recommender]:
         """The models with the given keys, ready to recommend and predict."""
-        jobs = {key: partial(MODELS[key].from_tables, self._read, self.ratings) for key in single_keys(keys)}
-        singles = run_together(self.products.sparkSession, jobs)
-        return {key: singles.get(key) or standard_blend(singles, self.settings) for key in keys}
+
+        def whole(single: str) -> Recommender:
+            return MODELS[single].from_tables(self._read, self.ratings).with_index(self._read)
+
+        return self._with_blend(keys, whole)
+
+    def load_for(self, users: Mapping[str, DataFrame]) -> dict[str, Recommender]:
+        """By key, a model that can recommend only to that key's users, and reads only the partitions they lead to."""
+
+        def narrowed(single: str) -> Recommender:
+            served = (own.select("user_id") for key, own in users.items() if single in single_keys([key]))
+            asking = stack(served).distinct()
+            read = self._part(asking)
+            ratings = replace(self.ratings, cells=read("rated_cells"), users=read("rated_users"))
+            return MODELS[single].from_tables(read, ratings).reaching(asking, self._part)
+
+        return self._with_blend(list(users), narrowed)

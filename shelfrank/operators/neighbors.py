@@ -11,7 +11,7 @@ from shelfrank.functions.numeric import EPSILON, ratio
 from shelfrank.operators.asks import Approximation, Asks
 from shelfrank.operators.posting_scores import DotProductSearch
 from shelfrank.operators.ratings import Ratings, center_ratings
-from shelfrank.operators.relational import lookup, stack
+from shelfrank.operators.relational import lookup
 from shelfrank.session import materialize, materialize_and_measure
 
 # A centred rating below this share of its row's length is float noise around the user's mean.
@@ -31,11 +31,16 @@ def _among_themselves(ids: DataFrame, n_ids: int, vectors: DataFrame, k: int) ->
     )
 
 
-def _centered_search(ratings: Ratings, k: int) -> DotProductSearch:
-    varied = ratings.users.where(F.col("centered_length") >= EPSILON)
+def centered_rows(cells: DataFrame, users: DataFrame) -> DataFrame:
+    """(user_id, product_id, weight): ratings less their user's mean, scaled so that a whole row has length 1."""
+    varied = users.where(F.col("centered_length") >= EPSILON)
     weight = F.col("centered") / F.col("centered_length")
-    unit_rows = center_ratings(ratings.cells, varied).select("user_id", "product_id", weight.alias("weight"))
-    vectors = materialize(unit_rows.where(F.abs("weight") > _NOISE))
+    unit_rows = center_ratings(cells, varied).select("user_id", "product_id", weight.alias("weight"))
+    return unit_rows.where(F.abs("weight") > _NOISE)
+
+
+def _centered_search(ratings: Ratings, k: int) -> DotProductSearch:
+    vectors = materialize(centered_rows(ratings.cells, ratings.users))
     return _among_themselves(ratings.users.select("user_id"), ratings.shape.n_users, vectors, k)
 
 
@@ -44,12 +49,13 @@ def _as_neighbors(found: DataFrame, owner: str, *extra: Column) -> DataFrame:
     return named.select(owner, "rank", "neighbor_id", "similarity", *extra)
 
 
-def user_neighbors(ratings: Ratings, k: int = 20, users: DataFrame | None = None) -> DataFrame:
+def user_neighbors(ratings: Ratings, k: int = 20, users: DataFrame | None = None, n_absent: int = 0) -> DataFrame:
     """(user_id, rank, neighbor_id, similarity): the nearest users by the cosine of mean-centred ratings.
 
     All users compete for the ``k`` places. Those with similarity 0, the user included, take places ahead of
     any negative one but are not returned, so a user may have fewer rows and gaps in the ranks. With ``users``, only
-    they get rows, but their neighbours are still sought among everyone.
+    they get rows, but their neighbours are still sought among everyone. The ratings may then leave out ``n_absent``
+    users who share no product with them.
     """
     everyone = ratings.users.select(F.col("user_id").alias("target_id"))
     search = replace(_centered_search(ratings, k), fillers=everyone)
@@ -57,29 +63,16 @@ def user_neighbors(ratings: Ratings, k: int = 20, users: DataFrame | None = None
         askers = search.asks.rows.join(users.selectExpr("user_id AS query_id"), "query_id", "left_semi")
         search = search.only(Asks.of(askers))
     found = search.exact()
-    behind_self = found.withColumn("rank", F.col("rank") + (F.col("score") < 0).cast("int"))
+    behind_self = found.withColumn("rank", F.col("rank") + (F.col("score") < 0).cast("int") * min(1 + n_absent, k))
     return _as_neighbors(behind_self.where((F.col("score") != 0) & (F.col("rank") <= k)), "user_id")
 
 
-def users_within_reach(ratings: Ratings, changed: DataFrame, k: int = 20) -> DataFrame:
-    """Every user_id whose ``user_neighbors`` may differ now that the ``changed`` users have added or revised ratings.
-
-    Those are the users who share a product with a changed one. Besides, a newcomer's similarity of 0 can displace a
-    negative neighbour, which only users have who share a product with all but ``k`` of the others.
-    """
-    changed, size = materialize_and_measure(changed.select("user_id").distinct(), n_users=F.count("*"))
-    touched = lookup(ratings.cells, changed, "user_id", "left_semi").select("product_id").distinct()
-    sharing = lookup(ratings.cells, touched, "product_id", "left_semi")
-    met = lookup(ratings.cells, ratings.products, "product_id").groupBy("user_id").agg(F.sum("n_raters").alias("n_met"))
-    crowded = met.where(F.col("n_met") >= ratings.shape.n_users - size.n_users - k)
-    return stack([sharing.select("user_id"), crowded.select("user_id")]).distinct()
-
-
 def approx_user_neighbors(ratings: Ratings, k: int = 20, aim: Approximation = Approximation(0.9)) -> DataFrame:
     """Most of the positive rows of ``user_neighbors``, at a cost that bestsellers cannot blow up.
 
     Only the raters who deviate most on a product are taken as candidates, and their similarities are true. Their
-    number is doubled on the audited users alone until those reach the recall. Then all users are searched once.
+    number is doubled on the audited users alone until those reach the recall. Then all users are searched once. Once
+    twice that number covers the bestseller, every list is read whole and the result is exact.
     """
     search, positive = _centered_search(ratings, k), F.col("score") > 0
     audited = search.only(search.asks.audit_sample(aim))

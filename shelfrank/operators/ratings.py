@@ -44,6 +44,12 @@ def product_totals(cells: DataFrame) -> DataFrame:
     )
 
 
+def known_raters(interactions: DataFrame, products: DataFrame) -> DataFrame:
+    """(user_id, in_catalog) for every user with a rating: whether they rated a product of the catalog."""
+    rated = flag_matches(valid_ratings(interactions).select(*PAIR), products, "product_id", "in_catalog")
+    return rated.where(F.col("user_id") != "").groupBy("user_id").agg(F.bool_or("in_catalog").alias("in_catalog"))
+
+
 def center_ratings(cells: DataFrame, users: DataFrame) -> DataFrame:
     """Add the columns of ``user_totals`` and ``centered``, the rating minus the user's mean."""
     return lookup(cells, users, "user_id").withColumn("centered", F.col("rating") - F.col("user_mean"))
@@ -67,13 +73,13 @@ class MatrixShape:
     """The figures that models size their work by."""
 
     n_users: int
-    n_products: int
-    n_cells: int
-    n_rows: int
-    most_rated: int  # products rated by the busiest user
-    most_ratings: int  # rating rows of the busiest user
-    most_raters: int  # users who rated the bestseller
-    rating_sum: float  # over all rating rows
+    n_products: int = 0
+    n_cells: int = 0
+    n_rows: int = 0
+    most_rated: int = 0  # products rated by the busiest user
+    most_ratings: int = 0  # rating rows of the busiest user
+    most_raters: int = 0  # users who rated the bestseller
+    rating_sum: float = 0.0  # over all rating rows
 
 
 @dataclass(frozen=True, eq=False)

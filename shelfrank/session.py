@@ -69,6 +69,7 @@ class TaskSizes:
     long_row: int = 4_096  # a vector with more entries is never packed into one row
     window_rows: int = 1_000_000  # a group with more rows is never sorted by one task
     shard_ratings: int = 160_000  # ratings in one shard of a factorisation
+    bucket_rows: int = 1_024  # a stored table of n * n times this many rows is cut into n buckets
 
     @classmethod
     def of(cls, spark: SparkSession) -> TaskSizes:

@@ -26,6 +26,9 @@ from shelfrank.sources.csv_files import read_csv, write_csv
 _VERSION_FOLDER = re.compile(r"/(v([0-9]+)-[0-9a-f]+(?:-with-([0-9a-f]+))?)(?=,|\}$)")
 _GROUPS = "_groups"
 
+# A table with a column of this name is stored in one subfolder per value.
+BUCKET = "stored_bucket"
+
 
 def _checksum(table: DataFrame) -> Column:
     """An aggregate that changes with a table's rows but not with their order. Spark cannot hash maps as they are."""
@@ -94,10 +97,12 @@ class TableStore:
 
     def write(self, name: str, table: DataFrame, version: int | None = None) -> DataFrame:
         """Store the next version of a table, or the given one, as Parquet and return it as read back."""
-        return self._write_to(self.new_folder(name, version), table)
+        return self.write_to(self.new_folder(name, version), table)
 
-    def _write_to(self, folder: str, table: DataFrame) -> DataFrame:
-        table.write.parquet(folder)
+    def write_to(self, folder: str, table: DataFrame) -> DataFrame:
+        """Write a table to a ``new_folder``, and return it as read back."""
+        writer = table.hint("rebalance", BUCKET).write.partitionBy(BUCKET) if BUCKET in table.columns else table.write
+        writer.parquet(folder)
         return self.spark.read.schema(table.schema).parquet(folder)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -105,7 +110,7 @@ class TableStore:
         version, group = max(map(self.latest_version, tables)) + 1, uuid.uuid4().hex[:12]
 
         def write(name: str) -> DataFrame:
-            return self._write_to(f"{self.new_folder(name, version)}-with-{group}", tables[name])
+            return self.write_to(f"{self.new_folder(name, version)}-with-{group}", tables[name])
 
         written = run_together(self.spark, {name: partial(write, name) for name in tables})
         self._files.create(self._path(f"{self.root}/{_GROUPS}/{group}")).close()
@@ -131,8 +136,8 @@ class TableStore:
         return read_csv(self.spark, folder, table.schema)
 
     def write_report(self, name: str, report: DataFrame) -> DataFrame:
-        """Store a report with one row per model as a single CSV file, sorted by its first column."""
-        return self.write_csv(name, report.repartition(1).sortWithinPartitions(report.columns[0]))
+        """Store a report with one row per model as a single CSV file, sorted by its columns in turn."""
+        return self.write_csv(name, report.repartition(1).sortWithinPartitions(report.columns))
 
     def report_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A report as text columns, built only if no earlier run has finished it."""

@@ -1,6 +1,7 @@
 """Helpers for writing input tables and comparing results."""
 
 import re
+from collections import Counter
 from contextlib import contextmanager
 from itertools import groupby
 from pathlib import Path
@@ -208,6 +209,37 @@ def record_cell_visits(monkeypatch) -> list[DataFrame]:
     return passes
 
 
+def _file_scans(plan):
+    kind = plan.getClass().getSimpleName()
+    if kind == "FileSourceScanExec":
+        yield plan
+    elif kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+        yield from _file_scans(plan.plan() if kind.endswith("QueryStageExec") else plan.executedPlan())
+    else:
+        children = plan.children()
+        for number in range(children.size()):
+            yield from _file_scans(children.apply(number))
+
+
+def record_rows_read(monkeypatch) -> Counter:
+    """Collect, by the name of a stored table, the most rows that one scan of it has read, by Spark's own count."""
+    rows_read = Counter()
+
+    def measured(action):
+        def run(table, *arguments):
+            result = action(table, *arguments)
+            for scan in _file_scans(table._jdf.queryExecution().executedPlan()):
+                name = scan.relation().location().rootPaths().head().getParent().getName()
+                rows_read[name] = max(rows_read[name], scan.metrics().apply("numOutputRows").value())
+            return result
+
+        return run
+
+    for name in ("checkpoint", "collect"):
+        monkeypatch.setattr(DataFrame, name, measured(getattr(DataFrame, name)))
+    return rows_read
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

@@ -4,12 +4,14 @@ import pytest
 
 from shelfrank import Hybrid, ItemCF, Ratings, StoredModels, TableStore, fit_models
 from shelfrank.models.lineup import recommend_all
-from shelfrank.operators.serving import route_requests
+from shelfrank.operators.code_index import CodeIndex
+from shelfrank.operators.serving import RequestDesk, route_requests
 from shelfrank.plans import recommenders, serving
 from shelfrank.plans.serving_sql import ONBOARDING_RECOMMEND, REQUEST_FILTERS
 from shelfrank.session import run_together
 from shelfrank.sources.tables import read_table, read_tables
-from tests.support import assert_same_rows, run_sql
+from tests import odd_shop
+from tests.support import assert_same_rows, record_rows_read, run_sql, settings, write_tables
 
 WEIGHTS = {"cb": 0.2, "svd": 0.3, "ncf": 0.5}
 ANSWER = ["request_id", "rank", "model_key", "route", "product_id", "score"]
@@ -132,7 +134,8 @@ def test_requests_get_their_models_pool_after_their_filters(spark, odd_dir, mode
 def model_store(spark, odd_dir):
     """A model folder, and the predictions that the job which filled it returned."""
     store = TableStore(spark)
-    return store.root, serving.fit_model_store(spark, odd_dir, store.root)
+    with settings(spark, {"spark.shelfrank.bucket_rows": 2}):
+        return store.root, serving.fit_model_store(spark, odd_dir, store.root)
 
 
 @pytest.fixture
@@ -181,6 +184,40 @@ def test_streamed_requests_are_answered_once_from_the_store(spark, odd_dir, tmp_
     assert_same_rows(answers.select(ANSWER), expected_answers(spark, odd_dir, unblocked, blocks))
 
 
+def test_a_single_file_that_has_grown_is_answered_once(spark, odd_dir, tmp_path, unblocked, blocks, model_dir):
+    tables, output = odd_shop.tables(), str(tmp_path / "output")
+    for requests in (tables["rec_requests"][:2], tables["rec_requests"]):
+        data_dir = write_tables(tmp_path, rec_requests=requests, blocked_products=tables["blocked_products"])
+        answers = serving.request_stream(spark, data_dir, output, n_batches=1, model_dir=model_dir)
+    assert_same_rows(answers.select(ANSWER), expected_answers(spark, odd_dir, unblocked, blocks))
+
+
+def test_one_users_requests_read_a_small_part_of_the_store(spark, odd_dir, rankings, model_dir, monkeypatch):
+    requests = read_table(spark, odd_dir, "rec_requests").limit(1).selectExpr(
+        "posexplode(array('cb', 'ucf', 'icf', 'svd', 'nmf', 'ncf')) AS (request_id, model_key)",
+        "'U-steady' AS user_id",
+        *(f"if(false, {name}, NULL) AS {name}" for name in ("categories", "min_price", "max_price", "preferred_brands")),
+        "1 AS top_k",
+    )
+    store = TableStore(spark, model_dir)
+    desk, rows_read = RequestDesk(StoredModels(store)), record_rows_read(monkeypatch)
+    answers = desk.answer(requests.checkpoint()).select("model_key", "product_id", "score").collect()
+    stocked = {product for (product,) in run_sql(odd_dir, "SELECT product_id FROM products")[1]}
+    own = {key: ranking for (key, user), ranking in rankings.items() if user == "U-steady"}
+    assert_same_rows(answers, [(key, *next(entry for entry in own[key] if entry[0] in stocked)) for key in own])
+    for name in ("model_raters", "rated_cells", "rated_users", "content_tastes", "user_cf_neighbors", "item_cf_links"):
+        assert name in rows_read and rows_read[name] < 0.35 * store.read(name).count(), name
+
+
+def test_approximate_lists_use_the_stored_index(spark, odd_dir, model_dir, monkeypatch):
+    monkeypatch.setattr(CodeIndex, "encode", lambda *_: pytest.fail("built the index again"))
+    near = recommenders.approx_svd_recommend(spark, odd_dir, recall=1.0, model_dir=model_dir, exclude_seen=False)
+    exact = recommenders.svd_recommend(spark, odd_dir, model_dir=model_dir, exclude_seen=False)
+    assert_same_rows(near.drop("raw_score", "product_id"), exact.drop("product_id"))
+    liked = read_table(spark, odd_dir, "interactions").where("rating = 5")
+    assert not exact.join(liked, ["user_id", "product_id"]).isEmpty()
+
+
 def test_a_folder_without_complete_models_is_refused(store):
     with pytest.raises(FileNotFoundError, match="no completely stored models"):
         StoredModels(store)
