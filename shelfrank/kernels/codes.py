@@ -93,7 +93,7 @@ class CodedTargets:
         return np.argpartition(-promises, min(depth, len(self._cells)) - 1)[:, :depth]
 
     def _estimates(self, queries: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        """The score of each query, each of its cells and each place in that; minus infinity where there is no target."""
+        """The score of each query, each of its cells and each place in that; minus infinity for an empty place."""
         scores, visits = np.full((cells.size, CELL_SIZE), -np.inf, np.float32), np.argsort(cells, axis=None)
         for own in np.split(visits, np.flatnonzero(np.diff(cells.flat[visits])) + 1):
             cell = cells.flat[own[0]]
@@ -155,3 +155,9 @@ def rescore_tile(pair_scores: PairScores, queries: pa.Table, targets: pa.Table,
     best, ranks = best_per_row(lists[order], columns[order], scores, np.repeat(k, depths.max() + 1))
     listed = dict(zip(pairs.column_names, pairs.take(order[best]).columns))
     yield listed | {"k": k[rows[order[best]]], "score": scores[best], "rank": ranks}
+
+
+def in_one_pass(shortlist: Callable, rescore: Callable, targets: pa.Table, **parts: pa.Table) -> Iterator[dict]:
+    """Both steps, for a tile that has the whole vectors as well as the codes."""
+    if shortlists := [pa.table(batch) for batch in shortlist(**parts)]:
+        yield from rescore(parts["queries"], targets, pa.concat_tables(shortlists))

@@ -32,7 +32,7 @@ class LocalJoin:
         return dots / np.maximum(squares - dots, 1) if self._measure == "jaccard" else dots
 
     def _proposals(self, members: np.ndarray, n_fresh: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Compare a hub's first ``n_fresh`` members with all; the others have met before. Pairs are coded as numbers."""
+        """Compare a hub's first ``n_fresh`` members with all; the others have met before. A pair is one number."""
         points, squares = self._points[members], self._squares[members]
         if self._measure == "euclidean":
             # Distances keep their digits if they are expanded around a nearby point.

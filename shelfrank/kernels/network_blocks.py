@@ -129,7 +129,8 @@ def rank_network_tile(
     def best_of(block: np.ndarray) -> tuple[np.ndarray, ...]:
         def ratings(owners: np.ndarray, columns: np.ndarray) -> np.ndarray:
             runs, rated = in_runs(len(owners), _PAIRS_AT_ONCE), open_ids[columns]
-            return to_rating(np.concatenate([forward(layers, users[owners[at]], products[rated[at]])[0] for at in runs]))
+            outputs = [forward(layers, users[owners[run]], products[rated[run]])[0] for run in runs]
+            return to_rating(np.concatenate(outputs))
 
         parts, floors, wanted = ours.take(block), all_floors[block], k[block].astype(np.int64)
         rows = listed = scores = ranks = np.empty(0, np.int64)

@@ -9,16 +9,17 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.hashing import DEFAULT_SEED
 from shelfrank.functions.numeric import EPSILON, HIGHEST_RATING, NEUTRAL_RATING, ratio, rounded
 from shelfrank.kernels.attributes import pair_cosines, sketched_points
-from shelfrank.models.base import ReadTable, SingleModel, known_or_neutral
-from shelfrank.operators.asks import AUDITED_QUERIES, Approximation, Asks
+from shelfrank.models.base import ReadTable, known_or_neutral
+from shelfrank.models.indexed import IndexedModel
+from shelfrank.operators.asks import Asks
 from shelfrank.operators.catalog import ATTRIBUTE_METRICS, Catalog, Profiles
 from shelfrank.operators.code_index import CodeIndex
 from shelfrank.operators.ratings import PAIR, Ratings
 from shelfrank.operators.relational import lookup, small_table
 from shelfrank.operators.similarity import checked_metrics
+from shelfrank.operators.tile_search import TileSearch
 from shelfrank.session import TaskSizes, run_together
 
 # This many of the most widely held features get a dimension of their own in the index.
@@ -46,7 +47,7 @@ def content_profiles(cells: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True, eq=False)
-class ContentModel(SingleModel):
+class ContentModel(IndexedModel):
     """Ranks the whole catalog, never-rated products too, by cosine or Jaccard similarity to a user's taste.
 
     Neither measure depends on a vector's scale, so ``tastes`` holds the profiles before their division.
@@ -55,8 +56,6 @@ class ContentModel(SingleModel):
     catalog: Catalog
     tastes: Profiles
     metric: str = "cosine"
-    approximation: Approximation | None = None
-    index: CodeIndex | None = None
 
     name = "Content-Based"
 
@@ -74,12 +73,7 @@ class ContentModel(SingleModel):
         tastes = Profiles.of(_weighted_sums(rated).withColumnRenamed("user_id", "vector_id"))
         return cls(ratings, catalog, tastes, metric)
 
-    def approximate(self, recall: float = 0.97, seed: int = DEFAULT_SEED, audited: int = AUDITED_QUERIES) -> Self:
-        """The same model, searching only as much of the catalog as finds that share of the exact lists."""
-        indexed = self if self.index else self.with_index(self.index_tables().get)
-        return replace(indexed, approximation=Approximation(recall, seed, audited))
-
-    def index_tables(self) -> dict[str, DataFrame]:
+    def _encoded(self) -> dict[str, DataFrame]:
         """None for Jaccard lists, which are no dot products; they search cells of the sorted catalog instead."""
         if self.metric != "cosine":
             return {}
@@ -91,11 +85,11 @@ class ContentModel(SingleModel):
             "content_index_features": small_table(targets.sparkSession, [(common,)], "common array<string>"),
         }
 
-    def with_index(self, read: ReadTable) -> Self:
+    def _index_from(self, read: ReadTable) -> CodeIndex | None:
         if self.metric != "cosine":
-            return self
+            return None
         as_points = partial(sketched_points, read("content_index_features").first().common)
-        return replace(self, index=CodeIndex(read("content_index"), as_points, pair_cosines))
+        return CodeIndex(read("content_index"), as_points, pair_cosines)
 
     def tables(self) -> dict[str, DataFrame]:
         figures = [(self.metric, self.catalog.n_products, self.tastes.widest)]
@@ -133,12 +127,9 @@ class ContentModel(SingleModel):
         dots = terms.groupBy("product_id", "length").agg(F.sum(F.col("value") * F.col("total")).alias("dot"))
         return dots.select("product_id", rounded(ratio("dot", F.col("length") * mean_length)).alias("score"))
 
-    def _search(self, asks: Asks, hidden: DataFrame | None, exclude_seen: bool) -> DataFrame:
+    def _tile_search(self, asks: Asks, hidden: DataFrame | None) -> TileSearch:
         by_own_taste = replace(asks, rows=asks.rows.withColumn("vector_id", F.col("query_id")))
-        search = replace(self.catalog.search_by_profile(by_own_taste, self.tastes, self.metric), hidden=hidden)
-        if not self.approximation:
-            return search.exact()
-        return self.index.search(search, self.approximation) if self.index else search.approximate(self.approximation)
+        return replace(self.catalog.search_by_profile(by_own_taste, self.tastes, self.metric), hidden=hidden)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """3 + 2 * cosine, whichever metric ranks the lists."""

@@ -18,8 +18,9 @@ from shelfrank.functions.hashing import DEFAULT_SEED
 from shelfrank.functions.numeric import clip, dot
 from shelfrank.kernels.measures import dense_points, dense_scorer, dot_product, pair_dots
 from shelfrank.kernels.shard import PRODUCT, USER
-from shelfrank.models.base import ReadTable, SingleModel, known_or_neutral
-from shelfrank.operators.asks import AUDITED_QUERIES, Approximation, Asks
+from shelfrank.models.base import ReadTable, known_or_neutral
+from shelfrank.models.indexed import IndexedModel
+from shelfrank.operators.asks import Asks
 from shelfrank.operators.code_index import CodeIndex
 from shelfrank.operators.ratings import PAIR, Ratings
 from shelfrank.operators.relational import lookup, stack_labelled
@@ -66,14 +67,12 @@ class ShortFitWarning(UserWarning):
 
 
 @dataclass(frozen=True, eq=False)
-class FactorModel(SingleModel):
+class FactorModel(IndexedModel):
     """Ranks by the raw dot product and, if ``clipped``, reports it held to the star scale."""
 
     user_factors: DataFrame
     product_factors: DataFrame
     clipped: bool = True
-    approximation: Approximation | None = None
-    index: CodeIndex | None = None
 
     default_rank: ClassVar[int]
 
@@ -97,23 +96,18 @@ class FactorModel(SingleModel):
     def _factorize(shards: ShardedRatings, rank: int, seed: int) -> FactorJobs:
         """Iterate until the factors are good enough."""
 
-    def approximate(self, recall: float = 0.97, seed: int = DEFAULT_SEED, audited: int = AUDITED_QUERIES) -> Self:
-        """The same model, searching only the groups of products that lie nearest to each user's taste."""
-        indexed = self if self.index else self.with_index(self.index_tables().get)
-        return replace(indexed, approximation=Approximation(recall, seed, audited))
-
-    def index_tables(self) -> dict[str, DataFrame]:
+    def _encoded(self) -> dict[str, DataFrame]:
         targets = self.product_factors.toDF("target_id", "vector")
         return {f"{self.name.lower()}_index": CodeIndex.encode(targets, self.ratings.shape.n_products, dense_points)}
 
-    def with_index(self, read: ReadTable) -> Self:
-        return replace(self, index=CodeIndex(read(f"{self.name.lower()}_index"), dense_points, pair_dots))
+    def _index_from(self, read: ReadTable) -> CodeIndex:
+        return CodeIndex(read(f"{self.name.lower()}_index"), dense_points, pair_dots)
 
     def unclipped(self) -> Self:
         return replace(self, clipped=False)
 
-    def _search(self, asks: Asks, hidden: DataFrame | None, exclude_seen: bool) -> DataFrame:
-        search = TileSearch(
+    def _tile_search(self, asks: Asks, hidden: DataFrame | None) -> TileSearch:
+        return TileSearch(
             asks.with_details(self.user_factors.toDF("query_id", "vector")),
             self.product_factors.toDF("target_id", "vector"),
             self.ratings.shape.n_products,
@@ -121,7 +115,9 @@ class FactorModel(SingleModel):
             hidden=hidden,
             index=GEOMETRIES["dot"].cells,
         )
-        found = self.index.search(search, self.approximation) if self.approximation else search.exact()
+
+    def _search(self, asks: Asks, hidden: DataFrame | None, exclude_seen: bool) -> DataFrame:
+        found = super()._search(asks, hidden, exclude_seen)
         return found.withColumn("score", clip("score")) if self.clipped else found
 
     def predict(self, pairs: DataFrame) -> DataFrame:

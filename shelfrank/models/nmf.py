@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import warnings
 from dataclasses import dataclass
 from functools import partial
@@ -39,6 +40,8 @@ _MOST_CLOSE_PASSES = 300
 # Entries of the start below this count as zeros.
 _NEGLIGIBLE = 1e-6
 
+_log = logging.getLogger(__name__)
+
 
 class _Fit(NamedTuple):
     gain: float  # the matrix's summed squares less those of the error
@@ -73,16 +76,19 @@ def _start(shards: ShardedRatings, subspace: Subspace, rank: int) -> tuple[Vecto
     to_unit = np.pad(to_unit, ((0, 0), (0, rank - len(strengths))))
     products = shards.total(subspace.vectors, lambda vectors, _: _signed_parts(vectors @ to_unit)).stored()
     users = shards.to_users(products, lambda sums: _signed_parts(sums[:, :rank] - sums[:, rank:])).stored()
-    lengths = [np.sqrt(np.diag(side.gram())) for side in (users, products)]
+    figures = {USER: users.gram, PRODUCT: products.gram, "total": shards.rating_sum}
+    *grams, total = run_together(users.rows.sparkSession, figures).values()
+    lengths = [np.sqrt(np.diag(gram)) for gram in grams]
     weights = lengths[0] * lengths[1]
     chosen = np.arange(rank) + rank * (weights[rank:] > weights[:rank])
-    mean = shards.rating_sum() / (shards.shape.n_users * shards.shape.n_products)
+    mean = total / (shards.shape.n_users * shards.shape.n_products)
 
     def filled(own_lengths: np.ndarray, parts: np.ndarray, ids: pa.Array) -> np.ndarray:
         factors = (parts * np.sqrt(weights) * inverse(own_lengths))[:, chosen]
         return np.where(factors < _NEGLIGIBLE, mean, factors)
 
-    return shards.total(users, partial(filled, lengths[0])), shards.total(products, partial(filled, lengths[1]))
+    users, products = (shards.total(side, partial(filled, own)) for side, own in zip((users, products), lengths))
+    return users, products.stored()
 
 
 def _descend(shards: ShardedRatings, subspace: Subspace, rank: int, n_sweeps: int, least_gain: float) -> _Fit:
@@ -96,6 +102,7 @@ def _descend(shards: ShardedRatings, subspace: Subspace, rank: int, n_sweeps: in
         gains.append(2 * np.trace(agreement) - np.sum(user_gram * product_gram))
         if gains[-1] >= least_gain and _has_levelled_off(gains, _TOLERANCE):
             break
+    _log.info("%d iterations of %d sweeps gained %g", len(gains) - 1, n_sweeps, gains[-1])
     return _Fit(gains[-1], users, products)
 
 

@@ -2,7 +2,8 @@
 
 Alike targets form groups, and within those, small cells. A target is kept as one byte per dimension, so a task holds
 eight times as many as in the exact search. A query decodes only its most promising cells and makes a shortlist. Just
-the shortlisted targets' whole vectors are then joined in, once per block of queries, and give the true scores.
+the shortlisted targets' whole vectors are then joined in, once per block of queries, and give the true scores. While
+all whole vectors fit one task, they travel with the codes instead, which saves that second pass.
 """
 
 from __future__ import annotations
@@ -29,17 +30,25 @@ _CODES_PER_VECTOR = 8
 _GROUPS_PER_TASK = 4
 
 
+def _narrow_queries(search: TileSearch) -> TileSearch:
+    """The search without the queries whose features do not fit one row."""
+    if search.entries is None:
+        return search
+    return replace(search, asks=Asks.of(search.asks.rows.where("features IS NOT NULL")), entries=None)
+
+
 @dataclass(frozen=True)
 class CodeIndex:
-    """The stored ``groups`` of all targets, how rows become points, and how a pair gets its true score."""
+    """All targets' ``groups``, how rows become points, how a pair gets its true score, and any ``audit``."""
 
     groups: DataFrame
     as_points: Points
     pair_scores: PairScores
+    audit: DataFrame | None = None
 
     @staticmethod
     def encode(targets: DataFrame, n_targets: int, as_points: Points) -> DataFrame:
-        """The ``groups`` of the targets. They are clustered first, and a cluster too large for one task is dealt out."""
+        """The ``groups`` of the targets. They are clustered first, and a very large cluster is dealt out."""
         clustered = with_clusters(targets, n_targets, GROUP_SIZE, as_points)
         sized = lookup(clustered, clustered.groupBy("cluster").count(), "cluster")
         part = bucket(F.ceil(F.col("count") / (_GROUPS_PER_TASK * GROUP_SIZE)), "target_id")
@@ -48,26 +57,34 @@ class CodeIndex:
         n_tiles = pieces_needed(n_targets, GROUP_SIZE)
         return materialize(apply_per_tile(partial(codes.encode_groups, as_points), layout, n_tiles, targets=dealt))
 
-    def search(self, search: TileSearch, aim: Approximation) -> DataFrame:
-        """Full lists with true scores, from as few cells per query as give a seeded sample the wanted recall.
-
-        All depths are tried on that sample in one pass. If none is enough, the search is exact. So it is for queries
-        that are too wide for one row.
-        """
-        if search.entries is not None:
-            wide, narrow = (Asks.of(search.asks.rows.where(f"features IS {test}")) for test in ("NULL", "NOT NULL"))
-            near = self.search(replace(search, asks=narrow, entries=None), aim)
-            return stack([near, replace(search, asks=wide).exact()])
-        search = replace(search, asks=Asks.of(search.asks.rows))
+    def audit_of(self, search: TileSearch, aim: Approximation) -> DataFrame:
+        """(k, seed, audited, depth, recall): what each number of cells finds of a seeded sample's exact lists."""
         audited = search.asks.audit_sample(aim)
         sample = replace(search, asks=audited, hidden=audited.own(search.hidden))
         n_cells = pieces_needed(min(search.n_targets, self._stripe_size), CELL_SIZE // 2)
         depths = sorted({round(1.5**step) for step in range(math.ceil(math.log(n_cells, 1.5)) + 1)})
         bars = sample.exact().groupBy("query_id").agg(F.min("score").alias("bar"))
-        tried = self._lists(sample, depths).join(bars, "query_id")
-        recalls = tried.groupBy("depth").agg(F.expr("avg(int(score >= bar))"))
-        enough = [depth for depth, recall in recalls.collect() if recall >= aim.recall]
-        return self._lists(search, [min(enough)]) if enough else search.exact()
+        tried = self._lists(_narrow_queries(sample), depths).join(bars, "query_id")
+        setting = f"{search.asks.longest}L AS k", f"{aim.seed}L AS seed", f"{aim.audited}L AS audited"
+        return tried.groupBy("depth").agg(F.expr("avg(int(score >= bar)) AS recall")).selectExpr(*setting, "*")
+
+    def search(self, search: TileSearch, aim: Approximation) -> DataFrame:
+        """Full lists with true scores, from as few cells per query as gave the audited ones the wanted recall.
+
+        If no depth was enough, the search is exact. So it is for queries that are too wide for one row.
+        """
+        setting = f"k = {search.asks.longest} AND seed = {aim.seed} AND audited = {aim.audited}"
+        recalls = [] if self.audit is None else self.audit.where(setting).collect()
+        if not recalls:
+            search = replace(search, asks=Asks.of(search.asks.rows))
+            recalls = self.audit_of(search, aim).collect()
+        enough = [row.depth for row in recalls if row.recall >= aim.recall]
+        if not enough:
+            return search.exact()
+        near = self._lists(_narrow_queries(search), [min(enough)])
+        if search.entries is None:
+            return near
+        return stack([near, replace(search, asks=Asks.of(search.asks.rows.where("features IS NULL"))).exact()])
 
     @property
     def _stripe_size(self) -> int:
@@ -84,12 +101,15 @@ class CodeIndex:
         if search.hidden is not None:
             # A target's stripe follows from its group and not from its id, so hidden pairs go to all stripes.
             placed["hidden"] = grid.in_tiles(search.hidden.withColumnRenamed("target_id", "hidden_id"))
-        layout = f"depth int, query_id {type_of(queries, 'query_id')}, target_id {type_of(search.targets, 'target_id')}"
         shortlist = partial(codes.shortlist_tile, self.as_points, depths)
-        pairs = grid.in_tiles(materialize(apply_per_tile(shortlist, layout, grid.n_tiles, **placed)))
+        rescore = partial(codes.rescore_tile, self.pair_scores)
+        paired = f"depth int, query_id {type_of(queries, 'query_id')}, target_id {type_of(search.targets, 'target_id')}"
+        ranked = f"{paired}, k bigint, score double, rank int"
+        if search.n_targets <= TaskSizes.of(spark).tile_targets:
+            both = partial(codes.in_one_pass, shortlist, rescore)
+            return apply_per_tile(both, ranked, grid.n_tiles, targets=grid.in_tiles(search.targets), **placed)
 
+        pairs = grid.in_tiles(materialize(apply_per_tile(shortlist, paired, grid.n_tiles, **placed)))
         targets = lookup(pairs.select("tile", "target_id").distinct(), search.targets, "target_id")
-        parts = {"queries": placed["queries"], "targets": targets, "pairs": pairs}
-        layout += ", k bigint, score double, rank int"
-        found = apply_per_tile(partial(codes.rescore_tile, self.pair_scores), layout, grid.n_tiles, **parts)
+        found = apply_per_tile(rescore, ranked, grid.n_tiles, queries=placed["queries"], targets=targets, pairs=pairs)
         return found if grid.n_stripes == 1 else search.asks.best_of(found, "depth")

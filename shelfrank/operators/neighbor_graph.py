@@ -57,8 +57,9 @@ def _refined(graph: DataFrame, members: DataFrame, nodes: Asks, n_measures: int,
     """The graph after the members of every hub have met. Its new edges are ``fresh``."""
     spark, id_type = graph.sparkSession, type_of(nodes.rows, "query_id")
     n_members = 2 * width * n_measures * nodes.n_queries
-    n_tiles = max(spark.sparkContext.defaultParallelism, pieces_needed(16 * n_members, TaskSizes.of(spark).tile_entries))
-    n_tiles = min(n_tiles, nodes.n_queries)
+    # At worst, every member of a tile's hubs brings another vector.
+    n_tiles = pieces_needed(n_members, TaskSizes.of(spark).tile_targets)
+    n_tiles = min(max(n_tiles, spark.sparkContext.defaultParallelism), nodes.n_queries)
     members = members.withColumn("tile", bucket(n_tiles, "hub"))
     needed = members.selectExpr("tile", "member AS query_id").distinct()
     proposed = apply_per_tile(

@@ -237,8 +237,8 @@ def approx_svd_recommend(
 ) -> DataFrame:
     """Store the singular value model, and return near-best lists that score only the likeliest products."""
     model = _model(spark, data_dir, "svd", settings, model_dir, seed).approximate(recall, seed, audited).unclipped()
-    lists = _lists(spark, data_dir, model, k, block_list, exclude_seen, None if model_dir else TableStore(spark, output_dir))
-    return with_raw_scores(lists)
+    store = None if model_dir else TableStore(spark, output_dir)
+    return with_raw_scores(_lists(spark, data_dir, model, k, block_list, exclude_seen, store))
 
 
 def svd_predict(

@@ -196,7 +196,7 @@ def test_one_users_requests_read_a_small_part_of_the_store(spark, odd_dir, ranki
     requests = read_table(spark, odd_dir, "rec_requests").limit(1).selectExpr(
         "posexplode(array('cb', 'ucf', 'icf', 'svd', 'nmf', 'ncf')) AS (request_id, model_key)",
         "'U-steady' AS user_id",
-        *(f"if(false, {name}, NULL) AS {name}" for name in ("categories", "min_price", "max_price", "preferred_brands")),
+        *(f"if(false, {name}, NULL) AS {name}" for name in "categories min_price max_price preferred_brands".split()),
         "1 AS top_k",
     )
     store = TableStore(spark, model_dir)

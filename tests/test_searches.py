@@ -177,8 +177,8 @@ def test_wide_profiles_get_exact_lists_beside_the_approximate_ones(spark, odd_di
 def test_clusters_beyond_one_level_are_still_made_by_nearness(spark, monkeypatch, scalable_plans):
     monkeypatch.setattr(clustering, "_CLUSTERS_PER_LEVEL", 4)
     monkeypatch.setattr(clustering, "CENTER_SAMPLE", 120)
-    blobs = np.arange(800) % 16
-    points = np.hstack([50 * np.eye(4)[blobs // 4], 5 * np.eye(4)[blobs % 4]]) + np.random.default_rng(0).random((800, 8))
+    blobs, noise = np.arange(800) % 16, np.random.default_rng(0).random((800, 8))
+    points = np.hstack([50 * np.eye(4)[blobs // 4], 5 * np.eye(4)[blobs % 4]]) + noise
     rows = small_table(spark, enumerate(points.tolist()), "target_id bigint, vector array<double>")
     clusters = clustering.with_clusters(rows, 800, 50, dense_points).selectExpr("cluster", "target_id % 16").collect()
     assert len(clusters) == 800 and len(set(clusters)) == len(dict(clusters)) == 16
@@ -238,7 +238,8 @@ def test_the_graph_repeats_in_any_row_order_and_meets_few_of_the_pairs(spark, mo
         return refined(graph, members, *sizes)
 
     monkeypatch.setattr(neighbor_graph, "_refined", counted)
-    assert sorted(approx_similarity_join(table.repartition(5, "embedding"), "euclidean", k=3).collect()) == sorted(found)
+    again = approx_similarity_join(table.repartition(5, "embedding"), "euclidean", k=3)
+    assert sorted(again.collect()) == sorted(found)
     assert sum(n_pairs) < 0.3 * n * n
 
 

@@ -150,7 +150,8 @@ class PlainJudge:
             n_relevant = len(self.relevant[user])
             ideal = sum(1 / math.log2(rank + 2) for rank in range(min(n_relevant, k)))
             precision = sum(number / rank for number, rank in enumerate(hits, 1)) / min(n_relevant, k)
-            return len(hits) / k, len(hits) / n_relevant, precision, sum(1 / math.log2(rank + 1) for rank in hits) / ideal
+            gained = sum(1 / math.log2(rank + 1) for rank in hits)
+            return len(hits) / k, len(hits) / n_relevant, precision, gained / ideal
 
         return np.mean([measures(user) for user in self.relevant], axis=0).tolist()
 
@@ -169,7 +170,8 @@ class PlainJudge:
 
         def merit(product):
             scaled = (scores[product] - low) / (high - low) if high > low else 0
-            return round((1 - weight) * scaled - weight * fmean([self.cosine(product, pick) for pick in picks] or [0]), 9)
+            likeness = fmean([self.cosine(product, pick) for pick in picks] or [0])
+            return round((1 - weight) * scaled - weight * likeness, 9)
 
         while len(picks) < min(10, len(scores)):
             picks.append(max((product for product in scores if product not in picks), key=merit))
@@ -206,7 +208,8 @@ def test_the_tuned_report_follows_from_the_stored_models_lists_and_predictions(s
 def test_reranked_lists_their_figures_and_the_front_match_a_plain_greedy_pass(spark, odd_dir, store, scalable_plans):
     report, judge = evaluation.diversity_tradeoff(spark, odd_dir, store.root), PlainJudge(odd_dir)
     found, rows = lists_by(store.read("reranked_lists"), "model", "weight_pct"), []
-    for model, scores in {"Content-Based": content_scores, "User-CF": user_cf_scores, "Item-CF": item_cf_scores}.items():
+    scorers = {"Content-Based": content_scores, "User-CF": user_cf_scores, "Item-CF": item_cf_scores}
+    for model, scores in scorers.items():
         pools = defaultdict(list)
         for user, _, product, score, _ in sorted(run_sql(odd_dir, best_of(scores("rating_feedback"), 50))[1]):
             pools[user].append((product, score))
