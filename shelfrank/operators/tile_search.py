@@ -90,7 +90,7 @@ class TileSearch:
         return self.exact_by_index() if self.index and self.worth_pruning else self._on_grid(self._limits.tile_targets)
 
     def exact_after(self, leaders: DataFrame, n_leaders: int, others: Cells) -> DataFrame:
-        """The true lists: every query meets the ``leaders``, and then only the cells that could still change its list."""
+        """The true lists: every query meets the ``leaders``, and then only the cells that could change its list."""
         found = replace(self, targets=leaders, n_targets=n_leaders)._on_grid(self._limits.tile_targets)
         return self._completed(others, materialize(found))
 

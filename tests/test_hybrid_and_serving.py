@@ -205,8 +205,13 @@ def test_one_users_requests_read_a_small_part_of_the_store(spark, odd_dir, ranki
     stocked = {product for (product,) in run_sql(odd_dir, "SELECT product_id FROM products")[1]}
     own = {key: ranking for (key, user), ranking in rankings.items() if user == "U-steady"}
     assert_same_rows(answers, [(key, *next(entry for entry in own[key] if entry[0] in stocked)) for key in own])
-    for name in ("model_raters", "rated_cells", "rated_users", "content_tastes", "user_cf_neighbors", "item_cf_links"):
+    for name in ("model_raters", "rated_cells", "rated_users", "content_tastes", "user_cf_neighbors"):
         assert name in rows_read and rows_read[name] < 0.35 * store.read(name).count(), name
+    # This user rated the bestsellers, which have many of all links. No bucket but theirs may be opened.
+    n_read, links = rows_read["item_cf_links"], store.read("item_cf_links")
+    rated = store.read("rated_cells").where("user_id = 'U-steady'").selectExpr("product_id AS key")
+    needed = links.join(rated, "key").select("stored_bucket")
+    assert n_read == links.join(needed, "stored_bucket", "left_semi").count() < links.count() / 2
 
 
 def test_approximate_lists_use_the_stored_index(spark, odd_dir, model_dir, monkeypatch):
