@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.hashing import DEFAULT_SEED, draw
 from shelfrank.operators.ordering import top_k_each
 from shelfrank.operators.ranking import best_first
-from shelfrank.operators.relational import lookup
+from shelfrank.operators.relational import broadcast_if_few, lookup
 from shelfrank.session import materialize_and_measure
 
 AUDITED_QUERIES = 256
@@ -47,7 +47,8 @@ class Asks:
 
     def own(self, rows: DataFrame | None) -> DataFrame | None:
         """Of rows with a query_id, those that belong to these asks."""
-        return None if rows is None else lookup(rows, self.rows.select("query_id"), "query_id", "left_semi")
+        ids = broadcast_if_few(self.rows.select("query_id"), self.n_queries)
+        return None if rows is None else lookup(rows, ids, "query_id", "left_semi")
 
     def audit_sample(self, aim: Approximation) -> Asks:
         return Asks.of(self.rows.orderBy(draw(aim.seed, "audit", "query_id"), "query_id").limit(aim.audited))

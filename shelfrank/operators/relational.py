@@ -15,6 +15,9 @@ from shelfrank.session import TaskSizes, materialize_and_measure
 
 _COPIES_PER_PAGE = 100_000
 
+# The most ids that are broadcast: a few megabytes.
+_BROADCAST_IDS = 200_000
+
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few literal rows as a table. Going through Arrow spares the Python tasks that a list would start."""
@@ -46,6 +49,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return joined.drop("_route")
 
 
+def broadcast_if_few(ids: DataFrame, most_rows: int) -> DataFrame:
+    """Mark a table of ids for broadcast if a known bound on its rows is small. That spares the other side a shuffle."""
+    return F.broadcast(ids) if most_rows <= _BROADCAST_IDS else ids
+
+
 def flag_matches(rows: DataFrame, table: DataFrame, on: str | Sequence[str], name: str) -> DataFrame:
     """Add a boolean that says whether a row's key is in ``table``, which holds each key at most once."""
     marked = table.select(on).withColumn(name, F.lit(True))

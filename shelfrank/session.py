@@ -24,6 +24,10 @@ RECOMMENDED_SETTINGS = {
     # Free the checkpoints and shuffle files of finished passes while a long job is still running.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.cleaner.periodicGC.interval": "5min",
+    # Checkpoints are written and read row by row, which Kryo does faster than Java's own serialisation.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.kryo.classesToRegister": "org.apache.spark.sql.catalyst.expressions.UnsafeRow",
+    "spark.kryoserializer.buffer.max": "1g",
     # Split hot join keys, and keep small but costly stages parallel.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
