@@ -36,7 +36,7 @@ class NetworkSettings:
     batch_size: int = 256
     learning_rate: float = 1e-3
     dropout: float = 0.2
-    shard_rows: int = 16_384  # rows that a task trains on before all tasks' weights are averaged
+    shard_rows: int = 131_072  # the most rows that a task trains on before all tasks' weights are averaged
     seed: int = 42
 
     @property

@@ -88,7 +88,7 @@ class FactorModel(IndexedModel):
         if not ratings.shape.n_cells:
             return cls(ratings, *no_factors(ratings))
         rank = max(1, min(n_factors or cls.default_rank, ratings.shape.n_users - 1, ratings.shape.n_products - 1))
-        jobs = cls._factorize(ShardedRatings(ratings, _shard_size(ratings)), rank, seed)
+        jobs = cls._factorize(ShardedRatings.by_user(ratings, _shard_size(ratings)), rank, seed)
         return cls(ratings, **run_together(ratings.cells.sparkSession, jobs))
 
     @staticmethod

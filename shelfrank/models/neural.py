@@ -1,4 +1,4 @@
-"""Neural collaborative filtering, trained shard by shard with embeddings kept in tables."""
+"""Neural collaborative filtering, trained in strata of users by products, with embeddings kept in tables."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ from shelfrank.operators.asks import AUDITED_QUERIES, Approximation, Asks
 from shelfrank.operators.network_search import leaders_first
 from shelfrank.operators.ratings import PAIR, Ratings
 from shelfrank.operators.relational import small_table, stack_labelled
-from shelfrank.operators.shards import ShardedRatings
+from shelfrank.operators.strata import in_strata
 from shelfrank.operators.tile_search import Cells, TileSearch
 from shelfrank.operators.vector_cells import GEOMETRIES
 from shelfrank.session import run_together
@@ -46,8 +46,9 @@ def _likely_cells(layers: Layers, targets: DataFrame, cell_size: int) -> Cells:
 class NeuralCF(SingleModel):
     """Predicts a rating from a user's and a product's embeddings, through a product branch and a deep branch.
 
-    In each epoch, every shard runs mini-batch Adam on its own rows. Then the embeddings are averaged by id
-    and the small dense layers by row count (McMahan et al., 2017). A last pass calibrates the head on all rows.
+    The rows lie in strata, each a block of users by a stripe of products. In each epoch, a stratum is sent each of its
+    embeddings once and runs mini-batch Adam on its own rows. Then the embeddings are averaged by id and the small dense
+    layers by row count (McMahan et al., 2017). A last pass calibrates the head on all rows.
     """
 
     user_factors: DataFrame
@@ -68,7 +69,7 @@ class NeuralCF(SingleModel):
         settings, ratings = NetworkSettings(**options), Ratings.of(interactions)
         if not ratings.shape.n_rows:
             return cls(ratings, *no_factors(ratings))
-        shards = ShardedRatings(ratings, settings.shard_rows, with_repeats=True)
+        shards = in_strata(ratings, settings.shard_rows)
 
         def placeholders(shard: Shard) -> dict[str, np.ndarray]:
             return {side: np.zeros((len(ids), 1)) for side, ids in shard.ids.items()}

@@ -36,8 +36,8 @@ from shelfrank.kernels.shard import (
     revise_by_id,
     run_step,
 )
-from shelfrank.operators.ratings import PAIR, Ratings
-from shelfrank.operators.relational import flag_matches, lookup, number_copies
+from shelfrank.operators.ratings import PAIR, MatrixShape, Ratings
+from shelfrank.operators.relational import flag_matches, lookup
 from shelfrank.operators.tiles import apply_per_tile, pieces_needed
 from shelfrank.session import TaskSizes, materialize
 
@@ -100,34 +100,29 @@ class Vectors:
 
 
 class ShardedRatings:
-    """A rating matrix's cells or, ``with_repeats``, all its rows, in shards by user.
+    """(user_id, product_id, rating) rows, each in the shard that its ``tile`` names."""
 
-    There is one shard per ``shard_size`` ratings, and at least two. A very long history is split over several.
-    """
-
-    def __init__(self, ratings: Ratings, shard_size: int, with_repeats: bool = False):
-        self.shape = shape = ratings.shape
-        rows, n_rows, size, longest = ratings.cells.select(*PAIR, "rating"), shape.n_cells, "n_rated", shape.most_rated
-        if with_repeats:
-            rows, n_rows, size, longest = ratings.rows, shape.n_rows, "n_ratings", shape.most_ratings
-        piece_size = pieces_needed(shard_size, 16)
-        self.n_shards = max(2, pieces_needed(n_rows, shard_size))
+    def __init__(self, shape: MatrixShape, rows: DataFrame, n_shards: int, splits_users: bool = True):
+        self.shape, self.n_shards, self._splits_users = shape, n_shards, splits_users
         self._id_types = {side: rows.schema[f"{side}_id"].dataType for side in (USER, PRODUCT)}
-        self._splits_users = longest > piece_size
-
-        shard = bucket(self.n_shards, "user_id")
-        if self._splits_users:
-            pieces = ratings.users.select("user_id", F.ceil(F.col(size) / piece_size).alias("n_pieces"))
-            rows = number_copies(rows) if with_repeats else rows.withColumn("copy_no", F.lit(0))
-            rows = lookup(rows, pieces.where("n_pieces > 1"), "user_id", "left")
-            piece = bucket(F.coalesce("n_pieces", F.lit(1)), "product_id", F.round("rating", 6), "copy_no")
-            shard = (shard + piece) % self.n_shards
         named = [F.concat(F.lit(f"{side} "), f"{side}_id").alias(side) for side in (USER, PRODUCT)]
-        dealt = rows.select(*named, "rating", shard.alias("tile"), shard.alias("number"))
+        dealt = rows.select(*named, "rating", "tile", F.col("tile").alias("number"))
         self._packed = materialize(apply_per_tile(pack_shard, _PACKED, self.n_shards, ratings=dealt))
         self._group_size = TaskSizes.of(rows.sparkSession).hot_key
         self._widely_held, self._routes = self._find_widely_held() if self.n_shards > self._group_size else (None, None)
 
+    @classmethod
+    def by_user(cls, ratings: Ratings, shard_size: int) -> ShardedRatings:
+        """The matrix's cells in one shard per ``shard_size``, and at least two. Only a very long history is split."""
+        rows, piece_size = ratings.cells.select(*PAIR, "rating"), pieces_needed(shard_size, 16)
+        n_shards = max(2, pieces_needed(ratings.shape.n_cells, shard_size))
+        shard, splits_users = bucket(n_shards, "user_id"), ratings.shape.most_rated > piece_size
+        if splits_users:
+            pieces = ratings.users.select("user_id", F.ceil(F.col("n_rated") / piece_size).alias("n_pieces"))
+            rows = lookup(rows, pieces.where("n_pieces > 1"), "user_id", "left")
+            shard = (shard + bucket(F.coalesce("n_pieces", F.lit(1)), "product_id")) % n_shards
+        return cls(ratings.shape, rows.withColumn("tile", shard), n_shards, splits_users)
+
     def _find_widely_held(self) -> tuple[DataFrame, DataFrame]:
         """The (id, n_holders) with too many shards for one row or one task, and the same with each such ``tile``."""
         holdings = self._packed.selectExpr("explode(concat(user_ids, product_ids)) AS id", "number AS tile")

@@ -10,6 +10,7 @@ from shelfrank.models import nmf, svd
 from shelfrank.models.factors import ShortFitWarning
 from shelfrank.operators.relational import small_table
 from shelfrank.operators.shards import ShardedRatings
+from shelfrank.operators.strata import in_strata
 from shelfrank.plans import recommenders
 from tests.support import (
     assert_near_best,
@@ -185,14 +186,16 @@ def test_a_fit_that_stays_short_is_the_plain_descent_to_its_last_iteration(spark
     np.testing.assert_allclose(left @ right.T, expected_left @ expected_right.T, atol=1e-3)
 
 
-def test_no_shard_holds_much_more_than_its_share_and_many_summaries_add_up(spark):
+@pytest.mark.parametrize(
+    ("deal", "n_shards", "n_rows"), [(ShardedRatings.by_user, 59, 11_667), (in_strata, 128, 14_000)]
+)
+def test_no_shard_holds_much_more_than_its_share_and_many_summaries_add_up(spark, deal, n_shards, n_rows):
     rows = spark.range(14_000).selectExpr(
         "IF(id % 3 = 0, 0, id % 1500) AS user_id", "IF(id % 6 = 0, 0, id) AS product_id", "1.0D AS rating"
     )
-    shards = ShardedRatings(Ratings.of(rows), 200, with_repeats=True)
-    n_shards = shards.n_shards
+    shards = deal(Ratings.of(rows), 200)
     sizes = shards.step(lambda shard: {"summary": np.eye(n_shards)[shard.number] * len(shard.ratings)}).summary()
-    assert n_shards == 70 and sizes.sum() == 14_000 and sizes.max() < 2 * 200
+    assert shards.n_shards == n_shards and sizes.sum() == n_rows and sizes.max() < 2 * 200
 
 
 def test_recommend_jobs_store_their_factors_and_fall_back_on_popularity(spark, odd_dir, store):
@@ -215,7 +218,7 @@ def test_a_decomposition_that_runs_out_of_passes_says_so(spark, odd_dir, monkeyp
 def test_a_bestseller_in_every_shard_is_added_in_two_levels_and_routed_by_a_join(spark):
     rows = spark.range(1_200).selectExpr("id div 2 AS user_id", "id % 2 * id AS product_id", "1.0D AS rating")
     with settings(spark, {"spark.shelfrank.hot_key": 4}):
-        shards = ShardedRatings(Ratings.of(rows), 100)
+        shards = ShardedRatings.by_user(Ratings.of(rows), 100)
     raters = shards.step(lambda shard: {"product": shard.onto("product", np.ones((len(shard.ids["user"]), 1)))})
     totals = shards.total(raters).stored()
     assert shards.n_shards == 12 and totals.by_id.agg(F.max(F.size("shards"))).first()[0] == 3

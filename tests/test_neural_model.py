@@ -10,6 +10,7 @@ from shelfrank.kernels.network_search import network_scorer
 from shelfrank.operators.feedback import distinct_events
 from shelfrank.operators.ratings import PAIR, valid_ratings
 from shelfrank.operators.relational import small_table
+from shelfrank.operators.strata import cheapest_grid
 from tests import support
 from tests.support import (
     assert_near_best,
@@ -156,7 +157,8 @@ def trained_on_full_shards(spark, sample_tables):
 
 
 def test_full_shards_also_beat_the_mean_on_later_ratings(spark, sample_tables, trained_on_full_shards):
-    assert trained_on_full_shards.ratings.shape.n_rows > 6 * network.NetworkSettings.shard_rows
+    grid = cheapest_grid(trained_on_full_shards.ratings, network.NetworkSettings.shard_rows)
+    assert grid.n_tiles > 6 and min(grid.n_blocks, grid.n_stripes) > 1
     later = distinct_events(read_table(spark, f"{sample_tables}/sf0.1", "rating_feedback"))
     error, variance = error_and_variance(trained_on_full_shards, later)
     assert error < variance
