@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from shelfrank.kernels.arrays import locate, numbers, sorted_ids, unpack
-from shelfrank.kernels.selection import best_per_row, rounded
+from shelfrank.kernels.selection import ROUNDING_MARGIN, best_per_row, floors_of, rounded
 from shelfrank.kernels.sparse import SparseRows, spans
 
 # A weighted mean whose weights add up to less than this has no evidence behind it and scores 0.
@@ -62,19 +62,29 @@ class _PostingTile:
         self._fillers = np.sort(locate(filler_ids, self.target_ids))
         self._lists = SparseRows(len(keys), owners, locate(held["id"], self.target_ids), numbers(held["weight"]))
         self._hidden = _matrix(hidden, "query_id", self.query_ids, "target_id", self.target_ids) if hidden else None
-        self._tails = _matrix(tails, "target_id", self.target_ids, "key", keys) if tails else None
-        self._links, first_keys = None, keys
+        self._tails, self._links, first_keys = None, None, keys
+        if tails:
+            owners, trailing = unpack(tails["entries"])
+            places = locate(trailing["id"], self.target_ids), locate(tails["key"], keys)[owners]
+            self._tails = SparseRows(len(self.target_ids), *places, numbers(trailing["weight"]))
         if links is not None:
             first_keys, (owners, linked) = links["key"], unpack(links["entries"])
             self._links = SparseRows(len(links), owners, locate(linked["id"], keys), numbers(linked["weight"]))
         self._queries = _matrix(queries, "query_id", self.query_ids, "key", first_keys)
+        self._has_tail = np.isin(np.arange(len(keys)), self._tails.columns if tails else [])
+        self._meets_tail = self._per_query(self._has_tail) > 0
+        self._bars = np.maximum(floors_of(asks) - ROUNDING_MARGIN, 0) * averaged
         self._width = max(len(self.target_ids), len(keys), 1)
         self._places = np.empty(_PLACES_AT_ONCE + 2 * self._width, dtype=np.int32)
 
+    def _per_query(self, per_list: np.ndarray) -> np.ndarray:
+        """The sum of a figure over the lists that each query leads to."""
+        return self._queries.row_sums(self._links.row_sums(per_list) if self._links else per_list)
+
     def chunks(self) -> list[np.ndarray]:
-        n_terms = np.ones(len(self.target_ids)) + (self._tails.lengths if self._tails else 0)
-        for matrix in filter(None, (self._lists, self._links, self._queries)):
-            n_terms = 1 + matrix.row_sums(n_terms)
+        n_terms = self._per_query(1 + self._lists.lengths)
+        if self._tails:
+            n_terms += self._meets_tail * self._per_query(self._lists.row_sums(self._tails.lengths))
         room = np.maximum(n_terms / _TERMS_AT_ONCE, self._width / _PLACES_AT_ONCE)
         return np.split(np.arange(len(room)), np.flatnonzero(np.diff(np.floor(np.cumsum(room)))) + 1)
 
@@ -100,16 +110,28 @@ class _PostingTile:
         total, mass = (np.bincount(collectors, values, len(at))[kept] for values in self._carried(terms, at, weights))
         return _Terms(rows[kept], columns[kept], total, mass)
 
+    def _below_floor(self, chunk: np.ndarray, reached: _Terms, at_keys: _Terms) -> np.ndarray:
+        """Marks the means that are under their query's floor, if no tail can lift them."""
+        bars = self._bars[chunk]
+        lifting = self._has_tail[at_keys.columns] & (at_keys.total >= bars[at_keys.rows] * at_keys.mass)
+        bars[at_keys.rows[lifting]] = 0
+        bars = bars[reached.rows]
+        return (bars > 0) & (reached.total < bars * reached.mass)
+
     def _scored(self, chunk: np.ndarray, reached: _Terms, at_keys: _Terms) -> _Terms:
-        """Replace the totals by rounded scores, which tails have made complete; minus infinity if hidden."""
-        total, mass = reached.total, reached.mass
-        if self._tails:
-            owners, keys, weights = self._tails.gather(reached.columns)
+        """Replace the totals by rounded scores, which tails have made complete; minus infinity if ruled out."""
+        total, mass, hopeless = reached.total, reached.mass, []
+        if self._meets_tail[chunk].any():
+            hopeless = self._below_floor(chunk, reached, at_keys)
+            incomplete = np.flatnonzero(self._meets_tail[chunk][reached.rows] & ~hopeless)
+            owners, keys, weights = self._tails.gather(reached.columns[incomplete])
+            owners = incomplete[owners]
             at = self._find(at_keys, reached.rows[owners], keys)
             missing = self._carried(at_keys, at[at >= 0], weights[at >= 0])
             more_total, more_mass = (np.bincount(owners[at >= 0], values, len(total)) for values in missing)
             total, mass = total + more_total, mass + more_mass
         scores = rounded(total / np.where(mass > LEAST_MASS, mass, np.inf) if self._averaged else total)
+        scores[hopeless] = -np.inf
         if self._hidden:
             at = self._find(reached, *self._hidden.gather(chunk)[:2])
             scores[at[at >= 0]] = -np.inf
@@ -117,13 +139,11 @@ class _PostingTile:
 
     def _unreached_fillers(self, chunk: np.ndarray, reached: _Terms, best: _Terms) -> _Terms:
         """For lists with room for a score of 0, enough of the lowest fillers. Tails can give any filler a score."""
-        depth = np.full(len(chunk), len(self._fillers))
-        if not self._tails:
-            taken = np.diff(np.searchsorted(reached.rows, np.arange(len(chunk) + 1)))
-            taken += self._hidden.lengths[chunk] if self._hidden else 0
-            has_room = np.bincount(best.rows[best.total > 0], minlength=len(chunk)) < self.k[chunk]
-            depth = np.minimum(depth, self.k[chunk] + taken) * has_room
-        rows, at = spans(depth)
+        taken = np.diff(np.searchsorted(reached.rows, np.arange(len(chunk) + 1)))
+        taken += self._hidden.lengths[chunk] if self._hidden else 0
+        has_room = np.bincount(best.rows[best.total > 0], minlength=len(chunk)) < self.k[chunk]
+        depth = np.minimum(len(self._fillers), self.k[chunk] + taken) * has_room
+        rows, at = spans(np.where(self._meets_tail[chunk], len(self._fillers), depth))
         offered = _Terms(rows, self._fillers[at], np.zeros(len(rows)), np.zeros(len(rows)))
         return offered.take(self._find(reached, offered.rows, offered.columns) < 0) if len(rows) else offered
 

@@ -3,20 +3,29 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from shelfrank.functions.hashing import uniform
 from shelfrank.functions.numeric import EPSILON, ratio
 from shelfrank.operators.asks import Approximation, Asks
+from shelfrank.operators.ordering import top_k
 from shelfrank.operators.posting_scores import DotProductSearch
 from shelfrank.operators.ratings import Ratings, center_ratings
-from shelfrank.operators.relational import lookup
-from shelfrank.session import materialize, materialize_and_measure
+from shelfrank.operators.relational import broadcast_if_few, flag_matches, lookup, stack
+from shelfrank.session import materialize, materialize_and_measure, run_together
 
 # A centred rating below this share of its row's length is float noise around the user's mean.
 _NOISE = 1e-13
 
+# A product's raters are sampled only if they are more than this many times the sample's size.
+_SIZES_KEPT_WHOLE = 6
+_SAMPLE_GROWTH = 3
+
+_POSTING = ["key", "target_id"]
+
 
 def _among_themselves(ids: DataFrame, n_ids: int, vectors: DataFrame, k: int) -> DotProductSearch:
     """A search for the ``k`` best others of every id, by the dot product of (id, key, weight) vectors."""
@@ -67,26 +76,62 @@ def user_neighbors(ratings: Ratings, k: int = 20, users: DataFrame | None = None
     return _as_neighbors(behind_self.where((F.col("score") != 0) & (F.col("rank") <= k)), "user_id")
 
 
+def sample_raters(postings: DataFrame, ratings: Ratings, size: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The (key, target_id, weight) ratings that nominate their user as a neighbour, and those that are passed over.
+
+    Most products keep all their raters. A bestseller keeps the ``size`` who deviate most in each direction, since one
+    shared product can make them neighbours. Twice as many are drawn with a chance that follows their squared weight
+    (DIMSUM; Zadeh and Carlsson, 2013). Those add up to 1 for every user, so the draw also finds long histories, whose
+    likeness is spread over many small weights.
+    """
+    most_kept = _SIZES_KEPT_WHOLE * size
+    bestsellers = ratings.products.where(F.col("n_raters") > most_kept).selectExpr("product_id AS key")
+    bestsellers = broadcast_if_few(bestsellers, ratings.shape.n_cells // most_kept)
+    hot, weight = materialize(lookup(postings, bestsellers, "key", "left_semi")), F.col("weight")
+    strongest_first = [F.desc(F.rint(F.abs(weight) * 1e12)), "target_id"]
+    strongest = top_k(hot.withColumn("sign", F.signum(weight)), ["key", "sign"], strongest_first, size)
+    waiting_time = -F.ln(uniform(seed, "raters", "key", "target_id")) / weight**2
+    chosen = stack([strongest, top_k(hot, ["key"], [waiting_time, "target_id"], 2 * size)])
+    marked = materialize(flag_matches(hot, chosen.select(*_POSTING).distinct(), _POSTING, "chosen"))
+    kept, passed_over = (marked.where(test).drop("chosen") for test in ("chosen", "NOT chosen"))
+    return lookup(postings, bestsellers, "key", "left_anti").unionByName(kept), passed_over
+
+
 def approx_user_neighbors(ratings: Ratings, k: int = 20, aim: Approximation = Approximation(0.9)) -> DataFrame:
     """Most of the positive rows of ``user_neighbors``, at a cost that bestsellers cannot blow up.
 
-    Only the raters who deviate most on a product are taken as candidates, and their similarities are true. Their
-    number is doubled on the audited users alone until those reach the recall. Then all users are searched once. Once
-    twice that number covers the bestseller, every list is read whole and the result is exact.
+    Candidates come from the co-ratings that ``sample_raters`` leaves, and their similarities are true. The audited
+    users' exact lists are found meanwhile. If they show too low a recall, the sample is enlarged on those users alone
+    until they reach it, and all users are searched once more. A sample that covers the bestseller gives exact lists.
     """
-    search, positive = _centered_search(ratings, k), F.col("score") > 0
-    audited = search.only(search.asks.audit_sample(aim))
-    exact = audited.exact().where(positive)
-    per_user = exact.groupBy("query_id").agg(F.min("score").alias("bar"), F.count("*").alias("n_exact"))
-    bars, audit = materialize_and_measure(per_user, n_exact=F.sum("n_exact"))
-
-    def n_good(head: int) -> int:
-        return audited.approximate(head).join(bars, "query_id").where("score >= bar").count()
-
-    head = 3 * k
-    while 2 * head < ratings.shape.most_raters and n_good(head) < aim.recall * audit.n_exact:
-        head *= 2
-    return _as_neighbors(search.approximate(head).where(positive), "user_id")
+    search, positive, size = _centered_search(ratings, k), F.col("score") > 0, 2 * k
+
+    def is_whole(size: int) -> bool:
+        return ratings.shape.most_raters <= _SIZES_KEPT_WHOLE * size
+
+    def lists(of: DotProductSearch, size: int) -> DataFrame:
+        found = of.exact() if is_whole(size) else of.approximate(*sample_raters(of.postings, ratings, size, aim.seed))
+        return _as_neighbors(found.where(positive), "user_id")
+
+    def audit() -> tuple[DotProductSearch, DataFrame, Row]:
+        audited = search.only(search.asks.audit_sample(aim))
+        figures = F.min("score").alias("bar"), F.count("*").alias("n_exact")
+        per_user = audited.exact().where(positive).groupBy(F.col("query_id").alias("user_id")).agg(*figures)
+        return audited, *materialize_and_measure(per_user, n_exact=F.sum("n_exact"))
+
+    if is_whole(size):
+        return lists(search, size)
+    jobs = {"found": lambda: materialize(lists(search, size)), "audit": audit}
+    found, (audited, bars, wanted) = run_together(ratings.cells.sparkSession, jobs).values()
+
+    def is_good(rows: DataFrame) -> bool:
+        good = rows.join(broadcast_if_few(bars, aim.audited), "user_id").where("similarity >= bar")
+        return good.count() >= aim.recall * wanted.n_exact
+
+    if is_good(found):
+        return found
+    larger = (size * _SAMPLE_GROWTH**step for step in count(1))
+    return lists(search, next(size for size in larger if is_whole(size) or is_good(lists(audited, size))))
 
 
 def unit_columns(ratings: Ratings) -> DataFrame:

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numeric import rounded
 from shelfrank.kernels.postings import LEAST_MASS
+from shelfrank.operators.asks import Asks
 from shelfrank.operators.ordering import top_k
+from shelfrank.operators.posting_blocks import TailBlocks
 from shelfrank.operators.posting_search import MATCH, PostingSearch
-from shelfrank.operators.relational import lookup
+from shelfrank.operators.relational import lookup, stack
+from shelfrank.session import materialize
 
 # Two contributions are told apart after rounding to 9 decimals if the weights behind them differ
 # by _NEAR and the query's weight is at least _TELLING_WEIGHT.
@@ -21,6 +26,18 @@ _TELLING_WEIGHT = 2e-4
 # Added to ceilings, so that float error never puts one below a score that it covers.
 _MARGIN = 1e-13
 
+# Joining with the extremes of blocks pays only if each of them stands for at least this many entries.
+_ENTRIES_PER_EXTREME = 8
+
+# A query visits its open blocks if they hold at most this many heads' worth of targets, and at most this share of all.
+# Otherwise a deeper head is cheaper, and the higher floor that it gives closes more blocks.
+_HEADS_WORTH_A_VISIT = 64
+_VISITED_SHARE = 0.25
+
+
+def _with_text_keys(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({key: F.concat(F.lit("list "), key) for key in ("key", "next_key") if key in rows.columns})
+
 
 class DotProductSearch(PostingSearch):
     """The score is the sum of query weight times posting weight. ``support`` counts the shared keys."""
@@ -81,16 +98,56 @@ class WeightedMeanSearch(PostingSearch):
         """The true lists, trying the targets up to ``last_id`` before all others.
 
         No mean exceeds the query's highest weight. On sparse data many targets reach it, and ties go to low ids,
-        so most queries fill their lists with such scores and never need the other targets.
+        so most queries fill their lists with such scores and never need the other targets. For the rest, the last
+        score of that try is a floor, and tails are not looked up for targets that cannot reach it.
         """
         is_low = F.col("target_id") <= F.lit(last_id)
         fillers = None if self.fillers is None else self.fillers.where(is_low)
-        found = replace(self, postings=self.postings.where(is_low), fillers=fillers).exact()
+        low = replace(self, postings=materialize(self.postings.where(is_low)), fillers=fillers)
+        found = materialize(low._with_long_asks_joined(partial(PostingSearch._exact_by_tiles, one_pass=True)))
         ceilings = self.queries.groupBy("query_id").agg(
             rounded(F.max("weight") + _MARGIN).alias("ceiling"), F.lit(last_id).alias("first_id")
         )
         unweighted = self.asks.rows.select("query_id", F.lit(0.0).alias("ceiling"), F.lit(last_id).alias("first_id"))
-        return self._completed(found, ceilings.unionByName(unweighted), PostingSearch.exact)
+        floors = found.where("rank = k").selectExpr("query_id", "score AS floor")
+
+        def above_floors(rest: Self) -> DataFrame:
+            return replace(rest, asks=Asks.of(rest.asks.rows.join(floors, "query_id", "left"))).exact()
+
+        return self._completed(found, ceilings.unionByName(unweighted), above_floors)
+
+    def _beyond_heads(self, first_pass: Self, found: DataFrame, head: int) -> DataFrame:
+        """Ask the tails' blocks whether they can beat a list's last match, and go only to those that can."""
+        blocks = TailBlocks.of(first_pass.tails) if self._load.hot_steps > self._limits.unpruned_steps else None
+        if not blocks or blocks.entries_per_extreme < _ENTRIES_PER_EXTREME:
+            return self._exact_by_tiles(head)
+        last = self.asks.own(found.where("rank = k AND score > 0"))
+        floors = materialize(last.selectExpr("query_id", "score AS floor", "target_id AS last_id"))
+        visits = materialize(blocks.open_to(self._reach(blocks.extremes).join(floors, "query_id")))
+        n_open = floors.join(visits.groupBy("query_id").count(), "query_id", "left").fillna(0, "count")
+        most_open = min(_HEADS_WORTH_A_VISIT * head, _VISITED_SHARE * blocks.n_targets) / blocks.size
+        near = n_open.where(F.col("count") <= max(most_open, 1))
+
+        lists = [found.join(near.where("count = 0"), "query_id", "left_semi")]
+        visitors = Asks.of(self.asks.rows.join(near.where("count > 0"), "query_id", "left_semi"))
+        if visitors.n_queries:
+            lists.append(first_pass._visiting(blocks, visits).only(visitors)._by_tiles())
+        others = Asks.of(self.asks.rows.join(near, "query_id", "left_anti"))
+        if others.n_queries:
+            lists.append(self.only(others)._exact_by_tiles(head))
+        return stack(lists)
+
+    def _visiting(self, blocks: TailBlocks, visits: DataFrame) -> Self:
+        """The same search with one more list per block, which reaches the members and adds nothing to their scores."""
+        block = F.concat(F.lit("block "), "cell")
+        more = {
+            "queries": visits.select("query_id", block.alias("key"), F.lit(1.0).alias("weight")),
+            "postings": blocks.members.select(block.alias("key"), "target_id", F.lit(0.0).alias("weight")),
+        }
+        if self.links is not None:
+            more["links"] = more["postings"].selectExpr("key", "key AS next_key", "1D AS weight").distinct()
+        tables = {name: _with_text_keys(getattr(self, name)).unionByName(rows) for name, rows in more.items()}
+        return replace(self, tails=_with_text_keys(self.tails), load_bound=None, **tables)
 
     def _reach(self, keys: DataFrame | None = None) -> DataFrame:
         """(query_id, key, total, mass): what each query brings to the posting lists, or to some of them."""

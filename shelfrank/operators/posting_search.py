@@ -8,8 +8,8 @@ Skew is met in two exact ways:
 
 * A hot key, such as a bestseller, offers only the head of its list as candidates. Candidates still get their
   complete score. The tail of the list gives a ceiling on any target that was not reached, and only the queries
-  whose k-th match does not beat that ceiling are searched again: with ever deeper heads, and in the end against the
-  complete lists cut into stripes.
+  whose k-th match does not beat that ceiling are searched again: with ever deeper heads, in just those blocks of the
+  tails that can change their lists, or in the end against the complete lists cut into stripes.
 * A long query, such as a marketplace account, is scored by a plain join and aggregation across the cluster.
 
 ``posting_scores`` holds the two kinds of score that can be searched this way.
@@ -24,30 +24,31 @@ from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 from typing import ClassVar, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.hashing import bucket
 from shelfrank.kernels.postings import rank_posting_tile
 from shelfrank.operators.asks import Asks
 from shelfrank.operators.ordering import top_n
 from shelfrank.operators.ranking import shared_lists
-from shelfrank.operators.relational import lookup, stack
+from shelfrank.operators.relational import broadcast_if_few, lookup, stack
 from shelfrank.operators.tiles import Grid, apply_per_tile, pieces_needed, type_of
-from shelfrank.session import TaskSizes, materialize
+from shelfrank.session import TaskSizes, materialize, materialize_and_measure
 
 MATCH = ["query_id", "target_id"]
 
-# Shuffling one row costs about as much as shuffling this many entries of a packed list.
-_ENTRIES_PER_ROW = 8
-
 # Each further pass reads this many times more of a hot list, as long as that is at most the given share of it.
 _HEAD_GROWTH = 8
 _DEEPEST_SHARE = 0.25
 
+# Once less than this share of the queries is left, the lists that none of them reads are set aside.
+_NARROWED_BELOW_SHARE = 0.05
+
 _log = logging.getLogger(__name__)
 
 
-def _packed(rows: DataFrame, groups: list[str], holder: str) -> DataFrame:
+def _packed(rows: DataFrame, groups: list[Column | str], holder: str) -> DataFrame:
     """Lists whose length the caller has bounded, as one row each: far cheaper to copy than single entries."""
     return rows.groupBy(*groups).agg(F.collect_list(F.struct(F.col(holder).alias("id"), "weight")).alias("entries"))
 
@@ -56,24 +57,43 @@ def _given(**tables: DataFrame | None) -> dict[str, DataFrame]:
     return {name: table for name, table in tables.items() if table is not None}
 
 
+def _in_doubt(found: DataFrame, ceilings: DataFrame) -> DataFrame:
+    """The ceilings that the last match of their query's list does not beat."""
+    wins_tie = (F.col("score") == F.col("ceiling")) & (F.col("target_id") <= F.col("first_id"))
+    settled = F.coalesce((F.col("score") > F.col("ceiling")) | wins_tie, F.lit(False))
+    return ceilings.join(found.where("rank = k"), "query_id", "left").where(~settled)
+
+
 @dataclass(frozen=True)
 class _Load:
     """The size of a search, measured before any of it is run. A step is one query meeting one entry of a list."""
 
     own_entries: int  # rows that belong to one query
-    shared_entries: int  # postings, links and tails, which many queries read
+    list_entries: int  # postings and tails, which many queries read
+    n_links: int
     hot_entries: int  # postings in the hot lists that are read at all
     longest_list: int  # of the lists that are read at all
     n_fillers: int
     n_tails: int
+    hot_reads: float  # how often a query meets a hot list
     hot_steps: float
     light_steps: float
     link_steps: float
 
+    @property
+    def shared_entries(self) -> int:
+        return self.list_entries + self.n_links
+
     @property
     def steps(self) -> float:
         return self.hot_steps + self.light_steps + self.link_steps
 
+    def with_light_heads(self, length: int, n_tails: int) -> _Load:
+        """The load once all hot lists and the fillers are cut to at most ``length`` entries."""
+        cooled = replace(self, hot_entries=0, hot_reads=0, hot_steps=0, n_tails=n_tails)
+        steps = self.light_steps + length * self.hot_reads
+        return replace(cooled, n_fillers=min(self.n_fillers, length), light_steps=steps)
+
 
 @dataclass(frozen=True)
 class PostingSearch(ABC):
@@ -98,6 +118,9 @@ class PostingSearch(ABC):
     # Further postings that add to the scores of reached targets, but do not reach any themselves.
     tails: DataFrame | None = field(default=None, kw_only=True)
 
+    # A bound on the search's size that follows from an earlier pass, and spares measuring it again.
+    load_bound: _Load | None = field(default=None, kw_only=True)
+
     _averaged: ClassVar[bool]
 
     def __post_init__(self) -> None:
@@ -106,21 +129,15 @@ class PostingSearch(ABC):
 
     def exact(self) -> DataFrame:
         """The true lists."""
-        if self._load.own_entries + self._load.shared_entries <= self._limits.tile_entries:
-            return self._exact_by_tiles()
-        long = self._long_asks()
-        if not long.n_queries:
-            return self._exact_by_tiles()
-        ordinary = Asks.of(self.asks.rows.join(long.rows, "query_id", "left_anti"))
-        return self.only(ordinary)._exact_by_tiles().unionByName(self.only(long)._by_join())
+        return self._with_long_asks_joined(PostingSearch._exact_by_tiles)
 
-    def approximate(self, head: int) -> DataFrame:
-        """Take candidates only from the first ``head`` entries of each list. Their scores are still true."""
-        return self._from_heads(self._hot_keys(2 * head), head)._by_tiles()
+    def approximate(self, postings: DataFrame, tails: DataFrame) -> DataFrame:
+        """Take candidates only from some of the ``postings``. The others, the ``tails``, keep their scores true."""
+        return self._with_long_asks_joined(PostingSearch._by_tiles, replace(self, postings=postings, tails=tails))
 
     def only(self, asks: Asks) -> Self:
         """The same search for some of its asks."""
-        return replace(self, asks=asks, queries=asks.own(self.queries), hidden=asks.own(self.hidden))
+        return replace(self, asks=asks, queries=asks.own(self.queries), hidden=asks.own(self.hidden), load_bound=None)
 
     @abstractmethod
     def _heads(self, hot_postings: DataFrame, head: int) -> DataFrame:
@@ -140,6 +157,8 @@ class PostingSearch(ABC):
 
     @cached_property
     def _load(self) -> _Load:
+        if self.load_bound:
+            return self.load_bound
         demand = self.queries.select("key", F.lit(1).alias("n_queries"))
         if self.links is not None:
             walked = self.queries.groupBy("key").agg(F.count("*").alias("n_queries"))
@@ -154,11 +173,13 @@ class PostingSearch(ABC):
         hot, light = (f"n_queries > 0 AND length {test} {self._limits.hot_key}" for test in (">", "<="))
         figures = {
             "own_entries": "count_if(kind IN ('query', 'hidden'))",
-            "shared_entries": "count_if(kind IN ('link', 'tail')) + coalesce(sum(length), 0)",
+            "list_entries": "count_if(kind = 'tail') + coalesce(sum(length), 0)",
+            "n_links": "count_if(kind = 'link')",
             "n_fillers": "count_if(kind = 'filler')",
             "n_tails": "count_if(kind = 'tail')",
             "hot_entries": f"sum(length) FILTER (WHERE {hot})",
             "longest_list": "max(length) FILTER (WHERE n_queries > 0)",
+            "hot_reads": f"sum(n_queries) FILTER (WHERE {hot})",
             "hot_steps": f"sum(length * n_queries) FILTER (WHERE {hot})",
             "light_steps": f"sum(length * n_queries) FILTER (WHERE {light})",
             "link_steps": "0" if self.links is None else "sum(n_queries)",
@@ -166,16 +187,18 @@ class PostingSearch(ABC):
         measured = rows.selectExpr(*(f"coalesce({figure}, 0) AS {name}" for name, figure in figures.items()))
         return _Load(**measured.first().asDict())
 
+    @cached_property
     def _list_lengths(self) -> DataFrame:
-        return self.postings.groupBy("key").agg(F.count("*").alias("n_holders"))
+        return materialize(self.postings.groupBy("key").agg(F.count("*").alias("n_holders")))
 
     def _hot_keys(self, longer_than: int) -> DataFrame:
-        return materialize(self._list_lengths().where(F.col("n_holders") > longer_than))
+        keys = self._list_lengths.where(F.col("n_holders") > longer_than)
+        return broadcast_if_few(keys, self._load.list_entries // longer_than)
 
     def _long_asks(self) -> Asks:
         """The asks that would draw too many entries into one task, even with hot lists cut to their heads."""
         length = F.when(F.col("n_holders") > self._limits.hot_key, self._limits.head).otherwise(F.col("n_holders"))
-        per_key = self._list_lengths().select("key", length.alias("steps"))
+        per_key = self._list_lengths.select("key", length.alias("steps"))
         if self.links is not None:
             onward = lookup(self.links, per_key.withColumnRenamed("key", "next_key"), "next_key", "left")
             per_key = onward.groupBy("key").agg(F.sum(F.coalesce("steps", F.lit(1))).alias("steps"))
@@ -184,8 +207,22 @@ class PostingSearch(ABC):
         long = sizes.where(F.col("steps") > self._limits.query_steps)
         return Asks.of(self.asks.rows.join(long, "query_id", "left_semi"))
 
-    def _exact_by_tiles(self, last_head: int = 0) -> DataFrame:
-        """The true lists of asks that are not long, and that heads of ``last_head`` entries have not settled."""
+    def _with_long_asks_joined(self, by_tiles: Callable[[Self], DataFrame], tiled: Self | None = None) -> DataFrame:
+        """The lists of the long asks by joins, and of all others ``by_tiles``, in this search or a ``tiled`` form."""
+        tiled = tiled or self
+        if tiled._load.own_entries + tiled._load.shared_entries <= self._limits.tile_entries:
+            return by_tiles(tiled)
+        long = tiled._long_asks()
+        if not long.n_queries:
+            return by_tiles(tiled)
+        ordinary = Asks.of(self.asks.rows.join(long.rows, "query_id", "left_anti"))
+        return by_tiles(tiled.only(ordinary)).unionByName(self.only(long)._by_join())
+
+    def _exact_by_tiles(self, last_head: int = 0, one_pass: bool = False) -> DataFrame:
+        """The true lists of asks that are not long, and that heads of ``last_head`` entries have not settled.
+
+        With ``one_pass``, the asks that would need another get no rows.
+        """
         load, limits = self._load, self._limits
         if load.hot_steps <= limits.unpruned_steps and load.n_fillers <= limits.tile_entries // 16:
             return self._by_tiles()
@@ -202,64 +239,96 @@ class PostingSearch(ABC):
             last_filler = first_pass.fillers.agg(F.max("target_id")).scalar()
             ceilings = stack([ceilings, self.asks.rows.select("query_id", F.lit(0.0).alias("ceiling"))])
             ceilings = ceilings.withColumn("first_id", F.greatest("first_id", last_filler))
-        return self._completed(first_pass._by_tiles(), ceilings, lambda rest: rest._exact_by_tiles(head))
+        found = materialize(first_pass._by_tiles())
+        if one_pass:
+            return found.join(_in_doubt(found, ceilings), "query_id", "left_anti")
+        return self._completed(found, ceilings, lambda rest: rest._beyond_heads(first_pass, found, head))
+
+    def _beyond_heads(self, first_pass: Self, found: DataFrame, head: int) -> DataFrame:
+        """The true lists of asks for which the ``first_pass`` has ``found`` lists that a tail may still improve."""
+        return self._exact_by_tiles(head)
 
     def _from_heads(self, hot_keys: DataFrame, head: int) -> Self:
         """The same search, with each hot list reaching only the targets in its head."""
         hot = self.postings.join(hot_keys, "key", "left_semi")
         chosen = self._heads(hot, head).select("key", "target_id", F.lit(True).alias("in_head")).distinct()
-        marked = materialize(hot.join(chosen, ["key", "target_id"], "left"))
+        joined = hot.join(chosen, ["key", "target_id"], "left")
+        marked, size = materialize_and_measure(joined, n_tails=F.count_if(F.isnull("in_head")))
         heads, tails = (marked.where(test).drop("in_head") for test in ("in_head", "in_head IS NULL"))
-        return replace(self, postings=self.postings.join(hot_keys, "key", "left_anti").unionByName(heads), tails=tails)
+        postings = self.postings.join(hot_keys, "key", "left_anti").unionByName(heads)
+        # A list may have one head for each sign.
+        load = self._load.with_light_heads(2 * head, size.n_tails) if 2 * head < self._limits.hot_key else None
+        return replace(self, postings=postings, tails=tails, load_bound=load)
 
     def _completed(self, found: DataFrame, ceilings: DataFrame, search: Callable[[Self], DataFrame]) -> DataFrame:
-        """Keep the lists whose last match beats all ceilings on the skipped targets, and ``search`` for the rest."""
-        found = materialize(found)
-        last = found.where(F.col("rank") == F.col("k"))
-        wins_tie = (F.col("score") == F.col("ceiling")) & (F.col("target_id") <= F.col("first_id"))
-        settled = F.coalesce((F.col("score") > F.col("ceiling")) | wins_tie, F.lit(False))
-        in_doubt = ceilings.join(last, "query_id", "left").where(~settled)
-        unsettled = Asks.of(self.asks.rows.join(in_doubt, "query_id", "left_semi"))
+        """Keep the stored lists whose last match beats all ceilings on skipped targets, and ``search`` for the rest."""
+        unsettled = Asks.of(self.asks.rows.join(_in_doubt(found, ceilings), "query_id", "left_semi"))
         _log.info("%d of %d queries are left unsettled", unsettled.n_queries, self.asks.n_queries)
         if not unsettled.n_queries:
             return found
-        return found.join(unsettled.rows, "query_id", "left_anti").unionByName(search(self.only(unsettled)))
+        rest = self.only(unsettled)
+        if unsettled.n_queries < _NARROWED_BELOW_SHARE * self.asks.n_queries:
+            rest = rest._without_unread_lists()
+        return found.join(unsettled.rows, "query_id", "left_anti").unionByName(search(rest))
+
+    def _without_unread_lists(self) -> Self:
+        """The same search over just the links and postings that its queries lead to, for further passes to scan."""
+
+        def read_by(readers: DataFrame, lists: DataFrame) -> DataFrame:
+            keys, size = materialize_and_measure(readers.toDF("key").distinct(), n_keys=F.count("*"))
+            return materialize(lookup(lists, broadcast_if_few(keys, size.n_keys), "key", "left_semi"))
+
+        queries = materialize(self.queries)
+        links = None if self.links is None else read_by(queries.select("key"), self.links)
+        postings = read_by(queries.select("key") if links is None else links.select("next_key"), self.postings)
+        return replace(self, queries=queries, postings=postings, links=links)
 
     def _grid(self) -> Grid:
-        """As many query blocks and target stripes as keep every tile within the task sizes."""
+        """As few query blocks and target stripes as keep every tile within the task sizes."""
         load, limits = self._load, self._limits
-        n_stripes = pieces_needed(load.hot_entries + load.n_fillers, limits.tile_entries / 8)
-        # A tile receives at most one entry per step, and never more than there are.
-        received = load.light_steps / n_stripes + load.link_steps if load.shared_entries > limits.tile_entries else 0
-        n_blocks = max(
-            pieces_needed(self.asks.n_queries, limits.tile_queries),
-            pieces_needed(load.own_entries + received, limits.tile_entries),
-            pieces_needed(load.steps, n_stripes * limits.tile_steps),
-        )
-        return Grid(n_blocks, n_stripes).filling(self.postings.sparkSession.sparkContext.defaultParallelism)
-
-    def _worth_copying(self, n_entries: int, grid: Grid) -> bool:
-        """Whether entries fit one tile, and are so few that finding out which block needs which would not pay."""
-        return n_entries <= min(self._limits.tile_entries, 2 * self._load.steps / grid.n_blocks)
 
-    def _all_lists(self, grid: Grid) -> dict[str, DataFrame]:
-        postings = _packed(grid.in_stripes(self.postings), ["key", "stripe"], "target_id")
+        def cut(n_stripes: int, received: float, room: float = limits.tile_entries) -> Grid:
+            by_steps = pieces_needed(load.steps, n_stripes * limits.tile_steps)
+            by_queries = pieces_needed(self.asks.n_queries, limits.tile_queries)
+            return Grid(max(by_steps, by_queries, pieces_needed(load.own_entries + received, room)), n_stripes)
+
+        few = pieces_needed(load.hot_entries + load.n_fillers, limits.tile_entries / 8)
+        grids = [cut(few, 0)]
+        if load.shared_entries > limits.tile_entries:
+            # A tile receives at most one entry per step, and never more of the lists than its stripe has.
+            many = max(few, pieces_needed(load.list_entries, limits.tile_entries / 2))
+            beside_stripe = limits.tile_entries - load.list_entries / many
+            grids = [cut(few, load.light_steps / few + load.link_steps), cut(many, load.link_steps, beside_stripe)]
+        cores = self.postings.sparkSession.sparkContext.defaultParallelism
+        return min(grids, key=lambda grid: grid.n_tiles).filling(cores)
+
+    def _worth_copying(self, n_entries: int, grid: Grid, n_stripes: int = 1) -> bool:
+        """Whether entries fit the tiles, and are so few that finding out which block needs which would not pay."""
+        return n_entries <= min(n_stripes * self._limits.tile_entries, 2 * self._load.steps / grid.n_blocks)
+
+    def _lists(self, grid: Grid) -> dict[str, DataFrame]:
+        """The packed links, postings and tails. Any that not all blocks get have each ``block`` that needs them."""
+        load, postings, tails = self._load, self.postings, self.tails
         links = None if self.links is None else _packed(self.links, ["key"], "next_key")
-        return _given(postings=postings, links=links, tails=self.tails)
-
-    def _needed_lists(self, grid: Grid) -> dict[str, DataFrame]:
-        """The links, postings and tails, each with every ``block`` that has a use for it."""
-        lists, needs = {}, grid.in_blocks(self.queries).select("block", "key").distinct()
-        if self.links is not None:
-            lists["links"] = _packed(self.links, ["key"], "next_key").join(needs, "key")
+        needs = grid.in_blocks(self.queries).select("block", "key").distinct()
+        if links is not None and not self._worth_copying(load.shared_entries, grid):
+            links = links.join(needs, "key")
+        if tails is not None:
+            piece = bucket(pieces_needed(load.n_tails, self._limits.tile_entries / 64), "target_id")
+            tails = _packed(grid.in_stripes(tails), ["key", "stripe", piece.alias("piece")], "target_id")
+        if self._worth_copying(load.list_entries, grid, grid.n_stripes):
+            postings = _packed(grid.in_stripes(postings), ["key", "stripe"], "target_id")
+            return _given(postings=postings, links=links, tails=tails)
+
+        if links is not None:
             needs = self.links.join(needs, "key").selectExpr("block", "next_key AS key").distinct()
         needs = materialize(needs)
-        needed = self.postings.join(needs.select("key").distinct(), "key", "left_semi")
-        lists["postings"] = _packed(grid.in_stripes(needed), ["key", "stripe"], "target_id").join(needs, "key")
-        if self.tails is not None:
-            few = self._worth_copying(_ENTRIES_PER_ROW * self._load.n_tails, grid)
-            lists["tails"] = self.tails if few else self._needed_tails(grid, needs)
-        return lists
+        needed = postings.join(needs.select("key").distinct(), "key", "left_semi")
+        postings = _packed(grid.in_stripes(needed), ["key", "stripe"], "target_id").join(needs, "key")
+        if tails is not None and not self._worth_copying(load.n_tails, grid, grid.n_stripes):
+            alone = F.array(F.struct(F.col("target_id").alias("id"), "weight"))
+            tails = self._needed_tails(grid, needs).withColumn("entries", alone).drop("weight")
+        return _given(postings=postings, links=links, tails=tails)
 
     def _needed_tails(self, grid: Grid, needs: DataFrame) -> DataFrame:
         """A block needs a tail entry if it uses the key, and reaches the target some other way."""
@@ -271,8 +340,7 @@ class PostingSearch(ABC):
 
     def _by_tiles(self) -> DataFrame:
         grid = self._grid()
-        copy_all = self._worth_copying(self._load.shared_entries, grid)
-        parts = self._all_lists(grid) if copy_all else self._needed_lists(grid)
+        parts = self._lists(grid)
         parts |= _given(asks=self.asks.rows, queries=self.queries, hidden=self.hidden, fillers=self.fillers)
         schema = (
             f"query_id {type_of(self.asks.rows, 'query_id')}, k bigint, "
@@ -283,12 +351,12 @@ class PostingSearch(ABC):
         return found if grid.n_stripes == 1 else self.asks.best_of(found)
 
     def _by_join(self) -> DataFrame:
-        scores = self._joined_scores()
+        scores, lengths = self._joined_scores(), self.asks.rows.select("query_id", "k")
         if self.fillers is not None:
             scores = materialize(scores)
             taken = stack(_given(scored=scores, hidden=self.hidden).values()).select(*MATCH).distinct()
-            zeros = shared_lists(self.asks.rows, self.fillers.withColumn("score", F.lit(0.0)), taken, *MATCH)
+            zeros = shared_lists(lengths, self.fillers.withColumn("score", F.lit(0.0)), taken, *MATCH)
             scores = scores.unionByName(zeros.drop("rank").withColumn("support", F.lit(0.0)))
         if self.hidden is not None:
             scores = scores.join(self.hidden, MATCH, "left_anti")
-        return self.asks.best_of(lookup(scores, self.asks.rows.select("query_id", "k"), "query_id"))
+        return self.asks.best_of(lookup(scores, lengths, "query_id"))

@@ -85,21 +85,23 @@ def test_posting_tiles_score_like_the_matrix_product(random, kind, fill, with_ta
     draw = partial(sparse, random, [0.5, 1.0, 2.0] if averaged else [-1.0, -0.5, 0.5, 1.0])
     queries, heads, hidden = draw(7, 6), draw(6, n_targets), draw(7, n_targets) != 0
     tails, links = draw(6, n_targets) * (heads == 0) * with_tails, draw(6, 6) if kind == "linked mean" else np.eye(6)
+    scores = queries @ links @ (heads + tails)
+    if averaged:
+        scores /= np.maximum((queries != 0) @ links @ (heads + tails), 1e-9)
+    unlisted = hidden if fill else hidden | ~((queries != 0) @ (links != 0) @ (heads != 0))
+    expected = best_unseen(range(7), range(n_targets), scores, unlisted, k)
+    floors = {query: score for query, rank, _, score in expected if rank == k and query % 2}
     found = rank_posting_tile(
         averaged,
-        asks=pa.table({"query_id": range(7), "k": [k] * 7}),
+        asks=pa.table({"query_id": range(7), "k": [k] * 7, "floor": pa.array(map(floors.get, range(7)), pa.float64())}),
         queries=as_entries(queries, "query_id", "key"),
         postings=as_lists(heads),
         hidden=as_entries(hidden, "query_id", "target_id"),
         fillers=pa.table({"target_id": range(n_targets)}) if fill else None,
-        tails=as_entries(tails, "key", "target_id"),
+        tails=as_lists(tails),
         links=as_lists(links) if kind == "linked mean" else None,
     )
-    scores = queries @ links @ (heads + tails)
-    if averaged:
-        scores /= np.maximum((queries != 0) @ links @ (heads + tails), 1e-9)
-    unlisted = hidden if fill else hidden | ~((queries != 0) @ (links != 0) @ (heads != 0))
-    assert_same_rows(lists_of(found), best_unseen(range(7), range(n_targets), scores, unlisted, k))
+    assert_same_rows(lists_of(found), expected)
 
 
 @pytest.mark.parametrize("zeros", [0, 3])
