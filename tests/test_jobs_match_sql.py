@@ -108,6 +108,7 @@ SEARCHES = [
     recommenders.content_recommend,
     recommenders.content_recommend_jaccard,
     recommenders.user_cf_recommend,
+    recommenders.explain_recommendations,
     recommenders.item_cf_recommend,
     recommenders.item_cf_recommend_pruned,
     serving.onboarding_recommend,
