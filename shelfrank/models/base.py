@@ -23,8 +23,8 @@ LIST_COLUMNS = ["user_id", "rank", "product_id", "score", "personalized"]
 # Gives a stored table by its name.
 ReadTable = Callable[[str], DataFrame]
 
-# Given a one-column table of keys, reads only the buckets of the stored tables that hold those keys.
-ReadPart = Callable[[DataFrame], ReadTable]
+# Given a one-column table of keys, reads only the buckets of the stored tables that hold those keys; given None, all.
+ReadPart = Callable[[DataFrame | None], ReadTable]
 
 
 def wanted_lengths(users: DataFrame, k: int | Column) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Models whose approximate lists come from a ``CodeIndex`` of their products."""
+"""Models whose approximate lists come from an ``AuditedIndex`` of their products."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from shelfrank.functions.hashing import DEFAULT_SEED
 from shelfrank.models.base import ReadTable, SingleModel
 from shelfrank.operators.asks import AUDITED_QUERIES, Approximation, Asks
-from shelfrank.operators.code_index import CodeIndex
+from shelfrank.operators.audited_index import AuditedIndex
 from shelfrank.operators.tile_search import TileSearch
 
 # A stored index comes with an audit for lists of this length, which spares such searches their own.
@@ -23,7 +23,7 @@ class IndexedModel(SingleModel):
     """Searches exactly unless it has an ``approximation``. The index is built on first need, or loaded."""
 
     approximation: Approximation | None = None
-    index: CodeIndex | None = None
+    index: AuditedIndex | None = None
 
     @abstractmethod
     def _tile_search(self, asks: Asks, hidden: DataFrame | None) -> TileSearch:
@@ -34,7 +34,7 @@ class IndexedModel(SingleModel):
         """The tables of a new index."""
 
     @abstractmethod
-    def _index_from(self, read: ReadTable) -> CodeIndex | None:
+    def _index_from(self, read: ReadTable) -> AuditedIndex | None:
         """The index in the ``_encoded`` tables, if the model's score allows one."""
 
     @property

@@ -12,38 +12,32 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.hashing import DEFAULT_SEED
 from shelfrank.kernels import network
 from shelfrank.kernels.arrays import from_lists
 from shelfrank.kernels.network import Layers, NetworkSettings
 from shelfrank.kernels.network_blocks import rank_network_tile
 from shelfrank.kernels.network_search import network_scorer
 from shelfrank.kernels.shard import PRODUCT, USER, Shard
-from shelfrank.models.base import ReadTable, SingleModel, known_or_neutral
+from shelfrank.models.base import ReadPart, ReadTable, known_or_neutral
 from shelfrank.models.factors import no_factors, with_factors
-from shelfrank.operators.asks import AUDITED_QUERIES, Approximation, Asks
-from shelfrank.operators.network_search import leaders_first
+from shelfrank.models.indexed import IndexedModel
+from shelfrank.operators.asks import Asks
+from shelfrank.operators.network_search import LeaderIndex
 from shelfrank.operators.ratings import PAIR, Ratings
 from shelfrank.operators.relational import small_table, stack_labelled
 from shelfrank.operators.strata import in_strata
-from shelfrank.operators.tile_search import Cells, TileSearch
-from shelfrank.operators.vector_cells import GEOMETRIES
+from shelfrank.operators.tile_search import TileSearch
 from shelfrank.session import run_together
 
 _WEIGHTS_TABLE = "ncf_weights"
 _LOSSES_TABLE = "ncf_losses"
+_INDEX_TABLE = "neural_index"
+_SHAPES_TABLE = "neural_index_shapes"
 _HEAD = "head"
 
 
-def _likely_cells(layers: Layers, targets: DataFrame, cell_size: int) -> Cells:
-    """Cells of alike embeddings, which a user judges by the rating of their centre. That is a guess, not a bound."""
-    cells, at_center = GEOMETRIES["euclidean"].cells(targets, cell_size), partial(network_scorer, layers)
-    centers = cells.summaries.selectExpr("cell", "target_id", "center AS vector")
-    return Cells(cells.members, centers, at_center, at_center)
-
-
 @dataclass(frozen=True, eq=False)
-class NeuralCF(SingleModel):
+class NeuralCF(IndexedModel):
     """Predicts a rating from a user's and a product's embeddings, through a product branch and a deep branch.
 
     The rows lie in strata, each a block of users by a stripe of products. In each epoch, a stratum is sent each of its
@@ -55,13 +49,12 @@ class NeuralCF(SingleModel):
     product_factors: DataFrame
     layers: Layers = ()
     losses: tuple[tuple[int, int, float], ...] = ()
-    approximation: Approximation | None = None
 
     name = "Neural-CF"
 
     @classmethod
     def table_keys(cls) -> dict[str, Column | str]:
-        return {_WEIGHTS_TABLE: F.when(F.col("tensor").startswith(USER), F.col("row_key"))}
+        return {_WEIGHTS_TABLE: F.when(F.col("tensor").startswith(USER), F.col("row_key")), _INDEX_TABLE: "cell"}
 
     @classmethod
     def fit(cls, interactions: DataFrame | Ratings, products: DataFrame | None = None, **options) -> Self:
@@ -95,16 +88,25 @@ class NeuralCF(SingleModel):
         fitted = run_together(ratings.cells.sparkSession, tables | {"layers": calibrated_layers})
         return cls(ratings, **fitted, losses=tuple(losses))
 
-    def approximate(self, recall: float = 0.97, seed: int = DEFAULT_SEED, audited: int = AUDITED_QUERIES) -> Self:
-        """The same model, searching only the groups of products that each user is likely to rate highest."""
-        return replace(self, approximation=Approximation(recall, seed, audited))
-
     def loss_history(self) -> DataFrame:
         """Per epoch, the mean squared error of all rows at the moment each was trained on."""
         return small_table(self.user_factors.sparkSession, self.losses, "epoch int, n_rows bigint, loss double")
 
-    def _search(self, asks: Asks, hidden: DataFrame | None, exclude_seen: bool) -> DataFrame:
-        search = TileSearch(
+    def _encoded(self) -> dict[str, DataFrame]:
+        sides = self.user_factors.toDF("query_id", "vector"), self.product_factors.toDF("target_id", "vector")
+        products, shapes = LeaderIndex.encode(self.layers, *sides, self.ratings.shape.n_products)
+        return {_INDEX_TABLE: products, _SHAPES_TABLE: shapes}
+
+    def _index_from(self, read: ReadTable) -> LeaderIndex:
+        return LeaderIndex(self.layers, read(_INDEX_TABLE), read(_SHAPES_TABLE))
+
+    def reaching(self, users: DataFrame, part: ReadPart) -> Self:
+        """The index, of which a search reads the leaders and then the cells that could still change a list."""
+        index = self.with_index(part(None)).index
+        return replace(self, index=replace(index, read_cells=lambda cells: part(cells)(_INDEX_TABLE)))
+
+    def _tile_search(self, asks: Asks, hidden: DataFrame | None) -> TileSearch:
+        return TileSearch(
             asks.with_details(self.user_factors.toDF("query_id", "vector")),
             self.product_factors.toDF("target_id", "vector"),
             self.ratings.shape.n_products,
@@ -112,9 +114,14 @@ class NeuralCF(SingleModel):
             hidden=hidden,
             kernel=partial(rank_network_tile, self.layers),
         )
+
+    def _search(self, asks: Asks, hidden: DataFrame | None, exclude_seen: bool) -> DataFrame:
+        search = self._tile_search(asks, hidden)
         if self.approximation:
-            return replace(search, index=partial(_likely_cells, self.layers)).approximate(self.approximation)
-        return leaders_first(search, self.layers) if search.worth_pruning else search.exact()
+            return self.index.search(search, self.approximation)
+        if self.index or search.worth_pruning:
+            return (self.index or self._index_from(self._encoded().get)).exact(search)
+        return search.exact()
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         layers = self.layers

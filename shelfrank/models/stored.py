@@ -90,8 +90,8 @@ class StoredModels:
             table = table.where(F.col(BUCKET).isin(SHARED, *buckets))
         return table.drop(BUCKET)
 
-    def _part(self, keys: DataFrame) -> ReadTable:
-        return partial(self._read, buckets=buckets_holding(keys, self._n_buckets))
+    def _part(self, keys: DataFrame | None) -> ReadTable:
+        return partial(self._read, buckets=None if keys is None else buckets_holding(keys, self._n_buckets))
 
     def raters(self, users: DataFrame) -> DataFrame:
         """The ``known_raters`` in the partitions that hold the given user_id values."""

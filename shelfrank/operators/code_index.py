@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from shelfrank.functions.hashing import bucket
 from shelfrank.kernels import codes
 from shelfrank.kernels.codes import CELL_SIZE, GROUP_SIZE, PairScores, Points
-from shelfrank.operators.asks import Approximation, Asks
+from shelfrank.operators.asks import Asks
+from shelfrank.operators.audited_index import AuditedIndex
 from shelfrank.operators.clustering import with_clusters
 from shelfrank.operators.relational import lookup, stack
 from shelfrank.operators.tile_search import TileSearch
@@ -38,13 +39,12 @@ def _narrow_queries(search: TileSearch) -> TileSearch:
 
 
 @dataclass(frozen=True)
-class CodeIndex:
-    """All targets' ``groups``, how rows become points, how a pair gets its true score, and any ``audit``."""
+class CodeIndex(AuditedIndex):
+    """All targets' ``groups``, how rows become points, and how a pair gets its true score. A depth counts cells."""
 
     groups: DataFrame
     as_points: Points
     pair_scores: PairScores
-    audit: DataFrame | None = None
 
     @staticmethod
     def encode(targets: DataFrame, n_targets: int, as_points: Points) -> DataFrame:
@@ -57,31 +57,16 @@ class CodeIndex:
         n_tiles = pieces_needed(n_targets, GROUP_SIZE)
         return materialize(apply_per_tile(partial(codes.encode_groups, as_points), layout, n_tiles, targets=dealt))
 
-    def audit_of(self, search: TileSearch, aim: Approximation) -> DataFrame:
-        """(k, seed, audited, depth, recall): what each number of cells finds of a seeded sample's exact lists."""
-        audited = search.asks.audit_sample(aim)
-        sample = replace(search, asks=audited, hidden=audited.own(search.hidden))
+    def _recalls(self, sample: TileSearch) -> DataFrame:
         n_cells = pieces_needed(min(search.n_targets, self._stripe_size), CELL_SIZE // 2)
         depths = sorted({round(1.5**step) for step in range(math.ceil(math.log(n_cells, 1.5)) + 1)})
         bars = sample.exact().groupBy("query_id").agg(F.min("score").alias("bar"))
         tried = self._lists(_narrow_queries(sample), depths).join(bars, "query_id")
-        setting = f"{search.asks.longest}L AS k", f"{aim.seed}L AS seed", f"{aim.audited}L AS audited"
-        return tried.groupBy("depth").agg(F.expr("avg(int(score >= bar)) AS recall")).selectExpr(*setting, "*")
-
-    def search(self, search: TileSearch, aim: Approximation) -> DataFrame:
-        """Full lists with true scores, from as few cells per query as gave the audited ones the wanted recall.
-
-        If no depth was enough, the search is exact. So it is for queries that are too wide for one row.
-        """
-        setting = f"k = {search.asks.longest} AND seed = {aim.seed} AND audited = {aim.audited}"
-        recalls = [] if self.audit is None else self.audit.where(setting).collect()
-        if not recalls:
-            search = replace(search, asks=Asks.of(search.asks.rows))
-            recalls = self.audit_of(search, aim).collect()
-        enough = [row.depth for row in recalls if row.recall >= aim.recall]
-        if not enough:
-            return search.exact()
-        near = self._lists(_narrow_queries(search), [min(enough)])
+        return tried.groupBy("depth").agg(F.expr("avg(int(score >= bar)) AS recall"))
+
+    def _to_depth(self, search: TileSearch, depth: int) -> DataFrame:
+        """Queries that are too wide for one row get their exact lists."""
+        near = self._lists(_narrow_queries(search), [depth])
         if search.entries is None:
             return near
         return stack([near, replace(search, asks=Asks.of(search.asks.rows.where("features IS NULL"))).exact()])

@@ -1,28 +1,35 @@
-"""Exact neural lists that do not send every user to every product.
+"""Neural lists that do not send every user to every product, from an index that is stored with its model.
 
 Most users' best products are among a few leaders: those that a typical user rates highly, or whose GMF vectors are long
-enough to please someone. Everyone meets the leaders first. The rest of the catalog is cut into cells, and a user goes
-only to the cells whose ceiling, worked out for a block of alike users, reaches their k-th rating so far.
+enough to please someone. The index orders the catalog by that promise. A near-best list is drawn from the start of the
+order alone. For an exact one, everyone meets the leaders first. The rest of the catalog is cut into cells, and a user
+goes only to the cells whose ceiling, worked out for a block of alike users, reaches their k-th rating so far.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.hashing import DEFAULT_SEED, draw
 from shelfrank.kernels.arrays import from_lists
 from shelfrank.kernels.network import Layers
 from shelfrank.kernels.network_blocks import cell_ceilings, cell_shape, prospects
-from shelfrank.operators.asks import Approximation, Asks
+from shelfrank.operators.asks import Asks
+from shelfrank.operators.audited_index import AuditedIndex
 from shelfrank.operators.ordering import with_position
-from shelfrank.operators.tile_search import Cells, TileSearch, cut_into_cells
+from shelfrank.operators.relational import lookup, stack
+from shelfrank.operators.tile_search import Cells, ReadCells, TileSearch, cell_size_for, cut_into_cells
 from shelfrank.operators.vector_cells import summarize_cells
-from shelfrank.session import materialize
+from shelfrank.session import TaskSizes, materialize, materialize_and_measure
+
+# The mean of this many drawn users stands for the typical one. They decide what a search costs, not its recall.
+_PANEL_USERS = 1_024
 
 # The leaders are this many times the root of the catalog's size, so their share falls as it grows.
 _LEADERS_PER_ROOT = 16
@@ -30,25 +37,80 @@ _LEADERS_PER_ROOT = 16
 # Products share a cell only if their GMF vectors' lengths are within about this factor.
 _LENGTH_CLASS = 1.5
 
+# The numbers of products that an audit tries lie this factor apart.
+_DEPTH_STEP = 1.25
+
+_SHAPE = ["low", "high", "longest"]
+
 
-def leaders_first(search: TileSearch, layers: Layers) -> DataFrame:
-    """The true lists of a search by the network. A sample of users picks the leaders, which changes only the cost."""
-    search = replace(search, asks=Asks.of(search.asks.rows))
-    sample = from_lists(search.asks.audit_sample(Approximation(1.0)).rows.toArrow()["vector"])
+def _by_promise(layers: Layers, users: DataFrame, targets: DataFrame) -> DataFrame:
+    """The targets with their ``typical`` rating, their ``lift`` and their ``position`` by the sum of the two."""
+    panel = users.orderBy(draw(DEFAULT_SEED, "panel", "query_id"), "query_id").limit(_PANEL_USERS).toArrow()["vector"]
 
     @F.arrow_udf("typical double, lift double")
     def prospect(vectors: pa.Array) -> pa.Array:
-        figures = prospects(layers, sample, from_lists(pa.chunked_array([vectors])))
-        return pa.StructArray.from_arrays(figures, ["typical", "lift"])
-
-    judged = search.targets.withColumn("prospect", prospect("vector")).select("target_id", "vector", "prospect.*")
-    ranked = with_position(materialize(judged), [F.expr("typical + lift").desc(), "target_id"])
-    n_leaders = min(_LEADERS_PER_ROOT * math.isqrt(search.n_targets), search.n_targets // 2)
-    leaders = ranked.where(F.col("position") < n_leaders).select("target_id", "vector")
-    others = ranked.where(F.col("position") >= n_leaders).drop("position")
-
-    alike = [F.floor(F.log(_LENGTH_CLASS, "lift")), "typical"]
-    members = cut_into_cells(others, alike, search.cell_size).select("target_id", "vector", "cell")
-    shapes = summarize_cells(members, partial(cell_shape, layers), ["low", "high", "longest"])
-    ceilings = partial(cell_ceilings, layers)
-    return search.exact_after(leaders, n_leaders, Cells(members, shapes, ceilings, ceilings))
+        figures = prospects(layers, from_lists(panel), from_lists(pa.chunked_array([vectors])))
+        return pa.StructArray.from_arrays([figure.round(9) for figure in figures], ["typical", "lift"])
+
+    judged = targets.withColumn("prospect", prospect("vector")).select("target_id", "vector", "prospect.*")
+    return with_position(materialize(judged), [F.expr("typical + lift").desc(), "target_id"])
+
+
+@dataclass(frozen=True)
+class LeaderIndex(AuditedIndex):
+    """All ``products`` as (target_id, vector, position, cell), and their cells' ``shapes``. Leaders have no cell.
+
+    A depth is a number of products from the first position on. With ``read_cells``, an exact search reads only the
+    leaders and the cells that it visits.
+    """
+
+    layers: Layers
+    products: DataFrame
+    shapes: DataFrame
+    read_cells: ReadCells | None = None
+
+    @staticmethod
+    def encode(layers: Layers, users: DataFrame, targets: DataFrame, n_targets: int) -> tuple[DataFrame, DataFrame]:
+        """The ``products`` and ``shapes`` for (query_id, vector) users. If all targets fit one tile, all lead."""
+        ranked, limits = _by_promise(layers, users, targets), TaskSizes.of(targets.sparkSession)
+        leaders = ranked.selectExpr("target_id", "vector", "position", "bigint(NULL) AS cell")
+        if n_targets <= limits.tile_targets:
+            return leaders, leaders.selectExpr("cell", "target_id", *(f"vector AS {name}" for name in _SHAPE)).limit(0)
+        leads = F.col("position") < min(_LEADERS_PER_ROOT * math.isqrt(n_targets), n_targets // 2)
+        alike = [F.floor(F.log(_LENGTH_CLASS, "lift")), "typical"]
+        others = ranked.where(~leads).withColumnRenamed("position", "place")
+        cells = cut_into_cells(others, alike, cell_size_for(n_targets, limits))
+        members = cells.selectExpr("target_id", "vector", "place AS position", "cell")
+        return leaders.where(leads).union(members), summarize_cells(members, partial(cell_shape, layers), _SHAPE)
+
+    def exact(self, search: TileSearch) -> DataFrame:
+        """The true lists of a search by the network."""
+        if search.n_targets <= TaskSizes.of(self.products.sparkSession).tile_targets:
+            return search.exact()
+        ceilings = partial(cell_ceilings, self.layers)
+        cells = Cells(self.products, self.shapes, ceilings, ceilings, self.read_cells)
+        if not cells.n_cells:
+            return search.exact()
+        leaders = cells.members_of(self.shapes.limit(0)).where("cell IS NULL").select("target_id", "vector")
+        return replace(search, asks=Asks.of(search.asks.rows)).exact_after(leaders, leaders.count(), cells)
+
+    def _recalls(self, sample: TileSearch) -> DataFrame:
+        n_steps = math.ceil(math.log(max(sample.n_targets, 1), _DEPTH_STEP))
+        depths = sorted({math.ceil(_DEPTH_STEP**step) for step in range(n_steps + 1)})
+        wanted = sample.exact().join(self.products.select("target_id", "position"), "target_id")
+        tried = wanted.withColumn("depth", F.explode(F.lit(depths)))
+        return tried.groupBy("depth").agg(F.expr("avg(int(position < depth)) AS recall"))
+
+    def _to_depth(self, search: TileSearch, depth: int) -> DataFrame:
+        """Users who have too few of these products left to fill their list get the exact one."""
+        if depth >= search.n_targets:
+            return self.exact(search)
+        first = self.products.where(F.col("position") < depth).select("target_id", "vector")
+        is_last = F.col("rank") == F.col("k")
+        near = replace(search, targets=first, n_targets=depth).exact()
+        near, size = materialize_and_measure(near, n_full=F.count_if(is_last))
+        if size.n_full == search.asks.n_queries:
+            return near
+        short = Asks.of(search.asks.rows.join(near.where(is_last), "query_id", "left_anti"))
+        whole = self.exact(replace(search, asks=short, hidden=short.own(search.hidden)))
+        return stack([lookup(near, short.rows, "query_id", "left_anti"), whole])

@@ -31,6 +31,9 @@ _SUMMARIES_PER_TILE = 512
 _TARGETS_WORTH_A_VISIT = 8_192
 _FEWEST_CELLS = 16
 
+# Given a table of ``cell`` numbers, reads a part of the stored targets that holds all members of those cells.
+ReadCells = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Cells:
@@ -45,11 +48,22 @@ class Cells:
     summaries: DataFrame
     ceiling: Scorer
     guide: Scorer
+    read: ReadCells | None = None
 
     @cached_property
     def n_cells(self) -> int:
         return self.summaries.count()
 
+    def members_of(self, visits: DataFrame) -> DataFrame:
+        """At least the members of the visited cells."""
+        return self.read(visits.select("cell")) if self.read else self.members
+
+
+def cell_size_for(n_targets: int, limits: TaskSizes) -> int:
+    """Near the square root, which balances work on summaries against work in cells, but worth a visit."""
+    worth_a_visit = min(_TARGETS_WORTH_A_VISIT, n_targets // _FEWEST_CELLS)
+    return min(limits.tile_targets, max(4 * math.isqrt(n_targets) + 1, worth_a_visit))
+
 
 def cut_into_cells(targets: DataFrame, order: Order, cell_size: int) -> DataFrame:
     """Add ``cell``, which numbers the runs of ``cell_size`` targets in an order that keeps alike ones together."""
@@ -124,15 +138,10 @@ class TileSearch:
     def _limits(self) -> TaskSizes:
         return TaskSizes.of(self._spark)
 
-    @property
-    def cell_size(self) -> int:
-        """Near the square root, which balances work on summaries against work in cells, but worth a visit."""
-        worth_a_visit = min(_TARGETS_WORTH_A_VISIT, self.n_targets // _FEWEST_CELLS)
-        return min(self._limits.tile_targets, max(4 * math.isqrt(self.n_targets) + 1, worth_a_visit))
-
     def _indexed(self) -> tuple[TileSearch, Cells]:
         """The search with its asks stored, because pruning reads them several times, and the targets' cells."""
-        jobs = {"asks": partial(Asks.of, self.asks.rows), "cells": partial(self.index, self.targets, self.cell_size)}
+        cell_size = cell_size_for(self.n_targets, self._limits)
+        jobs = {"asks": partial(Asks.of, self.asks.rows), "cells": partial(self.index, self.targets, cell_size)}
         asks, cells = run_together(self._spark, jobs).values()
         return replace(self, asks=asks), cells
 
@@ -182,16 +191,16 @@ class TileSearch:
         """Each query's best in each cell that it visits. A much visited cell is copied to several tiles."""
         per_tile = min(self._limits.tile_queries, pieces_needed(n_visits, self._cores))
         copies = visits.groupBy("cell").agg(F.ceil(F.count("*") / per_tile).alias("n_copies"))
-        first_tile = F.col("cell") * _TILES_PER_CELL
+        members, first_tile = cells.members_of(visits), F.col("cell") * _TILES_PER_CELL
         own_tile = first_tile + bucket(F.col("n_copies"), "query_id")
         every_tile = F.explode(F.sequence(first_tile, first_tile + F.col("n_copies") - 1))
         routes = lookup(visits, copies, "cell").select("query_id", "cell", own_tile.alias("tile"))
         parts = {
             "queries": self.asks.rows.join(routes, "query_id"),
-            "targets": cells.members.join(copies, "cell").withColumn("tile", every_tile).drop("n_copies"),
+            "targets": members.join(copies, "cell").withColumn("tile", every_tile).drop("n_copies"),
         }
         if self.hidden is not None:
-            hidden = lookup(self.hidden, cells.members.select("target_id", "cell"), "target_id")
+            hidden = lookup(self.hidden, members.select("target_id", "cell"), "target_id")
             parts["hidden"] = hidden.join(routes, ["query_id", "cell"])
         striped = {name: part.withColumnRenamed("cell", "stripe") for name, part in parts.items()}
         return self._rank_tiles(pieces_needed(n_visits, per_tile), striped)

@@ -353,7 +353,7 @@ def approx_ncf_recommend(
     block_list: str | None = None,
     exclude_seen: bool = True,
 ) -> DataFrame:
-    """Near-best neural lists that score only the most promising groups of products for each shopper."""
+    """Near-best neural lists from only as many of the most promising products as give the wanted recall."""
     model = _model(spark, data_dir, "ncf", settings, model_dir, seed).approximate(recall, seed, audited)
     return _lists(spark, data_dir, model, k, block_list, exclude_seen)
 

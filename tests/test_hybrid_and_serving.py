@@ -5,6 +5,7 @@ import pytest
 from shelfrank import Hybrid, ItemCF, Ratings, StoredModels, TableStore, fit_models
 from shelfrank.models.lineup import recommend_all
 from shelfrank.operators.code_index import CodeIndex
+from shelfrank.operators.network_search import LeaderIndex
 from shelfrank.operators.serving import RequestDesk, route_requests
 from shelfrank.plans import recommenders, serving
 from shelfrank.plans.serving_sql import ONBOARDING_RECOMMEND, REQUEST_FILTERS
@@ -223,6 +224,15 @@ def test_approximate_lists_use_the_stored_index(spark, odd_dir, model_dir, monke
     assert not exact.join(liked, ["user_id", "product_id"]).isEmpty()
 
 
+def test_approximate_neural_lists_use_the_stored_index(spark, odd_dir, rankings, model_dir, monkeypatch):
+    for step in ("encode", "audit_of"):
+        monkeypatch.setattr(LeaderIndex, step, lambda *_: pytest.fail("built or audited the index again"))
+    near = recommenders.approx_ncf_recommend(spark, odd_dir, recall=1.0, model_dir=model_dir)
+    users = [user for (user,) in run_sql(odd_dir, "SELECT user_id FROM shoppers")[1]]
+    expected = [(user, rank, *entry) for user in users for rank, entry in enumerate(rankings["ncf", user][:10], 1)]
+    assert_same_rows(near.drop("personalized"), expected)
+
+
 def test_a_folder_without_complete_models_is_refused(store):
     with pytest.raises(FileNotFoundError, match="no completely stored models"):
         StoredModels(store)

@@ -8,9 +8,13 @@ from shelfrank.kernels import network, network_blocks
 from shelfrank.kernels.arrays import from_lists, to_lists
 from shelfrank.kernels.network_search import network_scorer
 from shelfrank.operators.feedback import distinct_events
+from shelfrank.operators.network_search import LeaderIndex
 from shelfrank.operators.ratings import PAIR, valid_ratings
 from shelfrank.operators.relational import small_table
 from shelfrank.operators.strata import cheapest_grid
+from shelfrank.operators.tile_search import TileSearch
+from shelfrank.sources.buckets import SHARED, bucket_of, buckets_holding
+from shelfrank.sources.store import BUCKET
 from tests import support
 from tests.support import (
     assert_near_best,
@@ -19,6 +23,7 @@ from tests.support import (
     dense_ratings,
     network_ratings,
     record_cell_visits,
+    record_rows_read,
     rows_of,
 )
 
@@ -164,14 +169,61 @@ def test_full_shards_also_beat_the_mean_on_later_ratings(spark, sample_tables, t
     assert error < variance
 
 
+def record_grid_pairs(monkeypatch) -> list[int]:
+    """Collect, for every search that sends all its users to all its products, the number of those pairs."""
+    n_pairs, on_grid = [], TileSearch._on_grid
+
+    def recorded(search, stripe_size):
+        n_pairs.append(search.asks.n_queries * search.n_targets)
+        return on_grid(search, stripe_size)
+
+    monkeypatch.setattr(TileSearch, "_on_grid", recorded)
+    return n_pairs
+
+
 def test_approximate_lists_are_nearly_the_best_and_score_part_of_the_pairs(stored, monkeypatch):
     model, users, products, matrix, stars = stored
     truth = {(users[u], products[p]): stars[u, p] for u, p in zip(*np.nonzero(matrix == 0))}
-    passes = record_cell_visits(monkeypatch)
+    model = model.with_index(model.index_tables().get)
+    monkeypatch.setattr(LeaderIndex, "encode", lambda *_: pytest.fail("built the index again"))
+    n_pairs = record_grid_pairs(monkeypatch)
     found = model.approximate().recommend(model.known_users).drop("personalized").collect()
     assert len(found) == 10 * len(users)
     assert_near_best(found, best_unseen(users, products, stars, matrix > 0), truth, 0.93)
-    assert 0 < sum(pairs.count() for pairs in passes) / matrix.size < 0.4
+    assert 0 < sum(n_pairs) / matrix.size < 0.4
+
+
+def test_a_user_who_has_blocked_the_promising_products_gets_the_exact_list(stored, scalable_plans):
+    model, users, products, matrix, stars = stored
+    near = model.approximate(recall=0.9)
+    blocked = near.index.products.where(f"position < {len(products) - 30}").select(F.lit(users[0]), "target_id")
+    found = near.recommend(model.known_users, blocked=blocked.toDF(*PAIR)).drop("personalized").collect()
+    hidden = (matrix[:1] > 0) | np.isin(products, [row.target_id for row in blocked.collect()])
+    assert len(found) == 10 * len(users)
+    assert_same_rows([row for row in found if row.user_id == users[0]], best_unseen(users, products, stars, hidden))
+
+
+def test_a_few_users_get_exact_lists_from_a_part_of_the_stored_index(spark, stored, store, monkeypatch, scalable_plans):
+    model, users, products, matrix, stars = stored
+
+    def part(cells):
+        if cells is None:
+            return tables.get
+        return lambda name: tables[name].where(F.col(BUCKET).isin(SHARED, *buckets_holding(cells, 16)))
+
+    with support.settings(spark, {"spark.shelfrank.tile_targets": 90}):
+        tables = model.index_tables()
+        tables["neural_index"] = store.write("neural_index", tables["neural_index"].select("*", bucket_of("cell", 16)))
+        asking, rows_read = small_table(spark, zip(users[:3]), "user_id string"), record_rows_read(monkeypatch)
+        found = model.reaching(asking, part).recommend(asking).drop("personalized").collect()
+    assert_same_rows(found, best_unseen(users[:3], products, stars, matrix > 0))
+    assert 0 < rows_read["neural_index"] <= len(products) / 2
+
+
+def test_a_model_without_ratings_has_an_empty_index_and_no_lists(spark, empty_dir):
+    model = NeuralCF.fit(read_table(spark, empty_dir, "interactions"))
+    assert all(table.isEmpty() for table in model.index_tables().values())
+    assert model.approximate().recommend(small_table(spark, [("U1",)], "user_id string")).isEmpty()
 
 
 def test_the_share_of_pairs_that_a_tile_scores_falls_as_the_catalog_grows(trained_on_full_shards, monkeypatch):
