@@ -58,7 +58,7 @@ class CodeIndex(AuditedIndex):
         return materialize(apply_per_tile(partial(codes.encode_groups, as_points), layout, n_tiles, targets=dealt))
 
     def _recalls(self, sample: TileSearch) -> DataFrame:
-        n_cells = pieces_needed(min(search.n_targets, self._stripe_size), CELL_SIZE // 2)
+        n_cells = pieces_needed(min(sample.n_targets, self._stripe_size), CELL_SIZE // 2)
         depths = sorted({round(1.5**step) for step in range(math.ceil(math.log(n_cells, 1.5)) + 1)})
         bars = sample.exact().groupBy("query_id").agg(F.min("score").alias("bar"))
         tried = self._lists(_narrow_queries(sample), depths).join(bars, "query_id")
