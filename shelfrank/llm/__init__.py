@@ -11,7 +11,7 @@ Every operator on documents takes a DataFrame with ``doc_id`` and ``text``. Unle
 from shelfrank.llm.conversation_edits import EditCosts
 from shelfrank.llm.conversations import Repair, repair_conversations
 from shelfrank.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
-from shelfrank.llm.fingerprints import chunk_documents, compare_documents, fingerprint_documents
+from shelfrank.llm.fingerprints import chunk_documents, compare_documents, fingerprint_documents, shared_passages
 from shelfrank.llm.language import LanguageIdentifier
 from shelfrank.llm.lexical_search import Bm25, search_documents
 from shelfrank.llm.licenses import scan_licenses
@@ -48,5 +48,6 @@ __all__ = [
     "scan_licenses",
     "scan_secrets",
     "search_documents",
+    "shared_passages",
     "text_statistics",
 ]

@@ -131,3 +131,42 @@ def compare_documents(fingerprints: DataFrame, pairs: DataFrame) -> DataFrame:
     both = lookup(lookup(pairs.select("doc_id", "other_id"), own, "doc_id"), own.toDF("other_id", "other"), "other_id")
     contained, contains = containment("fingerprint", "other"), containment("other", "fingerprint")
     return both.select("doc_id", "other_id", contained.alias("contained"), contains.alias("contains"))
+
+
+def shared_spans(codes: np.ndarray, others: np.ndarray) -> list[tuple[int, int]]:
+    """The first byte and the length of each longest run of a text's chunk ``codes`` that are all among ``others``."""
+    bounds = np.append(0, np.cumsum(codes & _LENGTH_MASK))
+    edges = bounds[np.diff(np.isin(codes, others), prepend=False, append=False)]
+    return list(zip(edges[::2].tolist(), (edges[1::2] - edges[::2]).tolist()))
+
+
+def shared_passages(docs: DataFrame, pairs: DataFrame, normal_bytes: int = NORMAL_BYTES) -> DataFrame:
+    """(doc_id, other_id, start, n_bytes, passage): what of each pair's first document lies in the other one.
+
+    A passage is a longest run of chunks that the other document has too, in any order. ``start`` counts UTF-8 bytes
+    from 0. A copied stretch loses the chunk or so at each end in which the two texts' boundaries fall into step, and
+    one that the first document repeats is listed at each place.
+
+    Only documents in the (doc_id, other_id) ``pairs`` are cut, to their end and once per side however many pairs they
+    are in. A repeated pair counts once, and a repeated id stands for each of its rows. A null or unknown id and a null
+    or empty text give no rows. Other columns are not read.
+    """
+
+    @F.arrow_udf("array<struct<start: int, n_bytes: int>>")
+    def spans(own: pa.Array, others: pa.Array) -> pa.Array:
+        found = [shared_spans(ours.values.to_numpy(), theirs.values.to_numpy()) for ours, theirs in zip(own, others)]
+        return pa.array(found, pa.list_(pa.struct({"start": pa.int32(), "n_bytes": pa.int32()})))
+
+    def named_by(side: str) -> DataFrame:
+        ids = asked.select(F.col(side).alias("doc_id")).distinct()
+        return lookup(docs.select("doc_id", F.col("text").cast("binary")), ids, "doc_id", "left_semi")
+
+    def with_passage(span: Column) -> Column:
+        return span.withField("passage", F.substr("text", span.start + 1, span.n_bytes).cast("string"))
+
+    asked = pairs.select("doc_id", "other_id").distinct()
+    own = named_by("doc_id").withColumn("codes", _per_text("text", normal_bytes, np.asarray))
+    others = fingerprint_documents(named_by("other_id"), normal_bytes).toDF("other_id", "other")
+    both = lookup(lookup(asked, others, "other_id"), own, "doc_id").withColumn("spans", spans("codes", "other"))
+    cut = both.select("doc_id", "other_id", F.transform("spans", with_passage).alias("passages"))
+    return cut.select("doc_id", "other_id", F.inline("passages"))
