@@ -155,6 +155,13 @@ def unblocked(rankings, blocks):
     return {key: [entry for entry in own if (key[1], entry[0]) not in blocks] for key, own in rankings.items()}
 
 
+def test_tables_of_a_large_fit_are_not_broadcast_for_their_small_files(spark, model_dir, monkeypatch):
+    monkeypatch.setattr("shelfrank.models.stored._BROADCAST_CELLS", 10, raising=False)
+    users = spark.range(10**9).selectExpr("string(id) AS user_id")
+    joined = users.join(StoredModels(TableStore(spark, model_dir)).ratings.cells, "user_id", "left")
+    assert "Broadcast" not in joined._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_stored_models_predict_as_fresh_ones(spark, odd_dir, models, model_store, model_dir):
     pairs, stored = read_table(spark, odd_dir, "rating_feedback"), model_store[1].collect()
     assert model_store[1].dtypes[2:] == [(key, "double") for key in models]
