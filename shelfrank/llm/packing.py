@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.hashing import DEFAULT_SEED, draw
 from shelfrank.kernels.arrays import locate, numbers
-from shelfrank.llm.corpus import decodable_text, in_chunks, number_rows
+from shelfrank.llm.corpus import decodable_text, in_chunks, returning_memory, number_rows
 from shelfrank.llm.packing_plan import Configuration, plan_sequences
 from shelfrank.llm.tokenizer import ShippedTokenizer, ship_tokenizer
 from shelfrank.operators.ordering import Order, with_position
@@ -78,7 +78,7 @@ def _pieces(
 
     texts = docs.select(F.struct("doc_id", *carried).alias("doc"), decodable_text())
     piece = "struct<piece: int, start: long, length: long, ids_crc32: long, ids: array<int>>"
-    pieces = texts.mapInArrow(tokenise, f"doc {type_of(texts, 'doc')}, pieces array<{piece}>")
+    pieces = texts.mapInArrow(returning_memory(tokenise), f"doc {type_of(texts, 'doc')}, pieces array<{piece}>")
     return pieces.select("doc.*", F.inline("pieces")).select("doc_id", *fields, *["ids"] * with_ids, *carried)
 
 

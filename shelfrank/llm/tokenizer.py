@@ -77,7 +77,7 @@ def _split(data: np.ndarray, offsets: np.ndarray, between: np.ndarray) -> tuple[
 def cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The pre-tokens of texts that are not null, in a row, and where each text's begin, with their number last."""
     data, offsets = _as_bytes(texts)
-    kinds = _KINDS.take(data)
+    kinds = np.frombuffer(bytearray(data).translate(_KINDS[:256].tobytes()), np.uint8)
     wide = np.flatnonzero(data >= 0x80)
     points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
     kinds[wide] = np.repeat(_KINDS.take(points, mode="clip"), 2 + (points >= 0x800) + (points >= 0x10000))
