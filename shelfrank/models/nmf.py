@@ -19,7 +19,8 @@ from shelfrank.kernels.measures import inverse
 from shelfrank.kernels.shard import PRODUCT, USER
 from shelfrank.models.factors import FactorJobs, FactorModel, ShortFitWarning
 from shelfrank.models.svd import Subspace, leading_directions
-from shelfrank.operators.relational import lookup
+from shelfrank.operators.bands import Bands
+from shelfrank.operators.relational import lookup, stack
 from shelfrank.operators.shards import ShardedRatings, Vectors
 from shelfrank.session import run_together
 
@@ -66,7 +67,7 @@ def _signed_parts(vectors: np.ndarray) -> np.ndarray:
     return np.maximum(np.hstack([vectors, -vectors]), 0)
 
 
-def _start(shards: ShardedRatings, subspace: Subspace, rank: int) -> tuple[Vectors, Vectors]:
+def _start(bands: Bands, subspace: Subspace, rank: int) -> tuple[Vectors, Vectors]:
     """User and product factors by NNDSVDa (Boutsidis and Gallopoulos, 2008).
 
     Each pair of singular vectors gives its positive or its negative parts, whichever weigh more. Zeros become the mean
@@ -75,27 +76,28 @@ def _start(shards: ShardedRatings, subspace: Subspace, rank: int) -> tuple[Vecto
     strengths, directions = (np.flip(values, -1)[..., :rank] for values in np.linalg.eigh(subspace.gram))
     to_unit = directions * inverse(np.sqrt(strengths * (strengths > 1e-15 * strengths[0])))
     to_unit = np.pad(to_unit, ((0, 0), (0, rank - len(strengths))))
-    products = shards.total(subspace.vectors, lambda vectors, _: _signed_parts(vectors @ to_unit)).stored()
-    users = shards.to_users(products, lambda sums: _signed_parts(sums[:, :rank] - sums[:, rank:])).stored()
-    figures = {USER: users.gram, PRODUCT: products.gram, "total": shards.rating_sum}
+    products = bands.mapped(subspace.vectors, lambda vectors, _: _signed_parts(vectors @ to_unit)).stored()
+    users = bands.to_users(products, 2 * rank, lambda sums, _: _signed_parts(sums[:, :rank] - sums[:, rank:])).stored()
+    figures = {USER: users.gram, PRODUCT: products.gram, "total": bands.shards.rating_sum}
     *grams, total = run_together(users.rows.sparkSession, figures).values()
     lengths = [np.sqrt(np.diag(gram)) for gram in grams]
     weights = lengths[0] * lengths[1]
     chosen = np.arange(rank) + rank * (weights[rank:] > weights[:rank])
-    mean = total / (shards.shape.n_users * shards.shape.n_products)
+    mean = total / (bands.shape.n_users * bands.shape.n_products)
 
     def filled(own_lengths: np.ndarray, parts: np.ndarray, ids: pa.Array) -> np.ndarray:
         factors = (parts * np.sqrt(weights) * inverse(own_lengths))[:, chosen]
         return np.where(factors < _NEGLIGIBLE, mean, factors)
 
-    users, products = (shards.total(side, partial(filled, own)) for side, own in zip((users, products), lengths))
-    return users, products.stored()
+    rows = stack(bands.by_id(side, partial(filled, own)) for side, own in zip((users, products), lengths))
+    start = bands.shards.placed(rows).stored()
+    return start.of_side(USER), bands.shards.total(start.of_side(PRODUCT)).stored()
 
 
-def _descend(shards: ShardedRatings, subspace: Subspace, rank: int, n_sweeps: int, least_gain: float) -> _Fit:
+def _descend(bands: Bands, subspace: Subspace, rank: int, n_sweeps: int, least_gain: float) -> _Fit:
     """Update the users and then the products, until the gain has reached ``least_gain`` and levelled off."""
-    users, products = _start(shards, subspace, rank)
-    product_gram, gains = products.gram(), [0.0]
+    users, products = _start(bands, subspace, rank)
+    shards, product_gram, gains = bands.shards, products.gram(), [0.0]
     for _ in range(_MOST_ITERATIONS):
         users, user_gram, sums = shards.revise_users(users, products, partial(descend, product_gram, n_sweeps))
         products = shards.revise(products, sums, partial(descend, user_gram, n_sweeps)).stored()
@@ -121,13 +123,14 @@ class NMF(FactorModel):
 
     @staticmethod
     def _factorize(shards: ShardedRatings, rank: int, seed: int) -> FactorJobs:
-        subspace = leading_directions(shards, rank, seed)
-        fit = _descend(shards, subspace, rank, _QUICK_SWEEPS, least_gain=0.0)
+        bands = Bands.by_user(shards)
+        subspace = leading_directions(bands, rank, seed)
+        fit = _descend(bands, subspace, rank, _QUICK_SWEEPS, least_gain=0.0)
         if fit.gain < _LEAST_SHARE * subspace.best_fit:
-            subspace = leading_directions(shards, rank, seed, _CLOSE_TOLERANCE, _MOST_CLOSE_PASSES)
+            subspace = leading_directions(bands, rank, seed, _CLOSE_TOLERANCE, _MOST_CLOSE_PASSES)
         aim = _LEAST_SHARE * subspace.best_fit
         if fit.gain < aim:
-            fit = max(fit, _descend(shards, subspace, rank, 1, aim), key=lambda tried: tried.gain)
+            fit = max(fit, _descend(bands, subspace, rank, 1, aim), key=lambda tried: tried.gain)
         if fit.gain < aim:
             reached = f"{fit.gain / subspace.best_fit:.1%} of the best possible fit, short of {_LEAST_SHARE:.0%}"
             warnings.warn(f"After {_MOST_ITERATIONS} iterations the factors reach {reached}.", ShortFitWarning)

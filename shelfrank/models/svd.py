@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import warnings
 from dataclasses import dataclass
-from functools import partial
 from itertools import count
 from typing import NamedTuple
 
@@ -15,9 +14,10 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.numeric import clip
 from shelfrank.kernels.linear import orthonormalizer
-from shelfrank.kernels.shard import PRODUCT, USER, Shard, normal_by_id
+from shelfrank.kernels.shard import PRODUCT, USER, normal_by_id
 from shelfrank.models.factors import FactorJobs, FactorModel, ShortFitWarning
-from shelfrank.operators.shards import ShardedRatings, Vectors
+from shelfrank.operators.bands import Bands, Blocks
+from shelfrank.operators.shards import ShardedRatings
 
 # Directions that are iterated beyond the rank, which makes the wanted ones converge faster.
 _OVERSAMPLING = 30
@@ -30,14 +30,14 @@ _TOLERANCE = 0.03
 class Subspace(NamedTuple):
     """Product vectors that span the matrix's strongest directions."""
 
-    vectors: Vectors
+    vectors: Blocks
     gram: np.ndarray
     best_fit: float  # a high estimate of the sum of the squared singular values up to the rank
     converged: bool
 
 
 def leading_directions(
-    shards: ShardedRatings, rank: int, seed: int, tolerance: float = _TOLERANCE, most_passes: int | None = None
+    bands: Bands, rank: int, seed: int, tolerance: float = _TOLERANCE, most_passes: int | None = None
 ) -> Subspace:
     """Randomised subspace iteration (Halko et al., 2011) on M' M.
 
@@ -45,16 +45,11 @@ def leading_directions(
     worst, on a flat spectrum, what is missing after t passes falls like 1 / t. The iteration stops once the last gain
     shows that even this would be under ``tolerance``.
     """
-    width = min(rank + _OVERSAMPLING, shards.shape.n_users, shards.shape.n_products)
-
-    def sketch(shard: Shard) -> dict[str, np.ndarray]:
-        return {PRODUCT: shard.onto(PRODUCT, normal_by_id(shard.ids[USER], width, seed, "sketch"))}
-
-    products = shards.total(shards.step(sketch)).stored()
+    width = min(rank + _OVERSAMPLING, bands.shape.n_users, bands.shape.n_products)
+    products = bands.sketch(lambda ids: normal_by_id(ids, width, seed, "sketch"), width).stored()
     gram, energy, shift = products.gram(), 0.0, 0.0
     for done in count(1):
-        orthonormal = partial(np.dot, b=orthonormalizer(gram))
-        products = shards.total(shards.round_trip(products, orthonormal, shift)).stored()
+        products = bands.round_trip(products, orthonormalizer(gram), shift).stored()
         gram, previous = products.gram(), energy
         eigenvalues = np.sqrt(np.linalg.eigvalsh(gram).clip(0)) + shift
         energy, shift = eigenvalues[-rank:].sum(), eigenvalues[0] / 2
@@ -74,7 +69,8 @@ class SVD(FactorModel):
 
     @staticmethod
     def _factorize(shards: ShardedRatings, rank: int, seed: int) -> FactorJobs:
-        spanning, gram, _, converged = leading_directions(shards, rank, seed)
+        bands = Bands.by_user(shards)
+        spanning, gram, _, converged = leading_directions(bands, rank, seed)
         if not converged:
             warnings.warn(f"The decomposition was still improving after {_MOST_PASSES} passes.", ShortFitWarning)
         transform = orthonormalizer(gram)
@@ -84,16 +80,20 @@ class SVD(FactorModel):
             # A matrix of lower rank than asked for is given arbitrary further directions.
             return np.hstack([vectors @ transform, normal_by_id(ids, n_spare, seed, "spare")])
 
-        basis = shards.total(spanning, to_basis).stored()
-        users = shards.to_users(basis).stored()
+        basis = bands.mapped(spanning, to_basis).stored()
+        users = bands.to_users(basis, transform.shape[1] + n_spare).stored()
         # Within the basis, the best directions follow from the two small Gram matrices (Rayleigh-Ritz).
         exact = orthonormalizer(basis.gram())
         directions = np.linalg.eigh(exact.T @ users.gram() @ exact).eigenvectors[:, ::-1][:, :rank]
         signs = np.sign(directions[np.abs(directions).argmax(axis=0), np.arange(rank)])
-        rotate = partial(np.dot, b=exact @ directions * signs)
+        rotation = exact @ directions * signs
+
+        def rotate(vectors: np.ndarray, ids: pa.Array) -> np.ndarray:
+            return vectors @ rotation
+
         return {
-            "user_factors": lambda: shards.factor_table(users, USER, rotate),
-            "product_factors": lambda: shards.factor_table(basis, PRODUCT, rotate),
+            "user_factors": lambda: bands.factor_table(users, USER, rotate),
+            "product_factors": lambda: bands.factor_table(basis, PRODUCT, rotate),
         }
 
     def explained_variance(self) -> DataFrame:

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -49,9 +50,6 @@ _VECTORS = "id string, shards array<int>, vector binary, width int"
 
 _SUMMARIES_PER_TASK = 64
 
-# Maps a matrix of vectors to new vectors, each row on its own.
-RowMap = Callable[[np.ndarray], np.ndarray]
-
 
 @dataclass(frozen=True)
 class Vectors:
@@ -71,11 +69,11 @@ class Vectors:
     def summaries(self) -> DataFrame:
         return self.rows.where("id IS NULL")
 
-    def of_side(self, side: str) -> Vectors:
-        return Vectors(self.rows.where(F.col("id").startswith(f"{side} ")), self.n_tiles)
+    def of_side(self, side: str) -> Self:
+        return replace(self, rows=self.rows.where(F.col("id").startswith(f"{side} ")))
 
-    def stored(self) -> Vectors:
-        return Vectors(materialize(self.rows), self.n_tiles)
+    def stored(self) -> Self:
+        return replace(self, rows=materialize(self.rows))
 
     def summary(self) -> np.ndarray:
         """The sum of the tiles' summaries, added in a tree and in a fixed order."""
@@ -103,11 +101,11 @@ class ShardedRatings:
     """(user_id, product_id, rating) rows, each in the shard that its ``tile`` names."""
 
     def __init__(self, shape: MatrixShape, rows: DataFrame, n_shards: int, splits_users: bool = True):
-        self.shape, self.n_shards, self._splits_users = shape, n_shards, splits_users
+        self.shape, self.n_shards, self.splits_users = shape, n_shards, splits_users
         self._id_types = {side: rows.schema[f"{side}_id"].dataType for side in (USER, PRODUCT)}
         named = [F.concat(F.lit(f"{side} "), f"{side}_id").alias(side) for side in (USER, PRODUCT)]
         dealt = rows.select(*named, "rating", "tile", F.col("tile").alias("number"))
-        self._packed = materialize(apply_per_tile(pack_shard, _PACKED, self.n_shards, ratings=dealt))
+        self.packed = materialize(apply_per_tile(pack_shard, _PACKED, self.n_shards, ratings=dealt))
         self._group_size = TaskSizes.of(rows.sparkSession).hot_key
         self._widely_held, self._routes = self._find_widely_held() if self.n_shards > self._group_size else (None, None)
 
@@ -125,7 +123,7 @@ class ShardedRatings:
 
     def _find_widely_held(self) -> tuple[DataFrame, DataFrame]:
         """The (id, n_holders) with too many shards for one row or one task, and the same with each such ``tile``."""
-        holdings = self._packed.selectExpr("explode(concat(user_ids, product_ids)) AS id", "number AS tile")
+        holdings = self.packed.selectExpr("explode(concat(user_ids, product_ids)) AS id", "number AS tile")
         counted = holdings.groupBy("id").agg(F.count("*").cast("int").alias("n_holders"))
         ids = materialize(counted.where(F.col("n_holders") > self._group_size))
         return ids, materialize(lookup(holdings, ids, "id"))
@@ -143,7 +141,7 @@ class ShardedRatings:
 
     def step(self, step: Step, vectors: Vectors | None = None) -> Vectors:
         """Run ``step`` on every shard, with the given vectors of its ids. The results are still partial."""
-        parts = {"packed": self._packed.withColumn("tile", F.col("number"))}
+        parts = {"packed": self.packed.withColumn("tile", F.col("number"))}
         if vectors is not None:
             copies = ["size(shards) AS n_holders", "explode(shards) AS tile"]
             parts["vectors"] = vectors.by_id.selectExpr("id", "vector", "width", *copies)
@@ -179,7 +177,7 @@ class ShardedRatings:
             revised = update(shard.vectors(USER), forth(shard))
             return {USER: revised, PRODUCT: shard.onto(PRODUCT, revised), SUMMARY: gram_of(revised)}
 
-        if self._splits_users:
+        if self.splits_users:
             users = self.revise(users, self.step(lambda shard: {USER: forth(shard)}, products), update).stored()
             back = self.step(lambda shard: {PRODUCT: shard.onto(PRODUCT, shard.vectors(USER))}, users)
             return users, users.grams()[0], back
@@ -188,7 +186,7 @@ class ShardedRatings:
 
     def rating_sum(self) -> float:
         """The sum of all ratings in the shards."""
-        return self._packed.select(F.explode("rating").alias("rating")).agg(F.sum("rating")).first()[0]
+        return self.packed.select(F.explode("rating").alias("rating")).agg(F.sum("rating")).first()[0]
 
     def _per_block(self, kernel: Callable[..., Iterable[dict]], rows: DataFrame, **others: DataFrame) -> Vectors:
         rows = rows if self._routes is None else self._added_by_group(rows)
@@ -196,41 +194,21 @@ class ShardedRatings:
         placed = rows.withColumns({"tile": block, "number": block})
         return Vectors(apply_per_tile(kernel, _VECTORS, self.n_shards, rows=placed, **others), self.n_shards)
 
-    def to_users(self, products: Vectors, finish: RowMap = np.asarray) -> Vectors:
-        """finish(M X), for the rating matrix M and product vectors X."""
-        parts = self.step(lambda shard: {USER: shard.onto(USER, shard.vectors(PRODUCT))}, products)
-        return self.total(parts, lambda sums, _: finish(sums))
-
-    def round_trip(self, products: Vectors, finish: RowMap, shift: float = 0.0) -> Vectors:
-        """The parts of M' W - shift * finish(X) for W = finish(M X), with W' W as the summary.
-
-        Where every history lies in one shard, W never has to leave it, which saves two shuffles.
-        """
-
-        def back(shard: Shard, users: np.ndarray) -> dict[str, np.ndarray]:
-            sums = shard.onto(PRODUCT, users)
-            if shift:
-                sums -= finish(shard.vectors(PRODUCT)) * (shift / shard.n_holders(PRODUCT))[:, None]
-            return {PRODUCT: sums}
-
-        def there_and_back(shard: Shard) -> dict[str, np.ndarray]:
-            users = finish(shard.onto(USER, shard.vectors(PRODUCT)))
-            return back(shard, users) | {SUMMARY: gram_of(users)}
+    def placed(self, rows: DataFrame) -> Vectors:
+        """(id, vector, width) rows with the shards that each belongs to."""
+        marks = self.step(lambda shard: {side: np.zeros((len(ids), 1)) for side, ids in shard.ids.items()})
+        return Vectors(self.total(marks).by_id.select("id", "shards").join(rows.hint("merge"), "id"), self.n_shards)
 
-        if not self._splits_users:
-            return self.step(there_and_back, products)
-        users = self.to_users(products, finish).stored()
-        both = Vectors(users.rows.union(products.rows), self.n_shards) if shift else users
-        sums = self.step(lambda shard: back(shard, shard.vectors(USER)), both)
-        return Vectors(sums.rows.union(users.summaries), self.n_shards)
+    def own_id(self, side: str) -> Column:
+        """The user_id or product_id that an ``id`` of that side stands for."""
+        return F.substr("id", F.lit(len(side) + 2)).cast(self._id_types[side]).alias(f"{side}_id")
 
-    def factor_table(self, vectors: Vectors, side: str, finish: RowMap = np.asarray) -> DataFrame:
-        """One side's vectors after ``finish``, as (user_id or product_id, factors)."""
+    def factor_table(self, vectors: Vectors, side: str) -> DataFrame:
+        """One side's vectors as (user_id or product_id, factors)."""
 
         @F.arrow_udf("array<double>")
         def as_factors(packed: pa.Array, widths: pa.Array) -> pa.Array:
-            return to_lists(finish(from_bytes(pa.chunked_array([packed]), widths[0].as_py())))
+            return to_lists(from_bytes(pa.chunked_array([packed]), widths[0].as_py()))
 
-        own_id = F.substr("id", F.lit(len(side) + 2)).cast(self._id_types[side])
         own = vectors.of_side(side).rows
-        return materialize(own.select(own_id.alias(f"{side}_id"), as_factors("vector", "width").alias("factors")))
+        return materialize(own.select(self.own_id(side), as_factors("vector", "width").alias("factors")))
