@@ -4,7 +4,7 @@ import pytest
 from pyspark import TaskContext
 
 from shelfrank import NeuralCF, read_table
-from shelfrank.operators import posting_search, shards, tile_search
+from shelfrank.operators import bands, posting_search, shards, tile_search
 from shelfrank.operators.tiles import apply_per_tile
 from shelfrank.plans import recommenders, recommenders_sql
 from tests.support import assert_matches_sql, rows_of
@@ -22,7 +22,7 @@ def lose_first_attempts(monkeypatch) -> None:
 
         return apply_per_tile(unreliable, schema, n_tiles, **parts)
 
-    for module in (posting_search, shards, tile_search):
+    for module in (bands, posting_search, shards, tile_search):
         monkeypatch.setattr(module, "apply_per_tile", apply_with_losses)
 
 
