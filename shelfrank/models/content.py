@@ -9,6 +9,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.hashing import bucket
 from shelfrank.functions.numeric import EPSILON, HIGHEST_RATING, NEUTRAL_RATING, ratio, rounded
 from shelfrank.kernels.attributes import pair_cosines, sketched_points
 from shelfrank.models.base import ReadTable, known_or_neutral
@@ -20,29 +21,42 @@ from shelfrank.operators.ratings import PAIR, Ratings
 from shelfrank.operators.relational import lookup, small_table
 from shelfrank.operators.similarity import checked_metrics
 from shelfrank.operators.tile_search import TileSearch
-from shelfrank.session import TaskSizes, run_together
+from shelfrank.operators.tiles import pieces_needed
+from shelfrank.session import TaskSizes, materialize, materialize_and_measure, run_together
 
 # This many of the most widely held features get a dimension of their own in the index.
 _COMMON_FEATURES = 192
 
 
-def _rated_vectors(cells: DataFrame, vectors: DataFrame) -> DataFrame:
+def _rated_vectors(cells: DataFrame, vectors: DataFrame, *further: str) -> DataFrame:
     """The features of every rated catalog product. Repeated ratings each count, so they are summed."""
     rated = lookup(cells, vectors.select("product_id", "features"), "product_id")
-    return rated.select("user_id", (F.col("rating") * F.col("n_rows")).alias("weight"), "features")
+    return rated.select("user_id", (F.col("rating") * F.col("n_rows")).alias("weight"), "features", *further)
 
 
-def _weighted_sums(rated: DataFrame) -> DataFrame:
+def _weighted_sums(rated: DataFrame, *per_user: str) -> DataFrame:
     """(user_id, feature, value), with a null feature for products that have none."""
-    entries = rated.select("user_id", "weight", F.inline_outer("features"))
-    return entries.groupBy("user_id", "feature").agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
+    entries = rated.select("user_id", *per_user, "weight", F.inline_outer("features"))
+    return entries.groupBy("user_id", *per_user, "feature").agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
 
 
 def content_profiles(cells: DataFrame, vectors: DataFrame) -> DataFrame:
-    """(user_id, feature, value): the rating-weighted mean of the features of the products that a user rated."""
-    rated = _rated_vectors(cells, vectors)
-    totals = rated.groupBy("user_id").agg((F.sum("weight") + EPSILON).alias("total"))
-    profiles = lookup(_weighted_sums(rated).where(F.col("feature").isNotNull()), totals, "user_id")
+    """(user_id, feature, value): the rating-weighted mean of the features of the products that a user rated.
+
+    A history is brought together before its features multiply the rows, in tasks of a bounded number of ratings.
+    A very long one is first added up in pieces.
+    """
+    spark, limits = cells.sparkSession, TaskSizes.of(cells.sparkSession)
+    cells, weight = materialize(cells), F.col("rating") * F.col("n_rows")
+    by_user = lookup(cells, vectors.select("product_id"), "product_id").groupBy("user_id")
+    totals = by_user.agg((F.sum(weight) + EPSILON).alias("total"), F.count("*").alias("n_rated"))
+    totals, size = materialize_and_measure(totals, n_cells=F.sum("n_rated"), most_rated=F.max("n_rated"))
+    places = ["user_id"]
+    if size.most_rated > limits.long_row:
+        places.append(bucket(F.ceil(F.col("n_rated") / limits.long_row), "product_id"))
+    n_tasks = max(spark.sparkContext.defaultParallelism, pieces_needed(size.n_cells, limits.shard_ratings))
+    rated = _rated_vectors(lookup(cells, totals, "user_id"), vectors, "product_id", "total", "n_rated")
+    profiles = _weighted_sums(rated.repartition(n_tasks, *places), "total").where(F.col("feature").isNotNull())
     return profiles.select("user_id", "feature", (F.col("value") / F.col("total")).alias("value"))
 
 
