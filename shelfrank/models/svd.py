@@ -18,6 +18,7 @@ from shelfrank.kernels.shard import PRODUCT, USER, normal_by_id
 from shelfrank.models.factors import FactorJobs, FactorModel, ShortFitWarning
 from shelfrank.operators.bands import Bands, Blocks
 from shelfrank.operators.shards import ShardedRatings
+from shelfrank.session import WorkingTables
 
 # Directions that are iterated beyond the rank, which makes the wanted ones converge faster.
 _OVERSAMPLING = 30
@@ -46,18 +47,20 @@ def leading_directions(
     shows that even this would be under ``tolerance``.
     """
     width = min(rank + _OVERSAMPLING, bands.shape.n_users, bands.shape.n_products)
-    products = bands.sketch(lambda ids: normal_by_id(ids, width, seed, "sketch"), width).stored()
-    gram, energy, shift = products.gram(), 0.0, 0.0
-    for done in count(1):
-        products = bands.round_trip(products, orthonormalizer(gram), shift).stored()
-        gram, previous = products.gram(), energy
-        eigenvalues = np.sqrt(np.linalg.eigvalsh(gram).clip(0)) + shift
-        energy, shift = eigenvalues[-rank:].sum(), eigenvalues[0] / 2
-        # The energy is that of the vectors that went into this pass, so the stored ones are a pass ahead of it.
-        missing = max(energy - previous, 0) * (done - 1)
-        converged = done > 1 and missing * done / (done + 1) <= tolerance * energy
-        if converged or done == (most_passes or _MOST_PASSES):
-            return Subspace(products, gram, energy + missing, converged)
+    with WorkingTables() as passes:
+        products = bands.sketch(lambda ids: normal_by_id(ids, width, seed, "sketch"), width).stored()
+        gram, energy, shift = products.gram(), 0.0, 0.0
+        for done in count(1):
+            with passes.superseded():
+                products = bands.round_trip(products, orthonormalizer(gram), shift).stored()
+            gram, previous = products.gram(), energy
+            eigenvalues = np.sqrt(np.linalg.eigvalsh(gram).clip(0)) + shift
+            energy, shift = eigenvalues[-rank:].sum(), eigenvalues[0] / 2
+            # The energy is that of the vectors that went into this pass, so the stored ones are a pass ahead of it.
+            missing = max(energy - previous, 0) * (done - 1)
+            converged = done > 1 and missing * done / (done + 1) <= tolerance * energy
+            if converged or done == (most_passes or _MOST_PASSES):
+                return Subspace(products, gram, energy + missing, converged)
 
 
 @dataclass(frozen=True, eq=False)
