@@ -28,7 +28,7 @@ from shelfrank.operators.shards import ShardedRatings
 from shelfrank.operators.tile_search import TileSearch
 from shelfrank.operators.tiles import pieces_needed
 from shelfrank.operators.vector_cells import GEOMETRIES
-from shelfrank.session import TaskSizes, run_together
+from shelfrank.session import TaskSizes, WorkingTables, run_together
 
 _SMALLEST_USEFUL_SHARD = 32_768
 
@@ -88,8 +88,10 @@ class FactorModel(IndexedModel):
         if not ratings.shape.n_cells:
             return cls(ratings, *no_factors(ratings))
         rank = max(1, min(n_factors or cls.default_rank, ratings.shape.n_users - 1, ratings.shape.n_products - 1))
-        jobs = cls._factorize(ShardedRatings.by_user(ratings, _shard_size(ratings)), rank, seed)
-        return cls(ratings, **run_together(ratings.cells.sparkSession, jobs))
+        with WorkingTables() as working:
+            jobs = cls._factorize(ShardedRatings.by_user(ratings, _shard_size(ratings)), rank, seed)
+            with working.superseded():
+                return cls(ratings, **run_together(ratings.cells.sparkSession, jobs))
 
     @staticmethod
     @abstractmethod

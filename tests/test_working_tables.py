@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
-from shelfrank import Ratings
+from shelfrank import SVD, Ratings
 from shelfrank.models import svd
 from shelfrank.operators.bands import Bands
 from shelfrank.operators.shards import ShardedRatings
@@ -61,3 +61,10 @@ def test_a_decomposition_holds_two_passes_at_most(ratings, monkeypatch):
     bands, checkpoints = Bands.by_user(ShardedRatings.by_user(ratings, 1_000)), Checkpoints(monkeypatch)
     svd.leading_directions(bands, 2, seed=0, tolerance=-1, most_passes=3)
     assert checkpoints.counts == [1, 2, 2, 2]
+
+
+def test_a_decomposition_leaves_only_its_factors(ratings, monkeypatch):
+    checkpoints = Checkpoints(monkeypatch)
+    model = SVD.fit(ratings, n_factors=20)
+    assert checkpoints.on_disk() == [["product_id", "factors"], ["user_id", "factors"]]
+    assert model.predict(ratings.cells).where("known").count() == ratings.shape.n_cells
