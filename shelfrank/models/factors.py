@@ -27,7 +27,7 @@ from shelfrank.operators.relational import lookup, stack_labelled
 from shelfrank.operators.shards import ShardedRatings
 from shelfrank.operators.tile_search import TileSearch
 from shelfrank.operators.tiles import pieces_needed
-from shelfrank.operators.vector_cells import GEOMETRIES
+from shelfrank.operators.vector_cells import cells_by_length
 from shelfrank.session import TaskSizes, WorkingTables, run_together
 
 _SMALLEST_USEFUL_SHARD = 32_768
@@ -115,7 +115,7 @@ class FactorModel(IndexedModel):
             self.ratings.shape.n_products,
             {"dot": partial(dense_scorer, dot_product)},
             hidden=hidden,
-            index=GEOMETRIES["dot"].cells,
+            index=cells_by_length,
         )
 
     def _search(self, asks: Asks, hidden: DataFrame | None, exclude_seen: bool) -> DataFrame:

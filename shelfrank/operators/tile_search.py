@@ -50,7 +50,7 @@ class Cells:
 
     ``members`` are the targets with their ``cell``. ``summaries`` has one row per cell, named in ``target_id`` by
     its lowest member. Against a summary, ``ceiling`` bounds the score of all members and ``guide`` tells which
-    cells to try first.
+    cells to try first. The first ``n_leading`` cells, if any, hold most matches of all queries.
     """
 
     members: DataFrame
@@ -58,6 +58,7 @@ class Cells:
     ceiling: Scorer
     guide: Scorer
     read: ReadCells | None = None
+    n_leading: int = 0
 
     @cached_property
     def n_cells(self) -> int:
@@ -122,6 +123,10 @@ class TileSearch:
     def exact_by_index(self) -> DataFrame:
         """The true lists, sending each query only to the cells that can hold one of its matches."""
         search, cells = self._indexed()
+        if cells.n_leading:
+            leads = F.col("cell") < cells.n_leading
+            leaders, others = cells.members.where(leads), replace(cells, summaries=cells.summaries.where(~leads))
+            return search.exact_after(leaders.drop("cell"), leaders.count(), others)
         return search._pruned(cells, n_probes=1 + math.isqrt(cells.n_cells) // 3, short_only=False)
 
     def approximate(self, aim: Approximation) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -19,13 +20,16 @@ from shelfrank.kernels.measures import BOUND_MARGIN, PLACEMENTS, Measure, dense_
 from shelfrank.kernels.selection import Scoring
 from shelfrank.operators.clustering import far_apart, with_clusters
 from shelfrank.operators.ordering import with_group_position
-from shelfrank.operators.tile_search import Cells
-from shelfrank.operators.tiles import type_of
+from shelfrank.operators.tile_search import Cells, cut_into_cells
+from shelfrank.operators.tiles import pieces_needed, type_of
 from shelfrank.session import materialize
 
 # A query judges a cell by its best score on this many members that lie far apart.
 _ENVOYS = 16
 
+# Every query meets this many times the root of the number of vectors, from the longest down.
+_LEADERS_PER_ROOT = 32
+
 RowMap = Callable[[np.ndarray], np.ndarray]
 
 
@@ -99,9 +103,12 @@ class Geometry:
         placed = with_group_position(clustered, ["cluster"], [F.desc("squares"), "target_id"])
         n_clusters = clustered.agg(F.max("cluster") + 1).scalar()
         cell = F.floor(F.col("position") / cell_size) * n_clusters + F.col("cluster")
-        members = materialize(placed.select("target_id", "vector", cell.alias("cell")))
-        shapes = summarize_cells(members, partial(_shape, place), ["low", "high", "center", "radius", "envoys"])
-        return Cells(members, shapes, partial(_ceiling, place, self.bound), partial(_guide, self.measure))
+        return self.summarized(materialize(placed.select("target_id", "vector", cell.alias("cell"))))
+
+    def summarized(self, members: DataFrame) -> Cells:
+        """The cells that (target_id, vector, cell) rows form."""
+        shapes = summarize_cells(members, partial(_shape, self.place), ["low", "high", "center", "radius", "envoys"])
+        return Cells(members, shapes, partial(_ceiling, self.place, self.bound), partial(_guide, self.measure))
 
 
 GEOMETRIES = {
@@ -111,3 +118,16 @@ GEOMETRIES = {
     "euclidean": Geometry(measures.euclidean, _closeness_bound),
     "jaccard": Geometry(measures.jaccard, _overlap_bound, PLACEMENTS["jaccard"]),
 }
+
+
+def cells_by_length(targets: DataFrame, cell_size: int) -> Cells:
+    """Cells for dot products with vectors of very unequal length, from the longest down (Teflioudi et al., 2015).
+
+    A product's factors grow with its ratings. Every cluster of directions would hold some long ones, and so could not
+    be ruled out. Here the long ones lead, and the lists that they give are out of the short ones' reach.
+    """
+    measured = targets.withColumn("squares", F.round(dot("vector", "vector"), 9))
+    members = cut_into_cells(measured, [F.desc("squares")], cell_size).drop("squares")
+    cells = GEOMETRIES["dot"].summarized(members)
+    n_leading = pieces_needed(_LEADERS_PER_ROOT * math.isqrt(cells.n_cells * cell_size), cell_size)
+    return replace(cells, n_leading=min(n_leading, pieces_needed(cells.n_cells, 8)))
