@@ -30,6 +30,9 @@ from shelfrank.session import TaskSizes, materialize
 _CODES_PER_VECTOR = 8
 _GROUPS_PER_TASK = 4
 
+# Every block of queries costs a copy of the codes, so it may take one query for this many of its stripe's targets.
+_CODES_PER_QUERY = 16
+
 
 def _narrow_queries(search: TileSearch) -> TileSearch:
     """The search without the queries whose features do not fit one row."""
@@ -75,12 +78,16 @@ class CodeIndex(AuditedIndex):
     def _stripe_size(self) -> int:
         return _CODES_PER_VECTOR * TaskSizes.of(self.groups.sparkSession).tile_targets
 
+    def _grid(self, search: TileSearch, queries_per_tile: int) -> Grid:
+        n_blocks = pieces_needed(search.asks.n_queries, queries_per_tile)
+        grid = Grid(n_blocks, pieces_needed(search.n_targets, self._stripe_size))
+        return grid.filling(self.groups.sparkSession.sparkContext.defaultParallelism)
+
     def _lists(self, search: TileSearch, depths: Sequence[int]) -> DataFrame:
         """(depth, query_id, target_id, score, rank): the lists that each given number of cells per query yields."""
-        spark, queries = self.groups.sparkSession, search.asks.rows
-        n_blocks = pieces_needed(search.asks.n_queries, TaskSizes.of(spark).tile_queries)
-        grid = Grid(n_blocks, pieces_needed(search.n_targets, self._stripe_size))
-        grid = grid.filling(spark.sparkContext.defaultParallelism)
+        limits, queries = TaskSizes.of(self.groups.sparkSession), search.asks.rows
+        n_codes = min(search.n_targets, self._stripe_size)
+        grid = self._grid(search, max(limits.tile_queries, n_codes // _CODES_PER_QUERY))
         groups = self.groups.withColumn("target_id", F.col("ids")[0])
         placed = {"queries": grid.in_tiles(queries), "groups": grid.in_tiles(groups)}
         if search.hidden is not None:
@@ -90,11 +97,14 @@ class CodeIndex(AuditedIndex):
         rescore = partial(codes.rescore_tile, self.pair_scores)
         paired = f"depth int, query_id {type_of(queries, 'query_id')}, target_id {type_of(search.targets, 'target_id')}"
         ranked = f"{paired}, k bigint, score double, rank int"
-        if search.n_targets <= TaskSizes.of(spark).tile_targets:
+        if search.n_targets <= limits.tile_targets:
             both = partial(codes.in_one_pass, shortlist, rescore)
             return apply_per_tile(both, ranked, grid.n_tiles, targets=grid.in_tiles(search.targets), **placed)
 
-        pairs = grid.in_tiles(materialize(apply_per_tile(shortlist, paired, grid.n_tiles, **placed)))
+        shortlists = materialize(apply_per_tile(shortlist, paired, grid.n_tiles, **placed))
+        # Whole vectors weigh more than codes, so they are compared in blocks of the usual size.
+        grid = self._grid(search, limits.tile_queries)
+        pairs, queries = grid.in_tiles(shortlists), grid.in_tiles(queries)
         targets = lookup(pairs.select("tile", "target_id").distinct(), search.targets, "target_id")
-        found = apply_per_tile(rescore, ranked, grid.n_tiles, queries=placed["queries"], targets=targets, pairs=pairs)
+        found = apply_per_tile(rescore, ranked, grid.n_tiles, queries=queries, targets=targets, pairs=pairs)
         return found if grid.n_stripes == 1 else search.asks.best_of(found, "depth")
