@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
-from shelfrank import SVD, Ratings
+from shelfrank import SVD, NeuralCF, Ratings
 from shelfrank.models import svd
 from shelfrank.operators.bands import Bands
 from shelfrank.operators.shards import ShardedRatings
@@ -63,6 +63,13 @@ def test_a_decomposition_holds_two_passes_at_most(ratings, monkeypatch):
     assert checkpoints.counts == [1, 2, 2, 2]
 
 
+def test_training_needs_no_more_room_in_later_epochs(ratings, monkeypatch):
+    checkpoints = Checkpoints(monkeypatch)
+    NeuralCF.fit(ratings, epochs=3)
+    first, second, third = checkpoints.counts[-5:-2]
+    assert first == second == third
+
+
 def test_a_decomposition_leaves_only_its_factors(ratings, monkeypatch):
     checkpoints = Checkpoints(monkeypatch)
     model = SVD.fit(ratings, n_factors=20)
