@@ -70,6 +70,13 @@ def test_training_needs_no_more_room_in_later_epochs(ratings, monkeypatch):
     assert first == second == third
 
 
+def test_a_trained_network_leaves_only_its_embeddings(ratings, monkeypatch):
+    checkpoints = Checkpoints(monkeypatch)
+    model = NeuralCF.fit(ratings, epochs=1)
+    assert checkpoints.on_disk() == [["product_id", "factors"], ["user_id", "factors"]]
+    assert model.predict(ratings.cells).where("known").count() == ratings.shape.n_cells
+
+
 def test_a_decomposition_leaves_only_its_factors(ratings, monkeypatch):
     checkpoints = Checkpoints(monkeypatch)
     model = SVD.fit(ratings, n_factors=20)
