@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
-from shelfrank import SVD, NeuralCF, Ratings
-from shelfrank.models import svd
+from shelfrank import NMF, SVD, NeuralCF, Ratings
+from shelfrank.models import nmf, svd
 from shelfrank.operators.bands import Bands
 from shelfrank.operators.shards import ShardedRatings
 from shelfrank.session import WorkingTables, materialize, run_together
@@ -82,3 +82,13 @@ def test_a_decomposition_leaves_only_its_factors(ratings, monkeypatch):
     model = SVD.fit(ratings, n_factors=20)
     assert checkpoints.on_disk() == [["product_id", "factors"], ["user_id", "factors"]]
     assert model.predict(ratings.cells).where("known").count() == ratings.shape.n_cells
+
+
+@pytest.mark.filterwarnings("ignore::shelfrank.models.factors.ShortFitWarning")
+def test_a_descent_needs_no_more_room_in_later_iterations(ratings, monkeypatch):
+    monkeypatch.setattr(nmf, "_MOST_ITERATIONS", 3)
+    monkeypatch.setattr(nmf, "_LEAST_SHARE", 0)
+    monkeypatch.setattr(nmf, "_has_levelled_off", lambda *_: False)
+    checkpoints = Checkpoints(monkeypatch)
+    NMF.fit(ratings, n_factors=15)
+    assert checkpoints.counts[-6:-4] == checkpoints.counts[-4:-2]
