@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
@@ -9,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.hashing import digest
+from shelfrank.functions.hashing import DEFAULT_SEED, digest, uniform
 from shelfrank.functions.numeric import finite_or_null, is_finite
 from shelfrank.kernels.attributes import sparse_scorer
 from shelfrank.kernels.measures import MEASURES, dense_scorer
@@ -20,12 +21,18 @@ from shelfrank.operators.neighbor_graph import nearest_by_descent
 from shelfrank.operators.ordering import top_k
 from shelfrank.operators.posting_scores import DotProductSearch
 from shelfrank.operators.relational import lookup, stack
-from shelfrank.operators.tile_search import TileSearch
+from shelfrank.operators.tile_search import TileSearch, cell_size_for
 from shelfrank.operators.vector_cells import GEOMETRIES
-from shelfrank.session import TaskSizes, materialize_and_measure, run_together
+from shelfrank.session import TaskSizes, materialize, materialize_and_measure, run_together
 
 METRICS = tuple(MEASURES)
 
+# Cells are tried out on about this many drawn vectors before they are built for a larger table.
+_TRIAL_VECTORS = 20_000
+
+# They do not pay if a query would still have to visit more than this share of them.
+_MOST_VISITED = 0.5
+
 
 def checked_metrics(metrics: str | Sequence[str], known: Sequence[str] = METRICS) -> list[str]:
     """One name or several as a list, refusing any that is not known."""
@@ -92,6 +99,26 @@ def usable_vectors(vectors: DataFrame, dimensions: int) -> DataFrame:
     return vectors.where(complete).select("vec_id", F.col("embedding").cast("array<double>"))
 
 
+def _without_clusters(search: TileSearch) -> list[str]:
+    """The metrics under which cells would rule out too little, judging by some queries' true lists.
+
+    The cells of a sample are narrower than those of all vectors, so the trial errs in favour of building them.
+    """
+    spark, scorers = search.targets.sparkSession, {m: score for m, score in search.scorers.items() if m in GEOMETRIES}
+    if not scorers or search.n_targets <= _TRIAL_VECTORS:
+        return []
+    trial = replace(search, asks=search.asks.audit_sample(Approximation(1.0)), scorers=scorers)
+    truth, share = materialize(trial.exact()), _TRIAL_VECTORS / search.n_targets
+    drawn = materialize(search.targets.where(uniform(DEFAULT_SEED, "trial", "target_id") < share))
+    cell_size = math.ceil(share * cell_size_for(search.n_targets, TaskSizes.of(spark)))
+
+    def share_visited(metric: str) -> float:
+        return trial.share_in_doubt(GEOMETRIES[metric].cells(drawn, cell_size), truth.where(F.col("measure") == metric))
+
+    visited = run_together(spark, {metric: partial(share_visited, metric) for metric in scorers})
+    return [metric for metric in scorers if visited[metric] > _MOST_VISITED]
+
+
 def _indexed_search(search: TileSearch, metric: str, dimensions: int) -> DataFrame:
     """One metric's lists from cells of nearby vectors or, for equal positions, from a join on (position, value)."""
     if metric in GEOMETRIES:
@@ -124,6 +151,7 @@ def similarity_join(
 
     Without ``others``, the vectors are compared with themselves, and each is a candidate in its own list.
     A large join is indexed per metric. It stays exact, and skips the more pairs the more the vectors cluster.
+    The metrics under which they do not cluster need no index, and share one copy of the vectors per tile.
     """
     scorers = {name: partial(dense_scorer, MEASURES[name]) for name in checked_metrics(metrics)}
 
@@ -133,7 +161,10 @@ def similarity_join(
         all_pairs = TileSearch(replace(asks, rows=queries), targets, n_candidates, scorers)
         if asks.n_queries * n_candidates * len(scorers) <= TaskSizes.of(targets.sparkSession).unpruned_pairs:
             return all_pairs.exact()
-        searches = {metric: partial(_indexed_search, all_pairs, metric, dimensions) for metric in scorers}
+        plain = {metric: scorers[metric] for metric in _without_clusters(all_pairs)}
+        searches = {m: partial(_indexed_search, all_pairs, m, dimensions) for m in scorers if m not in plain}
+        if plain:
+            searches["plain"] = replace(all_pairs, scorers=plain).exact
         return stack(run_together(targets.sparkSession, searches).values())
 
     others = None if others is None else usable_vectors(others, dimensions)

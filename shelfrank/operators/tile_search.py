@@ -132,6 +132,11 @@ class TileSearch:
             return search.exact_after(leaders.drop("cell"), leaders.count(), others)
         return search._pruned(cells, n_probes=1 + math.isqrt(cells.n_cells) // 3, short_only=False)
 
+    def share_in_doubt(self, cells: Cells, found: DataFrame) -> float:
+        """The share of all visits to the cells that their bounds cannot rule out, given the lists ``found``."""
+        judged = replace(self, asks=replace(self.asks, rows=self._with_floors(found)))
+        return judged._cells_in_doubt(cells, None).count() / max(self.asks.n_queries * cells.n_cells, 1)
+
     def approximate(self, aim: Approximation) -> DataFrame:
         """Visit only each query's most promising cells: as many as gave a seeded sample the wanted recall.
 
@@ -194,11 +199,15 @@ class TileSearch:
         found = materialize(self.asks.best_of(self._in_cells(cells, visited, self._cells_per_stripe), "measure"))
         return self._completed(cells, found, visited, short_only)
 
+    def _with_floors(self, found: DataFrame) -> DataFrame:
+        """The asks with the ``floor`` and the ``last_id`` that their list ends with, if it is full."""
+        last = found.where(F.col("rank") == F.col("k")).selectExpr("query_id", "score AS floor", "target_id AS last_id")
+        return self.asks.rows.join(last, "query_id", "left")
+
     def _completed(
         self, cells: Cells, found: DataFrame, visited: DataFrame | None = None, short_only: bool = False
     ) -> DataFrame:
-        last = found.where(F.col("rank") == F.col("k")).selectExpr("query_id", "score AS floor", "target_id AS last_id")
-        with_floors = self.asks.rows.join(last, "query_id", "left")
+        with_floors = self._with_floors(found)
         again = replace(self, asks=Asks.of(with_floors.where(F.col("floor").isNull()) if short_only else with_floors))
         if not again.asks.n_queries:
             return found
