@@ -10,12 +10,16 @@ import pyarrow.compute as pc
 
 from shelfrank.kernels.arrays import from_lists, in_runs, locate, numbers
 from shelfrank.kernels.measures import PLACEMENTS
-from shelfrank.kernels.selection import best_per_row, rounded
+from shelfrank.kernels.selection import ROUNDING_MARGIN, best_per_row, kth_best_at_least, rounded
 
 _PROPOSALS_AT_ONCE = 500_000
+_SCORES_AT_ONCE = 200_000
 _PAIRS_AT_ONCE = 4_096
 _BAR_MARGIN = 1e-7
 
+# In a hub of more than this many times the graph's width, a vector proposes only about its best there.
+_LARGE_HUB = 8
+
 
 class LocalJoin:
     """One tile's comparisons under one measure. ``bars`` are the scores that the vectors' lists already end with."""
@@ -25,11 +29,11 @@ class LocalJoin:
         self._squares, self._bars = (self._points**2).sum(axis=1), bars - _BAR_MARGIN
         self._widths = np.full(len(vectors), width)
 
-    def _scores(self, dots: np.ndarray, squares: np.ndarray) -> np.ndarray:
-        """The measure of pairs of points, given their dot products and the sums of their squared lengths."""
+    def _scores(self, dots: np.ndarray, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        """The measure of pairs of points, given their dot products and the squared lengths of either side."""
         if self._measure == "euclidean":
-            return 1 / (1 + np.sqrt(np.maximum(squares - 2 * dots, 0)))
-        return dots / np.maximum(squares - dots, 1) if self._measure == "jaccard" else dots
+            return 1 / (1 + np.sqrt(np.maximum(ours + theirs - 2 * dots, 0)))
+        return dots / np.maximum(ours + theirs - dots, 1) if self._measure == "jaccard" else dots
 
     def _proposals(self, members: np.ndarray, n_fresh: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Compare a hub's first ``n_fresh`` members with all; the others have met before. A pair is one number."""
@@ -38,10 +42,18 @@ class LocalJoin:
             # Distances keep their digits if they are expanded around a nearby point.
             points = points - points[0]
             squares = np.einsum("ij,ij->i", points, points)
-        scores = self._scores(points[:n_fresh] @ points.T, squares[:n_fresh, None] + squares)
-        for owners, own_scores in ((members[:n_fresh], scores), (members[n_fresh:], scores[:, n_fresh:].T)):
-            rows, columns = np.nonzero(own_scores >= self._bars[owners, None])
-            yield owners[rows] * len(self._points) + members[columns], own_scores[rows, columns]
+        for run in in_runs(n_fresh, max(1, _SCORES_AT_ONCE // len(members))):
+            scores, bars = self._scores(points[run] @ points.T, squares[run, None], squares), self._bars[members[run]]
+            if len(run) and len(members) > _LARGE_HUB * self._widths[0]:
+                bars = np.maximum(bars, kth_best_at_least(scores, self._widths[: len(run)]) - ROUNDING_MARGIN)
+            yield self._reaching(members[run], members, scores, bars)
+            yield self._reaching(members[n_fresh:], members[run], scores[:, n_fresh:].T, self._bars[members[n_fresh:]])
+
+    def _reaching(
+        self, owners: np.ndarray, others: np.ndarray, scores: np.ndarray, bars: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        rows, columns = np.divmod(np.flatnonzero(scores >= bars[:, None]), len(others))
+        return owners[rows] * len(self._points) + others[columns], scores[rows, columns]
 
     def _thinned(self, proposals: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's best proposals. A full list raises its bar for the hubs that follow."""
@@ -61,10 +73,11 @@ class LocalJoin:
         groups = zip(np.split(members[np.lexsort((~fresh, hubs))], starts[1:]), np.add.reduceat(fresh, starts))
         proposals, n_waiting = [], 0
         for group in groups:
-            proposals += self._proposals(*group)
-            n_waiting += len(proposals[-1][0]) + len(proposals[-2][0])
-            if n_waiting > max(_PROPOSALS_AT_ONCE, len(proposals[0][0])):
-                proposals, n_waiting = [self._thinned(proposals)], 0
+            for proposal in self._proposals(*group):
+                proposals.append(proposal)
+                n_waiting += len(proposal[0])
+                if n_waiting > max(_PROPOSALS_AT_ONCE, len(proposals[0][0])):
+                    proposals, n_waiting = [self._thinned(proposals)], 0
         owners, others = np.divmod(self._thinned(proposals)[0], len(self._points))
         runs = in_runs(len(owners), _PAIRS_AT_ONCE)
         return owners, others, np.concatenate([self._true_scores(owners[run], others[run]) for run in runs])
@@ -73,7 +86,7 @@ class LocalJoin:
         ours, theirs = self._points[owners], self._points[others]
         if self._measure == "euclidean":
             return rounded(1 / (1 + np.linalg.norm(ours - theirs, axis=1)))
-        return rounded(self._scores(np.einsum("ij,ij->i", ours, theirs), self._squares[owners] + self._squares[others]))
+        return rounded(self._scores(np.einsum("ij,ij->i", ours, theirs), self._squares[owners], self._squares[others]))
 
 
 def join_tile(width: int, members: pa.Table, vectors: pa.Table, bars: pa.Table) -> Iterator[dict]:

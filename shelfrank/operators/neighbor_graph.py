@@ -3,12 +3,17 @@
 A neighbour's neighbour is likely a neighbour. In each round, the vectors that a hub lists or that list it are compared
 with each other, and every vector keeps the best that it has met. A round costs the number of vectors times the square
 of the graph's width. The exact lists of a few audited vectors tell when to stop, and when the graph must be wider.
+
+What a round shuffles follows the hubs' members and not their pairs. So a large graph is first refined in large hubs:
+each vector joins those of its nearest among some drawn pivots. That needs no clusters, and no wider graph.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 from itertools import count
 
@@ -34,6 +39,12 @@ _SETTLED_SHARE = 0.1
 # A graph that would have to be wider than this gives way to the exact search.
 _WIDEST = 512
 
+# A pivot's hub has this many times the root of the number of vectors, which balances comparing against shuffling.
+_HUB_SIZE_PER_ROOT = 8
+
+# The pivots that a vector joins in the first round, when no list has a bar yet that would hold proposals back.
+_FIRST_PIVOTS = 2
+
 _log = logging.getLogger(__name__)
 
 
@@ -45,6 +56,31 @@ def _random_hubs(nodes: Asks, measures: Sequence[str], width: int, seed: int) ->
     return dealt.withColumns({"measure": F.explode(F.lit(list(measures))), "fresh": F.lit(True)})
 
 
+def _exact(asks: Asks, targets: Asks, measures: Sequence[str]) -> DataFrame:
+    scorers = {name: partial(dense_scorer, MEASURES[name]) for name in measures}
+    vectors = targets.rows.selectExpr("query_id AS target_id", "vector")
+    return TileSearch(asks, vectors, targets.n_queries, scorers).exact().drop("k")
+
+
+def _pivot_hubs(nodes: Asks, measures: Sequence[str], n_joined: int, seed: int) -> DataFrame:
+    """Each vector in the hubs of its ``n_joined`` nearest among newly drawn pivots. A crowded hub is cut up."""
+    size = min(_HUB_SIZE_PER_ROOT * math.isqrt(nodes.n_queries), TaskSizes.of(nodes.rows.sparkSession).tile_queries)
+    pivots = nodes.audit_sample(Approximation(1.0, seed, pieces_needed(nodes.n_queries * n_joined, size)))
+    asks = replace(nodes, rows=nodes.rows.withColumn("k", F.lit(n_joined)), longest=n_joined)
+    hub = F.xxhash64("measure", "target_id").alias("hub")
+    joined = materialize(_exact(asks, pivots, measures).select("measure", hub, F.col("query_id").alias("member")))
+    pieces = joined.groupBy("hub").agg(F.ceil(F.count("*") / (2 * size)).alias("n_pieces"))
+    piece = F.xxhash64("hub", bucket(F.col("n_pieces"), "hub", "member")).alias("hub")
+    return lookup(joined, pieces, "hub").select("measure", piece, "member", F.lit(True).alias("fresh"))
+
+
+def _pivots_to_go(n_joined: int, recall: float, wanted: float) -> float:
+    """How many more pivots a vector must join, if each finds the same share of what is missing as those so far."""
+    if recall <= 0 or wanted >= 1:
+        return math.inf
+    return n_joined * (math.log1p(-wanted) / math.log1p(-recall) - 1)
+
+
 def _neighborhoods(graph: DataFrame, width: int, seed: int, round_no: int) -> DataFrame:
     """Each vector as the hub of those it lists, and of up to ``width`` that list it, drawn anew in every round."""
     listed = graph.selectExpr("measure", "xxhash64(query_id) AS hub", "target_id AS member", "fresh")
@@ -53,10 +89,9 @@ def _neighborhoods(graph: DataFrame, width: int, seed: int, round_no: int) -> Da
     return listed.union(drawn.drop("rank"))
 
 
-def _refined(graph: DataFrame, members: DataFrame, nodes: Asks, n_measures: int, width: int) -> DataFrame:
-    """The graph after the members of every hub have met. Its new edges are ``fresh``."""
+def _refined(graph: DataFrame, members: DataFrame, nodes: Asks, n_members: int, width: int) -> DataFrame:
+    """The graph after the about ``n_members`` of all hubs have met their fellows. Its new edges are ``fresh``."""
     spark, id_type = graph.sparkSession, type_of(nodes.rows, "query_id")
-    n_members = 2 * width * n_measures * nodes.n_queries
     # At worst, every member of a tile's hubs brings another vector.
     n_tiles = pieces_needed(n_members, TaskSizes.of(spark).tile_targets)
     n_tiles = min(max(n_tiles, spark.sparkContext.defaultParallelism), nodes.n_queries)
@@ -81,36 +116,42 @@ def nearest_by_descent(vectors: DataFrame, measures: Sequence[str], k: int, aim:
     Scores are true, lists are full, and the audited vectors have at least the wanted recall under every measure.
     """
     nodes = Asks.of(vectors.withColumn("k", F.lit(k)))
-    targets = nodes.rows.selectExpr("query_id AS target_id", "vector")
-
-    def exact(asks: Asks, names: Sequence[str]) -> DataFrame:
-        scorers = {name: partial(dense_scorer, MEASURES[name]) for name in names}
-        return TileSearch(asks, targets, nodes.n_queries, scorers).exact().drop("k")
-
     audited, length = nodes.audit_sample(aim), min(k, nodes.n_queries)
-    truth = exact(audited, measures)
+    truth, n_audited = _exact(audited, nodes, measures), length * audited.n_queries
     bars = materialize(truth.where(F.col("rank") == length).select(*_LIST, F.col("score").alias("bar")))
     graph = truth.limit(0).withColumn("fresh", F.lit(True))
     open_measures, finished, width, reseed = list(measures) if length else [], [graph], 2 * k + 4, True
+    n_joined, n_pivots = 0, _FIRST_PIVOTS * (nodes.n_queries > TaskSizes.of(vectors.sparkSession).tile_queries)
     for round_no in count(1):
         if not open_measures or width > _WIDEST:
             break
-        members = _neighborhoods(graph, width, aim.seed, round_no)
-        if reseed:
-            anew = members.withColumn("fresh", F.lit(True))
-            members = anew.unionByName(_random_hubs(nodes, open_measures, width, aim.seed))
-        refined = _refined(graph, members, nodes, len(open_measures), width).join(F.broadcast(bars), _LIST, "left")
+        if n_pivots:
+            members, n_hubs, kept = _pivot_hubs(nodes, open_measures, n_pivots, aim.seed + round_no), n_pivots, k
+        else:
+            members, n_hubs, kept = _neighborhoods(graph, width, aim.seed, round_no), 2 * width, width
+            if reseed:
+                anew = members.withColumn("fresh", F.lit(True))
+                members = anew.unionByName(_random_hubs(nodes, open_measures, width, aim.seed))
+        n_members = n_hubs * len(open_measures) * nodes.n_queries
+        refined = _refined(graph, members, nodes, n_members, kept).join(F.broadcast(bars), _LIST, "left")
         good = {name: F.expr(f"count_if(measure = '{name}' AND rank <= {k} AND score >= bar)") for name in measures}
         graph, figures = materialize_and_measure(refined, renewed=F.avg(F.col("fresh").cast("int")), **good)
-        _log.info("Round %d at width %d: %s", round_no, width, figures)
-        open_measures = [name for name in open_measures if figures[name] < aim.recall * length * audited.n_queries]
+        _log.info("Round %d in %d hubs each at width %d: %s", round_no, n_hubs, kept, figures)
+        open_measures = [name for name in open_measures if figures[name] < aim.recall * n_audited]
         finished.append(graph.where(~F.col("measure").isin(open_measures) & (F.col("rank") <= k)))
-        graph, reseed = graph.where(F.col("measure").isin(open_measures)), figures.renewed < _SETTLED_SHARE
-        width += width // 2 * reseed
+        graph = graph.where(F.col("measure").isin(open_measures))
+        if not n_pivots:
+            reseed = figures.renewed < _SETTLED_SHARE
+            width += width // 2 * reseed
+        elif open_measures:
+            # Pivots give way to neighbourhoods once they would need more members than two rounds of those.
+            n_joined += n_pivots
+            to_go = _pivots_to_go(n_joined, min(figures[name] for name in open_measures) / n_audited, aim.recall)
+            n_pivots = min(math.ceil(to_go) + 1, 2 * n_joined) if n_joined + to_go <= 4 * width else 0
 
     found = stack(finished)
     complete = found.groupBy("query_id").count().where(F.col("count") == length * len(measures))
     short = Asks.of(nodes.rows.join(complete, "query_id", "left_anti"))
     if short.n_queries:
-        found = stack([lookup(found, short.rows, "query_id", "left_anti"), exact(short, measures)])
+        found = stack([lookup(found, short.rows, "query_id", "left_anti"), _exact(short, nodes, measures)])
     return found.select(*_LIST, "target_id", "score")
